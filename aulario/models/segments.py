@@ -23,7 +23,8 @@ def cluster_schools_by_publisher(
     """
     shares = [f"share_{place}" for place in range(publishers)]
     profiles = materialize(_profiles(adoptions, shares).where(F.col("adoption_rows") >= min_rows))
-    if profiles.isEmpty():
+    # MLlib's k-means fails unless it has two different points to start from.
+    if len(profiles.select(*shares).distinct().take(2)) < 2:
         labelled = profiles.withColumn("segment", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.array(*shares)))

@@ -1,11 +1,8 @@
 """Building an edition: from a folder of delivered CSV files to typed tables and report views."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,11 +16,10 @@ from aulario.reports.views import register_views
 from aulario.schemas import ADOPTIONS, ENROLMENT, RAW_TABLES, SCHOOLS
 from aulario.sources import typed
 from aulario.sources.deliveries import (
-    LONG_RECORD,
     CsvOptions,
     Delivery,
-    MalformedFileError,
     find_deliveries,
+    long_records_reported,
     read_deliveries,
     union_sources,
 )
@@ -91,7 +87,7 @@ def build_edition(
     if listed_books is None:
         listed_books = literal_table(spark, zip(LISTED_ISBNS), "isbn string")
 
-    with _long_records_reported(), warehouse.change() as change:
+    with long_records_reported(), warehouse.change() as change:
         create_tables(change, edition, options)
         deliveries = _pending(warehouse, edition, options, find_deliveries(spark, input_dir))
         additions = _table_rows(read_deliveries(spark, deliveries, options.csv), edition, options)
@@ -207,15 +203,3 @@ def _table_rows(
         unreadable = typed.head_count(F.col("students")).isNull()
         tables[UNREADABLE_ENROLMENT] = tagged["enrolment"].where(unreadable)
     return tables
-
-
-@contextmanager
-def _long_records_reported() -> Iterator[None]:
-    """Turn the failure of a task on a long record into the error that a bad header gives."""
-    try:
-        yield
-    except (PySparkException, Py4JJavaError) as error:
-        _, found, rest = str(error).partition(LONG_RECORD)
-        if not found:
-            raise
-        raise MalformedFileError(found + rest.partition(" SQLSTATE")[0]) from error

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aulario.editions import EDITION_2024, EDITION_2025
 from aulario.operators.spreading import use_all_cores
-from aulario.plans import file_loads, resumable
+from aulario.plans import file_loads, imports, resumable
 from aulario.schemas import ADOPTION_FIELDS, ENROLMENT_COLUMNS
 from aulario.sources import office_files
 from aulario.sources.archives import unpack_archives
@@ -73,6 +73,11 @@ def resume_stopped_build(
     return warehouse.read("adoptions").select("source_file", *ADOPTION_FIELDS)
 
 
+def rows_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each delivered file gave, showing the empty and the unrecorded files."""
+    return imports.rows_per_source(DataFolder(spark, data_dir))
+
+
 def _files_of(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     files = DataFolder(spark, data_dir).raw("csv_files").where(F.col("dataset") == dataset)
     return use_all_cores(files, "file_name")

@@ -119,3 +119,14 @@ GROUP BY a.title, s.school_code, s.school_name, s.school_type, s.town, s.region
 TYPED_ADOPTIONS_2025 = f"""
 SELECT * EXCLUDE (edition) REPLACE ({number("grade")} AS grade) FROM adoptions WHERE edition = 202526
 """
+
+ROWS_PER_SOURCE = """
+WITH mentions AS (
+    SELECT dataset, source_file, true AS receipt FROM source_files
+    UNION ALL SELECT 'adoptions', source_file, false FROM adoptions
+    UNION ALL SELECT 'registry', source_file, false FROM school_registry
+    UNION ALL SELECT 'enrolment', source_file, false FROM enrolment
+)
+SELECT dataset, source_file, bool_or(receipt) AS recorded, count(*) FILTER (NOT receipt) AS row_count
+FROM mentions GROUP BY dataset, source_file
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aulario.editions import EDITION_2024, EDITION_2025
 from aulario.registry import coverage, history, institutes, successors
+from aulario.schemas import ENROLMENT_COLUMNS
 from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import Warehouse
 
@@ -62,3 +63,9 @@ def institute_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_recoded_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that left the registry, each with the new code of the same school."""
     return successors.link_recoded_schools(DataFolder(spark, data_dir).raw("school_registry"))
+
+
+def enrolment_by_current_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The head counts with each school's latest code, so that a history runs across recodings."""
+    enrolment = DataFolder(spark, data_dir).enrolment().select(*ENROLMENT_COLUMNS)
+    return successors.with_current_code(enrolment, link_recoded_schools(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.functions.text import not_null, word_form
+from aulario.operators.graphs import follow_to_roots
 from aulario.operators.joins import lookup
 from aulario.registry.lookups import is_code
 from aulario.schemas import YEAR_STEP
@@ -68,6 +69,22 @@ def link_recoded_schools(
     return _mutual_best(links)
 
 
+def with_current_code(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each row the ``current_code`` of its school: the last in its chain of recodings."""
+    nodes = (
+        links.select(F.col("old_code").alias("node"), F.col("new_code").alias("parent"))
+        .unionByName(links.select(F.col("new_code").alias("node")), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.max("parent").alias("parent"))
+    )
+    latest = follow_to_roots(materialize(nodes)).select(
+        F.col("node").alias("school_code"), F.col("root").alias("current_code")
+    )
+    return lookup(rows, latest, ["school_code"]).withColumn(
+        "current_code", F.coalesce("current_code", "school_code")
+    )
+
+
 def _ends_and_beginnings(registry: DataFrame) -> DataFrame:
     """The last record of every code that ends and the first of every code that begins.
 

@@ -39,6 +39,13 @@ def listed_adoptions_with_parent(spark: SparkSession, data_dir: str) -> DataFram
     return adoptions.listed_adoptions_with_parent(listed_adoptions(spark, data_dir), schools)
 
 
+def listed_adoptions_with_current_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main report with only the 2024-25 record of each institute, so without yearly repeats."""
+    schools = DataFolder(spark, data_dir).schools(EDITION_2024)
+    report = listed_adoptions(spark, data_dir)
+    return adoptions.listed_adoptions_with_parent(report, schools, EDITION_2024.year)
+
+
 def primary_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of each primary school that adopt each title in 2024-25, listed or not."""
     data = DataFolder(spark, data_dir)

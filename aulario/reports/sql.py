@@ -48,6 +48,8 @@ FROM ({LISTED_ADOPTIONS}) r
 LEFT JOIN {_SCHOOLS} i ON i.school_code = r.parent_code AND i.edition = 202425
 """
 
+LISTED_ADOPTIONS_WITH_CURRENT_PARENT = f"{LISTED_ADOPTIONS_WITH_PARENT} AND i.school_year = 202425"
+
 PRIMARY_ADOPTIONS = f"""
 SELECT count(*) AS classes, a.title, s.school_code, s.school_name, s.school_type, s.town,
        first(s.province ORDER BY s.province NULLS FIRST) AS province, s.region

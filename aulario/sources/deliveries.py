@@ -14,20 +14,22 @@ should come in parts, or as plain text without such line breaks (``multiline=Fal
 import csv
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from contextlib import closing
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import reduce
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from aulario.functions.csv_text import split_fields, split_records
 from aulario.schemas import NO_PARENT, PRIVATE, PUBLIC
-from aulario.sources.filesystem import Entry, FileSystem
+from aulario.sources.filesystem import Entry, FileSystem, exact_pattern
 from aulario.sources.layouts import (
     FIELDS,
     NOT_IN_FILE,
@@ -47,8 +49,7 @@ PUBLISHED_NAMES = {
     "ALT*.csv": ("adoptions", None),
 }
 
-LONG_RECORD = "a record has more fields than the header of "
-
+_LONG_RECORD = "a record has more fields than the header of "
 _PARTS_FOLDER = "source_file="
 _YEAR_FOLDER = "school_year="
 _RAGGED = "_ragged_record"
@@ -100,7 +101,7 @@ def find_deliveries(spark: SparkSession, input_dir: str) -> list[Delivery]:
     input_dir = str(input_dir).rstrip("/")
     files = FileSystem(spark, input_dir)
     if not files.exists(input_dir):
-        raise FileNotFoundError(input_dir)
+        raise FileNotFoundError(f"there is no input folder {input_dir}")
 
     places = [("registry", folder, kind, None) for kind, folder in REGISTRY_FOLDERS.items()]
     places.append(("adoptions", "adoptions", None, None))
@@ -154,6 +155,18 @@ def read_deliveries(
     return {dataset: union_sources(parts) for dataset, parts in scans.items()}
 
 
+@contextmanager
+def long_records_reported() -> Iterator[None]:
+    """Turn the failure of a task on a long record into the error that a bad header gives."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        _, found, rest = str(error).partition(_LONG_RECORD)
+        if not found:
+            raise
+        raise MalformedFileError(found + rest.partition(" SQLSTATE")[0]) from error
+
+
 def union_sources(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of batches with the same columns, repeats included."""
     return reduce(DataFrame.unionByName, parts)
@@ -204,7 +217,7 @@ def _scan(
     if in_parts:
         reader = reader.options(basePath=first.folder, enforceSchema=False)
     text = reader.option("columnPruning", False).csv(
-        [_as_pattern(delivery.path) for delivery in deliveries],
+        [exact_pattern(delivery.path) for delivery in deliveries],
         header=True,
         escape='"',
         encoding=options.encoding,
@@ -220,7 +233,7 @@ def _scan(
         F.coalesce(ragged_width, F.lit(len(header))).alias("width"),
         *(text[position].alias(f"field_{position}") for position in range(len(header))),
     )
-    complaint = F.format_string(f"{LONG_RECORD}%s; it starts with %s", "source_file", "field_0")
+    complaint = F.format_string(f"{_LONG_RECORD}%s; it starts with %s", "source_file", "field_0")
     checked = records.where(F.assert_true(F.col("width") <= len(header), complaint).isNull())
 
     def value_at(position: int) -> Column:
@@ -239,8 +252,3 @@ def _scan(
 def _file_name() -> Column:
     escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return F.regexp_replace(F.url_decode(escaped), r"\.gz\z", "")
-
-
-def _as_pattern(path: str) -> str:
-    """A path in the form in which Spark, which reads paths as patterns, finds only that path."""
-    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aulario.sources.filesystem import FileSystem
+from aulario.sources.filesystem import FileSystem, exact_pattern
 
 # Headed RFC 4180 text in which nothing is trimmed and both null and '' are an empty field.
 CSV_DIALECT = {
@@ -48,7 +48,7 @@ def export_by(
 def read_export(spark: SparkSession, export_dir: str, schema: StructType) -> DataFrame:
     """The records of the current export. Empty fields are null."""
     reader = spark.read.schema(schema).options(**CSV_DIALECT, recursiveFileLookup=True)
-    return reader.csv(f"{export_dir}/current", lineSep="\n")
+    return reader.csv(exact_pattern(f"{export_dir}/current"), lineSep="\n")
 
 
 def _folder_name(value: Column) -> Column:

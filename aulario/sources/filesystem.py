@@ -3,6 +3,7 @@
 They go through Hadoop's file system classes, so they reach every store that Spark itself does.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import closing
 from typing import NamedTuple
@@ -10,6 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 
+def exact_pattern(path: str) -> str:
+    """A path in the form in which Spark, which reads paths as patterns, finds only that path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Entry(NamedTuple):
     """A file or folder in a listing."""
 

@@ -6,7 +6,7 @@ to be held in a row are read by ``aulario.sources.deliveries``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.csv_text import split_fields, split_records
@@ -23,15 +23,7 @@ from aulario.sources.typed import conform, head_count
 PREVIEW_RECORDS = 20
 
 # What is known of a file from the way it was delivered, and goes into each of its rows.
-_TAGS = {"adoptions": "edition", "registry": "kind", "enrolment": "school_year"}
-
-
-def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as rows of ``file_name`` and ``payload``, ready to be unpacked."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("payload")
-    )
+TAGS = {"adoptions": "edition", "registry": "kind", "enrolment": "school_year"}
 
 
 def validate_files(files: DataFrame) -> DataFrame:
@@ -69,7 +61,7 @@ def parse_files(files: DataFrame, dataset: str) -> DataFrame:
             registry files or the ``school_year`` of enrolment files.
         dataset: ``adoptions``, ``registry`` or ``enrolment``.
     """
-    tag = _TAGS[dataset]
+    tag = TAGS[dataset]
     no_text = F.lit(None).cast("string")
     absent = {name: no_text for name in ("kind", "fault") if name not in files.columns}
     parsed = _parse(files.withColumns({"dataset": F.lit(dataset), **absent}))

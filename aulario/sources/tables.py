@@ -24,9 +24,13 @@ class DataFolder:
     spark: SparkSession
     path: str
 
+    def location(self, table: str) -> str:
+        """Where a table lies."""
+        return f"{self.path}/{table}.parquet"
+
     def raw(self, table: str, edition: Edition | None = None) -> DataFrame:
         """A table as it was published: the rows of one edition, or all."""
-        rows = self.spark.read.schema(RAW_TABLES[table]).parquet(f"{self.path}/{table}.parquet")
+        rows = self.spark.read.schema(RAW_TABLES[table]).parquet(self.location(table))
         return rows if edition is None else rows.where(F.col("edition") == edition.year)
 
     def stream(self, table: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
@@ -58,8 +62,10 @@ class DataFolder:
         return self.raw("listed_books")
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows of parameters as a table whose size Spark knows and that needs no Python task."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aulario.sources.filesystem import FileSystem
+from aulario.sources.filesystem import FileSystem, exact_pattern
 from aulario.sources.scratch import scratch_folder
 
 # The column in which ``Change.take_files`` tells the file of each stored row.
@@ -125,7 +125,8 @@ class Warehouse:
         if not paths:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(columns).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self._data}/{path}" for path in paths))
+        patterns = (exact_pattern(f"{self._data}/{path}") for path in paths)
+        return self.spark.read.schema(schema).parquet(*patterns)
 
     def _version_file(self, version: int) -> str:
         return f"{self.folder}/versions/{version:010d}.json"
