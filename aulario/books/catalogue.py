@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.functions.text import filled
+from aulario.functions.text import filled, not_null
 from aulario.operators.graphs import connected_components
 from aulario.operators.joins import lookup
 from aulario.operators.ranking import commonest
@@ -67,7 +67,9 @@ def suggest_isbn_corrections(adoptions: DataFrame) -> DataFrame:
     )
     suggestion = F.struct(F.col("isbn").alias("suggested_isbn"), rows.alias("suggested_rows"))
     usual_isbns = (
-        counts.groupBy(*BOOK).agg(commonest(suggestion, rows).alias("usual")).select(*BOOK, "usual.*")
+        counts.groupBy(*BOOK)
+        .agg(commonest(suggestion, rows).alias("usual"))
+        .select(*BOOK, "usual.*")
     )
     return (
         lookup(usual_books, usual_isbns, BOOK, "inner")
@@ -108,4 +110,5 @@ def book_families(adoptions: DataFrame, rarity: int = FAMILY_LINK_RARITY) -> Dat
         F.count("isbn").alias("family_isbns"),
         F.count_if(F.isnull("isbn")).alias("family_titles"),
     )
-    return lookup(members.dropna(), families, ["component"], "inner").drop("component")
+    isbns = members.where(not_null("isbn"))
+    return lookup(isbns, families, ["component"], "inner", salted=True).drop("component")

@@ -19,7 +19,9 @@ REACH_SKETCH_BITS = 14
 FREQUENT_RARITY = 500
 
 
-def top_books_by_region(adoptions: DataFrame, schools: DataFrame, size: int = TOP_BOOKS) -> DataFrame:
+def top_books_by_region(
+    adoptions: DataFrame, schools: DataFrame, size: int = TOP_BOOKS
+) -> DataFrame:
     """The books that most schools adopt, for each edition, region, level and subject."""
     group = ["edition", "region", "level", "subject"]
     choice = ["school_code", "level", "subject", "isbn"]
@@ -58,7 +60,7 @@ def publisher_share(adoptions: DataFrame) -> DataFrame:
 
 
 def approx_publisher_reach(adoptions: DataFrame, bits: int = REACH_SKETCH_BITS) -> DataFrame:
-    """The estimated schools and classes of each publisher, per edition and, as edition null, in all.
+    """The estimated schools and classes of each publisher, per edition and in all (edition null).
 
     Only HyperLogLog sketches are shuffled. The overall row merges those of the editions, so a
     class that is reached in both counts once.

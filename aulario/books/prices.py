@@ -1,9 +1,9 @@
-"""What the books cost. Prices are exact decimals throughout."""
+"""What the books cost. Amounts are exact: whole cents on the way, decimals in the results."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.functions.parsing import MONEY, amount
+from aulario.functions.parsing import as_money, cents
 from aulario.functions.text import filled, not_null
 from aulario.operators.ranking import commonest
 from aulario.schemas import CLASS_KEY
@@ -20,32 +20,34 @@ def class_book_cost(adoptions: DataFrame) -> DataFrame:
     return (
         adoptions.where((F.col("to_buy") == "Si") & filled("isbn") & not_null(*CLASS_KEY))
         .groupBy(*key, "isbn")
-        .agg(F.max(amount("price")).alias("price"))
+        .agg(F.max(cents("price")).alias("cents"))
         .groupBy(*key)
         .agg(
             F.count("*").alias("books"),
-            F.count_if(F.isnull("price")).alias("unpriced_books"),
-            F.coalesce(F.sum("price"), F.lit(0)).cast(MONEY).alias("cost"),
+            F.count_if(F.isnull("cents")).alias("unpriced_books"),
+            as_money(F.zeroifnull(F.sum("cents"))).alias("cost"),
         )
     )
 
 
 def price_changes(adoptions: DataFrame, before: int, after: int) -> DataFrame:
-    """Each book's commonest price in two editions, and the difference over its later adoptions."""
-    counts = [
-        F.count_if(F.col("edition") == year).alias(name)
-        for name, year in (("rows_before", before), ("rows_after", after))
-    ]
+    """Each book's commonest price in two editions, and the difference over its later adoptions.
+
+    Prices are read after a first count, once per book and spelling and not once per row.
+    """
+    editions = {"rows_before": before, "rows_after": after}
     extra_cost = (F.col("price_after") - F.col("price_before")) * F.col("rows_after")
     return (
-        _priced(adoptions.where(F.col("edition").isin(before, after) & filled("isbn")))
+        adoptions.where(F.col("edition").isin(before, after) & filled("isbn"))
         .groupBy("isbn", "price")
-        .agg(*counts)
+        .agg(*(F.count_if(F.col("edition") == year).alias(rows) for rows, year in editions.items()))
+        .groupBy("isbn", _charged_cents().alias("cents"))
+        .agg(*(F.sum(rows).alias(rows) for rows in editions))
         .groupBy("isbn")
         .agg(
-            commonest(F.col("price"), F.col("rows_before")).alias("price_before"),
-            commonest(F.col("price"), F.col("rows_after")).alias("price_after"),
-            F.sum("rows_after").alias("rows_after"),
+            as_money(commonest(F.col("cents"), F.col("rows_before"))).alias("price_before"),
+            as_money(commonest(F.col("cents"), F.col("rows_after"))).alias("price_after"),
+            F.sum(F.when(not_null("cents"), F.col("rows_after"))).alias("rows_after"),
         )
         .where(not_null("price_before", "price_after"))
         .withColumn("extra_cost", extra_cost.cast("decimal(28,2)"))
@@ -55,21 +57,21 @@ def price_changes(adoptions: DataFrame, before: int, after: int) -> DataFrame:
 def approx_price_quantiles(adoptions: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Low, middle and high prices per edition, level and subject, from mergeable summaries."""
     group = ["edition", "level", "subject"]
-    cents = (F.col("price") * 100).cast("int")
-    summaries = (
-        _priced(adoptions)
+    quantiles = (
+        as_money(F.col("quantiles")[index]).alias(name) for index, name in enumerate(QUANTILES)
+    )
+    return (
+        adoptions.withColumn("cents", _charged_cents())
         .groupBy(*group)
         .agg(
-            F.count("*").alias("priced_rows"),
-            F.percentile_approx(cents, list(QUANTILES.values()), accuracy).alias("cents"),
+            F.count("cents").alias("priced_rows"),
+            F.percentile_approx("cents", list(QUANTILES.values()), accuracy).alias("quantiles"),
         )
+        .where(F.col("priced_rows") > 0)
+        .select(*group, "priced_rows", *quantiles)
     )
-    quantiles = (
-        (F.col("cents")[index].cast(MONEY) / 100).cast(MONEY).alias(name)
-        for index, name in enumerate(QUANTILES)
-    )
-    return summaries.select(*group, "priced_rows", *quantiles)
 
 
-def _priced(adoptions: DataFrame) -> DataFrame:
-    return adoptions.withColumn("price", amount("price")).where(F.col("price") > 0)
+def _charged_cents() -> Column:
+    """The price in cents; null, which the aggregates pass over, if it is invalid or zero."""
+    return F.nullifzero(cents("price"))

@@ -66,7 +66,8 @@ counted AS (
     SELECT *, count(*) OVER (PARTITION BY edition, isbn, kept, title) AS title_rows FROM unlisted
 )
 SELECT edition, isbn,
-       first(c.title ORDER BY title_rows DESC, c.title) FILTER (kept AND c.title IS NOT NULL) AS title,
+       first(c.title ORDER BY title_rows DESC, c.title)
+           FILTER (kept AND c.title IS NOT NULL) AS title,
        count(*) FILTER (kept) AS kept_rows, count(DISTINCT school_code) FILTER (kept) AS schools,
        count(*) FILTER (kept) / count(*) AS kept_share
 FROM counted c GROUP BY edition, isbn HAVING kept_rows > 0
@@ -85,7 +86,8 @@ FROM marked WHERE deleted GROUP BY edition, subject
 
 SUBJECT_LABEL_DRIFT = f"""
 WITH labels_seen AS (
-    SELECT subject, trim(regexp_replace({ascii_upper("subject")}, ' +', ' ', 'g'), ' ') AS normal_form,
+    SELECT subject,
+           trim(regexp_replace({ascii_upper("subject")}, ' +', ' ', 'g'), ' ') AS normal_form,
            count(*) FILTER (edition = 202425) AS rows_before,
            count(*) FILTER (edition = 202526) AS rows_after
     FROM adoptions WHERE edition IN (202425, 202526) AND subject IS NOT NULL GROUP BY subject
@@ -103,7 +105,8 @@ WITH {SCHOOL_REGIONS},
 counts AS (
     SELECT edition, region, level, subject, isbn, count(DISTINCT a.school_code) AS schools
     FROM adoptions a JOIN regions r ON r.school_code = a.school_code AND r.school_year = a.edition
-    WHERE a.school_code <> '' AND level <> '' AND subject <> '' AND isbn <> '' AND region IS NOT NULL
+    WHERE a.school_code <> '' AND level <> '' AND subject <> '' AND isbn <> ''
+      AND region IS NOT NULL
     GROUP BY ALL
 )
 SELECT edition, region, level, subject,

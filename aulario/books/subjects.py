@@ -56,7 +56,7 @@ def pruning_impact(
     )
     lost, safe = counts.where(F.col("rows_lost") > 0), counts.where(F.col("rows_lost") == 0)
     return (
-        mark_matches(lost, safe, SCHOOL_IN_EDITION, "stays")
+        mark_matches(lost, safe, SCHOOL_IN_EDITION, "stays", nulls_match=True)
         .groupBy("edition", "subject")
         .agg(
             F.sum("rows_lost").alias("rows_lost"),

@@ -13,7 +13,7 @@ from aulario.editions import EDITIONS
 from aulario.enrolment.anomalies import DEFAULT_RULE, JumpRule
 from aulario.maintenance.compaction import compact_table
 from aulario.plans import builds, file_loads, imports
-from aulario.reports.views import register_views
+from aulario.reports.views import serve_warehouse
 from aulario.schemas import PRIVATE, PUBLIC
 from aulario.session import get_session
 from aulario.sources.archives import read_payloads, unpack_archives
@@ -79,7 +79,7 @@ def _sql(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(get_session(), arguments.warehouse)
     if "edition" not in warehouse.properties:
         raise FileNotFoundError(f"no edition has been built in {warehouse.folder}")
-    register_views(warehouse, warehouse.properties["edition"])
+    serve_warehouse(warehouse, warehouse.properties["edition"])
     _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 
@@ -186,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     compact = add_command(_compact)
     compact.add_argument("warehouse")
     compact.add_argument("table")
-    compact.add_argument("--apart-by", default="edition", help="a column whose values share no file")
+    compact.add_argument("--apart-by", default="edition", help="its values never share a file")
 
     add_command(_import, delivered, result).add_argument("data", help="the data folder to add to")
     add_command(_queries)

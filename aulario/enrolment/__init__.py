@@ -1 +1 @@
-"""Head counts: who attends religious instruction (IRC), who opts out, and which figures to doubt."""
+"""Head counts: who attends religious instruction (IRC), who opts out, and what to doubt."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from aulario.functions import shares
 from aulario.functions.text import not_null
 from aulario.operators.joins import having_match, mark_matches
+from aulario.operators.merging import take_files_with
 from aulario.operators.spreading import repeat_rows
 from aulario.registry.lookups import filter_years
 from aulario.schemas import INCONSISTENT, SCHOOL_IN_YEAR
@@ -177,7 +178,7 @@ def store_flags(
     flag, keys = (flag_schools, ["school_code"]) if whole_schools else (flag_years, SCHOOL_IN_YEAR)
     jumps = materialize(find_jumps(warehouse.read("enrolment"), schools, rule).select(*keys))
     with warehouse.change() as change:
-        touched = change.take_files("enrolment", lambda rows: having_match(rows, jumps, keys))
+        touched = take_files_with(change, "enrolment", jumps)
         if touched is not None:
             change.append("enrolment", flag(touched, jumps))
 
@@ -271,5 +272,5 @@ def threshold_sweep(
 
 def _flag(enrolment: DataFrame, jumps: DataFrame, keys: Sequence[str]) -> DataFrame:
     flag = F.when(F.col("_jumps"), INCONSISTENT).otherwise(F.col("quality_flag"))
-    marked = mark_matches(enrolment, jumps, keys, "_jumps")
+    marked = mark_matches(enrolment, jumps, keys, "_jumps", salted=True)
     return marked.withColumn("quality_flag", flag).drop("_jumps")

@@ -44,7 +44,7 @@ def opt_out_by_territory(
 
 
 def opt_out_by_school_type(enrolment: DataFrame, schools: DataFrame) -> DataFrame:
-    """Per year, kind and type of school: the opt-out share of all pupils and of the median school."""
+    """Per year, kind and type: the opt-out share of all pupils and of the median school."""
     group = ["school_year", "kind", "school_type"]
     types = school_attributes(
         schools.withColumn("school_type", ascii_upper("school_type")), ["kind", "school_type"]

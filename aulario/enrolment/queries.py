@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aulario.enrolment import anomalies, opt_out, revisions, summaries
 from aulario.enrolment.anomalies import DEFAULT_RULE, JumpRule
-from aulario.operators.joins import having_match, lacking_match
+from aulario.operators.joins import broadcast_if_small
 from aulario.schemas import ENROLMENT_COLUMNS, ENROLMENT_FIELDS
 from aulario.sources import typed
+from aulario.sources.scratch import materialize
 from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import Warehouse
 
@@ -46,10 +47,11 @@ def merge_enrolment_revisions(
 ) -> DataFrame:
     """Store each year's first enrolment file, then upsert the late and revised ones."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
-    dated = revisions.date_rows(data.enrolment(), data.raw("source_files"))
-    first = revisions.first_files(dated)
-    revisions.upsert_enrolment(warehouse, having_match(dated, first, first.columns))
-    return revisions.upsert_enrolment(warehouse, lacking_match(dated, first, first.columns))
+    enrolment, files = data.enrolment(), data.raw("source_files")
+    first = broadcast_if_small(materialize(revisions.first_files(enrolment, files)))
+    revisions.upsert_enrolment(warehouse, enrolment.join(first, first.columns, "left_semi"), files)
+    later = enrolment.join(first, first.columns, "left_anti")
+    return revisions.upsert_enrolment(warehouse, later, files)
 
 
 def cohort_course_length(spark: SparkSession, data_dir: str) -> DataFrame:

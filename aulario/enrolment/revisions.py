@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.functions.text import not_null
-from aulario.operators.joins import having_match, lookup
+from aulario.operators.joins import broadcast_if_small, having_match, lookup
 from aulario.operators.merging import replace_keys
-from aulario.operators.ranking import greatest_per_key
+from aulario.operators.ranking import greatest_per_key, least_per_key
 from aulario.schemas import ENROLMENT_COLUMNS, SCHOOL_IN_YEAR
 from aulario.sources.scratch import materialize
 from aulario.sources.warehouse import Warehouse
@@ -18,43 +18,47 @@ VERSIONS = "enrolment_versions"
 _PRECEDENCE = ("received_at", "source_file", "students", "irc_students", "quality_flag")
 
 
-def date_rows(enrolment: DataFrame, source_files: DataFrame) -> DataFrame:
-    """The typed rows of named schools, with the ``received_at`` of their file or else null."""
-    arrivals = source_files.select("source_file", "received_at")
-    named = enrolment.where(not_null("school_code"))
-    return lookup(named, arrivals, ["source_file"]).select(*SCHOOL_IN_YEAR, *_PRECEDENCE)
-
-
-def first_files(dated: DataFrame) -> DataFrame:
-    """The file that came first for each school year."""
-    first = F.min(F.struct("received_at", "source_file"))["source_file"]
-    files = dated.select("school_year", "received_at", "source_file").distinct()
-    return files.groupBy("school_year").agg(first.alias("source_file"))
+def first_files(enrolment: DataFrame, source_files: DataFrame) -> DataFrame:
+    """The ``source_file`` that was received first for each ``school_year``."""
+    files = _dated(enrolment.select("school_year", "source_file").distinct(), source_files)
+    first = least_per_key(files, ["school_year"], ["received_at", "source_file"])
+    return first.drop("received_at")
 
 
-def upsert_enrolment(warehouse: Warehouse, dated: DataFrame) -> DataFrame:
-    """Upsert dated rows into the table of current head counts, and return that table.
+def upsert_enrolment(
+    warehouse: Warehouse, enrolment: DataFrame, source_files: DataFrame
+) -> DataFrame:
+    """Upsert typed rows into the table of current head counts, and return that table.
 
     Every distinct row is also kept in ``enrolment_versions``, and a school's current row is
     chosen among all of its versions. So files may come in any order and any number of times:
-    an upsert that brings nothing new writes nothing.
+    an upsert that brings nothing new changes nothing. A file that ``source_files`` does not
+    name counts as the oldest.
     """
-    news = dated.distinct()
-    if VERSIONS in warehouse.tables:
-        news = news.subtract(warehouse.read(VERSIONS))
-    news = materialize(news)
+    named = enrolment.where(not_null("school_code"))
+    incoming = _dated(named.select("source_file", *ENROLMENT_COLUMNS).distinct(), source_files)
+    if VERSIONS not in warehouse.tables:
+        with warehouse.change() as change:
+            change.create(VERSIONS, incoming.schema)
+            current = _current_rows(change.append(VERSIONS, incoming))
+            change.create(CURRENT, current.schema)
+            return change.append(CURRENT, current)
 
-    with warehouse.change() as change:
-        change.create(VERSIONS, news.schema, exist_ok=True)
-        change.create(CURRENT, _current_rows(news).schema, exist_ok=True)
-        if not news.isEmpty():
+    news = materialize(incoming.subtract(warehouse.read(VERSIONS)))
+    if not news.isEmpty():
+        with warehouse.change() as change:
             change.append(VERSIONS, news)
             keys = news.select(*SCHOOL_IN_YEAR).distinct()
-            versions = having_match(change.read(VERSIONS), keys, SCHOOL_IN_YEAR)
+            versions = having_match(change.read(VERSIONS), keys, SCHOOL_IN_YEAR, salted=True)
             replace_keys(change, CURRENT, keys, _current_rows(versions))
     return warehouse.read(CURRENT)
 
 
+def _dated(rows: DataFrame, source_files: DataFrame) -> DataFrame:
+    arrivals = broadcast_if_small(source_files.select("source_file", "received_at"))
+    return lookup(rows, arrivals, ["source_file"])
+
+
 def _current_rows(versions: DataFrame) -> DataFrame:
     others = [name for name in _PRECEDENCE if name != "source_file"]
     return (

@@ -169,7 +169,8 @@ OPT_OUT_TOP_SCHOOLS = f"""
 WITH {TYPED_ENROLMENT}, {YEARLY_TOTALS}, {SCHOOL_REGIONS}
 SELECT school_year, region,
        row_number() OVER (PARTITION BY school_year, region
-                          ORDER BY opt_out / students DESC, students DESC, school_code)::INT AS place,
+                          ORDER BY opt_out / students DESC, students DESC, school_code)::INT
+           AS place,
        school_code, students, opt_out, opt_out / students AS opt_out_share
 FROM totals LEFT JOIN regions USING (school_year, school_code)
 QUALIFY place <= 10

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.joins import pair_with_all
-from aulario.schemas import IRC_MASKED, SCHOOL_IN_YEAR
+from aulario.schemas import ENROLMENT_COLUMNS, IRC_MASKED, SCHOOL_IN_YEAR
 from aulario.sources.typed import unmask_counts
 
 # The labels of the coverage report: found in the registry, not found, and both together.
@@ -36,11 +36,9 @@ def enrolment_summary(enrolment: DataFrame, schools: DataFrame) -> DataFrame:
 
     A row whose school is not registered stays, without attributes.
     """
-    counts = enrolment.select(
-        *SCHOOL_IN_YEAR, "students", "irc_students", opt_out_count().alias("opt_out"), "quality_flag"
-    )
+    counts = enrolment.select(*ENROLMENT_COLUMNS, opt_out_count().alias("opt_out"))
     attributes = schools.select(*SCHOOL_IN_YEAR, *SUMMARY_ATTRIBUTES)
-    return pair_with_all(counts, attributes, SCHOOL_IN_YEAR).select(
+    return pair_with_all(counts, attributes, SCHOOL_IN_YEAR, salted=True).select(
         *SCHOOL_IN_YEAR, "students", "irc_students", "opt_out", *SUMMARY_ATTRIBUTES, "quality_flag"
     )
 

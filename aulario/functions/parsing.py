@@ -1,10 +1,10 @@
 """Strict readers for the numbers that the published files hold as text."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(18,2)"
-
 
 def whole_number(text: Column | str) -> Column:
     """The text as an int if it is one to nine digits, outer spaces ignored; otherwise null."""
@@ -12,11 +12,21 @@ def whole_number(text: Column | str) -> Column:
     return F.when(digits.rlike(r"\A[0-9]{1,9}\z"), digits.try_cast("int"))
 
 
-def amount(name: str) -> Column:
-    """A price such as ``7``, ``7,5`` or ``7.50`` as an exact decimal; otherwise null."""
-    text = F.col(name)
-    with_point = F.replace(text, F.lit(","), F.lit("."))
-    return F.when(text.rlike(r"\A[0-9]{1,6}(?:[.,][0-9]{1,2})?\z"), with_point.try_cast(MONEY))
+def is_valid_price(name: str) -> Column:
+    """Whether the column is a price such as ``7``, ``7,5`` or ``7.50``. Null is not valid."""
+    return F.col(name).rlike(r"\A[0-9]{1,6}(?:[.,][0-9]{1,2})?\z").eqNullSafe(True)
+
+
+def cents(name: str) -> Column:
+    """A valid price as a whole number of cents, which is cheaper to work on than a decimal."""
+    # Eight digits at most, so the double is exact once rounded.
+    euros = F.replace(name, F.lit(","), F.lit(".")).try_cast("double")
+    return F.when(is_valid_price(name), F.rint(euros * 100).try_cast("int"))
+
+
+def as_money(in_cents: Column) -> Column:
+    """A number of cents as an exact decimal amount."""
+    return (in_cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
 
 
 def is_valid_isbn(name: str) -> Column:

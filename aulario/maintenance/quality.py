@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.functions.parsing import amount, is_valid_isbn, whole_number
+from aulario.functions.parsing import is_valid_isbn, is_valid_price, whole_number
 from aulario.functions.text import filled, not_null
-from aulario.operators.joins import mark_matches
+from aulario.operators.joins import lacking_match, mark_matches
 from aulario.operators.ranking import least_row
 from aulario.registry.lookups import by_edition
 from aulario.schemas import CLASS_KEY, SCHOOL_IN_EDITION
+from aulario.sources.scratch import materialize
 from aulario.sources.warehouse import Warehouse
 
 CLEAN = "clean_adoptions"
@@ -21,20 +22,30 @@ KEEP_LEAST = ("title", "subject", "price")
 
 
 def judge_adoptions(adoptions: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add a ``verdict`` to each row: the first test that it fails, or ``ok``."""
+    """Add a ``verdict`` to each row: the first test that it fails, or ``ok``.
+
+    The unregistered schools are worked out first, from the keys alone. They are far fewer than
+    the registered ones, so the wide rows can mostly be judged without being shuffled.
+    """
+    schools = adoptions.select(*SCHOOL_IN_EDITION).distinct()
+    unknown = materialize(lacking_match(schools, by_edition(registry), SCHOOL_IN_EDITION))
     verdict = (
-        F.when(~F.col("_registered"), "unknown_school")
+        F.when(F.col("_unknown"), "unknown_school")
         .when(whole_number(F.col("grade").cast("string")).isNull(), "bad_grade")
         .when(~is_valid_isbn("isbn"), "bad_isbn")
         .when(F.coalesce(F.trim("title"), F.lit("")) == "", "no_title")
-        .when(amount("price").isNull(), "bad_price")
+        .when(~is_valid_price("price"), "bad_price")
         .otherwise(OK)
     )
-    marked = mark_matches(adoptions, by_edition(registry), SCHOOL_IN_EDITION, "_registered")
-    return marked.withColumn("verdict", verdict).drop("_registered")
+    marked = mark_matches(
+        adoptions, unknown, SCHOOL_IN_EDITION, "_unknown", nulls_match=True, salted=True
+    )
+    return marked.withColumn("verdict", verdict).drop("_unknown")
 
 
-def validate_adoptions(warehouse: Warehouse, adoptions: DataFrame, registry: DataFrame) -> DataFrame:
+def validate_adoptions(
+    warehouse: Warehouse, adoptions: DataFrame, registry: DataFrame
+) -> DataFrame:
     """Store the sound rows in a clean table and the others, with their verdict, in a quarantine.
 
     Both are written in one pass and replace those of an earlier run. Returns the stored rows
@@ -67,7 +78,9 @@ def without_repeats(adoptions: DataFrame) -> DataFrame:
         adoptions.where(identified)
         .withColumn("rest", F.struct(*rest))
         .groupBy(*REPEAT_KEY)
-        .agg(least_row([*KEEP_LEAST, "rest"]).alias("kept"), (F.count("*") - 1).alias("removed_rows"))
+        .agg(
+            least_row([*KEEP_LEAST, "rest"]).alias("kept"), (F.count("*") - 1).alias("removed_rows")
+        )
         .select("*", "kept.*", "kept.rest.*")
         .select(*adoptions.columns, "removed_rows")
     )

@@ -51,7 +51,9 @@ def validate_adoptions(
     return quality.validate_adoptions(warehouse, data.adoptions(), data.raw("school_registry"))
 
 
-def dedupe_adoptions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dedupe_adoptions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store one row per class and book, and list the repeats that were removed."""
     adoptions = DataFolder(spark, data_dir).adoptions()
     return quality.dedupe_adoptions(Warehouse(spark, output_dir), adoptions)

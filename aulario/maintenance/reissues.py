@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aulario.editions import EDITIONS
 from aulario.functions.corrections import corrected_isbn
 from aulario.functions.text import not_null
-from aulario.operators.joins import having_match, lacking_match, lookup
+from aulario.operators.joins import having_match, lookup
 from aulario.operators.merging import replace_keys
 from aulario.operators.ranking import greatest_per_key
 from aulario.reports.adoptions import filter_isbns
@@ -30,7 +30,7 @@ def newest_lists(reissues: DataFrame) -> DataFrame:
     named = reissues.where(not_null("school_code")).select(*MERGED_COLUMNS)
     versions = named.select(*SCHOOL_IN_EDITION, *LIST_VERSION).distinct()
     newest = greatest_per_key(versions, SCHOOL_IN_EDITION, LIST_VERSION)
-    return lookup(named, newest, newest.columns, "left_semi").distinct()
+    return lookup(named, newest, newest.columns, "left_semi", salted=True).distinct()
 
 
 def as_first_issue(adoptions: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def merge_reissues(warehouse: Warehouse, reissues: DataFrame) -> None:
     changed = materialize(winners.subtract(merged_before).select(*SCHOOL_IN_EDITION).distinct())
     if not changed.isEmpty():
         with warehouse.change() as change:
-            lists = lookup(winners, changed, SCHOOL_IN_EDITION, "left_semi")
+            lists = lookup(winners, changed, SCHOOL_IN_EDITION, "left_semi", salted=True)
             replace_keys(change, "adoptions", changed, lists)
 
 

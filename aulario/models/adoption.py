@@ -55,7 +55,8 @@ def predict_listed_adoption(
             return held_out.withColumn("probability", F.lit(max(seen, default=0.5)))
         learner = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
         scored = learner.fit(examples.where(F.col("fold") != fold)).transform(held_out)
-        return scored.select(*examples.columns, vector_to_array(scored.probability)[1].alias("probability"))
+        of_adopting = vector_to_array(scored.probability)[1]
+        return scored.select(*examples.columns, of_adopting.alias("probability"))
 
     scored = reduce(DataFrame.union, side_by_side(examples.sparkSession, score, range(FOLDS)))
     return scored.select("school_code", "adopted_before", "adopted", "probability")

@@ -28,7 +28,9 @@ def yearly_shares(observations: DataFrame, schools: DataFrame) -> DataFrame:
         participation_ratio(F.sum("irc_students"), F.sum("students")).alias("share"),
         F.avg("students").alias("students"),
     )
-    traits = school_attributes(schools.withColumn("school_type", ascii_upper("school_type")), PEERS[1:])
+    traits = school_attributes(
+        schools.withColumn("school_type", ascii_upper("school_type")), ["region", "school_type"]
+    )
     placed = materialize(per_year.join(traits, list(SCHOOL_IN_YEAR), "left"))
     peers = placed.groupBy(*PEERS).agg(F.avg(possible_share(F.col("share"))).alias("peer_share"))
     return lookup(placed, peers, PEERS, nulls_match=True)

@@ -32,7 +32,7 @@ def score_enrolment_outliers(
 
     A year's share and size are set against the median of the school's other years, with the
     share of its peers as a further voice. How far such differences normally go is learned from
-    all schools of about the same size and length of history, by quartiles, which the errors
+    all schools of about the same size, with or without other years, by quartiles, which the errors
     themselves hardly move.
 
     Returns:
@@ -74,14 +74,15 @@ def _with_expectations(shares: DataFrame) -> DataFrame:
     others = F.filter("history", lambda other: other.school_year != F.col("school_year"))
     own_shares = F.array_compact(F.col("others.share"))
     # The peers decide between two middle years, and stand in where the school has no other year.
-    deciding_voice = F.when(F.size(own_shares) % 2 == 0, F.col("peer_share"))
+    voices = F.array_append(own_shares, F.when(F.size(own_shares) % 2 == 0, F.col("peer_share")))
     size_class = F.floor(F.log2(F.coalesce("expected_students", "students") + 1))
+    stratum = F.struct(size_class.alias("size"), (F.size("others") > 0).alias("has_other_years"))
     return (
         shares.withColumn("history", history.over(Window.partitionBy("school_code")))
         .withColumn("others", others)
         .withColumns(
             {
-                "expected_share": possible_share(array_median(F.array_append(own_shares, deciding_voice))),
+                "expected_share": possible_share(array_median(voices)),
                 "expected_students": array_median(F.col("others.students")),
             }
         )
@@ -89,7 +90,7 @@ def _with_expectations(shares: DataFrame) -> DataFrame:
             {
                 "share_gap": _even_spread("share") - _even_spread("expected_share"),
                 "size_gap": F.log1p("students") - F.log1p("expected_students"),
-                "stratum": F.struct(size_class.alias("size"), (F.size("others") > 0).alias("has_past")),
+                "stratum": stratum,
             }
         )
         .drop("history", "others")

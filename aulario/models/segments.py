@@ -41,8 +41,8 @@ def cluster_schools_by_publisher(
 
 def _profiles(adoptions: DataFrame, shares: list[str]) -> DataFrame:
     rows = adoptions.where(filled("school_code", "publisher"))
-    leaders = rows.groupBy("publisher").count().orderBy(F.desc("count"), "publisher").take(len(shares))
-    names = [leader.publisher for leader in leaders]
+    by_size = rows.groupBy("publisher").count().orderBy(F.desc("count"), "publisher")
+    names = [leader.publisher for leader in by_size.take(len(shares))]
     return rows.groupBy("school_code").agg(
         F.count("*").alias("adoption_rows"),
         *(

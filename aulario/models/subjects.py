@@ -29,13 +29,12 @@ def classify_book_subject(adoptions: DataFrame, folds: int = FOLDS) -> DataFrame
     fills in a missing subject, and where it differs from a given one, the book may be misfiled.
     """
     titled = adoptions.where(filled("isbn", "title"))
-    books = materialize(
-        usual_descriptions(titled, ["isbn"], ["title", "subject"]).select("isbn", "title", "subject")
-    )
+    described = usual_descriptions(titled, ["isbn"], ["title", "subject"])
+    books = materialize(described.select("isbn", "title", "subject"))
     words = F.array_union(F.split(word_form("title"), " "), F.array(F.lit(_ANY_TITLE)))
     worded = books.select("*", fold_of("isbn", folds).alias("fold"), F.explode(words).alias("word"))
     return (
-        lookup(worded, _learn_rules(worded, folds), ["fold", "word"])
+        lookup(worded, _learn_rules(worded, folds), ["fold", "word"], salted=True)
         .groupBy(*books.columns)
         .agg(commonest(F.col("answer"), F.col("confidence")).alias("predicted_subject"))
     )

@@ -1,6 +1,5 @@
 """Roots of parent links and connected components, each in a logarithmic number of passes."""
 
-import itertools
 from collections.abc import Sequence
 from functools import reduce
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.joins import lookup, mark_matches
-from aulario.sources.scratch import Snapshot, materialize
+from aulario.sources.scratch import materialize
 
 
 def follow_to_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -41,8 +40,9 @@ def follow_to_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
             F.struct("reached", "depth", "ended").alias("onward"),
         )
         finished.append(walks.where("ended"))
+        unfinished = walks.where(~F.col("ended"))
         walks = materialize(
-            lookup(walks.where(~F.col("ended")), onward, [*scope, "reached"], "inner").select(
+            lookup(unfinished, onward, [*scope, "reached"], "inner", salted=True).select(
                 *scope,
                 "node",
                 "onward.reached",
@@ -70,17 +70,13 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     few, as from schools to institutes, therefore vanish at once. Choices are plain aggregates,
     so the neighbours of a hub are never gathered.
     """
-    edges = Snapshot(_proper_edges(links))
+    edges = materialize(_proper_edges(links))
     merges = []
-    for attempt in itertools.count():
-        if edges.rows.isEmpty():
-            break
-        choices = _hashed_choices(edges.rows, attempt) if attempt else _least_targets(edges.rows)
-        merges.append(materialize(choices))
-        renamed = _rename(_rename(edges.rows, "source", merges[-1]), "target", merges[-1])
-        edges, replaced = Snapshot(_proper_edges(renamed)), edges
-        replaced.discard()
-    edges.discard()
+    while not edges.isEmpty():
+        merge = _hashed_choices(edges, seed=len(merges)) if merges else _least_targets(edges)
+        merges.append(merge)
+        renamed = _rename(_rename(edges, "source", merge), "target", merge)
+        edges = materialize(_proper_edges(renamed))
 
     # A hashed pass names every node that the next one sees, so these compose into one table.
     # Going backwards joins each of the large early ones only once.

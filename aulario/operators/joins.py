@@ -1,7 +1,9 @@
-"""Joins written so that adaptive execution can split a hot key over many tasks.
+"""Joins that stay parallel when one key holds a large part of the rows.
 
-Nothing here forces a broadcast: Spark broadcasts a side when its size allows it and shuffles
-otherwise.
+A side is broadcast only if its size allows it. Beyond that, a hot key is split in one of two ways.
+Adaptive execution splits a partition that has too many bytes, which is enough for rows that are
+already aggregated. Raw rows are also salted, because copies of one row compress so well that a
+third of a table can hide in a partition of ordinary size.
 """
 
 from collections.abc import Sequence
@@ -11,6 +13,18 @@ from pyspark.sql import functions as F
 
 from aulario.functions.text import not_null
 
+SMALL_TABLE_BYTES = 2**20
+
+# A key gets one salt for this many rows. Only the largest keys are salted, which bounds the map
+# that every task is sent; any further ones are left to adaptive execution.
+ROWS_PER_SALT = 10_000
+SALTED_KEYS = 100
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table of parameters for broadcasting, unless it turns out not to be small."""
+    return F.broadcast(table) if _estimated_bytes(table) <= SMALL_TABLE_BYTES else table
+
 
 def lookup(
     rows: DataFrame,
@@ -20,6 +34,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     where: Column | None = None,
+    salted: bool = False,
 ) -> DataFrame:
     """Join rows, which may crowd on one key, to a table that has few rows for each key.
 
@@ -34,41 +49,93 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         nulls_match: Whether null is a key like any other. By default it matches nothing.
         where: A further condition on the columns of both sides.
+        salted: Salt the hot keys if the table is too large to broadcast. Finding them reads the
+            keys of the rows a second time, so this is for rows that come straight from files.
     """
     if not nulls_match:
         table = table.where(not_null(*keys))
+    if salted and not _fits_broadcast(table):
+        rows, table = _salt_hot_keys(rows, table, keys, "_salt")
+        keys = [*keys, "_salt"]
     aliases = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     if where is not None:
         conditions.append(where)
-    return rows.join(table.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
+    joined = rows.join(table.withColumnsRenamed(aliases), conditions, how)
+    return joined.drop("_salt", *aliases.values())
 
 
 def having_match(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], **options: bool
 ) -> DataFrame:
-    """The rows whose key occurs among the others, however often."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", nulls_match=nulls_match)
+    """The rows whose key occurs among the others, however often. Options as for ``lookup``."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", **options)
 
 
 def lacking_match(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], **options: bool
 ) -> DataFrame:
-    """The rows whose key does not occur among the others."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti", nulls_match=nulls_match)
+    """The rows whose key does not occur among the others. Options as for ``lookup``."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti", **options)
 
 
-def mark_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], mark: str) -> DataFrame:
-    """Add a boolean column that tells whether the row's key occurs among the others."""
+def mark_matches(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], mark: str, **options: bool
+) -> DataFrame:
+    """Add a column telling whether the key occurs among the others. Options as for ``lookup``."""
     present = others.select(*keys).distinct().withColumn(mark, F.lit(True))
-    return lookup(rows, present, keys).withColumn(mark, F.col(mark).isNotNull())
+    return lookup(rows, present, keys, **options).withColumn(mark, not_null(mark))
+
+
+def pair_with_all(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], *, salted: bool = False
+) -> DataFrame:
+    """A left join to partners that come straight from files and may crowd on a key as well.
+
+    The right side of an outer join cannot be split, but either side of an inner one can. So the
+    pairs come from an inner join, and the rows without a partner are added to them.
+    """
+    if _fits_broadcast(partners):
+        return lookup(rows, partners, keys)
+    alone = lacking_match(rows, partners, keys, salted=salted)
+    partners, rows = _salt_hot_keys(partners.where(not_null(*keys)), rows, keys, "_partner_salt")
+    pairs = lookup(rows, partners, [*keys, "_partner_salt"], "inner", salted=salted)
+    return pairs.drop("_partner_salt").unionByName(alone, allowMissingColumns=True)
 
 
-def pair_with_all(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join for two sides that may both repeat a key.
+def _salt_hot_keys(
+    crowded: DataFrame, other: DataFrame, keys: Sequence[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one of its salts, and copy its rows on the other side for all.
 
-    Spark cannot split the right side of an outer join, but it splits either side of an inner
-    one. So the pairs come from an inner join, and the rows without a partner are added to them.
+    The salt is the number of the partition that a row comes from. So it also parts equal rows,
+    and a task that is run again after the loss of an executor gives the same ones.
     """
-    alone = lacking_match(rows, partners, keys)
-    return rows.join(partners, list(keys)).unionByName(alone, allowMissingColumns=True)
+    key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
+    partitions = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * partitions)).cast("int")
+    salts_by_key = (
+        crowded.groupBy(key.alias("key"))
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "key")
+        .limit(SALTED_KEYS)
+        .agg(F.map_from_entries(F.collect_list(F.struct("key", wanted))))
+        .scalar()
+    )
+    salts = F.coalesce(F.try_element_at(salts_by_key, key), F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
+    return (
+        crowded.withColumn(salt, F.pmod(F.spark_partition_id(), salts)),
+        other.withColumn(salt, salts).withColumn(salt, every_salt),
+    )
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= limit
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark's planner works with, from the sizes of the files behind a table."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -6,19 +6,24 @@ from aulario.operators.joins import lookup
 from aulario.sources.warehouse import FILE, Change
 
 
+def take_files_with(change: Change, table: str, keys: DataFrame) -> DataFrame | None:
+    """Take the files that hold one of some keys out of a table, reading only the key columns."""
+
+    def holding_a_key(stored: DataFrame) -> DataFrame:
+        held = stored.select(*keys.columns, FILE).distinct()
+        return lookup(held, keys, keys.columns, "left_semi", nulls_match=True)
+
+    return change.take_files(table, holding_a_key)
+
+
 def replace_keys(change: Change, table: str, keys: DataFrame, rows: DataFrame) -> None:
     """Delete the stored rows that have one of some distinct keys, and add other rows.
 
-    This covers inserts, updates and deletes. Null is a key like any other. The files to rewrite
-    are found from the key columns alone, and all other files stay as they are.
+    This covers inserts, updates and deletes. Null is a key like any other. Files that hold none
+    of the keys stay as they are.
     """
-
-    def matching(stored: DataFrame, how: str) -> DataFrame:
-        return lookup(stored, keys, keys.columns, how, nulls_match=True)
-
-    touched = change.take_files(
-        table, lambda stored: matching(stored.select(*keys.columns, FILE).distinct(), "left_semi")
-    )
+    touched = take_files_with(change, table, keys)
     if touched is not None:
-        rows = matching(touched, "left_anti").union(rows.select(touched.columns))
+        others = lookup(touched, keys, keys.columns, "left_anti", nulls_match=True, salted=True)
+        rows = others.union(rows.select(others.columns))
     change.append(table, rows)

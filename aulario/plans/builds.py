@@ -12,7 +12,7 @@ from aulario.enrolment.anomalies import JumpRule, store_flags
 from aulario.maintenance.cleaning import correct_values, prune_subjects
 from aulario.operators.spreading import side_by_side
 from aulario.reports.adoptions import mark_listed
-from aulario.reports.views import register_views
+from aulario.reports.views import serve_warehouse
 from aulario.schemas import ADOPTIONS, ENROLMENT, RAW_TABLES, SCHOOLS
 from aulario.sources import typed
 from aulario.sources.deliveries import (
@@ -92,7 +92,7 @@ def build_edition(
         deliveries = _pending(warehouse, edition, options, find_deliveries(spark, input_dir))
         additions = _table_rows(read_deliveries(spark, deliveries, options.csv), edition, options)
         if deliveries:
-            additions[LOADED_FILES] = literal_table(spark, map(_ledger_entry, deliveries), _LOADED_FILE)
+            additions[LOADED_FILES] = _ledger(spark, deliveries)
         if "listed_books" not in warehouse.tables:
             additions["listed_books"] = listed_books
         side_by_side(spark, lambda table: change.append(table, additions[table]), additions)
@@ -100,7 +100,7 @@ def build_edition(
     if options.anomaly_rule is not None and "enrolment" in warehouse.tables:
         store_flags(warehouse, warehouse.read("schools"), options.anomaly_rule)
         warehouse.free_space()
-    register_views(warehouse, edition.year)
+    serve_warehouse(warehouse, edition.year)
     return warehouse
 
 
@@ -157,13 +157,18 @@ def table_contents(warehouse: Warehouse) -> DataFrame:
         for table, label in _LABELS.items()
         if table in warehouse.tables
     )
-    return union_sources(labelled).groupBy("table_name", "label").agg(F.count("*").alias("row_count"))
+    by_label = union_sources(labelled).groupBy("table_name", "label")
+    return by_label.agg(F.count("*").alias("row_count"))
 
 
 def _ledger_entry(delivery: Delivery) -> tuple:
     return delivery.dataset, delivery.source_file, delivery.kind, delivery.school_year
 
 
+def _ledger(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
+    return literal_table(spark, map(_ledger_entry, deliveries), _LOADED_FILE).coalesce(1)
+
+
 def _pending(
     warehouse: Warehouse, edition: Edition, options: BuildOptions, deliveries: Sequence[Delivery]
 ) -> list[Delivery]:
@@ -176,7 +181,7 @@ def _pending(
     ]
     if LOADED_FILES not in warehouse.tables:
         return wanted
-    offered = literal_table(warehouse.spark, map(_ledger_entry, wanted), _LOADED_FILE)
+    offered = _ledger(warehouse.spark, wanted)
     new = {tuple(entry) for entry in offered.subtract(warehouse.read(LOADED_FILES)).collect()}
     return [delivery for delivery in wanted if _ledger_entry(delivery) in new]
 

@@ -44,7 +44,7 @@ def import_deliveries(
         "dataset string, source_file string",
     )
     new = {tuple(file) for file in offered.subtract(_file_of_each_row(data)).collect()}
-    pending = [delivery for delivery in deliveries if (delivery.dataset, delivery.source_file) in new]
+    pending = [file for file in deliveries if (file.dataset, file.source_file) in new]
 
     def append(table: str, rows: DataFrame) -> None:
         tagged = rows.withColumn("edition", F.lit(edition.year)).to(RAW_TABLES[table])
@@ -52,7 +52,8 @@ def import_deliveries(
 
     with long_records_reported():
         for dataset, rows in read_deliveries(spark, pending, options).items():
-            append(DATASET_TABLES[dataset], conform(rows, dataset) if dataset == "registry" else rows)
+            published = conform(rows, dataset) if dataset == "registry" else rows
+            append(DATASET_TABLES[dataset], published)
     unannounced = offered.join(data.raw("source_files"), "source_file", "left_anti")
     append("source_files", unannounced.withColumn("received_at", F.current_timestamp()))
 

@@ -67,9 +67,9 @@ def resume_stopped_build(
     """
     adoptions = DataFolder(spark, data_dir).adoptions(EDITION_2025)
     warehouse = Warehouse(spark, output_dir)
-    resumable.load_next_files(warehouse, adoptions, stop_after)
+    resumable.load_missing_files(warehouse, adoptions, stop_after)
     for _ in range(2):
-        resumable.load_remaining_files(Warehouse(spark, warehouse.folder), adoptions)
+        resumable.load_missing_files(Warehouse(spark, warehouse.folder), adoptions)
     return warehouse.read("adoptions").select("source_file", *ADOPTION_FIELDS)
 
 

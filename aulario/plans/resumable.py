@@ -1,7 +1,10 @@
 """An adoption load that proceeds a batch of source files at a time and can stop anywhere."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aulario.schemas import ADOPTIONS
 from aulario.sources.tables import literal_table
@@ -11,38 +14,37 @@ from aulario.sources.warehouse import Warehouse
 FINISHED_FILES = "finished_files"
 FILES_PER_BATCH = 500
 
+_FILE_NAME = StructType([ADOPTIONS["source_file"]])
+
 
-def load_next_files(
-    warehouse: Warehouse, adoptions: DataFrame, files: int = FILES_PER_BATCH
+def load_missing_files(
+    warehouse: Warehouse,
+    adoptions: DataFrame,
+    stop_after: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> int:
-    """Load the next source files that are not finished yet, and return how many there were.
+    """Load the source files that are not finished yet, and return how many were loaded.
 
-    Their rows and their names in ``finished_files`` are stored by one change. A file is therefore
-    in the table wholly and on record, or not at all, wherever the job dies.
-    """
-    pending = adoptions.select("source_file").distinct()
-    if FINISHED_FILES in warehouse.tables:
-        pending = pending.join(warehouse.read(FINISHED_FILES), "source_file", "left_anti")
-    names = [row.source_file for row in pending.orderBy("source_file").take(files)]
+    The rows of a batch and its names in ``finished_files`` are stored by one change. A file is
+    therefore in the table wholly and on record, or not at all, wherever the job dies.
 
-    finished = literal_table(warehouse.spark, zip(names), "source_file string")
+    Args:
+        warehouse: Where the ``adoptions`` table is, or is to be.
+        adoptions: The rows of all files, as published.
+        stop_after: The most files to load in this run; by default all.
+        files_per_batch: How many files are stored together, and lost together in a failure.
+    """
     with warehouse.change() as change:
         change.create("adoptions", ADOPTIONS, exist_ok=True)
-        change.create(FINISHED_FILES, finished.schema, exist_ok=True)
-        if names:
+        change.create(FINISHED_FILES, _FILE_NAME, exist_ok=True)
+
+    missing = adoptions.select("source_file").distinct().subtract(warehouse.read(FINISHED_FILES))
+    pending = islice(missing.orderBy("source_file").toLocalIterator(), stop_after)
+    loaded = 0
+    while names := [file.source_file for file in islice(pending, files_per_batch)]:
+        with warehouse.change() as change:
             rows = adoptions.where(F.col("source_file").isin(names))
             change.append("adoptions", typed_adoptions(rows))
-            change.append(FINISHED_FILES, finished)
-    return len(names)
-
-
-def load_remaining_files(
-    warehouse: Warehouse, adoptions: DataFrame, files_per_batch: int = FILES_PER_BATCH
-) -> int:
-    """Load all source files that are not finished yet, and return how many there were."""
-    total = 0
-    while True:
-        loaded = load_next_files(warehouse, adoptions, files_per_batch)
-        total += loaded
-        if loaded < files_per_batch:
-            return total
+            change.append(FINISHED_FILES, literal_table(warehouse.spark, zip(names), _FILE_NAME))
+        loaded += len(names)
+    return loaded

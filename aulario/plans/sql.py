@@ -7,7 +7,8 @@ from aulario.sql import IS_LISTED, number, typed_enrolment
 _FILES = r"""
 texts AS (
     SELECT * EXCLUDE (body),
-           regexp_extract_all(regexp_replace(body, '^\x{FEFF}', ''), '(?:"[^"]*"|[^"\r\n])+') AS texts
+           regexp_extract_all(regexp_replace(body, '^\x{FEFF}', ''), '(?:"[^"]*"|[^"\r\n])+')
+               AS texts
     FROM csv_files
 ),
 split AS (
@@ -117,7 +118,8 @@ GROUP BY a.title, s.school_code, s.school_name, s.school_type, s.town, s.region
 """
 
 TYPED_ADOPTIONS_2025 = f"""
-SELECT * EXCLUDE (edition) REPLACE ({number("grade")} AS grade) FROM adoptions WHERE edition = 202526
+SELECT * EXCLUDE (edition) REPLACE ({number("grade")} AS grade)
+FROM adoptions WHERE edition = 202526
 """
 
 ROWS_PER_SOURCE = """
@@ -127,6 +129,7 @@ WITH mentions AS (
     UNION ALL SELECT 'registry', source_file, false FROM school_registry
     UNION ALL SELECT 'enrolment', source_file, false FROM enrolment
 )
-SELECT dataset, source_file, bool_or(receipt) AS recorded, count(*) FILTER (NOT receipt) AS row_count
+SELECT dataset, source_file, bool_or(receipt) AS recorded,
+       count(*) FILTER (NOT receipt) AS row_count
 FROM mentions GROUP BY dataset, source_file
 """

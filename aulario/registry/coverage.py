@@ -98,4 +98,4 @@ def with_latest_registry(rows: DataFrame, registry: DataFrame) -> DataFrame:
     in_force = (F.col("registry_year") <= year) & (
         F.isnull("_next_year") | (year < F.col("_next_year"))
     )
-    return lookup(rows, records, ["school_code"], where=in_force).drop("_next_year")
+    return lookup(rows, records, ["school_code"], where=in_force, salted=True).drop("_next_year")

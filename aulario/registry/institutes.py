@@ -50,6 +50,6 @@ def institute_networks(registry: DataFrame) -> DataFrame:
     networks = labelled.groupBy("component").agg(
         F.min("node").alias("network_code"), F.count("*").alias("network_size")
     )
-    return lookup(labelled, networks, ["component"], "inner").select(
+    return lookup(labelled, networks, ["component"], "inner", salted=True).select(
         F.col("node").alias("code"), "network_code", "network_size"
     )

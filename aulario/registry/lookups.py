@@ -26,7 +26,7 @@ def is_code(name: str) -> Column:
 
 
 def by_edition(rows: DataFrame) -> DataFrame:
-    """Call the school year ``edition``: an edition's adoptions belong to the registry of its year."""
+    """Call the school year ``edition``: adoptions belong to the registry of their edition."""
     return rows.drop("edition").withColumnRenamed("school_year", "edition")
 
 

@@ -80,7 +80,7 @@ def with_current_code(rows: DataFrame, links: DataFrame) -> DataFrame:
     latest = follow_to_roots(materialize(nodes)).select(
         F.col("node").alias("school_code"), F.col("root").alias("current_code")
     )
-    return lookup(rows, latest, ["school_code"]).withColumn(
+    return lookup(rows, latest, ["school_code"], salted=True).withColumn(
         "current_code", F.coalesce("current_code", "school_code")
     )
 
@@ -92,7 +92,9 @@ def _ends_and_beginnings(registry: DataFrame) -> DataFrame:
     """
     dated = registry.where(is_code("school_code") & not_null("school_year"))
     record = F.struct("school_year", "kind", *_TRAITS)
-    lives = dated.groupBy("school_code").agg(F.min(record).alias("first"), F.max(record).alias("last"))
+    lives = dated.groupBy("school_code").agg(
+        F.min(record).alias("first"), F.max(record).alias("last")
+    )
     events = lives.select(
         "school_code",
         F.stack(F.lit(2), F.lit(True), "last", F.lit(False), "first").alias("ends", "record"),

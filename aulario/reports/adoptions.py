@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.operators.joins import mark_matches, pair_with_all
+from aulario.operators.joins import broadcast_if_small, pair_with_all
 from aulario.registry.lookups import filter_school_type, filter_years
 from aulario.schemas import PRIMARY_SCHOOL, SCHOOL_COLUMNS
 
@@ -31,12 +31,13 @@ PRIMARY_COLUMNS = tuple(name for name in LISTED_COLUMNS if name != "parent_code"
 
 def filter_isbns(adoptions: DataFrame, listed_books: DataFrame) -> DataFrame:
     """The adoptions of listed books. ISBNs are to be corrected first."""
-    return adoptions.join(listed_books.select("isbn"), "isbn", "left_semi")
+    return adoptions.join(broadcast_if_small(listed_books.select("isbn")), "isbn", "left_semi")
 
 
 def mark_listed(adoptions: DataFrame, listed_books: DataFrame) -> DataFrame:
     """All adoptions, with ``listed`` telling those of listed books."""
-    return mark_matches(adoptions, listed_books, ["isbn"], "listed")
+    books = broadcast_if_small(listed_books.select("isbn", F.lit(True).alias("listed")).distinct())
+    return adoptions.join(books, "isbn", "left").fillna(False, ["listed"])
 
 
 def listed_adoptions(

@@ -8,7 +8,6 @@ from aulario.reports import adoptions, outreach, regional, uptake, views
 from aulario.sources.scratch import scratch_folder
 from aulario.sources.tables import DataFolder
 from aulario.sources.typed import typed_adoptions
-from aulario.sources.warehouse import Warehouse
 
 
 def listed_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +58,8 @@ def classes_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
     return adoptions.classes_per_school(primary_adoptions(spark, data_dir))
 
 
-def query_report_views(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store the typed 2024-25 tables, offer them and the six reports to SQL, and total each."""
+def query_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the typed 2024-25 tables and the six reports to SQL by name, and total each report."""
     data = DataFolder(spark, data_dir)
     tables = {
         "schools": data.schools(),
@@ -70,12 +67,7 @@ def query_report_views(
         "enrolment": data.enrolment(),
         "listed_books": data.listed_books(),
     }
-    warehouse = Warehouse(spark, output_dir)
-    with warehouse.change() as change:
-        for name, rows in tables.items():
-            change.create(name, rows.schema)
-            change.append(name, rows)
-    views.register_views(warehouse, EDITION_2024.year)
+    views.register_views(tables, EDITION_2024.year)
     return views.view_totals(spark)
 
 

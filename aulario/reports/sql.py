@@ -10,7 +10,7 @@ from aulario.sql import (
 )
 
 _SCHOOLS = """(
-    SELECT * REPLACE (coalesce(parent_code, CASE WHEN kind = 'PARITARIA' THEN '§' END) AS parent_code)
+    SELECT * REPLACE (coalesce(parent_code, if(kind = 'PARITARIA', '§', NULL)) AS parent_code)
     FROM school_registry
 )"""
 _PRIMARY_SCHOOLS = "(SELECT * FROM school_registry WHERE school_type = 'SCUOLA PRIMARIA')"
@@ -188,7 +188,8 @@ primaries AS (
     FROM {_PRIMARY_SCHOOLS} WHERE school_year = 202425 GROUP BY school_code
 )
 SELECT school_code, region, students, opt_out, adopts IS NOT NULL AS has_list,
-       row_number() OVER (PARTITION BY region ORDER BY opt_out DESC, school_code)::INT AS region_rank
+       row_number() OVER (PARTITION BY region ORDER BY opt_out DESC, school_code)::INT
+           AS region_rank
 FROM totals JOIN primaries USING (school_code) LEFT JOIN lists USING (school_code)
 WHERE school_year = 202425 AND opt_out > 0 AND adopts IS NOT TRUE
 """

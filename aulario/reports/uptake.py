@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aulario.functions.parsing import whole_number
 from aulario.functions.text import not_null
-from aulario.operators.joins import having_match, lookup, mark_matches
+from aulario.operators.joins import having_match, mark_matches
 from aulario.registry.lookups import (
     by_edition,
     filter_school_type,
@@ -146,7 +146,7 @@ def listed_books_by_grade(adoptions: DataFrame, listed_books: DataFrame) -> Data
 
 
 def class_count_check(adoptions: DataFrame) -> DataFrame:
-    """The most-adopted-title estimate of a primary school's classes against those its list names."""
+    """A primary school's classes as its top title suggests them, and as its list names them."""
     primary = adoptions.where((F.col("level") == PRIMARY_LEVEL) & not_null("school_code"))
     estimated = (
         primary.groupBy(*SCHOOL_IN_EDITION, "title")

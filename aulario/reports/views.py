@@ -1,6 +1,6 @@
-"""A warehouse's tables and reports as SQL views."""
+"""The typed tables and the reports on them as SQL views."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +46,24 @@ def edition_reports(tables: dict[str, DataFrame], year: int) -> dict[str, DataFr
     return reports
 
 
-def register_views(warehouse: Warehouse, year: int, prefix: str = "") -> None:
-    """Make every table of a warehouse, and the reports of its edition, queryable by name.
+def register_views(tables: dict[str, DataFrame], year: int, prefix: str = "") -> None:
+    """Make some typed tables, and the reports of an edition on them, queryable by name.
 
-    The reports are computed when they are queried. The views follow every change that is made
-    through this warehouse object; after one by another application, register them again. A
-    prefix lets the views of several editions stand side by side.
+    Nothing is copied or cached: a view reads the rows of its tables each time it is queried. As
+    with any Parquet table in Spark, ``REFRESH TABLE`` makes files known that another application
+    has added, to the table and to every report on it. A prefix lets the views of several
+    editions stand side by side.
     """
-    refresh = partial(_define_views, warehouse, year, prefix)
+    for name, rows in (tables | edition_reports(tables, year)).items():
+        rows.createOrReplaceTempView(prefix + name)
+
+
+def serve_warehouse(warehouse: Warehouse, year: int, prefix: str = "") -> None:
+    """Register the views of a warehouse, and keep them current through every change it makes."""
+
+    def refresh() -> None:
+        register_views({name: warehouse.read(name) for name in warehouse.tables}, year, prefix)
+
     refresh()
     warehouse.on_change(f"views {prefix}", refresh)
 
@@ -69,9 +79,3 @@ def view_totals(spark: SparkSession, prefix: str = "") -> DataFrame:
         for report, measure in MEASURES.items()
     )
     return reduce(DataFrame.union, totals)
-
-
-def _define_views(warehouse: Warehouse, year: int, prefix: str) -> None:
-    tables = {name: warehouse.read(name) for name in warehouse.tables}
-    for name, rows in (tables | edition_reports(tables, year)).items():
-        rows.createOrReplaceTempView(prefix + name)

@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A write that routes rows to a few folders keeps their files open and need not sort first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Sketches per publisher or subject number in the hundreds; beyond this Spark sorts its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Iterations and micro-batches run the same plans again and can reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the cost of building one.

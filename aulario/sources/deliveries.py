@@ -138,7 +138,10 @@ def read_deliveries(
     once. A record with more fields than its header fails the job that reads it. Empty fields
     are empty strings, and those missing from a short record are null.
     """
-    headers = [_read_header(spark, delivery, options.encoding) for delivery in deliveries]
+    if not deliveries:
+        return {}
+    files = FileSystem(spark, deliveries[0].folder)
+    headers = [_read_header(files, delivery, options.encoding) for delivery in deliveries]
     layouts = _layouts(spark, deliveries, headers)
 
     alike = defaultdict(list)
@@ -152,7 +155,10 @@ def read_deliveries(
     scans = defaultdict(list)
     for (_, header, positions), group in alike.items():
         scans[group[0].dataset].append(_scan(spark, group, header, positions, options))
-    return {dataset: union_sources(parts) for dataset, parts in scans.items()}
+    return {
+        dataset: _settle_widths(union_sources(parts), FIELDS[dataset])
+        for dataset, parts in scans.items()
+    }
 
 
 @contextmanager
@@ -172,8 +178,7 @@ def union_sources(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _read_header(spark: SparkSession, delivery: Delivery, encoding: str) -> list[str] | None:
-    files = FileSystem(spark, delivery.path)
+def _read_header(files: FileSystem, delivery: Delivery, encoding: str) -> list[str] | None:
     parts = [delivery.path]
     if delivery.entry.is_folder:
         parts = (f"{delivery.path}/{entry.name}" for entry in files.scan(delivery.path))
@@ -191,7 +196,7 @@ def _layouts(
     """The field positions and the fault of each header, by the rules that small files follow."""
     described = literal_table(
         spark,
-        ((delivery.dataset, delivery.kind, header) for delivery, header in zip(deliveries, headers)),
+        ((file.dataset, file.kind, header) for file, header in zip(deliveries, headers)),
         "dataset string, kind string, header array<string>",
     )
     dataset, kind, header = (F.col(name) for name in described.columns)
@@ -224,28 +229,36 @@ def _scan(
         multiLine=options.multiline,
         columnNameOfCorruptRecord=_RAGGED,
     )
-
-    # Spark reads both empty and missing fields as null, but hands over the text of every record
-    # whose width is not the header's. Its real width tells them apart and shows long records.
-    ragged_width = F.array_size(split_fields(F.get(split_records(F.col(_RAGGED)), 0)))
-    records = text.select(
+    tags = {"kind": first.kind, "school_year": first.school_year}
+    fields = (F.lit(NO_PARENT) if place == NOT_IN_FILE else text[place] for place in positions)
+    return text.select(
         F.col("source_file") if in_parts else _file_name().alias("source_file"),
-        F.coalesce(ragged_width, F.lit(len(header))).alias("width"),
-        *(text[position].alias(f"field_{position}") for position in range(len(header))),
+        *(F.lit(value).alias(name) for name, value in tags.items() if value is not None),
+        *(field.alias(name) for field, name in zip(fields, FIELDS[first.dataset], strict=True)),
+        F.lit(list(positions)).alias("_positions"),
+        F.lit(len(header)).alias("_header_width"),
+        _RAGGED,
     )
-    complaint = F.format_string(f"{_LONG_RECORD}%s; it starts with %s", "source_file", "field_0")
-    checked = records.where(F.assert_true(F.col("width") <= len(header), complaint).isNull())
 
-    def value_at(position: int) -> Column:
-        if position == NOT_IN_FILE:
-            return F.lit(NO_PARENT)
-        return F.coalesce(f"field_{position}", F.when(F.col("width") > position, ""))
 
-    tags = {"kind": first.kind, "school_year": first.school_year}
-    return checked.select(
-        "source_file",
-        *(value_at(position).alias(name) for name, position in zip(FIELDS[first.dataset], positions)),
-        *(F.lit(value).alias(name) for name, value in tags.items() if value is not None),
+def _settle_widths(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Tell empty fields from missing ones, and fail on a record that is too long.
+
+    Spark reads both kinds of field as null, but it also hands over the text of every record
+    whose width is not the header's, from which the real width is counted.
+    """
+    ragged_width = F.array_size(split_fields(F.get(split_records(F.col(_RAGGED)), 0)))
+    width, header_width = F.col("_width"), F.col("_header_width")
+    complaint = F.format_string(f"{_LONG_RECORD}%s, at school %s", "source_file", "school_code")
+    values = {
+        name: F.coalesce(name, F.when(F.get("_positions", index) < width, ""))
+        for index, name in enumerate(fields)
+    }
+    return (
+        records.withColumn("_width", F.coalesce(ragged_width, header_width))
+        .where(F.assert_true(width <= header_width, complaint).isNull())
+        .withColumns(values)
+        .drop("_positions", "_header_width", "_width", _RAGGED)
     )
 
 

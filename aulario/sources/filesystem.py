@@ -6,8 +6,10 @@ They go through Hadoop's file system classes, so they reach every store that Spa
 import re
 from collections.abc import Iterator
 from contextlib import closing
+from functools import cached_property
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,10 @@ class FileSystem:
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._store = self._path(path).getFileSystem(self._configuration)
 
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._configuration)
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._store.exists(self._path(path))
@@ -50,8 +56,7 @@ class FileSystem:
     def lines(self, path: str, encoding: str = "UTF-8") -> Iterator[str]:
         """The lines of a plain or compressed file, read only as far as they are asked for."""
         file = self._path(path)
-        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
-        codec = codecs(self._configuration).getCodec(file)
+        codec = self._codecs.getCodec(file)
         stream = self._store.open(file)
         if codec is not None:
             stream = codec.createInputStream(stream)

@@ -55,6 +55,6 @@ def header_fault(dataset: Column, positions: Column) -> Column:
 
 
 def naming_fault(dataset: Column, header: Column) -> Column:
-    """``bad_header`` if an enrolment file does not name its two counts, which are easily swapped."""
+    """``bad_header`` if an enrolment file does not name its two counts in the right order."""
     counts = F.lit([ENROLMENT_HEADERS["students"], ENROLMENT_HEADERS["irc_students"]])
     return F.when((dataset == "enrolment") & (F.slice(header, 2, 2) != counts), "bad_header")

@@ -83,7 +83,7 @@ class Warehouse:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Gather writes to any tables. They take effect together if the block ends without error."""
+        """Gather writes to any tables. They take effect together, unless the block fails."""
         before = self._current()
         change = Change(self, copy.deepcopy(before))
         try:

@@ -36,7 +36,7 @@ regions AS (
 
 def number(text: str) -> str:
     """The integer that a text of one to nine digits stands for, outer spaces ignored."""
-    return f"CASE WHEN regexp_full_match({text}, ' *[0-9]{{1,9}} *') THEN try_cast({text} AS INT) END"
+    return f"if(regexp_full_match({text}, ' *[0-9]{{1,9}} *'), try_cast({text} AS INT), NULL)"
 
 
 def ascii_upper(text: str) -> str:
@@ -58,7 +58,7 @@ def typed_enrolment(enrolment: str = "enrolment") -> str:
     return f"""
 unmasked AS (
     SELECT * EXCLUDE (students, irc_students),
-           (CASE WHEN e.students = '<=3' THEN 3 ELSE {number("e.students")} END)::BIGINT AS students,
+           if(e.students = '<=3', 3, {number("e.students")})::BIGINT AS students,
            (CASE WHEN e.irc_students = '<=3' AND e.students <> '<=3' THEN 3
                  ELSE {number("e.irc_students")} END)::BIGINT AS irc_students,
            CASE WHEN e.students = '<=3' THEN 'NUMEROSTUDENTI<=3'

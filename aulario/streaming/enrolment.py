@@ -63,7 +63,9 @@ def jump_alerter(
     return TableStream("jump_alerts", observations, warehouse, apply)
 
 
-def coverage_monitor(warehouse: Warehouse, enrolment: DataFrame, registry: DataFrame) -> TableStream:
+def coverage_monitor(
+    warehouse: Warehouse, enrolment: DataFrame, registry: DataFrame
+) -> TableStream:
     """Keep each year's matched and unmatched enrolment current while both tables arrive.
 
     An outer join of two streams would need a watermark. Instead both feed one aggregate per

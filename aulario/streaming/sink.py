@@ -35,11 +35,11 @@ class TableStream:
     reads_batch_once: bool = False
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Resume the stream: at an interval such as ``"1 minute"``, or just for what has arrived."""
+        """Resume the stream: at an interval such as ``"1 minute"``, or for what has arrived."""
         checkpoint = f"{self.warehouse.folder}/checkpoints/{self.name}"
         has_checkpoint = FileSystem(self.warehouse.spark, checkpoint).exists(checkpoint)
         if self._last_batch() >= 0 and not has_checkpoint:
-            raise FileNotFoundError(f"the tables hold batches of {self.name}, but {checkpoint} is gone")
+            raise FileNotFoundError(f"batches have been stored, but {checkpoint} is gone")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.rows.writeStream.outputMode("update")

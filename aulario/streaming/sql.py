@@ -48,7 +48,8 @@ FROM jumps j GROUP BY school_code
 COVERAGE_BY_YEAR = """
 WITH marked AS (
     SELECT *, EXISTS (SELECT 1 FROM school_registry s
-                      WHERE s.school_code = e.school_code AND s.school_year = e.school_year) AS found
+                      WHERE s.school_code = e.school_code AND s.school_year = e.school_year)
+              AS found
     FROM enrolment e
 )
 SELECT school_year, count(*) FILTER (found) AS matched_rows,

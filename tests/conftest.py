@@ -52,5 +52,11 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """A small data folder full of nulls, repeats, ties, loops and odd spellings."""
-    return land(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).all())
+    """A small data folder full of nulls, repeats, ties, loops and odd spellings.
+
+    Each table lies in two files, so that equal keys meet from different tasks.
+    """
+    folder, tables = tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=1).all()
+    for half in (0, 1):
+        land(folder, **{name: rows[half::2] for name, rows in tables.items()})
+    return str(folder)

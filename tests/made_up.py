@@ -43,7 +43,8 @@ _DEFAULTS = {
 
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows as a table of a data folder. Columns that a row does not name are null or a default."""
-    return pa.Table.from_pylist([_DEFAULTS | row for row in rows], to_arrow_schema(RAW_TABLES[table]))
+    schema = to_arrow_schema(RAW_TABLES[table])
+    return pa.Table.from_pylist([_DEFAULTS | row for row in rows], schema)
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
@@ -97,7 +98,8 @@ def write_delivery(folder: Path) -> Path:
 
     def registry(headers: Mapping[str, str], *codes: str) -> str:
         given = {"school_year": "202425", "parent_code": "IC1", "postcode": "00100"}
-        rows = ([(given | {"school_code": code}).get(name, "") for name in headers] for code in codes)
+        schools = (given | {"school_code": code} for code in codes)
+        rows = ([school.get(name, "") for name in headers] for school in schools)
         return csv_text([headers.values(), *rows])
 
     private = {name: text for name, text in REGISTRY_HEADERS.items() if name != "parent_code"}
@@ -170,7 +172,8 @@ class AwkwardTables:
         return self._mostly(usual, usual[0].lower(), f"{usual[0]} ", *odd)
 
     def _time(self) -> datetime:
-        return START + timedelta(hours=self._any(0, 1, 24, 25, 700), microseconds=self._any(0, 0, 1))
+        hours, microseconds = self._any(0, 1, 24, 25, 700), self._any(0, 0, 1)
+        return START + timedelta(hours=hours, microseconds=microseconds)
 
     def _file(self) -> dict:
         return {

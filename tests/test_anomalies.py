@@ -74,7 +74,8 @@ def test_totals_count_a_school_with_two_types_twice(spark, data):
 def test_totals_of_nothing_are_zeros(spark, tmp_path):
     nothing = land(tmp_path)
     assert queries.anomaly_summary(spark, nothing).collect() == [(0, 0, 0, 0, 0)]
-    assert [row[1:] for row in queries.jump_threshold_sweep(spark, nothing).collect()] == [(0, 0, 0)] * 6
+    sweep = queries.jump_threshold_sweep(spark, nothing)
+    assert sweep.drop("threshold").collect() == [(0, 0, 0)] * 6
 
 
 def test_a_history_skips_masked_years(spark, data):

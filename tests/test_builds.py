@@ -57,7 +57,8 @@ def test_2024_is_built_once_with_its_correction_and_views(spark, input_dir, tmp_
 def test_2025_has_no_correction_no_private_schools_and_no_enrolment(spark, input_dir, tmp_path):
     warehouse = build_edition(spark, EDITION_2025, input_dir, tmp_path / "out")
     assert "enrolment" not in warehouse.tables
-    assert spark.sql("SELECT DISTINCT kind, postcode FROM schools").collect() == [("PUBBLICA", "00100")]
+    schools = spark.sql("SELECT DISTINCT kind, postcode FROM schools")
+    assert schools.collect() == [("PUBBLICA", "00100")]
     assert warehouse.read("adoptions").where(f"isbn = '{WRONG_ISBN}'").count() == 1
     with pytest.raises(ValueError, match="holds edition 202526"):
         build_edition(spark, EDITION_2024, input_dir, tmp_path / "out", BuildOptions(resume=True))

@@ -27,7 +27,8 @@ def test_publisher_reach_is_within_five_percent(spark, data_dir):
                       FILTER ((school_code || grade || section || track) IS NOT NULL)
            FROM adoptions WHERE publisher <> '' GROUP BY publisher, ROLLUP (edition)""",
     )
-    estimates = {row[:2]: row[2:] for row in queries.approx_publisher_reach(spark, data_dir).collect()}
+    reach = queries.approx_publisher_reach(spark, data_dir).collect()
+    estimates = {row[:2]: row[2:] for row in reach}
     assert estimates == {row[:2]: pytest.approx(row[2:], rel=0.05, abs=2) for row in true_reach}
 
 
@@ -48,7 +49,8 @@ def test_price_quantiles_are_real_prices_of_nearly_the_right_rank(spark, data_di
 
 
 def test_frequent_books_are_all_there_and_rare_ones_are_not(spark, data_dir):
-    estimates = {row[:2]: row[2] for row in queries.approx_frequent_books(spark, data_dir).collect()}
+    books = queries.approx_frequent_books(spark, data_dir).collect()
+    estimates = {book[:2]: book.estimated_rows for book in books}
     for edition, isbn, rows, total in exactly(
         data_dir,
         """SELECT edition, isbn, count(*), sum(count(*)) OVER (PARTITION BY edition)

@@ -29,10 +29,11 @@ def test_whole_number_takes_only_plain_digits(spark):
     assert evaluate(spark, parsing.whole_number("value"), numbers | others) == numbers | others
 
 
-def test_amount_reads_commas_and_points_exactly(spark):
+def test_prices_are_read_with_commas_and_points_exactly(spark):
     amounts = {"7,5": "7.50", "7.50": "7.50", "750": "750.00", "0": "0.00"}
+    amounts |= {"0,29": "0.29", "1,15": "1.15", "999999,99": "999999.99"}
     others = dict.fromkeys([None, "", "7,", ",5", "7,505", "1234567", " 7", "€ 7,50", "7\n"])
-    as_text = parsing.amount("value").cast("string")
+    as_text = parsing.as_money(parsing.cents("value")).cast("string")
     assert evaluate(spark, as_text, amounts | others) == amounts | others
 
 

@@ -89,9 +89,9 @@ def test_refreshed_counts_equal_a_recount_of_the_merged_table(spark, awkward_dir
 
 def test_enrolment_files_may_be_upserted_in_any_order_and_again(spark, awkward_dir):
     data, warehouse = DataFolder(spark, awkward_dir), Warehouse(spark)
-    dated = revisions.date_rows(data.enrolment(), data.raw("source_files"))
     for files in ("source_file > 'b'", "source_file < 'c'", "true"):
-        current = revisions.upsert_enrolment(warehouse, dated.where(files))
+        arrival = data.enrolment().where(files)
+        current = revisions.upsert_enrolment(warehouse, arrival, data.raw("source_files"))
     assert warehouse.version == 2
     assert_matches_sql(current, enrolment_sql.CURRENT_ENROLMENT, awkward_dir)
 
@@ -104,8 +104,8 @@ def test_a_load_that_dies_inside_a_file_resumes_with_that_file(spark, tmp_path):
     doomed = adoptions.withColumn("price", F.when(fails, F.raise_error("lost")).cast("string"))
 
     with pytest.raises(PySparkException):
-        resumable.load_remaining_files(Warehouse(spark, tmp_path), doomed, files_per_batch=2)
+        resumable.load_missing_files(Warehouse(spark, tmp_path), doomed, files_per_batch=2)
     restarted = Warehouse(spark, tmp_path)
     assert restarted.read("adoptions").count() == 6
-    assert [resumable.load_remaining_files(restarted, adoptions) for _ in range(2)] == [1, 0]
+    assert [resumable.load_missing_files(restarted, adoptions) for _ in range(2)] == [1, 0]
     assert_same_rows(restarted.read("adoptions").select("source_file", "title").collect(), rows)

@@ -79,7 +79,8 @@ def test_a_book_is_labelled_without_its_own_subject(spark):
     rows = [(f"a{number}", f"NUMERI {number}x", "MATEMATICA") for number in range(12)]
     rows += [(f"b{number}", f"Città, {number}y", "STORIA") for number in range(20)]
     rows += [("unique", "numeri rari", "ALGEBRA"), ("unfiled", "CITTA", ""), ("marks", "?!", None)]
-    books = subjects.classify_book_subject(frame(spark, "adoptions", records("isbn title subject", *rows)))
+    adoptions = frame(spark, "adoptions", records("isbn title subject", *rows))
+    books = subjects.classify_book_subject(adoptions)
     predicted = dict(books.select("isbn", "predicted_subject").collect())
     assert [predicted[isbn] for isbn in ("unique", "unfiled", "marks")] == [
         "MATEMATICA",
@@ -119,7 +120,8 @@ def test_planted_errors_stand_out_and_are_explained(spark):
         size, share = draw.randint(80, 250), draw.uniform(0.65, 0.9)
         for year in years:
             students = int(size * draw.uniform(0.9, 1.1))
-            counts[f"S{school}", year] = students, sum(draw.random() < share for _ in range(students))
+            irc_students = sum(draw.random() < share for _ in range(students))
+            counts[f"S{school}", year] = students, irc_students
     # Errors made up for the test, each from a true total and IRC count.
     errors = {
         "opt_outs_reported": lambda students, irc: (students, students - irc),
@@ -131,7 +133,8 @@ def test_planted_errors_stand_out_and_are_explained(spark):
     planted = {(f"S{school}", 202223): cause for school, cause in enumerate(errors)}
     counts |= {key: errors[cause](*counts[key]) for key, cause in planted.items()}
     rows = [(*key, *map(str, pair)) for key, pair in counts.items()] + [(None, 202223, "9", "1")]
-    enrolment = frame(spark, "enrolment", records("school_code school_year students irc_students", *rows))
+    columns = "school_code school_year students irc_students"
+    enrolment = frame(spark, "enrolment", records(columns, *rows))
     registry = frame(spark, "school_registry", records("school_code school_year", *counts))
 
     scores = outliers.score_enrolment_outliers(typed_enrolment(enrolment), registry).collect()

@@ -123,7 +123,8 @@ def test_damaged_archives_are_set_aside(spark):
 
 def read_archive(file_name, edition, payload):
     try:
-        text = (gzip.decompress(payload) if file_name.endswith(".gz") else payload).decode("utf-8-sig")
+        content = gzip.decompress(payload) if file_name.endswith(".gz") else payload
+        text = content.decode("utf-8-sig")
     except (OSError, EOFError, zlib.error, UnicodeDecodeError):
         return
     lines = [line for line in csv.reader(io.StringIO(text, newline="")) if line]

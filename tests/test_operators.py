@@ -40,10 +40,38 @@ def test_lookup_splits_a_hot_key(skewed, how):
     assert "skew=true" in plan_of(joined)
 
 
-def test_pairing_splits_a_hot_key_among_the_partners(spark, skewed):
-    paired = joins.pair_with_all(spark.range(-1, 3).toDF("key"), skewed, ["key"])
-    assert len(paired.collect()) == 10_003
-    assert "skew=true" in plan_of(paired)
+@pytest.fixture
+def copies(skewed, set_conf, monkeypatch):
+    """The skewed keys alone, so that the hot rows are copies, without adaptive execution."""
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    return skewed.select(F.col("key").cast("int"))
+
+
+def rows_per_task(rows):
+    return [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize(
+    ("how", "known", "expected"),
+    [("left", 1, 30_000), ("inner", 0, 30_000), ("left_semi", 0, 30_000), ("left_anti", 1, 10_000)],
+)
+def test_salting_parts_the_copies_of_a_row(spark, copies, how, known, expected):
+    table = spark.range(known, 30_000).toDF("key")
+    sizes = rows_per_task(joins.lookup(copies, table, ["key"], how, salted=True))
+    assert sum(sizes) == expected and max(sizes) < 5000
+
+
+def test_pairing_splits_a_hot_key_among_the_partners(spark, copies):
+    rows = spark.range(-1, 3).toDF("key")
+    sizes = rows_per_task(joins.pair_with_all(rows, copies, ["key"], salted=True))
+    assert sum(sizes) == 10_003 and max(sizes) < 5000
+
+
+def test_only_a_small_table_is_marked_for_broadcasting(spark, skewed):
+    for size, is_broadcast in ((10, True), (10**9, False)):
+        joined = skewed.join(joins.broadcast_if_small(spark.range(size).toDF("key")), "key")
+        assert ("BroadcastHashJoin" in plan_of(joined)) is is_broadcast
 
 
 def test_null_keys_match_only_on_request(spark):
@@ -83,7 +111,8 @@ def test_rows_are_repeated_across_runs(spark):
 def test_roots_of_long_chains_and_loops(spark):
     chain = [(f"c{step}", f"c{step - 1}") for step in range(20)]
     loop = [("x", "y"), ("y", "z"), ("z", "x"), ("into loop", "x")]
-    nodes = literal_table(spark, [*chain, *loop, ("s", "s"), ("n", None)], "node string, parent string")
+    roots = [("s", "s"), ("n", None)]
+    nodes = literal_table(spark, chain + loop + roots, "node string, parent string")
     expected = [(f"c{step}", "c0", step) for step in range(20)]
     expected += [(node, None, None) for node, _ in loop] + [("s", "s", 0), ("n", "n", 0)]
     assert_same_rows(graphs.follow_to_roots(nodes).collect(), expected)

@@ -108,6 +108,16 @@ CORE_QUERIES = [
     books.frequent_book_sets,
 ]
 
+SALTING_QUERIES = [
+    reports.listed_adoptions_with_parent,
+    enrolment.enrolment_summary,
+    enrolment.flag_anomalies,
+    registry.enrolment_latest_registry,
+    registry.institute_roots,
+    maintenance.validate_adoptions,
+    maintenance.merge_reissued_lists,
+]
+
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_on_awkward_tables(spark, awkward_dir, query):
@@ -119,3 +129,10 @@ def test_on_awkward_tables(spark, awkward_dir, query):
 @pytest.mark.parametrize("query", CORE_QUERIES, ids=lambda query: query.__name__)
 def test_on_sample_tables(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+
+
+@pytest.mark.parametrize("query", SALTING_QUERIES, ids=lambda query: query.__name__)
+def test_with_salted_joins_in_place_of_broadcasts(spark, awkward_dir, set_conf, monkeypatch, query):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("aulario.operators.joins.ROWS_PER_SALT", 2)
+    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)

@@ -50,7 +50,8 @@ def data_dir(tmp_path_factory):
 
 def test_listed_adoptions_come_largest_first(spark, data_dir):
     report = reports.listed_adoptions(spark, data_dir)
-    assert report.select("classes", "title", "school_code", "parent_code", "province").collect() == [
+    shown = report.select("classes", "title", "school_code", "parent_code", "province")
+    assert shown.collect() == [
         (3, "T1", "P1", "IC1", "TO"),
         (3, "T2", None, None, None),
         (2, "T2", "P4", "IC9", "RM"),
@@ -122,3 +123,12 @@ def test_an_export_is_ordered_exact_and_replaces_the_earlier_one(spark, tmp_path
             written += csv.DictReader(text)
     assert [int(row["classes"]) for row in written] == sorted(row[0] for row in rows[:40])[::-1]
     assert {(row["title"], row["town"]) for row in written} == {(title, "")}
+
+
+def test_views_show_the_rows_that_their_tables_hold_now(spark, tmp_path):
+    adoption = {"school_code": "P1", "isbn": WRONG_ISBN, "grade": "03"}
+    reports.query_report_views(spark, land(tmp_path, listed_books=LISTED, adoptions=[adoption]))
+    assert spark.sql("SELECT grade, isbn FROM adoptions").collect() == [(3, RIGHT_ISBN)]
+    land(tmp_path, adoptions=[adoption])
+    spark.sql("REFRESH TABLE adoptions")
+    assert spark.sql("SELECT classes FROM listed_adoptions_with_parent").collect() == [(2,)]

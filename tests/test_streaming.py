@@ -36,7 +36,7 @@ def test_a_stream_that_dies_after_storing_a_batch_resumes_exactly(
         store(*arguments)
         raise ConnectionError("lost before the batch was marked as done")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
         patch.setattr(TableStream, "_store", store_and_die)
         stream(spark, data_dir, tmp_path / "out")
 
