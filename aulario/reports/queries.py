@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aulario.editions import EDITION_2024, EDITION_2025
 from aulario.registry.lookups import filter_years
 from aulario.reports import adoptions, outreach, regional, uptake, views
-from aulario.sources.scratch import scratch_folder
+from aulario.sources.scratch import ScratchFolder
 from aulario.sources.tables import DataFolder
 from aulario.sources.typed import typed_adoptions
 
@@ -76,7 +76,7 @@ def export_regional_reports(
 ) -> DataFrame:
     """Publish the main report as one CSV folder per region, and total what was written."""
     report = listed_adoptions(spark, data_dir)
-    return regional.export_by_region(report, output_dir or scratch_folder(spark))
+    return regional.export_by_region(report, output_dir or ScratchFolder(spark).path)
 
 
 def listed_share_by_school(spark: SparkSession, data_dir: str) -> DataFrame:

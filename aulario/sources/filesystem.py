@@ -4,9 +4,11 @@ They go through Hadoop's file system classes, so they reach every store that Spa
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -26,13 +28,17 @@ class Entry(NamedTuple):
 
 
 class FileSystem:
-    """The file system that holds a given path."""
+    """The file system that holds a given path.
+
+    It removes nothing but what lies under a path that it has handed out itself with ``new_path``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._store = self._path(path).getFileSystem(self._configuration)
+        self._own_paths: set[PurePosixPath] = set()
 
     @cached_property
     def _codecs(self) -> JavaObject:
@@ -42,6 +48,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._store.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file at the path."""
+        return self._store.isFile(self._path(path))
+
     def scan(self, folder: str) -> Iterator[Entry]:
         """What a folder holds, without the markers and checksums that Spark ignores."""
         for status in self._store.listStatus(self._path(folder)):
@@ -80,10 +90,28 @@ class FileSystem:
         if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
+    def new_path(self, folder: str, prefix: str = "") -> str:
+        """A path in a folder that nothing has had before."""
+        path = f"{folder.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+        self._own_paths.add(PurePosixPath(path))
+        return path
+
+    def owns(self, path: str) -> bool:
+        """Whether a path came from ``new_path``, or lies under one that did."""
+        place = PurePosixPath(path)
+        return ".." not in place.parts and not self._own_paths.isdisjoint([place, *place.parents])
+
     def remove(self, path: str) -> None:
-        """Remove a file or folder. Callers pass only what they have written themselves."""
-        self._store.delete(self._path(path), True)
+        """Remove a file or folder of its own."""
+        own = self._own(path)
+        self._store.delete(own, True)
+        self._store.cancelDeleteOnExit(own)
 
     def remove_at_exit(self, path: str) -> None:
-        """Like ``remove``, but when the application ends."""
-        self._store.deleteOnExit(self._path(path))
+        """Remove a file or folder of its own when the application ends."""
+        self._store.deleteOnExit(self._own(path))
+
+    def _own(self, path: str) -> JavaObject:
+        if not self.owns(path):
+            raise PermissionError(f"{path} was not made by this run")
+        return self._path(path)

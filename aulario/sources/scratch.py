@@ -1,11 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive an executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aulario.sources.filesystem import FileSystem
+from aulario.sources.filesystem import FileSystem, exact_pattern
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,31 +23,33 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/aulario-{uuid.uuid4().hex}"
-    files = FileSystem(spark, folder)
-    files.make_folder(folder)
-    files.remove_at_exit(folder)
-    return folder
+class ScratchFolder:
+    """A new folder in the shared one. It is removed when the application ends, at the latest."""
 
+    def __init__(self, spark: SparkSession):
+        shared = shared_folder(spark)
+        self._files = FileSystem(spark, shared)
+        self.path = self._files.new_path(shared, prefix="aulario-")
+        self._files.make_folder(self.path)
+        self._files.remove_at_exit(self.path)
 
-class Snapshot:
-    """Rows computed once and written as Parquet.
+    def discard(self) -> None:
+        """Give the space back now. What the folder held cannot be read afterwards."""
+        self._files.remove(self.path)
+
+
+class Snapshot(ScratchFolder):
+    """Rows computed once and written as Parquet, to be read through a session, by default theirs.
 
     This cuts the lineage of an iteration, fixes values that could differ between two
     evaluations, and tells Spark the true size of the rows when it chooses how to join them.
     """
 
     def __init__(self, rows: DataFrame, spark: SparkSession | None = None):
-        self._spark = spark or rows.sparkSession
-        self._folder = scratch_folder(self._spark)
-        rows.write.parquet(f"{self._folder}/rows")
-        self.rows = self._spark.read.schema(rows.schema).parquet(f"{self._folder}/rows")
-
-    def discard(self) -> None:
-        """Give the space back early. The rows cannot be read afterwards."""
-        FileSystem(self._spark, self._folder).remove(self._folder)
+        spark = spark or rows.sparkSession
+        super().__init__(spark)
+        rows.write.parquet(f"{self.path}/rows")
+        self.rows = spark.read.schema(rows.schema).parquet(exact_pattern(f"{self.path}/rows"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -12,10 +12,14 @@ from pyspark.sql.types import StructType
 from aulario.editions import EDITIONS, Edition
 from aulario.functions.corrections import corrected_isbn
 from aulario.schemas import RAW_TABLES
+from aulario.sources.filesystem import FileSystem
 from aulario.sources.typed import typed_enrolment, typed_schools
 
 BYTES_PER_TRIGGER = 64 * 2**30
 
+# By default a stream passes over a file that lands with a time stamp a week behind the newest.
+ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -35,10 +39,12 @@ class DataFolder:
 
     def stream(self, table: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
         """A table as a stream of the files that land in it. A backlog is worked off in batches."""
-        reader = self.spark.readStream.schema(RAW_TABLES[table])
-        # As a pattern, the path may also name a single file, which a stream otherwise refuses.
-        pattern = f"{self.path}/{{{table}.parquet}}"
-        return reader.option("maxBytesPerTrigger", bytes_per_trigger).parquet(pattern)
+        path = self.location(table)
+        if FileSystem(self.spark, path).is_file(path):
+            # A stream takes a single file only in the form of a pattern.
+            path = f"{self.path}/{{{table}.parquet}}"
+        reader = self.spark.readStream.schema(RAW_TABLES[table]).option("maxFileAge", ANY_AGE)
+        return reader.option("maxBytesPerTrigger", bytes_per_trigger).parquet(path)
 
     def adoptions(self, edition: Edition | None = None) -> DataFrame:
         """The adoptions of one edition or of all, as published."""

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import copy
 import json
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import PurePosixPath
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aulario.sources.filesystem import FileSystem, exact_pattern
-from aulario.sources.scratch import scratch_folder
+from aulario.sources.scratch import ScratchFolder
 
 # The column in which ``Change.take_files`` tells the file of each stored row.
 FILE = "_file"
@@ -36,10 +35,10 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder or scratch_folder(spark)).rstrip("/")
+        self.folder = str(folder or ScratchFolder(spark).path).rstrip("/")
         self._data = f"{self.folder}/data"
         self._files = FileSystem(spark, self.folder)
-        self._own_folders: set[str] = set()
+        self._is_changing = False
         self._listeners: dict[str, Callable[[], None]] = {}
         self._state = {"version": 0, "tables": {}, "properties": {}}
         versions = self._files.entries(f"{self.folder}/versions")
@@ -86,12 +85,13 @@ class Warehouse:
         """Gather writes to any tables. They take effect together, unless the block fails."""
         before = self._current()
         change = Change(self, copy.deepcopy(before))
+        self._is_changing = True
         try:
             yield change
             if change.state != before:
                 self._publish(change.state | {"version": before["version"] + 1})
         finally:
-            self._own_folders.update(change.folders)
+            self._is_changing = False
 
     def on_change(self, name: str, listener: Callable[[], None]) -> None:
         """Call a function after every change made here, in place of an earlier one of that name."""
@@ -103,13 +103,12 @@ class Warehouse:
         Unused files of other runs are never removed, since somebody may still be reading them.
         Their paths are returned for the owner of the folder to act on.
         """
-        left = []
-        for path in self._unused_paths():
-            if path.partition("/")[0] in self._own_folders:
-                self._files.remove(f"{self._data}/{path}")
-            else:
-                left.append(f"{self._data}/{path}")
-        return left
+        if self._is_changing:
+            raise RuntimeError("space cannot be freed while a change is being written")
+        unused = [f"{self._data}/{path}" for path in self._unused_paths()]
+        for path in filter(self._files.owns, unused):
+            self._files.remove(path)
+        return [path for path in unused if not self._files.owns(path)]
 
     def _unused_paths(self) -> list[str]:
         used = {path for table in self._current()["tables"].values() for path in table["paths"]}
@@ -140,7 +139,7 @@ class Warehouse:
         return self._state
 
     def _publish(self, state: dict) -> None:
-        draft = f"{self.folder}/versions/_draft-{uuid.uuid4().hex}"
+        draft = self._files.new_path(f"{self.folder}/versions", prefix="_draft-")
         self._files.write(draft, json.dumps(state))
         self._files.rename(draft, self._version_file(state["version"]))
         self._state = state
@@ -154,7 +153,6 @@ class Change:
     def __init__(self, warehouse: Warehouse, state: dict):
         self.warehouse = warehouse
         self.state = state
-        self.folders: list[str] = []
         self._tables = state["tables"]
 
     def set_property(self, name: str, value: int | str) -> None:
@@ -230,9 +228,8 @@ class Change:
             raise ValueError(f"rows for table {table} lack the columns {sorted(missing)}")
 
     def _write(self, rows: DataFrame, apart_by: Column | None) -> list[str]:
-        folder = uuid.uuid4().hex
-        self.folders.append(folder)
-        target = f"{self.warehouse._data}/{folder}"
+        target = self.warehouse._files.new_path(self.warehouse._data)
+        folder = target.rpartition("/")[2]
         if apart_by is None:
             rows.write.parquet(target)
             return [folder]

@@ -1,5 +1,6 @@
 """The streams lose and double nothing, whatever the order of arrival and wherever they stop."""
 
+import os
 from datetime import date, timedelta
 
 import pytest
@@ -54,6 +55,8 @@ def test_a_late_year_withdraws_an_alert(spark, tmp_path):
     alerts = queries.stream_enrolment_jumps(spark, data_dir, tmp_path / "out")
     assert alerts.collect() == [("S", 2, 1, 202223)]
     land(tmp_path / "data", enrolment=records(columns, ("S", 202122, "100", "60")))
+    made_long_ago = (START.timestamp(),) * 2
+    os.utime(tmp_path / "data/enrolment.parquet/part-1.parquet", made_long_ago)
     assert queries.stream_enrolment_jumps(spark, data_dir, tmp_path / "out").isEmpty()
 
 

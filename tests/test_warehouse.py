@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aulario.maintenance.compaction import compact_table
 from aulario.operators.merging import replace_keys
+from aulario.sources.filesystem import FileSystem
 from aulario.sources.scratch import Snapshot, shared_folder
 from aulario.sources.tables import literal_table
 from aulario.sources.warehouse import TableExistsError, Warehouse
@@ -83,6 +84,18 @@ def test_files_of_an_earlier_run_are_reported_and_left(spark, warehouse):
     assert Path(earlier).exists() and not Path(own).exists()
 
 
+def test_nothing_but_its_own_paths_can_be_removed(spark, tmp_path):
+    files = FileSystem(spark, str(tmp_path))
+    for path in (str(tmp_path), f"{files.new_path(str(tmp_path))}/.."):
+        with pytest.raises(PermissionError):
+            files.remove(path)
+
+
+def test_space_is_not_freed_under_an_open_change(warehouse):
+    with pytest.raises(RuntimeError), warehouse.change():
+        warehouse.free_space()
+
+
 def test_compaction_packs_each_group_once(spark):
     rows = [(edition, value) for edition in (1, 2, None) for value in ("a", "a", "", None)]
     warehouse = Warehouse(spark)
