@@ -13,6 +13,7 @@ from aulario.editions import EDITIONS
 from aulario.enrolment.anomalies import DEFAULT_RULE, JumpRule
 from aulario.maintenance.compaction import compact_table
 from aulario.plans import builds, file_loads, imports
+from aulario.reports.italian_names import register_italian_views
 from aulario.reports.views import serve_warehouse
 from aulario.schemas import PRIVATE, PUBLIC
 from aulario.session import get_session
@@ -75,11 +76,12 @@ def _build(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    """Query the tables and reports of a built edition."""
+    """Query the tables and reports of a built edition, by their English or Italian names."""
     warehouse = Warehouse(get_session(), arguments.warehouse)
     if "edition" not in warehouse.properties:
         raise FileNotFoundError(f"no edition has been built in {warehouse.folder}")
     serve_warehouse(warehouse, warehouse.properties["edition"])
+    register_italian_views(warehouse.spark)
     _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 

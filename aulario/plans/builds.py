@@ -116,10 +116,9 @@ def create_tables(change: Change, edition: Edition, options: BuildOptions = Buil
         schemas |= {"enrolment": ENROLMENT, UNREADABLE_ENROLMENT: RAW_TABLES["enrolment"]}
     for table, schema in schemas.items():
         change.create(table, schema, exist_ok=options.resume)
-    built = change.warehouse.properties.get("edition", edition.year)
+    built = change.properties.setdefault("edition", edition.year)
     if built != edition.year:
-        raise ValueError(f"{change.warehouse.folder} holds edition {built}, not {edition.year}")
-    change.set_property("edition", edition.year)
+        raise ValueError(f"the output folder holds edition {built}, not {edition.year}")
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:

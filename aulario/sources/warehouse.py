@@ -6,8 +6,6 @@ version file appears, so a job that dies leaves every table as it was, and reade
 rows until the new ones are complete. One job at a time may write to a warehouse.
 """
 
-from __future__ import annotations
-
 import copy
 import json
 from collections.abc import Callable, Iterator, Sequence
@@ -30,44 +28,171 @@ class TableExistsError(Exception):
     """A table that was to be created is already there."""
 
 
+class _DataFiles:
+    """The Parquet files of a warehouse, addressed by their paths within its ``data`` folder."""
+
+    def __init__(self, spark: SparkSession, warehouse_folder: str):
+        self.folder = f"{warehouse_folder}/data"
+        self._spark = spark
+        self._files = FileSystem(spark, self.folder)
+
+    def write(self, rows: DataFrame, apart_by: Column | None) -> list[str]:
+        """Write rows to a new folder, or to a folder within it for each value of an expression."""
+        target = self._files.new_path(self.folder)
+        name = PurePosixPath(target).name
+        if apart_by is None:
+            rows.write.parquet(target)
+            return [name]
+        rows.withColumn("part", apart_by).write.partitionBy("part").parquet(target)
+        return self.children(name)
+
+    def read(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        """The rows of some folders and files."""
+        if not paths:
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self._spark.range(0).select(columns).limit(0)
+        patterns = (exact_pattern(f"{self.folder}/{path}") for path in paths)
+        return self._spark.read.schema(schema).parquet(*patterns)
+
+    def files_of(self, rows: DataFrame, find: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """The files of a scan in which a function keeps a row. Only their names are collected."""
+        located = rows.withColumn(FILE, F.substring_index("_metadata.file_path", "/data/", -1))
+        return {unquote(row[FILE]) for row in find(located).select(FILE).distinct().collect()}
+
+    def children(self, folder: str) -> list[str]:
+        """What a folder holds."""
+        entries = self._files.entries(f"{self.folder}/{folder}")
+        return [str(PurePosixPath(folder, entry.name)) for entry in entries]
+
+    def free(self, used: set[str]) -> list[str]:
+        """Remove what this object wrote and is not used; return the unused paths of others."""
+        holders = {".", *(str(above) for path in used for above in PurePosixPath(path).parents)}
+        held = {path for holder in holders for path in self.children(holder)}
+        unused = [f"{self.folder}/{path}" for path in sorted(held - used - holders)]
+        for path in filter(self._files.owns, unused):
+            self._files.remove(path)
+        return [path for path in unused if not self._files.owns(path)]
+
+
+class Tables:
+    """The tables of a warehouse as one version file describes them."""
+
+    def __init__(self, data: _DataFiles, description: dict):
+        self.description = description
+        self._data = data
+        self._tables = description["tables"]
+
+    @property
+    def properties(self) -> dict[str, int | str]:
+        """The notes that are stored together with the rows, such as a stream's last batch."""
+        return self.description["properties"]
+
+    def paths(self, table: str) -> list[str]:
+        """The Parquet folders and files that make up a table."""
+        return [f"{self._data.folder}/{path}" for path in self._tables[table]["paths"]]
+
+    def read(self, table: str) -> DataFrame:
+        """The rows of a table."""
+        return self._data.read(self._schema(table), self._tables[table]["paths"])
+
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._tables[table]["schema"])
+
+
+class Change(Tables):
+    """The next version of the tables while it is written, which other readers do not see yet."""
+
+    def create(self, table: str, schema: StructType, exist_ok: bool = False) -> None:
+        """Add an empty table."""
+        if table in self._tables and not exist_ok:
+            raise TableExistsError(f"table {table} already exists in {self._data.folder}")
+        self._tables.setdefault(table, {"schema": schema.toNullable().jsonValue(), "paths": []})
+
+    def append(self, table: str, rows: DataFrame, apart_by: Column | None = None) -> DataFrame:
+        """Add rows, repeats included, and return them as stored.
+
+        Rows that differ in ``apart_by`` are never put in the same file.
+        """
+        self._check_columns(table, rows)
+        paths = self._data.write(rows.select(self._schema(table).names), apart_by)
+        self._tables[table]["paths"].extend(paths)
+        return self._data.read(self._schema(table), paths)
+
+    def route(self, rows: DataFrame, table: Column) -> None:
+        """Add each row to the table that an expression names for it, in one pass over the rows."""
+        for path in self._data.write(rows, apart_by=table):
+            name = path.rpartition("=")[2]
+            self._check_columns(name, rows)
+            self._tables[name]["paths"].append(path)
+
+    def clear(self, table: str) -> None:
+        """Make a table empty."""
+        self._tables[table]["paths"] = []
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Put rows in place of all that a table holds. They may be computed from the old ones."""
+        self.clear(table)
+        return self.append(table, rows)
+
+    def take_files(self, table: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """Take the files in which ``find`` keeps a row out of a table, and return all their rows.
+
+        The caller appends what is to stand in their place, so an update costs as much as the
+        files it touches and leaves the others alone. Gives None if nothing is found.
+        """
+        paths = self._tables[table]["paths"]
+        taken = self._data.files_of(self.read(table), find) if paths else None
+        if not taken:
+            return None
+        opened = {str(PurePosixPath(file).parent) for file in taken}.intersection(paths)
+        siblings = [file for folder in sorted(opened) for file in self._data.children(folder)]
+        gone = taken | opened
+        self._tables[table]["paths"] = [path for path in paths + siblings if path not in gone]
+        return self._data.read(self._schema(table), sorted(taken))
+
+    def _check_columns(self, table: str, rows: DataFrame) -> None:
+        wanted = {(field.name, field.dataType.simpleString()) for field in self._schema(table)}
+        if missing := wanted.difference(rows.dtypes):
+            raise ValueError(f"rows for table {table} lack the columns {sorted(missing)}")
+
+
 class Warehouse:
     """The tables stored in a folder; without one, in a scratch folder of this application."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or ScratchFolder(spark).path).rstrip("/")
-        self._data = f"{self.folder}/data"
-        self._files = FileSystem(spark, self.folder)
+        self._versions = f"{self.folder}/versions"
+        self._files = FileSystem(spark, self._versions)
+        self._data = _DataFiles(spark, self.folder)
         self._is_changing = False
         self._listeners: dict[str, Callable[[], None]] = {}
-        self._state = {"version": 0, "tables": {}, "properties": {}}
-        versions = self._files.entries(f"{self.folder}/versions")
-        if versions:
-            self._load(f"{self.folder}/versions/{versions[-1].name}")
+        self._description = {"version": 0, "tables": {}, "properties": {}}
+        if versions := self._files.entries(self._versions):
+            self._load(f"{self._versions}/{versions[-1].name}")
 
     @property
     def version(self) -> int:
         """The number of changes so far."""
-        return self._current()["version"]
+        return self._latest()["version"]
 
     @property
     def tables(self) -> list[str]:
         """The names of the tables."""
-        return list(self._current()["tables"])
+        return list(self._latest()["tables"])
 
     @property
     def properties(self) -> dict[str, int | str]:
-        """The notes that jobs have stored with their changes, such as a stream's last batch."""
-        return dict(self._current()["properties"])
+        """The notes that jobs have stored with their changes."""
+        return dict(self._latest()["properties"])
 
     def paths(self, table: str) -> list[str]:
         """The Parquet folders and files that now make up a table."""
-        return [f"{self._data}/{path}" for path in self._current()["tables"][table]["paths"]]
+        return Tables(self._data, self._latest()).paths(table)
 
     def read(self, table: str) -> DataFrame:
         """The rows that a table holds now."""
-        stored = self._current()["tables"][table]
-        return self._scan(StructType.fromJson(stored["schema"]), stored["paths"])
+        return Tables(self._data, self._latest()).read(table)
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Store rows as a table, in place of any it held, and return them as stored."""
@@ -83,15 +208,15 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Gather writes to any tables. They take effect together, unless the block fails."""
-        before = self._current()
-        change = Change(self, copy.deepcopy(before))
+        before = self._latest()
+        change = Change(self._data, copy.deepcopy(before))
         self._is_changing = True
         try:
             yield change
-            if change.state != before:
-                self._publish(change.state | {"version": before["version"] + 1})
         finally:
             self._is_changing = False
+        if change.description != before:
+            self._publish(change.description | {"version": before["version"] + 1})
 
     def on_change(self, name: str, listener: Callable[[], None]) -> None:
         """Call a function after every change made here, in place of an earlier one of that name."""
@@ -105,133 +230,24 @@ class Warehouse:
         """
         if self._is_changing:
             raise RuntimeError("space cannot be freed while a change is being written")
-        unused = [f"{self._data}/{path}" for path in self._unused_paths()]
-        for path in filter(self._files.owns, unused):
-            self._files.remove(path)
-        return [path for path in unused if not self._files.owns(path)]
-
-    def _unused_paths(self) -> list[str]:
-        used = {path for table in self._current()["tables"].values() for path in table["paths"]}
-        holders = {".", *(str(above) for path in used for above in PurePosixPath(path).parents)}
-        held = {path for holder in holders for path in self._children(holder)}
-        return sorted(held - used - holders)
-
-    def _children(self, folder: str) -> list[str]:
-        entries = self._files.entries(f"{self._data}/{folder}")
-        return [str(PurePosixPath(folder, entry.name)) for entry in entries]
-
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(columns).limit(0)
-        patterns = (exact_pattern(f"{self._data}/{path}") for path in paths)
-        return self.spark.read.schema(schema).parquet(*patterns)
+        tables = self._latest()["tables"].values()
+        return self._data.free({path for table in tables for path in table["paths"]})
 
     def _version_file(self, version: int) -> str:
-        return f"{self.folder}/versions/{version:010d}.json"
+        return f"{self._versions}/{version:010d}.json"
 
     def _load(self, version_file: str) -> None:
-        self._state = json.loads("".join(self._files.lines(version_file)))
+        self._description = json.loads("".join(self._files.lines(version_file)))
 
-    def _current(self) -> dict:
-        while self._files.exists(newer := self._version_file(self._state["version"] + 1)):
+    def _latest(self) -> dict:
+        while self._files.exists(newer := self._version_file(self._description["version"] + 1)):
             self._load(newer)
-        return self._state
+        return self._description
 
-    def _publish(self, state: dict) -> None:
-        draft = self._files.new_path(f"{self.folder}/versions", prefix="_draft-")
-        self._files.write(draft, json.dumps(state))
-        self._files.rename(draft, self._version_file(state["version"]))
-        self._state = state
+    def _publish(self, description: dict) -> None:
+        draft = self._files.new_path(self._versions, prefix="_draft-")
+        self._files.write(draft, json.dumps(description))
+        self._files.rename(draft, self._version_file(description["version"]))
+        self._description = description
         for listener in list(self._listeners.values()):
             listener()
-
-
-class Change:
-    """Writes to a warehouse that its readers do not see yet."""
-
-    def __init__(self, warehouse: Warehouse, state: dict):
-        self.warehouse = warehouse
-        self.state = state
-        self._tables = state["tables"]
-
-    def set_property(self, name: str, value: int | str) -> None:
-        """Store a note together with the rows."""
-        self.state["properties"][name] = value
-
-    def create(self, table: str, schema: StructType, exist_ok: bool = False) -> None:
-        """Add an empty table."""
-        if table in self._tables and not exist_ok:
-            raise TableExistsError(f"table {table} already exists in {self.warehouse.folder}")
-        self._tables.setdefault(table, {"schema": schema.toNullable().jsonValue(), "paths": []})
-
-    def paths(self, table: str) -> list[str]:
-        """The Parquet folders and files of a table with the writes so far."""
-        return [f"{self.warehouse._data}/{path}" for path in self._tables[table]["paths"]]
-
-    def read(self, table: str) -> DataFrame:
-        """The rows of a table with the writes so far."""
-        return self.warehouse._scan(self._schema(table), self._tables[table]["paths"])
-
-    def append(self, table: str, rows: DataFrame, apart_by: Column | None = None) -> DataFrame:
-        """Add rows, repeats included, and return them as stored.
-
-        Rows that differ in ``apart_by`` are never put in the same file.
-        """
-        self._check_columns(table, rows)
-        paths = self._write(rows.select(self._schema(table).names), apart_by)
-        self._tables[table]["paths"].extend(paths)
-        return self.warehouse._scan(self._schema(table), paths)
-
-    def route(self, rows: DataFrame, table: Column) -> None:
-        """Add each row to the table that an expression names for it, in one pass over the rows."""
-        for path in self._write(rows, table):
-            name = path.rpartition("=")[2]
-            self._check_columns(name, rows)
-            self._tables[name]["paths"].append(path)
-
-    def clear(self, table: str) -> None:
-        """Make a table empty."""
-        self._tables[table]["paths"] = []
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Put rows in place of all that a table holds. They may be computed from the old ones."""
-        self.clear(table)
-        return self.append(table, rows)
-
-    def take_files(self, table: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        """Take the files in which ``find`` keeps a row out of a table, and return all their rows.
-
-        The caller appends what is to stand in their place, so an update costs as much as the
-        files it touches and leaves the others alone. Gives None if nothing is found.
-        """
-        schema, paths = self._schema(table), self._tables[table]["paths"]
-        if not paths:
-            return None
-        file = F.substring_index("_metadata.file_path", "/data/", -1)
-        found = find(self.warehouse._scan(schema, paths).withColumn(FILE, file))
-        taken = {unquote(row[0]) for row in found.select(FILE).distinct().collect()}
-        if not taken:
-            return None
-        opened = {path.rpartition("/")[0] for path in taken}.intersection(paths)
-        siblings = [path for folder in sorted(opened) for path in self.warehouse._children(folder)]
-        gone = taken | opened
-        self._tables[table]["paths"] = [path for path in paths + siblings if path not in gone]
-        return self.warehouse._scan(schema, sorted(taken))
-
-    def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._tables[table]["schema"])
-
-    def _check_columns(self, table: str, rows: DataFrame) -> None:
-        wanted = {(field.name, field.dataType.simpleString()) for field in self._schema(table)}
-        if missing := wanted.difference(rows.dtypes):
-            raise ValueError(f"rows for table {table} lack the columns {sorted(missing)}")
-
-    def _write(self, rows: DataFrame, apart_by: Column | None) -> list[str]:
-        target = self.warehouse._files.new_path(self.warehouse._data)
-        folder = target.rpartition("/")[2]
-        if apart_by is None:
-            rows.write.parquet(target)
-            return [folder]
-        rows.withColumn("part", apart_by).write.partitionBy("part").parquet(target)
-        return self.warehouse._children(folder)

@@ -53,8 +53,12 @@ class TableStream:
         """Process all that has arrived since the last run, and stop."""
         self.start().awaitTermination()
 
+    @property
+    def _progress(self) -> str:
+        return f"last batch of {self.name}"
+
     def _last_batch(self) -> int:
-        return self.warehouse.properties.get(f"last batch of {self.name}", -1)
+        return self.warehouse.properties.get(self._progress, -1)
 
     def _store(self, batch: DataFrame, number: int) -> None:
         if number <= self._last_batch():
@@ -73,4 +77,4 @@ class TableStream:
         self.warehouse.free_space()
         with self.warehouse.change() as change:
             self.apply(change, batch, number)
-            change.set_property(f"last batch of {self.name}", number)
+            change.properties[self._progress] = number

@@ -8,6 +8,7 @@ from aulario.maintenance.cleaning import prune_stored_subjects
 from aulario.plans.builds import BuildOptions, build_edition, load_report, table_contents
 from aulario.plans.imports import import_deliveries, rows_per_source
 from aulario.reports import queries as reports
+from aulario.reports.italian_names import register_italian_views
 from aulario.sources.deliveries import (
     CsvOptions,
     MalformedFileError,
@@ -18,6 +19,7 @@ from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import TableExistsError, Warehouse
 from tests.comparing import assert_same_rows
 from tests.made_up import (
+    ADOPTION_HEADERS,
     WRONG_ISBN,
     adoption_fields,
     adoption_file,
@@ -45,11 +47,14 @@ def test_2024_is_built_once_with_its_correction_and_views(spark, input_dir, tmp_
         ],
     )
     assert warehouse.read("enrolment").isEmpty()
+    register_italian_views(spark)
     report = "SELECT classes, school_code, parent_code FROM listed_adoptions"
     assert spark.sql(report).collect() == [(2, "P1", "IC1"), (1, "P2", "§")]
 
     prune_stored_subjects(warehouse, [EDITION_2024])
-    assert spark.sql(report).collect() == [(2, "P1", "IC1")]
+    italian = "SELECT CLASSI, CODICESCUOLA, CODICESCUOLA_ISTITUTO FROM ADOZIONIAAIRC_CON_ISTITUTO"
+    assert spark.sql(report).collect() == spark.sql(italian).collect() == [(2, "P1", "IC1")]
+    assert spark.table("LIBRITESTO").columns == list(ADOPTION_HEADERS.values())
     with pytest.raises(TableExistsError):
         build_edition(spark, EDITION_2024, input_dir, tmp_path / "out")
 

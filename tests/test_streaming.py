@@ -87,7 +87,7 @@ def test_a_backlog_is_split_into_batches_and_each_row_is_sighted_once(spark, tmp
 def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, tmp_path):
     warehouse = Warehouse(spark)
     with warehouse.change() as change:
-        change.set_property("last batch of reissue_activity", 3)
+        change.properties["last batch of reissue_activity"] = 3
     with pytest.raises(FileNotFoundError):
         queries.stream_reissue_activity(spark, land(tmp_path), warehouse.folder)
 
