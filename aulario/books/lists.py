@@ -38,8 +38,8 @@ def frequent_book_sets(
     """The sets of books that enough primary classes of one edition adopt together."""
     contents = adoptions.where(
         (F.col("level") == PRIMARY_LEVEL) & filled("isbn") & not_null(*CLASS_KEY)
-    ).select(F.struct(*CLASS_KEY).alias("basket"), F.col("isbn").alias("item"))
-    return frequent_sets(contents, max_books, min_classes, min_share).select(
+    ).select(*CLASS_KEY, F.col("isbn").alias("item"))
+    return frequent_sets(contents, CLASS_KEY, max_books, min_classes, min_share).select(
         F.array_join("items", ",").alias("isbns"),
         F.size("items").alias("books"),
         F.col("baskets").alias("classes"),

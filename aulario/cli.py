@@ -18,7 +18,7 @@ from aulario.reports.views import serve_warehouse
 from aulario.schemas import PRIVATE, PUBLIC
 from aulario.session import get_session
 from aulario.sources.archives import read_payloads, unpack_archives
-from aulario.sources.deliveries import CsvOptions, MalformedFileError
+from aulario.sources.deliveries import CsvOptions, DeliveryError
 from aulario.sources.exports import CSV_DIALECT
 from aulario.sources.office_files import TAGS
 from aulario.sources.tables import DataFolder
@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (MalformedFileError, TableExistsError, FileNotFoundError) as error:
+    except (DeliveryError, TableExistsError, FileNotFoundError) as error:
         sys.exit(f"aulario: {error}")
 
 

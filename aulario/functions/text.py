@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def not_null(*names: str) -> Column:
     """Whether none of the columns is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    return reduce(operator.and_, map(F.isnotnull, names))
 
 
 def filled(*texts: Column | str) -> Column:

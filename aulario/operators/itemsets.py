@@ -5,64 +5,66 @@ enumerate every subset of them. Here sets grow one item at a time and stop at th
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.operators.joins import lookup
+from aulario.operators.joins import broadcast_if_small
 from aulario.sources.scratch import Snapshot, materialize
 
 
 def frequent_sets(
-    contents: DataFrame, max_size: int, min_baskets: int, min_share: Fraction
+    contents: DataFrame, basket: Sequence[str], max_size: int, min_baskets: int, min_share: Fraction
 ) -> DataFrame:
     """The sets of two to ``max_size`` items that lie in enough baskets, counted exactly.
 
     Args:
-        contents: Rows of ``basket`` and ``item``, neither null. Repeats do not matter.
+        contents: Rows that each put a non-null ``item`` in a basket. Repeats do not matter.
+        basket: The columns that name the basket.
         max_size: The size of the largest sets, two at least.
         min_baskets: The fewest baskets that must hold a set.
         min_share: The smallest share of all baskets that must hold it. It also bounds the arrays
-            used on the way, whatever the size of the input: they hold only frequent items, and
-            there are no more of those than the mean basket size divided by this share.
+            used on the way, whatever the size of the input: they hold only common items, and
+            there are no more of those than the rows of an average basket divided by this share.
 
     Returns:
         ``items``, a sorted array, and the number of ``baskets`` that hold them.
     """
     if max_size < 2 or min_share <= 0:
         raise ValueError("max_size must be 2 or more and min_share above 0")
-    distinct = Snapshot(contents.select("basket", "item").distinct())
-    basket_count = distinct.rows.select("basket").distinct().count()
+    basket_count = contents.select(*basket).distinct().count()
     support = max(min_baskets, math.ceil(basket_count * min_share))
 
-    branches = _frequent_items_by_basket(distinct.rows, support)
-    found, previous = [], distinct
+    branches = _common_items_by_basket(contents, basket, support)
+    levels, found = [], []
     for _ in range(2, max_size + 1):
-        current = Snapshot(_merge_equal_branches(branches))
-        previous.discard()
-        grown = _grow(current.rows)
+        levels.append(Snapshot(_merge_equal_branches(branches)))
+        grown = _grow(levels[-1].rows)
         counts = grown.groupBy("stem", "item").agg(F.sum("baskets").alias("baskets"))
         found.append(materialize(counts.where(F.col("baskets") >= support)))
+        frequent = broadcast_if_small(found[-1].select("stem", "item"))
         branches = (
-            lookup(grown, found[-1].select("stem", "item"), ["stem", "item"], "left_semi")
+            grown.join(frequent, ["stem", "item"], "left_semi")
             .groupBy("branch", "stem", "baskets")
             .agg(F.sort_array(F.collect_list("item")).alias("endings"))
         )
-        previous = current
-    previous.discard()
+    for level in levels:
+        level.discard()
     return reduce(DataFrame.union, found).select(
         F.array_append("stem", F.col("item")).alias("items"), "baskets"
     )
 
 
-def _frequent_items_by_basket(contents: DataFrame, support: int) -> DataFrame:
-    frequent = contents.groupBy("item").count().where(F.col("count") >= support).select("item")
+def _common_items_by_basket(contents: DataFrame, basket: Sequence[str], support: int) -> DataFrame:
+    """Each basket with its items that have enough rows; one with fewer is in too few baskets."""
+    common = materialize(contents.groupBy("item").count().where(F.col("count") >= support))
     return (
-        lookup(contents, frequent, ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("endings"))
+        contents.join(broadcast_if_small(common), "item", "left_semi")
+        .groupBy(*basket)
+        .agg(F.sort_array(F.collect_set("item")).alias("endings"))
         .select(F.slice("endings", 1, 0).alias("stem"), "endings", F.lit(1).alias("baskets"))
     )
 
@@ -70,7 +72,8 @@ def _frequent_items_by_basket(contents: DataFrame, support: int) -> DataFrame:
 def _merge_equal_branches(branches: DataFrame) -> DataFrame:
     """A branch is a frequent set, its stem, with a basket's items that each keep it frequent.
 
-    Baskets with the same branch are carried on as one row with a weight.
+    Baskets with the same branch are carried on as one row with a weight. Its number is fixed when
+    the rows are written, before anything depends on it.
     """
     return (
         branches.where(F.size("endings") > 1)

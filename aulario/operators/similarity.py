@@ -46,7 +46,9 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    members = materialize(members.select("owner", "item").distinct())
+    # Stored by owner, a set is mostly summed up within one task; a rebalance still cuts a huge one.
+    distinct = members.select("owner", "item").distinct()
+    members = materialize(distinct.hint("rebalance", "owner").sortWithinPartitions("owner"))
     owners = materialize(_group_equal_sets(members, min_size))
     originals = owners.where(F.col("owner") == F.col("original"))
 

@@ -19,7 +19,7 @@ from aulario.sources.deliveries import (
     CsvOptions,
     Delivery,
     find_deliveries,
-    long_records_reported,
+    malformed_files_reported,
     read_deliveries,
     union_sources,
 )
@@ -87,7 +87,7 @@ def build_edition(
     if listed_books is None:
         listed_books = literal_table(spark, zip(LISTED_ISBNS), "isbn string")
 
-    with long_records_reported(), warehouse.change() as change:
+    with malformed_files_reported(), warehouse.change() as change:
         create_tables(change, edition, options)
         deliveries = _pending(warehouse, edition, options, find_deliveries(spark, input_dir))
         additions = _table_rows(read_deliveries(spark, deliveries, options.csv), edition, options)

@@ -8,7 +8,7 @@ from aulario.schemas import RAW_TABLES
 from aulario.sources.deliveries import (
     CsvOptions,
     find_deliveries,
-    long_records_reported,
+    malformed_files_reported,
     read_deliveries,
     union_sources,
 )
@@ -50,7 +50,7 @@ def import_deliveries(
         tagged = rows.withColumn("edition", F.lit(edition.year)).to(RAW_TABLES[table])
         tagged.write.mode("append").parquet(data.location(table))
 
-    with long_records_reported():
+    with malformed_files_reported():
         for dataset, rows in read_deliveries(spark, pending, options).items():
             published = conform(rows, dataset) if dataset == "registry" else rows
             append(DATASET_TABLES[dataset], published)

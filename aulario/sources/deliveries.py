@@ -13,6 +13,7 @@ should come in parts, or as plain text without such line breaks (``multiline=Fal
 
 import csv
 import itertools
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -49,13 +50,22 @@ PUBLISHED_NAMES = {
     "ALT*.csv": ("adoptions", None),
 }
 
-_LONG_RECORD = "a record has more fields than the header of "
 _PARTS_FOLDER = "source_file="
 _YEAR_FOLDER = "school_year="
 _RAGGED = "_ragged_record"
 
+# How a task complains of a record, and how Spark does of a part with another header.
+_BAD_RECORD = "malformed record in "
+_TASK_COMPLAINTS = re.compile(
+    rf"{_BAD_RECORD}.*?(?= SQLSTATE|\n|$)|(Number of column in )?CSV header (?s:.*?)CSV file: \S+"
+)
+
+
+class DeliveryError(Exception):
+    """An input folder cannot be loaded as it is."""
 
-class MalformedFileError(Exception):
+
+class MalformedFileError(DeliveryError):
     """A delivered file does not have the columns of its dataset."""
 
 
@@ -66,7 +76,7 @@ class CsvOptions:
     Attributes:
         encoding: The character set of the files.
         multiline: Whether quoted fields may hold line breaks. Without them, Spark splits a large
-            plain file over many tasks.
+            plain file over many tasks, and one that has them after all fails to load.
     """
 
     encoding: str = "UTF-8"
@@ -108,7 +118,7 @@ def find_deliveries(spark: SparkSession, input_dir: str) -> list[Delivery]:
     for name, _ in files.entries(f"{input_dir}/enrolment"):
         year = name.removeprefix(_YEAR_FOLDER)
         if not year.lstrip("-").isdecimal():
-            raise ValueError(f"enrolment/{name} is not a folder named {_YEAR_FOLDER}<year>")
+            raise DeliveryError(f"enrolment/{name} is not a folder named {_YEAR_FOLDER}<year>")
         places.append(("enrolment", f"enrolment/{name}", None, int(year)))
 
     deliveries = [
@@ -122,9 +132,12 @@ def find_deliveries(spark: SparkSession, input_dir: str) -> list[Delivery]:
         for pattern, (dataset, kind) in PUBLISHED_NAMES.items()
         if fnmatchcase(entry.name.removesuffix(".gz"), pattern)
     ]
+    paths = {delivery.path for delivery in deliveries}
     for delivery in deliveries:
         if delivery.entry.is_folder and not delivery.entry.name.startswith(_PARTS_FOLDER):
-            raise ValueError(f"{delivery.path} is a folder but not named {_PARTS_FOLDER}<name>")
+            raise DeliveryError(f"{delivery.path} is a folder but not named {_PARTS_FOLDER}<name>")
+        if f"{delivery.path}.gz" in paths:
+            raise DeliveryError(f"{delivery.path} is there twice, plain and gzipped")
     return deliveries
 
 
@@ -156,21 +169,21 @@ def read_deliveries(
     for (_, header, positions), group in alike.items():
         scans[group[0].dataset].append(_scan(spark, group, header, positions, options))
     return {
-        dataset: _settle_widths(union_sources(parts), FIELDS[dataset])
+        dataset: _settle_widths(union_sources(parts), FIELDS[dataset], options)
         for dataset, parts in scans.items()
     }
 
 
 @contextmanager
-def long_records_reported() -> Iterator[None]:
-    """Turn the failure of a task on a long record into the error that a bad header gives."""
+def malformed_files_reported() -> Iterator[None]:
+    """Turn the failure of a task on a malformed file into the error that a bad header gives."""
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        _, found, rest = str(error).partition(_LONG_RECORD)
-        if not found:
+        complaint = _TASK_COMPLAINTS.search(str(error))
+        if complaint is None:
             raise
-        raise MalformedFileError(found + rest.partition(" SQLSTATE")[0]) from error
+        raise MalformedFileError(complaint.group()) from error
 
 
 def union_sources(parts: Iterable[DataFrame]) -> DataFrame:
@@ -231,32 +244,37 @@ def _scan(
     )
     tags = {"kind": first.kind, "school_year": first.school_year}
     fields = (F.lit(NO_PARENT) if place == NOT_IN_FILE else text[place] for place in positions)
-    return text.select(
-        F.col("source_file") if in_parts else _file_name().alias("source_file"),
-        *(F.lit(value).alias(name) for name, value in tags.items() if value is not None),
-        *(field.alias(name) for field, name in zip(fields, FIELDS[first.dataset], strict=True)),
-        F.lit(list(positions)).alias("_positions"),
-        F.lit(len(header)).alias("_header_width"),
-        _RAGGED,
-    )
+    bound = {
+        "source_file": "source_file" if in_parts else _file_name(),
+        **{name: F.lit(value) for name, value in tags.items() if value is not None},
+        **dict(zip(FIELDS[first.dataset], fields, strict=True)),
+        "_positions": F.lit(list(positions)),
+        "_header_width": F.lit(len(header)),
+        _RAGGED: _RAGGED,
+    }
+    return text.select(*bound.values()).toDF(*bound)
 
 
-def _settle_widths(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Tell empty fields from missing ones, and fail on a record that is too long.
+def _settle_widths(records: DataFrame, fields: Sequence[str], options: CsvOptions) -> DataFrame:
+    """Tell empty fields from missing ones, and fail on a record that is too long or torn.
 
     Spark reads both kinds of field as null, but it also hands over the text of every record
     whose width is not the header's, from which the real width is counted.
     """
     ragged_width = F.array_size(split_fields(F.get(split_records(F.col(_RAGGED)), 0)))
     width, header_width = F.col("_width"), F.col("_header_width")
-    complaint = F.format_string(f"{_LONG_RECORD}%s, at school %s", "source_file", "school_code")
+    fault = F.when(width > header_width, "more fields than the header")
+    if not options.multiline:
+        unpaired_quote = F.regexp_count(_RAGGED, F.lit('"')) % 2 == 1
+        fault = fault.when(unpaired_quote, "a line break inside quotes")
+    complaint = F.format_string(f"{_BAD_RECORD}%s at %s: %s", "source_file", "school_code", fault)
     values = {
         name: F.coalesce(name, F.when(F.get("_positions", index) < width, ""))
         for index, name in enumerate(fields)
     }
     return (
         records.withColumn("_width", F.coalesce(ragged_width, header_width))
-        .where(F.assert_true(width <= header_width, complaint).isNull())
+        .where(F.assert_true(fault.isNull(), complaint).isNull())
         .withColumns(values)
         .drop("_positions", "_header_width", "_width", _RAGGED)
     )

@@ -144,11 +144,14 @@ class Change(Tables):
         taken = self._data.files_of(self.read(table), find) if paths else None
         if not taken:
             return None
-        opened = {str(PurePosixPath(file).parent) for file in taken}.intersection(paths)
-        siblings = [file for folder in sorted(opened) for file in self._data.children(folder)]
-        gone = taken | opened
-        self._tables[table]["paths"] = [path for path in paths + siblings if path not in gone]
-        return self._data.read(self._schema(table), sorted(taken))
+        opened = {str(PurePosixPath(file).parent) for file in taken}
+        staying, leaving = [], []
+        for path in paths:
+            files = set(self._data.children(path) if path in opened else [path])
+            staying += sorted(files - taken)
+            leaving += [path] if files <= taken else sorted(files & taken)
+        self._tables[table]["paths"] = staying
+        return self._data.read(self._schema(table), leaving)
 
     def _check_columns(self, table: str, rows: DataFrame) -> None:
         wanted = {(field.name, field.dataType.simpleString()) for field in self._schema(table)}

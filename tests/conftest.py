@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from aulario.session import get_session
 from aulario.sources.scratch import SHARED_FOLDER_SETTING
-from tests.made_up import AwkwardTables, land
+from tests.awkward import AwkwardTables
+from tests.made_up import land
 
 
 @pytest.fixture(scope="session")

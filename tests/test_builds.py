@@ -1,5 +1,7 @@
 """Building editions from folders of files. All files here, malformed ones too, are made up."""
 
+import random
+
 import pytest
 
 from aulario.editions import EDITION_2024, EDITION_2025
@@ -9,8 +11,10 @@ from aulario.plans.builds import BuildOptions, build_edition, load_report, table
 from aulario.plans.imports import import_deliveries, rows_per_source
 from aulario.reports import queries as reports
 from aulario.reports.italian_names import register_italian_views
+from aulario.schemas import ADOPTION_HEADERS
 from aulario.sources.deliveries import (
     CsvOptions,
+    DeliveryError,
     MalformedFileError,
     find_deliveries,
     read_deliveries,
@@ -19,7 +23,6 @@ from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import TableExistsError, Warehouse
 from tests.comparing import assert_same_rows
 from tests.made_up import (
-    ADOPTION_HEADERS,
     WRONG_ISBN,
     adoption_fields,
     adoption_file,
@@ -107,7 +110,7 @@ def test_a_resumed_build_loads_only_new_files(spark, input_dir, tmp_path):
         {"registry/public/bad.csv": csv_text([range(16)])},
         {
             "adoptions/source_file=bad.csv/1.csv": adoption_file(adoption_fields()),
-            "adoptions/source_file=bad.csv/2.csv": csv_text([range(15), range(15)]),
+            "adoptions/source_file=bad.csv/2.csv": csv_text([range(16), range(16)]),
         },
     ],
     ids=["narrow header", "long record of a pruned subject", "wide registry", "parts that differ"],
@@ -142,6 +145,30 @@ def test_fields_are_read_exactly_from_files_and_parts(spark, tmp_path):
     assert read.count() == 3 * len(expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_short_records_keep_their_width_throughout_a_large_file(spark, tmp_path, line_end):
+    draw = random.Random(6)
+    values = ["", "", " ", "x", 'a "b",\nc', "y" * 300]
+    rows = [[f"S{n}", *draw.choices(values, k=draw.randrange(16))] for n in range(8000)]
+    lines = (line for row in rows for line in [row] + [[]] * draw.randrange(2))
+    write_files(tmp_path, {"ALTNORD.csv": adoption_file(*lines, lineterminator=line_end)})
+    read = read_deliveries(spark, find_deliveries(spark, tmp_path))["adoptions"]
+    assert_same_rows(read.drop("source_file").collect(), [(row + [None] * 16)[:16] for row in rows])
+
+
+def test_a_file_that_is_there_plain_and_gzipped_is_not_loaded_twice(spark, tmp_path):
+    write_files(tmp_path, {"ALTNORD.csv": adoption_file(), "ALTNORD.csv.gz": adoption_file()})
+    with pytest.raises(DeliveryError, match="twice"):
+        find_deliveries(spark, tmp_path)
+
+
+def test_a_line_break_fails_a_build_that_was_promised_none(spark, tmp_path):
+    write_files(tmp_path, {"ALTNORD.csv": adoption_file(adoption_fields(recommended="a\nb"))})
+    options = BuildOptions(csv=CsvOptions(multiline=False))
+    with pytest.raises(MalformedFileError, match="line break"):
+        build_edition(spark, EDITION_2025, tmp_path, tmp_path / "out", options)
+
+
 def test_a_plain_file_without_line_breaks_is_split(spark, tmp_path, set_conf):
     set_conf({"spark.sql.files.maxPartitionBytes": "2000"})
     text = adoption_file(*[adoption_fields(title="CITTÀ")] * 100)

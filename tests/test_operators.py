@@ -145,7 +145,7 @@ def test_frequent_sets_stop_at_the_size_limit(spark):
         for items in itertools.combinations(sorted(basket), size)
     )
     contents = literal_table(spark, rows, "basket int, item int")
-    found = itemsets.frequent_sets(contents, 3, min_baskets=2, min_share=Fraction(1, 16))
+    found = itemsets.frequent_sets(contents, ["basket"], 3, 2, min_share=Fraction(1, 16))
     assert_same_rows(found.collect(), [(list(items), n) for items, n in counts.items() if n >= 4])
 
 

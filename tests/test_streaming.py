@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from aulario.sources.tables import DataFolder, literal_table
 from aulario.sources.warehouse import Warehouse
-from aulario.streaming import incremental, queries, sql
+from aulario.streaming import enrolment, incremental, queries, sql
 from aulario.streaming.sink import TableStream
+from tests.awkward import AwkwardTables
 from tests.comparing import assert_matches_sql
-from tests.made_up import START, AwkwardTables, land, records
+from tests.made_up import START, land, records
 
 STREAMS = [
     (queries.stream_adoption_files, sql.CORRECTED_LOADED_ADOPTIONS, ["csv_files"]),
@@ -60,6 +61,22 @@ def test_a_late_year_withdraws_an_alert(spark, tmp_path):
     assert queries.stream_enrolment_jumps(spark, data_dir, tmp_path / "out").isEmpty()
 
 
+def test_a_running_stream_turns_a_miss_into_a_match_when_the_registry_comes(spark, tmp_path):
+    school = [{"school_code": "S"}]
+    data, warehouse = DataFolder(spark, land(tmp_path, enrolment=school * 2)), Warehouse(spark)
+    running = enrolment.coverage_monitor(
+        warehouse, data.stream("enrolment"), data.stream("school_registry")
+    ).start(interval="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert enrolment.COVERAGE_BY_YEAR.read(warehouse).collect() == [(202425, 0, 2, 1)]
+        land(tmp_path, school_registry=school * 3)
+        running.processAllAvailable()
+        assert enrolment.COVERAGE_BY_YEAR.read(warehouse).collect() == [(202425, 2, 0, 0)]
+    finally:
+        running.stop()
+
+
 def test_days_of_issue_are_utc_in_any_session(spark, tmp_path, set_conf):
     set_conf({"spark.sql.session.timeZone": "Europe/Rome"})
     day = timedelta(hours=24)
