@@ -160,12 +160,9 @@ def table_contents(warehouse: Warehouse) -> DataFrame:
     return by_label.agg(F.count("*").alias("row_count"))
 
 
-def _ledger_entry(delivery: Delivery) -> tuple:
-    return delivery.dataset, delivery.source_file, delivery.kind, delivery.school_year
-
-
 def _ledger(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
-    return literal_table(spark, map(_ledger_entry, deliveries), _LOADED_FILE).coalesce(1)
+    entries = (delivery.identity for delivery in deliveries)
+    return literal_table(spark, entries, _LOADED_FILE).coalesce(1)
 
 
 def _pending(
@@ -182,7 +179,7 @@ def _pending(
         return wanted
     offered = _ledger(warehouse.spark, wanted)
     new = {tuple(entry) for entry in offered.subtract(warehouse.read(LOADED_FILES)).collect()}
-    return [delivery for delivery in wanted if _ledger_entry(delivery) in new]
+    return [delivery for delivery in wanted if delivery.identity in new]
 
 
 def _table_rows(

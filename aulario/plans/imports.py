@@ -29,7 +29,7 @@ def import_deliveries(
 ) -> None:
     """Append an edition's files to the tables of a data folder, as published and uncorrected.
 
-    Missing tables are created. A file whose name already has rows in its table is passed over,
+    Missing tables are created. A file that has already given rows for its year is passed over,
     so an import can be repeated after a failure or when more files have come.
     """
     data = DataFolder(spark, data_dir)
@@ -37,14 +37,13 @@ def import_deliveries(
         rows = zip(LISTED_ISBNS) if table == "listed_books" else []
         literal_table(spark, rows, schema).write.mode("ignore").parquet(data.location(table))
 
-    deliveries = find_deliveries(spark, input_dir)
-    offered = literal_table(
-        spark,
-        {(delivery.dataset, delivery.source_file) for delivery in deliveries},
-        "dataset string, source_file string",
-    )
-    new = {tuple(file) for file in offered.subtract(_file_of_each_row(data)).collect()}
-    pending = [file for file in deliveries if (file.dataset, file.source_file) in new]
+    deliveries = {
+        (file.dataset, file.source_file, file.kind, file.school_year or edition.year): file
+        for file in find_deliveries(spark, input_dir)
+    }
+    imported = _origin_of_each_row(data)
+    offered = literal_table(spark, deliveries, imported.schema)
+    pending = [deliveries[tuple(origin)] for origin in offered.subtract(imported).collect()]
 
     def append(table: str, rows: DataFrame) -> None:
         tagged = rows.withColumn("edition", F.lit(edition.year)).to(RAW_TABLES[table])
@@ -54,7 +53,9 @@ def import_deliveries(
         for dataset, rows in read_deliveries(spark, pending, options).items():
             published = conform(rows, dataset) if dataset == "registry" else rows
             append(DATASET_TABLES[dataset], published)
-    unannounced = offered.join(data.raw("source_files"), "source_file", "left_anti")
+    unannounced = offered.dropDuplicates(["source_file"]).join(
+        data.raw("source_files"), "source_file", "left_anti"
+    )
     append("source_files", unannounced.withColumn("received_at", F.current_timestamp()))
 
 
@@ -63,13 +64,18 @@ def rows_per_source(data: DataFolder) -> DataFrame:
 
     A file that was received but gave no rows counts zero.
     """
-    counts = _file_of_each_row(data).groupBy(*_FILE_KEY).agg(F.count("*").alias("row_count"))
+    counts = _origin_of_each_row(data).groupBy(*_FILE_KEY).agg(F.count("*").alias("row_count"))
     received = data.raw("source_files").select(*_FILE_KEY, F.lit(True).alias("recorded"))
     return received.join(counts, _FILE_KEY, "full").fillna({"recorded": False, "row_count": 0})
 
 
-def _file_of_each_row(data: DataFolder) -> DataFrame:
+def _origin_of_each_row(data: DataFolder) -> DataFrame:
     return union_sources(
-        data.raw(table).select(F.lit(dataset).alias("dataset"), "source_file")
+        data.raw(table).select(
+            F.lit(dataset).alias("dataset"),
+            "source_file",
+            (F.col("kind") if dataset == "registry" else F.lit(None)).alias("kind"),
+            F.col("school_year" if dataset == "enrolment" else "edition").alias("year"),
+        )
         for dataset, table in DATASET_TABLES.items()
     )

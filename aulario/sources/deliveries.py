@@ -14,7 +14,7 @@ should come in parts, or as plain text without such line breaks (``multiline=Fal
 import csv
 import itertools
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -105,6 +105,11 @@ class Delivery:
             return unquote(self.entry.name.removeprefix(_PARTS_FOLDER))
         return self.entry.name.removesuffix(".gz")
 
+    @property
+    def identity(self) -> tuple[str, str, str | None, int | None]:
+        """What makes it the same delivery, in whichever form and place it comes."""
+        return self.dataset, self.source_file, self.kind, self.school_year
+
 
 def find_deliveries(spark: SparkSession, input_dir: str) -> list[Delivery]:
     """All deliveries in an input folder."""
@@ -132,12 +137,12 @@ def find_deliveries(spark: SparkSession, input_dir: str) -> list[Delivery]:
         for pattern, (dataset, kind) in PUBLISHED_NAMES.items()
         if fnmatchcase(entry.name.removesuffix(".gz"), pattern)
     ]
-    paths = {delivery.path for delivery in deliveries}
+    times_delivered = Counter(delivery.identity for delivery in deliveries)
     for delivery in deliveries:
         if delivery.entry.is_folder and not delivery.entry.name.startswith(_PARTS_FOLDER):
             raise DeliveryError(f"{delivery.path} is a folder but not named {_PARTS_FOLDER}<name>")
-        if f"{delivery.path}.gz" in paths:
-            raise DeliveryError(f"{delivery.path} is there twice, plain and gzipped")
+        if times_delivered[delivery.identity] > 1:
+            raise DeliveryError(f"{delivery.path} is there twice, such as both plain and gzipped")
     return deliveries
 
 
@@ -167,7 +172,8 @@ def read_deliveries(
 
     scans = defaultdict(list)
     for (_, header, positions), group in alike.items():
-        scans[group[0].dataset].append(_scan(spark, group, header, positions, options))
+        text = _scan(spark, group, header, options)
+        scans[group[0].dataset].append(_bind(text, group[0], positions, len(header)))
     return {
         dataset: _settle_widths(union_sources(parts), FIELDS[dataset], options)
         for dataset, parts in scans.items()
@@ -219,37 +225,40 @@ def _layouts(
 
 
 def _scan(
-    spark: SparkSession,
-    deliveries: Sequence[Delivery],
-    header: Sequence[str],
-    positions: Sequence[int],
-    options: CsvOptions,
+    spark: SparkSession, deliveries: Sequence[Delivery], header: Sequence[str], options: CsvOptions
 ) -> DataFrame:
-    """Read deliveries that share a folder and a header."""
+    """Read deliveries that share a folder and a header, into columns ``field_0`` and so on."""
     first = deliveries[0]
-    in_parts = first.entry.is_folder
-    # Under its real names, the header is compared by Spark with that of every further part.
-    names = list(header) if in_parts else [f"field_{position}" for position in range(len(header))]
-    columns = [*names, _RAGGED, *(["source_file"] if in_parts else [])]
+    numbered = [f"field_{position}" for position in range(len(header))]
+    # Spark compares the header of every file and part with the schema, if that can bear its names.
+    nameable = len({name.lower() for name in header if name}) == len(header)
+    extras = [_RAGGED, "source_file"] if first.entry.is_folder else [_RAGGED]
+    columns = [*(header if nameable else numbered), *extras]
     reader = spark.read.schema(StructType([StructField(name, StringType()) for name in columns]))
-    if in_parts:
-        reader = reader.options(basePath=first.folder, enforceSchema=False)
-    text = reader.option("columnPruning", False).csv(
+    text = reader.options(basePath=first.folder, columnPruning=False).csv(
         [exact_pattern(delivery.path) for delivery in deliveries],
         header=True,
+        enforceSchema=not nameable,
         escape='"',
         encoding=options.encoding,
         multiLine=options.multiline,
         columnNameOfCorruptRecord=_RAGGED,
     )
-    tags = {"kind": first.kind, "school_year": first.school_year}
-    fields = (F.lit(NO_PARENT) if place == NOT_IN_FILE else text[place] for place in positions)
+    if not first.entry.is_folder:
+        text = text.withColumn("source_file", _file_name())
+    return text.toDF(*numbered, _RAGGED, "source_file")
+
+
+def _bind(text: DataFrame, like: Delivery, positions: Sequence[int], width: int) -> DataFrame:
+    """Name the numbered fields of a scan, and add what is known from its place and header."""
+    tags = {"kind": like.kind, "school_year": like.school_year}
+    fields = (F.lit(NO_PARENT) if place == NOT_IN_FILE else f"field_{place}" for place in positions)
     bound = {
-        "source_file": "source_file" if in_parts else _file_name(),
+        "source_file": "source_file",
         **{name: F.lit(value) for name, value in tags.items() if value is not None},
-        **dict(zip(FIELDS[first.dataset], fields, strict=True)),
+        **dict(zip(FIELDS[like.dataset], fields, strict=True)),
         "_positions": F.lit(list(positions)),
-        "_header_width": F.lit(len(header)),
+        "_header_width": F.lit(width),
         _RAGGED: _RAGGED,
     }
     return text.select(*bound.values()).toDF(*bound)

@@ -134,15 +134,18 @@ def test_fields_are_read_exactly_from_files_and_parts(spark, tmp_path):
             "adoptions/source_file=007/a.csv": f"\N{BYTE ORDER MARK}{text}",
             "adoptions/source_file=007/b.csv.gz": f"\r\n{text.rstrip()}",
             "adoptions/source_file=007/c.csv": "",
+            "adoptions/unnamed.csv": "x,x" + "," * 14 + text[text.index("\r") :],
+            "adoptions/odd names.csv": text.replace("CODICESCUOLA", '" a.b`c,d"'),
         },
     )
     read = read_deliveries(spark, find_deliveries(spark, tmp_path))["adoptions"]
     expected = [("level", "track", title) for title in titles] + [("", None, None)]
+    names = ("one.csv", "007", "007", "unnamed.csv", "odd names.csv")
     assert_same_rows(
         read.select("source_file", "level", "track", "title").collect(),
-        [(name, *row) for name in ("one.csv", "007", "007") for row in expected],
+        [(name, *row) for name in names for row in expected],
     )
-    assert read.count() == 3 * len(expected)
+    assert read.count() == len(names) * len(expected)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -181,9 +184,11 @@ def test_a_plain_file_without_line_breaks_is_split(spark, tmp_path, set_conf):
 
 def test_imported_files_feed_the_analyses_and_are_imported_once(spark, input_dir, tmp_path):
     data_dir = str(tmp_path / "data")
-    for _ in range(2):
-        import_deliveries(spark, EDITION_2024, input_dir, data_dir)
+    import_deliveries(spark, EDITION_2024, input_dir, data_dir)
+    known_name = "enrolment/school_year=202223/before.csv"
+    write_files(input_dir, {known_name: "CODICESCUOLA,NUMEROSTUDENTI,STUDENTIIRC\nP1,9,8\n"})
+    import_deliveries(spark, EDITION_2024, input_dir, data_dir)
     report = reports.listed_adoptions(spark, data_dir)
     assert report.select("classes", "school_code").collect() == [(2, "P1"), (1, "P2")]
     files = rows_per_source(DataFolder(spark, data_dir)).collect()
-    assert sorted(file.row_count for file in files if file.recorded) == [0, 1, 1, 2, 2, 2, 3]
+    assert sorted(file.row_count for file in files if file.recorded) == [0, 1, 1, 2, 2, 3, 3]

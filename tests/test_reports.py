@@ -105,8 +105,16 @@ def test_coverage_comes_by_year_without_empty_labels(spark, data_dir):
     ]
 
 
-def test_an_export_is_ordered_exact_and_replaces_the_earlier_one(spark, tmp_path, set_conf):
-    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize(("open_files", "one_task"), [("0", "false"), ("0", "true"), ("2", "true")])
+def test_an_export_is_ordered_exact_and_replaces_the_earlier_one(
+    spark, tmp_path, set_conf, open_files, one_task
+):
+    set_conf(
+        {
+            "spark.sql.maxConcurrentOutputFileWriters": open_files,
+            "spark.sql.adaptive.coalescePartitions.enabled": one_task,
+        }
+    )
     schema = "classes bigint, " + ", ".join(f"{name} string" for name in LISTED_COLUMNS[1:])
     title = ' a "b",\r\nc\\ '
     regions = ["LAZIO"] * 40 + ["007", "7", "FORLÌ/..", "FORLÍ/..", "X" * 400, None, ""]
