@@ -78,3 +78,11 @@ def refresh_listed_counts(
     counts = reissues.count_listed(data.adoptions(), listed_books)
     warehouse.save_if_absent(reissues.LISTED_COUNTS, counts)
     return reissues.refresh_listed_counts(warehouse, data.raw("adoption_reissues"), listed_books)
+
+
+def current_listed_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's classes with a listed book, after reissues and with no class counted twice."""
+    data = DataFolder(spark, data_dir)
+    return reissues.current_listed_classes(
+        data.adoptions(), data.raw("adoption_reissues"), data.listed_books()
+    )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from aulario.editions import EDITIONS
 from aulario.functions.corrections import corrected_isbn
+from aulario.functions.parsing import whole_number
 from aulario.functions.text import not_null
-from aulario.operators.joins import having_match, lookup
+from aulario.operators.joins import having_match, lacking_match, lookup
 from aulario.operators.merging import replace_keys
 from aulario.operators.ranking import greatest_per_key
 from aulario.reports.adoptions import filter_isbns
@@ -61,8 +62,7 @@ def merge_reissues(warehouse: Warehouse, reissues: DataFrame) -> None:
 
 def count_listed(adoptions: DataFrame, listed_books: DataFrame) -> DataFrame:
     """The ``listed_rows`` of each edition, school and title, from uncorrected adoptions."""
-    named = adoptions.where(not_null("school_code")).withColumn("isbn", corrected_isbn(EDITIONS))
-    by_title = filter_isbns(named, listed_books).groupBy(*_COUNT_KEY)
+    by_title = _listed_rows(adoptions, listed_books).groupBy(*_COUNT_KEY)
     return by_title.agg(F.count("*").alias("listed_rows"))
 
 
@@ -94,3 +94,30 @@ def refresh_listed_counts(
         with warehouse.change() as change:
             replace_keys(change, LISTED_COUNTS, differences.select(*_COUNT_KEY), counts)
     return differences
+
+
+def current_listed_classes(
+    adoptions: DataFrame, reissues: DataFrame, listed_books: DataFrame
+) -> DataFrame:
+    """The distinct classes of each school that adopt a listed book, by its newest list.
+
+    The main report counts rows as they were first published. Here a class counts once, however
+    many listed books it has and however often they are repeated, and ``1`` and ``01`` are one
+    grade. The adoptions come uncorrected.
+    """
+    first_issues = _listed_rows(as_first_issue(adoptions), listed_books)
+    standing = lacking_match(first_issues, reissues, SCHOOL_IN_EDITION, salted=True)
+    grade = F.coalesce(whole_number("grade").cast("string"), "grade")
+    return (
+        standing.unionByName(_listed_rows(newest_lists(reissues), listed_books))
+        .groupBy(*SCHOOL_IN_EDITION)
+        .agg(
+            F.count_distinct(F.struct(grade, "section", "track")).alias("classes"),
+            F.bool_or(not_null("reissue_id")).alias("reissued"),
+        )
+    )
+
+
+def _listed_rows(adoptions: DataFrame, listed_books: DataFrame) -> DataFrame:
+    named = adoptions.where(not_null("school_code"))
+    return filter_isbns(named.withColumn("isbn", corrected_isbn(EDITIONS)), listed_books)

@@ -66,3 +66,11 @@ SELECT edition, school_code, title, count(*) FILTER (NOT merged) AS rows_before,
 FROM both_states WHERE school_code IS NOT NULL AND {IS_LISTED}
 GROUP BY edition, school_code, title HAVING rows_before <> rows_after
 """
+
+CURRENT_LISTED_CLASSES = f"""
+SELECT edition, school_code,
+       count(DISTINCT (coalesce({number("grade")}::VARCHAR, grade), section, track)) AS classes,
+       count(reissue_id) > 0 AS reissued
+FROM ({MERGED_ADOPTIONS}) WHERE school_code IS NOT NULL AND {IS_LISTED}
+GROUP BY edition, school_code
+"""

@@ -1,6 +1,6 @@
 """Where pupils opt out of religious instruction, set against where the listed books are adopted.
 
-Both functions take the adoptions of one edition, corrected, and the enrolment of the same year.
+The functions take the adoptions of one edition, corrected, and the enrolment of the same year.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from aulario.enrolment.opt_out import yearly_totals
 from aulario.operators.ranking import rank_in_group
-from aulario.registry.lookups import filter_school_type, school_regions
+from aulario.registry.lookups import (
+    filter_school_type,
+    roll_up_territories,
+    school_attributes,
+    school_regions,
+)
 from aulario.reports.adoptions import mark_listed
 from aulario.schemas import PRIMARY_LEVEL, PRIMARY_SCHOOL, SCHOOL_IN_YEAR
 
@@ -24,10 +29,7 @@ def opt_out_without_book(
     """
     primary = school_regions(filter_school_type(schools, PRIMARY_SCHOOL))
     unserved = (
-        yearly_totals(enrolment)
-        .where(F.col("opt_out") > 0)
-        .join(primary, list(SCHOOL_IN_YEAR))
-        .join(_book_lists(adoptions, listed_books), "school_code", "left")
+        _schools_with_opt_outs(enrolment, primary, adoptions, listed_books)
         .where(~F.col("adopts").eqNullSafe(True))
         .select(
             "school_code", "region", "students", "opt_out", F.isnotnull("adopts").alias("has_list")
@@ -37,6 +39,25 @@ def opt_out_without_book(
     return ranked.select(*unserved.columns, F.col("place").cast("int").alias("region_rank"))
 
 
+def unserved_pupils_by_territory(
+    enrolment: DataFrame, schools: DataFrame, adoptions: DataFrame, listed_books: DataFrame
+) -> DataFrame:
+    """The primary pupils who opt out, by whether their school adopts a listed book.
+
+    Those whose school sent no list are ``unknown``, and take no part in ``unserved_share``.
+    """
+    primary = school_attributes(filter_school_type(schools, PRIMARY_SCHOOL), ["region", "province"])
+    pupils = {
+        name: F.sum(F.when(F.col("adopts").eqNullSafe(adopts), F.col("opt_out")).otherwise(0))
+        for name, adopts in {"served": True, "unserved": False, "unknown": None}.items()
+    }
+    totals = roll_up_territories(
+        _schools_with_opt_outs(enrolment, primary, adoptions, listed_books), "school_year", **pupils
+    )
+    known = F.col("served") + F.col("unserved")
+    return totals.withColumn("unserved_share", F.try_divide("unserved", known))
+
+
 def uptake_by_opt_out_band(
     enrolment: DataFrame, adoptions: DataFrame, listed_books: DataFrame
 ) -> DataFrame:
@@ -57,6 +78,18 @@ def uptake_by_opt_out_band(
     )
 
 
+def _schools_with_opt_outs(
+    enrolment: DataFrame, registered: DataFrame, adoptions: DataFrame, listed_books: DataFrame
+) -> DataFrame:
+    """One row per such school. ``adopts`` is null if it sent no book list."""
+    return (
+        yearly_totals(enrolment)
+        .where(F.col("opt_out") > 0)
+        .join(registered, list(SCHOOL_IN_YEAR))
+        .join(_book_lists(adoptions, listed_books), "school_code", "left")
+    )
+
+
 def _book_lists(adoptions: DataFrame, listed_books: DataFrame) -> DataFrame:
     return (
         mark_listed(adoptions, listed_books)

@@ -133,6 +133,17 @@ def opt_out_without_book(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unserved_pupils_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many primary pupils opt out in 2024-25 at schools with and without a listed book."""
+    data = DataFolder(spark, data_dir)
+    return outreach.unserved_pupils_by_territory(
+        filter_years(data.enrolment(), [EDITION_2024.year]),
+        data.schools(),
+        data.corrected_adoptions(EDITION_2024),
+        data.listed_books(),
+    )
+
+
 def uptake_by_opt_out_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uptake of listed books in 2024-25 by the share of a school's pupils who opt out."""
     data = DataFolder(spark, data_dir)

@@ -194,6 +194,29 @@ FROM totals JOIN primaries USING (school_code) LEFT JOIN lists USING (school_cod
 WHERE school_year = 202425 AND opt_out > 0 AND adopts IS NOT TRUE
 """
 
+UNSERVED_PUPILS_BY_TERRITORY = f"""
+WITH {CORRECTED_ADOPTIONS}, {TYPED_ENROLMENT}, {YEARLY_TOTALS},
+placed AS (
+    SELECT school_year, region, province, opt_out,
+           (SELECT bool_or(listed) FROM corrected a
+            WHERE a.edition = 202425 AND a.school_code = t.school_code) AS adopts
+    FROM totals t
+    JOIN {least_registry_row("region, province", _PRIMARY_SCHOOLS)} USING (school_year, school_code)
+    WHERE school_year = 202425 AND opt_out > 0
+),
+scoped AS (
+    SELECT school_year, 'province' AS scope, region, province, opt_out, adopts FROM placed
+    UNION ALL SELECT school_year, 'region', region, NULL, opt_out, adopts FROM placed
+    UNION ALL SELECT school_year, 'nation', NULL, NULL, opt_out, adopts FROM placed
+)
+SELECT school_year, scope, region, province,
+       sum(if(adopts IS TRUE, opt_out, 0))::BIGINT AS served,
+       sum(if(adopts IS FALSE, opt_out, 0))::BIGINT AS unserved,
+       sum(if(adopts IS NULL, opt_out, 0))::BIGINT AS unknown,
+       unserved / nullif(served + unserved, 0) AS unserved_share
+FROM scoped GROUP BY school_year, scope, region, province
+"""
+
 UPTAKE_BY_OPT_OUT_BAND = f"""
 WITH {CORRECTED_ADOPTIONS}, {TYPED_ENROLMENT}, {YEARLY_TOTALS},
 lists AS (

@@ -1,8 +1,11 @@
 """The command line, from arguments to what it shows and writes."""
 
+import re
+from pathlib import Path
+
 import pytest
 
-from aulario.cli import main
+from aulario.cli import available_queries, main
 from tests.made_up import adoption_fields, adoption_file, write_delivery, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -36,6 +39,11 @@ def test_jobs_are_listed_and_run_by_name(capsys, sample_dir):
     assert "TOTALE" in run(capsys, "run", "registry_coverage", sample_dir)
 
 
+def test_the_guide_describes_exactly_the_jobs_that_exist():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(available_queries())
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -43,6 +43,7 @@ STATEMENTS = {
     reports.listed_books_by_grade: reports_sql.LISTED_BOOKS_BY_GRADE,
     reports.class_count_check: reports_sql.CLASS_COUNT_CHECK,
     reports.opt_out_without_book: reports_sql.OPT_OUT_WITHOUT_BOOK,
+    reports.unserved_pupils_by_territory: reports_sql.UNSERVED_PUPILS_BY_TERRITORY,
     reports.uptake_by_opt_out_band: reports_sql.UPTAKE_BY_OPT_OUT_BAND,
     enrolment.enrolment_summary: enrolment_sql.ENROLMENT_SUMMARY,
     enrolment.registry_coverage: enrolment_sql.REGISTRY_COVERAGE,
@@ -77,6 +78,7 @@ STATEMENTS = {
     maintenance.dedupe_adoptions: maintenance_sql.REPEATED_ADOPTIONS,
     maintenance.merge_reissued_lists: maintenance_sql.MERGED_ADOPTIONS,
     maintenance.refresh_listed_counts: maintenance_sql.LISTED_COUNT_CHANGES,
+    maintenance.current_listed_classes: maintenance_sql.CURRENT_LISTED_CLASSES,
     books.book_catalogue: books_sql.BOOK_CATALOGUE,
     books.suggest_isbn_corrections: books_sql.SUGGESTED_ISBN_CORRECTIONS,
     books.book_families: books_sql.BOOK_FAMILIES,
