@@ -6,6 +6,7 @@ the one before it, across any gap. All functions take the typed enrolment table
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from aulario.schemas import INCONSISTENT, SCHOOL_IN_YEAR
 from aulario.sources.scratch import materialize
 from aulario.sources.warehouse import Warehouse
 
+OBSERVATION = (*SCHOOL_IN_YEAR, "students", "irc_students")
 SWEEP_THRESHOLDS = (0.25, 0.5, 0.75, 1.0, 2.0, 4.0)
 
 
@@ -71,9 +73,8 @@ def cohort_course_length(schools: DataFrame, rule: JumpRule = DEFAULT_RULE) -> D
 
 
 def count_observations(enrolment: DataFrame) -> DataFrame:
-    """The distinct usable rows, each with its number of ``copies``. It works on streams too."""
-    distinct = usable_observations(enrolment).groupBy(*SCHOOL_IN_YEAR, "students", "irc_students")
-    return distinct.agg(F.count("*").alias("copies"))
+    """The distinct usable rows, each with its number of ``copies``."""
+    return usable_observations(enrolment).groupBy(*OBSERVATION).agg(F.count("*").alias("copies"))
 
 
 def in_cohort(rows: DataFrame, schools: DataFrame, rule: JumpRule = DEFAULT_RULE) -> DataFrame:
@@ -192,27 +193,24 @@ def anomaly_summary(
     ``school_visits`` counts an examined school once for each of its types in the cohort, but
     only once if it jumps, since its rows are flagged from then on.
     """
-    facts = [
-        distinct_cohort(schools, rule).select("school_code", F.lit("type").alias("fact")),
-        enrolment.where(not_null("school_code") & F.isnull("quality_flag")).select(
-            "school_code", F.lit("row")
-        ),
-        find_jumps(enrolment, schools, rule).select("school_code", F.lit("jump")),
-    ]
+    counted = {
+        "types": distinct_cohort(schools, rule),
+        "rows": enrolment.where(not_null("school_code") & F.isnull("quality_flag")),
+        "jumps": find_jumps(enrolment, schools, rule),
+    }
+    facts = (rows.select("school_code", F.lit(name).alias("of")) for name, rows in counted.items())
     per_school = (
-        facts[0]
-        .union(facts[1])
-        .union(facts[2])
+        reduce(DataFrame.union, facts)
         .groupBy("school_code")
-        .agg(*(F.count_if(F.col("fact") == name).alias(name) for name in ("type", "row", "jump")))
+        .agg(*(F.count_if(F.col("of") == name).alias(name) for name in counted))
     )
-    examined, flagged = (F.col("type") > 0) & (F.col("row") > 0), F.col("jump") > 0
+    examined, flagged = (F.col("types") > 0) & (F.col("rows") > 0), F.col("jumps") > 0
     return per_school.agg(
-        F.sum("type").alias("cohort_pairs"),
+        F.sum("types").alias("cohort_pairs"),
         F.count_if(examined).alias("schools_examined"),
-        F.sum(F.when(flagged, 1).when(examined, F.col("type"))).alias("school_visits"),
+        F.sum(F.when(flagged, 1).when(examined, F.col("types"))).alias("school_visits"),
         F.count_if(flagged).alias("schools_flagged"),
-        F.sum("jump").alias("jumps"),
+        F.sum("jumps").alias("jumps"),
     ).fillna(0)
 
 

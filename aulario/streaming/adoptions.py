@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aulario.editions import EDITIONS
 from aulario.functions.corrections import corrected_isbn
+from aulario.functions.text import not_null
 from aulario.operators.joins import lookup
 from aulario.operators.spreading import use_all_cores
 from aulario.plans.file_loads import add_files, create_load_tables
@@ -12,14 +13,9 @@ from aulario.registry.lookups import by_edition, school_regions
 from aulario.reports.adoptions import filter_isbns
 from aulario.schemas import SCHOOL_IN_EDITION
 from aulario.sources.warehouse import Change, Warehouse
-from aulario.streaming.incremental import KeyedTable, Totals, create_tables
+from aulario.streaming.incremental import Totals, create_tables, summing_stream
 from aulario.streaming.sink import TableStream
 
-LISTED_BY_SCHOOL = KeyedTable(
-    "listed_by_school",
-    "edition int, school_code string, isbn string",
-    "region string, listed_rows bigint",
-)
 LISTED_BY_REGION = Totals(
     "listed_by_region", "edition int, region string, isbn string", ["listed_rows", "schools"]
 )
@@ -34,7 +30,7 @@ def adoption_file_loader(warehouse: Warehouse, files: DataFrame) -> TableStream:
     def apply(change: Change, batch: DataFrame, _number: int) -> None:
         add_files(change, use_all_cores(batch, "file_name"), "adoptions", EDITIONS)
 
-    return TableStream("adoption_files", adoption_files, warehouse, apply, reads_batch_once=True)
+    return TableStream("adoption_files", adoption_files, warehouse, apply)
 
 
 def listed_adoption_counter(
@@ -42,23 +38,21 @@ def listed_adoption_counter(
 ) -> TableStream:
     """Keep the rows and schools of each listed book current, per edition and region.
 
-    The stream counts rows per school and book. For each count that changes, the regional totals
-    give back what it added before and take on what it adds now.
+    The stream counts rows per school and book. The regional totals take on what each count has
+    grown by, and one more school for each count that was zero before.
     """
-    create_tables(warehouse, LISTED_BY_SCHOOL, LISTED_BY_REGION)
-    counts = (
-        filter_isbns(adoptions.withColumn("isbn", corrected_isbn(EDITIONS)), listed_books)
-        .groupBy(*SCHOOL_IN_EDITION, "isbn")
-        .agg(F.count("*").alias("listed_rows"))
-    )
+    create_tables(warehouse, LISTED_BY_REGION)
+    keys = [*SCHOOL_IN_EDITION, "isbn"]
+    listed = filter_isbns(adoptions.withColumn("isbn", corrected_isbn(EDITIONS)), listed_books)
     regions = by_edition(school_regions(schools))
 
-    def contribution(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("schools", F.isnotnull("school_code").cast("long"))
-
-    def apply(change: Change, changed: DataFrame, number: int) -> None:
-        before = LISTED_BY_SCHOOL.read(change, among=changed)
-        after = LISTED_BY_SCHOOL.upsert(change, lookup(changed, regions, SCHOOL_IN_EDITION), number)
-        LISTED_BY_REGION.add(change, contribution(after), retracted=contribution(before))
+    def apply(change: Change, counts: DataFrame, _number: int) -> None:
+        is_new_school = (F.col("rows_before") == 0) & not_null("school_code")
+        growth = {
+            "listed_rows": F.col("rows") - F.col("rows_before"),
+            "schools": is_new_school.cast("long"),
+        }
+        LISTED_BY_REGION.add(change, lookup(counts, regions, SCHOOL_IN_EDITION).withColumns(growth))
 
-    return TableStream("listed_adoptions", counts, warehouse, apply)
+    rows = listed.select(*keys, F.lit(1).alias("rows"))
+    return summing_stream("listed_adoptions", rows, keys, warehouse, apply)

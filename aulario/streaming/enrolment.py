@@ -1,20 +1,21 @@
 """Streams of head counts: anomaly alerts and registry coverage."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.enrolment.anomalies import (
     DEFAULT_RULE,
+    OBSERVATION,
     JumpRule,
-    count_observations,
     in_cohort,
     link_neighbours,
+    usable_observations,
 )
 from aulario.functions.text import not_null
 from aulario.schemas import SCHOOL_IN_YEAR
 from aulario.sources.typed import typed_enrolment
 from aulario.sources.warehouse import Change, Warehouse
-from aulario.streaming.incremental import KeyedTable, Totals, create_tables
+from aulario.streaming.incremental import KeyedTable, Totals, create_tables, summing_stream
 from aulario.streaming.sink import TableStream
 
 OBSERVATIONS = KeyedTable(
@@ -25,11 +26,6 @@ OBSERVATIONS = KeyedTable(
 JUMP_ALERTS = KeyedTable(
     "jump_alerts", "school_code string", "observations bigint, jumps bigint, last_jump_year int"
 )
-COVERAGE_BY_SCHOOL = KeyedTable(
-    "coverage_by_school",
-    "school_year int, school_code string",
-    "enrolment_rows bigint, registered boolean",
-)
 COVERAGE_BY_YEAR = Totals(
     "coverage_by_year", "school_year int", ["matched_rows", "unmatched_rows", "unmatched_schools"]
 )
@@ -59,8 +55,9 @@ def jump_alerter(
         )
         JUMP_ALERTS.upsert(change, verdicts.withColumn("withdrawn", F.col("jumps") == 0), number)
 
-    observations = count_observations(typed_enrolment(enrolment))
-    return TableStream("jump_alerts", observations, warehouse, apply)
+    usable = usable_observations(typed_enrolment(enrolment))
+    rows = usable.select(*OBSERVATION, F.lit(1).alias("copies"))
+    return summing_stream("jump_alerts", rows, OBSERVATION, warehouse, apply)
 
 
 def coverage_monitor(
@@ -71,31 +68,23 @@ def coverage_monitor(
     An outer join of two streams would need a watermark. Instead both feed one aggregate per
     school and year, so a registry row that comes years late still turns misses into matches.
     """
-    create_tables(warehouse, COVERAGE_BY_SCHOOL, COVERAGE_BY_YEAR)
-    counted = enrolment.select(*SCHOOL_IN_YEAR, F.lit(False).alias("registers"))
-    registered = registry.where(not_null(*SCHOOL_IN_YEAR)).select(*SCHOOL_IN_YEAR, F.lit(True))
-    per_school = (
-        counted.union(registered)
-        .groupBy(*SCHOOL_IN_YEAR)
-        .agg(
-            F.count_if(~F.col("registers")).alias("enrolment_rows"),
-            F.bool_or("registers").alias("registered"),
-        )
-        .where(F.col("enrolment_rows") > 0)
-    )
+    create_tables(warehouse, COVERAGE_BY_YEAR)
+    counted = enrolment.select(*SCHOOL_IN_YEAR, F.lit(1).alias("rows"), F.lit(0).alias("records"))
+    recorded = registry.where(not_null(*SCHOOL_IN_YEAR)).select(*SCHOOL_IN_YEAR, F.lit(0), F.lit(1))
 
-    def contribution(rows: DataFrame) -> DataFrame:
-        missed = ~F.col("registered")
-        return rows.select(
-            "school_year",
-            F.when(missed, 0).otherwise(F.col("enrolment_rows")).alias("matched_rows"),
-            F.when(missed, F.col("enrolment_rows")).otherwise(0).alias("unmatched_rows"),
-            (missed & not_null("school_code")).cast("long").alias("unmatched_schools"),
-        )
+    def contribution(rows: Column, records: Column) -> dict[str, Column]:
+        missed = (rows > 0) & (records == 0)
+        return {
+            "matched_rows": F.when(missed, 0).otherwise(rows),
+            "unmatched_rows": F.when(missed, rows).otherwise(0),
+            "unmatched_schools": (missed & not_null("school_code")).cast("long"),
+        }
 
-    def apply(change: Change, changed: DataFrame, number: int) -> None:
-        before = COVERAGE_BY_SCHOOL.read(change, among=changed)
-        COVERAGE_BY_SCHOOL.upsert(change, changed, number)
-        COVERAGE_BY_YEAR.add(change, contribution(changed), retracted=contribution(before))
+    def apply(change: Change, counts: DataFrame, _number: int) -> None:
+        now = contribution(F.col("rows"), F.col("records"))
+        before = contribution(F.col("rows_before"), F.col("records_before"))
+        differences = {name: now[name] - before[name] for name in now}
+        COVERAGE_BY_YEAR.add(change, counts.where(F.col("rows") > 0).withColumns(differences))
 
-    return TableStream("registry_coverage", per_school, warehouse, apply)
+    both = counted.union(recorded)
+    return summing_stream("registry_coverage", both, SCHOOL_IN_YEAR, warehouse, apply)

@@ -1,8 +1,7 @@
 """Stored results that a batch updates by writing only what it changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,24 +9,43 @@ from pyspark.sql.types import StructType
 
 from aulario.operators.joins import having_match
 from aulario.operators.ranking import greatest_per_key
+from aulario.sources.scratch import Snapshot
 from aulario.sources.warehouse import Change, Warehouse
+from aulario.streaming.sink import TableStream
 
 BATCHES_BETWEEN_COMPACTIONS = 24
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """The distinct rows of a stream, each in the batch in which it first occurs.
+def summing_stream(
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    warehouse: Warehouse,
+    apply: Callable[[Change, DataFrame, int], None],
+) -> TableStream:
+    """Keep running sums of all other columns per key, and hand ``apply`` those that change.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. As an aggregation, copies
-    are combined before the shuffle; a row is new if its first batch is also its latest.
+    It gets each sum as it is now and, in ``<column>_before``, as it was before the batch. So it
+    can tell a new key, and take back an old value, without looking anything up. Spark's state
+    store gives only the new sums; the old ones are those less the batch's own rows, which
+    therefore travel along with them.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    measures = [column for column in rows.columns if column not in keys]
+    sums = rows.groupBy(*keys).agg(*(F.sum(measure).alias(measure) for measure in measures))
+    both = sums.withColumn("_sign", F.lit(1)).unionByName(rows.withColumn("_sign", F.lit(-1)))
+
+    def apply_changes(change: Change, batch: DataFrame, number: int) -> None:
+        sign = F.col("_sign")
+        changed = batch.groupBy(*keys).agg(
+            *(F.sum(F.when(sign == 1, F.col(measure))).alias(measure) for measure in measures),
+            *(F.sum(sign * F.col(measure)).alias(f"{measure}_before") for measure in measures),
+        )
+        # Read back through the caller's session, where adaptive execution is on.
+        snapshot = Snapshot(changed, warehouse.spark)
+        apply(change, snapshot.rows, number)
+        snapshot.discard()
+
+    return TableStream(name, both, warehouse, apply_changes)
 
 
 @dataclass(frozen=True)
@@ -85,14 +103,12 @@ class Totals:
         """The current sums."""
         return warehouse.read(self.name)
 
-    def add(self, change: Change, added: DataFrame, retracted: DataFrame | None = None) -> None:
-        """Add the measures of some rows to the sums of their keys, and take off those of others."""
-        keys = _names(self.key_columns)
-        parts = [change.read(self.name), added.select(*keys, *self.measures)]
-        if retracted is not None:
-            parts.append(retracted.select(*keys, *(-F.col(name) for name in self.measures)))
+    def add(self, change: Change, differences: DataFrame) -> None:
+        """Add the measures of some rows, which may be negative, to the sums of their keys."""
+        stored = change.read(self.name)
+        rows = stored.union(differences.select(stored.columns))
         sums = (F.sum(name).alias(name) for name in self.measures)
-        change.replace(self.name, reduce(DataFrame.union, parts).groupBy(*keys).agg(*sums))
+        change.replace(self.name, rows.groupBy(*_names(self.key_columns)).agg(*sums))
 
 
 def create_tables(warehouse: Warehouse, *tables: KeyedTable | Totals) -> None:

@@ -13,7 +13,7 @@ from aulario.operators.ranking import greatest_per_key
 from aulario.reports.adoptions import mark_listed
 from aulario.schemas import SCHOOL_IN_EDITION
 from aulario.sources.warehouse import Change, Warehouse
-from aulario.streaming.incremental import KeyedTable, Totals, create_tables, first_sightings
+from aulario.streaming.incremental import KeyedTable, Totals, create_tables, summing_stream
 from aulario.streaming.sink import TableStream
 
 LATEST_REISSUES = KeyedTable(
@@ -33,14 +33,16 @@ def latest_reissue_tracker(
 ) -> TableStream:
     """Keep each school's newest list current, with its number of books and whether one is listed.
 
-    The stream passes each book of each list on once. The stored list of a school and the lists
+    Each book of a list counts when it is first seen. The stored list of a school and the lists
     in a batch then compete; books of the stored list that come later are added to it.
     """
     create_tables(warehouse, LATEST_REISSUES)
     one_list = [*SCHOOL_IN_EDITION, *LIST_VERSION]
-    books = first_sightings(reissues.where(not_null("school_code")).select(*one_list, "isbn"))
+    keys = [*one_list, "isbn"]
+    rows = reissues.where(not_null("school_code")).select(*keys, F.lit(1).alias("rows"))
 
-    def apply(change: Change, new_books: DataFrame, number: int) -> None:
+    def apply(change: Change, counts: DataFrame, number: int) -> None:
+        new_books = counts.where(F.col("rows_before") == 0)
         corrected = new_books.withColumn("isbn", corrected_isbn(EDITIONS))
         additions = mark_listed(corrected, listed_books).select(
             *one_list,
@@ -56,7 +58,7 @@ def latest_reissue_tracker(
         newest = greatest_per_key(lists, SCHOOL_IN_EDITION, [*LIST_VERSION, "books", "has_listed"])
         LATEST_REISSUES.upsert(change, newest, number)
 
-    return TableStream("latest_reissues", books, warehouse, apply)
+    return summing_stream("latest_reissues", rows, keys, warehouse, apply)
 
 
 def reissue_activity_monitor(
@@ -80,7 +82,8 @@ def reissue_activity_monitor(
         F.when(F.col("fact") == "delivery", F.col("received_at")).alias("received_at"),
     )
 
-    def apply(change: Change, new_facts: DataFrame, _number: int) -> None:
+    def apply(change: Change, counts: DataFrame, _number: int) -> None:
+        new_facts = counts.where(F.col("rows_before") == 0)
         lists, deliveries, punctual = (
             F.col("fact").eqNullSafe(fact).cast("long") for fact in ("list", "delivery", "on time")
         )
@@ -94,4 +97,5 @@ def reissue_activity_monitor(
         )
         REISSUE_ACTIVITY.add(change, additions)
 
-    return TableStream("reissue_activity", first_sightings(facts), warehouse, apply)
+    rows = facts.withColumn("rows", F.lit(1))
+    return summing_stream("reissue_activity", rows, facts.columns, warehouse, apply)

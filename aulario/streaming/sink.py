@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aulario.sources.filesystem import FileSystem
-from aulario.sources.scratch import Snapshot
 from aulario.sources.warehouse import Change, Warehouse
 
 
@@ -23,16 +22,14 @@ class TableStream:
         name: Names the checkpoint. Streams with different names may take turns on a warehouse.
         rows: The stream. Of an aggregation, each batch brings the rows that changed.
         warehouse: Where the tables are.
-        apply: Writes one batch, given as a DataFrame with its number, to a change.
-        reads_batch_once: Whether ``apply`` needs only one pass over a batch. Otherwise the batch
-            is written to the shared folder first, so that its state is updated only once.
+        apply: Writes one batch, given as a DataFrame with its number, to a change. It must read
+            the batch exactly once, since that is what updates the state of an aggregation.
     """
 
     name: str
     rows: DataFrame
     warehouse: Warehouse
     apply: Callable[[Change, DataFrame, int], None]
-    reads_batch_once: bool = False
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume the stream: at an interval such as ``"1 minute"``, or for what has arrived."""
@@ -64,15 +61,7 @@ class TableStream:
         if number <= self._last_batch():
             # The tables have this batch already, but Spark's state must still be brought up to it.
             batch.write.format("noop").mode("append").save()
-        elif self.reads_batch_once:
-            self._commit(batch, number)
-        else:
-            # Read back through the caller's session, where adaptive execution is on.
-            snapshot = Snapshot(batch, self.warehouse.spark)
-            self._commit(snapshot.rows, number)
-            snapshot.discard()
-
-    def _commit(self, batch: DataFrame, number: int) -> None:
+            return
         # What the last batch replaced is released only now, which gave its readers time to finish.
         self.warehouse.free_space()
         with self.warehouse.change() as change:

@@ -85,20 +85,18 @@ def test_days_of_issue_are_utc_in_any_session(spark, tmp_path, set_conf):
     assert activity.collect() == [(202425, date(2024, 9, 30), 2, 2, 1)]
 
 
-def test_a_backlog_is_split_into_batches_and_each_row_is_sighted_once(spark, tmp_path):
-    for isbns in (["a", "a", None], ["a", "b"], ["b", None, "c"]):
-        data_dir = land(tmp_path, listed_books=[{"isbn": isbn} for isbn in isbns])
-    rows = DataFolder(spark, data_dir).stream("listed_books", bytes_per_trigger=1)
+def test_a_backlog_is_split_into_batches_that_each_know_the_sums_before(spark, tmp_path):
+    for _ in range(3):
+        data_dir = land(tmp_path, listed_books=records("isbn", ["a"], ["a"], [None]))
+    books = DataFolder(spark, data_dir).stream("listed_books", bytes_per_trigger=1)
     batches = []
-    stream = TableStream(
-        "sightings",
-        incremental.first_sightings(rows),
-        Warehouse(spark),
-        lambda _change, batch, _number: batches.append([row.isbn for row in batch.collect()]),
-    )
-    stream.catch_up()
-    assert len(batches) == 3
-    assert sorted(sum(batches, []), key=str) == [None, "a", "b", "c"]
+
+    def note(_change, counts, _number):
+        batches.append({row.isbn: (row.rows_before, row.rows) for row in counts.collect()})
+
+    rows = books.selectExpr("isbn", "1 AS rows")
+    incremental.summing_stream("books", rows, ["isbn"], Warehouse(spark), note).catch_up()
+    assert batches == [{"a": (2 * n, 2 * n + 2), None: (n, n + 1)} for n in range(3)]
 
 
 def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, tmp_path):
