@@ -23,6 +23,8 @@ from aulario.sources.exports import CSV_DIALECT
 from aulario.sources.office_files import TAGS
 from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import TableExistsError, Warehouse
+from aulario.streaming.enrolment import JUMP_ALERTS, OBSERVATIONS
+from aulario.streaming.reissues import LATEST_REISSUES
 
 QUERY_PACKAGES = (
     "plans",
@@ -36,6 +38,7 @@ QUERY_PACKAGES = (
 )
 
 _EDITIONS = {edition.year: edition for edition in EDITIONS}
+_KEYED_TABLES = {table.name: table for table in (JUMP_ALERTS, LATEST_REISSUES, OBSERVATIONS)}
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -76,12 +79,18 @@ def _build(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    """Query the tables and reports of a built edition, by their English or Italian names."""
+    """Query the tables of a warehouse and, if it is a built edition, its reports."""
     warehouse = Warehouse(get_session(), arguments.warehouse)
-    if "edition" not in warehouse.properties:
-        raise FileNotFoundError(f"no edition has been built in {warehouse.folder}")
-    serve_warehouse(warehouse, warehouse.properties["edition"])
-    register_italian_views(warehouse.spark)
+    if not warehouse.tables:
+        raise FileNotFoundError(f"there are no tables in {warehouse.folder}")
+    if "edition" in warehouse.properties:
+        serve_warehouse(warehouse, warehouse.properties["edition"])
+        register_italian_views(warehouse.spark)
+    else:
+        for table in warehouse.tables:
+            keyed = _KEYED_TABLES.get(table)
+            rows = keyed.read(warehouse) if keyed else warehouse.read(table)
+            rows.createOrReplaceTempView(table)
     _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from aulario.editions import Edition
 from aulario.functions.corrections import corrected_isbn
+from aulario.operators.joins import lacking_match
 from aulario.operators.spreading import side_by_side
 from aulario.reports.adoptions import largest_first, listed_adoptions
 from aulario.schemas import OFFICE_TABLES
-from aulario.sources.office_files import parse_files
+from aulario.sources.office_files import TAGS, parse_files
 from aulario.sources.warehouse import Change, Warehouse
 
 TABLES = {"adoptions": "adoptions", "registry": "schools", "enrolment": "enrolment"}
@@ -45,9 +46,13 @@ def add_files(
 
 
 def load_files(warehouse: Warehouse, files: DataFrame, dataset: str) -> DataFrame:
-    """Load the files of one dataset, all or nothing, and return the table that they went into."""
+    """Load the files of one dataset, all or nothing, and return the table that they went into.
+
+    Files that an earlier load accepted are passed over. Rejected ones are tried again, so they
+    can be mended under the same name.
+    """
     with warehouse.change() as change:
-        add_files(change, files, dataset)
+        add_files(change, _not_loaded(warehouse, files, dataset), dataset)
     return warehouse.read(TABLES[dataset])
 
 
@@ -58,10 +63,18 @@ def files_to_listed_report(
     with warehouse.change() as change:
 
         def add(dataset: str) -> None:
-            add_files(change, files.where(F.col("dataset") == dataset), dataset, [edition])
+            of_dataset = files.where(F.col("dataset") == dataset)
+            add_files(change, _not_loaded(warehouse, of_dataset, dataset), dataset, [edition])
 
         side_by_side(warehouse.spark, add, ["registry", "adoptions"])
     report = listed_adoptions(
         warehouse.read("adoptions"), warehouse.read("schools"), listed_books, edition.year
     )
     return warehouse.save(REPORT, report).orderBy(*largest_first())
+
+
+def _not_loaded(warehouse: Warehouse, files: DataFrame, dataset: str) -> DataFrame:
+    if TABLES[dataset] not in warehouse.tables:
+        return files
+    loaded = warehouse.read(TABLES[dataset])
+    return lacking_match(files, loaded, ["file_name", TAGS[dataset]], nulls_match=True)

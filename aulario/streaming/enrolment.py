@@ -12,6 +12,7 @@ from aulario.enrolment.anomalies import (
     usable_observations,
 )
 from aulario.functions.text import not_null
+from aulario.operators.joins import mark_matches
 from aulario.schemas import SCHOOL_IN_YEAR
 from aulario.sources.typed import typed_enrolment
 from aulario.sources.warehouse import Change, Warehouse
@@ -53,7 +54,12 @@ def jump_alerter(
                 F.max(F.when(rule.jumps(), F.col("school_year"))).alias("last_jump_year"),
             )
         )
-        JUMP_ALERTS.upsert(change, verdicts.withColumn("withdrawn", F.col("jumps") == 0), number)
+        updates = (
+            mark_matches(verdicts, JUMP_ALERTS.read(change), ["school_code"], "alerted")
+            .withColumn("withdrawn", F.col("jumps") == 0)
+            .where(F.col("alerted") | ~F.col("withdrawn"))
+        )
+        JUMP_ALERTS.upsert(change, updates, number)
 
     usable = usable_observations(typed_enrolment(enrolment))
     rows = usable.select(*OBSERVATION, F.lit(1).alias("copies"))

@@ -1,21 +1,33 @@
-"""Looking at the physical plan of a DataFrame."""
+"""Looking at the physical plans of a job."""
 
-import contextlib
-import io
+import re
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
-_UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+_UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|Sort .*\n.*Exchange SinglePartition"
+)
 
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text; after an action on the frame, the one that really ran."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_plan_scales(frame: DataFrame) -> None:
-    """Assert that a plan pairs no rows without a key and calls no Python row by row."""
+    """Assert no pairing without a key, no Python row by row, and no sort in a single task."""
     plan = plan_of(frame)
-    assert not [operator for operator in _UNSCALABLE if operator in plan], plan
+    assert not _UNSCALABLE.search(plan), plan
+
+
+def check_written_plans(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Hold every table and intermediate result that is written to the same standard."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, path: str) -> None:
+        assert_plan_scales(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked)

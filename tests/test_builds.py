@@ -134,6 +134,7 @@ def test_fields_are_read_exactly_from_files_and_parts(spark, tmp_path):
             "adoptions/source_file=007/a.csv": f"\N{BYTE ORDER MARK}{text}",
             "adoptions/source_file=007/b.csv.gz": f"\r\n{text.rstrip()}",
             "adoptions/source_file=007/c.csv": "",
+            "adoptions/nothing.csv": "",
             "adoptions/unnamed.csv": "x,x" + "," * 14 + text[text.index("\r") :],
             "adoptions/odd names.csv": text.replace("CODICESCUOLA", '" a.b`c,d"'),
         },
@@ -159,9 +160,17 @@ def test_short_records_keep_their_width_throughout_a_large_file(spark, tmp_path,
     assert_same_rows(read.drop("source_file").collect(), [(row + [None] * 16)[:16] for row in rows])
 
 
-def test_a_file_that_is_there_plain_and_gzipped_is_not_loaded_twice(spark, tmp_path):
-    write_files(tmp_path, {"ALTNORD.csv": adoption_file(), "ALTNORD.csv.gz": adoption_file()})
-    with pytest.raises(DeliveryError, match="twice"):
+@pytest.mark.parametrize(
+    ("names", "complaint"),
+    [
+        (["ALTNORD.csv", "ALTNORD.csv.gz"], "twice"),
+        (["adoptions/north/part.csv"], "source_file="),
+        (["enrolment/no year.csv"], "school_year="),
+    ],
+)
+def test_an_unclear_input_folder_is_refused(spark, tmp_path, names, complaint):
+    write_files(tmp_path, dict.fromkeys(names, adoption_file()))
+    with pytest.raises(DeliveryError, match=complaint):
         find_deliveries(spark, tmp_path)
 
 

@@ -32,11 +32,14 @@ def test_load_then_compact(capsys, tmp_path):
     shown = run(capsys, "load", "adoptions", tmp_path / "in", tmp_path / "out", "--edition", 202425)
     assert "too narrow.csv" in shown and "bad_width" in shown
     assert "part=adoptions" in run(capsys, "compact", tmp_path / "out", "adoptions")
+    assert "b.csv.gz" in run(capsys, "sql", tmp_path / "out", "SELECT file_name FROM adoptions")
 
 
-def test_jobs_are_listed_and_run_by_name(capsys, sample_dir):
+def test_import_then_run_a_job_by_name(spark, capsys, tmp_path):
     assert "listed_adoptions: The main report" in run(capsys, "queries")
-    assert "TOTALE" in run(capsys, "run", "registry_coverage", sample_dir)
+    run(capsys, "import", 202425, write_delivery(tmp_path / "in"), tmp_path / "data")
+    run(capsys, "run", "listed_adoptions", tmp_path / "data", "--save", tmp_path / "report")
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 2
 
 
 def test_the_guide_describes_exactly_the_jobs_that_exist():
@@ -48,7 +51,7 @@ def test_the_guide_describes_exactly_the_jobs_that_exist():
     ("arguments", "complaint"),
     [
         (["build", 202425, "missing", "unused"], "no input folder"),
-        (["sql", "missing", "SELECT 1"], "no edition"),
+        (["sql", "missing", "SELECT 1"], "no tables"),
         (["compact", "missing", "adoptions"], "no table"),
         (["load", "registry", "missing", "unused"], "--kind"),
         (["run", "find_jumps", "missing", "--output", "unused"], "stores no tables"),

@@ -144,6 +144,12 @@ def test_planted_errors_stand_out_and_are_explained(spark):
     assert sum(not row.caught_by_threshold for row in found) == 3
 
 
+def test_every_school_and_year_gets_one_finite_score(spark, awkward_dir):
+    scores = queries.score_enrolment_outliers(spark, awkward_dir).toPandas()
+    assert len(scores) and not scores.duplicated(["school_year", "school_code"]).any()
+    assert np.isfinite(scores.score).all() and scores.is_outlier[scores.share > 1].all()
+
+
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path):
     data_dir = land(
         tmp_path,

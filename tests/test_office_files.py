@@ -44,6 +44,19 @@ def test_adoptions_are_bound_by_position(spark):
     assert rejected == {"nothing": "empty", "narrow": "bad_width", "long": "long_record"}
 
 
+def test_a_second_load_takes_only_new_and_mended_files(spark):
+    sound, warehouse = adoption_file(adoption_fields()), Warehouse(spark)
+    for delivery in [
+        [("a", 202425, sound), ("b", 202425, "broken")],
+        [("a", 202425, sound), ("b", 202425, sound), ("a", 202526, sound)],
+    ]:
+        files = frame(spark, "csv_files", records("file_name edition body", *delivery))
+        rows = load_files(warehouse, files, "adoptions")
+    assert_same_rows(
+        rows.select("file_name", "edition").collect(), [("a", 202425), ("b", 202425), ("a", 202526)]
+    )
+
+
 def test_private_registries_get_a_parent_after_the_province(spark):
     names = [name for name in REGISTRY_HEADERS if name != "parent_code"]
     header = [REGISTRY_HEADERS[name] for name in names]

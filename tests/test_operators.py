@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aulario.operators import graphs, itemsets, joins, ranking, similarity, spreading
 from aulario.sources.tables import literal_table
 from tests.comparing import assert_same_rows
-from tests.plan_checks import plan_of
+from tests.plan_checks import assert_plan_scales, plan_of
 
 # Makes a few megabytes behave as terabytes would: nothing is broadcast, and skew is looked for.
 AS_IF_LARGE = {
@@ -82,6 +82,11 @@ def test_null_keys_match_only_on_request(spark):
     assert joins.lacking_match(rows, others, ["key"], nulls_match=True).collect() == [("",)]
 
 
+def test_the_plan_check_notices_a_window_over_everything(spark):
+    with pytest.raises(AssertionError):
+        assert_plan_scales(spark.range(0, 9, 1, 2).selectExpr("rank() OVER (ORDER BY -id)"))
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "Partial" in plan_of(ranking.top_per_group(skewed, ["key"], ["load"], 3))
 

@@ -17,7 +17,7 @@ from aulario.reports import sql as reports_sql
 from aulario.streaming import queries as streaming
 from aulario.streaming import sql as streaming_sql
 from tests.comparing import assert_matches_sql
-from tests.plan_checks import assert_plan_scales
+from tests.plan_checks import assert_plan_scales, check_written_plans
 
 STATEMENTS = {
     plans.validate_csv_files: plans_sql.FILE_STRUCTURE,
@@ -108,6 +108,7 @@ CORE_QUERIES = [
     enrolment.enrolment_summary,
     enrolment.flag_anomalies,
     books.frequent_book_sets,
+    streaming.stream_listed_adoptions,
 ]
 
 SALTING_QUERIES = [
@@ -122,7 +123,8 @@ SALTING_QUERIES = [
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_on_awkward_tables(spark, awkward_dir, query):
+def test_on_awkward_tables(spark, awkward_dir, monkeypatch, query):
+    check_written_plans(monkeypatch)
     result = query(spark, awkward_dir)
     assert_plan_scales(result)
     assert_matches_sql(result, STATEMENTS[query], awkward_dir)
