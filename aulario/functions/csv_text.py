@@ -29,3 +29,18 @@ def split_fields(record: Column) -> Column:
         .when(~record.contains('""'), values)
         .otherwise(F.transform(values, lambda value: F.replace(value, F.lit('""'), F.lit('"'))))
     )
+
+
+def is_record(text: Column, width: int | None = None) -> Column:
+    """Whether a text is one record, of some or any width, with no quote out of place.
+
+    It may end in a carriage return.
+    """
+    field = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
+    further = "*" if width is None else f"{{{width - 1}}}"
+    return text.rlike(rf"\A{field}(?:,{field}){further}+\r?\z")
+
+
+def has_unpaired_quote(line: Column) -> Column:
+    """Whether a line opens or closes a quoted field that runs over a line break."""
+    return (F.regexp_count(line, F.lit('"')) % 2).eqNullSafe(1)

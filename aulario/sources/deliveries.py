@@ -7,8 +7,8 @@ An input folder is laid out as
 or holds the registry and adoption files side by side under the names the ministry gives them.
 
 A delivery is a plain or gzipped file, or a folder ``source_file=<name>`` of such files with the
-same header. Neither gzip nor quoted line breaks let a file be split, so a very large delivery
-should come in parts, or as plain text without such line breaks (``multiline=False``).
+same header. A large plain file is read by many tasks. Gzip cannot be split, so a very large
+compressed delivery should come in parts.
 """
 
 import csv
@@ -28,9 +28,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from aulario.functions.csv_text import split_fields, split_records
+from aulario.functions.csv_text import has_unpaired_quote, split_fields, split_records
 from aulario.schemas import NO_PARENT, PRIVATE, PUBLIC
 from aulario.sources.filesystem import Entry, FileSystem, exact_pattern
+from aulario.sources.large_csv import read_records
 from aulario.sources.layouts import (
     FIELDS,
     NOT_IN_FILE,
@@ -75,12 +76,15 @@ class CsvOptions:
 
     Attributes:
         encoding: The character set of the files.
-        multiline: Whether quoted fields may hold line breaks. Without them, Spark splits a large
-            plain file over many tasks, and one that has them after all fails to load.
+        multiline: Whether quoted fields may hold line breaks. Without them, plain files are split
+            at no extra cost, and one that has them after all fails to load.
+        large_file_bytes: From this size, a plain UTF-8 file is split even if it has such breaks,
+            at the cost of a second pass over it.
     """
 
     encoding: str = "UTF-8"
     multiline: bool = True
+    large_file_bytes: int = 512 * 2**20
 
 
 @dataclass(frozen=True)
@@ -166,13 +170,14 @@ def read_deliveries(
     for delivery, header, (positions, fault) in zip(deliveries, headers, layouts, strict=True):
         if fault is None:
             place = (delivery.dataset, delivery.folder, delivery.kind, delivery.entry.is_folder)
-            alike[place, tuple(header), tuple(positions)].append(delivery)
+            is_large = _is_large(files, delivery, options)
+            alike[place, is_large, tuple(header), tuple(positions)].append(delivery)
         elif fault != "empty":
             raise MalformedFileError(f"{delivery.path}: {fault} in the header {','.join(header)}")
 
     scans = defaultdict(list)
-    for (_, header, positions), group in alike.items():
-        text = _scan(spark, group, header, options)
+    for (_, is_large, header, positions), group in alike.items():
+        text = (_scan_large if is_large else _scan)(spark, group, header, options)
         scans[group[0].dataset].append(_bind(text, group[0], positions, len(header)))
     return {
         dataset: _settle_widths(union_sources(parts), FIELDS[dataset], options)
@@ -229,7 +234,7 @@ def _scan(
 ) -> DataFrame:
     """Read deliveries that share a folder and a header, into columns ``field_0`` and so on."""
     first = deliveries[0]
-    numbered = [f"field_{position}" for position in range(len(header))]
+    numbered = _numbered(header)
     # Spark compares the header of every file and part with the schema, if that can bear its names.
     nameable = len({name.lower() for name in header if name}) == len(header)
     extras = [_RAGGED, "source_file"] if first.entry.is_folder else [_RAGGED]
@@ -245,10 +250,37 @@ def _scan(
         columnNameOfCorruptRecord=_RAGGED,
     )
     if not first.entry.is_folder:
-        text = text.withColumn("source_file", _file_name())
+        text = text.withColumn("source_file", _source_file("_metadata.file_name"))
     return text.toDF(*numbered, _RAGGED, "source_file")
 
 
+def _is_large(files: FileSystem, delivery: Delivery, options: CsvOptions) -> bool:
+    is_plain_file = not delivery.entry.is_folder and delivery.path.lower().endswith(".csv")
+    return (
+        is_plain_file
+        and options.multiline
+        and options.encoding.upper() == "UTF-8"
+        and files.size(delivery.path) >= options.large_file_bytes
+    )
+
+
+def _scan_large(
+    spark: SparkSession, deliveries: Sequence[Delivery], header: Sequence[str], options: CsvOptions
+) -> DataFrame:
+    """Like ``_scan``, but with many tasks to a file wherever its quoting allows that."""
+    records = read_records(spark, [exact_pattern(file.path) for file in deliveries], header)
+    if records is None:
+        return _scan(spark, deliveries, header, options)
+    columns = ", ".join(f"{name} string" for name in [*_numbered(header), _RAGGED])
+    fields = F.from_csv("text", columns, {"escape": '"', "columnNameOfCorruptRecord": _RAGGED})
+    # Out of a generator, the fields are parsed once; a later filter would otherwise parse again.
+    return records.select(F.inline(F.array(fields)), _source_file("file").alias("source_file"))
+
+
+def _numbered(header: Sequence[str]) -> list[str]:
+    return [f"field_{position}" for position in range(len(header))]
+
+
 def _bind(text: DataFrame, like: Delivery, positions: Sequence[int], width: int) -> DataFrame:
     """Name the numbered fields of a scan, and add what is known from its place and header."""
     tags = {"kind": like.kind, "school_year": like.school_year}
@@ -274,8 +306,7 @@ def _settle_widths(records: DataFrame, fields: Sequence[str], options: CsvOption
     width, header_width = F.col("_width"), F.col("_header_width")
     fault = F.when(width > header_width, "more fields than the header")
     if not options.multiline:
-        unpaired_quote = F.regexp_count(_RAGGED, F.lit('"')) % 2 == 1
-        fault = fault.when(unpaired_quote, "a line break inside quotes")
+        fault = fault.when(has_unpaired_quote(F.col(_RAGGED)), "a line break inside quotes")
     complaint = F.format_string(f"{_BAD_RECORD}%s at %s: %s", "source_file", "school_code", fault)
     values = {
         name: F.coalesce(name, F.when(F.get("_positions", index) < width, ""))
@@ -289,6 +320,7 @@ def _settle_widths(records: DataFrame, fields: Sequence[str], options: CsvOption
     )
 
 
-def _file_name() -> Column:
-    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+def _source_file(file_name: str) -> Column:
+    """``Delivery.source_file`` from the name of a file as Spark gives it, escaped as in a URL."""
+    escaped = F.replace(file_name, F.lit("+"), F.lit("%2B"))
     return F.regexp_replace(F.url_decode(escaped), r"\.gz\z", "")

@@ -52,6 +52,10 @@ class FileSystem:
         """Whether there is a file at the path."""
         return self._store.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file."""
+        return self._store.getFileStatus(self._path(path)).getLen()
+
     def scan(self, folder: str) -> Iterator[Entry]:
         """What a folder holds, without the markers and checksums that Spark ignores."""
         for status in self._store.listStatus(self._path(folder)):
