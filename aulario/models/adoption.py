@@ -17,7 +17,8 @@ from aulario.reports.adoptions import mark_listed
 from aulario.schemas import PRIMARY_LEVEL, PRIVATE
 from aulario.sources.scratch import materialize
 
-REGULARISATION = 0.01
+# The ridge penalty weighs like this many schools: it steadies a small sample and fades in a large.
+PRIOR_SCHOOLS = 25
 MAX_ITERATIONS = 15
 
 
@@ -46,14 +47,16 @@ def predict_listed_adoption(
             fold_of("school_code").alias("fold"),
         )
     )
-    outcomes = examples.select("fold", "label").distinct().collect()
+    outcomes = examples.groupBy("fold", "label").agg(F.count("*").alias("schools")).collect()
 
     def score(fold: int) -> DataFrame:
         held_out = examples.where(F.col("fold") == fold)
-        seen = {outcome.label for outcome in outcomes if outcome.fold != fold}
+        training = [outcome for outcome in outcomes if outcome.fold != fold]
+        seen = {outcome.label for outcome in training}
         if len(seen) < 2:
             return held_out.withColumn("probability", F.lit(max(seen, default=0.5)))
-        learner = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
+        penalty = PRIOR_SCHOOLS / sum(outcome.schools for outcome in training)
+        learner = LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4)
         scored = learner.fit(examples.where(F.col("fold") != fold)).transform(held_out)
         of_adopting = vector_to_array(scored.probability)[1]
         return scored.select(*examples.columns, of_adopting.alias("probability"))
