@@ -2,7 +2,8 @@
 
 A document is the mean of the vectors of all its features, and a softmax layer classifies that mean
 (Joulin et al., "Bag of tricks for efficient text classification", 2017). Words are parted at white
-space only and keep their case, because stray symbols and shouting are signs of junk.
+space only and keep their case, because stray symbols and shouting are signs of junk. So is
+stuttering, which a mean cannot see: a word that repeats one just before it is read as one marker.
 """
 
 from dataclasses import dataclass
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 
 from aulario.llm.batches import annotate, bytes_of, list_array, offsets_of, owners_of, unlist
 from aulario.llm.training import collect_examples, labelled_sample, softmax
-from aulario.llm.words import ALL_BUT_SPACES, GOLDEN_RATIO, hash_words, scramble, split_words
+from aulario.llm.words import ALL_BUT_SPACES, GOLDEN_RATIO, Words, hash_words, scramble, split_words
 
 BUCKETS = 2**18
 VECTOR_SIZE = 8
 NGRAM_SIZES = (2, 3, 4)
 
+REPEAT_MARKER = b"<repeated word>"
+REPEAT_DISTANCES = (1, 2)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -32,7 +36,7 @@ class QualityModel:
 
     def embed(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The mean feature vector of each text, and its number of features."""
-        words = split_words(texts, ALL_BUT_SPACES)
+        words = _read_words(texts)
         buckets, starts = _subwords(words.vocabulary)
         sizes = np.diff(offsets_of(np.diff(starts)[words.ids])[words.offsets])
         sums = np.zeros((len(texts), VECTOR_SIZE))
@@ -65,7 +69,7 @@ def train_quality_model(
     """
 
     def draw_features(texts: pa.Array) -> list[pa.Array]:
-        words = split_words(texts, ALL_BUT_SPACES)
+        words = _read_words(texts)
         buckets, starts = _subwords(words.vocabulary)
         before = offsets_of(np.diff(starts)[words.ids])
         first, sizes = before[words.offsets[:-1]], np.diff(before[words.offsets])
@@ -95,6 +99,17 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return annotate(docs, lambda: model.score, "score double")
 
 
+def _read_words(texts: pa.Array) -> Words:
+    words = split_words(texts, ALL_BUT_SPACES)
+    place = np.arange(len(words.ids)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
+    ids = words.ids.copy()
+    for distance in REPEAT_DISTANCES:
+        repeats = (words.ids == np.roll(words.ids, distance)) & (place >= distance)
+        ids[repeats] = len(words.vocabulary)
+    marker = pa.array([REPEAT_MARKER], words.vocabulary.type)
+    return words._replace(ids=ids, vocabulary=pa.concat_arrays([words.vocabulary, marker]))
+
+
 def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each word and of its character n-grams, and where each word's begin."""
     space, nothing = (pa.scalar(value, vocabulary.type) for value in (b" ", b""))
