@@ -8,7 +8,11 @@ the rows that they mark ``held_out``, so those rows measure them.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulario.llm.byte_pairs import read_vocabulary
+from aulario.llm.decontamination import mark_benchmark_passages
 from aulario.llm.language import LanguageModel, identify_language, train_language_model
+from aulario.llm.near_duplicates import near_duplicate_classes
+from aulario.llm.packing import cut_pieces, pack_best_fit
 from aulario.llm.quality import score_quality, train_quality_model
 from aulario.llm.toxic_terms import learn_lexicon
 from aulario.llm.toxicity import Lexicon, score_toxicity
@@ -56,6 +60,35 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(score_quality(docs, model), GOOD_FROM)
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the least id among its copies and near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return mark_benchmark_passages(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Where each piece of some documents goes, with a checksum in place of its ids."""
+    pieces = cut_pieces(docs, read_vocabulary())
+    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, laid out in as few sequences of 2048 tokens as best fit finds."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
