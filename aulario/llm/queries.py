@@ -11,16 +11,26 @@ from pyspark.sql import functions as F
 from aulario.llm.byte_pairs import read_vocabulary
 from aulario.llm.decontamination import mark_benchmark_passages
 from aulario.llm.language import LanguageModel, identify_language, train_language_model
+from aulario.llm.licenses import scan_licenses
+from aulario.llm.main_text import extract_main_text, fit_token_weights, label_by_markup
 from aulario.llm.near_duplicates import near_duplicate_classes
 from aulario.llm.packing import cut_pieces, pack_best_fit
 from aulario.llm.quality import score_quality, train_quality_model
+from aulario.llm.search import build_index, search
 from aulario.llm.toxic_terms import learn_lexicon
 from aulario.llm.toxicity import Lexicon, score_toxicity
+from aulario.sources.scratch import Snapshot
 from aulario.sources.tables import DataFolder
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
 
+# About this many pages teach the weights of the text extraction.
+TRAINING_PAGES = 10_000
+
+# Every document whose id is a multiple of this is searched for.
+QUERY_EVERY = 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with all its columns."""
@@ -89,6 +99,30 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by weights learned from pages that mark their article."""
+    pages = read_table(spark, data_dir, "pages")
+    sample = pages.where(F.pmod(F.xxhash64("page_id"), max(pages.count(), 1)) < TRAINING_PAGES)
+    return extract_main_text(pages, fit_token_weights(label_by_markup(sample))).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license wordings that each document contains, and where."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 hits among all documents for the whole text of every twentieth."""
+    docs = read_table(spark, data_dir, "documents")
+    asked = docs.where(F.col("doc_id") % QUERY_EVERY == 0)
+    index = Snapshot(build_index(docs))
+    hits = search(index.rows, asked.select(F.col("doc_id").alias("query_id"), "text"))
+    index.discard()
+    return hits
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
