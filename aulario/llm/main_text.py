@@ -22,7 +22,7 @@ BESIDE = "beside"
 WORD, LINKED_WORD, TAG = "word", "linked word", "tag"
 
 # How often a token of each zone is taken to be main text before any page has been seen.
-PRIOR_SHARES = {ARTICLE: 0.95, UNMARKED: 0.6, BESIDE: 0.05, FURNITURE: 0.01}
+PRIOR_SHARES = {ARTICLE: 0.99, UNMARKED: 0.6, BESIDE: 0.05, FURNITURE: 0.01}
 PRIOR_TOKENS = 10
 
 # A tag that is never part of the main text costs as much as this many words that always are.
@@ -174,11 +174,11 @@ def _features(tokens: list[Token], blind: bool = False) -> list[Feature]:
 
 
 def _in_main_text(tokens: list[Token], main_text: str) -> list[bool]:
-    """Whether each token lies in a labelled block, or among the tags between two in a row."""
+    """Whether each token lies in a labelled block, bounds one, or lies between two in a row."""
     lines, inside, previous = set(main_text.split("\n")), [False] * len(tokens), None
     for block, text in text_blocks(tokens):
         if text in lines:
-            start = block.start if previous is None else previous
-            inside[start : block.stop] = [True] * (block.stop - start)
+            start = max(block.start - 1, 0) if previous is None else previous
+            inside[start : block.stop + 1] = [True] * (block.stop + 1 - start)
         previous = block.stop if text in lines else None
     return [flag and token.context.zone != FURNITURE for flag, token in zip(inside, tokens)]
