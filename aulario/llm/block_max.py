@@ -48,14 +48,13 @@ class Shard(NamedTuple):
 
 
 class Queries(NamedTuple):
-    """Queries as runs of places in a vocabulary, and a score that k hits of each are known to reach."""
+    """The distinct terms of some queries, as runs of places in a vocabulary."""
 
     ids: np.ndarray
     offsets: np.ndarray
     terms: np.ndarray
     vocabulary: pa.Array
     idf: np.ndarray
-    floors: np.ndarray
 
 
 class Ranking(NamedTuple):
@@ -71,14 +70,15 @@ class Ranking(NamedTuple):
 class Searcher:
     """The best hits of each query in the shards seen so far.
 
-    ``evaluated`` counts the pairs of a query and a document that were scored in full.
+    ``floors`` are scores that k hits of each query are known to reach elsewhere. ``evaluated``
+    counts the pairs of a query and a document that were scored in full.
     """
 
-    def __init__(self, queries: Queries, ranking: Ranking):
+    def __init__(self, queries: Queries, ranking: Ranking, floors: np.ndarray):
         self._queries, self._ranking = queries, ranking
         self._scores = np.full((len(queries.ids), ranking.k), -1.0)
         self._doc_ids = np.zeros(self._scores.shape, np.int64)
-        self._needed = np.maximum(queries.floors - SLACK, np.finfo(float).tiny)
+        self._needed = np.maximum(floors - SLACK, np.finfo(float).tiny)
         self._sizes = np.diff(queries.offsets)
         self._asked_by = np.bincount(queries.terms, minlength=len(queries.idf))
         self.evaluated = 0

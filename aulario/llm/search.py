@@ -7,28 +7,32 @@ shards is exact.
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.llm.batches import list_array, offsets_of, owners_of, slices, text_of
 from aulario.llm.block_max import Queries, Ranking, Searcher, Shard
-from aulario.llm.words import split_words
+from aulario.llm.words import scramble, split_words
 from aulario.operators.joins import lookup
 from aulario.operators.ranking import top_per_group
 from aulario.sources.scratch import Snapshot, materialize
+from aulario.sources.tables import literal_table
 
 SHARD_SCHEMA = (
     "doc_ids array<long>, lengths array<int>, terms array<binary>, list_sizes array<int>, "
-    "documents binary, counts binary"
+    "documents binary, counts binary, turn double"
 )
 HIT_SCHEMA = "query_id long, doc_id long, score double"
 
-# One shard in this many is searched first. Its hits give the others a threshold to start from.
-SCOUTING_SHARE = 8
+# Shards are searched in growing waves, and each wave starts from the thresholds of those before.
+# Few of its hits beat them, so a wave returns a few times k hits per query however wide it is.
+FIRST_WAVE = 2
+WAVE_GROWTH = 4
 
 
 def build_index(docs: DataFrame, shard_bytes: int = 8 * 2**20) -> DataFrame:
@@ -75,9 +79,8 @@ def search(
         F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, size: total + size)),
         F.count("*"),
     ).first()
-    nothing = index.sparkSession.createDataFrame([], HIT_SCHEMA)
     if not words:
-        return _ranked(nothing, k)
+        return _no_hits(index.sparkSession)
     ranking = Ranking(k, k1, b, words / documents, block_size)
 
     asked = Snapshot(_query_terms(queries))
@@ -87,13 +90,11 @@ def search(
         .agg(F.sum("list_sizes").alias("frequency"))
     )
     passes = (asked.rows.agg(F.sum(F.size("terms") + 1)).first()[0] or 0) // terms_per_pass + 1
-    scouts = F.pmod(F.xxhash64(F.array_min("doc_ids")), SCOUTING_SHARE) == 0
-    waves = [index] if shards < SCOUTING_SHARE else [index.where(scouts), index.where(~scouts)]
-
-    results = []
+    waves, results = _waves(index, shards), []
     for number in range(passes):
         block = asked.rows.where(F.pmod(F.xxhash64("query_id"), passes) == number)
-        results.append(_search_in_waves(waves, _collect(block, frequencies.rows, documents), ranking))
+        compact = _collect(block, frequencies.rows, documents)
+        results.append(_search_in_waves(waves, compact, ranking))
     asked.discard()
     frequencies.discard()
     return reduce(DataFrame.union, results)
@@ -121,7 +122,8 @@ def index_shard(doc_ids: np.ndarray, texts: pa.Array) -> Shard:
 def _as_row(shard: Shard) -> pa.RecordBatch:
     lists = [list_array(values, np.array([0, len(values)])) for values in shard[:-2]]
     postings = [pa.array([values.tobytes()]) for values in shard[-2:]]
-    return pa.record_batch(lists + postings, list(Shard._fields))
+    turn = scramble(shard.doc_ids[:1].view(np.uint64)) / 2.0**64
+    return pa.record_batch([*lists, *postings, turn], [*Shard._fields, "turn"])
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
@@ -157,29 +159,43 @@ def _collect(block: DataFrame, frequencies: DataFrame, documents: int) -> Querie
     rows = block.toArrow()
     terms = pc.index_in(pc.list_flatten(rows["terms"]), vocabulary).to_numpy()
     offsets = offsets_of(pc.list_value_length(rows["terms"]).to_numpy())
-    return Queries(rows["query_id"].to_numpy(), offsets, terms, vocabulary, idf, np.zeros(len(rows)))
+    return Queries(rows["query_id"].to_numpy(), offsets, terms, vocabulary, idf)
+
+
+def _waves(index: DataFrame, shards: int) -> list[DataFrame]:
+    """The shards in the order of their random ``turn``, cut into waves."""
+    sizes = (FIRST_WAVE * WAVE_GROWTH**wave for wave in range(shards.bit_length()))
+    shares = [size / shards for size in sizes if 2 * size <= shards]
+    cuts = index.approxQuantile("turn", shares, 1e-5) if shares else []
+    turn = F.col("turn")
+    return [index.where((turn > low) & (turn <= high)) for low, high in pairwise([-1, *cuts, 1])]
 
 
 def _search_in_waves(waves: list[DataFrame], queries: Queries, ranking: Ranking) -> DataFrame:
     spark = waves[0].sparkSession
-    best = _ranked(spark.createDataFrame([], HIT_SCHEMA).limit(0), ranking.k)
+    best, shared = _no_hits(spark), spark.sparkContext.broadcast(tuple(queries))
     for shards in waves:
-        floors = dict(best.where(F.col("rank") == ranking.k).select("query_id", "score").collect())
-        known = np.array([floors.get(query, 0.0) for query in queries.ids.tolist()])
-        shared = spark.sparkContext.broadcast(tuple(queries._replace(floors=known)))
+        kth = dict(best.where(F.col("rank") == ranking.k).select("query_id", "score").collect())
+        floors = np.array([kth.get(query, 0.0) for query in queries.ids.tolist()])
 
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            searcher = Searcher(Queries(*shared.value), ranking)
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            searcher = None
             for shard in _shards(batches):
+                searcher = searcher or Searcher(Queries(*shared.value), ranking, floors)
                 searcher.search(shard)
-            yield pa.record_batch(searcher.hits(), ["query_id", "doc_id", "score"])
+            if searcher:
+                yield pa.record_batch(searcher.hits(), ["query_id", "doc_id", "score"])
 
         hits = shards.mapInArrow(scan, HIT_SCHEMA).union(best.drop("rank"))
         best = materialize(_ranked(hits, ranking.k))
-        shared.destroy()
+    shared.destroy()
     return best
 
 
+def _no_hits(spark: SparkSession) -> DataFrame:
+    return literal_table(spark, [], "query_id long, rank int, doc_id long, score double").limit(0)
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "doc_id", "score")

@@ -56,8 +56,9 @@ def test_many_small_shards_blocks_and_passes_give_the_exact_hits(spark):
 def test_most_documents_are_never_scored_for_a_short_query():
     texts = [f"the {prose(n, 20)}" + " rare" * (n % 400 == 0) for n in range(4000)]
     vocabulary, idf = pa.array([b"the", b"rare"]), np.array([0.01, 6.0])
-    query = Queries(np.array([0]), np.array([0, 2]), np.array([0, 1]), vocabulary, idf, np.zeros(1))
-    searcher = Searcher(query, Ranking(k=1, k1=1.2, b=0.75, mean_length=21, block_size=16))
+    query = Queries(np.array([0]), np.array([0, 2]), np.array([0, 1]), vocabulary, idf)
+    ranking = Ranking(k=1, k1=1.2, b=0.75, mean_length=21, block_size=16)
+    searcher = Searcher(query, ranking, floors=np.zeros(1))
     searcher.search(index_shard(np.arange(len(texts)), pa.array(texts)))
     assert searcher.hits()[1].tolist() == [0] and searcher.evaluated < len(texts) / 20
 
