@@ -26,7 +26,7 @@ TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
 
 # About this many pages teach the weights of the text extraction.
-TRAINING_PAGES = 10_000
+TRAINING_PAGES = 2000
 
 # Every document whose id is a multiple of this is searched for.
 QUERY_EVERY = 20
