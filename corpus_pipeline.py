@@ -19,8 +19,8 @@ from aulario.llm.toxicity import score_toxicity
 from aulario.session import get_session
 from aulario.sources.scratch import Snapshot
 
-# A document stays if one known language is likelier than all the others together.
-LANGUAGE_FROM = 0.5
+# The least probability of a document's language. It lets a text in two known languages stay.
+LANGUAGE_FROM = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
