@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from aulario.llm.batches import (
     list_array,
     offsets_of,
     text_of,
+    unlist,
 )
 from aulario.llm.byte_pairs import Encoder, segment_cuts
 
@@ -100,7 +102,7 @@ class TokenTree:
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Add ``n_tokens`` of each whole ``text``, and the ``token_tree`` that ``apply_edits`` needs.
+    """Add ``n_tokens`` of each whole ``text``, and the ``token_tree`` that ``apply_edits`` reuses.
 
     A null or empty text has no tokens. Repeated rows stay, and columns with the names of the added
     ones are replaced.
@@ -113,31 +115,37 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     return annotate(docs, make_kernel, "n_tokens long, token_tree array<int>")
 
 
-def apply_edits(counted: DataFrame, vocabulary: str) -> DataFrame:
+def apply_edits(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Bring ``text``, ``n_tokens`` and ``token_tree`` up to date with each row's ``edits``.
 
     An edit is a struct of ``start``, ``length`` and ``replacement``. Offsets count characters from
-    0 in the text that the edits before it left, and are clamped to that text. ``n_recoded`` tells
-    how many characters were encoded. A null text or replacement is empty, a null length is 0, and
-    a null list, edit or start changes nothing. A tree that is null or does not span its text is
-    built anew. Repeated rows stay.
+    0 in the text that the edits before it left, and are clamped to that text. ``n_tokens_before``
+    is the count that they started from, and ``n_recoded`` the characters encoded for them.
+
+    A tree that is absent, null or does not span its text is built first. A null text or
+    replacement is empty, a null length is 0, and a null list, edit or start changes nothing.
+    Repeated rows stay, and columns with the names of the added ones are replaced.
     """
 
     def make_kernel() -> Kernel:
         encoder = Encoder(vocabulary)
 
-        def edit_all(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> list:
+        def edit_all(texts: pa.Array, stored: pa.Array, edits: pa.Array) -> list:
+            trees = _restored(texts, stored, encoder)
+            before = [tree.tokens for tree in trees]
             rows = zip(texts.to_pylist(), trees, edits.to_pylist())
-            edited, new_trees, recoded = zip(*(_edit(*row, encoder) for row in rows))
-            return [edited, *_columns(new_trees), recoded]
+            edited, recoded = zip(*(_edit(*row, encoder) for row in rows))
+            return [edited, *_columns(trees), before, recoded]
 
         return edit_all
 
+    has_trees = ("token_tree", "array<int>") in docs.dtypes
+    stored_trees = F.col("token_tree") if has_trees else F.lit(None).cast("array<int>")
     return annotate(
-        counted,
+        docs,
         make_kernel,
-        "text string, n_tokens long, token_tree array<int>, n_recoded long",
-        [text_of(), F.col("token_tree"), F.col("edits")],
+        "text string, n_tokens long, token_tree array<int>, n_tokens_before long, n_recoded long",
+        [text_of(), stored_trees, F.col("edits")],
     )
 
 
@@ -152,14 +160,17 @@ def _trees(texts: pa.Array, encoder: Encoder) -> Iterator[TokenTree]:
         yield TokenTree.over(edges[1:] - edges[:-1])
 
 
-def _edit(
-    text: str, stored: pa.ListScalar, edits: list[dict] | None, encoder: Encoder
-) -> tuple[str, TokenTree, int]:
-    nodes = np.array(stored.values if stored.is_valid else [], np.int32).reshape(-1, 2)
-    if len(nodes) > 1 and nodes[1, CHARS] == len(text):
-        tree = TokenTree(nodes)
-    else:
-        tree = next(_trees(pa.array([text]), encoder))
+def _restored(texts: pa.Array, stored: pa.Array, encoder: Encoder) -> list[TokenTree]:
+    """The stored tree of each text, or a new one where that does not fit."""
+    values, offsets = unlist(stored.fill_null([]))
+    heaps = np.split(values.reshape(-1, 2).copy(), offsets[1:-1] // 2)
+    lengths = pc.utf8_length(texts).to_pylist()
+    stale = [len(heap) < 2 or heap.item(1, CHARS) != size for heap, size in zip(heaps, lengths)]
+    built = _trees(texts.filter(stale), encoder)
+    return [next(built) if is_stale else TokenTree(heap) for heap, is_stale in zip(heaps, stale)]
+
+
+def _edit(text: str, tree: TokenTree, edits: list | None, encoder: Encoder) -> tuple[str, int]:
     recoded = 0
     for edit in edits or ():
         if edit and edit["start"] is not None:
@@ -167,7 +178,7 @@ def _edit(
             stop = min(max(edit["start"] + (edit["length"] or 0), start), len(text))
             text, encoded = tree.edit(text, start, stop, edit["replacement"] or "", encoder)
             recoded += encoded
-    return text, tree, recoded
+    return text, recoded
 
 
 def _columns(trees: list[TokenTree]) -> list:
