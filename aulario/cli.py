@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from aulario.editions import EDITIONS
 from aulario.enrolment.anomalies import DEFAULT_RULE, JumpRule
 from aulario.maintenance.compaction import compact_table
+from aulario.maintenance.upkeep import keep_up
 from aulario.plans import builds, file_loads, imports
 from aulario.reports.italian_names import register_italian_views
-from aulario.reports.views import serve_warehouse
+from aulario.reports.publication import describe_publication, publish
+from aulario.reports.views import serve_warehouse, stored_tables
 from aulario.schemas import PRIVATE, PUBLIC
 from aulario.session import get_session
 from aulario.sources.archives import read_payloads, unpack_archives
@@ -71,6 +73,7 @@ def _build(arguments: argparse.Namespace) -> None:
         anomaly_rule=rule if arguments.flag_anomalies else None,
         resume=arguments.resume,
         csv=CsvOptions(arguments.encoding, not arguments.single_line),
+        expected_files=arguments.expect,
     )
     warehouse = builds.build_edition(
         get_session(), _EDITIONS[arguments.edition], arguments.input, arguments.warehouse, options
@@ -115,6 +118,29 @@ def _compact(arguments: argparse.Namespace) -> None:
         print(path)
 
 
+def _upkeep(arguments: argparse.Namespace) -> None:
+    """Merge, correct and prune stored adoptions, and list the files that are no longer used."""
+    data = DataFolder(get_session(), arguments.data)
+    reissues, listed_books = data.raw("adoption_reissues"), data.listed_books()
+    _deliver(keep_up(data.spark, arguments.warehouse, reissues, listed_books), arguments)
+    _unused(arguments)
+
+
+def _unused(arguments: argparse.Namespace) -> None:
+    """List the files of a warehouse that no table uses, one per line, for you to remove."""
+    for path in Warehouse(get_session(), arguments.warehouse).free_space():
+        print(path)
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    """Write a built edition's tables and reports as a folder that needs no library to read."""
+    built = Warehouse(get_session(), arguments.warehouse)
+    if "edition" not in built.properties:
+        raise FileNotFoundError(f"there is no built edition in {built.folder}")
+    publish(built.spark, stored_tables(built), built.properties["edition"], arguments.folder)
+    _deliver(describe_publication(built.spark, arguments.folder), arguments)
+
+
 def _import(arguments: argparse.Namespace) -> None:
     """Add an edition's CSV files to a data folder, and show the rows of each file."""
     data = DataFolder(get_session(), arguments.data)
@@ -168,9 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     delivered.add_argument("edition", type=int, choices=_EDITIONS)
     delivered.add_argument("input", help="the folder of delivered files")
     delivered.add_argument("--encoding", default=CsvOptions().encoding)
-    delivered.add_argument(
-        "--single-line", action="store_true", help="no field holds a line break, so files can split"
-    )
+    delivered.add_argument("--single-line", action="store_true", help="refuse quoted line breaks")
 
     build = add_command(_build, delivered, result)
     build.add_argument("warehouse", help="the folder to build in")
@@ -181,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--threshold", type=float, default=DEFAULT_RULE.threshold)
     build.add_argument("--cohort-years", type=int, nargs="+", default=DEFAULT_RULE.cohort_years)
     build.add_argument("--resume", action="store_true", help="add new files to an existing build")
+    build.add_argument("--expect", nargs="+", metavar="FILE", help="stop unless all these are there")
 
     sql = add_command(_sql, result)
     sql.add_argument("warehouse")
@@ -199,6 +224,16 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("table")
     compact.add_argument("--apart-by", default="edition", help="its values never share a file")
 
+    upkeep = add_command(_upkeep, result)
+    upkeep.add_argument("warehouse")
+    upkeep.add_argument("data", help="the data folder with the reissues and the listed books")
+
+    add_command(_unused).add_argument("warehouse")
+
+    publication = add_command(_publish, result)
+    publication.add_argument("warehouse")
+    publication.add_argument("folder", help="where the edition is published")
+
     add_command(_import, delivered, result).add_argument("data", help="the data folder to add to")
     add_command(_queries)
 

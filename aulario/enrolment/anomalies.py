@@ -173,14 +173,21 @@ def store_flags(
 ) -> None:
     """Run the check on a stored ``enrolment`` table and store all its flags, or none.
 
-    Flagged rows are no longer usable, so after flagging whole schools a second run finds no jump
-    and writes nothing.
+    Flagged rows are no longer usable, so a second check would compare the years around them. The
+    flags are therefore stored with a note of the rule and of the head counts that it was applied
+    to, and the same check on the same counts does nothing.
     """
     flag, keys = (flag_schools, ["school_code"]) if whole_schools else (flag_years, SCHOOL_IN_YEAR)
-    jumps = materialize(find_jumps(warehouse.read("enrolment"), schools, rule).select(*keys))
+    enrolment = warehouse.read("enrolment")
+    check = f"{flag.__name__} above {rule.threshold} in {sorted(rule.cohort_years)}"
+    counts = str(enrolment.agg(F.sum(F.xxhash64(*OBSERVATION).cast("decimal(20)"))).first()[0])
+    if warehouse.properties.get(check) == counts:
+        return
+    jumps = materialize(find_jumps(enrolment, schools, rule).select(*keys))
     with warehouse.change() as change:
         touched = take_files_with(change, "enrolment", jumps)
         if touched is not None:
+            change.properties[check] = counts
             change.append("enrolment", flag(touched, jumps))
 
 

@@ -72,14 +72,14 @@ def signed_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: JumpRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Store the enrolment table and flag all rows of the schools whose share jumps."""
+    """Flag all stored head counts of the schools whose share jumps, storing them first if need be."""
     return _store_and_flag(spark, data_dir, output_dir, rule, whole_schools=True)
 
 
 def flag_years(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: JumpRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Store the enrolment table and flag only the years in which a school's share jumps."""
+    """Flag only the years in which a school's share jumps, storing the head counts if need be."""
     return _store_and_flag(spark, data_dir, output_dir, rule, whole_schools=False)
 
 
@@ -134,6 +134,8 @@ def _store_and_flag(
 ) -> DataFrame:
     enrolment, schools = _enrolment_and_schools(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    warehouse.save("enrolment", enrolment)
+    warehouse.save_if_absent("enrolment", enrolment)
+    if "edition" in warehouse.properties:
+        schools = warehouse.read("schools")
     anomalies.store_flags(warehouse, schools, rule, whole_schools)
     return warehouse.read("enrolment").select(*ENROLMENT_COLUMNS)

@@ -14,6 +14,9 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\r\n]*+'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"\G(?:{_BYTE_ORDER_MARK})?+[\r\n]*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _VALUE_AND_COMMA = rf'\G"?((?<="){_QUOTED_TEXT}(?=",)|(?<!")[^,]*+)"?,'
+_SIMPLY_QUOTED = r'\A(?:(?:"[^"]*+"|[^",]*+)(?:,|\z))*+\z'
+_FIELD_AND_COMMA = rf'\G((?:"{_QUOTED_TEXT}")?+[^,]*+),'
+_QUOTED_AND_REST = rf'(?s)\A(?:"({_QUOTED_TEXT})")?+(.*)'
 
 
 def split_records(text: Column) -> Column:
@@ -22,25 +25,37 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The values of one record, with their quoting removed."""
-    values = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_VALUE_AND_COMMA), 1)
+    """The values of one record, with their quoting removed. Text after a closing quote is kept."""
+    with_comma = F.concat(record, F.lit(","))
+
+    def unquoted(field: Column) -> Column:
+        quoted, rest = (F.regexp_extract(field, _QUOTED_AND_REST, group) for group in (1, 2))
+        joined = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), joined).otherwise(field)
+
+    simply_quoted = record.rlike(_SIMPLY_QUOTED)
     return (
         F.when(~record.contains('"'), F.split(record, ","))
-        .when(~record.contains('""'), values)
-        .otherwise(F.transform(values, lambda value: F.replace(value, F.lit('""'), F.lit('"'))))
+        .when(simply_quoted, F.regexp_extract_all(with_comma, F.lit(_VALUE_AND_COMMA), 1))
+        .otherwise(F.transform(F.regexp_extract_all(with_comma, F.lit(_FIELD_AND_COMMA)), unquoted))
     )
 
 
-def is_record(text: Column, width: int | None = None) -> Column:
-    """Whether a text is one record, of some or any width, with no quote out of place.
+def first_record(text: Column) -> Column:
+    """The first of the records of a text, or null if it has none."""
+    return F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))
+
+
+def is_record(text: Column, min_width: int = 1) -> Column:
+    """Whether a text is one record of at least some width, with no quote out of place.
 
     It may end in a carriage return.
     """
     field = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
-    further = "*" if width is None else f"{{{width - 1}}}"
-    return text.rlike(rf"\A{field}(?:,{field}){further}+\r?\z")
+    return text.rlike(rf"\A{field}(?:,{field}){{{min_width - 1},}}+\r?\z")
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether a line opens or closes a quoted field that runs over a line break."""
-    return (F.regexp_count(line, F.lit('"')) % 2).eqNullSafe(1)
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a text leaves a quoted field open. A quote opens one only at the start of a field."""
+    closed_field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+[,\r\n]'
+    return text.contains('"') & text.rlike(rf'\A(?:{closed_field})*+"{_QUOTED_TEXT}\z')

@@ -37,3 +37,8 @@ def is_valid_isbn(name: str) -> Column:
     )
     well_formed = F.col(name).rlike(r"\A[0-9]{13}\z")
     return F.when(well_formed, sum(weighted_digits) % 10 == 0).otherwise(False)
+
+
+def utc_day(moment: str) -> Column:
+    """The date of a timestamp in UTC, whatever the time zone of the session."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / (24 * 60 * 60)).cast("int"))

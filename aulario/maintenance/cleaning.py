@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.editions import Edition
-from aulario.functions.corrections import corrected, is_pruned
+from aulario.functions.corrections import corrected, corrected_isbn, is_pruned
 from aulario.sources.warehouse import Warehouse
 
 
@@ -25,11 +25,13 @@ def prune_subjects(adoptions: DataFrame, editions: Sequence[Edition]) -> DataFra
 
 def correct_stored_isbns(warehouse: Warehouse, corrections: Mapping[str, str]) -> None:
     """Correct the stored adoptions, all or nothing. Only files with a wrong ISBN are rewritten."""
-    is_wrong = F.col("isbn").isin(list(corrections))
-    with warehouse.change() as change:
-        touched = change.take_files("adoptions", lambda rows: rows.where(is_wrong))
-        if touched is not None:
-            change.append("adoptions", correct_values(touched, "isbn", corrections))
+    _store_isbns(warehouse, list(corrections), corrected("isbn", corrections))
+
+
+def correct_stored_editions(warehouse: Warehouse, editions: Sequence[Edition]) -> None:
+    """The same for a table of several editions, each with its own corrections."""
+    suspects = [wrong for edition in editions for wrong in edition.isbn_corrections]
+    _store_isbns(warehouse, suspects, corrected_isbn(editions))
 
 
 def prune_stored_subjects(warehouse: Warehouse, editions: Sequence[Edition]) -> list[str]:
@@ -43,3 +45,11 @@ def prune_stored_subjects(warehouse: Warehouse, editions: Sequence[Edition]) ->
             # Few rows survive, so they are gathered into files of a useful size.
             change.append("adoptions", prune_subjects(touched, editions).hint("rebalance"))
     return warehouse.free_space()
+
+
+def _store_isbns(warehouse: Warehouse, suspects: Sequence[str], right: Column) -> None:
+    is_wrong = F.col("isbn").isin(suspects) & (F.col("isbn") != right)
+    with warehouse.change() as change:
+        touched = change.take_files("adoptions", lambda rows: rows.where(is_wrong))
+        if touched is not None:
+            change.append("adoptions", touched.withColumn("isbn", right))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aulario.functions.parsing import is_valid_isbn, is_valid_price, whole_number
 from aulario.functions.text import filled, not_null
-from aulario.operators.joins import lacking_match, mark_matches
+from aulario.operators.joins import lacking_match, lookup, mark_matches
 from aulario.operators.ranking import least_row
 from aulario.registry.lookups import by_edition
 from aulario.schemas import CLASS_KEY, SCHOOL_IN_EDITION
@@ -70,12 +70,15 @@ def without_repeats(adoptions: DataFrame) -> DataFrame:
     """One row per class and book, with the number of ``removed_rows`` that it stands for.
 
     The row with the least title, subject and price is kept. Rows that do not name their class
-    and book in full cannot be told to be repeats, and all stay without being shuffled.
+    and book in full cannot be told to be repeats, and all stay. Repeats are first sought among
+    the hashes of the keys, so only the few wide rows that may be one are sorted.
     """
     identified = not_null(*REPEAT_KEY) & filled("school_code", "isbn")
     rest = [name for name in adoptions.columns if name not in (*REPEAT_KEY, *KEEP_LEAST)]
+    hashed = adoptions.withColumn("_key", F.when(identified, F.xxhash64(*REPEAT_KEY)))
+    repeated = materialize(hashed.groupBy("_key").count().where("count > 1").select("_key"))
     kept = (
-        adoptions.where(identified)
+        lookup(hashed, repeated, ["_key"], "left_semi", salted=True)
         .withColumn("rest", F.struct(*rest))
         .groupBy(*REPEAT_KEY)
         .agg(
@@ -84,7 +87,8 @@ def without_repeats(adoptions: DataFrame) -> DataFrame:
         .select("*", "kept.*", "kept.rest.*")
         .select(*adoptions.columns, "removed_rows")
     )
-    return kept.unionByName(adoptions.where(~identified).withColumn("removed_rows", F.lit(0)))
+    single = lookup(hashed, repeated, ["_key"], "left_anti", salted=True).drop("_key")
+    return kept.unionByName(single.withColumn("removed_rows", F.lit(0)))
 
 
 def dedupe_adoptions(warehouse: Warehouse, adoptions: DataFrame) -> DataFrame:

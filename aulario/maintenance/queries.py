@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.editions import EDITION_2024, EDITIONS, Edition
-from aulario.maintenance import cleaning, quality, reissues
+from aulario.maintenance import cleaning, quality, reissues, replay
 from aulario.schemas import ADOPTION_FIELDS
 from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import Warehouse
@@ -86,3 +86,11 @@ def current_listed_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reissues.current_listed_classes(
         data.adoptions(), data.raw("adoption_reissues"), data.listed_books()
     )
+
+
+def listed_counts_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national counts of listed adoptions as they stood on each day that a reissue came."""
+    data = DataFolder(spark, data_dir)
+    return replay.listed_counts_as_known(
+        data.adoptions(), data.raw("adoption_reissues"), data.listed_books()
+    )

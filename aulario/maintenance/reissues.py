@@ -17,9 +17,11 @@ from aulario.operators.ranking import greatest_per_key
 from aulario.reports.adoptions import filter_isbns
 from aulario.schemas import ADOPTION_FIELDS, SCHOOL_IN_EDITION
 from aulario.sources.scratch import materialize
+from aulario.sources.typed import typed_adoptions
 from aulario.sources.warehouse import Warehouse
 
 LISTED_COUNTS = "listed_counts"
+MERGED_LISTS = "merged_lists"
 LIST_VERSION = ("issued_at", "reissue_id")
 MERGED_COLUMNS = ("edition", *LIST_VERSION, *ADOPTION_FIELDS)
 
@@ -48,8 +50,12 @@ def merge_reissues(warehouse: Warehouse, reissues: DataFrame) -> None:
 
     Reissues that were merged before compete with the new ones, so an old list that comes late
     displaces nothing, the parts of a list may come in separate merges, and a repeated merge
-    writes nothing. Only the files that hold a changed school are rewritten.
+    writes nothing. Only the files that hold a changed school are rewritten. A table whose rows do
+    not tell their reissue, such as that of a built edition, is left to ``merge_whole_lists``.
     """
+    if "reissue_id" not in warehouse.read("adoptions").columns:
+        merge_whole_lists(warehouse, reissues)
+        return
     merged_before = warehouse.read("adoptions").where(not_null("reissue_id"))
     rivals = having_match(merged_before, reissues, SCHOOL_IN_EDITION)
     winners = materialize(newest_lists(rivals.unionByName(reissues.select(*MERGED_COLUMNS))))
@@ -60,9 +66,39 @@ def merge_reissues(warehouse: Warehouse, reissues: DataFrame) -> None:
             replace_keys(change, "adoptions", changed, lists)
 
 
+def merge_whole_lists(warehouse: Warehouse, reissues: DataFrame) -> None:
+    """Merge reissues into adoptions that may be typed, corrected or pruned, all or nothing.
+
+    Such rows no longer show which list they came from, so ``merged_lists`` keeps each school's
+    version and size. A list takes the place of an older one, or of a smaller part of itself. A
+    built edition takes only its own lists, typed and corrected like its other rows.
+    """
+    stored, built = warehouse.read("adoptions"), warehouse.properties.get("edition")
+    own = reissues.where(F.col("edition") == built) if built else reissues
+    winners = materialize(newest_lists(own))
+    offered = winners.groupBy(*SCHOOL_IN_EDITION, *LIST_VERSION).agg(F.count("*").alias("rows"))
+    merged = warehouse.read(MERGED_LISTS) if MERGED_LISTS in warehouse.tables else offered.limit(0)
+    newest = greatest_per_key(merged.union(offered), SCHOOL_IN_EDITION, [*LIST_VERSION, "rows"])
+    news = materialize(newest.subtract(merged))
+    if news.isEmpty():
+        return
+
+    changed = news.select(*SCHOOL_IN_EDITION)
+    lists = lookup(winners, changed, SCHOOL_IN_EDITION, "left_semi", salted=True)
+    if ("grade", "int") in stored.dtypes:
+        lists = typed_adoptions(lists)
+    if built:
+        lists = lists.withColumn("isbn", corrected_isbn(EDITIONS))
+    with warehouse.change() as change:
+        shaped = stored.limit(0).unionByName(lists, allowMissingColumns=True)
+        replace_keys(change, "adoptions", changed, shaped)
+        change.create(MERGED_LISTS, news.schema, exist_ok=True)
+        replace_keys(change, MERGED_LISTS, changed, news)
+
+
 def count_listed(adoptions: DataFrame, listed_books: DataFrame) -> DataFrame:
     """The ``listed_rows`` of each edition, school and title, from uncorrected adoptions."""
-    by_title = _listed_rows(adoptions, listed_books).groupBy(*_COUNT_KEY)
+    by_title = listed_rows(adoptions, listed_books).groupBy(*_COUNT_KEY)
     return by_title.agg(F.count("*").alias("listed_rows"))
 
 
@@ -105,11 +141,11 @@ def current_listed_classes(
     many listed books it has and however often they are repeated, and ``1`` and ``01`` are one
     grade. The adoptions come uncorrected.
     """
-    first_issues = _listed_rows(as_first_issue(adoptions), listed_books)
+    first_issues = listed_rows(as_first_issue(adoptions), listed_books)
     standing = lacking_match(first_issues, reissues, SCHOOL_IN_EDITION, salted=True)
     grade = F.coalesce(whole_number("grade").cast("string"), "grade")
     return (
-        standing.unionByName(_listed_rows(newest_lists(reissues), listed_books))
+        standing.unionByName(listed_rows(newest_lists(reissues), listed_books))
         .groupBy(*SCHOOL_IN_EDITION)
         .agg(
             F.count_distinct(F.struct(grade, "section", "track")).alias("classes"),
@@ -118,6 +154,7 @@ def current_listed_classes(
     )
 
 
-def _listed_rows(adoptions: DataFrame, listed_books: DataFrame) -> DataFrame:
+def listed_rows(adoptions: DataFrame, listed_books: DataFrame) -> DataFrame:
+    """The rows of named schools whose ISBN is listed once it is corrected."""
     named = adoptions.where(not_null("school_code"))
     return filter_isbns(named.withColumn("isbn", corrected_isbn(EDITIONS)), listed_books)

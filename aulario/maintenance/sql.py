@@ -74,3 +74,33 @@ SELECT edition, school_code,
 FROM ({MERGED_ADOPTIONS}) WHERE school_code IS NOT NULL AND {IS_LISTED}
 GROUP BY edition, school_code
 """
+
+LISTED_COUNTS_BY_DAY = f"""
+WITH arrivals AS (
+    SELECT * EXCLUDE (received_at), make_timestamp(epoch_us(received_at))::DATE AS received_on
+    FROM adoption_reissues WHERE school_code IS NOT NULL
+),
+days AS (SELECT DISTINCT edition, received_on AS known_on FROM arrivals),
+lists AS (
+    SELECT DISTINCT * EXCLUDE (received_on) FROM days JOIN arrivals USING (edition)
+    WHERE received_on <= known_on
+    QUALIFY rank() OVER (PARTITION BY edition, known_on, school_code
+                         ORDER BY issued_at DESC, reissue_id DESC) = 1
+),
+both_states AS (
+    SELECT edition, known_on, school_code, {IS_LISTED} AS listed, true AS reissued FROM lists
+    UNION ALL
+    SELECT edition, known_on, school_code, true, false FROM days JOIN adoptions USING (edition)
+    WHERE school_code IS NOT NULL AND {IS_LISTED}
+),
+schools AS (
+    SELECT edition, known_on, count(*) FILTER (NOT reissued) AS at_first,
+           if(bool_or(reissued), count(*) FILTER (reissued AND listed), at_first) AS that_day
+    FROM both_states GROUP BY edition, known_on, school_code
+)
+SELECT edition, known_on, sum(that_day)::BIGINT AS listed_rows,
+       count(*) FILTER (that_day > 0) AS adopting_schools,
+       count(*) FILTER (that_day > 0 AND at_first = 0) AS schools_gained,
+       count(*) FILTER (that_day = 0 AND at_first > 0) AS schools_lost
+FROM schools GROUP BY edition, known_on
+"""

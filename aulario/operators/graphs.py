@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.joins import lookup, mark_matches
-from aulario.sources.scratch import materialize
+from aulario.sources.scratch import Snapshot, materialize
 
 
 def follow_to_roots(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -68,15 +68,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     The first pass sends each source to its least target. Links that point from the many to the
     few, as from schools to institutes, therefore vanish at once. Choices are plain aggregates,
-    so the neighbours of a hub are never gathered.
+    so the neighbours of a hub are never gathered. The result is stored, and the passes discarded.
     """
-    edges = materialize(_proper_edges(links))
-    merges = []
-    while not edges.isEmpty():
+    passes, merges = [Snapshot(_proper_edges(links))], []
+    while not (edges := passes[-1].rows).isEmpty():
         merge = _hashed_choices(edges, seed=len(merges)) if merges else _least_targets(edges)
         merges.append(merge)
         renamed = _rename(_rename(edges, "source", merge), "target", merge)
-        edges = materialize(_proper_edges(renamed))
+        passes.append(Snapshot(_proper_edges(renamed)))
 
     # A hashed pass names every node that the next one sees, so these compose into one table.
     # Going backwards joins each of the large early ones only once.
@@ -84,7 +83,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         later = merges.pop()
         merges[-1] = _rename(merges[-1], "merged", later)
     labelled = nodes.withColumn("component", F.col("node"))
-    return reduce(lambda rows, merge: _rename(rows, "component", merge), merges, labelled)
+    for merge in merges:
+        labelled = _rename(labelled, "component", merge)
+    stored = materialize(labelled)
+    for finished in passes:
+        finished.discard()
+    return stored
 
 
 def _proper_edges(links: DataFrame) -> DataFrame:

@@ -120,9 +120,17 @@ def _candidates(members: DataFrame, sets: DataFrame, threshold: float) -> DataFr
 
 
 def _measure(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    in_both = candidates.join(
-        members.withColumnRenamed("owner", "original_a"), "original_a"
-    ).join(members.withColumnRenamed("owner", "original_b"), ["original_b", "item"])
+    """Look the items of each pair's smaller set up in the larger one."""
+    sides = [
+        F.struct(F.col(f"size_{side}").alias("size"), F.col(f"original_{side}").alias("owner"))
+        for side in "ab"
+    ]
+    in_both = (
+        candidates.withColumn("owner", F.least(*sides)["owner"])
+        .join(members, "owner")
+        .withColumn("owner", F.greatest(*sides)["owner"])
+        .join(members, ["owner", "item"])
+    )
     in_either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
         in_both.groupBy("original_a", "original_b", "size_a", "size_b")

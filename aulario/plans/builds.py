@@ -1,6 +1,7 @@
 """Building an edition: from a folder of delivered CSV files to typed tables and report views."""
 
-from collections.abc import Sequence
+import warnings
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from aulario.sources.deliveries import (
     find_deliveries,
     malformed_files_reported,
     read_deliveries,
+    require_files,
     union_sources,
 )
 from aulario.sources.tables import literal_table
@@ -48,6 +50,8 @@ class BuildOptions:
         anomaly_rule: Flag the schools whose head counts jump by this rule.
         resume: Add to an existing build the files that it has not loaded yet.
         csv: How the files are read.
+        expected_files: The names of the files that make up the edition, without ``.gz``. Nothing
+            is stored while one is absent. Other files are named in a warning and not loaded.
     """
 
     load_enrolment: bool = False
@@ -56,6 +60,7 @@ class BuildOptions:
     anomaly_rule: JumpRule | None = None
     resume: bool = False
     csv: CsvOptions = CsvOptions()
+    expected_files: Collection[str] | None = None
 
 
 def build_edition(
@@ -81,7 +86,8 @@ def build_edition(
 
     Raises:
         TableExistsError: The edition is built already and ``options.resume`` is off.
-        MalformedFileError: A file has the wrong number of columns.
+        MissingFilesError: An expected file is absent.
+        MalformedFileError: A file cannot be decoded or has the wrong number of columns.
     """
     warehouse = Warehouse(spark, output_dir)
     if listed_books is None:
@@ -169,6 +175,12 @@ def _pending(
     warehouse: Warehouse, edition: Edition, options: BuildOptions, deliveries: Sequence[Delivery]
 ) -> list[Delivery]:
     """The deliveries that belong in this build and are not in it yet."""
+    if options.expected_files is not None:
+        names = [delivery.source_file for delivery in deliveries]
+        if unexpected := require_files(options.expected_files, names):
+            warnings.warn(f"not expected and not loaded: {', '.join(unexpected)}", stacklevel=3)
+        expected = set(options.expected_files)
+        deliveries = [delivery for delivery in deliveries if delivery.source_file in expected]
     wanted = [
         delivery
         for delivery in deliveries

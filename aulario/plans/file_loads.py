@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aulario.editions import Edition
 from aulario.functions.corrections import corrected_isbn
 from aulario.operators.joins import lacking_match
+from aulario.operators.merging import take_files_with
 from aulario.operators.spreading import side_by_side
 from aulario.reports.adoptions import largest_first, listed_adoptions
 from aulario.schemas import OFFICE_TABLES
@@ -49,9 +50,10 @@ def load_files(warehouse: Warehouse, files: DataFrame, dataset: str) -> DataFram
     """Load the files of one dataset, all or nothing, and return the table that they went into.
 
     Files that an earlier load accepted are passed over. Rejected ones are tried again, so they
-    can be mended under the same name.
+    can be mended under the same name; ``rejected_files`` tells only how their last try ended.
     """
     with warehouse.change() as change:
+        _forget_rejections(warehouse, change, files.withColumn("dataset", F.lit(dataset)))
         add_files(change, _not_loaded(warehouse, files, dataset), dataset)
     return warehouse.read(TABLES[dataset])
 
@@ -60,19 +62,29 @@ def files_to_listed_report(
     warehouse: Warehouse, files: DataFrame, listed_books: DataFrame, edition: Edition
 ) -> DataFrame:
     """Load an edition's registry and adoption files, and store the main report on them."""
+    datasets = ["registry", "adoptions"]
     with warehouse.change() as change:
+        _forget_rejections(warehouse, change, files.where(F.col("dataset").isin(datasets)))
 
         def add(dataset: str) -> None:
             of_dataset = files.where(F.col("dataset") == dataset)
             add_files(change, _not_loaded(warehouse, of_dataset, dataset), dataset, [edition])
 
-        side_by_side(warehouse.spark, add, ["registry", "adoptions"])
+        side_by_side(warehouse.spark, add, datasets)
     report = listed_adoptions(
         warehouse.read("adoptions"), warehouse.read("schools"), listed_books, edition.year
     )
     return warehouse.save(REPORT, report).orderBy(*largest_first())
 
 
+def _forget_rejections(warehouse: Warehouse, change: Change, files: DataFrame) -> None:
+    if REJECTED_FILES in warehouse.tables:
+        retried = files.select("file_name", "dataset")
+        touched = take_files_with(change, REJECTED_FILES, retried)
+        if touched is not None:
+            change.append(REJECTED_FILES, lacking_match(touched, retried, retried.columns))
+
+
 def _not_loaded(warehouse: Warehouse, files: DataFrame, dataset: str) -> DataFrame:
     if TABLES[dataset] not in warehouse.tables:
         return files

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from aulario.editions import EDITION_2024, EDITION_2025
 from aulario.operators.spreading import use_all_cores
-from aulario.plans import file_loads, imports, resumable
+from aulario.plans import completeness, file_loads, imports, profiles, resumable
 from aulario.schemas import ADOPTION_FIELDS, ENROLMENT_COLUMNS
 from aulario.sources import office_files
-from aulario.sources.archives import unpack_archives
+from aulario.sources.archives import unpack_archives, verify_archives
+from aulario.sources.deliveries import union_sources
+from aulario.sources.scratch import ScratchFolder
 from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import Warehouse
 
@@ -78,6 +80,29 @@ def rows_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return imports.rows_per_source(DataFolder(spark, data_dir))
 
 
+def verify_archive_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each archived file unpacks to UTF-8, and where its text is garbled if not."""
+    archives = DataFolder(spark, data_dir).raw("gzip_archives")
+    return verify_archives(use_all_cores(archives, "file_name"))
+
+
+def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null, empty, padded and commonest values of every column of every source file."""
+    data = DataFolder(spark, data_dir)
+    return union_sources(
+        profiles.profile_columns(data.raw(table), dataset)
+        for dataset, table in imports.DATASET_TABLES.items()
+    )
+
+
+def build_when_complete(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Try each edition's build on every day that brings it a file, until none is absent."""
+    folder = output_dir or ScratchFolder(spark).path
+    return completeness.attempt_daily_builds(DataFolder(spark, data_dir), folder)
+
+
 def _files_of(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     files = DataFolder(spark, data_dir).raw("csv_files").where(F.col("dataset") == dataset)
     return use_all_cores(files, "file_name")

@@ -1,13 +1,12 @@
 """An adoption load that proceeds a batch of source files at a time and can stop anywhere."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aulario.operators.joins import lacking_match, lookup
 from aulario.schemas import ADOPTIONS
-from aulario.sources.tables import literal_table
+from aulario.sources.scratch import materialize
 from aulario.sources.typed import typed_adoptions
 from aulario.sources.warehouse import Warehouse
 
@@ -25,26 +24,34 @@ def load_missing_files(
 ) -> int:
     """Load the source files that are not finished yet, and return how many were loaded.
 
-    The rows of a batch and its names in ``finished_files`` are stored by one change. A file is
-    therefore in the table wholly and on record, or not at all, wherever the job dies.
+    The missing rows are read once and written apart by batch. Then the rows of each batch and its
+    names in ``finished_files`` take effect in one change. A file is therefore in the table wholly
+    and on record, or not at all, wherever the job dies.
 
     Args:
         warehouse: Where the ``adoptions`` table is, or is to be.
         adoptions: The rows of all files, as published.
-        stop_after: The most files to load in this run; by default all.
-        files_per_batch: How many files are stored together, and lost together in a failure.
+        stop_after: The most files to load in this run, which bounds the work that a failure costs.
+        files_per_batch: About how many files take effect together.
     """
     with warehouse.change() as change:
         change.create("adoptions", ADOPTIONS, exist_ok=True)
         change.create(FINISHED_FILES, _FILE_NAME, exist_ok=True)
 
-    missing = adoptions.select("source_file").distinct().subtract(warehouse.read(FINISHED_FILES))
-    pending = islice(missing.orderBy("source_file").toLocalIterator(), stop_after)
-    loaded = 0
-    while names := [file.source_file for file in islice(pending, files_per_batch)]:
+    files = adoptions.select("source_file").distinct()
+    missing = lacking_match(files, warehouse.read(FINISHED_FILES), files.columns)
+    if stop_after is not None:
+        missing = missing.orderBy("source_file").limit(stop_after)
+    missing = materialize(missing)
+    if not (count := missing.count()):
+        return 0
+
+    rows = typed_adoptions(lookup(adoptions, missing, ["source_file"], "left_semi", salted=True))
+    batch = F.pmod(F.xxhash64("source_file"), -(-count // files_per_batch))
+    with warehouse.change() as change:
+        staged = change.stage("adoptions", rows, apart_by=batch)
+    for path in staged:
         with warehouse.change() as change:
-            rows = adoptions.where(F.col("source_file").isin(names))
-            change.append("adoptions", typed_adoptions(rows))
-            change.append(FINISHED_FILES, literal_table(warehouse.spark, zip(names), _FILE_NAME))
-        loaded += len(names)
-    return loaded
+            stored = change.adopt("adoptions", [path])
+            change.append(FINISHED_FILES, stored.select("source_file").distinct())
+    return count

@@ -133,3 +133,51 @@ SELECT dataset, source_file, bool_or(receipt) AS recorded,
        count(*) FILTER (NOT receipt) AS row_count
 FROM mentions GROUP BY dataset, source_file
 """
+
+BUILD_ATTEMPTS = """
+WITH expected AS (
+    SELECT *, make_timestamp(epoch_us(received_at))::DATE AS day,
+           (SELECT count(*) FROM school_registry r WHERE f.dataset = 'registry'
+            AND r.source_file = f.source_file AND r.edition = f.edition) AS schools,
+           (SELECT count(*) FROM adoptions a WHERE f.dataset = 'adoptions'
+            AND a.source_file = f.source_file AND a.edition = f.edition) AS books
+    FROM source_files f WHERE dataset IN ('registry', 'adoptions')
+)
+SELECT edition, attempt_day, if(max(day) > attempt_day, 'stopped', 'built') AS status,
+       count(*) FILTER (day <= attempt_day) AS present_files,
+       count(*) FILTER (day > attempt_day) AS absent_files,
+       min(source_file) FILTER (day > attempt_day) AS first_absent,
+       if(status = 'built', sum(schools), 0)::BIGINT AS school_rows,
+       if(status = 'built', sum(books), 0)::BIGINT AS adoption_rows
+FROM (SELECT DISTINCT edition, day AS attempt_day FROM expected) JOIN expected USING (edition)
+GROUP BY edition, attempt_day
+"""
+
+_CELLS = " UNION ALL ".join(
+    f"""
+SELECT '{dataset}' AS dataset, * FROM (SELECT COLUMNS(* EXCLUDE ({others}))::VARCHAR FROM {table})
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (source_file))))"""
+    for dataset, table, others in [
+        ("adoptions", "adoptions", "edition"),
+        (
+            "registry",
+            "school_registry",
+            "edition, kind, parent_name, school_feature, head_office, all_through_site, "
+            "teaching_site",
+        ),
+        ("enrolment", "enrolment", "school_year"),
+    ]
+)
+
+COLUMN_PROFILES = f"""
+WITH cells AS (
+    SELECT *, count(value) OVER (PARTITION BY dataset, source_file, column_name, value) AS times
+    FROM ({_CELLS})
+)
+SELECT dataset, source_file, column_name, count(*) AS row_count,
+       count(*) - count(value) AS null_rows, count(*) FILTER (value = '') AS empty_rows,
+       count(*) FILTER (value <> trim(value, ' ')) AS padded_rows,
+       count(DISTINCT value) AS distinct_values, max(length(value))::INT AS max_length,
+       first(value ORDER BY times DESC, value) AS top_value, max(times) AS top_rows
+FROM cells GROUP BY dataset, source_file, column_name
+"""

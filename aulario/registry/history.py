@@ -22,6 +22,8 @@ DIRECTORY_RECORD = (
     "kind",
 )
 
+_APPLIED_EDITION = "edition of the school directory"
+
 
 def registry_history(registry: DataFrame) -> DataFrame:
     """The numbered versions of each school, each with its first and last year.
@@ -53,32 +55,36 @@ def latest_records(registry: DataFrame) -> DataFrame:
     return latest.drop("age")
 
 
-def upsert_directory(warehouse: Warehouse, registry: DataFrame) -> DataFrame:
-    """Upsert a registry into the stored directory, creating it if need be, and return it.
+def upsert_directory(warehouse: Warehouse, registry: DataFrame, edition: int) -> DataFrame:
+    """Upsert an edition's registry into the stored directory, made if need be, and return that.
 
     A school's new record replaces the whole old one. No school is deleted. ``action`` says what
-    this upsert did: ``inserted``, ``updated``, ``unchanged``, or ``kept`` for a school that the
-    registry does not name.
+    the last upsert did: ``inserted``, ``updated``, ``unchanged``, or ``kept`` for a school that its
+    registry did not name. An edition no newer than the directory changes nothing.
     """
-    incoming = latest_records(registry)
-    if DIRECTORY not in warehouse.tables:
-        return warehouse.save(DIRECTORY, incoming.withColumn("action", F.lit("inserted")))
+    if edition > warehouse.properties.get(_APPLIED_EDITION, 0):
+        records = latest_records(registry).withColumn("action", F.lit("inserted"))
+        if DIRECTORY in warehouse.tables:
+            records = _merged(warehouse.read(DIRECTORY), records)
+        with warehouse.change() as change:
+            change.create(DIRECTORY, records.schema, exist_ok=True)
+            change.replace(DIRECTORY, records)
+            change.properties[_APPLIED_EDITION] = edition
+    return warehouse.read(DIRECTORY)
+
 
+def _merged(directory: DataFrame, incoming: DataFrame) -> DataFrame:
     def packed(records: DataFrame, name: str) -> DataFrame:
         entry = F.struct("school_year", F.struct(*DIRECTORY_RECORD).alias("record"))
         return records.select("school_code", entry.alias(name))
 
-    both = packed(warehouse.read(DIRECTORY), "old").join(
-        packed(incoming, "new"), "school_code", "full"
-    )
+    both = packed(directory, "old").join(packed(incoming, "new"), "school_code", "full")
     action = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new"), "kept")
         .when(F.col("old.record") == F.col("new.record"), "unchanged")
         .otherwise("updated")
     )
-    merged = both.withColumn("final", F.coalesce("new", "old")).select(
+    return both.withColumn("final", F.coalesce("new", "old")).select(
         "school_code", "final.school_year", "final.record.*", action.alias("action")
     )
-    with warehouse.change() as change:
-        return change.replace(DIRECTORY, merged)

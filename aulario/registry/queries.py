@@ -46,8 +46,9 @@ def upsert_school_directory(
 ) -> DataFrame:
     """Store a directory of schools from the 2024-25 edition and upsert 2025-26 into it."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
-    history.upsert_directory(warehouse, data.raw("school_registry", EDITION_2024))
-    return history.upsert_directory(warehouse, data.raw("school_registry", EDITION_2025))
+    for edition in (EDITION_2024, EDITION_2025):
+        history.upsert_directory(warehouse, data.raw("school_registry", edition), edition.year)
+    return warehouse.read(history.DIRECTORY)
 
 
 def institute_roots(spark: SparkSession, data_dir: str) -> DataFrame:

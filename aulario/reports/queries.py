@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aulario.editions import EDITION_2024, EDITION_2025
 from aulario.registry.lookups import filter_years
-from aulario.reports import adoptions, outreach, regional, uptake, views
+from aulario.reports import adoptions, outreach, publication, regional, uptake, views
 from aulario.sources.scratch import ScratchFolder
 from aulario.sources.tables import DataFolder
 from aulario.sources.typed import typed_adoptions
@@ -61,14 +61,30 @@ def classes_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the typed 2024-25 tables and the six reports to SQL by name, and total each report."""
     data = DataFolder(spark, data_dir)
+
+    def read_tables() -> dict[str, DataFrame]:
+        return {
+            "schools": data.schools(),
+            "adoptions": typed_adoptions(data.corrected_adoptions(EDITION_2024)),
+            "enrolment": data.enrolment(),
+            "listed_books": data.listed_books(),
+        }
+
+    views.register_views(spark, str(data_dir), read_tables, EDITION_2024.year)
+    return views.view_totals(spark)
+
+
+def publish_edition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the tables and reports of 2024-25 as one folder, and describe what it holds."""
+    data, folder = DataFolder(spark, data_dir), str(output_dir or ScratchFolder(spark).path)
     tables = {
-        "schools": data.schools(),
-        "adoptions": typed_adoptions(data.corrected_adoptions(EDITION_2024)),
+        "schools": data.schools(EDITION_2024),
+        "adoptions": data.corrected_adoptions(EDITION_2024),
         "enrolment": data.enrolment(),
         "listed_books": data.listed_books(),
     }
-    views.register_views(tables, EDITION_2024.year)
-    return views.view_totals(spark)
+    publication.publish(spark, tables, EDITION_2024.year, folder)
+    return publication.describe_publication(spark, folder)
 
 
 def export_regional_reports(

@@ -77,6 +77,30 @@ FROM ({statement}) v
     ]
 )
 
+_PUBLISHED = "UNION ALL".join(
+    f"""
+SELECT '{name}' AS object_name, '{kind}' AS object_kind, {columns} AS column_count,
+       count(*) AS row_count,
+       {"NULL" if name == "registry_coverage" else "count(DISTINCT school_code)"} AS schools
+FROM ({statement})
+"""
+    for name, kind, columns, statement in [
+        ("schools", "table", 16, "FROM school_registry"),
+        ("adoptions", "table", 16, "FROM adoptions WHERE edition = 202425"),
+        ("enrolment", "table", 5, f"WITH {TYPED_ENROLMENT} FROM typed"),
+        ("listed_adoptions", "report", 9, LISTED_ADOPTIONS),
+        ("listed_adoptions_with_parent", "report", 25, LISTED_ADOPTIONS_WITH_PARENT),
+        ("primary_adoptions", "report", 8, PRIMARY_ADOPTIONS),
+        ("classes_per_school", "report", 2, CLASSES_PER_SCHOOL),
+        ("enrolment_summary", "report", 15, ENROLMENT_SUMMARY),
+        ("registry_coverage", "report", 3, REGISTRY_COVERAGE),
+    ]
+)
+
+PUBLISHED_OBJECTS = f"""
+WITH school_registry AS (FROM main.school_registry WHERE edition = 202425) {_PUBLISHED}
+"""
+
 REGIONAL_EXPORT_TOTALS = f"""
 SELECT coalesce(nullif(r.region, ''), 'UNKNOWN') AS region, count(*) AS report_rows,
        count(DISTINCT nullif(school_code, '')) AS schools,

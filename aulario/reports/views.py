@@ -1,5 +1,6 @@
 """The typed tables and the reports on them as SQL views."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from aulario.reports.adoptions import (
     listed_adoptions_with_parent,
     primary_adoptions,
 )
+from aulario.sources.changes import watch
 from aulario.sources.warehouse import Warehouse
 
 # Each report with the column that it counts in.
@@ -46,26 +48,37 @@ def edition_reports(tables: dict[str, DataFrame], year: int) -> dict[str, DataFr
     return reports
 
 
-def register_views(tables: dict[str, DataFrame], year: int, prefix: str = "") -> None:
-    """Make some typed tables, and the reports of an edition on them, queryable by name.
+def register_views(
+    spark: SparkSession,
+    folder: str,
+    read_tables: Callable[[], dict[str, DataFrame]],
+    year: int,
+    prefix: str = "",
+) -> None:
+    """Make the typed tables of a folder, and an edition's reports on them, queryable by name.
 
-    Nothing is copied or cached: a view reads the rows of its tables each time it is queried. As
-    with any Parquet table in Spark, ``REFRESH TABLE`` makes files known that another application
-    has added, to the table and to every report on it. A prefix lets the views of several
-    editions stand side by side.
+    Nothing is copied or cached. The names are bound anew whenever any job of this application
+    changes the folder, so they show the current rows. To see what another application has stored,
+    register them again. A prefix lets the views of several editions stand side by side.
     """
-    for name, rows in (tables | edition_reports(tables, year)).items():
-        rows.createOrReplaceTempView(prefix + name)
 
+    def bind() -> None:
+        tables = read_tables()
+        for name, rows in (tables | edition_reports(tables, year)).items():
+            rows.createOrReplaceTempView(prefix + name)
+
+    bind()
+    watch(spark, folder, f"views {prefix}", bind)
 
-def serve_warehouse(warehouse: Warehouse, year: int, prefix: str = "") -> None:
-    """Register the views of a warehouse, and keep them current through every change it makes."""
 
-    def refresh() -> None:
-        register_views({name: warehouse.read(name) for name in warehouse.tables}, year, prefix)
+def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The current rows of every table of a warehouse."""
+    return {name: warehouse.read(name) for name in warehouse.tables}
 
-    refresh()
-    warehouse.on_change(f"views {prefix}", refresh)
+
+def serve_warehouse(warehouse: Warehouse, year: int, prefix: str = "") -> None:
+    """Register the views of a built edition."""
+    register_views(warehouse.spark, warehouse.folder, lambda: stored_tables(warehouse), year, prefix)
 
 
 def view_totals(spark: SparkSession, prefix: str = "") -> DataFrame:

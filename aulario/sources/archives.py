@@ -1,6 +1,7 @@
 """Unpacking files that are held as bytes, gzipped or plain."""
 
 import gzip
+import io
 import zlib
 from collections.abc import Iterator
 
@@ -56,3 +57,44 @@ def unpack_archives(archives: DataFrame, batch_bytes: int = UNPACKED_BYTES_PER_B
         .withColumn("fault", fault)
         .drop("payload")
     )
+
+
+def verify_archives(archives: DataFrame) -> DataFrame:
+    """Put a verdict on each file's text in place of its ``payload``.
+
+    The ``status`` is ``bad_archive``, ``bad_text`` or ``ok``. A file that unpacks also gets its
+    ``content_bytes``, its ``bad_lines`` that are not UTF-8, and the ``first_bad_line``, counted
+    from 1. It is unpacked a line at a time, so its text is never held whole.
+    """
+    measures = ["content_bytes", "bad_lines", "first_bad_line"]
+
+    def verify(name: str, payload: bytes) -> tuple[str, int | None, int | None, int | None]:
+        packed, stream = name.endswith(".gz"), io.BytesIO(payload)
+        damaged = ("bad_archive", None, None, None)
+        if packed and not payload:
+            return damaged
+        size, bad, first = 0, 0, None
+        try:
+            for number, line in enumerate(gzip.GzipFile(fileobj=stream) if packed else stream, 1):
+                size += len(line)
+                try:
+                    line.decode()
+                except UnicodeDecodeError:
+                    bad, first = bad + 1, first or number
+        except (OSError, EOFError, zlib.error):
+            return damaged
+        return "bad_text" if bad else "ok", size, bad, first
+
+    def verify_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = zip(batch["file_name"], batch["payload"])
+            status, *numbers = zip(*(verify(name.as_py(), body.as_py()) for name, body in files))
+            judged = batch.drop_columns("payload").append_column("status", pa.array(status))
+            for name, values in zip(measures, numbers):
+                judged = judged.append_column(name, pa.array(values, pa.int64()))
+            yield judged
+
+    schema = archives.drop("payload").schema.toNullable().add("status", "string")
+    for name in measures:
+        schema = schema.add(name, "long")
+    return archives.mapInArrow(verify_all, schema)

@@ -1,4 +1,4 @@
-"""The large CSV files of an edition, read from an input folder by Spark's CSV reader.
+"""The CSV files of an edition, read from an input folder.
 
 An input folder is laid out as
 
@@ -7,16 +7,15 @@ An input folder is laid out as
 or holds the registry and adoption files side by side under the names the ministry gives them.
 
 A delivery is a plain or gzipped file, or a folder ``source_file=<name>`` of such files with the
-same header. A large plain file is read by many tasks. Gzip cannot be split, so a very large
-compressed delivery should come in parts.
+same header. All are read by the grammar of ``aulario.functions.csv_text``, so their rows depend on
+their text alone. A large plain file is read by many tasks. A gzipped one is unpacked by a single
+task, so a very large compressed delivery should come in parts.
 """
 
-import csv
-import itertools
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import reduce
@@ -26,12 +25,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from aulario.functions.csv_text import has_unpaired_quote, split_fields, split_records
+from aulario.functions.csv_text import ends_in_quotes, first_record, split_fields, split_records
+from aulario.operators.joins import lookup
 from aulario.schemas import NO_PARENT, PRIVATE, PUBLIC
 from aulario.sources.filesystem import Entry, FileSystem, exact_pattern
-from aulario.sources.large_csv import read_records
+from aulario.sources.large_csv import headers_and_records
 from aulario.sources.layouts import (
     FIELDS,
     NOT_IN_FILE,
@@ -39,7 +38,6 @@ from aulario.sources.layouts import (
     header_fault,
     naming_fault,
 )
-from aulario.sources.tables import literal_table
 
 REGISTRY_FOLDERS = {PUBLIC: "registry/public", PRIVATE: "registry/private"}
 
@@ -51,15 +49,18 @@ PUBLISHED_NAMES = {
     "ALT*.csv": ("adoptions", None),
 }
 
+ENCODINGS = ("UTF-8", "ISO-8859-1")
+
+# Gzipped text is taken to be this many times as large once it is unpacked.
+GZIP_RATIO = 16
+
 _PARTS_FOLDER = "source_file="
 _YEAR_FOLDER = "school_year="
-_RAGGED = "_ragged_record"
+_CSV_NAME = re.compile(r"\.csv(\.\w+)?\Z", re.IGNORECASE)
 
-# How a task complains of a record, and how Spark does of a part with another header.
-_BAD_RECORD = "malformed record in "
-_TASK_COMPLAINTS = re.compile(
-    rf"{_BAD_RECORD}.*?(?= SQLSTATE|\n|$)|(Number of column in )?CSV header (?s:.*?)CSV file: \S+"
-)
+# How a task complains of a file.
+_BAD_FILE = "malformed file "
+_TASK_COMPLAINT = re.compile(rf"{_BAD_FILE}.*?(?= SQLSTATE|\n|$)")
 
 
 class DeliveryError(Exception):
@@ -67,7 +68,15 @@ class DeliveryError(Exception):
 
 
 class MalformedFileError(DeliveryError):
-    """A delivered file does not have the columns of its dataset."""
+    """A delivered file cannot be decoded, or does not have the columns of its dataset."""
+
+
+class MissingFilesError(DeliveryError):
+    """Some expected files have not been delivered."""
+
+    def __init__(self, absent: Iterable[str]):
+        self.absent = sorted(absent)
+        super().__init__(f"expected files are absent: {', '.join(self.absent)}")
 
 
 @dataclass(frozen=True)
@@ -75,16 +84,19 @@ class CsvOptions:
     """How the delivered text is read.
 
     Attributes:
-        encoding: The character set of the files.
-        multiline: Whether quoted fields may hold line breaks. Without them, plain files are split
-            at no extra cost, and one that has them after all fails to load.
-        large_file_bytes: From this size, a plain UTF-8 file is split even if it has such breaks,
-            at the cost of a second pass over it.
+        encoding: One of ``ENCODINGS``. Bytes that it does not allow stop the load.
+        multiline: Whether quoted fields may hold line breaks, which are then kept as they are.
+        large_file_bytes: Below this size, and that of a Spark partition, a task holds a file whole.
+            Larger ones are cut up by way of the shared folder. The rows are the same either way.
     """
 
     encoding: str = "UTF-8"
     multiline: bool = True
-    large_file_bytes: int = 512 * 2**20
+    large_file_bytes: int = 32 * 2**20
+
+    def __post_init__(self) -> None:
+        if self.encoding.upper() not in ENCODINGS:
+            raise DeliveryError(f"the encoding must be one of {', '.join(ENCODINGS)}")
 
 
 @dataclass(frozen=True)
@@ -135,12 +147,13 @@ def find_deliveries(spark: SparkSession, input_dir: str) -> list[Delivery]:
         for dataset, folder, kind, year in places
         for entry in files.entries(f"{input_dir}/{folder}")
     ]
-    deliveries += [
-        Delivery(dataset, input_dir, entry, kind)
-        for entry in files.entries(input_dir)
-        for pattern, (dataset, kind) in PUBLISHED_NAMES.items()
-        if fnmatchcase(entry.name.removesuffix(".gz"), pattern)
-    ]
+    for entry in files.entries(input_dir):
+        name = entry.name.removesuffix(".gz").lower()
+        known = [of for like, of in PUBLISHED_NAMES.items() if fnmatchcase(name, like.lower())]
+        if len(known) == 1:
+            deliveries.append(Delivery(known[0][0], input_dir, entry, known[0][1]))
+        elif _CSV_NAME.search(name):
+            raise DeliveryError(f"the name of {input_dir}/{entry.name} does not tell what it holds")
     times_delivered = Counter(delivery.identity for delivery in deliveries)
     for delivery in deliveries:
         if delivery.entry.is_folder and not delivery.entry.name.startswith(_PARTS_FOLDER):
@@ -150,38 +163,38 @@ def find_deliveries(spark: SparkSession, input_dir: str) -> list[Delivery]:
     return deliveries
 
 
+def require_files(expected: Collection[str], delivered: Collection[str]) -> list[str]:
+    """Raise ``MissingFilesError`` unless all expected files have come; return the other names."""
+    if absent := set(expected).difference(delivered):
+        raise MissingFilesError(absent)
+    return sorted(set(delivered).difference(expected))
+
+
 def read_deliveries(
     spark: SparkSession, deliveries: Sequence[Delivery], options: CsvOptions = CsvOptions()
 ) -> dict[str, DataFrame]:
     """The fields of each delivered dataset as text, with the ``source_file`` of each row.
 
-    One header is read per delivery, however many parts it has, and all deliveries of the same
-    layout are then read in one scan. A header of the wrong shape raises ``MalformedFileError`` at
-    once. A record with more fields than its header fails the job that reads it. Empty fields
-    are empty strings, and those missing from a short record are null.
+    Tasks first check all headers and the encoding, and a fault raises ``MalformedFileError`` at
+    once. A record with more fields than its header, or with a quote that never closes, fails the
+    job that reads it. Empty fields are empty strings, and those missing from a short record are
+    null.
     """
-    if not deliveries:
-        return {}
-    files = FileSystem(spark, deliveries[0].folder)
-    headers = [_read_header(files, delivery, options.encoding) for delivery in deliveries]
-    layouts = _layouts(spark, deliveries, headers)
-
     alike = defaultdict(list)
-    for delivery, header, (positions, fault) in zip(deliveries, headers, layouts, strict=True):
-        if fault is None:
-            place = (delivery.dataset, delivery.folder, delivery.kind, delivery.entry.is_folder)
-            is_large = _is_large(files, delivery, options)
-            alike[place, is_large, tuple(header), tuple(positions)].append(delivery)
-        elif fault != "empty":
-            raise MalformedFileError(f"{delivery.path}: {fault} in the header {','.join(header)}")
-
-    scans = defaultdict(list)
-    for (_, is_large, header, positions), group in alike.items():
-        text = (_scan_large if is_large else _scan)(spark, group, header, options)
-        scans[group[0].dataset].append(_bind(text, group[0], positions, len(header)))
+    for file in deliveries:
+        alike[file.dataset, file.folder, file.kind, file.entry.is_folder].append(file)
+
+    headers, rows = [], defaultdict(list)
+    with malformed_files_reported():
+        for (dataset, *_), group in alike.items():
+            for described, records in _read_alike(spark, group, options):
+                headers.append(described.select("place", "source_file", "header", "fault"))
+                rows[dataset].append(_tagged(records, group[0]))
+        if headers:
+            _check_headers(union_sources(headers))
     return {
-        dataset: _settle_widths(union_sources(parts), FIELDS[dataset], options)
-        for dataset, parts in scans.items()
+        dataset: _bind(union_sources(parts), FIELDS[dataset], options)
+        for dataset, parts in rows.items()
     }
 
 
@@ -191,7 +204,7 @@ def malformed_files_reported() -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        complaint = _TASK_COMPLAINTS.search(str(error))
+        complaint = _TASK_COMPLAINT.search(str(error))
         if complaint is None:
             raise
         raise MalformedFileError(complaint.group()) from error
@@ -202,122 +215,113 @@ def union_sources(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _read_header(files: FileSystem, delivery: Delivery, encoding: str) -> list[str] | None:
-    parts = [delivery.path]
-    if delivery.entry.is_folder:
-        parts = (f"{delivery.path}/{entry.name}" for entry in files.scan(delivery.path))
-    for part in parts:
-        with closing(files.lines(part, encoding)) as lines:
-            first = next(lines, "").removeprefix("\N{BYTE ORDER MARK}")
-            if header := next(filter(None, csv.reader(itertools.chain([first], lines))), None):
-                return header
-    return None
-
-
-def _layouts(
-    spark: SparkSession, deliveries: Sequence[Delivery], headers: Sequence[list[str] | None]
-) -> list[tuple[list[int], str | None]]:
-    """The field positions and the fault of each header, by the rules that small files follow."""
-    described = literal_table(
-        spark,
-        ((file.dataset, file.kind, header) for file, header in zip(deliveries, headers)),
-        "dataset string, kind string, header array<string>",
-    )
-    dataset, kind, header = (F.col(name) for name in described.columns)
+def _read_alike(
+    spark: SparkSession, deliveries: Sequence[Delivery], options: CsvOptions
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The headers and the records of the small files of a folder, then those of the large ones."""
+    like = deliveries[0]
+    partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    unpacking = F.when(F.col("_metadata.file_name").endswith(".gz"), GZIP_RATIO).otherwise(1)
+    size = F.col("_metadata.file_size") * unpacking
+    is_large = size >= min(options.large_file_bytes, partition_bytes)
+
+    def scan(wanted: Column, **splitting: bool | str) -> DataFrame:
+        in_parts = like.entry.is_folder
+        reader = spark.read.schema("value string" + ", source_file string" * in_parts)
+        patterns = [exact_pattern(delivery.path) for delivery in deliveries]
+        text = reader.option("basePath", like.folder).text(patterns, **splitting).where(wanted)
+        named = text.select(
+            "value",
+            "source_file" if in_parts else _source_file("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+        )
+        return _decoded(named, options.encoding)
+
+    bodies = scan(~is_large, wholetext=True)
+    small = _with_layout(bodies.withColumn("header", first_record(F.col("text"))), like)
+    numbered = F.posexplode(split_records(F.col("text"))).alias("number", "record")
+    yield small, small.select("*", numbered).where("number > 0")
+
+    lines = scan(is_large, lineSep="\n")
+    if not lines.isEmpty():
+        headers, records = headers_and_records(lines, len(FIELDS[like.dataset]) - 1)
+        large = _with_layout(headers, like)
+        joined = lookup(records, large, ["file"], "inner", salted=True)
+        yield large, joined.withColumnRenamed("text", "record")
+
+
+def _decoded(text: DataFrame, encoding: str) -> DataFrame:
+    if encoding.upper() != "UTF-8":
+        decoded = F.decode(F.col("value").cast("binary"), encoding)
+        return text.withColumn("text", decoded).drop("value")
+    garbled = F.when(~F.is_valid_utf8("value"), "text that is not UTF-8")
+    return text.where(_unless_malformed(garbled)).withColumnRenamed("value", "text")
+
+
+def _with_layout(files: DataFrame, like: Delivery) -> DataFrame:
+    """Split each ``header``, and add the ``positions`` of the fields and any ``fault``."""
+    dataset, header = F.lit(like.dataset), F.col("header")
     fault = F.coalesce(header_fault(dataset, F.col("positions")), naming_fault(dataset, header))
-    placed = described.withColumn("positions", field_positions(dataset, kind, header))
-    return placed.select("positions", fault).collect()
-
-
-def _scan(
-    spark: SparkSession, deliveries: Sequence[Delivery], header: Sequence[str], options: CsvOptions
-) -> DataFrame:
-    """Read deliveries that share a folder and a header, into columns ``field_0`` and so on."""
-    first = deliveries[0]
-    numbered = _numbered(header)
-    # Spark compares the header of every file and part with the schema, if that can bear its names.
-    nameable = len({name.lower() for name in header if name}) == len(header)
-    extras = [_RAGGED, "source_file"] if first.entry.is_folder else [_RAGGED]
-    columns = [*(header if nameable else numbered), *extras]
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in columns]))
-    text = reader.options(basePath=first.folder, columnPruning=False).csv(
-        [exact_pattern(delivery.path) for delivery in deliveries],
-        header=True,
-        enforceSchema=not nameable,
-        escape='"',
-        encoding=options.encoding,
-        multiLine=options.multiline,
-        columnNameOfCorruptRecord=_RAGGED,
+    return (
+        files.where(header.isNotNull())
+        .withColumn("header", _once(split_fields(header)))
+        .withColumn("positions", field_positions(dataset, F.lit(like.kind), header))
+        .withColumns({"fault": fault, "width": F.size(header), "place": F.lit(like.folder)})
     )
-    if not first.entry.is_folder:
-        text = text.withColumn("source_file", _source_file("_metadata.file_name"))
-    return text.toDF(*numbered, _RAGGED, "source_file")
 
 
-def _is_large(files: FileSystem, delivery: Delivery, options: CsvOptions) -> bool:
-    is_plain_file = not delivery.entry.is_folder and delivery.path.lower().endswith(".csv")
-    return (
-        is_plain_file
-        and options.multiline
-        and options.encoding.upper() == "UTF-8"
-        and files.size(delivery.path) >= options.large_file_bytes
+def _check_headers(headers: DataFrame) -> None:
+    differing = F.when(F.min("header") != F.max("header"), "a difference between its parts")
+    worst = (
+        headers.groupBy("place", "source_file")
+        .agg(F.coalesce(F.min("fault"), differing).alias("fault"), F.min("header").alias("header"))
+        .where("fault IS NOT NULL")
+        .orderBy("place", "source_file")
+        .first()
     )
+    if worst:
+        place, name, fault, header = worst
+        raise MalformedFileError(f"{name} in {place}: {fault} in the header {','.join(header)}")
 
 
-def _scan_large(
-    spark: SparkSession, deliveries: Sequence[Delivery], header: Sequence[str], options: CsvOptions
-) -> DataFrame:
-    """Like ``_scan``, but with many tasks to a file wherever its quoting allows that."""
-    records = read_records(spark, [exact_pattern(file.path) for file in deliveries], header)
-    if records is None:
-        return _scan(spark, deliveries, header, options)
-    columns = ", ".join(f"{name} string" for name in [*_numbered(header), _RAGGED])
-    fields = F.from_csv("text", columns, {"escape": '"', "columnNameOfCorruptRecord": _RAGGED})
-    # Out of a generator, the fields are parsed once; a later filter would otherwise parse again.
-    return records.select(F.inline(F.array(fields)), _source_file("file").alias("source_file"))
+def _tagged(records: DataFrame, like: Delivery) -> DataFrame:
+    """Records with their layout and with what is known from the place of their files."""
+    tags = {"kind": like.kind, "school_year": like.school_year}
+    known = (F.lit(value).alias(name) for name, value in tags.items() if value is not None)
+    return records.select("source_file", *known, "positions", "width", "record")
 
 
-def _numbered(header: Sequence[str]) -> list[str]:
-    return [f"field_{position}" for position in range(len(header))]
+def _bind(records: DataFrame, fields: Sequence[str], options: CsvOptions) -> DataFrame:
+    """Split records into named fields, and fail on one that is too long or torn."""
+    record = F.col("record")
+    fault = F.when(ends_in_quotes(record), "a quote that never closes").when(
+        F.size("values") > F.col("width"), "more fields than the header"
+    )
+    if not options.multiline:
+        fault = fault.when(record.contains("\n"), "a line break inside quotes")
 
+    def value(index: int) -> Column:
+        position = F.get("positions", index)
+        return F.when(position == NOT_IN_FILE, NO_PARENT).otherwise(F.get("values", position))
 
-def _bind(text: DataFrame, like: Delivery, positions: Sequence[int], width: int) -> DataFrame:
-    """Name the numbered fields of a scan, and add what is known from its place and header."""
-    tags = {"kind": like.kind, "school_year": like.school_year}
-    fields = (F.lit(NO_PARENT) if place == NOT_IN_FILE else f"field_{place}" for place in positions)
-    bound = {
-        "source_file": "source_file",
-        **{name: F.lit(value) for name, value in tags.items() if value is not None},
-        **dict(zip(FIELDS[like.dataset], fields, strict=True)),
-        "_positions": F.lit(list(positions)),
-        "_header_width": F.lit(width),
-        _RAGGED: _RAGGED,
-    }
-    return text.select(*bound.values()).toDF(*bound)
+    return (
+        records.withColumn("values", _once(split_fields(record)))
+        .where(_unless_malformed(F.concat(fault, F.lit(" at "), F.left(record, F.lit(40)))))
+        .withColumns({name: value(index) for index, name in enumerate(fields)})
+        .drop("positions", "width", "record", "values")
+    )
 
 
-def _settle_widths(records: DataFrame, fields: Sequence[str], options: CsvOptions) -> DataFrame:
-    """Tell empty fields from missing ones, and fail on a record that is too long or torn.
+def _once(value: Column) -> Column:
+    """A value out of a generator, which later filters cannot make Spark compute again."""
+    return F.explode(F.array(value))
 
-    Spark reads both kinds of field as null, but it also hands over the text of every record
-    whose width is not the header's, from which the real width is counted.
-    """
-    ragged_width = F.array_size(split_fields(F.get(split_records(F.col(_RAGGED)), 0)))
-    width, header_width = F.col("_width"), F.col("_header_width")
-    fault = F.when(width > header_width, "more fields than the header")
-    if not options.multiline:
-        fault = fault.when(has_unpaired_quote(F.col(_RAGGED)), "a line break inside quotes")
-    complaint = F.format_string(f"{_BAD_RECORD}%s at %s: %s", "source_file", "school_code", fault)
-    values = {
-        name: F.coalesce(name, F.when(F.get("_positions", index) < width, ""))
-        for index, name in enumerate(fields)
-    }
-    return (
-        records.withColumn("_width", F.coalesce(ragged_width, header_width))
-        .where(F.assert_true(fault.isNull(), complaint).isNull())
-        .withColumns(values)
-        .drop("_positions", "_header_width", "_width", _RAGGED)
-    )
+
+def _unless_malformed(fault: Column) -> Column:
+    """A filter that lets a row pass if it has no fault, and else fails naming its file."""
+    complaint = F.format_string(f"{_BAD_FILE}%s: %s", "source_file", fault)
+    return F.assert_true(fault.isNull(), complaint).isNull()
 
 
 def _source_file(file_name: str) -> Column:

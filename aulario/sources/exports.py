@@ -1,7 +1,8 @@
 """Publishing a report as CSV, in one folder for each value of a column."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,26 +24,33 @@ CSV_DIALECT = {
 _LONGEST_FOLDER_NAME = 60
 
 
+@contextmanager
+def next_export(spark: SparkSession, export_dir: str) -> Iterator[str]:
+    """A new folder that becomes ``<export_dir>/current`` once the block has filled it.
+
+    An earlier export is not deleted but moves to ``<export_dir>/_replaced``, where readers of the
+    export do not look.
+    """
+    files, run = FileSystem(spark, export_dir), uuid.uuid4().hex
+    draft, current = f"{export_dir}/_draft-{run}", f"{export_dir}/current"
+    yield draft
+    if files.exists(current):
+        files.make_folder(f"{export_dir}/_replaced")
+        files.rename(current, f"{export_dir}/_replaced/{run}")
+    files.rename(draft, current)
+
+
 def export_by(
     report: DataFrame, column: str, order: Sequence[Column | str], export_dir: str
 ) -> None:
     """Write a report to ``<export_dir>/current``, in a folder per value of a non-null column.
 
     A large group is written by several tasks. Its files, taken by name, hold its rows in order.
-
-    The export is completed under another name first. An earlier one is not deleted but moves to
-    ``<export_dir>/_replaced``, where readers of the export do not look.
     """
-    files = FileSystem(report.sparkSession, export_dir)
-    run = uuid.uuid4().hex
-    draft, current = f"{export_dir}/_draft-{run}", f"{export_dir}/current"
     folder = f"for_{column}"
     in_order = report.withColumn(folder, _folder_name(F.col(column))).orderBy(folder, *order)
-    in_order.write.partitionBy(folder).options(**CSV_DIALECT).csv(draft)
-    if files.exists(current):
-        files.make_folder(f"{export_dir}/_replaced")
-        files.rename(current, f"{export_dir}/_replaced/{run}")
-    files.rename(draft, current)
+    with next_export(report.sparkSession, export_dir) as draft:
+        in_order.write.partitionBy(folder).options(**CSV_DIALECT).csv(draft)
 
 
 def read_export(spark: SparkSession, export_dir: str, schema: StructType) -> DataFrame:

@@ -5,15 +5,16 @@ They go through Hadoop's file system classes, so they reach every store that Spa
 
 import re
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
-from functools import cached_property
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The paths that this run has handed out and not yet removed.
+_made: set[PurePosixPath] = set()
+
 
 def exact_pattern(path: str) -> str:
     """A path in the form in which Spark, which reads paths as patterns, finds only that path."""
@@ -30,19 +31,17 @@ class Entry(NamedTuple):
 class FileSystem:
     """The file system that holds a given path.
 
-    It removes nothing but what lies under a path that it has handed out itself with ``new_path``.
+    It removes nothing but what lies under a path that ``new_path`` has handed out in this run.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._store = self._path(path).getFileSystem(self._configuration)
-        self._own_paths: set[PurePosixPath] = set()
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._store = self._path(path).getFileSystem(configuration)
 
-    @cached_property
-    def _codecs(self) -> JavaObject:
-        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._configuration)
+    def qualified(self, path: str) -> str:
+        """The one spelling of a path, with its scheme."""
+        return self._store.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
@@ -52,31 +51,16 @@ class FileSystem:
         """Whether there is a file at the path."""
         return self._store.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes of a file."""
-        return self._store.getFileStatus(self._path(path)).getLen()
-
-    def scan(self, folder: str) -> Iterator[Entry]:
-        """What a folder holds, without the markers and checksums that Spark ignores."""
-        for status in self._store.listStatus(self._path(folder)):
-            name = status.getPath().getName()
-            if not name.startswith((".", "_")):
-                yield Entry(name, status.isDirectory())
-
     def entries(self, folder: str) -> list[Entry]:
-        """What a folder holds, by name; nothing if there is no such folder."""
-        return sorted(self.scan(folder)) if self.exists(folder) else []
-
-    def lines(self, path: str, encoding: str = "UTF-8") -> Iterator[str]:
-        """The lines of a plain or compressed file, read only as far as they are asked for."""
-        file = self._path(path)
-        codec = self._codecs.getCodec(file)
-        stream = self._store.open(file)
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        java_io = self._jvm.java.io
-        with closing(java_io.BufferedReader(java_io.InputStreamReader(stream, encoding))) as reader:
-            yield from iter(reader.readLine, None)
+        """What a folder holds, by name, without the markers and checksums that Spark ignores."""
+        listing = self._store.listStatus(self._path(folder)) if self.exists(folder) else []
+        found = (Entry(status.getPath().getName(), status.isDirectory()) for status in listing)
+        return sorted(entry for entry in found if not entry.name.startswith((".", "_")))
+
+    def read(self, path: str) -> str:
+        """The text of a small file."""
+        with closing(self._store.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def write(self, path: str, text: str) -> None:
         """Write a small new file."""
@@ -97,19 +81,20 @@ class FileSystem:
     def new_path(self, folder: str, prefix: str = "") -> str:
         """A path in a folder that nothing has had before."""
         path = f"{folder.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
-        self._own_paths.add(PurePosixPath(path))
+        _made.add(PurePosixPath(self.qualified(path)))
         return path
 
     def owns(self, path: str) -> bool:
         """Whether a path came from ``new_path``, or lies under one that did."""
-        place = PurePosixPath(path)
-        return ".." not in place.parts and not self._own_paths.isdisjoint([place, *place.parents])
+        place = PurePosixPath(self.qualified(path))
+        return not _made.isdisjoint([place, *place.parents])
 
     def remove(self, path: str) -> None:
         """Remove a file or folder of its own."""
         own = self._own(path)
         self._store.delete(own, True)
         self._store.cancelDeleteOnExit(own)
+        _made.discard(PurePosixPath(self.qualified(path)))
 
     def remove_at_exit(self, path: str) -> None:
         """Remove a file or folder of its own when the application ends."""

@@ -1,108 +1,135 @@
-"""Reading one very large plain CSV file with many tasks, although its fields hold line breaks.
+"""Cutting large CSV files into records with many tasks, although their fields hold line breaks.
 
-Spark gives such a file to a single task, since a task that starts in the middle cannot know
-whether it is inside quotes. Here the file is read as lines, which can be split. Nearly all lines
-are a whole record and pass straight through. The few others are numbered and joined up by their
-quotes. That reading is right if every record so made is well formed and its lines are neighbours,
-which is checked.
-"""
+A task that starts in the middle of a file cannot know whether it is inside quotes. So the files
+are read as lines, once. Nearly all lines look like a whole record and are taken as one. The few
+others are followed in order, block by block, and joined up wherever a quote stays open.
 
-import re
-from collections.abc import Sequence
+That is exact unless a quoted field holds a line that looks like a record, which shows as a hole in
+a joined record. Then all lines of that one file are followed, still block by block.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aulario.functions.csv_text import has_unpaired_quote, is_record
-from aulario.functions.text import filled, not_null
-from aulario.operators.joins import lookup
+from aulario.functions.csv_text import ends_in_quotes, is_record, split_records
+from aulario.operators.joins import lookup, mark_matches
 from aulario.sources.scratch import materialize
 
 _BLOCK = ("file", "block")
 
+# Whether a line or a run of lines ends inside quotes, as 0 or 1, by where it began.
+_ENDINGS = ("from_outside", "from_inside")
+
 
-def read_records(
-    spark: SparkSession, patterns: Sequence[str], header: Sequence[str]
-) -> DataFrame | None:
-    """The ``text`` of every data record of some UTF-8 files, with the name of its ``file``.
+def headers_and_records(lines: DataFrame, usual_width: int) -> tuple[DataFrame, DataFrame]:
+    """The ``header`` of each ``file``, and the ``text`` of each of its other records.
 
-    Gives None if the files cannot be read this way: because of a stray quote, or a quoted field
-    that holds what looks like a whole record.
+    Args:
+        lines: A scan that is split at line feeds: the ``file`` with its ``source_file``, the offset
+            of the ``block`` that a task reads, and the ``text``.
+        usual_width: A line with fewer fields is not taken for a record at sight.
     """
-    lines = spark.read.text(list(patterns), lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("text"),
+    stored = materialize(
+        lines.withColumns(
+            {"id": F.monotonically_increasing_id(), "whole": is_record(F.col("text"), usual_width)}
+        )
     )
-    # Lines that could be the header go with the numbered ones, among which the first is known.
-    header_word = max(re.split('["\n]', "\n".join(header)), key=len)
-    is_plain = is_record(F.col("text"), len(header)) & ~F.col("text").contains(header_word)
-
-    others = materialize(_join_up(_number_lines(lines, wanted=~is_plain)))
-    if not others.where(~(F.col("unbroken") & is_record(F.col("text")))).isEmpty():
-        return None
-    headers = others.groupBy("file").agg(F.min("line").alias("line"))
-    data = lookup(others, headers, ["file", "line"], "left_anti")
-    records = lines.where(is_plain).select("file", "text").union(data.select("file", "text"))
-    return records.withColumn("text", _with_line_feeds(F.col("text")))
-
-
-def _number_lines(lines: DataFrame, wanted: Column) -> DataFrame:
-    """Some lines, with their ``line`` in the file and the unpaired ``quotes_before`` among them."""
-    # The other lines shrink to one row per block, which still tells how many lines it has.
-    sparse = materialize(
-        lines.withColumns({"id": F.monotonically_increasing_id(), "wanted": wanted})
-        .groupBy(*_BLOCK, F.when(F.col("wanted"), F.struct("id", "text")).alias("kept"))
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
-        .select(*_BLOCK, "kept.*", "first_id", "lines")
-        .withColumn("quotes", has_unpaired_quote(F.col("text")).cast("int"))
+    joined = materialize(_join_up(stored))
+    misread = joined.where("has_holes").select("file")
+    if not misread.isEmpty():
+        marked = mark_matches(stored, misread, ["file"], "misread", salted=True)
+        stored = marked.withColumn("whole", F.col("whole") & ~F.col("misread"))
+        joined = materialize(_join_up(stored))
+
+    place = ("source_file", *_BLOCK, "id")
+    bare = F.rtrim("text", F.lit("\r")).alias("text")
+    # After a line break, a byte order mark is ordinary text.
+    inner = F.posexplode(split_records(F.concat(F.lit("\n"), "text")))
+    records = (
+        stored.where("whole")
+        .select(*place, F.lit(0).alias("part"), bare)
+        .union(joined.select(*place, inner))
     )
+    first_ids = materialize(
+        records.groupBy(*_BLOCK)
+        .agg(F.min("id").alias("id"))
+        .groupBy("file")
+        .agg(F.min_by("id", "block").alias("first_id"))
+    )
+    placed = lookup(records, first_ids, ["file"], "inner", salted=True)
+    is_header = (F.col("id") == F.col("first_id")) & (F.col("part") == 0)
+    headers = placed.where(is_header).select("file", "source_file", F.col("text").alias("header"))
+    return materialize(headers), placed.where(~is_header).select("file", "text")
+
+
+def _join_up(lines: DataFrame) -> DataFrame:
+    """The lines that are not ``whole``, joined from each opening quote to its closing one."""
     in_file = Window.partitionBy("file").orderBy("block")
     in_block = Window.partitionBy(*_BLOCK).orderBy("id")
+    endings = {
+        name: ends_in_quotes(F.concat(F.lit(opening), "text")).cast("int")
+        for name, opening in zip(_ENDINGS, ("", '"'))
+    }
+    loose = _follow(lines.where(~F.col("whole")).withColumns(endings), in_block)
 
-    def before(name: str, order: WindowSpec) -> Column:
-        return F.sum(name).over(order) - F.col(name)
+    def by_entry(outside: str, inside: str) -> Column:
+        return F.when(F.col("entry") == 0, F.col(outside)).otherwise(F.col(inside))
 
-    offsets = (
-        sparse.groupBy(*_BLOCK)
-        .agg(
-            F.min("first_id").alias("first_id"),
-            *(F.sum(name).alias(name) for name in ("lines", "quotes")),
-        )
-        .select(
-            *_BLOCK,
-            (before("lines", in_file) - F.col("first_id")).alias("id_to_line"),
-            before("quotes", in_file).alias("earlier_quotes"),
-        )
+    def before(amount: Column, order: WindowSpec) -> Column:
+        return F.sum(amount).over(order) - amount
+
+    blocks = loose.groupBy("source_file", *_BLOCK).agg(
+        *(F.max_by(name, "id").alias(name) for name in _ENDINGS),
+        *(F.count_if(F.col(name) == 0).alias(f"records_{name}") for name in _ENDINGS),
     )
-    return lookup(sparse.where(not_null("id")), offsets, _BLOCK, "inner").select(
-        "file",
-        "text",
-        "quotes",
-        (F.col("id") + F.col("id_to_line")).alias("line"),
-        (F.col("earlier_quotes") + before("quotes", in_block)).alias("quotes_before"),
+    records = by_entry(*(f"records_{name}" for name in _ENDINGS))
+    entries = (
+        _follow(blocks, in_file)
+        .withColumn("entry", F.lag("from_outside", 1, 0).over(in_file))
+        .withColumn("earlier", before(records, in_file))
+        .withColumn("closed", F.sum(records).over(Window.partitionBy("file")))
+        .select(*_BLOCK, "entry", "earlier", "closed")
+    )
+    shifts = (
+        lines.groupBy(*_BLOCK)
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
+        .select(*_BLOCK, (before(F.col("lines"), in_file) - F.col("first_id")).alias("shift"))
     )
 
-
-def _join_up(numbered: DataFrame) -> DataFrame:
-    """Make one record of the lines from each opening quote to its closing one; drop empty lines."""
-    in_quotes = (F.col("quotes") == 1) | (F.col("quotes_before") % 2 == 1)
-    pair_of_quotes = F.when(in_quotes, F.shiftright("quotes_before", 1))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "text")))["text"], "\n")
-    unmarked = F.when(F.col("line") == 0, F.regexp_replace("text", r"\A\x{FEFF}", ""))
+    line = F.col("id") + F.col("shift")
+    in_order = F.sort_array(F.collect_list(F.struct(line, "text")))
+    # The lines after a quote that never closes stay apart; they could be most of a file.
+    unclosed = F.col("record") == F.col("closed")
     return (
-        numbered.groupBy("file", pair_of_quotes, F.when(~in_quotes, F.col("line")))
+        loose.join(entries.join(shifts, list(_BLOCK)), list(_BLOCK))
+        .withColumn("record", F.col("earlier") + before(1 - by_entry(*_ENDINGS), in_block))
+        .groupBy("source_file", "file", "record", F.when(unclosed, line))
         .agg(
-            F.min("line").alias("line"),
-            text.alias("text"),
-            (F.max("line") - F.min("line") + 1 == F.count("*")).alias("unbroken"),
+            F.min("block").alias("block"),
+            F.min_by("id", line).alias("id"),
+            F.array_join(in_order["text"], "\n").alias("text"),
+            (F.bool_or(unclosed) | (F.max(line) - F.min(line) >= F.count("*"))).alias("has_holes"),
         )
-        .select("file", "line", F.coalesce(unmarked, "text").alias("text"), "unbroken")
-        .where(filled(_with_line_feeds(F.col("text"))))
+        .select("source_file", *_BLOCK, "id", "text", "has_holes")
     )
 
 
-def _with_line_feeds(record: Column) -> Column:
-    """A record of a CRLF file as Spark's reader gives it: with plain line feeds, and none last."""
-    bare = F.replace(F.left(record, F.length(record) - 1), F.lit("\r\n"), F.lit("\n"))
-    return F.when(record.endswith("\r"), bare).otherwise(record)
+def _follow(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn the endings of each row into those of all rows up to it.
+
+    A row either keeps the state, swaps it, or sets it whatever it was. So the state is the last
+    one set, swapped as often as it has been since.
+    """
+    outside, inside = map(F.col, _ENDINGS)
+    swaps = F.col("swaps")
+    last_set = F.last(F.when(outside == inside, outside - swaps), ignorenulls=True).over(order)
+    return (
+        rows.withColumn("swaps", F.count_if(outside > inside).over(order))
+        .withColumn("last_set", last_set)
+        .withColumns(
+            {
+                name: F.pmod(F.coalesce("last_set", F.lit(start)) + swaps, 2)
+                for start, name in enumerate(_ENDINGS)
+            }
+        )
+    )

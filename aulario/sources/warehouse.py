@@ -8,7 +8,9 @@ rows until the new ones are complete. One job at a time may write to a warehouse
 
 import copy
 import json
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import PurePosixPath
 from urllib.parse import unquote
@@ -17,12 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aulario.sources.changes import announce
 from aulario.sources.filesystem import FileSystem, exact_pattern
 from aulario.sources.scratch import ScratchFolder
 
 # The column in which ``Change.take_files`` tells the file of each stored row.
 FILE = "_file"
 
+# The paths that a warehouse writes under ``data/``. Anything else there belongs to somebody else.
+_WRITTEN = re.compile(r"([^/]+-)?[0-9a-f]{32}(/part=[^/]+)?(/part-\d[^/]*\.parquet)?")
+
+# The changes that this application is writing, by folder.
+_open_changes: Counter[str] = Counter()
+
 
 class TableExistsError(Exception):
     """A table that was to be created is already there."""
@@ -36,9 +45,9 @@ class _DataFiles:
         self._spark = spark
         self._files = FileSystem(spark, self.folder)
 
-    def write(self, rows: DataFrame, apart_by: Column | None) -> list[str]:
+    def write(self, label: str, rows: DataFrame, apart_by: Column | None) -> list[str]:
         """Write rows to a new folder, or to a folder within it for each value of an expression."""
-        target = self._files.new_path(self.folder)
+        target = self._files.new_path(self.folder, prefix=f"{label}-")
         name = PurePosixPath(target).name
         if apart_by is None:
             rows.write.parquet(target)
@@ -52,7 +61,7 @@ class _DataFiles:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self._spark.range(0).select(columns).limit(0)
         patterns = (exact_pattern(f"{self.folder}/{path}") for path in paths)
-        return self._spark.read.schema(schema).parquet(*patterns)
+        return self._spark.read.schema(schema).parquet(*patterns, pathGlobFilter="part-*.parquet")
 
     def files_of(self, rows: DataFrame, find: Callable[[DataFrame], DataFrame]) -> set[str]:
         """The files of a scan in which a function keeps a row. Only their names are collected."""
@@ -64,14 +73,33 @@ class _DataFiles:
         entries = self._files.entries(f"{self.folder}/{folder}")
         return [str(PurePosixPath(folder, entry.name)) for entry in entries]
 
+    def written_for(self, table: str) -> list[str]:
+        """The folders on disk that were written for a table, whether or not it still uses them."""
+        folders = list(filter(_WRITTEN.fullmatch, self.children(".")))
+        routed = (part for one in folders if one.startswith("routed-") for part in self.children(one))
+        own = [folder for folder in folders if folder.rpartition("-")[0] == table]
+        return own + [part for part in routed if _part_of(part) == table]
+
     def free(self, used: set[str]) -> list[str]:
-        """Remove what this object wrote and is not used; return the unused paths of others."""
+        """Remove what this run wrote and is not used; return what earlier runs left unused."""
         holders = {".", *(str(above) for path in used for above in PurePosixPath(path).parents)}
         held = {path for holder in holders for path in self.children(holder)}
-        unused = [f"{self.folder}/{path}" for path in sorted(held - used - holders)]
-        for path in filter(self._files.owns, unused):
-            self._files.remove(path)
-        return [path for path in unused if not self._files.owns(path)]
+        unused = sorted(own for path in held - used - holders for own in self._without_foreign(path))
+        left = []
+        for path in (f"{self.folder}/{path}" for path in unused):
+            if self._files.owns(path):
+                self._files.remove(path)
+            else:
+                left.append(path)
+        return left
+
+    def _without_foreign(self, path: str) -> list[str]:
+        """The path itself if a warehouse wrote all that it holds, else the parts that one wrote."""
+        if not _WRITTEN.fullmatch(path):
+            return []
+        inside = [] if path.endswith(".parquet") else self.children(path)
+        own = [part for child in inside for part in self._without_foreign(child)]
+        return [path] if own == inside else own
 
 
 class Tables:
@@ -91,9 +119,15 @@ class Tables:
         """The Parquet folders and files that make up a table."""
         return [f"{self._data.folder}/{path}" for path in self._tables[table]["paths"]]
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of a table."""
-        return self._data.read(self._schema(table), self._tables[table]["paths"])
+    def parts(self, table: str) -> Counter[str]:
+        """The values by which a table's rows were kept apart, each with its number of paths."""
+        return Counter(map(_part_of, self._tables[table]["paths"]))
+
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its parts."""
+        paths = self._tables[table]["paths"]
+        wanted = [path for path in paths if parts is None or _part_of(path) in parts]
+        return self._data.read(self._schema(table), wanted)
 
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
@@ -113,21 +147,29 @@ class Change(Tables):
 
         Rows that differ in ``apart_by`` are never put in the same file.
         """
+        return self.adopt(table, self.stage(table, rows, apart_by))
+
+    def stage(self, table: str, rows: DataFrame, apart_by: Column | None = None) -> list[str]:
+        """Write rows for a table without adding them yet. Gives one path for each part."""
         self._check_columns(table, rows)
-        paths = self._data.write(rows.select(self._schema(table).names), apart_by)
+        return self._data.write(table, rows.select(self._schema(table).names), apart_by)
+
+    def adopt(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """Add staged rows to their table, in this change or a later one, and return them."""
         self._tables[table]["paths"].extend(paths)
         return self._data.read(self._schema(table), paths)
 
     def route(self, rows: DataFrame, table: Column) -> None:
         """Add each row to the table that an expression names for it, in one pass over the rows."""
-        for path in self._data.write(rows, apart_by=table):
-            name = path.rpartition("=")[2]
+        for path in self._data.write("routed", rows, apart_by=table):
+            name = _part_of(path)
             self._check_columns(name, rows)
             self._tables[name]["paths"].append(path)
 
-    def clear(self, table: str) -> None:
-        """Make a table empty."""
-        self._tables[table]["paths"] = []
+    def clear(self, table: str, parts: Collection[str] | None = None) -> None:
+        """Make a table empty, or some of its parts."""
+        paths = self._tables[table]["paths"]
+        paths[:] = [path for path in paths if parts is not None and _part_of(path) not in parts]
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Put rows in place of all that a table holds. They may be computed from the old ones."""
@@ -147,7 +189,8 @@ class Change(Tables):
         opened = {str(PurePosixPath(file).parent) for file in taken}
         staying, leaving = [], []
         for path in paths:
-            files = set(self._data.children(path) if path in opened else [path])
+            held = self._data.children(path) if path in opened else [path]
+            files = set(filter(_WRITTEN.fullmatch, held))
             staying += sorted(files - taken)
             leaving += [path] if files <= taken else sorted(files & taken)
         self._tables[table]["paths"] = staying
@@ -168,8 +211,7 @@ class Warehouse:
         self._versions = f"{self.folder}/versions"
         self._files = FileSystem(spark, self._versions)
         self._data = _DataFiles(spark, self.folder)
-        self._is_changing = False
-        self._listeners: dict[str, Callable[[], None]] = {}
+        self._place = self._files.qualified(self.folder)
         self._description = {"version": 0, "tables": {}, "properties": {}}
         if versions := self._files.entries(self._versions):
             self._load(f"{self._versions}/{versions[-1].name}")
@@ -189,13 +231,21 @@ class Warehouse:
         """The notes that jobs have stored with their changes."""
         return dict(self._latest()["properties"])
 
+    def current(self) -> Tables:
+        """The tables as they are now. Later changes do not show in what this returns."""
+        return Tables(self._data, self._latest())
+
     def paths(self, table: str) -> list[str]:
         """The Parquet folders and files that now make up a table."""
-        return Tables(self._data, self._latest()).paths(table)
+        return self.current().paths(table)
 
     def read(self, table: str) -> DataFrame:
         """The rows that a table holds now."""
-        return Tables(self._data, self._latest()).read(table)
+        return self.current().read(table)
+
+    def read_all_files(self, table: str) -> DataFrame:
+        """The rows in all the files that were written for a table and still exist, used or not."""
+        return self._data.read(self.read(table).schema, self._data.written_for(table))
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Store rows as a table, in place of any it held, and return them as stored."""
@@ -213,25 +263,22 @@ class Warehouse:
         """Gather writes to any tables. They take effect together, unless the block fails."""
         before = self._latest()
         change = Change(self._data, copy.deepcopy(before))
-        self._is_changing = True
+        _open_changes[self._place] += 1
         try:
             yield change
         finally:
-            self._is_changing = False
+            _open_changes[self._place] -= 1
         if change.description != before:
             self._publish(change.description | {"version": before["version"] + 1})
 
-    def on_change(self, name: str, listener: Callable[[], None]) -> None:
-        """Call a function after every change made here, in place of an earlier one of that name."""
-        self._listeners[name] = listener
-
     def free_space(self) -> list[str]:
-        """Remove the files that were written through this object and that no table uses any more.
+        """Remove the files that this run of the application wrote and that no table uses any more.
 
-        Unused files of other runs are never removed, since somebody may still be reading them.
-        Their paths are returned for the owner of the folder to act on.
+        Unused files of earlier runs are never removed, since somebody may still be reading them.
+        Their paths are returned for the owner of the folder to act on. Files that no warehouse
+        wrote are neither removed nor returned.
         """
-        if self._is_changing:
+        if _open_changes[self._place]:
             raise RuntimeError("space cannot be freed while a change is being written")
         tables = self._latest()["tables"].values()
         return self._data.free({path for table in tables for path in table["paths"]})
@@ -240,7 +287,7 @@ class Warehouse:
         return f"{self._versions}/{version:010d}.json"
 
     def _load(self, version_file: str) -> None:
-        self._description = json.loads("".join(self._files.lines(version_file)))
+        self._description = json.loads(self._files.read(version_file))
 
     def _latest(self) -> dict:
         while self._files.exists(newer := self._version_file(self._description["version"] + 1)):
@@ -252,5 +299,8 @@ class Warehouse:
         self._files.write(draft, json.dumps(description))
         self._files.rename(draft, self._version_file(description["version"]))
         self._description = description
-        for listener in list(self._listeners.values()):
-            listener()
+        announce(self.spark, self.folder)
+
+
+def _part_of(path: str) -> str:
+    return path.partition("/part=")[2].partition("/")[0]

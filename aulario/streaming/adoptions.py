@@ -13,13 +13,15 @@ from aulario.registry.lookups import by_edition, school_regions
 from aulario.reports.adoptions import filter_isbns
 from aulario.schemas import SCHOOL_IN_EDITION
 from aulario.sources.warehouse import Change, Warehouse
-from aulario.streaming.incremental import Totals, create_tables, summing_stream
+from aulario.streaming.incremental import KeyedTable, Totals, create_tables, summing_stream
 from aulario.streaming.sink import TableStream
 
 LISTED_BY_REGION = Totals(
     "listed_by_region", "edition int, region string, isbn string", ["listed_rows", "schools"]
 )
 
+_REGIONS = KeyedTable("regions", "school_code string, edition int", "region string")
+
 
 def adoption_file_loader(warehouse: Warehouse, files: DataFrame) -> TableStream:
     """Append each arriving adoption file to ``adoptions``, corrected, or to ``rejected_files``."""
@@ -39,12 +41,13 @@ def listed_adoption_counter(
     """Keep the rows and schools of each listed book current, per edition and region.
 
     The stream counts rows per school and book. The regional totals take on what each count has
-    grown by, and one more school for each count that was zero before.
+    grown by, and one more school for each count that was zero before. The registry is read once
+    for each start of the stream.
     """
     create_tables(warehouse, LISTED_BY_REGION)
     keys = [*SCHOOL_IN_EDITION, "isbn"]
     listed = filter_isbns(adoptions.withColumn("isbn", corrected_isbn(EDITIONS)), listed_books)
-    regions = by_edition(school_regions(schools))
+    regions_of = _REGIONS.stored_once(by_edition(school_regions(schools)))
 
     def apply(change: Change, counts: DataFrame, _number: int) -> None:
         is_new_school = (F.col("rows_before") == 0) & not_null("school_code")
@@ -52,7 +55,8 @@ def listed_adoption_counter(
             "listed_rows": F.col("rows") - F.col("rows_before"),
             "schools": is_new_school.cast("long"),
         }
-        LISTED_BY_REGION.add(change, lookup(counts, regions, SCHOOL_IN_EDITION).withColumns(growth))
+        placed = lookup(counts, regions_of(counts), SCHOOL_IN_EDITION)
+        LISTED_BY_REGION.add(change, placed.withColumns(growth))
 
     rows = listed.select(*keys, F.lit(1).alias("rows"))
     return summing_stream("listed_adoptions", rows, keys, warehouse, apply)

@@ -13,6 +13,7 @@ from aulario.enrolment.anomalies import (
 )
 from aulario.functions.text import not_null
 from aulario.operators.joins import mark_matches
+from aulario.registry.lookups import filter_years
 from aulario.schemas import SCHOOL_IN_YEAR
 from aulario.sources.typed import typed_enrolment
 from aulario.sources.warehouse import Change, Warehouse
@@ -31,6 +32,8 @@ COVERAGE_BY_YEAR = Totals(
     "coverage_by_year", "school_year int", ["matched_rows", "unmatched_rows", "unmatched_schools"]
 )
 
+_COHORT = KeyedTable("cohort", "school_code string", "school_year int")
+
 
 def jump_alerter(
     warehouse: Warehouse, enrolment: DataFrame, schools: DataFrame, rule: JumpRule = DEFAULT_RULE
@@ -42,11 +45,14 @@ def jump_alerter(
     alerts of those that no longer jump are withdrawn.
     """
     create_tables(warehouse, OBSERVATIONS, JUMP_ALERTS)
+    by_school = filter_years(schools, rule.cohort_years).groupBy("school_code")
+    cohort_of = _COHORT.stored_once(by_school.agg(F.min("school_year").alias("school_year")))
 
     def apply(change: Change, changed: DataFrame, number: int) -> None:
-        stored = OBSERVATIONS.upsert(change, in_cohort(changed, schools, rule), number)
+        stored = OBSERVATIONS.upsert(change, in_cohort(changed, cohort_of(changed), rule), number)
+        touched = stored.select("school_code")
         verdicts = (
-            link_neighbours(OBSERVATIONS.read(change, among=stored.select("school_code")))
+            link_neighbours(OBSERVATIONS.read(change, among=touched))
             .groupBy("school_code")
             .agg(
                 F.sum("copies").alias("observations"),
@@ -55,7 +61,7 @@ def jump_alerter(
             )
         )
         updates = (
-            mark_matches(verdicts, JUMP_ALERTS.read(change), ["school_code"], "alerted")
+            mark_matches(verdicts, JUMP_ALERTS.read(change, touched), ["school_code"], "alerted")
             .withColumn("withdrawn", F.col("jumps") == 0)
             .where(F.col("alerted") | ~F.col("withdrawn"))
         )

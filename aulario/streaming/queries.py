@@ -39,7 +39,8 @@ def stream_latest_reissue(
     reissues.latest_reissue_tracker(
         warehouse, data.stream("adoption_reissues"), data.listed_books()
     ).catch_up()
-    return reissues.LATEST_REISSUES.read(warehouse).drop("issued_at")
+    latest = reissues.LATEST_REISSUES.read(warehouse)
+    return latest.select("edition", "school_code", "reissue_id", "books", "has_listed")
 
 
 def stream_reissue_activity(

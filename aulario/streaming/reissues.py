@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aulario.editions import EDITIONS
 from aulario.functions.corrections import corrected_isbn
+from aulario.functions.parsing import utc_day
 from aulario.functions.text import filled, not_null
 from aulario.maintenance.reissues import LIST_VERSION
 from aulario.operators.ranking import greatest_per_key
@@ -18,7 +19,7 @@ from aulario.streaming.sink import TableStream
 
 LATEST_REISSUES = KeyedTable(
     "latest_reissues",
-    "edition int, school_code string",
+    "school_code string, edition int",
     "issued_at timestamp, reissue_id bigint, books bigint, has_listed boolean",
 )
 REISSUE_ACTIVITY = Totals(
@@ -87,10 +88,9 @@ def reissue_activity_monitor(
         lists, deliveries, punctual = (
             F.col("fact").eqNullSafe(fact).cast("long") for fact in ("list", "delivery", "on time")
         )
-        utc_days = F.floor(F.unix_seconds("issued_at") / timedelta(days=1).total_seconds())
         additions = new_facts.select(
             "edition",
-            F.date_from_unix_date(utc_days.cast("int")).alias("issue_day"),
+            utc_day("issued_at").alias("issue_day"),
             lists.alias("lists"),
             deliveries.alias("deliveries"),
             (lists - punctual).alias("late_lists"),

@@ -61,3 +61,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     for half in (0, 1):
         land(folder, **{name: rows[half::2] for name, rows in tables.items()})
     return str(folder)
+
+
+@pytest.fixture
+def new_run(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
+    """Makes the library forget which files it wrote, as a new application would not know."""
+    return lambda: monkeypatch.setattr("aulario.sources.filesystem._made", set())

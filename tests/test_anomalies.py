@@ -7,6 +7,7 @@ from aulario.enrolment import anomalies, queries
 from aulario.enrolment.anomalies import JumpRule
 from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import Warehouse
+from tests.comparing import assert_same_rows
 from tests.made_up import land, records
 
 YEARS = (202021, 202122, 202223)
@@ -94,3 +95,10 @@ def test_flagging_again_writes_nothing(spark, data, tmp_path):
     version = warehouse.version
     anomalies.store_flags(warehouse, data.schools())
     assert warehouse.version == version
+
+
+@pytest.mark.parametrize("job", [queries.flag_anomalies, queries.flag_years])
+def test_a_second_run_of_the_job_gives_the_same_rows_and_no_version(spark, data, tmp_path, job):
+    first = job(spark, data.path, tmp_path).collect()
+    assert_same_rows(job(spark, data.path, tmp_path).collect(), first)
+    assert Warehouse(spark, tmp_path).version == 2

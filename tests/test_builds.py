@@ -5,17 +5,21 @@ import random
 import pytest
 
 from aulario.editions import EDITION_2024, EDITION_2025
+from aulario.enrolment import queries as enrolment
 from aulario.enrolment.anomalies import JumpRule
 from aulario.maintenance.cleaning import prune_stored_subjects
+from aulario.maintenance.reissues import merge_reissues
 from aulario.plans.builds import BuildOptions, build_edition, load_report, table_contents
 from aulario.plans.imports import import_deliveries, rows_per_source
 from aulario.reports import queries as reports
 from aulario.reports.italian_names import register_italian_views
+from aulario.reports.views import serve_warehouse, view_totals
 from aulario.schemas import ADOPTION_HEADERS
 from aulario.sources.deliveries import (
     CsvOptions,
     DeliveryError,
     MalformedFileError,
+    MissingFilesError,
     find_deliveries,
     read_deliveries,
 )
@@ -23,10 +27,14 @@ from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import TableExistsError, Warehouse
 from tests.comparing import assert_same_rows
 from tests.made_up import (
+    RIGHT_ISBN,
     WRONG_ISBN,
     adoption_fields,
     adoption_file,
     csv_text,
+    frame,
+    land,
+    records,
     write_delivery,
     write_files,
 )
@@ -166,6 +174,8 @@ def test_short_records_keep_their_width_throughout_a_large_file(spark, tmp_path,
         (["ALTNORD.csv", "ALTNORD.csv.gz"], "twice"),
         (["adoptions/north/part.csv"], "source_file="),
         (["enrolment/no year.csv"], "school_year="),
+        (["ALTNORD.csv", "LAZIO.CSV"], "LAZIO.CSV"),
+        (["ALTNORD.csv.zip"], "ALTNORD.csv.zip"),
     ],
 )
 def test_an_unclear_input_folder_is_refused(spark, tmp_path, names, complaint):
@@ -174,6 +184,43 @@ def test_an_unclear_input_folder_is_refused(spark, tmp_path, names, complaint):
         find_deliveries(spark, tmp_path)
 
 
+def test_published_names_are_known_in_any_case(spark, tmp_path):
+    names = ["ALTLAZIO.csv", "ALTUMBRIA.CSV", "altmolise.csv"]
+    write_files(tmp_path, dict.fromkeys(names, adoption_file()))
+    assert [file.source_file for file in find_deliveries(spark, tmp_path)] == names
+
+
+def test_a_build_waits_for_its_expected_files_and_loads_no_others(spark, input_dir, tmp_path):
+    options = BuildOptions(expected_files=["ALTNORD.csv", "ALTOVEST.csv", "ALTEST.csv"])
+    with pytest.raises(MissingFilesError, match="ALTEST.csv, ALTOVEST.csv"):
+        build_edition(spark, EDITION_2025, input_dir, tmp_path / "out", options)
+    assert Warehouse(spark, tmp_path / "out").tables == []
+
+    write_files(input_dir, {"ALTEST.csv": "", "ALTOVEST.csv": adoption_file()})
+    with pytest.warns(UserWarning, match="ALTVUOTO.csv"):
+        built = build_edition(spark, EDITION_2025, input_dir, tmp_path / "out", options)
+    loaded = dict(load_report(built).select("source_file", "rows_loaded").collect())
+    assert loaded == {"ALTNORD.csv": 3, "ALTOVEST.csv": 0, "ALTEST.csv": 0}
+
+
+def test_later_jobs_keep_a_built_edition_whole_and_its_views_current(spark, input_dir, tmp_path):
+    folder = tmp_path / "out"
+    build_edition(spark, EDITION_2024, input_dir, folder, BuildOptions(load_enrolment=True))
+    reader = spark.newSession()
+    serve_warehouse(Warehouse(reader, folder), EDITION_2024.year)
+    assert enrolment.flag_anomalies(spark, land(tmp_path / "data"), folder).count() == 3
+
+    lists = records("edition school_code grade isbn", (202425, "P1", "02", WRONG_ISBN))
+    lists += records("edition school_code", (202526, "P2"))
+    for _ in range(2):
+        merge_reissues(Warehouse(spark, folder), frame(spark, "adoption_reissues", lists))
+    assert Warehouse(spark, folder).version == 2
+    merged = spark.sql("SELECT grade, isbn FROM adoptions WHERE school_code = 'P1'")
+    assert merged.collect() == [(2, RIGHT_ISBN)]
+    totals = {row.view_name: row.total for row in view_totals(reader).collect()}
+    assert (totals["listed_adoptions"], totals["enrolment_summary"], len(totals)) == (2, 87, 6)
+
+
 def test_a_line_break_fails_a_build_that_was_promised_none(spark, tmp_path):
     write_files(tmp_path, {"ALTNORD.csv": adoption_file(adoption_fields(recommended="a\nb"))})
     options = BuildOptions(csv=CsvOptions(multiline=False))
@@ -194,9 +241,11 @@ def test_a_plain_file_without_line_breaks_is_split(spark, tmp_path, set_conf):
 def test_imported_files_feed_the_analyses_and_are_imported_once(spark, input_dir, tmp_path):
     data_dir = str(tmp_path / "data")
     import_deliveries(spark, EDITION_2024, input_dir, data_dir)
+    reports.query_report_views(spark, data_dir)
     known_name = "enrolment/school_year=202223/before.csv"
     write_files(input_dir, {known_name: "CODICESCUOLA,NUMEROSTUDENTI,STUDENTIIRC\nP1,9,8\n"})
     import_deliveries(spark, EDITION_2024, input_dir, data_dir)
+    assert spark.table("enrolment_summary").count() == 4
     report = reports.listed_adoptions(spark, data_dir)
     assert report.select("classes", "school_code").collect() == [(2, "P1"), (1, "P2")]
     files = rows_per_source(DataFolder(spark, data_dir)).collect()

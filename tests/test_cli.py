@@ -22,16 +22,19 @@ def test_build_then_query(capsys, tmp_path):
     statement = "SELECT sum(opt_out) AS pupils FROM enrolment_summary"
     run(capsys, "sql", warehouse, statement, "--save", tmp_path / "csv", "--format", "csv")
     assert [file.read_text() for file in tmp_path.glob("csv/*.csv")] == ["pupils\n87\n"]
+    assert "registry_coverage" in run(capsys, "publish", warehouse, tmp_path / "published")
     with pytest.raises(SystemExit, match="already exists"):
         run(capsys, "build", 202425, input_dir, warehouse)
 
 
-def test_load_then_compact(capsys, tmp_path):
+def test_load_then_compact(capsys, tmp_path, new_run):
     sound = adoption_file(adoption_fields())
     write_files(tmp_path / "in", {"a.csv": sound, "b.csv.gz": sound, "too narrow.csv": "x,y\n"})
     shown = run(capsys, "load", "adoptions", tmp_path / "in", tmp_path / "out", "--edition", 202425)
     assert "too narrow.csv" in shown and "bad_width" in shown
+    new_run()
     assert "part=adoptions" in run(capsys, "compact", tmp_path / "out", "adoptions")
+    assert "part=adoptions" in run(capsys, "unused", tmp_path / "out")
     assert "b.csv.gz" in run(capsys, "sql", tmp_path / "out", "SELECT file_name FROM adoptions")
 
 
@@ -53,6 +56,7 @@ def test_the_guide_describes_exactly_the_jobs_that_exist():
         (["build", 202425, "missing", "unused"], "no input folder"),
         (["sql", "missing", "SELECT 1"], "no tables"),
         (["compact", "missing", "adoptions"], "no table"),
+        (["publish", "missing", "unused"], "no built edition"),
         (["load", "registry", "missing", "unused"], "--kind"),
         (["run", "find_jumps", "missing", "--output", "unused"], "stores no tables"),
     ],

@@ -1,56 +1,98 @@
-"""A large file with quoted line breaks is read exactly by many tasks. The files are made up."""
+"""One text gives the same rows at any size and in any form. The files are made up."""
 
 import csv
+import io
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from aulario.sources.deliveries import CsvOptions, find_deliveries, read_deliveries
-from aulario.sources.large_csv import read_records
+from aulario.sources.deliveries import (
+    CsvOptions,
+    MalformedFileError,
+    find_deliveries,
+    malformed_files_reported,
+    read_deliveries,
+)
 from tests.comparing import assert_same_rows
 from tests.made_up import csv_text, write_files
 
 HEADER = [f"COLUMN {number}" for number in range(16)]
+RECORD = "S" + ",v" * 15
 
 
-@pytest.fixture(autouse=True)
-def tiny_blocks(set_conf):
-    """Blocks so small that many records, and some single fields, lie across their borders."""
-    set_conf({"spark.sql.files.maxPartitionBytes": "700"})
+@pytest.fixture(params=["held whole", "cut up"])
+def any_size(request, set_conf):
+    """Either no file counts as large, or all do and many records lie across the borders of blocks."""
+    if request.param == "held whole":
+        return CsvOptions()
+    set_conf({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"})
+    return CsvOptions(large_file_bytes=1)
 
 
-def read(spark, folder):
-    options = CsvOptions(large_file_bytes=1)
+def read(spark, folder, options):
     return read_deliveries(spark, find_deliveries(spark, folder), options)["adoptions"]
 
 
-def test_records_are_joined_up_across_blocks(spark, tmp_path):
-    draw = random.Random(7)
-    odd = ["", " ", 'a "b", c', "\\", "one\ntwo", "\n", 'x\n\n"y",\nz', "long\n" * 200]
-    weights = [150, 30, 5, 5, 5, 3, 2, 2, 0.3]
-    rows = [[f"S{n}", *draw.choices(["v", *odd], weights, k=15)] for n in range(150)]
-    rows = [row[: draw.choice([16] * 9 + [1, 9])] for row in rows] + [HEADER]
-    lines = [HEADER, *(line for row in rows for line in [row] + [[]] * (draw.random() < 0.1))]
-    quoted = csv_text(lines, lineterminator="\r\n", quoting=csv.QUOTE_ALL)
-    files = {"ALT A.csv": f"\n{csv_text(lines)}", "ALTB.csv": f"\N{BYTE ORDER MARK}{quoted[:-2]}"}
-    write_files(tmp_path, files)
+def random_records(seed):
+    """Records with odd fields, each with its own quoting and line ending."""
+    draw = random.Random(seed)
+    odd = ["", " ", 'a "b", c', "\\", "one\ntwo", "\n", "a\r\nb", 'x\n\n"y",\nz', "long\n" * 1000]
+    weights = [150, 30, 5, 5, 5, 3, 2, 2, 2, 0.2]
+    rows = [[f"S{n}", *draw.choices(["v", *odd], weights, k=15)] for n in range(60)]
+    rows = [row[: draw.choice([16] * 8 + [0, 1, 9])] for row in rows] + [HEADER]
+    return [
+        csv_text([row], lineterminator="\r\n", quoting=draw.choice([0, csv.QUOTE_ALL]))[:-2]
+        + draw.choice(["\n", "\r\n"])
+        for row in rows
+    ]
+
 
-    records = read(spark, tmp_path)
-    expected = [(name, *(row + [None] * 16)[:16]) for name in files for row in rows]
-    assert_same_rows(records.collect(), expected)
-    assert records.select(F.spark_partition_id()).distinct().count() > 10
+def test_rows_depend_on_the_text_alone(spark, tmp_path, any_size):
+    header = ",".join(HEADER)
+    texts = {
+        "crlf then lf": (f"{header}\r\n", [f"{RECORD}\n"] * 1000),
+        "lf then crlf": (f"{header}\n", [f"{RECORD}\r\n"] * 4),
+        "no last break": (f"{header}\r\n", [f"{RECORD}\r\n", f'{RECORD[:-1]}"a\r\nb"']),
+        "stray quotes": (f"\n{header}\n", ['5" disk\n', '"a\nb",7" disk\n', 'x"\n']),
+        "record in a field": (f"{header}\n", [f'"a\n{RECORD}\nb"\n', f'"c\n{RECORD[:-1]}"d"\n']),
+        "carriage returns": (f"{header}\r", ["a\r", '"b\nc"\r', f"{RECORD}\r"]),
+        "marked": ("\N{BYTE ORDER MARK}" + csv_text([HEADER], quoting=1), random_records(1)),
+        "random": (f"{header}\n", random_records(2)),
+    }
+    files, expected = {}, []
+    for name, (first, rest) in texts.items():
+        whole, half = first + "".join(rest), len(rest) // 2
+        files |= {
+            f"adoptions/{name} plain": whole,
+            f"adoptions/{name} packed.gz": whole,
+            f"adoptions/source_file={name} in parts/1.csv": first + "".join(rest[:half]),
+            f"adoptions/source_file={name} in parts/2.csv.gz": first + "".join(rest[half:]),
+        }
+        rows = list(filter(None, csv.reader(io.StringIO("".join(rest), newline=""))))
+        for form in ("plain", "packed", "in parts"):
+            expected += [(f"{name} {form}", *(row + [None] * 16)[:16]) for row in rows]
+    write_files(tmp_path, files)
+    assert_same_rows(read(spark, tmp_path, any_size).collect(), expected)
 
 
 @pytest.mark.parametrize(
-    ("text", "first_values"),
-    [
-        ('"starts\n' + "," * 15 + '\nends"\n', ["starts\n" + "," * 15 + "\nends"]),
-        ('5" disk\n7" disk\n', ['5" disk', '7" disk']),
-    ],
-    ids=["a record inside a field", "stray quotes"],
+    ("record", "complaint"), [("ATTIVITÀ", "not UTF-8"), ('S,"open\nS,v', "never closes")]
 )
-def test_a_file_that_lines_cannot_explain_is_read_whole(spark, tmp_path, text, first_values):
-    write_files(tmp_path, {"ALTA.csv": csv_text([HEADER]) + text})
-    assert read_records(spark, [str(tmp_path)], HEADER) is None
-    assert [row.school_code for row in read(spark, tmp_path).collect()] == first_values
+def test_a_garbled_file_is_named(spark, tmp_path, any_size, record, complaint):
+    (tmp_path / "ALTA.csv").write_text(f"{csv_text([HEADER])}{RECORD}\n{record}\n", "latin-1")
+    with pytest.raises(MalformedFileError, match=f"ALTA.csv.*{complaint}"), malformed_files_reported():
+        read(spark, tmp_path, any_size).collect()
+
+
+def test_large_latin_files_and_parts_keep_their_tasks_despite_a_stray_quote(
+    spark, tmp_path, set_conf
+):
+    set_conf({"spark.sql.files.maxPartitionBytes": "4000"})
+    text = csv_text([HEADER]) + f"CITTÀ{RECORD[1:]}\n" * 400
+    (tmp_path / "adoptions/source_file=parts").mkdir(parents=True)
+    for name, more in [("clean", ""), ("stray", 'CITTÀ,5" disk\n'), ("source_file=parts/1", "")]:
+        (tmp_path / "adoptions" / name).write_text(text + more, "latin-1")
+    rows = read(spark, tmp_path, CsvOptions("ISO-8859-1")).withColumn("task", F.spark_partition_id())
+    tasks = rows.groupBy("source_file", "school_code").agg(F.count_distinct("task") >= 4).collect()
+    assert_same_rows(tasks, [(name, "CITTÀ", True) for name in ("clean", "stray", "parts")])

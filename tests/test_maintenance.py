@@ -1,6 +1,7 @@
 """What the jobs that change stored tables leave behind, and that repeating them is harmless."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from aulario.enrolment import revisions
 from aulario.enrolment import sql as enrolment_sql
 from aulario.maintenance import quality, queries, reissues
+from aulario.maintenance.upkeep import keep_up
 from aulario.plans import resumable
+from aulario.registry.queries import upsert_school_directory
 from aulario.sources.tables import DataFolder
-from aulario.sources.warehouse import Warehouse
+from aulario.sources.warehouse import Change, Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import START, frame, records
+from tests.made_up import LISTED, START, WRONG_ISBN, frame, records
 
 
 @pytest.mark.parametrize(
@@ -33,6 +36,27 @@ def test_a_second_run_writes_nothing(spark, awkward_dir, tmp_path, job):
         assert Warehouse(spark, tmp_path).version == 2
 
 
+def test_the_directory_takes_each_edition_once(spark, awkward_dir, tmp_path):
+    first = upsert_school_directory(spark, awkward_dir, tmp_path).collect()
+    assert_same_rows(upsert_school_directory(spark, awkward_dir, tmp_path).collect(), first)
+    assert Warehouse(spark, tmp_path).version == 2
+
+
+def test_upkeep_repeats_harmlessly_and_lists_what_an_earlier_run_left(spark, tmp_path, new_run):
+    columns = "school_code isbn subject"
+    stored = records(columns, ("A", "1", None), ("B", "2", None), ("C", "3", "STORIA"))
+    Warehouse(spark, tmp_path).save("adoptions", frame(spark, "adoptions", stored).coalesce(1))
+    new_run()
+    lists = records(columns, ("A", WRONG_ISBN, None), ("B", "4", "STORIA"))
+    older = records("school_code issued_at", ("B", START - timedelta(days=1)))
+    books = frame(spark, "listed_books", LISTED)
+    for arrived, before in [(lists, 3), (lists[:1] + older, 1)]:
+        counts = keep_up(spark, tmp_path, frame(spark, "adoption_reissues", arrived), books)
+        assert_same_rows(counts.collect(), [(202425, before, 1, 1, 4), (202526, 0, 0, 0, 0)])
+    (left,) = Warehouse(spark, tmp_path).free_space()
+    assert pq.read_table(Path(left)).num_rows == 3
+
+
 def test_pruning_frees_the_space_of_deleted_rows(spark, awkward_dir, tmp_path):
     surviving = queries.prune_subjects(spark, awkward_dir, tmp_path).count()
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == surviving
@@ -96,16 +120,23 @@ def test_enrolment_files_may_be_upserted_in_any_order_and_again(spark, awkward_d
     assert_matches_sql(current, enrolment_sql.CURRENT_ENROLMENT, awkward_dir)
 
 
-def test_a_load_that_dies_inside_a_file_resumes_with_that_file(spark, tmp_path):
-    rows = [(name, title) for name in "abc" for title in ("T1", "T1", "T2")]
+def test_a_load_resumes_wherever_it_dies_and_reads_the_rows_once(spark, tmp_path, monkeypatch):
+    rows = [(name, title) for name in "abcdef" for title in ("T1", "T1", "T2")]
     adoptions = frame(spark, "adoptions", records("source_file title", *rows))
     adoptions = Warehouse(spark).save("adoptions", adoptions)
     fails = (F.col("source_file") == "c") & (F.col("title") == "T2")
     doomed = adoptions.withColumn("price", F.when(fails, F.raise_error("lost")).cast("string"))
 
+    resumable.load_missing_files(Warehouse(spark, tmp_path), adoptions, stop_after=2)
     with pytest.raises(PySparkException):
-        resumable.load_missing_files(Warehouse(spark, tmp_path), doomed, files_per_batch=2)
+        resumable.load_missing_files(Warehouse(spark, tmp_path), doomed)
     restarted = Warehouse(spark, tmp_path)
     assert restarted.read("adoptions").count() == 6
-    assert [resumable.load_missing_files(restarted, adoptions) for _ in range(2)] == [1, 0]
+
+    staged, stage, version = [], Change.stage, restarted.version
+    monkeypatch.setattr(
+        Change, "stage", lambda *given, **named: staged.append(given[1]) or stage(*given, **named)
+    )
+    loads = [resumable.load_missing_files(restarted, adoptions, files_per_batch=1) for _ in range(2)]
+    assert loads == [4, 0] and staged.count("adoptions") == 1 < restarted.version - version
     assert_same_rows(restarted.read("adoptions").select("source_file", "title").collect(), rows)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aulario.models import adoption, forecast, outliers, queries, subjects
+from aulario.models import adoption, forecast, outliers, queries, sql, subjects
 from aulario.models.folds import fold_of
 from aulario.sources.tables import DataFolder
 from aulario.sources.typed import typed_enrolment
@@ -23,6 +23,8 @@ def area_under_curve(scores, outcomes):
 
 def test_adoption_is_predicted_at_least_as_well_as_by_last_year(spark, sample_dir):
     schools = queries.predict_listed_adoption(spark, sample_dir).toPandas()
+    outcomes = schools.drop(columns="probability").itertuples(index=False)
+    assert_same_rows(outcomes, connect(sample_dir).sql(sql.ADOPTION_OUTCOMES).fetchall())
     adopted = schools.adopted.to_numpy()
     assert schools.school_code.is_unique and schools.probability.between(0, 1).all()
     assert (
@@ -54,6 +56,8 @@ def test_a_school_is_scored_without_its_own_outcome(spark, awkward_dir):
 def test_the_forecast_beats_the_last_share_without_seeing_its_year(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     shares = queries.forecast_irc_share(spark, sample_dir).toPandas().set_index("school_code")
+    known = shares[["last_share", "actual_share"]].itertuples()
+    assert_same_rows(known, connect(sample_dir).sql(sql.LAST_AND_ACTUAL_SHARES).fetchall())
     errors = shares[["predicted_share", "last_share"]].sub(shares.actual_share, axis=0)
     model_error, baseline_error = np.sqrt((errors**2).mean())
     assert model_error < 0.9 * baseline_error

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from aulario.plans import queries
 from aulario.plans.file_loads import REJECTED_FILES, load_files
 from aulario.schemas import ADOPTION_FIELDS, REGISTRY_HEADERS
-from aulario.sources.archives import unpack_archives
+from aulario.sources.archives import unpack_archives, verify_archives
 from aulario.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 from tests.made_up import adoption_fields, adoption_file, csv_text, frame, records
@@ -155,3 +155,35 @@ def test_archives_load_as_the_standard_library_reads_them(spark, sample_dir, awk
         expected = [row for archive in archives for row in read_archive(**archive)]
         assert expected
         assert_same_rows(queries.load_gzip_archives(spark, data_dir).collect(), expected)
+
+
+def test_a_rejected_file_is_listed_once_until_it_is_mended(spark):
+    warehouse, sound = Warehouse(spark), adoption_file(adoption_fields())
+    for bodies, rejected in [
+        ({"a": "x,y", "b": ""}, [("a", "bad_width"), ("b", "empty")]),
+        ({"a": ""}, [("a", "empty"), ("b", "empty")]),
+        ({"a": sound}, [("b", "empty")]),
+    ]:
+        files = frame(spark, "csv_files", records("file_name body", *bodies.items()))
+        loaded = load_files(warehouse, files, "adoptions")
+        assert_same_rows(warehouse.read(REJECTED_FILES).drop("dataset").collect(), rejected)
+    assert loaded.count() == 1
+
+
+def test_text_gets_the_same_verdict_packed_or_plain(spark):
+    contents = {
+        b"": ("ok", 0, 0, None),
+        "\N{BYTE ORDER MARK}\N{REPLACEMENT CHARACTER}\n".encode(): ("ok", 7, 0, None),
+        b'head\r\n\n"ATTIVIT\xc0\nok"\n\xed\xa0\x80\n\xc3': ("bad_text", 26, 3, 3),
+    }
+    files, expected = [], []
+    for number, (content, verdict) in enumerate(contents.items()):
+        members = gzip.compress(content[:2]) + gzip.compress(content[2:])
+        files += [(f"{number}.csv", content), (f"{number}.csv.gz", members)]
+        expected += [(name, 202425, *verdict) for name, _ in files[-2:]]
+    whole = gzip.compress(b"text")
+    for number, damaged in enumerate([b"", b"plain", whole[:-3], whole[:-8] + bytes(8)]):
+        files.append((f"damaged {number}.gz", damaged))
+        expected.append((files[-1][0], 202425, "bad_archive", None, None, None))
+    archives = frame(spark, "gzip_archives", records("file_name payload", *files))
+    assert_same_rows(verify_archives(archives).collect(), expected)

@@ -28,6 +28,8 @@ STATEMENTS = {
     plans.files_to_listed_report: plans_sql.LISTED_REPORT_FROM_FILES,
     plans.resume_stopped_build: plans_sql.TYPED_ADOPTIONS_2025,
     plans.rows_per_source: plans_sql.ROWS_PER_SOURCE,
+    plans.profile_source_columns: plans_sql.COLUMN_PROFILES,
+    plans.build_when_complete: plans_sql.BUILD_ATTEMPTS,
     reports.listed_adoptions: reports_sql.LISTED_ADOPTIONS,
     reports.listed_adoptions_2025: reports_sql.LISTED_ADOPTIONS_2025,
     reports.listed_adoptions_with_parent: reports_sql.LISTED_ADOPTIONS_WITH_PARENT,
@@ -35,6 +37,7 @@ STATEMENTS = {
     reports.primary_adoptions: reports_sql.PRIMARY_ADOPTIONS,
     reports.classes_per_school: reports_sql.CLASSES_PER_SCHOOL,
     reports.query_report_views: reports_sql.REPORT_VIEW_TOTALS,
+    reports.publish_edition: reports_sql.PUBLISHED_OBJECTS,
     reports.export_regional_reports: reports_sql.REGIONAL_EXPORT_TOTALS,
     reports.listed_share_by_school: reports_sql.LISTED_SHARE_BY_SCHOOL,
     reports.listed_uptake_by_territory: reports_sql.LISTED_UPTAKE_BY_TERRITORY,
@@ -79,6 +82,7 @@ STATEMENTS = {
     maintenance.merge_reissued_lists: maintenance_sql.MERGED_ADOPTIONS,
     maintenance.refresh_listed_counts: maintenance_sql.LISTED_COUNT_CHANGES,
     maintenance.current_listed_classes: maintenance_sql.CURRENT_LISTED_CLASSES,
+    maintenance.listed_counts_as_known: maintenance_sql.LISTED_COUNTS_BY_DAY,
     books.book_catalogue: books_sql.BOOK_CATALOGUE,
     books.suggest_isbn_corrections: books_sql.SUGGESTED_ISBN_CORRECTIONS,
     books.book_families: books_sql.BOOK_FAMILIES,
@@ -107,6 +111,8 @@ CORE_QUERIES = [
     reports.primary_adoptions,
     enrolment.enrolment_summary,
     enrolment.flag_anomalies,
+    plans.build_when_complete,
+    maintenance.listed_counts_as_known,
     books.frequent_book_sets,
     streaming.stream_listed_adoptions,
 ]

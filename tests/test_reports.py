@@ -1,7 +1,10 @@
 """The adoption and enrolment reports on a few schools that can be worked out by hand."""
 
 import csv
+import json
+import shutil
 
+import duckdb
 import pytest
 
 from aulario.enrolment import queries as enrolment
@@ -140,3 +143,15 @@ def test_views_show_the_rows_that_their_tables_hold_now(spark, tmp_path):
     land(tmp_path, adoptions=[adoption])
     spark.sql("REFRESH TABLE adoptions")
     assert spark.sql("SELECT classes FROM listed_adoptions_with_parent").collect() == [(2,)]
+
+
+def test_a_copy_of_a_publication_opens_without_the_library(spark, data_dir, tmp_path):
+    reports.publish_edition(spark, data_dir, tmp_path / "published")
+    described = reports.publish_edition(spark, data_dir, tmp_path / "published")
+    copy = shutil.copytree(tmp_path / "published/current", tmp_path / "copy")
+    opened = {
+        entry["name"]: duckdb.read_parquet(f"{copy}/{entry['files']}").shape
+        for entry in json.loads((copy / "catalog.json").read_text())["objects"]
+    }
+    rows = described.collect()
+    assert opened == {row.object_name: (row.row_count, row.column_count) for row in rows}

@@ -5,14 +5,15 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from aulario.sources.tables import DataFolder, literal_table
 from aulario.sources.warehouse import Warehouse
-from aulario.streaming import enrolment, incremental, queries, sql
+from aulario.streaming import adoptions, enrolment, incremental, queries, sql
 from aulario.streaming.sink import TableStream
 from tests.awkward import AwkwardTables
 from tests.comparing import assert_matches_sql
-from tests.made_up import START, land, records
+from tests.made_up import RIGHT_ISBN, START, land, records
 
 STREAMS = [
     (queries.stream_adoption_files, sql.CORRECTED_LOADED_ADOPTIONS, ["csv_files"]),
@@ -107,7 +108,8 @@ def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, tmp_path):
         queries.stream_reissue_activity(spark, land(tmp_path), warehouse.folder)
 
 
-def test_a_keyed_table_stays_right_through_compactions(spark, monkeypatch):
+def test_a_keyed_table_stays_right_through_compactions(spark, monkeypatch, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "1"})
     monkeypatch.setattr(incremental, "BATCHES_BETWEEN_COMPACTIONS", 2)
     warehouse, table = Warehouse(spark), incremental.KeyedTable("t", "key string", "value int")
     incremental.create_tables(warehouse, table)
@@ -123,3 +125,37 @@ def test_a_keyed_table_stays_right_through_compactions(spark, monkeypatch):
             table.upsert(change, batch, number)
     assert dict(table.read(warehouse).collect()) == {"a": 1, None: None, "c": 3}
     assert len(warehouse.paths("t")) == 2
+
+
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    warehouse, table = Warehouse(spark), incremental.KeyedTable("t", "id bigint", "value int")
+    incremental.create_tables(warehouse, table)
+    paths = []
+    for number, keys in enumerate([100, 1, 1]):
+        with warehouse.change() as change:
+            table.upsert(change, spark.range(keys).withColumn("value", F.lit(number)), number)
+        paths.append(set(warehouse.paths("t")))
+    assert len(paths[0]) == 8 and len(paths[0] - paths[-1]) == 1
+    one = table.read(warehouse, among=spark.range(1))
+    assert one.collect() == [(0, 2)] and len(one.inputFiles()) == 2
+    assert table.read(warehouse).count() == 100
+
+
+@pytest.mark.parametrize(
+    ("start", "arriving"),
+    [(adoptions.listed_adoption_counter, "adoptions"), (enrolment.jump_alerter, "enrolment")],
+    ids=["regions", "cohort"],
+)
+def test_a_running_stream_reads_the_registry_once(spark, tmp_path, start, arriving):
+    row = {"school_code": "S", "school_year": 202122, "isbn": RIGHT_ISBN}
+    rows = [row | {"students": "9", "irc_students": "8"}]
+    tables = {"school_registry": rows, "listed_books": rows, arriving: rows}
+    data, warehouse = DataFolder(spark, land(tmp_path, **tables)), Warehouse(spark)
+    books = [data.listed_books()] if arriving == "adoptions" else []
+    stream = start(warehouse, data.stream(arriving), data.schools(), *books)
+    stream.catch_up()
+    (tmp_path / "school_registry.parquet/part-0.parquet").write_text("can no longer be read")
+    land(tmp_path, **{arriving: rows})
+    stream.catch_up()
+    assert warehouse.properties[f"last batch of {stream.name}"] == 1

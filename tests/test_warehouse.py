@@ -74,8 +74,9 @@ def test_only_the_files_with_a_key_are_rewritten(spark, warehouse):
     assert ids(warehouse.read("numbers")) == [1, 2, 3, 4, 9, 9]
 
 
-def test_files_of_an_earlier_run_are_reported_and_left(spark, warehouse):
+def test_files_of_an_earlier_run_are_reported_and_left(spark, warehouse, new_run):
     (earlier,) = warehouse.paths("numbers")
+    new_run()
     later_run = Warehouse(spark, warehouse.folder)
     later_run.save("numbers", spark.range(1))
     (own,) = later_run.paths("numbers")
@@ -84,6 +85,16 @@ def test_files_of_an_earlier_run_are_reported_and_left(spark, warehouse):
     assert Path(earlier).exists() and not Path(own).exists()
 
 
+def test_any_object_frees_what_this_run_wrote_and_foreign_files_survive(spark, warehouse):
+    foreign = [Path(warehouse.folder, "data/notes.txt"), Path(*warehouse.paths("numbers"), "mine")]
+    for file in foreign:
+        file.write_text("not written by the warehouse")
+    Warehouse(spark, warehouse.folder).save("numbers", warehouse.read("numbers").where("id < 2"))
+    assert Warehouse(spark, f"file:{warehouse.folder}/").free_space() == []
+    assert ids(warehouse.read_all_files("numbers")) == [0, 1]
+    assert all(file.exists() for file in foreign)
+
+
 def test_nothing_but_its_own_paths_can_be_removed(spark, tmp_path):
     files = FileSystem(spark, str(tmp_path))
     for path in (str(tmp_path), f"{files.new_path(str(tmp_path))}/.."):
@@ -91,17 +102,19 @@ def test_nothing_but_its_own_paths_can_be_removed(spark, tmp_path):
             files.remove(path)
 
 
-def test_space_is_not_freed_under_an_open_change(warehouse):
-    with pytest.raises(RuntimeError), warehouse.change():
-        warehouse.free_space()
+def test_space_is_not_freed_under_an_open_change(spark, warehouse):
+    for freeing in (warehouse, Warehouse(spark, warehouse.folder)):
+        with pytest.raises(RuntimeError), warehouse.change():
+            freeing.free_space()
 
 
 def test_compaction_packs_each_group_once(spark):
     rows = [(edition, value) for edition in (1, 2, None) for value in ("a", "a", "", None)]
     warehouse = Warehouse(spark)
     warehouse.save("t", literal_table(spark, rows, "edition int, value string").repartition(6))
-    compact_table(warehouse, "t", "edition")
+    compact_table(Warehouse(spark, warehouse.folder), "t", "edition")
     assert len(warehouse.read("t").inputFiles()) == 3
+    assert len(warehouse.read_all_files("t").inputFiles()) == 3
     assert_same_rows(warehouse.read("t").collect(), rows)
     version = warehouse.version
     compact_table(warehouse, "t", "edition")
