@@ -96,12 +96,13 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     if not repeated.isEmpty():
         once = _join_ids(kept, repeated, "left_semi").dropDuplicates(["doc_id"])
         kept = _join_ids(kept, repeated, "left_anti").unionByName(once)
-    return kept.select(*docs.columns)
+    return kept
 
 
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Filter by stored ids. If they are few enough to broadcast, no text is shuffled."""
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
+    side = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    return docs.join(side, docs["doc_id"] == side["doc_id"], how)
 
 
 def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -239,7 +240,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
         .mapInArrow(link, "source long, target long")
     )
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    components = materialize(connected_components(nodes, links))
+    components = connected_components(nodes, links)
     least = components.groupBy("component").agg(F.min("node").alias("merged"))
     return lookup(components, least, ["component"], "inner", salted=True).select(
         F.col("node").alias("class_id"), "merged"
