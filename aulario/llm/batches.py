@@ -51,6 +51,7 @@ def annotate(
                 results = kernel(*batch[part].flatten())
                 columns = [pa.array(result, field.type) for result, field in zip(results, fields)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+                pa.default_memory_pool().release_unused()
 
     arguments = [column.alias(f"_{place}") for place, column in enumerate(inputs or [text_of()])]
     # Were it known to be deterministic, a filter on its result would get a second evaluation.
