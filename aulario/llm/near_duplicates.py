@@ -112,25 +112,27 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
         keys = band_keys(shingles, likeness.bands, likeness.rows)[has_words]
         return [list_array(keys.ravel(), offsets_of(has_words * likeness.bands))]
 
+    size = F.greatest(F.octet_length("text"), F.lit(MIN_DOCUMENT_BYTES))
     described = docs.select("doc_id", text_of().alias("text")).select(
         "*",
         F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("digest"),
-        F.greatest(F.octet_length("text"), F.lit(MIN_DOCUMENT_BYTES)).alias("load"),
+        (size / likeness.block_bytes).alias("load"),
     )
     return annotate(
         described, lambda: keys_of, "keys array<long>", [F.col("text")], SKETCH_SLICE_BYTES
-    ).drop("text").withColumn("load", F.col("load") / likeness.block_bytes)
+    ).drop("text")
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """Each ``leader`` with its documents, their ``load`` in blocks, and its number of ``blocks``."""
+    """Each ``leader`` with its documents, their ``load`` in blocks, and how many ``blocks``."""
     entries = sketches.select("doc_id", F.explode("keys").alias("key"))
     leaders = (
         entries.groupBy("key")
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("count"))
         .where("count > 1")
     )
-    pairs = lookup(entries, leaders, ["key"], "inner").select("leader", "doc_id").distinct()
+    led = lookup(entries, leaders.drop("count"), ["key"], "inner", salted=True)
+    pairs = led.select("leader", "doc_id").distinct()
     members = materialize(lookup(pairs, sketches.select("doc_id", "load"), ["doc_id"], "inner"))
     sizes = members.groupBy("leader").agg(F.ceil(F.sum("load")).alias("blocks"))
     return lookup(members, sizes, ["leader"], "inner", salted=True)
