@@ -119,6 +119,9 @@ class _Reader(HTMLParser):
 
 
 def _zone(tag: str, attributes: dict[str, str | None], inherited: str) -> str:
+    if tag == "main":
+        # Some sites wrap the whole page in a form, or in a box that is named for its sidebar.
+        return ARTICLE
     if inherited == FURNITURE or tag in ("html", "body"):
         return inherited
     given = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
@@ -127,6 +130,6 @@ def _zone(tag: str, attributes: dict[str, str | None], inherited: str) -> str:
     if inherited == ARTICLE:
         # An article's own header holds its headline.
         signs.discard("header")
-    if signs and tag != "main":
+    if signs:
         return FURNITURE
-    return ARTICLE if tag in ("article", "main") or names & ARTICLE_NAMES else inherited
+    return ARTICLE if tag == "article" or names & ARTICLE_NAMES else inherited

@@ -21,6 +21,7 @@ from tests.llm.made_up import prose
 
 ONE, TWO, NOISE = prose(1, 60), prose(2, 40), prose(3, 8)
 MENU = "<ul>" + "<li><a href='/'>Home page</a></li>" * 6 + "</ul>"
+FRAGMENTS = [" ", *"< > </ <! <![ <? &# ; p li td br svg main nav x / = '".split()]
 
 PAGES = {
     "marked": (
@@ -31,8 +32,8 @@ PAGES = {
         f"Hi\n{ONE}\nEnd.",
     ),
     "named": (
-        f"<div class='page has-sidebar'><div class='post-body'><p>{ONE}</p><ul><li>a<li>b</ul></div>"
-        f"<div class='cookie-notice'>{TWO}</div></div>",
+        f"<div class='page has-sidebar'><div class='post-body'><p>{ONE}</p><ul><li>a<li>b</ul>"
+        f"</div><div class='cookie-notice'>{TWO}</div></div>",
         f"{ONE}\na\nb",
     ),
     "unmarked": (
@@ -44,6 +45,7 @@ PAGES = {
         "<main><p> Caf&eacute;\n &amp;amp; <b>bo</b>ld&#33; 1 < 2<!-- no --><i hidden>no</i><br>b",
         "Café &amp; bold! 1 < 2\nb",
     ),
+    "wrapped": (f"<form>{NOISE}<main><p>{ONE}</main>{NOISE}</form>", ONE),
     "plain": ("just text", "just text"),
     "deep": ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     "long": ("<article>" + f"<p>{ONE}" * 3000, "\n".join([ONE] * 3000)),
@@ -70,7 +72,7 @@ def test_layouts_that_were_not_learned_from(weights, name):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? &# ; p li td br svg main nav x / = '".split() + [" "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(parts):
     assert isinstance(TokenWeights().extract("".join(parts)), str)
 
@@ -88,7 +90,8 @@ def test_odd_rows(spark):
     rows = [(None, 1), ("", 1), ("<p>a", 1), ("<p>a", 1)]
     pages = literal_table(spark, rows, "html string, text int")
     untrained = fit_token_weights(label_by_markup(pages))
-    assert sorted(row.text for row in extract_main_text(pages, untrained).collect()) == [*["", ""], *"aa"]
+    texts = [row.text for row in extract_main_text(pages, untrained).collect()]
+    assert sorted(texts) == ["", "", "a", "a"]
     assert extract_main_text(pages.limit(0), untrained).collect() == []
 
 
