@@ -13,15 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.llm.batches import (
-    annotate,
-    bytes_of,
-    list_array,
-    offsets_of,
-    owners_of,
-    ranges,
-    text_of,
-)
+from aulario.llm.batches import annotate, bytes_of, list_array, offsets_of, ranges, text_of
 from aulario.llm.fm_index import END, NO_SYMBOL, FMIndex
 from aulario.llm.words import Words, split_words
 from aulario.sources.scratch import Snapshot

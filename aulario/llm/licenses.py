@@ -158,4 +158,5 @@ def _without_rivals(matches: DataFrame) -> DataFrame:
 
     # A document has at most one match per template.
     rivals = F.collect_list(F.struct("*")).over(Window.partitionBy("doc_id"))
-    return matches.withColumn("rivals", rivals).where(~F.exists("rivals", beats_this)).drop("rivals")
+    compared = matches.withColumn("rivals", rivals)
+    return compared.where(~F.exists("rivals", beats_this)).drop("rivals")

@@ -64,7 +64,7 @@ class TokenWeights:
 
 
 def best_run(scores: Iterable[float]) -> range:
-    """The contiguous run with the greatest sum, the first among equals; empty if none is above 0."""
+    """The run with the greatest sum, the first among equals; empty if no sum is above 0."""
     best, best_sum, start, running = range(0), 0.0, 0, 0.0
     for place, score in enumerate(scores):
         if running <= 0:

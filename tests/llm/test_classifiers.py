@@ -60,7 +60,8 @@ def test_quality_of_unseen_and_odd_texts(spark):
     model = train_quality_model(known, labels(spark, [0, 1] * 30 + [1]), steps=3000)
     texts = [prose(77, 40), junk(78, 40), prose(1, 200) + junk(79, 50_000), None, "", " \n"]
     docs = documents(spark, texts, "score")
-    scores = [row.score for row in score_quality(docs.union(docs), model).orderBy("doc_id").collect()]
+    scored = score_quality(docs.union(docs), model).orderBy("doc_id")
+    scores = [row.score for row in scored.collect()]
     assert scores[::2] == scores[1::2]
     assert scores[0] > 0.9 and 0 < max(scores[2:6]) < 0.1 and set(scores[6:]) == {0}
     assert score_quality(docs.limit(0), model).collect() == []

@@ -7,7 +7,8 @@ from tests.llm.made_up import prose, with_changes
 
 def test_each_stage_drops_its_own_and_the_rest_is_packed(spark, tmp_path, monkeypatch, plain_ids):
     question = prose(500, 15)
-    clean = {n: prose(n, 80, ["south", "north"][n % 2]) for n in range(30)}
+    languages = dict(enumerate(["south", "north"] * 15))
+    clean = {n: prose(n, 80, language) for n, language in languages.items()}
     planted = {
         "language_id": {40: None, 41: "", 42: "12 345"},
         "toxicity": {50: prose(50, 40) + " you 1d10t, you m0ron"},
@@ -15,14 +16,15 @@ def test_each_stage_drops_its_own_and_the_rest_is_packed(spark, tmp_path, monkey
         "decontamination": {70: f"{prose(70, 60)} {question}"},
     }
     texts = clean | {n: text for group in planted.values() for n, text in group.items()}
-    rows = [(n, text, ["south", "north"][n % 2] if n < 30 else None, "own") for n, text in texts.items()]
+    rows = [(n, text, languages.get(n), "own") for n, text in texts.items()]
     tables = {
         "documents": (rows + rows[:1], "doc_id long, text string, lang string, score string"),
         "labels": ([(0, None, None)], "doc_id long, quality int, toxic int"),
         "benchmark": ([(1, question)], "item_id long, text string"),
     }
     for name, (content, schema) in tables.items():
-        literal_table(spark, content, schema).coalesce(2).write.parquet(f"{tmp_path}/{name}.parquet")
+        table = literal_table(spark, content, schema).coalesce(2)
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
 
     inputs = []
 

@@ -46,7 +46,7 @@ def test_scores_fall_with_length_and_odd_rows_score_zero(spark):
 
 def test_a_stem_is_learned_and_the_words_of_a_much_copied_text_are_not(spark):
     clean = [prose(n, 80) for n in range(150)]
-    toxic = [f"{prose(200 + n, 80)} grolk{'abcdef'[n % 6]} grolk{'ghijk'[n % 5]}" for n in range(30)]
+    toxic = [f"{prose(200 + n, 80)} grolk{'abcde'[n % 5]} grolk{'fghi'[n % 4]}" for n in range(30)]
     copied = prose(300, 60, "north") + " grolka grolkb"
     toxic += [with_changes(copied, n, 0) for n in range(15)]
     docs = documents(spark, clean + toxic + [None])
@@ -64,6 +64,7 @@ def test_nothing_is_learned_without_both_labels(spark, values):
 def test_held_out_sample_documents(spark, sample_dir):
     scores = queries.toxicity_scores(spark, sample_dir)
     assert scores.dtypes[1:] == [("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
-    judged = scores.where("held_out").join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    known = queries.read_table(spark, sample_dir, "labels")
+    judged = scores.where("held_out").join(known, "doc_id")
     flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] >= 0.8 and flagged[0] <= 0.02
