@@ -205,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--threshold", type=float, default=DEFAULT_RULE.threshold)
     build.add_argument("--cohort-years", type=int, nargs="+", default=DEFAULT_RULE.cohort_years)
     build.add_argument("--resume", action="store_true", help="add new files to an existing build")
-    build.add_argument("--expect", nargs="+", metavar="FILE", help="stop unless all these are there")
+    build.add_argument("--expect", nargs="+", metavar="FILE", help="stop if one is absent")
 
     sql = add_command(_sql, result)
     sql.add_argument("warehouse")

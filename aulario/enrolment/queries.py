@@ -72,7 +72,7 @@ def signed_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: JumpRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Flag all stored head counts of the schools whose share jumps, storing them first if need be."""
+    """Flag all head counts of the schools whose share jumps, storing them first if need be."""
     return _store_and_flag(spark, data_dir, output_dir, rule, whole_schools=True)
 
 

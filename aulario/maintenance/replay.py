@@ -50,7 +50,8 @@ def listed_counts_as_known(
 
 def _daily_lists(reissues: DataFrame, listed_books: DataFrame) -> DataFrame:
     """Each school's ``listed`` rows after each day that brought it a row, and ``listed_before``."""
-    arrivals = reissues.where(not_null("school_code")).withColumn("known_on", utc_day("received_at"))
+    named = reissues.where(not_null("school_code"))
+    arrivals = named.withColumn("known_on", utc_day("received_at"))
     one_list = [*SCHOOL_IN_EDITION, *LIST_VERSION]
     new_listed_rows = (
         listed_rows(arrivals.withColumn("given_isbn", F.col("isbn")), listed_books)

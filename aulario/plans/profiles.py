@@ -12,8 +12,8 @@ def profile_columns(rows: DataFrame, dataset: str) -> DataFrame:
 
     Values are counted first, in one scan, so a hot file or value is summed before any shuffle.
     """
-    as_text = [F.col(name).cast("string") for name in FIELDS[dataset]]
-    cells = rows.select("source_file", *as_text).unpivot("source_file", None, "column_name", "value")
+    as_text = rows.select("source_file", *(F.col(name).cast("string") for name in FIELDS[dataset]))
+    cells = as_text.unpivot("source_file", None, "column_name", "value")
     value, count = F.col("value"), F.col("count")
 
     def rows_where(condition: Column) -> Column:

@@ -1,7 +1,7 @@
 """The typed tables and the reports on them as SQL views."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +78,8 @@ def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def serve_warehouse(warehouse: Warehouse, year: int, prefix: str = "") -> None:
     """Register the views of a built edition."""
-    register_views(warehouse.spark, warehouse.folder, lambda: stored_tables(warehouse), year, prefix)
+    read_tables = partial(stored_tables, warehouse)
+    register_views(warehouse.spark, warehouse.folder, read_tables, year, prefix)
 
 
 def view_totals(spark: SparkSession, prefix: str = "") -> DataFrame:

@@ -9,12 +9,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulario.sources.deliveries import GZIP_RATIO, DeliveryError
+
 UNPACKED_BYTES_PER_BATCH = 32 * 2**20
+MAX_FILE_BYTES = 64 * 2**20
+
 
+def read_payloads(spark: SparkSession, folder: str, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """The files of a folder as rows of ``file_name`` and ``payload``, ready to be unpacked.
 
-def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as rows of ``file_name`` and ``payload``, ready to be unpacked."""
+    A row holds a whole file, so one whose text is likely to exceed ``max_bytes`` is refused.
+    """
     files = spark.read.format("binaryFile").load(folder)
+    size = F.col("length") * F.when(F.col("path").endswith(".gz"), GZIP_RATIO).otherwise(1)
+    if large := files.where(size > max_bytes).select("path").first():
+        raise DeliveryError(f"{large.path} is too large for a row; build or import it instead")
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("payload")
     )

@@ -1,27 +1,24 @@
 """Telling this application's readers of a folder that one of its jobs has changed the folder."""
 
 from collections.abc import Callable
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from aulario.sources.filesystem import FileSystem
 
 Listener = Callable[[], None]
 
-_watchers: WeakKeyDictionary[SparkContext, dict[tuple, tuple[str, Listener]]] = WeakKeyDictionary()
+_watchers: dict[tuple[SparkSession, str], tuple[str, Listener]] = {}
 
 
 def watch(spark: SparkSession, folder: str, name: str, listener: Listener) -> None:
-    """Call a function after each change of a folder, in place of the session's last of that name."""
-    watched = FileSystem(spark, folder).qualified(folder)
-    _watchers.setdefault(spark.sparkContext, {})[spark, name] = watched, listener
+    """Call a function after each change of a folder. It replaces the session's of the same name."""
+    _watchers[spark, name] = FileSystem(spark, folder).qualified(folder), listener
 
 
 def announce(spark: SparkSession, folder: str) -> None:
-    """Call those that watch a folder, however they spelled its path."""
+    """Call those that watch a folder, in any session and however they spelled its path."""
     changed = FileSystem(spark, folder).qualified(folder)
-    for watched, listener in list(_watchers.get(spark.sparkContext, {}).values()):
-        if watched == changed:
+    for (session, _), (watched, listener) in list(_watchers.items()):
+        if watched == changed and session.sparkContext is spark.sparkContext:
             listener()

@@ -61,7 +61,8 @@ class _DataFiles:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self._spark.range(0).select(columns).limit(0)
         patterns = (exact_pattern(f"{self.folder}/{path}") for path in paths)
-        return self._spark.read.schema(schema).parquet(*patterns, pathGlobFilter="part-*.parquet")
+        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="part-*.parquet")
+        return reader.schema(schema).parquet(*patterns)
 
     def files_of(self, rows: DataFrame, find: Callable[[DataFrame], DataFrame]) -> set[str]:
         """The files of a scan in which a function keeps a row. Only their names are collected."""
@@ -76,17 +77,17 @@ class _DataFiles:
     def written_for(self, table: str) -> list[str]:
         """The folders on disk that were written for a table, whether or not it still uses them."""
         folders = list(filter(_WRITTEN.fullmatch, self.children(".")))
-        routed = (part for one in folders if one.startswith("routed-") for part in self.children(one))
         own = [folder for folder in folders if folder.rpartition("-")[0] == table]
-        return own + [part for part in routed if _part_of(part) == table]
+        routed = (self.children(folder) for folder in folders if folder.startswith("routed-"))
+        return own + [part for parts in routed for part in parts if _part_of(part) == table]
 
     def free(self, used: set[str]) -> list[str]:
         """Remove what this run wrote and is not used; return what earlier runs left unused."""
         holders = {".", *(str(above) for path in used for above in PurePosixPath(path).parents)}
         held = {path for holder in holders for path in self.children(holder)}
-        unused = sorted(own for path in held - used - holders for own in self._without_foreign(path))
+        unused = (own for path in held - used - holders for own in self._without_foreign(path))
         left = []
-        for path in (f"{self.folder}/{path}" for path in unused):
+        for path in sorted(f"{self.folder}/{path}" for path in unused):
             if self._files.owns(path):
                 self._files.remove(path)
             else:

@@ -101,7 +101,7 @@ class KeyedTable:
         return append(rows, batch)
 
     def stored_once(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """A function from a batch to its share of some rows, which are computed at the first call."""
+        """A function from a batch to its share of some rows, which its first call computes."""
 
         @cache
         def store() -> Warehouse:

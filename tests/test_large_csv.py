@@ -23,7 +23,7 @@ RECORD = "S" + ",v" * 15
 
 @pytest.fixture(params=["held whole", "cut up"])
 def any_size(request, set_conf):
-    """Either no file counts as large, or all do and many records lie across the borders of blocks."""
+    """Either no file counts as large, or all do and records lie across the borders of blocks."""
     if request.param == "held whole":
         return CsvOptions()
     set_conf({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"})
@@ -81,7 +81,8 @@ def test_rows_depend_on_the_text_alone(spark, tmp_path, any_size):
 )
 def test_a_garbled_file_is_named(spark, tmp_path, any_size, record, complaint):
     (tmp_path / "ALTA.csv").write_text(f"{csv_text([HEADER])}{RECORD}\n{record}\n", "latin-1")
-    with pytest.raises(MalformedFileError, match=f"ALTA.csv.*{complaint}"), malformed_files_reported():
+    named = f"ALTA.csv.*{complaint}"
+    with pytest.raises(MalformedFileError, match=named), malformed_files_reported():
         read(spark, tmp_path, any_size).collect()
 
 
@@ -93,6 +94,7 @@ def test_large_latin_files_and_parts_keep_their_tasks_despite_a_stray_quote(
     (tmp_path / "adoptions/source_file=parts").mkdir(parents=True)
     for name, more in [("clean", ""), ("stray", 'CITTÀ,5" disk\n'), ("source_file=parts/1", "")]:
         (tmp_path / "adoptions" / name).write_text(text + more, "latin-1")
-    rows = read(spark, tmp_path, CsvOptions("ISO-8859-1")).withColumn("task", F.spark_partition_id())
+    rows = read(spark, tmp_path, CsvOptions("ISO-8859-1"))
+    rows = rows.withColumn("task", F.spark_partition_id())
     tasks = rows.groupBy("source_file", "school_code").agg(F.count_distinct("task") >= 4).collect()
     assert_same_rows(tasks, [(name, "CITTÀ", True) for name in ("clean", "stray", "parts")])

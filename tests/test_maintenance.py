@@ -137,6 +137,7 @@ def test_a_load_resumes_wherever_it_dies_and_reads_the_rows_once(spark, tmp_path
     monkeypatch.setattr(
         Change, "stage", lambda *given, **named: staged.append(given[1]) or stage(*given, **named)
     )
-    loads = [resumable.load_missing_files(restarted, adoptions, files_per_batch=1) for _ in range(2)]
-    assert loads == [4, 0] and staged.count("adoptions") == 1 < restarted.version - version
+    for missing in (4, 0):
+        assert resumable.load_missing_files(restarted, adoptions, files_per_batch=1) == missing
+    assert staged.count("adoptions") == 1 < restarted.version - version
     assert_same_rows(restarted.read("adoptions").select("source_file", "title").collect(), rows)

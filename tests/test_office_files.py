@@ -7,11 +7,13 @@ import re
 import zlib
 
 import pyarrow.parquet as pq
+import pytest
 
 from aulario.plans import queries
 from aulario.plans.file_loads import REJECTED_FILES, load_files
 from aulario.schemas import ADOPTION_FIELDS, REGISTRY_HEADERS
-from aulario.sources.archives import unpack_archives, verify_archives
+from aulario.sources.archives import read_payloads, unpack_archives, verify_archives
+from aulario.sources.deliveries import DeliveryError
 from aulario.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 from tests.made_up import adoption_fields, adoption_file, csv_text, frame, records
@@ -187,3 +189,10 @@ def test_text_gets_the_same_verdict_packed_or_plain(spark):
         expected.append((files[-1][0], 202425, "bad_archive", None, None, None))
     archives = frame(spark, "gzip_archives", records("file_name payload", *files))
     assert_same_rows(verify_archives(archives).collect(), expected)
+
+
+def test_a_file_that_is_too_large_for_a_row_is_refused(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("x" * 100)
+    assert read_payloads(spark, str(tmp_path), max_bytes=100).count() == 1
+    with pytest.raises(DeliveryError, match="large.csv"):
+        read_payloads(spark, str(tmp_path), max_bytes=99)
