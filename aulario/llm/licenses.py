@@ -7,6 +7,7 @@ template's shingles in that region decides. Only the retrieved regions are shuff
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ WINDOW = 8
 STRIDE = WINDOW // 2
 MAX_HASHES = 72
 
-# The templates are broadcast, with at most MAX_HASHES keys per word.
-MAX_TEMPLATE_CHARS = 500_000
+# Templates are broadcast, with a key per band for each word. More than this take another scan.
+TEMPLATE_CHARS_PER_SCAN = 500_000
 
 
 def band_layout(similarity: float, miss_rate: float) -> tuple[int, int]:
@@ -57,8 +58,19 @@ def scan_licenses(
     A null or empty text, or one with no match, gives no row. Repeated rows give one, other columns
     are ignored, and a template of under three words never matches.
     """
-    if sum(len(template.text or "") for template in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
+    groups, room = [[]], TEMPLATE_CHARS_PER_SCAN
+    for template in templates:
+        if groups[-1] and len(template.text or "") > room:
+            groups, room = [*groups, []], TEMPLATE_CHARS_PER_SCAN
+        groups[-1].append(template)
+        room -= len(template.text or "")
+    scans = (_verified_regions(docs, group, min_containment, miss_rate) for group in groups)
+    return _without_rivals(_best_matches(reduce(DataFrame.union, scans)))
+
+
+def _verified_regions(
+    docs: DataFrame, templates: Sequence[Template], min_containment: float, miss_rate: float
+) -> DataFrame:
     known = _template_table(docs.sparkSession, templates)
     shortest = min(known.agg(F.min(F.size("wanted"))).first()[0] or WINDOW, WINDOW)
 
@@ -78,12 +90,11 @@ def scan_licenses(
         .distinct()
     )
     containment = F.size(F.array_intersect("wanted", "region")) / F.size("wanted")
-    matches = (
+    return (
         regions.join(F.broadcast(known.drop("shingles")), "number")
         .withColumn("containment", containment)
         .where(F.col("containment") >= min_containment)
     )
-    return _without_rivals(_best_matches(matches))
 
 
 def _with_shingles(rows: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def test_every_template_is_found_at_every_offset_and_as_no_other_license(spark):
     }
 
 
-def test_containment_is_exact_and_local(spark):
+def test_containment_is_exact_and_local(spark, monkeypatch):
+    monkeypatch.setattr("aulario.llm.licenses.TEMPLATE_CHARS_PER_SCAN", 100)
     words = [f"clause{n}" for n in range(102)]
     wording = " ".join(words)
     texts = [
@@ -44,7 +45,8 @@ def test_containment_is_exact_and_local(spark):
     docs = documents(spark, texts, "words", "key", "license", "start")
     rows = scan_licenses(docs.union(docs), templates).collect()
     assert sorted((row.doc_id, row.containment) for row in rows) == [(0, 0.97), (1, 1.0)]
-    assert scan_licenses(docs.limit(0)).collect() == scan_licenses(docs, []).collect() == []
+    assert scan_licenses(docs.limit(0), templates).collect() == []
+    assert scan_licenses(docs, []).collect() == []
 
 
 def test_the_sample_notices_are_all_found(spark, sample_dir):
