@@ -1,5 +1,7 @@
 """The language network and the quality classifier. The junk in these tests is made up."""
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -75,6 +77,26 @@ def test_models_without_examples_give_neutral_answers(spark):
     assert identify_language(docs, model).first()[2:] == ("und", 0)
 
 
+@pytest.mark.parametrize(
+    ("query", "trainer", "folds", "held_out"),
+    [
+        (queries.toxicity_scores, "learn_lexicon", 3, 1),
+        (queries.quality_scores, "train_quality_model", 3, 1),
+        (queries.document_languages, "train_language_model", 5, 0),
+    ],
+)
+def test_no_held_out_label_reaches_training(
+    spark, sample_dir, monkeypatch, query, trainer, folds, held_out
+):
+    def stop_with_folds(_docs, known):
+        raise LookupError({zlib.crc32(b"%d" % row.doc_id) % folds for row in known.collect()})
+
+    monkeypatch.setattr(queries, trainer, stop_with_folds)
+    with pytest.raises(LookupError) as stopped:
+        query(spark, sample_dir)
+    assert stopped.value.args[0] == set(range(folds)) - {held_out}
+
+
 def test_held_out_sample_languages(spark, sample_dir):
     predicted = queries.document_languages(spark, sample_dir).where("held_out")
     judged = predicted.join(queries.read_table(spark, sample_dir, "documents"), "doc_id").toPandas()

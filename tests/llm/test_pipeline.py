@@ -4,6 +4,18 @@ import corpus_pipeline
 from aulario.sources.tables import literal_table
 from tests.llm.made_up import prose, with_changes
 
+SCHEMAS = {
+    "documents": "doc_id long, text string, lang string, score string",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
+}
+
+
+def write_tables(spark, folder, **rows):
+    for name, schema in SCHEMAS.items():
+        table = literal_table(spark, rows.get(name, []), schema).coalesce(2)
+        table.write.parquet(f"{folder}/{name}.parquet")
+
 
 def test_each_stage_drops_its_own_and_the_rest_is_packed(spark, tmp_path, monkeypatch, plain_ids):
     question = prose(500, 15)
@@ -17,14 +29,8 @@ def test_each_stage_drops_its_own_and_the_rest_is_packed(spark, tmp_path, monkey
     }
     texts = clean | {n: text for group in planted.values() for n, text in group.items()}
     rows = [(n, text, languages.get(n), "own") for n, text in texts.items()]
-    tables = {
-        "documents": (rows + rows[:1], "doc_id long, text string, lang string, score string"),
-        "labels": ([(0, None, None)], "doc_id long, quality int, toxic int"),
-        "benchmark": ([(1, question)], "item_id long, text string"),
-    }
-    for name, (content, schema) in tables.items():
-        table = literal_table(spark, content, schema).coalesce(2)
-        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    unknown = [(0, None, None)]
+    write_tables(spark, tmp_path, documents=rows * 2, labels=unknown, benchmark=[(1, question)])
 
     inputs = []
 
@@ -44,3 +50,9 @@ def test_each_stage_drops_its_own_and_the_rest_is_packed(spark, tmp_path, monkey
     assert sorted(packed.select("doc_id", "length").collect()) == [
         (n, len(plain_ids(text)) + 1) for n, text in clean.items()
     ]
+
+
+def test_empty_tables_pass_through_every_stage(spark, tmp_path):
+    write_tables(spark, tmp_path)
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.collect() == [] and {"doc_id", "sequence_id", "offset"} < set(packed.columns)
