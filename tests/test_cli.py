@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from aulario.cli import available_queries, main
-from tests.made_up import adoption_fields, adoption_file, write_delivery, write_files
+from tests.made_up import adoption_fields, adoption_file, land, write_delivery, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -23,6 +23,8 @@ def test_build_then_query(capsys, tmp_path):
     run(capsys, "sql", warehouse, statement, "--save", tmp_path / "csv", "--format", "csv")
     assert [file.read_text() for file in tmp_path.glob("csv/*.csv")] == ["pupils\n87\n"]
     assert "registry_coverage" in run(capsys, "publish", warehouse, tmp_path / "published")
+    counts = run(capsys, "upkeep", warehouse, land(tmp_path / "data")).replace(" ", "")
+    assert "|202425|4|2|0|2|" in counts
     with pytest.raises(SystemExit, match="already exists"):
         run(capsys, "build", 202425, input_dir, warehouse)
 
