@@ -1,20 +1,18 @@
 """Block-max WAND over one shard of an inverted index, for many queries at once.
 
-Postings are cut into blocks of neighbouring documents, and each term knows its greatest score in
+Postings are cut into blocks of neighbouring documents, and each list knows its greatest score in
 each block (Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011). Every
-query has a threshold, the k-th best score so far, which rises from block to block. Three tests
-against it come before a full evaluation:
+query has a threshold, the k-th best score so far, which rises from block to block. Ever tighter
+bounds must reach it before anything is scored in full:
 
-1. The maxima of its terms in the shard must reach it, or the query skips the shard.
-2. Their maxima in the block must reach it, or the query skips the block.
-3. Some document must be a pivot: what it scores in the short lists, plus the block maxima of the
-   long ones, must reach it. Otherwise the long lists are not read.
+1. The sum of the maxima of its lists, or the query skips the shard.
+2. For some document of a block, the pivot: its score in the short lists, which cost no more to read
+   than to skip, plus the block maxima of the long ones. Otherwise the query skips the block.
+3. That document's score in single precision, rounded up.
 
 The tests run on arrays, a block at a time, where the paper moves one cursor at a time.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +25,16 @@ from aulario.llm.batches import offsets_of, owners_of, ranges, runs_within
 DECIMALS = 6
 SLACK = 10.0**-DECIMALS
 
-# A list is long if at least this share of the pairs of a query and a document meet in it. A matrix
-# product then scores it faster than following its postings.
+# A list is long in a block if at least this share of the pairs of a query and a document meet in
+# it. A matrix product then scores it faster than following its postings.
 LONG_LIST_SHARE = 0.004
-MAX_LONG_LISTS = 2048
+MAX_LONG_LISTS = 1536
 
-QUERIES_PER_STEP = 128
-POSTINGS_PER_STEP = 2**16
+# No single-precision sum of that many scores is further off than this factor.
+ROUNDING = 1 + (MAX_LONG_LISTS + 2) * 2.0**-23
+
+QUERIES_PER_STEP = 256
+POSTINGS_PER_STEP = 2**15
 
 
 class Shard(NamedTuple):
@@ -76,6 +77,8 @@ class Searcher:
 
     def __init__(self, queries: Queries, ranking: Ranking, floors: np.ndarray):
         self._queries, self._ranking = queries, ranking
+        # An unpickled array has a copy of its dtype, with which ``ufunc.at`` is ten times slower.
+        self._idf = queries.idf.view(np.float64)
         self._scores = np.full((len(queries.ids), ranking.k), -1.0)
         self._doc_ids = np.zeros(self._scores.shape, np.int64)
         self._needed = np.maximum(floors - SLACK, np.finfo(float).tiny)
@@ -85,16 +88,20 @@ class Searcher:
 
     def search(self, shard: Shard) -> None:
         """Take in the hits of one more shard."""
-        term, document, score = self._scored_postings(shard)
-        asking = np.flatnonzero(self._sizes)
-        hopeful = self._reaching(asking, self._maxima(term, score))
-
-        size = self._ranking.block_size
-        block = document // size
-        order = np.argsort(block.astype(np.min_scalar_type(len(shard.doc_ids) // size)), stable=True)
-        for number, (start, stop) in enumerate(pairwise(offsets_of(np.bincount(block)))):
-            part, doc_ids = order[start:stop], shard.doc_ids[number * size : (number + 1) * size]
-            self._search_block(hopeful, term[part], document[part] % size, score[part], doc_ids)
+        postings = self._scored_postings(shard)
+        lists = _Lists(*postings, len(shard.doc_ids), self._ranking.block_size, self._asked_by)
+        asking, offsets = np.flatnonzero(self._sizes), self._queries.offsets
+        for first in range(0, len(asking), QUERIES_PER_STEP):
+            queries = asking[first : first + QUERIES_PER_STEP]
+            terms = self._queries.terms[offsets[queries[0]] : offsets[queries[-1] + 1]]
+            wanted, sizes = lists.number_of.take(terms), self._sizes[queries]
+            bounds = np.add.reduceat(lists.maxima.take(wanted), offsets_of(sizes)[:-1])
+            hopeful = bounds >= self._needed[queries]
+            if hopeful.any():
+                owner = owners_of(offsets_of(sizes[hopeful]))
+                partial, has_long = lists.read(owner, wanted[np.repeat(hopeful, sizes)])
+                for block in lists.blocks:
+                    self._search_block(queries[hopeful], partial, has_long, block, shard.doc_ids)
 
     def hits(self) -> list[np.ndarray]:
         """The query id, the document id and the score of every hit."""
@@ -108,55 +115,31 @@ class Searcher:
         term = np.repeat(known, shard.list_sizes)
         term, document, count = (values[term >= 0] for values in (term, *shard[-2:]))
         damping = k1 * (1 - b + b * shard.lengths / mean_length)
-        return term, document, self._queries.idf[term] * (k1 + 1) / (1 + damping[document] / count)
-
-    def _maxima(self, term: np.ndarray, score: np.ndarray) -> np.ndarray:
-        maxima = np.zeros(len(self._queries.idf))
-        np.maximum.at(maxima, term, score)
-        return maxima
-
-    def _steps(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """A few queries at a time, with all their terms and where each query's begin."""
-        for first in range(0, len(queries), QUERIES_PER_STEP):
-            some = queries[first : first + QUERIES_PER_STEP]
-            terms = self._queries.terms.take(ranges(self._queries.offsets[some], self._sizes[some]))
-            yield some, terms, offsets_of(self._sizes[some])
-
-    def _reaching(self, queries: np.ndarray, maxima: np.ndarray) -> np.ndarray:
-        """The queries for which the maxima of their terms add up to the threshold."""
-        kept = [
-            some[np.add.reduceat(maxima.take(terms), offsets[:-1]) >= self._needed[some]]
-            for some, terms, offsets in self._steps(queries)
-        ]
-        return np.concatenate([queries[:0], *kept])
+        return term, document, self._idf[term] * (k1 + 1) / (1 + damping[document] / count)
 
     def _search_block(
         self,
         queries: np.ndarray,
-        term: np.ndarray,
-        document: np.ndarray,
-        score: np.ndarray,
+        partial: np.ndarray,
+        has_long: np.ndarray,
+        block: "_Block",
         doc_ids: np.ndarray,
     ) -> None:
-        queries = self._reaching(queries, self._maxima(term, score))
-        if not len(queries):
-            return
-        block = _Block(term, document, score, len(doc_ids), self._asked_by / len(queries))
-        for some, terms, offsets in self._steps(queries):
-            query = owners_of(offsets)
-            scores = block.short_list_scores(query, terms)
-            long_lists = block.long_lists_of(query, terms)
-            has_pivot = scores.max(axis=1) + long_lists @ block.long_maxima >= self._needed[some]
-            scores = scores[has_pivot] + long_lists[has_pivot] @ block.long_scores
+        partial, has_long = partial[:, block.documents], has_long.take(block.columns, axis=1)
+        needed = self._needed[queries] / ROUNDING
+        live = np.flatnonzero(partial.max(axis=1) + has_long @ block.maxima >= needed)
+        rough = partial[live]
+        rough += has_long[live] @ block.rough_scores
+        live = live[rough.max(axis=1) >= needed[live]]
+        if len(live):
+            scores = partial[live] + has_long[live] @ block.scores
             self.evaluated += scores.size
-            self._keep_best(some[has_pivot], scores, doc_ids)
+            self._keep_best(queries[live], scores, doc_ids[block.documents])
 
     def _keep_best(self, queries: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> None:
-        """Merge a block's scores into the best so far, ties to the least id, and raise thresholds."""
-        k, good = self._ranking.k, scores >= self._needed[queries, None]
-        changed = good.any(axis=1)
-        queries = queries[changed]
-        offered = np.where(good[changed], scores[changed].round(DECIMALS), -1)
+        """Merge scores into the best so far, ties to the least id, and raise the thresholds."""
+        k = self._ranking.k
+        offered = np.where(scores >= self._needed[queries, None], scores.round(DECIMALS), -1)
         pool = np.hstack([self._scores[queries], offered])
         ids = np.hstack([self._doc_ids[queries], np.broadcast_to(doc_ids, offered.shape)])
 
@@ -170,45 +153,78 @@ class Searcher:
         self._needed[queries] = np.maximum(self._needed[queries], kth - SLACK)
 
 
-class _Block:
-    """The postings of one block: short lists as they are, long ones as rows of a matrix."""
+class _Block(NamedTuple):
+    """The long lists of a run of documents: their columns, and a row of scores for each."""
+
+    documents: slice
+    columns: np.ndarray
+    maxima: np.ndarray
+    rough_scores: np.ndarray
+    scores: np.ndarray
+
+
+class _Lists:
+    """The scored postings of a shard. List 0 is empty and stands for every term that it lacks."""
 
     def __init__(
-        self, term: np.ndarray, document: np.ndarray, score: np.ndarray, size: int, asked: np.ndarray
+        self,
+        term: np.ndarray,
+        document: np.ndarray,
+        score: np.ndarray,
+        size: int,
+        block_size: int,
+        asked_by: np.ndarray,
     ):
-        heads = np.flatnonzero(np.diff(term, prepend=-1))
-        terms, lengths = term[heads], np.diff(heads, append=len(term))
-        shares = lengths / size * np.minimum(asked[terms], 1)
-        long = np.argsort(-shares)[:MAX_LONG_LISTS]
-        long = long[shares[long] >= LONG_LIST_SHARE]
-
-        postings = ranges(heads[long], lengths[long])
-        self.long_scores = np.zeros((len(long), size))
-        self.long_scores[owners_of(offsets_of(lengths[long])), document[postings]] = score[postings]
-        self.long_maxima = self.long_scores.max(axis=1)
-
-        # By term: a long list has a negative length, which tells its row of the matrix.
-        lengths[long] = -1 - np.arange(len(long))
-        self._starts, self._lengths = np.zeros((2, len(asked)), np.int32)
-        self._starts[terms], self._lengths[terms] = heads, lengths
-        self._document, self._score, self._size = document, score, size
-
-    def short_list_scores(self, query: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """For each query and document, the score in the short lists."""
-        short = np.flatnonzero(self._lengths.take(terms) > 0)
-        starts, lengths = self._starts[terms[short]], self._lengths[terms[short]]
-        rows, scores = query[short] * self._size, np.zeros((query[-1] + 1, self._size))
+        number = np.cumsum(np.diff(term, prepend=-1) != 0)
+        self.number_of = np.zeros(len(asked_by), np.int32)
+        self.number_of[term] = number
+        self.maxima = np.zeros(number.max(initial=0) + 1)
+        np.maximum.at(self.maxima, number, score)
+
+        block = document // block_size
+        heads = np.flatnonzero(np.diff(number, prepend=0) | np.diff(block, prepend=0))
+        lengths, short = np.diff(heads, append=len(term)), np.ones(len(term), bool)
+        self.blocks, self._column, self._width = [], np.full(len(self.maxima), -1, np.int32), 0
+        for first in np.unique(block) * block_size:
+            runs = np.flatnonzero(block[heads] == first // block_size)
+            runs = runs[_long_lists(lengths[runs], asked_by[term[heads[runs]]])]
+            postings = ranges(heads[runs], lengths[runs])
+            short[postings] = False
+            scores = np.zeros((len(runs), min(block_size, size - first)))
+            rows = owners_of(offsets_of(lengths[runs]))
+            scores[rows, document[postings] - first] = score[postings]
+            rough, columns = scores.astype(np.float32), self._columns_for(number[heads[runs]])
+            documents = slice(first, first + block_size)
+            self.blocks.append(_Block(documents, columns, rough.max(axis=1), rough, scores))
+
+        self._lengths = np.bincount(number[short], minlength=len(self.maxima))
+        self._starts = offsets_of(self._lengths)
+        self._document, self._score, self._size = document[short], score[short], size
+
+    def read(self, query: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, every document's score in the short lists, and which long ones it has."""
+        scores = np.zeros((query[-1] + 1, self._size))
+        starts, lengths = self._starts.take(lists), self._lengths.take(lists)
         for part in runs_within(lengths, POSTINGS_PER_STEP):
             postings = ranges(starts[part], lengths[part])
-            cells = np.repeat(rows[part], lengths[part])
+            cells = np.repeat(query[part] * self._size, lengths[part])
             cells += self._document.take(postings)
             np.add.at(scores.ravel(), cells, self._score.take(postings))
-        return scores
-
-    def long_lists_of(self, query: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """For each query and long list, 1 if the query has that term."""
-        lengths = self._lengths.take(terms)
-        long = np.flatnonzero(lengths < 0)
-        has = np.zeros((query[-1] + 1, len(self.long_scores)))
-        has[query[long], -1 - lengths[long]] = 1
-        return has
+
+        # Lists that are nowhere long land in a spare last column.
+        has_long = np.zeros((len(scores), self._width + 1), np.float32)
+        has_long[query, self._column.take(lists)] = 1
+        return scores, has_long
+
+    def _columns_for(self, lists: np.ndarray) -> np.ndarray:
+        new = lists[self._column[lists] < 0]
+        self._column[new] = self._width + np.arange(len(new))
+        self._width += len(new)
+        return self._column[lists]
+
+
+def _long_lists(lengths: np.ndarray, asked_by: np.ndarray) -> np.ndarray:
+    """Which of a block's lists are long. Its busiest one tells about how many pairs are live."""
+    meetings = lengths * asked_by
+    busiest = np.argsort(-meetings)[:MAX_LONG_LISTS]
+    return busiest[meetings[busiest] >= LONG_LIST_SHARE * meetings.max()]

@@ -23,6 +23,7 @@ from aulario.operators.ranking import top_per_group
 from aulario.sources.scratch import Snapshot, materialize
 from aulario.sources.tables import literal_table
 
+SHARD_BYTES = 8 * 2**20
 SHARD_SCHEMA = (
     "doc_ids array<long>, lengths array<int>, terms array<binary>, list_sizes array<int>, "
     "documents binary, counts binary, turn double"
@@ -35,23 +36,16 @@ FIRST_WAVE = 2
 WAVE_GROWTH = 4
 
 
-def build_index(docs: DataFrame, shard_bytes: int = 8 * 2**20) -> DataFrame:
-    """Index each ``doc_id`` and whole ``text``. One row is a shard of up to ``shard_bytes`` of text.
+def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Index each ``doc_id`` and whole ``text``. A row is a shard of up to ``shard_bytes`` of text.
 
     Terms are lower-cased words. A null or empty text is a document without terms. Rows without an
     id are left out, rows that repeat an id are one document with the greatest of their texts, and
     other columns are ignored. The result can be written as Parquet and searched later.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).dropna()
-    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
-        texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], shard_bytes):
-                yield _as_row(index_shard(batch["doc_id"][part].to_numpy(), batch["text"][part]))
-
-    return texts.mapInArrow(index, SHARD_SCHEMA)
+    return _texts(docs).mapInArrow(
+        lambda batches: map(_as_row, _indexed(batches, shard_bytes)), SHARD_SCHEMA
+    )
 
 
 def search(
@@ -64,7 +58,7 @@ def search(
     block_size: int = 512,
     terms_per_pass: int = 4_000_000,
 ) -> DataFrame:
-    """For each ``query_id`` and ``text``, the ``rank``, ``doc_id`` and ``score`` of its best k hits.
+    """For each ``query_id`` and ``text``, the ``rank``, ``doc_id`` and ``score`` of its top k.
 
     The score is BM25 over the distinct terms of the whole query, with the idf
     ln(1 + (N - n + 0.5) / (n + 0.5)), rounded to six decimals. Ties go to the least id. Only
@@ -114,11 +108,27 @@ def index_shard(doc_ids: np.ndarray, texts: pa.Array) -> Shard:
     typical = np.zeros(len(texts), np.int64)
     np.maximum.at(typical, document, counts * list_sizes[term] * len(vocabulary) + term)
     order = np.lexsort((-lengths, typical % max(len(vocabulary), 1)))
-    small = (lengths[order], list_sizes, np.argsort(order)[document], counts)
+    places = np.argsort(order)[document]
+    by_place = np.argsort(term * len(texts) + places)
+    small = (lengths[order], list_sizes, places[by_place], counts[by_place])
     lengths, list_sizes, places, counts = (values.astype("<i4") for values in small)
     return Shard(doc_ids[order], lengths, vocabulary.cast(pa.binary()), list_sizes, places, counts)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+    texts = texts.where(F.col("doc_id").isNotNull())
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts
+    return texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+
+
+def _indexed(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[Shard]:
+    for batch in batches:
+        for part in slices(batch["text"], shard_bytes):
+            yield index_shard(batch["doc_id"][part].to_numpy(), batch["text"][part])
+
+
 def _as_row(shard: Shard) -> pa.RecordBatch:
     lists = [list_array(values, np.array([0, len(values)])) for values in shard[:-2]]
     postings = [pa.array([values.tobytes()]) for values in shard[-2:]]
@@ -138,7 +148,7 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     """Each query's distinct terms, read off an index of the queries so that both split alike."""
 
     def transpose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
+        for shard in _indexed(batches, SHARD_BYTES):
             order = np.argsort(shard.documents, stable=True)
             terms = np.repeat(np.arange(len(shard.terms)), shard.list_sizes)[order]
             offsets = shard.documents[order].searchsorted(np.arange(len(shard.doc_ids) + 1))
@@ -146,7 +156,7 @@ def _query_terms(queries: DataFrame) -> DataFrame:
             yield pa.record_batch([shard.doc_ids, lists], ["query_id", "terms"])
 
     as_docs = queries.select(F.col("query_id").alias("doc_id"), "text")
-    return build_index(as_docs).mapInArrow(transpose, "query_id long, terms array<binary>")
+    return _texts(as_docs).mapInArrow(transpose, "query_id long, terms array<binary>")
 
 
 def _collect(block: DataFrame, frequencies: DataFrame, documents: int) -> Queries:
