@@ -1,5 +1,6 @@
 """Learning a toxicity lexicon from documents that are labelled toxic or clean."""
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aulario.llm.batches import Kernel, annotate, owners_of, unlist
 from aulario.llm.toxicity import Folding, Lexicon, Matcher, density
-from aulario.llm.training import collect_examples, labelled_sample
+from aulario.llm.training import collect_examples, labelled_sample, sampling_rates
 from aulario.sources.scratch import Snapshot
 
 STEM_LENGTHS = range(4, 10)
@@ -37,8 +38,9 @@ def learn_lexicon(
 
     Words and stems are counted by Spark in at most ``max_rows`` labelled documents. The
     ``max_terms`` that lean most to label 1 are candidates. Those that only keep company with
-    better ones are dropped, and the score curve is fitted to the rest. Labels other than 0 and 1
-    are ignored; unless both occur, the base lexicon is returned as it is.
+    better ones are dropped, and the score curve is fitted to the rest. The curve is that of all
+    the labels, however the sample mixes them. Evidence for a base term never lowers its weight.
+    Labels other than 0 and 1 are ignored; unless both occur, the base lexicon is returned as it is.
     """
     base = base or Lexicon()
     binary = labels.withColumn("label", F.col("label").cast("int")).where("label IN (0, 1)")
@@ -47,7 +49,8 @@ def learn_lexicon(
     if not candidates:
         return base
 
-    trial = replace(base, terms={**base.terms, **candidates})
+    raised = {term: max(weight, base.terms.get(term, 0)) for term, weight in candidates.items()}
+    trial = replace(base, terms={**base.terms, **raised})
     hits = annotate(
         sample, lambda: _hit_counter(trial), "terms array<int>, counts array<int>, n_words long"
     )
@@ -60,6 +63,9 @@ def learn_lexicon(
     weights = np.array(list(trial.terms.values())) * kept
     totals = np.bincount(row, weights[terms] * unlist(examples["counts"])[0], len(toxic))
     midpoint, slope = _fit_curve(density(totals, examples["n_words"].to_numpy()), toxic, base)
+    rates = sampling_rates(binary, max_rows)
+    # A sample that favours one label shifts the log odds by a constant, and leaves the slope.
+    midpoint += math.log(rates[1] / rates[0]) / slope
     chosen = {term: weight for (term, weight), keep in zip(trial.terms.items(), kept) if keep}
     return replace(base, terms=chosen, midpoint=midpoint, slope=slope)
 

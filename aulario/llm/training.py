@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from aulario.llm.batches import text_of
@@ -19,10 +19,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     thus does not depend on partitioning. It is drawn from the ids alone and then broadcast, so no
     text is shuffled. Null ids and null labels are left out.
     """
-    known = labels.select("doc_id", "label").dropna()
-    counts = known.groupBy("label").count().limit(MAX_LABELS + 1).collect()
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"a classifier can tell at most {MAX_LABELS} labels apart")
+    known, counts = labels.select("doc_id", "label").dropna(), _label_counts(labels)
     quota = max_rows // max(len(counts), 1)
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     if counts:
@@ -33,6 +30,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     return docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
 
 
+def sampling_rates(labels: DataFrame, max_rows: int) -> dict[int | str, float]:
+    """The share of each label's rows that ``labelled_sample`` takes."""
+    counts = _label_counts(labels)
+    return {label: min(1.0, max_rows // len(counts) / count) for label, count in counts}
+
+
 def collect_examples(sample: DataFrame, *features: str) -> pa.Table:
     """The label and features of a sample, one row per id however often it occurs, in id order."""
     examples = sample.groupBy("doc_id").agg(F.min(F.struct("label", *features)).alias("example"))
@@ -43,3 +46,11 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis."""
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)
+
+
+def _label_counts(labels: DataFrame) -> list[Row]:
+    known = labels.select("doc_id", "label").dropna()
+    counts = known.groupBy("label").count().limit(MAX_LABELS + 1).collect()
+    if len(counts) > MAX_LABELS:
+        raise ValueError(f"a classifier can tell at most {MAX_LABELS} labels apart")
+    return counts

@@ -1,5 +1,6 @@
 """Lexicon matching and learning. The insults are made up for the tests and aimed at nobody."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,17 @@ def test_a_stem_is_learned_and_the_words_of_a_much_copied_text_are_not(spark):
     assert [row.score >= 0.7 for row in score_toxicity(unseen, lexicon).collect()] == [True, False]
 
 
+def test_a_bounded_sample_gives_the_curve_of_all_labels(spark):
+    mild = [prose(n, 80) + " scum" * (n % 40 == 0) for n in range(1600)]
+    harsh = [prose(2000 + n, 80) + " scum" * (1 + n % 2) for n in range(80)]
+    docs, known = documents(spark, mild + harsh), labels(spark, [0] * 1600 + [1] * 80)
+    lexicon = learn_lexicon(docs, known, Lexicon({"scum": 1.0}), max_rows=800, max_terms=1)
+    assert lexicon.terms == {"scum": 1.0}
+    # Half of the texts with one hit are toxic, but four in five of those in the sample.
+    once, twice = Matcher(lexicon).score(pa.array(harsh[:2]))[0]
+    assert once == pytest.approx(0.5, abs=0.15) and twice > 0.9
+
+
 @pytest.mark.parametrize("values", [[], [1, 1], [None, 7]])
 def test_nothing_is_learned_without_both_labels(spark, values):
     assert learn_lexicon(documents(spark, ["one", None]), labels(spark, values)) == Lexicon()
