@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from aulario.editions import EDITION_2024, EDITIONS, Edition
 from aulario.maintenance import cleaning, quality, reissues, replay
-from aulario.schemas import ADOPTION_FIELDS
+from aulario.operators.merging import clustered_by
+from aulario.schemas import ADOPTION_FIELDS, SCHOOL_IN_EDITION
 from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import Warehouse
 
@@ -64,7 +65,8 @@ def merge_reissued_lists(
 ) -> DataFrame:
     """Put each school's newest republished list in place of its rows in the stored adoptions."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
-    warehouse.save_if_absent("adoptions", reissues.as_first_issue(data.adoptions()))
+    by_school = clustered_by(reissues.as_first_issue(data.adoptions()), SCHOOL_IN_EDITION)
+    warehouse.save_if_absent("adoptions", by_school)
     reissues.merge_reissues(warehouse, data.raw("adoption_reissues"))
     return warehouse.read("adoptions").drop("issued_at")
 

@@ -1,11 +1,28 @@
 """Replacing the rows of some keys in a stored table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aulario.operators.joins import lookup
 from aulario.sources.warehouse import FILE, Change
 
 
+def clustered_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows in ranges of their keys, so that once stored, a change of few keys touches few files.
+
+    A range may end inside a key, between the scan tasks that its rows came from. So a hot key is
+    still written by many tasks, even if its rows are all equal.
+    """
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*keys, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*keys)
+    )
+
+
 def take_files_with(change: Change, table: str, keys: DataFrame) -> DataFrame | None:
     """Take the files that hold one of some keys out of a table, reading only the key columns."""
 

@@ -63,6 +63,31 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     return _extend_to_copies(similar.unionByName(equal), owners, originals)
 
 
+def with_items(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair of an ``owner`` and a ``partner``, once for each of the owner's ``size`` items.
+
+    An owner may have very many partners, very many items, or both. Both are cut into tiles, so no
+    task makes much more than ``TILE_SIZE`` squared rows for one key.
+    """
+    layouts = pairs.groupBy("owner", "size").count()
+    tiles = {"partner": _tile_count("count"), "item": _tile_count("size")}
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(rows, layouts, ["owner"], "inner", salted=True)
+            .withColumn(f"{own}_tile", _tile_of(own, tiles[own]))
+            .withColumn(f"{other}_tile", _every_tile(tiles[other]))
+            .drop("count", "size")
+        )
+
+    tile = ["owner", "partner_tile", "item_tile"]
+    return (
+        _spread(tiled(pairs.drop("size"), "partner", "item"), tile)
+        .join(_spread(tiled(members, "item", "partner"), tile), tile)
+        .drop("partner_tile", "item_tile")
+    )
+
+
 def _group_equal_sets(members: DataFrame, min_size: int) -> DataFrame:
     """Name one ``original`` for all owners of the same set, told by a 128-bit fingerprint."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("low", "high")]
@@ -125,12 +150,14 @@ def _measure(candidates: DataFrame, members: DataFrame) -> DataFrame:
         F.struct(F.col(f"size_{side}").alias("size"), F.col(f"original_{side}").alias("owner"))
         for side in "ab"
     ]
-    in_both = (
-        candidates.withColumn("owner", F.least(*sides)["owner"])
-        .join(members, "owner")
-        .withColumn("owner", F.greatest(*sides)["owner"])
-        .join(members, ["owner", "item"])
+    smaller, larger = F.least(*sides), F.greatest(*sides)
+    pairs = materialize(
+        candidates.withColumns(
+            {"owner": smaller["owner"], "size": smaller["size"], "partner": larger["owner"]}
+        )
     )
+    of_partners = members.withColumnRenamed("owner", "partner")
+    in_both = with_items(pairs, members).join(of_partners, ["partner", "item"])
     in_either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
         in_both.groupBy("original_a", "original_b", "size_a", "size_b")

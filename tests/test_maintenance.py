@@ -17,7 +17,7 @@ from aulario.registry.queries import upsert_school_directory
 from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import Change, Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import LISTED, START, WRONG_ISBN, frame, records
+from tests.made_up import LISTED, START, WRONG_ISBN, frame, land, records
 
 
 @pytest.mark.parametrize(
@@ -102,6 +102,18 @@ def test_reissues_may_be_merged_late_and_in_pieces(spark):
     )
 
 
+def test_one_reissue_rewrites_one_of_many_files(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    data, store = tmp_path / "data", tmp_path / "store"
+    for title in "ABCD":
+        lists = records("school_code title", *((f"S{n:02}", title) for n in range(64)))
+        land(data, adoptions=lists)
+    land(data, adoption_reissues=records("school_code title", ("S03", "reissued")))
+    assert queries.merge_reissued_lists(spark, str(data), store).count() == 63 * 4 + 1
+    rewritten = Warehouse(spark, store).read_all_files("adoptions").count() - 64 * 4
+    assert rewritten <= 64 * 4 / 8
+
+
 def test_refreshed_counts_equal_a_recount_of_the_merged_table(spark, awkward_dir, tmp_path):
     queries.refresh_listed_counts(spark, awkward_dir, tmp_path)
     merged = queries.merge_reissued_lists(spark, awkward_dir)

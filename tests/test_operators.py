@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from aulario.operators import graphs, itemsets, joins, ranking, similarity, spreading
+from aulario.operators import graphs, itemsets, joins, merging, ranking, similarity, spreading
 from aulario.sources.tables import literal_table
 from tests.comparing import assert_same_rows
 from tests.plan_checks import assert_plan_scales, plan_of
@@ -68,6 +68,11 @@ def test_pairing_splits_a_hot_key_among_the_partners(spark, copies):
     assert sum(sizes) == 10_003 and max(sizes) < 5000
 
 
+def test_clustering_still_parts_the_copies_of_a_row(copies):
+    sizes = rows_per_task(merging.clustered_by(copies, ["key"]))
+    assert sum(sizes) == 30_000 and max(sizes) < 5000
+
+
 def test_only_a_small_table_is_marked_for_broadcasting(spark, skewed):
     for size, is_broadcast in ((10, True), (10**9, False)):
         joined = skewed.join(joins.broadcast_if_small(spark.range(size).toDF("key")), "key")
@@ -168,6 +173,18 @@ def test_similar_sets_with_crowded_buckets_and_many_copies(spark, monkeypatch):
     assert_same_rows(found.collect(), [pair for pair in expected if pair[3] >= 0.8])
 
 
+@pytest.mark.parametrize(("partners", "items"), [(2000, 5), (5, 2000)])
+def test_one_owners_pairs_get_their_items_in_many_tasks(
+    spark, set_conf, monkeypatch, partners, items
+):
+    set_conf(AS_IF_LARGE)
+    monkeypatch.setattr(similarity, "TILE_SIZE", 20)
+    pairs = spark.range(partners).selectExpr("-1 AS owner", f"{items} AS size", "id AS partner")
+    members = spark.range(items).selectExpr("-1 AS owner", "id AS item")
+    sizes = rows_per_task(similarity.with_items(pairs, members))
+    assert sum(sizes) == 10_000 and max(sizes) < 2000
+
+
 @pytest.mark.parametrize("sets", [0, 1000, 10**9])
 def test_bands_keep_their_recall_at_any_size(sets):
     bands, width = similarity.band_layout(sets, 0.8)
