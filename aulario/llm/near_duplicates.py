@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aulario.llm.batches import annotate, list_array, offsets_of, text_of
 from aulario.llm.probminhash import TOLERANCE, band_keys, merge_similar, weighted_shingles
 from aulario.operators.graphs import connected_components
-from aulario.operators.joins import having_match, lookup
+from aulario.operators.joins import having_match, lacking_match, lookup
 from aulario.sources.scratch import Snapshot, materialize
 
 MAX_BROADCAST_IDS = 2_000_000
@@ -55,32 +55,42 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     Other columns are ignored.
     """
     sketches = Snapshot(_sketch(docs.where(F.col("doc_id").isNotNull()), likeness))
+    # An id may have several texts, so the texts get numbers of their own, in the order of the ids.
     distinct = Snapshot(
-        sketches.rows.groupBy("digest", "load", "keys").agg(F.min("doc_id").alias("doc_id"))
+        sketches.rows.groupBy("digest", "load", "keys")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .orderBy("doc_id", "digest")
+        .withColumn("text_id", F.monotonically_increasing_id())
     )
     members = Snapshot(_neighbourhoods(distinct.rows))
-    wanted = Snapshot(members.rows.select("doc_id").distinct())
+    names = distinct.rows.select("text_id", "doc_id", "digest")
+    wanted = Snapshot(having_match(names, members.rows, ["text_id"]))
+    contents = docs.select("doc_id", text_of().alias("text"))
     texts = Snapshot(
-        _join_ids(docs.select("doc_id", text_of().alias("text")), wanted.rows, "left_semi")
-        .groupBy("doc_id")
-        .agg(F.max("text").alias("text"))
+        join_ids(contents, wanted.rows.select("doc_id"), "left_semi")
+        .groupBy(_digest())
+        .agg(F.first("text").alias("text"))
+        .join(wanted.rows, "digest")
+        .select("text_id", "text")
     )
 
     merges = [_verify(_blocks(members.rows), texts.rows, likeness)]
-    crowded = members.rows.where(F.col("blocks") > 1).withColumn("class_id", F.col("doc_id"))
+    crowded = members.rows.where(F.col("blocks") > 1).withColumn("class_id", F.col("text_id"))
     if not crowded.isEmpty():
         unsettled = _unsettled(_renamed(crowded, merges[0]), texts.rows, likeness)
         if not unsettled.rows.isEmpty():
             merges.append(_verify(_block_pairs(unsettled.rows), texts.rows, likeness))
         unsettled.discard()
 
-    by_text = distinct.rows.select("digest", F.col("doc_id").alias("class_id"))
+    by_text = distinct.rows.select("digest", F.col("text_id").alias("class_id"))
     for merge in merges:
         by_text = _renamed(by_text, merge)
+    least_ids = names.select(F.col("text_id").alias("class_id"), F.col("doc_id").alias("least_id"))
+    by_text = materialize(lookup(by_text, least_ids, ["class_id"], "inner", salted=True))
     classes = materialize(
         lookup(sketches.rows.select("doc_id", "digest"), by_text, ["digest"], "inner", salted=True)
         .groupBy("doc_id")
-        .agg(F.min("class_id").alias("class_id"))
+        .agg(F.min("least_id").alias("class_id"))
     )
     for snapshot in (sketches, distinct, members, wanted, texts):
         snapshot.discard()
@@ -90,21 +100,28 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Keep one row of each class, that of its least ``doc_id``, with all its columns."""
     named = docs.where(F.col("doc_id").isNotNull())
-    copies = near_duplicate_classes(named, likeness).where("doc_id <> class_id").select("doc_id")
-    kept = _join_ids(named, copies, "left_anti")
+    classes = near_duplicate_classes(named, likeness)
+    # The id that names a class may itself have gone to a lesser one, by another of its texts.
+    firsts = classes.groupBy("class_id").agg(F.min("doc_id").alias("doc_id"))
+    copies = materialize(lacking_match(classes.select("doc_id"), firsts, ["doc_id"]))
+    kept = join_ids(named, copies, "left_anti")
     repeated = materialize(named.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if not repeated.isEmpty():
-        once = _join_ids(kept, repeated, "left_semi").dropDuplicates(["doc_id"])
-        kept = _join_ids(kept, repeated, "left_anti").unionByName(once)
+        once = join_ids(kept, repeated, "left_semi").dropDuplicates(["doc_id"])
+        kept = join_ids(kept, repeated, "left_anti").unionByName(once)
     return kept
 
 
-def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Filter by stored ids. If they are few enough to broadcast, no text is shuffled."""
     side = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
     return docs.join(side, docs["doc_id"] == side["doc_id"], how)
 
 
+def _digest() -> Column:
+    return F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("digest")
+
+
 def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
     def keys_of(texts: pa.Array) -> list[pa.Array]:
         shingles = weighted_shingles(texts, likeness.shingle_words)
@@ -115,7 +132,7 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
     size = F.greatest(F.octet_length("text"), F.lit(MIN_DOCUMENT_BYTES))
     described = docs.select("doc_id", text_of().alias("text")).select(
         "*",
-        F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("digest"),
+        _digest(),
         (size / likeness.block_bytes).alias("load"),
     )
     return annotate(
@@ -125,30 +142,30 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """Each ``leader`` with its documents, their ``load`` in blocks, and how many ``blocks``."""
-    entries = sketches.select("doc_id", F.explode("keys").alias("key"))
+    entries = sketches.select("text_id", F.explode("keys").alias("key"))
     leaders = (
         entries.groupBy("key")
-        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("count"))
+        .agg(F.min("text_id").alias("leader"), F.count("*").alias("count"))
         .where("count > 1")
     )
     led = lookup(entries, leaders.drop("count"), ["key"], "inner", salted=True)
-    pairs = led.select("leader", "doc_id").distinct()
-    members = materialize(lookup(pairs, sketches.select("doc_id", "load"), ["doc_id"], "inner"))
+    pairs = led.select("leader", "text_id").distinct()
+    members = materialize(lookup(pairs, sketches.select("text_id", "load"), ["text_id"], "inner"))
     sizes = members.groupBy("leader").agg(F.ceil(F.sum("load")).alias("blocks"))
     return lookup(members, sizes, ["leader"], "inner", salted=True)
 
 
 def _some_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("leader", "doc_id"), blocks)
+    return F.pmod(F.xxhash64("leader", "text_id"), blocks)
 
 
 def _blocks(members: DataFrame) -> DataFrame:
     """Each document in one ``tile`` of each of its neighbourhoods, and the leader in all."""
-    leads = F.col("doc_id") == F.col("leader")
+    leads = F.col("text_id") == F.col("leader")
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     block = F.explode(F.when(leads, every_block).otherwise(F.array(_some_block("blocks"))))
     return members.withColumn("block", block).select(
-        F.struct("leader", "block").alias("tile"), "doc_id", F.col("doc_id").alias("class_id")
+        F.struct("leader", "block").alias("tile"), "text_id", F.col("text_id").alias("class_id")
     )
 
 
@@ -167,20 +184,20 @@ def _unsettled(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Snap
     divided = Snapshot(having_match(members, _in_several_classes(members, "leader"), ["leader"]))
     if divided.rows.isEmpty():
         return divided
-    documents = texts.join(divided.rows.select("doc_id", "class_id").distinct(), "doc_id")
+    documents = texts.join(divided.rows.select("text_id", "class_id").distinct(), "text_id")
     shingles = Snapshot(
         annotate(documents, lambda: shares_of, "shingle array<long>, share array<double>").select(
-            "doc_id", "class_id", F.inline(F.arrays_zip("shingle", "share"))
+            "text_id", "class_id", F.inline(F.arrays_zip("shingle", "share"))
         )
     )
     common = _in_several_classes(shingles.rows, "shingle")
     open_to_others = (
         lookup(shingles.rows, common, ["shingle"], "left_semi", salted=True)
-        .groupBy("doc_id")
+        .groupBy("text_id")
         .agg(F.sum("share").alias("share"))
         .where(F.col("share") >= likeness.threshold - 2 * TOLERANCE)
     )
-    unsettled = Snapshot(having_match(divided.rows, open_to_others, ["doc_id"]))
+    unsettled = Snapshot(having_match(divided.rows, open_to_others, ["text_id"]))
     divided.discard()
     shingles.discard()
     return unsettled
@@ -213,7 +230,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     return (
         lookup(members, layouts, ["leader"], "inner", salted=True)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(tile.alias("tile"), "doc_id", "class_id")
+        .select(tile.alias("tile"), "text_id", "class_id")
     )
 
 
@@ -233,7 +250,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
 
     member = F.struct(F.col("class_id").cast("long"), "text")
     links = materialize(
-        tiles.join(texts, "doc_id")
+        tiles.join(texts, "text_id")
         # The work per byte is high, so these partitions must not be merged for being small.
         .repartition(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile")
         .groupBy("tile")

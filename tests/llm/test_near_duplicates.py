@@ -80,5 +80,18 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert sorted(kept.collect()) == [(n, texts[n], "in the way", "in the way") for n in (-3, 9)]
 
 
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    first, last = f"a {prose(7, 100)}", f"z {prose(8, 100)}"
+    texts = {1: first, 2: with_changes(first, 1, 1), 3: first, 4: with_changes(last, 2, 1)}
+    docs = documents(spark, texts).union(documents(spark, {1: last, 5: prose(9, 100)}))
+    assert dict(near_duplicate_classes(docs).collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5}
+
+
+def test_a_class_keeps_a_row_when_its_least_id_goes_to_another(spark):
+    one, other = prose(7, 100), prose(8, 100)
+    docs = documents(spark, {1: one, 2: one, 3: other}).union(documents(spark, {2: other}))
+    assert sorted(drop_near_duplicates(docs).collect()) == [(1, one), (3, other)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
