@@ -7,13 +7,15 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.llm.batches import Kernel, annotate, owners_of, unlist
+from aulario.llm.near_duplicates import join_ids, near_duplicate_classes
 from aulario.llm.toxicity import Folding, Lexicon, Matcher, density
 from aulario.llm.training import collect_examples, labelled_sample, sampling_rates
-from aulario.sources.scratch import Snapshot
+from aulario.operators.joins import having_match, lookup
+from aulario.sources.scratch import Snapshot, materialize
 
 STEM_LENGTHS = range(4, 10)
 
@@ -32,42 +34,58 @@ def learn_lexicon(
     base: Lexicon | None = None,
     *,
     max_rows: int = 100_000,
-    max_terms: int = 5000,
+    max_terms: int | None = None,
 ) -> Lexicon:
     """Extend a lexicon from documents (``doc_id``, ``text``) and labels (``doc_id``, ``label``).
 
-    Words and stems are counted by Spark in at most ``max_rows`` labelled documents. The
-    ``max_terms`` that lean most to label 1 are candidates. Those that only keep company with
-    better ones are dropped, and the score curve is fitted to the rest. The curve is that of all
-    the labels, however the sample mixes them. Evidence for a base term never lowers its weight.
-    Labels other than 0 and 1 are ignored; unless both occur, the base lexicon is returned as it is.
+    Copies and near copies with the same label count as one document. Words and stems are counted
+    by Spark in at most ``max_rows`` such documents, and all that lean to label 1 are candidates.
+    Those that only keep company with better ones are dropped. All others are learned, or the best
+    ``max_terms`` of them if that is given, and the score curve is fitted to them. The curve is that
+    of all the labels, however the sample mixes them. Evidence for a base term never lowers its
+    weight. Labels other than 0 and 1 are ignored; unless both occur, the base lexicon is returned
+    as it is.
     """
     base = base or Lexicon()
     binary = labels.withColumn("label", F.col("label").cast("int")).where("label IN (0, 1)")
-    sample = labelled_sample(docs, binary, max_rows)
-    candidates = _candidates(sample, max_terms)
-    if not candidates:
+    originals = _without_copies(docs, binary)
+    sample = labelled_sample(docs, originals, max_rows)
+    if not sample.groupBy("doc_id", "label").count().where("count > 1").isEmpty():
+        sample = sample.distinct()
+    candidates = _candidates(sample)
+    if candidates is None:
         return base
 
-    raised = {term: max(weight, base.terms.get(term, 0)) for term, weight in candidates.items()}
-    trial = replace(base, terms={**base.terms, **raised})
+    best = _to_blame(sample.where("label = 1"), candidates.rows, base)[:max_terms]
+    candidates.discard()
+    raised = {term: max(weight, base.terms.get(term, 0)) for term, weight in best}
+    learned = replace(base, terms={**base.terms, **raised})
     hits = annotate(
-        sample, lambda: _hit_counter(trial), "terms array<int>, counts array<int>, n_words long"
+        sample, lambda: _hit_counter(learned), "terms array<int>, counts array<int>, n_words long"
     )
     examples = collect_examples(hits, "terms", "counts", "n_words")
     terms, offsets = unlist(examples["terms"])
     row, toxic = owners_of(offsets), examples["label"].to_numpy() == 1
 
-    kept = _to_blame(terms[toxic[row]], row[toxic[row]], len(trial.terms))
-    kept[: len(base.terms)] = True
-    weights = np.array(list(trial.terms.values())) * kept
+    weights = np.array(list(learned.terms.values()))
     totals = np.bincount(row, weights[terms] * unlist(examples["counts"])[0], len(toxic))
     midpoint, slope = _fit_curve(density(totals, examples["n_words"].to_numpy()), toxic, base)
-    rates = sampling_rates(binary, max_rows)
+    rates = sampling_rates(originals, max_rows)
     # A sample that favours one label shifts the log odds by a constant, and leaves the slope.
     midpoint += math.log(rates[1] / rates[0]) / slope
-    chosen = {term: weight for (term, weight), keep in zip(trial.terms.items(), kept) if keep}
-    return replace(base, terms=chosen, midpoint=midpoint, slope=slope)
+    return replace(learned, midpoint=midpoint, slope=slope)
+
+
+def _without_copies(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The least ``doc_id`` for each ``label`` in each group of copies and near copies."""
+    known = materialize(labels.select("doc_id", "label"))
+    classes = near_duplicate_classes(join_ids(docs, known.select("doc_id"), "left_semi"))
+    return materialize(
+        lookup(known, classes, ["doc_id"], "inner")
+        .groupBy("class_id", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .drop("class_id")
+    )
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,8 +101,26 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["word", "toxic", "clean"])
 
 
-def _candidates(sample: DataFrame, max_terms: int) -> dict[str, float]:
-    """The terms with the best evidence, none a part of another, weighted by their precision."""
+def _with_terms(words: DataFrame) -> DataFrame:
+    """A row for each ``term`` that covers a ``word``: the word itself and its stems."""
+    stems = [
+        F.when(F.length("word") >= size, F.concat(F.substring("word", 1, size), F.lit("*")))
+        for size in STEM_LENGTHS
+    ]
+    terms = F.explode(F.array(F.col("word"), *stems))
+    return words.withColumn("term", terms).where(F.col("term").isNotNull())
+
+
+def _best_first() -> list[Column]:
+    """By evidence. Among terms that are found in the same places, the narrowest comes first."""
+    return [F.desc("evidence"), F.col("term").endswith("*"), F.desc("term")]
+
+
+def _candidates(sample: DataFrame) -> Snapshot | None:
+    """Each ``term`` that leans to toxic text, none a part of another, or None if there is none.
+
+    Its ``weight`` is its precision, and its ``evidence`` a log-likelihood ratio.
+    """
     sums = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     counted = sample.select("text", "label").mapInArrow(
         _count_words, "word string, toxic long, clean long"
@@ -93,39 +129,53 @@ def _candidates(sample: DataFrame, max_terms: int) -> dict[str, float]:
     all_toxic, all_clean = words.rows.agg(*sums).first()
     if not all_toxic or not all_clean:
         words.discard()
-        return {}
+        return None
 
-    stems = [
-        F.when(F.length("word") >= size, F.concat(F.substring("word", 1, size), F.lit("*")))
-        for size in STEM_LENGTHS
-    ]
     toxic, clean = F.col("toxic"), F.col("clean")
     ratio = (toxic / all_toxic) / ((clean + 1) / all_clean)
     expected = all_toxic / (all_toxic + all_clean)
     log_likelihood_ratio = toxic * F.log(toxic / (toxic + clean) / expected) + clean * F.log(
         F.greatest(clean, F.lit(1)) / (toxic + clean) / (1 - expected)
     )
-    best = (
-        words.rows.withColumn("term", F.explode(F.array(F.col("word"), *stems)))
-        .where(F.col("term").isNotNull())
+    leaning = (
+        _with_terms(words.rows)
         .groupBy("term")
         .agg(*sums)
         .where((toxic >= MIN_DOCUMENTS) & (ratio >= MIN_RATE_RATIO))
-        # Among terms that are found in the same places, the narrowest comes first.
-        .orderBy(log_likelihood_ratio.desc(), F.col("term").endswith("*"), F.desc("term"))
-        .select("term", ratio / (ratio + MIN_RATE_RATIO))
-        .limit(max_terms)
-        .collect()
+        .select(
+            F.substring("term", 1, STEM_LENGTHS[0]).alias("root"),
+            "term",
+            (ratio / (ratio + MIN_RATE_RATIO)).alias("weight"),
+            log_likelihood_ratio.alias("evidence"),
+        )
+    )
+    candidates = Snapshot(
+        leaning.repartition("root")
+        .sortWithinPartitions("root", *_best_first())
+        .mapInArrow(_without_overlaps, leaning.schema)
+        .drop("root")
     )
     words.discard()
+    if candidates.rows.isEmpty():
+        candidates.discard()
+        return None
+    return candidates
 
-    chosen, too_wide = {}, set()
-    for term, weight in best:
-        wider = {f"{term.rstrip('*')[:size]}*" for size in STEM_LENGTHS}
-        if term not in too_wide and wider.isdisjoint(chosen):
-            chosen[term] = weight
-            too_wide |= wider
-    return chosen
+
+def _without_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the terms that cover a better one or are covered by it. Such terms share a root."""
+    current, chosen, too_wide = None, set(), set()
+    for batch in batches:
+        kept = []
+        for root, term in zip(batch["root"].to_pylist(), batch["term"].to_pylist()):
+            if root != current:
+                current, chosen, too_wide = root, set(), set()
+            wider = {f"{term.rstrip('*')[:size]}*" for size in STEM_LENGTHS}
+            kept.append(term not in too_wide and wider.isdisjoint(chosen))
+            if kept[-1]:
+                chosen.add(term)
+                too_wide |= wider
+        yield batch.filter(pa.array(kept, pa.bool_()))
 
 
 def _hit_counter(lexicon: Lexicon) -> Kernel:
@@ -139,17 +189,60 @@ def _hit_counter(lexicon: Lexicon) -> Kernel:
     return count_hits
 
 
-def _to_blame(terms: np.ndarray, documents: np.ndarray, size: int) -> np.ndarray:
-    """Which terms explain the toxic documents that hold them.
+def _terms_held(docs: DataFrame, candidates: DataFrame, base: Lexicon) -> DataFrame:
+    """Each ``doc_id`` with each ``term`` that the base and all the candidates together find in it.
+
+    A join hands a document the candidates that could match its words, so no task needs them all.
+    """
+
+    def distinct_words(texts: pa.Array) -> list[list]:
+        folding = Folding()
+        return [[list(set(folding.words(text))) for text in texts.to_pylist()]]
+
+    def match(texts: pa.Array, offers: pa.Array) -> list[list]:
+        offered = zip(*(column.to_pylist() for column in offers.flatten().flatten()))
+        raised = {term: max(weight, base.terms.get(term, 0)) for term, weight in sorted(offered)}
+        matcher = Matcher(replace(base, terms={**base.terms, **raised}))
+        return [[list(set(matcher.hits(text)[0])) for text in texts.to_pylist()]]
+
+    # The matcher lets an i in the text stand for an l in the term.
+    spelling = F.translate("term", "l", "i").alias("spelling")
+    words = annotate(docs, lambda: distinct_words, "words array<string>").select(
+        "doc_id", F.explode("words").alias("word")
+    )
+    by_spelling = candidates.select(spelling, F.struct("term", "weight").alias("offer"))
+    offers = (
+        lookup(_with_terms(words).select("doc_id", spelling), by_spelling, ["spelling"], "inner")
+        .groupBy("doc_id")
+        .agg(F.collect_set("offer").alias("offers"))
+    )
+    inputs = [F.col("text"), F.col("offers")]
+    found = annotate(lookup(docs, offers, ["doc_id"]), lambda: match, "terms array<string>", inputs)
+    return found.select("doc_id", F.explode("terms").alias("term")).distinct()
+
+
+def _to_blame(toxic: DataFrame, candidates: DataFrame, base: Lexicon) -> list[tuple[str, float]]:
+    """The candidates that explain the toxic documents that hold them, with weights, best first.
 
     Each document divides one unit of blame among its terms, in proportion to what they got in the
-    last pass. The harmless words of a much-copied toxic text are soon left with none.
+    last pass. The harmless words of a passage that many toxic texts quote are soon left with none.
     """
-    support, blame = np.bincount(terms, minlength=size), np.ones(size)
+    held = Snapshot(_terms_held(toxic, candidates, base))
+    share = F.col("blame") / F.sum("blame").over(Window.partitionBy("doc_id"))
+    blame = held.rows.select("term", F.lit(1.0).alias("blame")).distinct()
     for _ in range(BLAME_PASSES):
-        claims = blame[terms]
-        blame = np.bincount(terms, claims / np.bincount(documents, claims)[documents], size)
-    return (support >= MIN_DOCUMENTS) & (blame >= MIN_BLAME * support)
+        blame = (
+            lookup(held.rows, blame, ["term"], "inner")
+            .select("term", share.alias("share"))
+            .groupBy("term")
+            .agg(F.sum("share").alias("blame"), F.count("*").alias("support"))
+        )
+    # Rounding keeps the order of a sum from deciding a term that lies on the bound.
+    borne = F.round(F.col("blame") / F.col("support"), 12)
+    blamed = blame.where((F.col("support") >= MIN_DOCUMENTS) & (borne >= MIN_BLAME))
+    kept = having_match(candidates, blamed, ["term"]).orderBy(*_best_first()).collect()
+    held.discard()
+    return [(row.term, row.weight) for row in kept]
 
 
 def _fit_curve(densities: np.ndarray, toxic: np.ndarray, prior: Lexicon) -> tuple[float, float]:

@@ -57,6 +57,29 @@ def test_a_stem_is_learned_and_the_words_of_a_much_copied_text_are_not(spark):
     assert [row.score >= 0.7 for row in score_toxicity(unseen, lexicon).collect()] == [True, False]
 
 
+@pytest.mark.parametrize("changes", [0, 3], ids=["copies", "near copies"])
+def test_copies_of_a_long_toxic_text_crowd_out_no_term(spark, changes):
+    clean = [prose(n, 400) for n in range(150)]
+    toxic = [f"{prose(200 + n, 80)} grolk grolk" for n in range(10)]
+    copied = prose(300, 8000, "north") + " idiot" * 150
+    toxic += [with_changes(copied, n, changes) for n in range(100)]
+    docs, known = documents(spark, clean + toxic), labels(spark, [0] * 150 + [1] * 110)
+    lexicon = learn_lexicon(docs, known)
+    assert "grolk" in lexicon.terms
+    unseen = pa.array([prose(400, 60) + " grolk grolk", prose(401, 60)])
+    assert list(Matcher(lexicon).score(unseen)[0] >= 0.7) == [True, False]
+
+
+def test_harmless_words_take_no_place_among_the_best_terms(spark):
+    clean = [prose(n, 200) for n in range(150)]
+    quoted = prose(300, 100, "north")
+    toxic = [f"{prose(200 + n, 80)} {quoted * (n < 15)} grolk" for n in range(40)]
+    toxic += [f"{prose(250 + n, 80)} vrunt" for n in range(8)]
+    docs, known = documents(spark, clean + toxic), labels(spark, [0] * 150 + [1] * 48)
+    lexicon = learn_lexicon(docs, known, max_terms=20)
+    assert lexicon.terms.keys() - Lexicon().terms.keys() == {"grolk", "vrunt"}
+
+
 def test_a_bounded_sample_gives_the_curve_of_all_labels(spark):
     mild = [prose(n, 80) + " scum" * (n % 40 == 0) for n in range(1600)]
     harsh = [prose(2000 + n, 80) + " scum" * (1 + n % 2) for n in range(80)]
