@@ -6,7 +6,7 @@ pages. One linear scan then finds the contiguous region with the greatest sum (P
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -83,11 +83,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     """
 
     def marked_text(batch: pa.Array) -> list[list[str]]:
-        texts = []
-        for tokens in map(tokenize, batch.to_pylist()):
-            marked = [one for one in tokens if one.text is None or one.context.zone == ARTICLE]
-            texts.append("\n".join(text for _, text in text_blocks(marked)))
-        return [texts]
+        return [[_marked_text(tokenize(html)) for html in batch.to_pylist()]]
 
     labelled = annotate(pages, lambda: marked_text, "main_text string", [text_of("html")])
     return labelled.where(F.col("main_text") != "")
@@ -99,15 +95,50 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
     Each page is counted as it is, and once more with its marks ignored. Pages without a label are
     left out. Only the totals are collected: a few hundred, however many pages there are.
     """
+    known = labelled.where(F.col("main_text").isNotNull())
+    pages = known.select(text_of("html").alias("html"), text_of("main_text").alias("main_text"))
+    return _count_tokens(pages, lambda tokens, main_text: main_text)
+
+
+def fit_weights_to_markup(pages: DataFrame) -> TokenWeights:
+    """What ``fit_token_weights`` learns from ``label_by_markup``, with each page parsed once."""
+    html = pages.select(text_of("html").alias("html"))
+    return _count_tokens(html, lambda tokens: _marked_text(tokens) or None)
+
+
+def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
+    """Add the ``text`` of each whole ``html``: the blocks of its best region, one per line.
+
+    References are decoded, white space in a block becomes one space, and ``<br>`` ends a block.
+    Adverts, forms and other furniture within the region are left out. A null page, or one without
+    words, gives the empty text. Repeated rows stay, and a column ``text`` is replaced.
+    """
+
+    def extract_all(batch: pa.Array) -> list[list[str]]:
+        return [list(map(weights.extract, batch.to_pylist()))]
+
+    return annotate(pages, lambda: extract_all, "text string", [text_of("html")])
+
+
+def _marked_text(tokens: list[Token]) -> str:
+    marked = [one for one in tokens if one.text is None or one.context.zone == ARTICLE]
+    return "\n".join(text for _, text in text_blocks(marked))
+
+
+def _count_tokens(pages: DataFrame, label_of: Callable[..., str | None]) -> TokenWeights:
+    """Count the pages to which a function of their tokens and further columns gives a label."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, main = Counter(), Counter()
         for batch in batches:
-            for html, label in zip(*batch.columns):
+            for html, *further in zip(*batch.columns):
                 tokens = tokenize(html.as_py())
-                in_main = _in_main_text(tokens, label.as_py())
+                label = label_of(tokens, *(value.as_py() for value in further))
+                if label is None:
+                    continue
+                in_main, sizes = _in_main_text(tokens, label), list(map(_size, tokens))
                 for features in {tuple(_features(tokens)), tuple(_features(tokens, blind=True))}:
-                    for feature, size, inside in zip(features, map(_size, tokens), in_main):
+                    for feature, size, inside in zip(features, sizes, in_main):
                         seen[feature] += size
                         main[feature] += size * inside
         if seen:
@@ -115,29 +146,13 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
             yield pa.record_batch(columns, ["feature", "seen", "main"])
 
     totals = (
-        labelled.where(F.col("main_text").isNotNull())
-        .select(text_of("html").alias("html"), text_of("main_text").alias("main_text"))
-        .mapInArrow(count, "feature array<string>, seen long, main long")
+        pages.mapInArrow(count, "feature array<string>, seen long, main long")
         .groupBy("feature")
         .agg(F.sum("seen"), F.sum("main"))
     )
     return TokenWeights({tuple(feature): (seen, main) for feature, seen, main in totals.collect()})
 
 
-def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
-    """Add the ``text`` of each whole ``html``: the blocks of its best region, one per line.
-
-    References are decoded, white space in a block becomes one space, and ``<br>`` ends a block.
-    Adverts, forms and other furniture within the region are left out. A null page, or one without
-    words, gives the empty text. Repeated rows stay, and a column ``text`` is replaced.
-    """
-
-    def extract_all(batch: pa.Array) -> list[list[str]]:
-        return [list(map(weights.extract, batch.to_pylist()))]
-
-    return annotate(pages, lambda: extract_all, "text string", [text_of("html")])
-
-
 def _size(token: Token) -> int:
     return 1 if token.text is None else len(token.text.split())
 

@@ -12,7 +12,7 @@ from aulario.llm.byte_pairs import read_vocabulary
 from aulario.llm.decontamination import mark_benchmark_passages
 from aulario.llm.language import LanguageModel, identify_language, train_language_model
 from aulario.llm.licenses import scan_licenses
-from aulario.llm.main_text import extract_main_text, fit_token_weights, label_by_markup
+from aulario.llm.main_text import extract_main_text, fit_weights_to_markup
 from aulario.llm.near_duplicates import near_duplicate_classes
 from aulario.llm.packing import cut_pieces, pack_best_fit
 from aulario.llm.quality import score_quality, train_quality_model
@@ -25,9 +25,6 @@ from aulario.sources.tables import DataFolder
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
 
-# About this many pages teach the weights of the text extraction.
-TRAINING_PAGES = 2000
-
 # Every document whose id is a multiple of this is searched for.
 QUERY_EVERY = 20
 
@@ -100,10 +97,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of each page, by weights learned from pages that mark their article."""
+    """The main text of each page, by weights learned from all pages that mark their article."""
     pages = read_table(spark, data_dir, "pages")
-    sample = pages.where(F.pmod(F.xxhash64("page_id"), max(pages.count(), 1)) < TRAINING_PAGES)
-    return extract_main_text(pages, fit_token_weights(label_by_markup(sample))).select(
+    return extract_main_text(pages, fit_weights_to_markup(pages)).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 

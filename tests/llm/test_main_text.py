@@ -10,12 +10,14 @@ from hypothesis import strategies as st
 from aulario.llm import queries
 from aulario.llm.main_text import (
     TAG,
+    WORD,
     TokenWeights,
     best_run,
     extract_main_text,
     fit_token_weights,
     label_by_markup,
 )
+from aulario.llm.markup import ARTICLE
 from aulario.sources.tables import literal_table
 from tests.llm.made_up import prose
 
@@ -95,6 +97,23 @@ def test_odd_rows(spark):
     assert extract_main_text(pages.limit(0), untrained).collect() == []
 
 
+def test_every_marked_page_teaches_the_weights(spark, tmp_path, monkeypatch):
+    marked = f"{MENU}<article><p>{TWO}</p></article><div>{NOISE}</div>"
+    rows = [(n, "", "<p>a" if n % 100 else marked) for n in range(6000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    used = []
+
+    def watched(table, learned):
+        used.append(learned)
+        return extract_main_text(table, learned)
+
+    monkeypatch.setattr(queries, "extract_main_text", watched)
+    assert queries.page_texts(spark, str(tmp_path)).count() == 6000
+    assert used[0].counts[ARTICLE, WORD, "p"] == (60 * 40, 60 * 40)
+    assert used == [fit_token_weights(label_by_markup(pages))]
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     pages = queries.read_table(spark, sample_dir, "pages")
     for row in queries.page_texts(spark, sample_dir).join(pages, "page_id").collect():
