@@ -56,12 +56,14 @@ def annotate(
     arguments = [column.alias(f"_{place}") for place, column in enumerate(inputs or [text_of()])]
     # Were it known to be deterministic, a filter on its result would get a second evaluation.
     computed = F.arrow_udf(run, schema).asNondeterministic()(F.struct(*arguments))
+    return with_fields(rows, computed, schema.names)
+
+
+def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """Add fields of a struct, which is computed once, in place of any columns of their names."""
     holder = f"_{uuid.uuid4().hex}"
-    return (
-        rows.withColumn(holder, computed)
-        .withColumns({name: F.col(holder)[name] for name in schema.names})
-        .drop(holder)
-    )
+    fields = {name: F.col(holder)[name] for name in names}
+    return rows.withColumn(holder, struct).withColumns(fields).drop(holder)
 
 
 def slices(texts: pa.Array, size: int) -> Iterator[slice]:

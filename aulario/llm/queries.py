@@ -1,8 +1,9 @@
 """The corpus jobs, bound to a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang, ...), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). The classifiers never learn from
-the rows that they mark ``held_out``, so those rows measure them.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding,
+label). The classifiers never learn from the rows that they mark ``held_out``, so those rows
+measure them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +14,17 @@ from aulario.llm.decontamination import mark_benchmark_passages
 from aulario.llm.language import LanguageModel, identify_language, train_language_model
 from aulario.llm.licenses import scan_licenses
 from aulario.llm.main_text import extract_main_text, fit_weights_to_markup
+from aulario.llm.mixing import cycled_weights, mix_sources
 from aulario.llm.near_duplicates import near_duplicate_classes
 from aulario.llm.packing import cut_pieces, pack_best_fit
+from aulario.llm.periodic_runs import collapse_runs, most_repeated
 from aulario.llm.quality import score_quality, train_quality_model
 from aulario.llm.search import build_index, search
 from aulario.llm.toxic_terms import learn_lexicon
 from aulario.llm.toxicity import Lexicon, score_toxicity
-from aulario.sources.scratch import Snapshot
+from aulario.llm.vector_codes import encode_vectors, train_codebooks
+from aulario.operators.joins import lookup
+from aulario.sources.scratch import Snapshot, materialize
 from aulario.sources.tables import DataFolder
 
 TOXIC_FROM = 0.7
@@ -28,6 +33,12 @@ GOOD_FROM = 0.5
 # Every document whose id is a multiple of this is searched for.
 QUERY_EVERY = 20
 
+# The training mix: the weights that the sources get in turn, its size as a multiple of the corpus,
+# and how often a document may be repeated.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
+MIX_EPOCHS = 2
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with all its columns."""
@@ -119,6 +130,51 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of eight bytes, with the error that it and its label suffer."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors)
+    encoded = encode_vectors(vectors, codebooks)
+    codes = materialize(encoded.select("vec_id", "label", "code", "error"))
+    by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return lookup(codes, by_label, ["label"], "inner", nulls_match=True, salted=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's most repeated run, with checksums of all its runs and its collapsed text."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+
+    return (
+        collapse_runs(docs.select("doc_id", "text"))
+        .withColumn("worst", most_repeated())
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "worst.*",
+            F.expr("1000 * worst.length DIV worst.period").alias("exponent_milli"),
+            F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of the sources by their weights takes from each document."""
+    docs = read_table(spark, data_dir, "documents")
+    weights = cycled_weights(docs, SOURCE_WEIGHTS)
+    mix = mix_sources(docs, weights, budget_share=MIX_SHARE, max_epochs=MIX_EPOCHS)
+    columns = ["doc_id", "size", "source_size", "target", "taken", "source", "copies"]
+    return mix.by_document().select(columns)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
