@@ -4,9 +4,12 @@ A text is lower-cased and cut into windows of fixed length. Each byte is embedde
 several widths slide over the window, the strongest response of each filter is kept, and a softmax
 layer turns those into probabilities (Kim, "Convolutional neural networks for sentence
 classification", 2014). A document's probabilities are the mean over all its windows.
+
+A softmax always picks one of its languages. So the model also remembers which runs of three bytes
+its training texts had, and tells how much of a text is made of those.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from aulario.llm.batches import annotate, binary_array, bytes_of, offsets_of, owners_of
+from aulario.llm.batches import annotate, bytes_of, offsets_of, owners_of
 from aulario.llm.training import collect_examples, labelled_sample, softmax
 
 UNDETERMINED = "und"
@@ -29,6 +32,10 @@ STRIDE = 96
 WINDOW = STRIDE + WIDEST - 1
 WINDOWS_PER_BATCH = 64
 
+# A run of three bytes is familiar if it makes up this share of some language's training text.
+FAMILIAR_SHARE = 1e-5
+TRIGRAM_BITS = 20
+
 
 @dataclass
 class LanguageModel:
@@ -40,6 +47,7 @@ class LanguageModel:
     filter_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
+    familiar: np.ndarray = field(default_factory=lambda: np.zeros(2**TRIGRAM_BITS, bool))
 
     def parameters(self) -> list[np.ndarray]:
         """The arrays that training changes, in the order of ``gradients``."""
@@ -68,20 +76,24 @@ class LanguageModel:
         at_embedding = np.stack([np.bincount(strongest.ravel(), by, 256) for by in at_bytes.T], 1)
         return [at_embedding, at_filters, at_hidden.sum(0), hidden.T @ error, error.sum(0)]
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text and its probability."""
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its probability, and the text's familiar share."""
         if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts))
         windows, lengths, offsets = _cut_windows(texts)
-        votes = np.zeros((len(windows), len(self.languages)))
+        votes, known = np.zeros((len(windows), len(self.languages))), np.zeros((len(windows), 2))
         for start in range(0, len(windows), WINDOWS_PER_BATCH):
             batch = slice(start, start + WINDOWS_PER_BATCH)
             votes[batch] = self.probabilities(windows[batch]) * lengths[batch, None]
+            trigrams, whole = _trigrams(windows[batch])
+            known[batch] = np.stack([self.familiar.take(trigrams) & whole, whole]).sum(axis=2).T
         totals = np.add.reduceat(votes, offsets[:-1])
+        familiar, all_trigrams = np.add.reduceat(known, offsets[:-1]).T
         readable = _has_letter(texts)
         return (
             np.where(readable, np.array(self.languages)[totals.argmax(axis=1)], UNDETERMINED),
             np.where(readable, totals.max(axis=1) / totals.sum(axis=1), 0.0),
+            np.where(readable, (familiar + 1) / (all_trigrams + 1), 0.0),
         )
 
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,49 +107,51 @@ def train_language_model(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    max_rows: int = 12_000,
-    windows_per_row: int = 8,
+    max_rows: int = 3000,
     steps: int = 1200,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit the network to documents (``doc_id``, ``text``) and labels (``doc_id``, ``label``).
 
-    At most ``max_rows`` documents are used. Each gives up to ``windows_per_row`` windows, spread
-    evenly over its whole text. Null labels and texts without a letter teach nothing; if there is
-    nothing else, the model knows no language.
+    At most ``max_rows`` documents are used, each whole. Training passes over all their windows
+    until it has made at least ``steps`` steps. Null labels and texts without a letter teach
+    nothing; if there is nothing else, the model knows no language.
     """
-
-    def spread_windows(texts: pa.Array) -> list[pa.Array]:
-        windows, _, offsets = _cut_windows(texts)
-        available = np.diff(offsets)
-        taken = np.minimum(available, windows_per_row) * _has_letter(texts)
-        starts = offsets_of(taken)
-        text = owners_of(starts)
-        place = (np.arange(len(text)) - starts[text] + 0.5) / taken[text]
-        chosen = offsets[text] + (place * available[text]).astype(int)
-        return [binary_array(windows[chosen].ravel(), starts * WINDOW)]
-
-    sample = annotate(
-        labelled_sample(docs, labels, max_rows), lambda: spread_windows, "windows binary"
-    )
-    examples = collect_examples(sample.where("length(windows) > 0"), "windows")
+    examples = collect_examples(labelled_sample(docs, labels, max_rows), "text")
+    examples = examples.filter(_has_letter(examples["text"]))
     languages, targets = np.unique(examples["label"].to_numpy().astype(str), return_inverse=True)
     random = np.random.default_rng(seed)
     model = _untrained(languages.tolist(), random)
+    windows, _, offsets = _cut_windows(examples["text"].combine_chunks())
+    targets = targets[owners_of(offsets)]
+    for language in range(len(languages)):
+        trigrams, whole = _trigrams(windows[targets == language])
+        counts = np.bincount(trigrams[whole], minlength=len(model.familiar))
+        model.familiar |= counts > FAMILIAR_SHARE * counts.sum()
     if len(languages) > 1:
-        data, offsets = bytes_of(examples["windows"].combine_chunks())
-        _fit(model, data.reshape(-1, WINDOW), targets[owners_of(offsets // WINDOW)], steps, random)
+        _fit(model, windows, targets, steps, random)
     return model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, from the whole ``text`` of each row.
 
-    A text that is null, empty or without a letter is ``und`` with score 0, as is every text if the
-    model knows no language. A tie goes to the language that sorts first. Repeated rows stay, and
-    columns with the names of the added ones are replaced.
+    ``familiarity`` is near 1 for text like that of the training set, and near 0 for another script.
+    A text that is null, empty or without a letter is ``und`` with zeros, as is every text if the
+    model knows no language. A tie goes to the language that sorts first. Repeated rows stay, an
+    empty table stays empty, and columns with the names of the added ones are replaced. A very long
+    text takes about six times its size in memory.
     """
-    return annotate(docs, lambda: model.predict, "lang_pred string, score double")
+    added = "lang_pred string, score double, familiarity double"
+    return annotate(docs, lambda: model.predict, added)
+
+
+def _trigrams(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the three bytes from each position, and whether none is padding or a digit."""
+    wide, telling = windows.astype(np.uint32), (windows > 0) & (windows - np.uint8(ord("0")) > 9)
+    first, second, third = (np.s_[:, at : at + STRIDE] for at in range(3))
+    mixed = (wide[first] << 16 | wide[second] << 8 | wide[third]) * np.uint32(0x9E3779B1)
+    return mixed >> 32 - TRIGRAM_BITS, telling[first] & telling[second] & telling[third]
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
@@ -187,8 +201,10 @@ def _fit(
     """Adam with a falling rate. Half of the windows are cut short, to stand for short texts."""
     means = [np.zeros_like(values) for values in model.parameters()]
     squares = [np.zeros_like(values) for values in model.parameters()]
-    for step in range(1, steps + 1):
-        rows = random.integers(len(windows), size=WINDOWS_PER_BATCH)
+    passes = -(-steps * WINDOWS_PER_BATCH // len(windows))
+    order = np.concatenate([random.permutation(len(windows)) for _ in range(passes)])
+    steps = -(-len(order) // WINDOWS_PER_BATCH)
+    for step, rows in enumerate(np.array_split(order, steps), 1):
         kept = np.arange(WINDOW) < random.integers(WIDEST, 2 * WINDOW, size=(len(rows), 1))
         gradients = model.gradients(windows[rows] * kept, targets[rows])
         rate = 0.02 * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)

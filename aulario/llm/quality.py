@@ -6,6 +6,8 @@ space only and keep their case, because stray symbols and shouting are signs of
 stuttering, which a mean cannot see: a word that repeats one just before it is read as one marker.
 """
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aulario.llm.batches import annotate, bytes_of, list_array, offsets_of, owners_of, unlist
+from aulario.llm.batches import annotate, bytes_of, offsets_of, ranges, slices
 from aulario.llm.training import collect_examples, labelled_sample, softmax
 from aulario.llm.words import ALL_BUT_SPACES, GOLDEN_RATIO, Words, hash_words, scramble, split_words
 
@@ -25,6 +27,12 @@ NGRAM_SIZES = (2, 3, 4)
 REPEAT_MARKER = b"<repeated word>"
 REPEAT_DISTANCES = (1, 2)
 
+# A longer text is summed in stretches of this size, and the n-grams of so many letters at a time.
+STRETCH_BYTES = 2 * 2**20
+LETTERS_AT_ONCE = 2**16
+
+_SPACE = re.compile(rb"[\0- ]|\Z")
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -36,14 +44,14 @@ class QualityModel:
 
     def embed(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The mean feature vector of each text, and its number of features."""
-        words = _read_words(texts)
-        buckets, starts = _subwords(words.vocabulary)
-        sizes = np.diff(offsets_of(np.diff(starts)[words.ids])[words.offsets])
-        sums = np.zeros((len(texts), VECTOR_SIZE))
-        if len(buckets):
-            by_word = np.add.reduceat(self.vectors.take(buckets, 0), starts[:-1], dtype=float)
-            firsts = words.offsets[:-1][sizes > 0]
-            sums[sizes > 0] = np.add.reduceat(by_word.take(words.ids, 0), firsts)
+        sums, sizes = np.zeros((len(texts), VECTOR_SIZE)), np.zeros(len(texts), np.int64)
+        for part in slices(texts, STRETCH_BYTES):
+            for words in _stretches(texts[part]):
+                by_word, features = self._sum_by_word(words.vocabulary)
+                counts = np.diff(offsets_of(features[words.ids])[words.offsets])
+                firsts = words.offsets[:-1][counts > 0]
+                sums[part][counts > 0] += np.add.reduceat(by_word.take(words.ids, 0), firsts)
+                sizes[part] += counts
         return sums / np.maximum(sizes, 1)[:, None], sizes
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
@@ -51,54 +59,57 @@ class QualityModel:
         means, sizes = self.embed(texts)
         return [softmax(means @ self.output + self.bias)[:, 1] * (sizes > 0)]
 
+    def _sum_by_word(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sum of each word's feature vectors, and their number."""
+        sums, sizes = np.zeros((len(vocabulary), VECTOR_SIZE)), np.zeros(len(vocabulary), np.int64)
+        for words, buckets in _subwords(vocabulary):
+            starts = np.flatnonzero(np.diff(words, prepend=-1))
+            vectors = self.vectors.take(buckets, 0)
+            sums[words[starts]] += np.add.reduceat(vectors, starts, dtype=float)
+            sizes[words[starts]] += np.diff(starts, append=len(words))
+        return sums, sizes
+
 
 def train_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    max_rows: int = 8000,
-    features_per_row: int = 1024,
-    steps: int = 40_000,
-    seed: int = 0,
+    docs: DataFrame, labels: DataFrame, *, max_rows: int = 4000, steps: int = 40_000, seed: int = 0
 ) -> QualityModel:
     """Fit the model to documents (``doc_id``, ``text``) and labels (``doc_id``, ``label``).
 
-    At most ``max_rows`` documents are used. In training, ``features_per_row`` features drawn from
-    all over a document estimate its mean. Labels other than 0 and 1 and texts without words teach
-    nothing; if there is nothing else, every text with words scores 0.5.
+    At most ``max_rows`` documents are used, each with all its features. Training passes over them
+    until it has made at least ``steps`` steps. Labels other than 0 and 1 and texts without words
+    teach nothing; if there is nothing else, every text with words scores 0.5.
     """
-
-    def draw_features(texts: pa.Array) -> list[pa.Array]:
-        words = _read_words(texts)
-        buckets, starts = _subwords(words.vocabulary)
-        before = offsets_of(np.diff(starts)[words.ids])
-        first, sizes = before[words.offsets[:-1]], np.diff(before[words.offsets])
-        taken = np.minimum(sizes, features_per_row)
-        offsets = offsets_of(taken)
-        text = owners_of(offsets)
-        place = np.arange(len(text)) - offsets[text]
-        # One draw from each of equal stretches; the jitter keeps it out of step with repetitions.
-        jitter = (scramble(place.astype(np.uint64)) >> np.uint64(1)).astype(int) % sizes[text]
-        drawn = first[text] + (place * sizes[text] + jitter) // taken[text]
-        word = before.searchsorted(drawn, "right") - 1
-        return [list_array(buckets[starts[words.ids[word]] + drawn - before[word]], offsets)]
-
     binary = labels.withColumn("label", F.col("label").cast("int")).where("label IN (0, 1)")
-    sample = annotate(
-        labelled_sample(docs, binary, max_rows), lambda: draw_features, "features array<int>"
-    )
-    examples = collect_examples(sample.where("size(features) > 0"), "features")
-    return _fit(*unlist(examples["features"]), examples["label"].to_numpy(), steps, seed)
+    sample = collect_examples(labelled_sample(docs, binary, max_rows), "text")
+    labelled = zip(_feature_shares(sample["text"].combine_chunks()), sample["label"].to_pylist())
+    return _fit([(*features, label) for features, label in labelled if features], steps, seed)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` of a row is of good quality.
 
-    A null, empty or blank text scores 0. Repeated rows stay, and a column ``score`` is replaced.
+    A null, empty or blank text scores 0. Repeated rows stay, an empty table stays empty, and a
+    column ``score`` is replaced. A very long text is read in stretches of whole words, so it needs
+    little memory beyond its own bytes.
     """
     return annotate(docs, lambda: model.score, "score double")
 
 
+def _stretches(texts: pa.Array) -> Iterator[Words]:
+    """The words of several texts at once, or those of a single one a stretch at a time."""
+    if len(texts) > 1:
+        yield _read_words(texts)
+        return
+    data, start, end, repeated = bytes_of(texts)[0], 0, 0, 0
+    while end < len(data):
+        end = _SPACE.search(data, end + STRETCH_BYTES).start()
+        words = _read_words(pa.array([data[start:end].tobytes()]))
+        yield words._replace(ids=words.ids[repeated:], offsets=words.offsets - [0, repeated])
+        # The next stretch begins with these words again, to tell whether its own repeat them.
+        last = words.begins[-max(REPEAT_DISTANCES) :]
+        start, repeated = (start + last[0] if len(last) else end), len(last)
+
+
 def _read_words(texts: pa.Array) -> Words:
     words = split_words(texts, ALL_BUT_SPACES)
     place = np.arange(len(words.ids)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
@@ -110,46 +121,62 @@ def _read_words(texts: pa.Array) -> Words:
     return words._replace(ids=ids, vocabulary=pa.concat_arrays([words.vocabulary, marker]))
 
 
-def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each word and of its character n-grams, and where each word's begin."""
+def _subwords(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The buckets of each word and of its character n-grams, beside the numbers of their words."""
     space, nothing = (pa.scalar(value, vocabulary.type) for value in (b" ", b""))
     marked = pc.binary_join_element_wise(space, vocabulary, space, nothing).cast(pa.large_string())
-    letters = np.frombuffer(bytes_of(marked)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-    bounds = offsets_of(pc.utf8_length(marked).to_numpy())
-    room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(letters))
-
-    hashes = np.zeros((len(letters), len(NGRAM_SIZES) + 1), np.uint64)
-    present = np.zeros(hashes.shape, bool)
-    hashes[bounds[:-1], -1], present[bounds[:-1], -1] = hash_words(vocabulary), True
-    running = np.zeros(len(letters), np.uint64)
-    for size in range(1, max(NGRAM_SIZES) + 1):
-        running = (running + np.roll(letters, 1 - size)) * GOLDEN_RATIO
-        if size in NGRAM_SIZES:
-            column = NGRAM_SIZES.index(size)
-            hashes[:, column], present[:, column] = running, room >= size
-    cells = np.flatnonzero(present)
-    buckets = scramble(hashes.ravel()[cells]) % np.uint64(BUCKETS)
-    return buckets.astype(np.int32), cells.searchsorted(bounds * hashes.shape[1])
-
-
-def _fit(
-    features: np.ndarray, offsets: np.ndarray, targets: np.ndarray, steps: int, seed: int
-) -> QualityModel:
+    text, bounds = str(bytes_of(marked)[0], "utf-8"), offsets_of(pc.utf8_length(marked).to_numpy())
+    whole_words, longest = hash_words(vocabulary), max(NGRAM_SIZES)
+
+    for start in range(0, len(text), LETTERS_AT_ONCE):
+        places = np.arange(start, min(start + LETTERS_AT_ONCE, len(text)))
+        stretch = text[start : start + len(places) + longest].ljust(len(places) + longest)
+        letters = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
+        word = bounds.searchsorted(places, "right") - 1
+        hashes, present = [whole_words[word]], [places == bounds[word]]
+        running = np.zeros(len(places), np.uint64)
+        for size in range(1, longest + 1):
+            running = (running + letters[size - 1 :][: len(places)]) * GOLDEN_RATIO
+            if size in NGRAM_SIZES:
+                hashes.append(running)
+                present.append(places + size <= bounds[word + 1])
+        cells = np.flatnonzero(np.column_stack(present))
+        buckets = scramble(np.column_stack(hashes).ravel()[cells]) % np.uint64(BUCKETS)
+        yield word[cells // len(hashes)], buckets.astype(np.int32)
+
+
+def _feature_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
+    """Each text's distinct buckets and their shares of its features, or None if it has no word."""
+    for part in slices(texts, STRETCH_BYTES):
+        words = _read_words(texts[part])
+        owners, buckets = map(np.concatenate, zip(*_subwords(words.vocabulary)))
+        starts = owners.searchsorted(np.arange(len(words.vocabulary) + 1))
+        for ids in np.split(words.ids, words.offsets[1:-1]):
+            features = buckets[ranges(starts[ids], starts[ids + 1] - starts[ids])]
+            distinct, counts = np.unique(features, return_counts=True)
+            yield (distinct, (counts / len(features)).astype(np.float32)) if len(ids) else None
+
+
+def _fit(examples: list[tuple[np.ndarray, np.ndarray, int]], steps: int, seed: int) -> QualityModel:
     """Stochastic gradient descent, one document at a time, at a rate that falls to zero."""
     random = np.random.default_rng(seed)
     vectors = np.zeros((BUCKETS, VECTOR_SIZE), np.float32)
     output = random.normal(0, VECTOR_SIZE**-0.5, (VECTOR_SIZE, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    for step, row in enumerate(random.integers(len(targets), size=steps) if len(targets) else []):
-        buckets, counts = np.unique(features[offsets[row] : offsets[row + 1]], return_counts=True)
-        shares = (counts / counts.sum()).astype(np.float32)
+    passes = -(-steps // len(examples)) if examples else 0
+    order = [row for _ in range(passes) for row in random.permutation(len(examples))]
+    # Seen as single items, whole vectors are put back several times faster.
+    whole = np.dtype((np.void, vectors[0].nbytes))
+    for step, row in enumerate(order):
+        buckets, shares, label = examples[row]
         used = vectors.take(buckets, 0)
         mean = shares @ used
         error = softmax(mean @ output + bias)
-        error[targets[row]] -= 1
-        error *= 1 - step / steps
+        error[label] -= 1
+        error *= 1 - step / len(order)
         # Averaging gives each vector a small share of the gradient, so they get a higher rate.
-        vectors[buckets] = used - 20 * np.outer(shares, output @ error)
+        used -= np.dot(shares[:, None], 20 * (output @ error)[None])
+        vectors.view(whole).put(buckets, used.view(whole))
         output -= 0.01 * np.outer(mean, error)
         bias -= 0.05 * error
     return QualityModel(vectors, output, bias)

@@ -29,6 +29,7 @@ from aulario.sources.tables import DataFolder
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
+FAMILIAR_FROM = 0.25
 
 # Every document whose id is a multiple of this is searched for.
 QUERY_EVERY = 20

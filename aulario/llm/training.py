@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from aulario.llm.batches import text_of
-from aulario.operators.ranking import top_per_group
-from aulario.sources.scratch import materialize
 
 MAX_LABELS = 1000
 
@@ -23,10 +21,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     quota = max_rows // max(len(counts), 1)
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     if counts:
-        # Thinning first leaves the exact cut little more than the quota to sort.
+        # A threshold on the hash leaves about twice the quota, of which the exact cut is made here.
         rows_of = F.create_map(*(F.lit(value) for row in counts for value in row))
         known = known.where(draw * rows_of[F.col("label")] <= 2 * quota + 100)
-    chosen = materialize(top_per_group(known, ["label"], [draw, "doc_id"], quota).drop("place"))
+    drawn = known.distinct().withColumn("draw", draw).toArrow().sort_by("doc_id").sort_by("draw")
+    within_quota = drawn.to_pandas().groupby("label").cumcount().to_numpy() < quota
+    ids = drawn.filter(within_quota).drop_columns("draw")
+    chosen = docs.sparkSession.createDataFrame(ids, known.schema)
     return docs.select("doc_id", text_of().alias("text")).join(F.broadcast(chosen), "doc_id")
 
 

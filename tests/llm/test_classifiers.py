@@ -1,16 +1,22 @@
 """The language network and the quality classifier. The junk in these tests is made up."""
 
+import random
+import re
+import string
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from aulario.llm import language, queries
+from aulario.llm import language, quality, queries
 from aulario.llm.language import identify_language, train_language_model
 from aulario.llm.quality import score_quality, train_quality_model
 from aulario.llm.training import labelled_sample
+from aulario.llm.words import GOLDEN_RATIO, scramble
 from tests.llm.made_up import SYLLABLES, documents, labels, prose
 
 
@@ -24,10 +30,10 @@ def test_the_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(spark)
 
 
 def test_gradients_agree_with_finite_differences():
-    random = np.random.default_rng(1)
-    start = language._untrained(["a", "b", "c"], random)
+    draw = np.random.default_rng(1)
+    start = language._untrained(["a", "b", "c"], draw)
     model = language.LanguageModel(start.languages, *(p.astype(float) for p in start.parameters()))
-    windows, targets = random.integers(256, size=(4, language.WINDOW)), np.array([0, 1, 2, 0])
+    windows, targets = draw.integers(256, size=(4, language.WINDOW)), np.array([0, 1, 2, 0])
 
     def loss():
         return -np.log(model.probabilities(windows)[range(4), targets]).mean()
@@ -39,6 +45,98 @@ def test_gradients_agree_with_finite_differences():
             assert (loss() - before) / 1e-6 == pytest.approx(gradient.flat[cell], rel=1e-3)
 
 
+def test_the_network_equals_a_loop_over_windows_filters_and_bytes():
+    model = language._untrained(["a", "b", "c"], np.random.default_rng(2))
+    model.filter_bias -= 0.5
+    texts = ["X", prose(1, 70, "east"), "y" * 95, "z" * 96, prose(2, 40).upper()]
+    filters = model.filters.reshape(language.WIDEST, language.EMBEDDING_SIZE, -1)
+    for text, name, score in zip(texts, *model.predict(pa.array(texts))[:2]):
+        data, total = f" {text.lower()}".encode(), 0
+        padded = data + bytes(language.WINDOW)
+        for start in range(0, len(data), language.STRIDE):
+            responses = [
+                sum(model.embedding[byte] @ weights for byte, weights in zip(padded[at:], filters))
+                for at in range(start, start + language.STRIDE)
+            ]
+            hidden = (np.max(responses, axis=0) + model.filter_bias).clip(0)
+            odds = np.exp(hidden @ model.output + model.output_bias)
+            total += odds / odds.sum() * len(data[start : start + language.STRIDE]) / len(data)
+        assert (name, score) == ("abc"[total.argmax()], pytest.approx(total.max(), rel=1e-5))
+
+
+def test_a_tie_goes_to_the_first_language():
+    model = language._untrained(["a", "b"], np.random.default_rng(2))
+    model.output *= 0
+    assert [values[0] for values in model.predict(pa.array(["text"]))[:2]] == ["a", 0.5]
+
+
+def test_every_window_of_a_chosen_text_is_trained_on(spark, monkeypatch):
+    seen, gradients = set(), language.LanguageModel.gradients
+
+    def watched(model, windows, targets):
+        seen.update(bytes(window[: language.WIDEST]) for window in windows)
+        return gradients(model, windows, targets)
+
+    monkeypatch.setattr(language.LanguageModel, "gradients", watched)
+    text = "".join(f"w{number:03}".ljust(language.STRIDE) for number in range(500))
+    train_language_model(documents(spark, [text, "x"]), labels(spark, "ab", "string"), steps=1)
+    assert seen >= {b" w%03d" % number for number in range(500)}
+
+
+def test_other_scripts_and_random_letters_are_unfamiliar(spark, sample_dir):
+    model = queries.fitted_language_model(spark, sample_dir)
+    noise = "".join(random.Random(0).choices(string.ascii_lowercase + "    ", k=400))
+    foreign = pa.array(["هذه جملة قصيرة باللغة العربية", "这是一个简短的中文句子", noise])
+    assert model.predict(foreign)[2].max() < queries.FAMILIAR_FROM
+    good = queries.read_table(spark, sample_dir, "labels").where("quality = 1")
+    texts = queries.read_table(spark, sample_dir, "documents").join(good, "doc_id").toArrow()["text"]
+    assert model.predict(texts.combine_chunks())[2].min() >= queries.FAMILIAR_FROM
+
+
+def plain_buckets(text):
+    """The bucket of each word and each of its character n-grams, one at a time."""
+    words, hashes = re.findall(r"[^\0- ]+", text), []
+    for at, word in enumerate(words):
+        read = quality.REPEAT_MARKER.decode() if word in words[max(at - 2, 0) : at] else word
+        hashes.append(xxhash.xxh3_64_intdigest(read.encode()))
+        for size in quality.NGRAM_SIZES:
+            for start in range(len(read) + 3 - size):
+                hashes.append(0)
+                for letter in f" {read} "[start : start + size]:
+                    hashes[-1] = (hashes[-1] + ord(letter)) * int(GOLDEN_RATIO) % 2**64
+    return (scramble(np.array(hashes, np.uint64)) % quality.BUCKETS).astype(int)
+
+
+@pytest.fixture(scope="module")
+def random_quality_model():
+    shape = quality.BUCKETS, quality.VECTOR_SIZE
+    vectors = np.random.default_rng(0).normal(size=shape).astype(np.float32)
+    return quality.QualityModel(vectors, vectors[:2].T, np.zeros(2))
+
+
+@pytest.mark.parametrize(("stretch", "letters"), [(2**20, 2**16), (1, 1), (17, 7)])
+def test_a_text_is_the_mean_of_all_its_features(monkeypatch, random_quality_model, stretch, letters):
+    monkeypatch.setattr(quality, "STRETCH_BYTES", stretch)
+    monkeypatch.setattr(quality, "LETTERS_AT_ONCE", letters)
+    texts = ["a", " " * 40 + "go go\tgo on go\n\nÈ 😀" + " " * 40, "x" * 50, prose(1, 200, "east")]
+    means, sizes = random_quality_model.embed(pa.array(texts))
+    trained_on = quality._feature_shares(pa.array(texts))
+    for text, mean, size, (buckets, shares) in zip(texts, means, sizes, trained_on, strict=True):
+        vectors = random_quality_model.vectors[plain_buckets(text)]
+        assert size == len(vectors)
+        assert mean == pytest.approx(vectors.mean(axis=0), abs=1e-5)
+        assert mean == pytest.approx(shares @ random_quality_model.vectors[buckets], abs=1e-5)
+
+
+def test_a_text_of_20_megabytes_is_scored_in_little_memory(random_quality_model):
+    text = pa.array([f"{prose(1, 150_000)} " * 23])
+    tracemalloc.start()
+    random_quality_model.score(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert text.nbytes > 20e6 and peak < 100e6
+
+
 def test_languages_of_unseen_and_odd_texts(spark):
     names = list(SYLLABLES) * 10
     known = documents(spark, [prose(n, 60, name) for n, name in enumerate(names)] + [None, "x"])
@@ -74,7 +172,7 @@ def test_models_without_examples_give_neutral_answers(spark):
     docs, nothing = documents(spark, ["some words"]), documents(spark, [])
     assert score_quality(docs, train_quality_model(nothing, labels(spark, []))).first().score == 0.5
     model = train_language_model(nothing, labels(spark, [], "string"))
-    assert identify_language(docs, model).first()[2:] == ("und", 0)
+    assert identify_language(docs, model).first()[2:] == ("und", 0, 0)
 
 
 @pytest.mark.parametrize(
