@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aulario.llm.batches import Kernel, annotate, owners_of, unlist
-from aulario.llm.near_duplicates import join_ids, near_duplicate_classes
+from aulario.llm.near_duplicates import near_duplicate_classes
 from aulario.llm.toxicity import Folding, Lexicon, Matcher, density
 from aulario.llm.training import collect_examples, labelled_sample, sampling_rates
 from aulario.operators.joins import having_match, lookup
-from aulario.sources.scratch import Snapshot, materialize
+from aulario.sources.scratch import Snapshot
 
 STEM_LENGTHS = range(4, 10)
 
@@ -27,6 +27,9 @@ MIN_DOCUMENTS = 2
 MIN_BLAME = 0.02
 BLAME_PASSES = 3
 
+# Every task gets the whole lexicon, so one that would be larger than this is refused.
+LARGEST_LEXICON = 200_000
+
 
 def learn_lexicon(
     docs: DataFrame,
@@ -38,25 +41,35 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend a lexicon from documents (``doc_id``, ``text``) and labels (``doc_id``, ``label``).
 
-    Copies and near copies with the same label count as one document. Words and stems are counted
-    by Spark in at most ``max_rows`` such documents, and all that lean to label 1 are candidates.
-    Those that only keep company with better ones are dropped. All others are learned, or the best
-    ``max_terms`` of them if that is given, and the score curve is fitted to them. The curve is that
-    of all the labels, however the sample mixes them. Evidence for a base term never lowers its
-    weight. Labels other than 0 and 1 are ignored; unless both occur, the base lexicon is returned
-    as it is.
+    A sample of at most ``max_rows`` documents is drawn, in which copies and near copies with the
+    same label count as one. Spark counts their words and stems, and all that lean to label 1 are
+    candidates. Those that only keep company with better ones are dropped. All others are learned,
+    or the best ``max_terms`` of them if that is given; more than ``LARGEST_LEXICON`` raise an error.
+    The score curve is that of all the labels, however the sample mixes them. Evidence for a base
+    term never lowers its weight. Labels other than 0 and 1 are ignored; unless both occur, the base
+    lexicon is returned as it is.
     """
-    base = base or Lexicon()
     binary = labels.withColumn("label", F.col("label").cast("int")).where("label IN (0, 1)")
-    originals = _without_copies(docs, binary)
-    sample = labelled_sample(docs, originals, max_rows)
-    if not sample.groupBy("doc_id", "label").count().where("count > 1").isEmpty():
+    drawn = Snapshot(labelled_sample(docs, binary, max_rows))
+    originals = Snapshot(_originals(drawn.rows))
+    # There are at most max_rows of them.
+    sample = drawn.rows.join(F.broadcast(originals.rows), ["doc_id", "label"], "left_semi")
+    if not originals.rows.where("rows > 1").isEmpty():
         sample = sample.distinct()
+    lexicon = _fitted(sample, base or Lexicon(), sampling_rates(binary, max_rows), max_terms)
+    drawn.discard()
+    originals.discard()
+    return lexicon
+
+
+def _fitted(
+    sample: DataFrame, base: Lexicon, rates: dict[int, float], max_terms: int | None
+) -> Lexicon:
     candidates = _candidates(sample)
     if candidates is None:
         return base
 
-    best = _to_blame(sample.where("label = 1"), candidates.rows, base)[:max_terms]
+    best = _to_blame(sample.where("label = 1"), candidates.rows, base, max_terms)
     candidates.discard()
     raised = {term: max(weight, base.terms.get(term, 0)) for term, weight in best}
     learned = replace(base, terms={**base.terms, **raised})
@@ -70,20 +83,18 @@ def learn_lexicon(
     weights = np.array(list(learned.terms.values()))
     totals = np.bincount(row, weights[terms] * unlist(examples["counts"])[0], len(toxic))
     midpoint, slope = _fit_curve(density(totals, examples["n_words"].to_numpy()), toxic, base)
-    rates = sampling_rates(originals, max_rows)
     # A sample that favours one label shifts the log odds by a constant, and leaves the slope.
     midpoint += math.log(rates[1] / rates[0]) / slope
     return replace(learned, midpoint=midpoint, slope=slope)
 
 
-def _without_copies(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The least ``doc_id`` for each ``label`` in each group of copies and near copies."""
-    known = materialize(labels.select("doc_id", "label"))
-    classes = near_duplicate_classes(join_ids(docs, known.select("doc_id"), "left_semi"))
-    return materialize(
-        lookup(known, classes, ["doc_id"], "inner")
+def _originals(sample: DataFrame) -> DataFrame:
+    """The least ``doc_id`` for each ``label`` in each group of copies, and its number of ``rows``."""
+    known = sample.groupBy("doc_id", "label").agg(F.count("*").alias("rows"))
+    return (
+        lookup(known, near_duplicate_classes(sample), ["doc_id"], "inner")
         .groupBy("class_id", "label")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("rows", "doc_id").alias("rows"))
         .drop("class_id")
     )
 
@@ -221,7 +232,9 @@ def _terms_held(docs: DataFrame, candidates: DataFrame, base: Lexicon) -> DataFr
     return found.select("doc_id", F.explode("terms").alias("term")).distinct()
 
 
-def _to_blame(toxic: DataFrame, candidates: DataFrame, base: Lexicon) -> list[tuple[str, float]]:
+def _to_blame(
+    toxic: DataFrame, candidates: DataFrame, base: Lexicon, max_terms: int | None
+) -> list[tuple[str, float]]:
     """The candidates that explain the toxic documents that hold them, with weights, best first.
 
     Each document divides one unit of blame among its terms, in proportion to what they got in the
@@ -240,8 +253,11 @@ def _to_blame(toxic: DataFrame, candidates: DataFrame, base: Lexicon) -> list[tu
     # Rounding keeps the order of a sum from deciding a term that lies on the bound.
     borne = F.round(F.col("blame") / F.col("support"), 12)
     blamed = blame.where((F.col("support") >= MIN_DOCUMENTS) & (borne >= MIN_BLAME))
-    kept = having_match(candidates, blamed, ["term"]).orderBy(*_best_first()).collect()
+    ranked = having_match(candidates, blamed, ["term"]).orderBy(*_best_first())
+    kept = ranked.limit(LARGEST_LEXICON + 1).collect()[:max_terms]
     held.discard()
+    if len(kept) > LARGEST_LEXICON:
+        raise ValueError(f"the labels give more than {LARGEST_LEXICON} terms; choose max_terms")
     return [(row.term, row.weight) for row in kept]
 
 

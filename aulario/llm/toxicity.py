@@ -5,10 +5,9 @@ Aho-Corasick automaton finds all terms and all exception phrases in a single pas
 inside an exception does not count.
 """
 
-import itertools
 import re
 import unicodedata
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -104,10 +103,13 @@ class Matcher:
         self._lexicon = lexicon
         self._folding = Folding()
         self._automaton = ahocorasick.Automaton()
-        entries = [(term, term) for term in sorted(lexicon.terms, key=lexicon.terms.get)]
+        entries = [(term, term) for term in lexicon.terms]
         for phrase, term in entries + [(phrase, None) for phrase in lexicon.exceptions]:
-            for pattern in self._patterns(phrase):
-                self._automaton.add_word(pattern, (len(pattern), len(pattern.rstrip()), term))
+            if body := " ".join(self._folding.words(phrase)):
+                pattern = f" {body}" if phrase.endswith("*") else f" {body} "
+                # A 1 folds to i but may have meant l, so the automaton takes the two for one.
+                key = pattern.replace("l", "i")
+                self._automaton.add_word(key, [*self._automaton.get(key, ()), (pattern, term)])
         self._automaton.make_automaton()
 
     def hits(self, text: str) -> tuple[list[str], int]:
@@ -117,12 +119,15 @@ class Matcher:
             return [], len(words)
         spaced = f" {' '.join(words)} "
         found, excused = [], bytearray(len(spaced))
-        for last, (size, letters, term) in self._automaton.iter(spaced):
-            start = last + 1 - size
-            if term is None:
-                excused[start : start + letters] = b"\1" * letters
-            else:
-                found.append((start, self._lexicon.terms[term], term, start + letters))
+        for last, entries in self._automaton.iter(spaced.replace("l", "i")):
+            for pattern, term in entries:
+                start, letters = last + 1 - len(pattern), len(pattern.rstrip())
+                if ("l", "i") in zip(spaced[start : last + 1], pattern):
+                    continue
+                if term is None:
+                    excused[start : start + letters] = b"\1" * letters
+                else:
+                    found.append((start, self._lexicon.terms[term], term, start + letters))
         heaviest = {at: term for at, _, term, end in sorted(found) if 0 in excused[at:end]}
         return list(heaviest.values()), len(words)
 
@@ -133,14 +138,6 @@ class Matcher:
         excess = density(weights, np.array(sizes)) - self._lexicon.midpoint
         return (weights > 0) * (1 + np.tanh(self._lexicon.slope * excess / 2)) / 2, sizes, hits
 
-    def _patterns(self, phrase: str) -> Iterator[str]:
-        """A phrase between word bounds. A 1 folds to i but may have meant l, so both are listed."""
-        first, *rest = " ".join(self._folding.words(phrase)).split("l", 4)
-        if first or rest:
-            for letters in itertools.product("li", repeat=len(rest)):
-                body = first + "".join(letter + part for letter, part in zip(letters, rest))
-                yield f" {body}" if phrase.endswith("*") else f" {body} "
-
 
 def density(weights: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The weight of hits per hundred words."""
@@ -151,8 +148,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame
     """Add the ``score`` (0 to 1) of each whole ``text``, its ``n_words`` and its ``toxic_terms``.
 
     A text without a hit scores 0, and so does a null or empty one. Where several terms begin at
-    one word, the heaviest counts. Repeated rows stay, and columns with the names of the added ones
-    are replaced.
+    one word, the heaviest counts, and of equal ones the last in order. Repeated rows stay, an empty
+    table stays empty, and columns with the names of the added ones are replaced. A very long text
+    takes about 16 times its size in memory.
     """
     lexicon = lexicon or Lexicon()
     added = "score double, n_words long, toxic_terms array<string>"

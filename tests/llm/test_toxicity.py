@@ -1,12 +1,16 @@
 """Lexicon matching and learning. The insults are made up for the tests and aimed at nobody."""
 
+import re
+
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from aulario.llm import queries
 from aulario.llm.toxic_terms import learn_lexicon
-from aulario.llm.toxicity import Lexicon, Matcher, score_toxicity
+from aulario.llm.toxicity import Folding, Lexicon, Matcher, score_toxicity
 from tests.llm.made_up import documents, labels, prose, with_changes
 
 LEXICON = Lexicon({"idiot*": 1, "loser": 0.5, "stupid": 1, "shut up": 0.5, "shut": 0.1})
@@ -29,6 +33,44 @@ def test_hits_after_folding_and_exceptions(text, hits):
     assert Matcher(LEXICON).hits(text)[0] == hits
 
 
+def plain_hits(text, lexicon):
+    """The hits that a regular expression for each phrase finds at each word."""
+    spaced = f" {' '.join(Folding().words(text))} "
+
+    def places(phrase):
+        body = " ".join(Folding().words(phrase)).replace("l", "[li]")
+        pattern = f"(?=( {body}){'' if phrase.endswith('*') else ' '})"
+        return [range(*found.span(1)) for found in re.finditer(pattern, spaced)]
+
+    excused = {at for phrase in lexicon.exceptions for place in places(phrase) for at in place}
+    found = [
+        (place.start, weight, term)
+        for term, weight in lexicon.terms.items()
+        for place in places(term)
+        if not excused.issuperset(place)
+    ]
+    return list({start: term for start, _, term in sorted(found)}.values())
+
+
+phrases = st.from_regex(r"[ali]{1,3}( [ali]{1,2})?\*?", fullmatch=True)
+
+
+@given(
+    text=st.text("aAl1i4 ,", max_size=60),
+    terms=st.dictionaries(phrases, st.sampled_from([0.5, 1.0]), max_size=8),
+    exceptions=st.lists(phrases, max_size=2),
+)
+@settings(deadline=None, max_examples=300)
+def test_the_automaton_finds_what_regular_expressions_find(text, terms, exceptions):
+    lexicon = Lexicon(terms, exceptions)
+    assert Matcher(lexicon).hits(text)[0] == plain_hits(text, lexicon)
+
+
+def test_any_number_of_ones_may_stand_for_the_letter_l():
+    matcher = Matcher(Lexicon({"lilly lolly": 1.0}))
+    assert matcher.hits("1i11y 1o11y, but not lllly lolly")[0] == ["lilly lolly"]
+
+
 def test_an_empty_lexicon_finds_nothing():
     assert Matcher(Lexicon({"*": 1.0}, ())).hits("any idiot") == ([], 2)
 
