@@ -52,7 +52,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     Links are followed through any number of steps. A null ``text`` is empty, and a text without
     words is linked only to its exact copies. Rows without an id are left out. Rows that repeat an
     id are one document; should their texts differ, it gets the least class that they lead to.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table stays empty. A very long text takes about 16 times
+    its size in memory.
     """
     sketches = Snapshot(_sketch(docs.where(F.col("doc_id").isNotNull()), likeness))
     # An id may have several texts, so the texts get numbers of their own, in the order of the ids.
@@ -98,7 +99,10 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Keep one row of each class, that of its least ``doc_id``, with all its columns."""
+    """Keep one row of each class, that of its least ``doc_id``, with all its columns.
+
+    Rows without an id go. Of differing rows under one id, the one whose JSON sorts first stays.
+    """
     named = docs.where(F.col("doc_id").isNotNull())
     classes = near_duplicate_classes(named, likeness)
     # The id that names a class may itself have gone to a lesser one, by another of its texts.
@@ -107,8 +111,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     kept = join_ids(named, copies, "left_anti")
     repeated = materialize(named.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if not repeated.isEmpty():
-        once = join_ids(kept, repeated, "left_semi").dropDuplicates(["doc_id"])
-        kept = join_ids(kept, repeated, "left_anti").unionByName(once)
+        rivals = join_ids(kept, repeated, "left_semi").select(F.struct("*").alias("row"))
+        once = rivals.groupBy("row.doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
+        kept = join_ids(kept, repeated, "left_anti").union(once.select("row.*"))
     return kept
 
 

@@ -42,8 +42,9 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, the last as
     little-endian unsigned 32-bit numbers. Only a document's first piece can be shorter than the
-    capacity. A null or empty text is the end id alone. A repeated row gives its pieces again, and
-    other columns are ignored.
+    capacity. A null or empty text is the end id alone. A repeated row gives its pieces again, other
+    columns are ignored, and an empty table gives no piece. A very long text takes about 16 times
+    its size in memory.
     """
 
     def make_kernel() -> Kernel:
@@ -57,9 +58,10 @@ def cut_pieces(
 def pack_best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each row a ``sequence_id`` and its ``offset`` there, according to its ``length``.
 
-    A sequence is filled from 0 without holes. Equal and repeated rows are separate pieces. A length
-    that is null, below 1 or above the capacity raises ``ValueError``. Columns with the names of the
-    added ones are replaced.
+    A sequence is filled from 0 without holes. Equal and repeated rows are separate pieces. Pieces
+    of equal length are served in the order of the input, so another order may swap their places but
+    gives as many sequences. A length that is null, below 1 or above the capacity raises
+    ``ValueError``. An empty table stays empty, and columns named like the added ones are replaced.
     """
     spark, key = pieces.sparkSession, f"_{uuid.uuid4().hex}"
     numbered = materialize(
