@@ -1,20 +1,24 @@
-"""From raw documents to the layout of training sequences.
+"""From raw documents to training sequences.
 
 Each stage takes what the one before it kept. The data folder gives the stages their labelled
-examples and the benchmark.
+examples and the benchmark. Every stage reads whole texts, however long, and passes an empty table
+on. The filters return the columns that they were given, whatever their names.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.llm import queries
+from aulario.llm.byte_pairs import read_vocabulary
 from aulario.llm.decontamination import mark_benchmark_passages
 from aulario.llm.language import UNDETERMINED, identify_language
 from aulario.llm.near_duplicates import drop_near_duplicates
+from aulario.llm.packing import assemble_sequences, cut_pieces, pack_best_fit
 from aulario.llm.toxicity import score_toxicity
 from aulario.session import get_session
 from aulario.sources.scratch import Snapshot
@@ -22,38 +26,61 @@ from aulario.sources.scratch import Snapshot
 # The least probability of a document's language. It lets a text in two known languages stay.
 LANGUAGE_FROM = 0.4
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, have no letter, or are in no one language."""
+    """Drop texts that are null, have no letter, are in no one language or are unlike all known.
+
+    A text exactly on a threshold stays, and repeated rows stay or go together.
+    """
     judged = identify_language(_wrapped(docs), queries.fitted_language_model(spark, sf_dir))
-    return _kept(judged, (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LANGUAGE_FROM))
+    in_one = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LANGUAGE_FROM)
+    return _kept(judged, in_one & (F.col("familiarity") >= queries.FAMILIAR_FROM))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic documents. Null and empty texts stay."""
+    """Drop toxic documents. Null and empty texts stay.
+
+    A text exactly on the threshold goes, and repeated rows stay or go together.
+    """
     judged = score_toxicity(_wrapped(docs), queries.fitted_lexicon(spark, sf_dir))
     return _kept(judged, F.col("score") < queries.TOXIC_FROM)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies. Rows without an id go."""
+    """Keep one row of each group of copies and near copies, that of the least id.
+
+    Null and empty texts are copies of one another. Rows without an id go, and of repeated rows one
+    stays. Texts whose similarity is exactly the threshold are near copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote the benchmark. Null and empty texts stay.
 
-    They go whole, because the text around a test question often gives its answer.
+    They go whole, because the text around a test question often gives its answer. Repeated rows
+    stay or go together, and an empty benchmark drops nothing.
     """
     benchmark = queries.read_table(spark, sf_dir, "benchmark")
     return _kept(mark_benchmark_passages(_wrapped(docs), benchmark), F.col("n_hit") == 0)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences, one row per piece. A null text is empty."""
+    """Lay the documents out in sequences, one row per piece, with a checksum of its token ids.
+
+    A null text is empty, a long one is cut into pieces, and a repeated row is packed again. Pieces
+    of equal length are placed in the order of the input.
+    """
     return queries.packing_manifest(docs)
 
 
+def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like ``pack``, but with one row per sequence that holds the token ids to train on."""
+    return assemble_sequences(pack_best_fit(cut_pieces(docs, read_vocabulary())))
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("toxicity", drop_toxic),
@@ -63,10 +90,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
     docs, previous = queries.read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
+    for _, stage in stages or STAGES:
         written = Snapshot(stage(spark, docs, sf_dir))
         if previous:
             previous.discard()
@@ -88,4 +115,5 @@ if __name__ == "__main__":
     parser.add_argument("data_folder")
     parser.add_argument("output_folder")
     arguments = parser.parse_args()
-    run(get_session(), arguments.data_folder).write.parquet(arguments.output_folder)
+    sequences = run(get_session(), arguments.data_folder, [*STAGES[:-1], ("packing", pack_tokens)])
+    sequences.write.parquet(arguments.output_folder)
