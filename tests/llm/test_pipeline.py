@@ -21,8 +21,9 @@ def test_each_stage_drops_its_own_and_the_rest_is_packed(spark, tmp_path, monkey
     question = prose(500, 15)
     languages = dict(enumerate(["south", "north"] * 15))
     clean = {n: prose(n, 80, language) for n, language in languages.items()}
+    clean[30] = prose(30, 30_000)
     planted = {
-        "language_id": {40: None, 41: "", 42: "12 345"},
+        "language_id": {40: None, 41: "", 42: "12 345", 43: prose(43, 80, "east")},
         "toxicity": {50: prose(50, 40) + " you 1d10t, you m0ron"},
         "near_dedup": {60: clean[2], 61: with_changes(clean[4], 1, 1)},
         "decontamination": {70: f"{prose(70, 60)} {question}"},
@@ -47,11 +48,24 @@ def test_each_stage_drops_its_own_and_the_rest_is_packed(spark, tmp_path, monkey
 
     for (name, _), before, after in zip(stages, inputs, inputs[1:]):
         assert after <= before and {row.doc_id for row in before - after} == planted[name].keys()
-    assert sorted(packed.select("doc_id", "length").collect()) == [
+    assert sorted(packed.groupBy("doc_id").sum("length").collect()) == [
         (n, len(plain_ids(text)) + 1) for n, text in clean.items()
     ]
 
 
+def test_the_sequences_hold_the_token_ids(spark, tmp_path, plain_ids):
+    write_tables(spark, tmp_path, documents=[(1, "Two words", None, None), (2, None, None, None)])
+    (sequence,) = corpus_pipeline.run(spark, tmp_path, [("", corpus_pipeline.pack_tokens)]).collect()
+    assert list(memoryview(sequence.ids).cast("I")) == [*plain_ids("Two words"), 0, 0]
+
+
+def test_of_differing_rows_under_one_id_the_same_one_always_stays(spark):
+    rows = [(1, "text", "south", "b"), (1, "text", "south", "a")]
+    for order in (rows, rows[::-1]):
+        docs = literal_table(spark, order, SCHEMAS["documents"]).coalesce(1)
+        assert corpus_pipeline.drop_copies(spark, docs, "").collect() == rows[1:]
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     write_tables(spark, tmp_path)
     packed = corpus_pipeline.run(spark, str(tmp_path))
