@@ -1,25 +1,28 @@
 """Cutting large CSV files into records with many tasks, although their fields hold line breaks.
 
-A task that starts in the middle of a file cannot know whether it is inside quotes. So the files
-are read as lines, once. Nearly all lines look like a whole record and are taken as one. The few
-others are followed in order, block by block, and joined up wherever a quote stays open.
+A task that starts in the middle of a file cannot know whether it is inside quotes. But nearly all
+lines look like a whole data record, and come straight from Spark's splittable scan. A first pass
+sets only the few others aside, and joins them up wherever a quote stays open.
 
-That is exact unless a quoted field holds a line that looks like a record, which shows as a hole in
-a joined record. Then all lines of that one file are followed, still block by block.
+That is exact unless the header looks like data, or a quoted field holds a line that does, which
+shows as a hole in a joined record. Then all lines of that one file are set aside.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aulario.functions.csv_text import ends_in_quotes, is_record, split_records
-from aulario.operators.joins import lookup, mark_matches
-from aulario.sources.scratch import materialize
+from aulario.operators.joins import lacking_match, lookup, mark_matches
+from aulario.sources.scratch import Snapshot, materialize
 
 _BLOCK = ("file", "block")
 
 # Whether a line or a run of lines ends inside quotes, as 0 or 1, by where it began.
 _ENDINGS = ("from_outside", "from_inside")
 
+# A grade, a year or a count, which a header does not have.
+_NUMERIC_FIELD = r'(?:\A|,)"?\d++"?[,\r]'
+
 
 def headers_and_records(lines: DataFrame, usual_width: int) -> tuple[DataFrame, DataFrame]:
     """The ``header`` of each ``file``, and the ``text`` of each of its other records.
@@ -29,37 +32,53 @@ def headers_and_records(lines: DataFrame, usual_width: int) -> tuple[DataFrame,
             of the ``block`` that a task reads, and the ``text``.
         usual_width: A line with fewer fields is not taken for a record at sight.
     """
-    stored = materialize(
-        lines.withColumns(
-            {"id": F.monotonically_increasing_id(), "whole": is_record(F.col("text"), usual_width)}
+    text = F.col("text")
+    judged = lines.withColumn("whole", text.rlike(_NUMERIC_FIELD) & is_record(text, usual_width))
+    numbered = judged.withColumn("id", F.monotonically_increasing_id())
+    loose, files = _set_aside(numbered)
+    if not (misread := files.where("misread")).isEmpty():
+        marked = mark_matches(numbered, misread, ["file"], "misread", salted=True)
+        loose, files = _set_aside(marked.withColumn("whole", F.col("whole") & ~F.col("misread")))
+        judged = lacking_match(judged, misread, ["file"], salted=True)
+
+    placed = lookup(loose, files.select("file", "header_place"), ["file"], "inner", salted=True)
+    records = placed.where("place != header_place").select("file", "text")
+    at_sight = judged.where("whole").select("file", F.rtrim(text, F.lit("\r")).alias("text"))
+    return files.select("file", "source_file", "header"), at_sight.union(records)
+
+
+def _set_aside(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records in the lines that are not ``whole``, and each file's ``header``."""
+    # Of the whole lines of a block, only their number and the id of the first are kept.
+    own = [F.when(~F.col("whole"), F.col(name)).alias(name) for name in ("id", "text")]
+    digest = Snapshot(
+        lines.groupBy("source_file", *_BLOCK, "whole", *own).agg(
+            F.min("id").alias("first_id"), F.count("*").alias("lines")
         )
     )
-    joined = materialize(_join_up(stored))
-    misread = joined.where("has_holes").select("file")
-    if not misread.isEmpty():
-        marked = mark_matches(stored, misread, ["file"], "misread", salted=True)
-        stored = marked.withColumn("whole", F.col("whole") & ~F.col("misread"))
-        joined = materialize(_join_up(stored))
-
-    place = ("source_file", *_BLOCK, "id")
-    bare = F.rtrim("text", F.lit("\r")).alias("text")
+    joined = materialize(_join_up(digest.rows))
     # After a line break, a byte order mark is ordinary text.
-    inner = F.posexplode(split_records(F.concat(F.lit("\n"), "text")))
-    records = (
-        stored.where("whole")
-        .select(*place, F.lit(0).alias("part"), bare)
-        .union(joined.select(*place, inner))
+    inner = F.posexplode(split_records(F.concat(F.lit("\n"), "text"))).alias("part", "record")
+    records = joined.select("*", inner).select(
+        "source_file",
+        "file",
+        F.struct("block", "id", "part").alias("place"),
+        F.col("record").alias("text"),
+        "has_holes",
     )
-    first_ids = materialize(
-        records.groupBy(*_BLOCK)
-        .agg(F.min("id").alias("id"))
-        .groupBy("file")
-        .agg(F.min_by("id", "block").alias("first_id"))
+    first_whole = F.struct("block", F.col("first_id").alias("id"), F.lit(0).alias("part"))
+    unseen = digest.rows.where("whole").select("source_file", "file", first_whole.alias("place"))
+    files = materialize(
+        records.unionByName(unseen, allowMissingColumns=True)
+        .groupBy("source_file", "file")
+        .agg(
+            F.min("place").alias("header_place"),
+            F.min_by("text", "place").alias("header"),
+            (F.min_by("text", "place").isNull() | F.some("has_holes")).alias("misread"),
+        )
     )
-    placed = lookup(records, first_ids, ["file"], "inner", salted=True)
-    is_header = (F.col("id") == F.col("first_id")) & (F.col("part") == 0)
-    headers = placed.where(is_header).select("file", "source_file", F.col("text").alias("header"))
-    return materialize(headers), placed.where(~is_header).select("file", "text")
+    digest.discard()
+    return records, files
 
 
 def _join_up(lines: DataFrame) -> DataFrame:
@@ -92,7 +111,7 @@ def _join_up(lines: DataFrame) -> DataFrame:
     )
     shifts = (
         lines.groupBy(*_BLOCK)
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
+        .agg(F.min("first_id").alias("first_id"), F.sum("lines").alias("lines"))
         .select(*_BLOCK, (before(F.col("lines"), in_file) - F.col("first_id")).alias("shift"))
     )
 

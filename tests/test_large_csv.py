@@ -4,7 +4,9 @@ import csv
 import io
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aulario.sources.deliveries import (
@@ -18,7 +20,7 @@ from tests.comparing import assert_same_rows
 from tests.made_up import csv_text, write_files
 
 HEADER = [f"COLUMN {number}" for number in range(16)]
-RECORD = "S" + ",v" * 15
+RECORD = "S,1" + ",v" * 14
 
 
 @pytest.fixture(params=["held whole", "cut up"])
@@ -39,7 +41,7 @@ def random_records(seed):
     draw = random.Random(seed)
     odd = ["", " ", 'a "b", c', "\\", "one\ntwo", "\n", "a\r\nb", 'x\n\n"y",\nz', "long\n" * 1000]
     weights = [150, 30, 5, 5, 5, 3, 2, 2, 2, 0.2]
-    rows = [[f"S{n}", *draw.choices(["v", *odd], weights, k=15)] for n in range(60)]
+    rows = [[n, *draw.choices(["v", *odd], weights, k=15)] for n in range(60)]
     rows = [row[: draw.choice([16] * 8 + [0, 1, 9])] for row in rows] + [HEADER]
     return [
         csv_text([row], lineterminator="\r\n", quoting=draw.choice([0, csv.QUOTE_ALL]))[:-2]
@@ -59,6 +61,8 @@ def test_rows_depend_on_the_text_alone(spark, tmp_path, any_size):
         "carriage returns": (f"{header}\r", ["a\r", '"b\nc"\r', f"{RECORD}\r"]),
         "marked": ("\N{BYTE ORDER MARK}" + csv_text([HEADER], quoting=1), random_records(1)),
         "random": (f"{header}\n", random_records(2)),
+        "header like data": (f"{RECORD}\n", [f"{RECORD}\n"] * 300),
+        "no numbers": (f"{header}\n", [f"S{',v' * 15}\n"] * 300),
     }
     files, expected = {}, []
     for name, (first, rest) in texts.items():
@@ -76,6 +80,20 @@ def test_rows_depend_on_the_text_alone(spark, tmp_path, any_size):
     assert_same_rows(read(spark, tmp_path, any_size).collect(), expected)
 
 
+def test_only_the_odd_lines_of_a_large_file_are_stored_on_the_way(spark, tmp_path, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def counted(writer, path):
+        write(writer, path)
+        stored.append(pq.read_table(path.removeprefix("file:")).num_rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    records = f"{RECORD}\n" * 5000 + f'{RECORD[:-1]}"two\nlines"\n'
+    write_files(tmp_path, {"ALTA.csv": csv_text([HEADER]) + records * 2})
+    assert read(spark, tmp_path, CsvOptions(large_file_bytes=1)).count() == 10_002
+    assert 0 < sum(stored) < 20
+
+
 @pytest.mark.parametrize(
     ("record", "complaint"), [("ATTIVITÀ", "not UTF-8"), ('S,"open\nS,v', "never closes")]
 )
