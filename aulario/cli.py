@@ -11,22 +11,22 @@ from pyspark.sql import functions as F
 
 from aulario.editions import EDITIONS
 from aulario.enrolment.anomalies import DEFAULT_RULE, JumpRule
-from aulario.maintenance.compaction import compact_table
+from aulario.maintenance.compaction import compact_table, repartition_table
 from aulario.maintenance.upkeep import keep_up
 from aulario.plans import builds, file_loads, imports
 from aulario.reports.italian_names import register_italian_views
+from aulario.reports.live import publish_live
 from aulario.reports.publication import describe_publication, publish
-from aulario.reports.views import serve_warehouse, stored_tables
+from aulario.reports.views import serve_warehouse
 from aulario.schemas import PRIVATE, PUBLIC
 from aulario.session import get_session
 from aulario.sources.archives import read_payloads, unpack_archives
 from aulario.sources.deliveries import CsvOptions, DeliveryError
 from aulario.sources.exports import CSV_DIALECT
 from aulario.sources.office_files import TAGS
+from aulario.sources.partitioning import BY_EDITION, by_school, by_subject
 from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import TableExistsError, Warehouse
-from aulario.streaming.enrolment import JUMP_ALERTS, OBSERVATIONS
-from aulario.streaming.reissues import LATEST_REISSUES
 
 QUERY_PACKAGES = (
     "plans",
@@ -40,7 +40,6 @@ QUERY_PACKAGES = (
 )
 
 _EDITIONS = {edition.year: edition for edition in EDITIONS}
-_KEYED_TABLES = {table.name: table for table in (JUMP_ALERTS, LATEST_REISSUES, OBSERVATIONS)}
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -59,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (DeliveryError, TableExistsError, FileNotFoundError) as error:
+    except (DeliveryError, TableExistsError, FileExistsError, FileNotFoundError) as error:
         sys.exit(f"aulario: {error}")
 
 
@@ -74,6 +73,7 @@ def _build(arguments: argparse.Namespace) -> None:
         resume=arguments.resume,
         csv=CsvOptions(arguments.encoding, not arguments.single_line),
         expected_files=arguments.expect,
+        buckets=arguments.buckets,
     )
     warehouse = builds.build_edition(
         get_session(), _EDITIONS[arguments.edition], arguments.input, arguments.warehouse, options
@@ -90,10 +90,7 @@ def _sql(arguments: argparse.Namespace) -> None:
         serve_warehouse(warehouse, warehouse.properties["edition"])
         register_italian_views(warehouse.spark)
     else:
-        for table in warehouse.tables:
-            keyed = _KEYED_TABLES.get(table)
-            rows = keyed.read(warehouse) if keyed else warehouse.read(table)
-            rows.createOrReplaceTempView(table)
+        warehouse.register()
     _deliver(warehouse.spark.sql(arguments.statement), arguments)
 
 
@@ -114,7 +111,13 @@ def _compact(arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(get_session(), arguments.warehouse)
     if arguments.table not in warehouse.tables:
         raise FileNotFoundError(f"there is no table {arguments.table} in {warehouse.folder}")
-    for path in compact_table(warehouse, arguments.table, arguments.apart_by):
+    if arguments.by is None:
+        left = compact_table(warehouse, arguments.table)
+    else:
+        schools, subjects = by_school(warehouse.spark), by_subject(EDITIONS)
+        choices = {"edition": BY_EDITION, "school": schools, "subject": subjects}
+        left = repartition_table(warehouse, arguments.table, choices[arguments.by])
+    for path in left:
         print(path)
 
 
@@ -137,8 +140,12 @@ def _publish(arguments: argparse.Namespace) -> None:
     built = Warehouse(get_session(), arguments.warehouse)
     if "edition" not in built.properties:
         raise FileNotFoundError(f"there is no built edition in {built.folder}")
-    publish(built.spark, stored_tables(built), built.properties["edition"], arguments.folder)
-    _deliver(describe_publication(built.spark, arguments.folder), arguments)
+    tables, year = {name: built.read(name) for name in built.tables}, built.properties["edition"]
+    if arguments.live:
+        print(publish_live(built.spark, tables, year, arguments.folder))
+    else:
+        publish(built.spark, tables, year, arguments.folder)
+        _deliver(describe_publication(built.spark, arguments.folder), arguments)
 
 
 def _import(arguments: argparse.Namespace) -> None:
@@ -206,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--cohort-years", type=int, nargs="+", default=DEFAULT_RULE.cohort_years)
     build.add_argument("--resume", action="store_true", help="add new files to an existing build")
     build.add_argument("--expect", nargs="+", metavar="FILE", help="stop if one is absent")
+    build.add_argument("--buckets", type=int, help="bucket the tables by school")
 
     sql = add_command(_sql, result)
     sql.add_argument("warehouse")
@@ -222,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     compact = add_command(_compact)
     compact.add_argument("warehouse")
     compact.add_argument("table")
-    compact.add_argument("--apart-by", default="edition", help="its values never share a file")
+    compact.add_argument("--by", choices=["edition", "school", "subject"], help="partition it anew")
 
     upkeep = add_command(_upkeep, result)
     upkeep.add_argument("warehouse")
@@ -233,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     publication = add_command(_publish, result)
     publication.add_argument("warehouse")
     publication.add_argument("folder", help="where the edition is published")
+    publication.add_argument("--live", action="store_true", help="store the reports as SQL views")
 
     add_command(_import, delivered, result).add_argument("data", help="the data folder to add to")
     add_command(_queries)

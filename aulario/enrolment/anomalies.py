@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aulario.functions import shares
 from aulario.functions.text import not_null
 from aulario.operators.joins import having_match, mark_matches
-from aulario.operators.merging import take_files_with
+from aulario.operators.merging import take_partitions_with
 from aulario.operators.spreading import repeat_rows
 from aulario.registry.lookups import filter_years
 from aulario.schemas import INCONSISTENT, SCHOOL_IN_YEAR
@@ -185,7 +185,7 @@ def store_flags(
         return
     jumps = materialize(find_jumps(enrolment, schools, rule).select(*keys))
     with warehouse.change() as change:
-        touched = take_files_with(change, "enrolment", jumps)
+        touched = take_partitions_with(change, "enrolment", jumps)
         if touched is not None:
             change.properties[check] = counts
             change.append("enrolment", flag(touched, jumps))

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aulario.editions import Edition
+from aulario.functions.text import sql_string
 
 
 def corrected(name: str, corrections: Mapping[str, str]) -> Column:
@@ -38,4 +39,14 @@ def has_kept_subject(editions: Iterable[Edition]) -> Column:
 
 def is_pruned(editions: Iterable[Edition]) -> Column:
     """Whether pruning deletes the row. Rows whose subject cannot be judged survive."""
-    return has_kept_subject(editions).eqNullSafe(False)
+    return F.expr(is_pruned_sql(editions))
+
+
+def is_pruned_sql(editions: Iterable[Edition]) -> str:
+    """``is_pruned`` as SQL, which can be stored with a table."""
+
+    def is_ordinary(edition: Edition) -> str:
+        differences = (f"subject <> {sql_string(kept)}" for kept in edition.kept_subjects)
+        return " AND ".join([f"edition <=> {edition.year}", "subject IS NOT NULL", *differences])
+
+    return " OR ".join(map(is_ordinary, editions)) or "false"

@@ -34,3 +34,8 @@ def word_form(text: Column | str) -> Column:
     unaccented = F.translate(F.upper(text), "ÀÁÈÉÌÍÒÓÙÚ", "AAEEIIOOUU")
     unmarked = F.regexp_replace(unaccented, r"\p{M}", "")
     return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{N}]+", " "))
+
+
+def sql_string(text: str) -> str:
+    """A text as a literal of Spark SQL, for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

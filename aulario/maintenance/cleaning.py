@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aulario.editions import Edition
 from aulario.functions.corrections import corrected, corrected_isbn, is_pruned
+from aulario.operators.merging import delete_where, take_partitions
 from aulario.sources.warehouse import Warehouse
 
 
@@ -24,7 +25,10 @@ def prune_subjects(adoptions: DataFrame, editions: Sequence[Edition]) -> DataFra
 
 
 def correct_stored_isbns(warehouse: Warehouse, corrections: Mapping[str, str]) -> None:
-    """Correct the stored adoptions, all or nothing. Only files with a wrong ISBN are rewritten."""
+    """Correct the stored adoptions, all or nothing, rewriting the partitions with a wrong ISBN.
+
+    The search for those skips the row groups whose dictionary or Bloom filter lacks the ISBNs.
+    """
     _store_isbns(warehouse, list(corrections), corrected("isbn", corrections))
 
 
@@ -37,19 +41,18 @@ def correct_stored_editions(warehouse: Warehouse, editions: Sequence[Edition]) -
 def prune_stored_subjects(warehouse: Warehouse, editions: Sequence[Edition]) -> list[str]:
     """Prune the stored adoptions, all or nothing, and free the space of the deleted rows.
 
+    In a table that is partitioned ``by_subject``, this drops partitions and writes no row.
+
     Returns the replaced files that an earlier run wrote, which are left for their owner to remove.
     """
     with warehouse.change() as change:
-        touched = change.take_files("adoptions", lambda rows: rows.where(is_pruned(editions)))
-        if touched is not None:
-            # Few rows survive, so they are gathered into files of a useful size.
-            change.append("adoptions", prune_subjects(touched, editions).hint("rebalance"))
+        delete_where(change, "adoptions", is_pruned(editions))
     return warehouse.free_space()
 
 
 def _store_isbns(warehouse: Warehouse, suspects: Sequence[str], right: Column) -> None:
     is_wrong = F.col("isbn").isin(suspects) & (F.col("isbn") != right)
     with warehouse.change() as change:
-        touched = change.take_files("adoptions", lambda rows: rows.where(is_wrong))
+        touched = take_partitions(change, "adoptions", lambda rows: rows.where(is_wrong))
         if touched is not None:
             change.append("adoptions", touched.withColumn("isbn", right))

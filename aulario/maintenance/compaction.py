@@ -1,48 +1,67 @@
 """Rewriting a table that many small appends have left in many small files."""
 
-from pyspark.sql import DataFrame, Row
+from urllib.parse import unquote
+
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from aulario.operators.merging import PARTITION, with_partition
 from aulario.operators.spreading import side_by_side
-from aulario.sources.warehouse import Warehouse
+from aulario.sources.partitioning import Partitioning
+from aulario.sources.warehouse import Change, Warehouse
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
 def compact_table(
-    warehouse: Warehouse, table: str, apart_by: str, file_bytes: int = TARGET_FILE_BYTES
+    warehouse: Warehouse, table: str, file_bytes: int = TARGET_FILE_BYTES
 ) -> list[str]:
     """Merge a table's small files into larger ones with the same rows, if that gives fewer files.
 
-    Files of half the target size or more stay as they are. The rest are packed without a
-    shuffle, separately for each of the few values of ``apart_by``, such as the editions. Readers
-    keep the old files until all new ones are complete.
+    Partitions whose files have half the target size on average stay as they are. The others are
+    merged across batches without a shuffle. Readers keep the old files until all new ones are
+    complete.
 
     Returns the replaced files that an earlier run wrote, which are left for their owner to remove.
     """
-    if not warehouse.paths(table):
-        return []
-
-    def in_small_files(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("_metadata.file_size") < file_bytes // 2)
+    with warehouse.change() as change:
+        partitioning = change.partitioning(table)
 
-    groups = (
-        in_small_files(warehouse.read(table))
-        .select(F.col(apart_by).alias("value"), "_metadata.file_path", "_metadata.file_size")
-        .distinct()
-        .groupBy("value")
-        .agg(F.count("*").alias("files"), F.ceil(F.sum("file_size") / file_bytes).alias("needed"))
-        .collect()
-    )
-    if all(group.needed == group.files for group in groups):
-        return []
+        def merge(group: Row) -> list[str]:
+            partitions = list(map(unquote, group.partitions))
+            rows = change.read(table, partitions)
+            packed = partitioning.gather(rows) if partitioning.bucket_by else rows.coalesce(group.needed)
+            change.append(table, packed)
+            return partitions
 
-    with warehouse.change() as change:
-        small = change.take_files(table, in_small_files)
+        for merged in side_by_side(warehouse.spark, merge, _scattered(change, table, file_bytes)):
+            change.drop(table, merged)
+    return warehouse.free_space()
 
-        def pack(group: Row) -> None:
-            rows = small.where(F.col(apart_by).eqNullSafe(group.value))
-            change.append(table, rows.coalesce(group.needed))
 
-        side_by_side(warehouse.spark, pack, groups)
+def repartition_table(warehouse: Warehouse, table: str, partitioning: Partitioning) -> list[str]:
+    """Rewrite a whole table into few files of another partitioning, like ``compact_table``."""
+    warehouse.save(table, partitioning.gather(warehouse.read(table)), partitioning)
     return warehouse.free_space()
+
+
+def _scattered(change: Change, table: str, file_bytes: int) -> list[Row]:
+    """For each partition value in too many files, its ``partitions`` and the files ``needed``."""
+    if not change.partitions(table):
+        return []
+    files = with_partition(change, table).select(PARTITION, "_metadata.file_name", "_metadata.file_size")
+    needed = F.greatest(F.ceil(F.sum("bytes") / file_bytes), F.lit(change.partitioning(table).buckets))
+    return (
+        files.distinct()
+        .groupBy(PARTITION)
+        .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+        .where(F.col("bytes") / F.col("files") < file_bytes / 2)
+        .groupBy(F.regexp_replace(PARTITION, "^batch=[^/]*", ""))
+        .agg(
+            F.collect_list(PARTITION).alias("partitions"),
+            F.sum("files").alias("files"),
+            needed.alias("needed"),
+        )
+        .where("files > needed")
+        .collect()
+    )

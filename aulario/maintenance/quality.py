@@ -55,7 +55,7 @@ def validate_adoptions(
     with warehouse.change() as change:
         for table, schema in ((CLEAN, adoptions.schema), (QUARANTINE, judged.schema)):
             change.create(table, schema, exist_ok=True)
-            change.clear(table)
+            change.drop(table)
         change.route(judged, F.when(F.col("verdict") == OK, CLEAN).otherwise(QUARANTINE))
     return (
         warehouse.read(CLEAN)

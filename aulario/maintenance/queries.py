@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from aulario.editions import EDITION_2024, EDITIONS, Edition
 from aulario.maintenance import cleaning, quality, reissues, replay
 from aulario.operators.merging import clustered_by
-from aulario.schemas import ADOPTION_FIELDS, SCHOOL_IN_EDITION
+from aulario.schemas import ADOPTION_FIELDS
+from aulario.sources.partitioning import by_school, by_subject
 from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import Warehouse
 
@@ -23,8 +24,8 @@ def correct_isbn(
     corrections: Mapping[str, str] = EDITION_2024.isbn_corrections,
 ) -> DataFrame:
     """Correct the wrong ISBNs in the stored adoptions of 2024-25."""
-    warehouse = Warehouse(spark, output_dir)
-    warehouse.save_if_absent("adoptions", DataFolder(spark, data_dir).adoptions(EDITION_2024))
+    data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
+    warehouse.save_if_absent("adoptions", data.adoptions(EDITION_2024), by_subject([EDITION_2024]))
     cleaning.correct_stored_isbns(warehouse, corrections)
     return warehouse.read("adoptions").select(*ADOPTION_FIELDS)
 
@@ -39,7 +40,7 @@ def prune_subjects(
     years = [edition.year for edition in editions]
     adoptions = DataFolder(spark, data_dir).adoptions().where(F.col("edition").isin(years))
     warehouse = Warehouse(spark, output_dir)
-    warehouse.save_if_absent("adoptions", adoptions)
+    warehouse.save_if_absent("adoptions", adoptions, by_subject(editions))
     cleaning.prune_stored_subjects(warehouse, editions)
     return warehouse.read("adoptions").select("edition", *ADOPTION_FIELDS)
 
@@ -65,8 +66,9 @@ def merge_reissued_lists(
 ) -> DataFrame:
     """Put each school's newest republished list in place of its rows in the stored adoptions."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
-    by_school = clustered_by(reissues.as_first_issue(data.adoptions()), SCHOOL_IN_EDITION)
-    warehouse.save_if_absent("adoptions", by_school)
+    first_issues, shards = reissues.as_first_issue(data.adoptions()), by_school(spark)
+    clustered = clustered_by(first_issues, list(shards.columns().values()))
+    warehouse.save_if_absent("adoptions", clustered, shards)
     reissues.merge_reissues(warehouse, data.raw("adoption_reissues"))
     return warehouse.read("adoptions").drop("issued_at")
 

@@ -50,7 +50,7 @@ def merge_reissues(warehouse: Warehouse, reissues: DataFrame) -> None:
 
     Reissues that were merged before compete with the new ones, so an old list that comes late
     displaces nothing, the parts of a list may come in separate merges, and a repeated merge
-    writes nothing. Only the files that hold a changed school are rewritten. A table whose rows do
+    writes nothing. Only the partitions of changed schools are rewritten. A table whose rows do
     not tell their reissue, such as that of a built edition, is left to ``merge_whole_lists``.
     """
     if "reissue_id" not in warehouse.read("adoptions").columns:

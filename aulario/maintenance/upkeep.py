@@ -1,5 +1,7 @@
 """The routine upkeep of stored adoptions: merge, correct, prune and free the space."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +12,8 @@ from aulario.editions import EDITIONS, Edition
 from aulario.maintenance.cleaning import correct_stored_editions, prune_stored_subjects
 from aulario.maintenance.reissues import merge_whole_lists
 from aulario.reports.adoptions import filter_isbns
+from aulario.sources.filesystem import FileSystem
+from aulario.sources.leftovers import partitions_on_disk
 from aulario.sources.scratch import materialize
 from aulario.sources.tables import literal_table
 from aulario.sources.warehouse import Warehouse
@@ -47,7 +51,18 @@ def keep_up(
         before,
         count(after, "rows_after"),
         count(filter_isbns(after, listed_books), "listed_rows"),
-        count(warehouse.read_all_files("adoptions"), "rows_on_disk"),
+        count(rows_on_disk(warehouse, "adoptions"), "rows_on_disk"),
     ]
     rows = literal_table(spark, zip(years), "edition int")
     return reduce(lambda left, right: left.join(right, "edition", "left"), counts, rows).fillna(0)
+
+
+def rows_on_disk(warehouse: Warehouse, table: str) -> DataFrame:
+    """The rows in all the files that were written for a table and still exist, current or not."""
+    tables, by_columns = warehouse.current(), defaultdict(list)
+    files = FileSystem(warehouse.spark, warehouse.folder)
+    # One scan cannot span partitions from before and after a change of the partitioning.
+    for partition in partitions_on_disk(files, tables.folder(table)):
+        by_columns[re.sub("=[^/]*", "", partition)].append(partition)
+    scans = (tables.read(table, partitions) for partitions in by_columns.values())
+    return reduce(DataFrame.union, scans, tables.read(table, []))

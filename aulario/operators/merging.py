@@ -1,46 +1,97 @@
-"""Replacing the rows of some keys in a stored table."""
+"""Updating and deleting stored rows by rewriting or dropping the partitions that hold them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aulario.operators.joins import lookup
-from aulario.sources.warehouse import FILE, Change
+from aulario.sources.partitioning import Partitioning
+from aulario.sources.warehouse import Change, Tables
 
+PARTITION = "_partition"
 
-def clustered_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows in ranges of their keys, so that once stored, a change of few keys touches few files.
+
+def clustered_by(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Rows in ranges of their keys, so that each task writes to few partitions of those keys.
 
     A range may end inside a key, between the scan tasks that its rows came from. So a hot key is
     still written by many tasks, even if its rows are all equal.
     """
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*keys)
-    )
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    return with_origin.repartitionByRange(*keys, "_origin").drop("_origin")
+
+
+def with_partition(tables: Tables, table: str) -> DataFrame:
+    """A table's rows with the path of their partition, escaped as in a URL, in ``PARTITION``."""
+    from_batch = F.concat(F.lit("batch="), F.substring_index("_metadata.file_path", "/batch=", -1))
+    depth = 1 + len(tables.partitioning(table).by)
+    return tables.scan(table).withColumn(PARTITION, F.substring_index(from_batch, "/", depth))
+
+
+def take_partitions(
+    change: Change, table: str, find: Callable[[DataFrame], DataFrame]
+) -> DataFrame | None:
+    """Drop the partitions in which ``find`` keeps a row, and return all their rows, or None.
+
+    The caller appends what is to stand in their place. Only the partitions' names are collected.
+    """
+    if not change.partitions(table):
+        return None
+    found = find(with_partition(change, table)).select(PARTITION).distinct()
+    if not (partitions := [unquote(path) for (path,) in found.collect()]):
+        return None
+    change.drop(table, partitions)
+    return change.read(table, partitions)
 
 
-def take_files_with(change: Change, table: str, keys: DataFrame) -> DataFrame | None:
-    """Take the files that hold one of some keys out of a table, reading only the key columns."""
+def take_partitions_with(change: Change, table: str, keys: DataFrame) -> DataFrame | None:
+    """Take the partitions that hold one of some keys, reading only the key columns to find them."""
 
     def holding_a_key(stored: DataFrame) -> DataFrame:
-        held = stored.select(*keys.columns, FILE).distinct()
+        held = stored.select(*keys.columns, PARTITION).distinct()
         return lookup(held, keys, keys.columns, "left_semi", nulls_match=True)
 
-    return change.take_files(table, holding_a_key)
+    return take_partitions(change, table, holding_a_key)
+
+
+def in_shards_of(keys: DataFrame, partitioning: Partitioning, scan: DataFrame) -> DataFrame:
+    """A scan of a sharded table, pruned to the shards that some keys fall in."""
+    shards = keys.select(partitioning.columns()["shard"]).distinct().collect()
+    return scan.where(F.col("shard").isin([shard for (shard,) in shards]))
 
 
 def replace_keys(change: Change, table: str, keys: DataFrame, rows: DataFrame) -> None:
     """Delete the stored rows that have one of some distinct keys, and add other rows.
 
-    This covers inserts, updates and deletes. Null is a key like any other. Files that hold none
-    of the keys stay as they are.
+    This covers inserts, updates and deletes. Null is a key like any other. Partitions that hold
+    none of the keys stay as they are, and in a table of shards they are not even read.
     """
-    touched = take_files_with(change, table, keys)
+    partitioning = change.partitioning(table)
+    if "shard" in partitioning.by:
+        touched = take_partitions(change, table, partial(in_shards_of, keys, partitioning))
+    else:
+        touched = take_partitions_with(change, table, keys)
     if touched is not None:
         others = lookup(touched, keys, keys.columns, "left_anti", nulls_match=True, salted=True)
         rows = others.union(rows.select(others.columns))
-    change.append(table, rows)
+    change.append(table, partitioning.gather(rows))
+
+
+def delete_where(change: Change, table: str, doomed: Column) -> None:
+    """Delete the rows for which a condition is true.
+
+    A partition that has no others is dropped without writing a row. One that has both kinds is
+    rewritten. The rows decide, so a wrong or missing partition value deletes nothing by mistake.
+    """
+    if not change.partitions(table):
+        return
+    doomed = doomed.eqNullSafe(True)
+    verdicts = with_partition(change, table).groupBy(PARTITION)
+    hit = verdicts.agg(F.some(doomed).alias("some"), F.every(doomed)).where("some").collect()
+    change.drop(table, [unquote(path) for path, _, _ in hit])
+    if mixed := [unquote(path) for path, _, wholly in hit if not wholly]:
+        # Few rows may survive, so they are gathered into files of a useful size.
+        change.append(table, change.read(table, mixed).where(~doomed).hint("rebalance"))

@@ -2,7 +2,7 @@
 
 import warnings
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from aulario.editions import LISTED_ISBNS, Edition
 from aulario.enrolment.anomalies import JumpRule, store_flags
 from aulario.maintenance.cleaning import correct_values, prune_subjects
 from aulario.operators.spreading import side_by_side
+from aulario.plans.ledger import FILE_COLUMNS, LEDGER_COLUMNS, Tally
+from aulario.plans.regions import regions_without_file
 from aulario.reports.adoptions import mark_listed
 from aulario.reports.views import serve_warehouse
 from aulario.schemas import ADOPTIONS, ENROLMENT, RAW_TABLES, SCHOOLS
@@ -25,18 +27,21 @@ from aulario.sources.deliveries import (
     require_files,
     union_sources,
 )
+from aulario.sources.partitioning import Partitioning, by_subject
 from aulario.sources.tables import literal_table
 from aulario.sources.warehouse import Change, Warehouse
 
 LOADED_FILES = "loaded_files"
 UNREADABLE_ENROLMENT = "unreadable_enrolment"
 
-_LOADED_FILE = "dataset string, source_file string, kind string, school_year int"
-
 # The column by which ``table_contents`` counts the rows of each table.
 _LABELS = {"schools": "kind", "adoptions": "subject", "enrolment": "quality_flag"}
 
 
+class IncompleteEditionWarning(UserWarning):
+    """A build has no adoption file for some regions of its registry."""
+
+
 @dataclass(frozen=True)
 class BuildOptions:
     """The optional steps of a build, all off by default.
@@ -52,6 +57,9 @@ class BuildOptions:
         csv: How the files are read.
         expected_files: The names of the files that make up the edition, without ``.gz``. Nothing
             is stored while one is absent. Other files are named in a warning and not loaded.
+            Without this list, a warning names the regions that have no adoption file.
+        buckets: Store the tables in this many buckets of schools, so that the reports join them
+            without a shuffle. It costs the build one, and a bucket is read by a single task.
     """
 
     load_enrolment: bool = False
@@ -61,6 +69,7 @@ class BuildOptions:
     resume: bool = False
     csv: CsvOptions = CsvOptions()
     expected_files: Collection[str] | None = None
+    buckets: int | None = None
 
 
 def build_edition(
@@ -73,8 +82,9 @@ def build_edition(
 ) -> Warehouse:
     """Load an edition's files into a warehouse of its own and register its views.
 
-    The tables, their rows and the record of loaded files are stored in one change. So a build
-    that stops on a malformed file leaves nothing half loaded and can simply be run again.
+    The tables, their rows and ``loaded_files``, the record of what each file gave, are stored in
+    one change. So a build that stops on a malformed file leaves nothing half loaded and can simply
+    be run again.
 
     Args:
         spark: The session.
@@ -96,17 +106,35 @@ def build_edition(
     with malformed_files_reported(), warehouse.change() as change:
         create_tables(change, edition, options)
         deliveries = _pending(warehouse, edition, options, find_deliveries(spark, input_dir))
-        additions = _table_rows(read_deliveries(spark, deliveries, options.csv), edition, options)
-        if deliveries:
-            additions[LOADED_FILES] = _ledger(spark, deliveries)
+        delivered = {
+            dataset: rows.withColumn("edition", F.lit(edition.year))
+            for dataset, rows in read_deliveries(spark, deliveries, options.csv).items()
+        }
+        additions = _table_rows(delivered, edition, options)
         if "listed_books" not in warehouse.tables:
             additions["listed_books"] = listed_books
-        side_by_side(spark, lambda table: change.append(table, additions[table]), additions)
+        earlier = list(change.partitions("adoptions"))
+        _store(spark, change, additions, deliveries)
 
     if options.anomaly_rule is not None and "enrolment" in warehouse.tables:
         store_flags(warehouse, warehouse.read("schools"), options.anomaly_rule)
         warehouse.free_space()
-    serve_warehouse(warehouse, edition.year)
+
+    def check_regions() -> list[str]:
+        if options.expected_files is not None:
+            return []
+        adoptions = change.read("adoptions")
+        if options.prune_subjects and "adoptions" in delivered:
+            # A file belongs to its region even if pruning leaves nothing of it.
+            parts = change.read("adoptions", earlier), delivered["adoptions"]
+            adoptions = union_sources(part.drop("grade") for part in parts)
+        return regions_without_file(change.read("schools"), adoptions)
+
+    steps = [check_regions, lambda: serve_warehouse(warehouse, edition.year)]
+    lacking, _ = side_by_side(spark, lambda step: step(), steps)
+    if lacking:
+        complaint = f"regions without an adoption file of their own: {', '.join(lacking)}"
+        warnings.warn(complaint, IncompleteEditionWarning, stacklevel=2)
     return warehouse
 
 
@@ -116,12 +144,15 @@ def create_tables(change: Change, edition: Edition, options: BuildOptions = Buil
         "schools": SCHOOLS,
         "adoptions": ADOPTIONS,
         "listed_books": RAW_TABLES["listed_books"],
-        LOADED_FILES: StructType.fromDDL(_LOADED_FILE),
+        LOADED_FILES: StructType.fromDDL(LEDGER_COLUMNS),
     }
     if edition.has_enrolment or options.load_enrolment:
         schemas |= {"enrolment": ENROLMENT, UNREADABLE_ENROLMENT: RAW_TABLES["enrolment"]}
     for table, schema in schemas.items():
-        change.create(table, schema, exist_ok=options.resume)
+        partitioning = by_subject([edition]) if table == "adoptions" else Partitioning()
+        if options.buckets and "school_code" in schema.names:
+            partitioning = replace(partitioning, bucket_by="school_code", buckets=options.buckets)
+        change.create(table, schema, partitioning, exist_ok=options.resume)
     built = change.properties.setdefault("edition", edition.year)
     if built != edition.year:
         raise ValueError(f"the output folder holds edition {built}, not {edition.year}")
@@ -166,9 +197,33 @@ def table_contents(warehouse: Warehouse) -> DataFrame:
     return by_label.agg(F.count("*").alias("row_count"))
 
 
-def _ledger(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
-    entries = (delivery.identity for delivery in deliveries)
-    return literal_table(spark, entries, _LOADED_FILE).coalesce(1)
+def _store(
+    spark: SparkSession,
+    change: Change,
+    additions: dict[str, DataFrame],
+    deliveries: Sequence[Delivery],
+) -> None:
+    """Append rows to their tables, and record what each file gave as the same pass counts it."""
+    tally, every, masked = Tally(deliveries), F.lit(True), F.isnotnull("quality_flag")
+    counted = {
+        "schools": ("registry", {"rows_loaded": every}),
+        "adoptions": ("adoptions", {"rows_loaded": every}),
+        "enrolment": ("enrolment", {"rows_loaded": every, "masked_rows": masked}),
+        UNREADABLE_ENROLMENT: ("enrolment", {"rows_rejected": every}),
+    }
+
+    def append(table: str) -> None:
+        rows, partitioning = additions[table], change.partitioning(table)
+        if partitioning.bucket_by:
+            rows = partitioning.gather(rows)
+        if table in counted:
+            dataset, measures = counted[table]
+            rows = tally.watch(rows, dataset, **measures)
+        change.append(table, rows)
+
+    side_by_side(spark, append, additions)
+    if deliveries:
+        change.append(LOADED_FILES, tally.ledger(spark))
 
 
 def _pending(
@@ -189,8 +244,9 @@ def _pending(
     ]
     if LOADED_FILES not in warehouse.tables:
         return wanted
-    offered = _ledger(warehouse.spark, wanted)
-    new = {tuple(entry) for entry in offered.subtract(warehouse.read(LOADED_FILES)).collect()}
+    offered = literal_table(warehouse.spark, (file.identity for file in wanted), FILE_COLUMNS)
+    loaded = warehouse.read(LOADED_FILES).select(offered.columns)
+    new = {tuple(entry) for entry in offered.subtract(loaded).collect()}
     return [delivery for delivery in wanted if delivery.identity in new]
 
 
@@ -198,21 +254,17 @@ def _table_rows(
     delivered: dict[str, DataFrame], edition: Edition, options: BuildOptions
 ) -> dict[str, DataFrame]:
     """The rows that the delivered text adds to each table."""
-    tagged = {
-        dataset: rows.withColumn("edition", F.lit(edition.year))
-        for dataset, rows in delivered.items()
-    }
     tables = {}
-    if "registry" in tagged:
-        tables["schools"] = typed.conform(tagged["registry"], "registry")
-    if "adoptions" in tagged:
-        adoptions = typed.typed_adoptions(tagged["adoptions"])
+    if "registry" in delivered:
+        tables["schools"] = typed.conform(delivered["registry"], "registry")
+    if "adoptions" in delivered:
+        adoptions = typed.typed_adoptions(delivered["adoptions"])
         if options.prune_subjects:
             adoptions = prune_subjects(adoptions, [edition])
         tables["adoptions"] = correct_values(adoptions, "isbn", edition.isbn_corrections)
-    if "enrolment" in tagged:
-        enrolment = typed.typed_enrolment(tagged["enrolment"])
+    if "enrolment" in delivered:
+        enrolment = typed.typed_enrolment(delivered["enrolment"])
         tables["enrolment"] = typed.drop_masked(enrolment) if options.drop_masked else enrolment
         unreadable = typed.head_count(F.col("students")).isNull()
-        tables[UNREADABLE_ENROLMENT] = tagged["enrolment"].where(unreadable)
+        tables[UNREADABLE_ENROLMENT] = delivered["enrolment"].where(unreadable)
     return tables

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aulario.editions import Edition
 from aulario.functions.corrections import corrected_isbn
-from aulario.operators.joins import lacking_match
-from aulario.operators.merging import take_files_with
+from aulario.operators.joins import having_match, lacking_match
+from aulario.operators.merging import take_partitions_with
 from aulario.operators.spreading import side_by_side
 from aulario.reports.adoptions import largest_first, listed_adoptions
 from aulario.schemas import OFFICE_TABLES
@@ -19,6 +19,9 @@ TABLES = {"adoptions": "adoptions", "registry": "schools", "enrolment": "enrolme
 REJECTED_FILES = "rejected_files"
 REPORT = "listed_adoptions_report"
 
+# Of several reasons to reject a file, the first of these is recorded.
+_REASONS = "bad_gzip bad_encoding empty bad_width long_record bad_header bad_total".split()
+
 
 def create_load_tables(change: Change, dataset: str) -> None:
     """Create the table of a dataset and that of rejected files, unless they exist."""
@@ -35,15 +38,21 @@ def add_files(
 
     Args:
         change: The change that the rows become part of. The tables are created if need be.
-        files: Files of one dataset, as ``parse_files`` takes them.
+        files: Files of one dataset, as ``parse_files`` takes them, each in one ``piece`` or more.
         dataset: ``adoptions``, ``registry`` or ``enrolment``.
         corrected_for: The editions whose ISBN corrections are applied to adoptions.
     """
+    in_pieces = Observation() if "piece" in files.columns else None
+    if in_pieces:
+        files = files.observe(in_pieces, F.max("piece"))
     rows = parse_files(files, dataset).withColumn("dataset", F.lit(dataset))
     if dataset == "adoptions":
         rows = rows.withColumn("isbn", corrected_isbn(corrected_for))
     create_load_tables(change, dataset)
-    change.route(rows, F.when(F.isnull("reason"), TABLES[dataset]).otherwise(REJECTED_FILES))
+    table = F.when(F.isnull("reason"), TABLES[dataset]).otherwise(REJECTED_FILES)
+    added = change.route(rows, table)
+    if REJECTED_FILES in added and in_pieces and any(in_pieces.get.values()):
+        _reject_whole_files(change, TABLES[dataset], added)
 
 
 def load_files(warehouse: Warehouse, files: DataFrame, dataset: str) -> DataFrame:
@@ -77,10 +86,22 @@ def files_to_listed_report(
     return warehouse.save(REPORT, report).orderBy(*largest_first())
 
 
+def _reject_whole_files(change: Change, table: str, added: dict[str, list[str]]) -> None:
+    """Record each file with a faulty piece once, and take back the rows of its sound pieces."""
+    first_reason = F.min_by("reason", F.array_position(F.lit(_REASONS), F.col("reason")))
+    by_file = change.read(REJECTED_FILES, added[REJECTED_FILES]).groupBy("file_name", "dataset")
+    change.drop(REJECTED_FILES, added[REJECTED_FILES])
+    rejected = change.append(REJECTED_FILES, by_file.agg(first_reason.alias("reason")))
+    rows = change.read(table, added.get(table, []))
+    if not having_match(rows, rejected, ["file_name"]).isEmpty():
+        change.drop(table, added[table])
+        change.append(table, lacking_match(rows, rejected, ["file_name"], salted=True))
+
+
 def _forget_rejections(warehouse: Warehouse, change: Change, files: DataFrame) -> None:
     if REJECTED_FILES in warehouse.tables:
         retried = files.select("file_name", "dataset")
-        touched = take_files_with(change, REJECTED_FILES, retried)
+        touched = take_partitions_with(change, REJECTED_FILES, retried)
         if touched is not None:
             change.append(REJECTED_FILES, lacking_match(touched, retried, retried.columns))
 

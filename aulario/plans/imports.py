@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from aulario.editions import LISTED_ISBNS, Edition
 from aulario.schemas import RAW_TABLES
-from aulario.sources.changes import announce
 from aulario.sources.deliveries import (
     CsvOptions,
     find_deliveries,
@@ -49,7 +48,6 @@ def import_deliveries(
     def append(table: str, rows: DataFrame) -> None:
         tagged = rows.withColumn("edition", F.lit(edition.year)).to(RAW_TABLES[table])
         tagged.write.mode("append").parquet(data.location(table))
-        announce(spark, str(data_dir))
 
     with malformed_files_reported():
         for dataset, rows in read_deliveries(spark, pending, options).items():

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aulario.editions import EDITION_2024, EDITION_2025
 from aulario.operators.spreading import use_all_cores
-from aulario.plans import completeness, file_loads, imports, profiles, resumable
+from aulario.plans import completeness, file_loads, imports, profiles, regions, resumable
 from aulario.schemas import ADOPTION_FIELDS, ENROLMENT_COLUMNS
 from aulario.sources import office_files
 from aulario.sources.archives import unpack_archives, verify_archives
@@ -103,6 +103,12 @@ def build_when_complete(
     return completeness.attempt_daily_builds(DataFolder(spark, data_dir), folder)
 
 
+def check_regional_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each region of each edition has an adoption file of its own, as every build checks."""
+    data = DataFolder(spark, data_dir)
+    return regions.regional_files(data.raw("school_registry"), data.adoptions())
+
+
 def _files_of(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     files = DataFolder(spark, data_dir).raw("csv_files").where(F.col("dataset") == dataset)
     return use_all_cores(files, "file_name")

@@ -1,7 +1,6 @@
 """An adoption load that proceeds a batch of source files at a time and can stop anywhere."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aulario.operators.joins import lacking_match, lookup
@@ -11,28 +10,22 @@ from aulario.sources.typed import typed_adoptions
 from aulario.sources.warehouse import Warehouse
 
 FINISHED_FILES = "finished_files"
-FILES_PER_BATCH = 500
 
 _FILE_NAME = StructType([ADOPTIONS["source_file"]])
 
 
 def load_missing_files(
-    warehouse: Warehouse,
-    adoptions: DataFrame,
-    stop_after: int | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    warehouse: Warehouse, adoptions: DataFrame, stop_after: int | None = None
 ) -> int:
     """Load the source files that are not finished yet, and return how many were loaded.
 
-    The missing rows are read once and written apart by batch. Then the rows of each batch and its
-    names in ``finished_files`` take effect in one change. A file is therefore in the table wholly
-    and on record, or not at all, wherever the job dies.
+    Their rows are read once, and take effect in one change with their names in ``finished_files``.
+    A file is therefore in the table wholly and on record, or not at all, wherever the job dies.
 
     Args:
         warehouse: Where the ``adoptions`` table is, or is to be.
         adoptions: The rows of all files, as published.
         stop_after: The most files to load in this run, which bounds the work that a failure costs.
-        files_per_batch: About how many files take effect together.
     """
     with warehouse.change() as change:
         change.create("adoptions", ADOPTIONS, exist_ok=True)
@@ -47,11 +40,7 @@ def load_missing_files(
         return 0
 
     rows = typed_adoptions(lookup(adoptions, missing, ["source_file"], "left_semi", salted=True))
-    batch = F.pmod(F.xxhash64("source_file"), -(-count // files_per_batch))
     with warehouse.change() as change:
-        staged = change.stage("adoptions", rows, apart_by=batch)
-    for path in staged:
-        with warehouse.change() as change:
-            stored = change.adopt("adoptions", [path])
-            change.append(FINISHED_FILES, stored.select("source_file").distinct())
+        change.append("adoptions", rows)
+        change.append(FINISHED_FILES, missing)
     return count

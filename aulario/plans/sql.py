@@ -181,3 +181,19 @@ SELECT dataset, source_file, column_name, count(*) AS row_count,
        first(value ORDER BY times DESC, value) AS top_value, max(times) AS top_rows
 FROM cells GROUP BY dataset, source_file, column_name
 """
+
+REGIONAL_FILES = """
+WITH registered AS (FROM school_registry WHERE school_year = edition AND region <> ''),
+homes AS (SELECT edition, school_code, min(region) AS region FROM registered GROUP BY ALL),
+placed AS (
+    SELECT edition, region, source_file,
+           10 * count(*) OVER (PARTITION BY edition, source_file, region)
+           > 9 * count(*) OVER (PARTITION BY edition, source_file) AS own
+    FROM adoptions JOIN homes USING (edition, school_code)
+)
+SELECT edition, region, count(DISTINCT source_file) FILTER (own) AS own_files,
+       count(*) FILTER (own) AS own_rows, count(*) FILTER (NOT own) AS other_rows,
+       if(own_files > 0, 'delivered', if(other_rows > 0, 'elsewhere', 'missing')) AS status
+FROM (SELECT DISTINCT edition, region FROM registered) LEFT JOIN placed USING (edition, region)
+GROUP BY edition, region
+"""

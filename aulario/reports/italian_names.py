@@ -33,7 +33,7 @@ COLUMN_NAMES = {
 
 
 def register_italian_views(spark: SparkSession) -> None:
-    """Give each registered table and report a second view, in Italian, that follows the first.
+    """Give each table and report of the current database a second name, in Italian.
 
     Columns that only say where a row came from are left out. An institute's column whose name
     the school already has ends in ``_ISTITUTO``.
@@ -46,4 +46,4 @@ def register_italian_views(spark: SparkSession) -> None:
             if name := COLUMN_NAMES.get(column.removeprefix("institute_")):
                 sources[f"{name}_ISTITUTO" if name in sources else name] = column
         renamed = ", ".join(f"{column} AS {name}" for name, column in sources.items())
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {italian_view} AS SELECT {renamed} FROM {view}")
+        spark.sql(f"CREATE OR REPLACE VIEW {italian_view} AS SELECT {renamed} FROM {view}")

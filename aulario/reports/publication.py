@@ -1,22 +1,29 @@
 """An edition as a folder that stands on its own: its tables and reports as plain Parquet.
 
-Under ``current/`` each object has a folder of its name, and ``catalog.json`` lists them with their
-columns. Paths are relative, so the folder can be copied anywhere and read with any Parquet reader.
+The file of the highest number under ``catalog/`` lists the current objects, with their columns and
+files. It is written last, so a publication appears in one step. Its paths are relative, so the
+folder can be copied anywhere and read with any Parquet reader.
 """
 
 import json
 from functools import reduce
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulario.enrolment.summaries import enrolment_summary, registry_coverage
 from aulario.operators.spreading import side_by_side
-from aulario.reports.views import edition_reports
+from aulario.reports.adoptions import (
+    classes_per_school,
+    listed_adoptions,
+    listed_adoptions_with_parent,
+    primary_adoptions,
+)
 from aulario.schemas import ADOPTION_FIELDS, ENROLMENT_COLUMNS, SCHOOL_COLUMNS
-from aulario.sources.exports import next_export
 from aulario.sources.filesystem import FileSystem, exact_pattern
 
-CATALOG = "catalog.json"
+CATALOG = "catalog"
 PUBLISHED_COLUMNS = {
     "schools": SCHOOL_COLUMNS,
     "adoptions": ADOPTION_FIELDS,
@@ -24,35 +31,69 @@ PUBLISHED_COLUMNS = {
 }
 
 
+def edition_reports(tables: dict[str, DataFrame], year: int) -> dict[str, DataFrame]:
+    """The reports of an edition, by name. Those on enrolment need a table of that name."""
+    schools = tables["schools"]
+    in_edition = F.col("edition") == year
+    adoptions = tables["adoptions"].where(in_edition)
+    listed = listed_adoptions(adoptions, schools, tables["listed_books"], year)
+    primary = primary_adoptions(adoptions, schools, year)
+    reports = {
+        "listed_adoptions": listed,
+        "listed_adoptions_with_parent": listed_adoptions_with_parent(
+            listed, schools.where(in_edition)
+        ),
+        "primary_adoptions": primary,
+        "classes_per_school": classes_per_school(primary),
+    }
+    if "enrolment" in tables:
+        reports["enrolment_summary"] = enrolment_summary(tables["enrolment"], schools)
+        reports["registry_coverage"] = registry_coverage(tables["enrolment"], schools)
+    return reports
+
+
 def publish(spark: SparkSession, tables: dict[str, DataFrame], year: int, folder: str) -> None:
-    """Write an edition's tables and the reports on them. Readers get all of them or none."""
+    """Write an edition's tables and the reports on them, unless they are published as they are."""
+    sources = [name for name in (*PUBLISHED_COLUMNS, "listed_books") if name in tables]
+    checksums = side_by_side(spark, lambda name: _checksum(tables[name]), sources)
+    origin, latest = {"edition": year, "checksums": checksums}, read_catalog(spark, folder)
+    if origin.items() <= latest.items():
+        return
+
     objects = {
         name: tables[name].select(*columns)
         for name, columns in PUBLISHED_COLUMNS.items()
         if name in tables
     } | edition_reports(tables, year)
-    catalog = [
+    files = FileSystem(spark, folder)
+    target = files.new_path(folder)
+    side_by_side(spark, lambda name: objects[name].write.parquet(f"{target}/{name}"), objects)
+    entries = [
         {
             "name": name,
             "kind": "table" if name in PUBLISHED_COLUMNS else "report",
-            "files": f"{name}/*.parquet",
+            "files": f"{PurePosixPath(target).name}/{name}/*.parquet",
             "columns": dict(rows.dtypes),
         }
         for name, rows in objects.items()
     ]
-    with next_export(spark, folder) as draft:
-        side_by_side(spark, lambda name: objects[name].write.parquet(f"{draft}/{name}"), objects)
-        description = json.dumps({"edition": year, "objects": catalog}, indent=2)
-        FileSystem(spark, draft).write(f"{draft}/{CATALOG}", description)
+    number = latest.get("number", 0) + 1
+    catalog = json.dumps(origin | {"number": number, "objects": entries}, indent=2)
+    files.write_at_once(f"{folder}/{CATALOG}/{number:010d}.json", catalog)
+
+
+def read_catalog(spark: SparkSession, folder: str) -> dict:
+    """The description of the current publication; empty if there is none."""
+    files = FileSystem(spark, folder)
+    catalogs = files.entries(f"{folder}/{CATALOG}")
+    return json.loads(files.read(f"{folder}/{CATALOG}/{catalogs[-1].name}")) if catalogs else {}
 
 
 def describe_publication(spark: SparkSession, folder: str) -> DataFrame:
     """The columns, rows and schools of each published object, from the folder alone."""
-    current = f"{folder}/current"
-    catalog = json.loads(FileSystem(spark, current).read(f"{current}/{CATALOG}"))
 
     def describe(entry: dict) -> DataFrame:
-        rows = spark.read.parquet(f"{exact_pattern(current)}/{entry['files']}")
+        rows = spark.read.parquet(f"{exact_pattern(folder)}/{entry['files']}")
         schools = F.count_distinct("school_code") if "school_code" in rows.columns else F.lit(None)
         return rows.agg(
             F.lit(entry["name"]).alias("object_name"),
@@ -62,4 +103,10 @@ def describe_publication(spark: SparkSession, folder: str) -> DataFrame:
             schools.cast("long").alias("schools"),
         )
 
-    return reduce(DataFrame.union, map(describe, catalog["objects"]))
+    return reduce(DataFrame.union, map(describe, read_catalog(spark, folder)["objects"]))
+
+
+def _checksum(rows: DataFrame) -> str:
+    """A sum of row hashes. They are taken of JSON, since Spark's hashes pass over null columns."""
+    hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")
+    return str(rows.agg(F.sum(hashed)).first()[0])

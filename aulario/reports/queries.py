@@ -7,7 +7,6 @@ from aulario.registry.lookups import filter_years
 from aulario.reports import adoptions, outreach, publication, regional, uptake, views
 from aulario.sources.scratch import ScratchFolder
 from aulario.sources.tables import DataFolder
-from aulario.sources.typed import typed_adoptions
 
 
 def listed_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,18 +59,8 @@ def classes_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the typed 2024-25 tables and the six reports to SQL by name, and total each report."""
-    data = DataFolder(spark, data_dir)
-
-    def read_tables() -> dict[str, DataFrame]:
-        return {
-            "schools": data.schools(),
-            "adoptions": typed_adoptions(data.corrected_adoptions(EDITION_2024)),
-            "enrolment": data.enrolment(),
-            "listed_books": data.listed_books(),
-        }
-
-    views.register_views(spark, str(data_dir), read_tables, EDITION_2024.year)
-    return views.view_totals(spark)
+    database = views.serve_data_folder(DataFolder(spark, data_dir), EDITION_2024)
+    return views.view_totals(spark, database)
 
 
 def publish_edition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,19 +1,22 @@
-"""The typed tables and the reports on them as SQL views."""
+"""The typed tables and the reports on them as SQL views in Spark's catalog.
 
-from collections.abc import Callable
-from functools import partial, reduce
+A view holds only its definition, which is resolved whenever it is read. So it shows the rows that
+its tables have then, whoever added them. Each folder has a database of its own, which lets several
+editions stand side by side.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aulario.enrolment.summaries import enrolment_summary, registry_coverage
-from aulario.reports.adoptions import (
-    classes_per_school,
-    listed_adoptions,
-    listed_adoptions_with_parent,
-    primary_adoptions,
-)
-from aulario.sources.changes import watch
+from aulario.editions import Edition
+from aulario.functions.text import sql_string
+from aulario.reports.definitions import report_definitions
+from aulario.schemas import RAW_TABLES
+from aulario.sources.catalog import use_database
+from aulario.sources.filesystem import FileSystem
+from aulario.sources.tables import DataFolder
+from aulario.sources.typed import typed_table_queries
 from aulario.sources.warehouse import Warehouse
 
 # Each report with the column that it counts in.
@@ -27,69 +30,44 @@ MEASURES = {
 }
 
 
-def edition_reports(tables: dict[str, DataFrame], year: int) -> dict[str, DataFrame]:
-    """The reports of an edition, by name. Those on enrolment need a table of that name."""
-    schools = tables["schools"]
-    in_edition = F.col("edition") == year
-    adoptions = tables["adoptions"].where(in_edition)
-    listed = listed_adoptions(adoptions, schools, tables["listed_books"], year)
-    primary = primary_adoptions(adoptions, schools, year)
-    reports = {
-        "listed_adoptions": listed,
-        "listed_adoptions_with_parent": listed_adoptions_with_parent(
-            listed, schools.where(in_edition)
-        ),
-        "primary_adoptions": primary,
-        "classes_per_school": classes_per_school(primary),
-    }
-    if "enrolment" in tables:
-        reports["enrolment_summary"] = enrolment_summary(tables["enrolment"], schools)
-        reports["registry_coverage"] = registry_coverage(tables["enrolment"], schools)
-    return reports
+def serve_warehouse(warehouse: Warehouse, year: int) -> str:
+    """Put a built edition's tables and reports in a database, use it, and return its name."""
+    warehouse.register()
+    reports = report_definitions(year, "enrolment" in warehouse.tables, warehouse.database)
+    _create_views(warehouse.spark, warehouse.database, reports)
+    return warehouse.database
 
 
-def register_views(
-    spark: SparkSession,
-    folder: str,
-    read_tables: Callable[[], dict[str, DataFrame]],
-    year: int,
-    prefix: str = "",
-) -> None:
-    """Make the typed tables of a folder, and an edition's reports on them, queryable by name.
+def serve_data_folder(data: DataFolder, edition: Edition) -> str:
+    """Put a data folder's tables and an edition's reports in a database, use it, and name it.
 
-    Nothing is copied or cached. The names are bound anew whenever any job of this application
-    changes the folder, so they show the current rows. To see what another application has stored,
-    register them again. A prefix lets the views of several editions stand side by side.
+    The published tables are ``raw_adoptions`` and so on, and take inserts. ``schools``,
+    ``adoptions`` and ``enrolment`` are their typed forms. Those read the tables' folders, because
+    Spark remembers a named table's files, and would miss one that is simply put there.
     """
-
-    def bind() -> None:
-        tables = read_tables()
-        for name, rows in (tables | edition_reports(tables, year)).items():
-            rows.createOrReplaceTempView(prefix + name)
-
-    bind()
-    watch(spark, folder, f"views {prefix}", bind)
-
-
-def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The current rows of every table of a warehouse."""
-    return {name: warehouse.read(name) for name in warehouse.tables}
-
-
-def serve_warehouse(warehouse: Warehouse, year: int, prefix: str = "") -> None:
-    """Register the views of a built edition."""
-    read_tables = partial(stored_tables, warehouse)
-    register_views(warehouse.spark, warehouse.folder, read_tables, year, prefix)
+    spark, database = data.spark, use_database(data.spark, str(data.path))
+    typed = {}
+    for name, (table, query) in typed_table_queries(edition).items():
+        location = FileSystem(spark, str(data.path)).qualified(data.location(table))
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.raw_{table} ({RAW_TABLES[table].toDDL()})"
+            f" USING parquet LOCATION {sql_string(location)}"
+        )
+        typed[name] = f"WITH raw AS (SELECT * FROM parquet.`{location.replace('`', '``')}`) {query}"
+    _create_views(spark, database, typed | report_definitions(edition.year, True, database))
+    return database
 
 
-def view_totals(spark: SparkSession, prefix: str = "") -> DataFrame:
+def view_totals(spark: SparkSession, database: str) -> DataFrame:
     """Query each report view by name for its number of rows and the sum of its measure."""
     totals = (
-        spark.sql(
-            "SELECT :report AS view_name, count(*) AS row_count,"
-            " coalesce(sum(IDENTIFIER(:measure)), 0) AS total FROM IDENTIFIER(:view)",
-            {"report": report, "measure": measure, "view": prefix + report},
-        )
+        f"SELECT '{report}' AS view_name, count(*) AS row_count,"
+        f" coalesce(sum(report.{measure}), 0) AS total FROM {database}.{report} report"
         for report, measure in MEASURES.items()
     )
-    return reduce(DataFrame.union, totals)
+    return spark.sql(" UNION ALL ".join(totals))
+
+
+def _create_views(spark: SparkSession, database: str, queries: Mapping[str, str]) -> None:
+    for name, query in queries.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")

@@ -1,70 +1,124 @@
 """Unpacking files that are held as bytes, gzipped or plain."""
 
+import codecs
+import csv
 import gzip
 import io
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulario.sources.deliveries import GZIP_RATIO, DeliveryError
+from aulario.sources.deliveries import DeliveryError
 
-UNPACKED_BYTES_PER_BATCH = 32 * 2**20
-MAX_FILE_BYTES = 64 * 2**20
+PIECE_BYTES = 2 * 2**20
+UNPACKED_BYTES_PER_BATCH = 16 * 2**20
+MAX_RECORD_BYTES = 32 * 2**20
+
+# A row holds a file as it is stored, and Spark's rows end at twice this size.
+MAX_FILE_BYTES = 2**30
 
 
 def read_payloads(spark: SparkSession, folder: str, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """The files of a folder as rows of ``file_name`` and ``payload``, ready to be unpacked.
 
-    A row holds a whole file, so one whose text is likely to exceed ``max_bytes`` is refused.
+    A file that takes more than ``max_bytes`` on disk is refused. Its text may have any size.
     """
     files = spark.read.format("binaryFile").load(folder)
-    size = F.col("length") * F.when(F.col("path").endswith(".gz"), GZIP_RATIO).otherwise(1)
-    if large := files.where(size > max_bytes).select("path").first():
+    if large := files.where(F.col("length") > max_bytes).select("path").first():
         raise DeliveryError(f"{large.path} is too large for a row; build or import it instead")
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("payload")
     )
 
 
-def unpack_archives(archives: DataFrame, batch_bytes: int = UNPACKED_BYTES_PER_BATCH) -> DataFrame:
-    """Put the text of each file, its ``body``, in place of its ``payload``.
+def unpack_archives(
+    archives: DataFrame,
+    batch_bytes: int = UNPACKED_BYTES_PER_BATCH,
+    piece_bytes: int = PIECE_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """Put the text of each CSV file, its ``body``, in place of its ``payload``.
+
+    A file whose ``file_name`` ends in ``.gz`` is gzip, of one member or several. It is inflated as
+    it is read. A text above ``piece_bytes`` comes as several rows, numbered in ``piece``, each with
+    the header and some whole records.
 
-    A file whose ``file_name`` ends in ``.gz`` is gzip, of one member or several. A file that
-    cannot be read has a null body and a ``fault``: ``bad_gzip`` if the archive is invalid, cut
-    short or fails its checksum, ``bad_encoding`` if the text is not UTF-8.
+    A row that cannot be read has a null body and a ``fault``, which condemns its whole file:
+    ``bad_gzip`` if the archive is invalid, cut short or fails its checksum, ``bad_encoding`` if the
+    text is not UTF-8, ``long_record`` if a record does not end within ``max_record_bytes``.
 
     Spark has no function that inflates a value, so that one step runs in Python. It hands its
-    results back every ``batch_bytes``, since text unpacks to many times its size.
+    results back every ``batch_bytes``.
     """
 
-    def gunzip(payload: bytes) -> bytes | None:
+    def cut_between_records(stream: BinaryIO) -> Iterator[bytes]:
+        # Latin-1 passes any bytes through, and a cut at a line break splits no UTF-8 character.
+        text, piece = io.TextIOWrapper(stream, "latin-1", newline=""), bytearray()
+        limit = piece_bytes + max_record_bytes
+
+        def lines() -> Iterator[str]:
+            while line := text.readline(limit):
+                piece.extend(line.encode("latin-1"))
+                if len(piece) >= limit:
+                    raise csv.Error("a record does not end")
+                yield line
+
+        csv.field_size_limit(limit)
+        records = filter(None, csv.reader(lines()))
+        next(records, None)
+        header_end = len(piece)
+        for _ in records:
+            if len(piece) >= piece_bytes:
+                yield bytes(piece)
+                del piece[header_end:]
+        yield bytes(piece)
+
+    def pieces(name: str, payload: pa.Buffer) -> Iterator[tuple[bytes | None, str | None]]:
+        stored = pa.BufferReader(payload)
+        stream = gzip.GzipFile(mode="rb", fileobj=stored) if name.endswith(".gz") else stored
         try:
-            return gzip.decompress(payload)
+            if len(start := stream.read(piece_bytes + 1)) <= piece_bytes:
+                yield start, None
+                return
+            stream.seek(len(codecs.BOM_UTF8) * start.startswith(codecs.BOM_UTF8))
+            yield from ((piece, None) for piece in cut_between_records(stream))
         except (OSError, EOFError, zlib.error):
-            return None
+            yield None, "bad_gzip"
+        except csv.Error:
+            yield None, "long_record"
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.schema.get_field_index("payload")
-            contents, size = [], 0
-            for row, (name, payload) in enumerate(zip(batch["file_name"], batch[column]), start=1):
-                content = payload.as_py()
-                contents.append(gunzip(content) if name.as_py().endswith(".gz") else content)
-                size += len(contents[-1] or b"")
-                if size >= batch_bytes or row == batch.num_rows:
-                    done = batch.slice(row - len(contents), len(contents))
-                    yield done.set_column(column, "payload", pa.array(contents, batch[column].type))
-                    contents, size = [], 0
-
-    inflated = archives.mapInArrow(inflate, archives.schema.toNullable())
-    fault = F.when(F.isnull("payload"), "bad_gzip").when(F.isnull("body"), "bad_encoding")
+            done, size = [], 0
+            for row, (name, payload) in enumerate(zip(batch["file_name"], batch["payload"])):
+                for number, (text, fault) in enumerate(pieces(name.as_py(), payload.as_buffer())):
+                    if size >= batch_bytes:
+                        yield beside_their_files(batch, done)
+                        done, size = [], 0
+                    done.append((row, number, text, fault))
+                    size += len(text or b"")
+            yield beside_their_files(batch, done)
+
+    def beside_their_files(batch: pa.RecordBatch, done: list[tuple]) -> pa.RecordBatch:
+        rows, numbers, texts, faults = zip(*done)
+        return (
+            batch.drop_columns("payload")
+            .take(list(rows))
+            .append_column("piece", pa.array(numbers, pa.int32()))
+            .append_column("body", pa.array(texts, pa.binary()))
+            .append_column("fault", pa.array(faults, pa.string()))
+        )
+
+    schema = archives.drop("payload").schema.toNullable()
+    schema = schema.add("piece", "integer").add("body", "binary").add("fault", "string")
     return (
-        inflated.withColumn("body", F.try_validate_utf8(F.col("payload").cast("string")))
-        .withColumn("fault", fault)
-        .drop("payload")
+        archives.mapInArrow(inflate, schema)
+        .withColumn("body", F.try_validate_utf8(F.col("body").cast("string")))
+        .withColumn("fault", F.coalesce("fault", F.when(F.isnull("body"), "bad_encoding")))
     )
 
 

@@ -57,6 +57,11 @@ class FileSystem:
         found = (Entry(status.getPath().getName(), status.isDirectory()) for status in listing)
         return sorted(entry for entry in found if not entry.name.startswith((".", "_")))
 
+    def partitions_under(self, folder: str, depth: int) -> list[str]:
+        """The ``name=value`` folders at some depth in a folder, as paths from its own name on."""
+        found = self._store.globStatus(self._path(exact_pattern(folder) + "/*=*" * depth)) or []
+        return ["/".join(status.getPath().toString().split("/")[-depth - 1 :]) for status in found]
+
     def read(self, path: str) -> str:
         """The text of a small file."""
         with closing(self._store.open(self._path(path))) as stream:
@@ -67,6 +72,12 @@ class FileSystem:
         with closing(self._store.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
+    def write_at_once(self, path: str, text: str) -> None:
+        """Write a small new file that no reader ever sees in part."""
+        draft = self.new_path(path.rpartition("/")[0], prefix="_draft-")
+        self.write(draft, text)
+        self.rename(draft, path)
+
     def make_folder(self, path: str) -> None:
         """Make a folder, with its parents."""
         self._store.mkdirs(self._path(path))

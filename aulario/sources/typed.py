@@ -2,15 +2,21 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from aulario.editions import Edition
 from aulario.functions.parsing import whole_number
+from aulario.functions.text import sql_string
 from aulario.schemas import (
+    ADOPTIONS,
+    ENROLMENT,
     IRC_MASKED,
     MASK,
     MASK_VALUE,
     NO_PARENT,
     OPTIONAL_REGISTRY_HEADERS,
     PRIVATE,
+    SCHOOLS,
     STUDENTS_MASKED,
 )
 
@@ -71,3 +77,45 @@ def conform(rows: DataFrame, dataset: str) -> DataFrame:
     if dataset == "registry":
         return rows.withColumn("school_year", whole_number("school_year"))
     return unmask_counts(rows)
+
+
+def typed_table_queries(edition: Edition) -> dict[str, tuple[str, str]]:
+    """The same typing as SQL for views: each table's source, and a query that reads it as ``raw``.
+
+    The adoptions are those of one edition, with its corrections.
+    """
+
+    def number(name: str) -> str:
+        return rf"try_cast(regexp_extract(raw.{name}, r'\A *([0-9]{{1,9}}) *\z') AS INT)"
+
+    def select(schema: StructType, **values: str) -> str:
+        columns = (
+            f"CAST({values.get(field.name, field.name)} AS {field.dataType.simpleString()})"
+            f" AS {field.name}"
+            for field in schema
+        )
+        return f"SELECT {', '.join(columns)} FROM raw"
+
+    masked, irc_masked = (f"raw.{name} <=> '{MASK}'" for name in ("students", "irc_students"))
+    students = f"if({masked}, {MASK_VALUE}, {number('students')})"
+    irc_students = f"if({irc_masked} AND NOT {masked}, {MASK_VALUE}, {number('irc_students')})"
+    enrolment = select(
+        ENROLMENT,
+        students=students,
+        irc_students=irc_students,
+        quality_flag=f"if({masked}, '{STUDENTS_MASKED}', if({irc_masked}, '{IRC_MASKED}', NULL))",
+        irc_unreadable=f"raw.irc_students IS NOT NULL AND {irc_students} IS NULL",
+    )
+    corrections = (
+        f"if(isbn = {sql_string(wrong)}, {sql_string(right)}, NULL), "
+        for wrong, right in edition.isbn_corrections.items()
+    )
+    isbn = f"coalesce({''.join(corrections)}isbn)"
+    adoptions = select(ADOPTIONS, grade=number("grade"), isbn=isbn)
+    parent = f"coalesce(parent_code, if(kind = '{PRIVATE}', '{NO_PARENT}', NULL))"
+    return {
+        "schools": ("school_registry", select(SCHOOLS, parent_code=parent)),
+        "adoptions": ("adoptions", f"{adoptions} WHERE edition = {edition.year}"),
+        "enrolment": ("enrolment", f"{enrolment} WHERE {students} IS NOT NULL"),
+        "listed_books": ("listed_books", "SELECT isbn FROM raw"),
+    }

@@ -1,35 +1,32 @@
-"""Named Parquet tables in one folder, changed all or nothing.
+"""Named, partitioned Parquet tables in one folder, changed all or nothing.
 
-Spark writes every batch of rows to a new folder under ``data/``. A small numbered file under
-``versions/`` says which folders and files make up each table. A change takes effect when its
-version file appears, so a job that dies leaves every table as it was, and readers keep the old
-rows until the new ones are complete. One job at a time may write to a warehouse.
+Spark writes every batch of rows to new partitions of its table, such as
+
+    data/adoptions/batch=<id>/edition=202425/ordinary=false/
+
+and a numbered file under ``versions/`` points to the partitions that are current. A change takes
+effect when its version file appears, so a job that dies leaves every table as it was, and readers
+keep the old rows until the new ones are complete. One job at a time may write to a warehouse.
 """
 
 import copy
 import json
-import re
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from pathlib import PurePosixPath
-from urllib.parse import unquote
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aulario.sources.changes import announce
+from aulario.sources.catalog import database_of, declare_table, use_database
 from aulario.sources.filesystem import FileSystem, exact_pattern
+from aulario.sources.leftovers import free_unused
+from aulario.sources.partitioning import Partitioning
 from aulario.sources.scratch import ScratchFolder
 
-# The column in which ``Change.take_files`` tells the file of each stored row.
-FILE = "_file"
-
-# The paths that a warehouse writes under ``data/``. Anything else there belongs to somebody else.
-_WRITTEN = re.compile(r"([^/]+-)?[0-9a-f]{32}(/part=[^/]+)?(/part-\d[^/]*\.parquet)?")
-
-# The changes that this application is writing, by folder.
+# The changes that this application is writing, by database.
 _open_changes: Counter[str] = Counter()
 
 
@@ -37,170 +34,123 @@ class TableExistsError(Exception):
     """A table that was to be created is already there."""
 
 
-class _DataFiles:
-    """The Parquet files of a warehouse, addressed by their paths within its ``data`` folder."""
-
-    def __init__(self, spark: SparkSession, warehouse_folder: str):
-        self.folder = f"{warehouse_folder}/data"
-        self._spark = spark
-        self._files = FileSystem(spark, self.folder)
-
-    def write(self, label: str, rows: DataFrame, apart_by: Column | None) -> list[str]:
-        """Write rows to a new folder, or to a folder within it for each value of an expression."""
-        target = self._files.new_path(self.folder, prefix=f"{label}-")
-        name = PurePosixPath(target).name
-        if apart_by is None:
-            rows.write.parquet(target)
-            return [name]
-        rows.withColumn("part", apart_by).write.partitionBy("part").parquet(target)
-        return self.children(name)
-
-    def read(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        """The rows of some folders and files."""
-        if not paths:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(0).select(columns).limit(0)
-        patterns = (exact_pattern(f"{self.folder}/{path}") for path in paths)
-        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="part-*.parquet")
-        return reader.schema(schema).parquet(*patterns)
-
-    def files_of(self, rows: DataFrame, find: Callable[[DataFrame], DataFrame]) -> set[str]:
-        """The files of a scan in which a function keeps a row. Only their names are collected."""
-        located = rows.withColumn(FILE, F.substring_index("_metadata.file_path", "/data/", -1))
-        return {unquote(row[FILE]) for row in find(located).select(FILE).distinct().collect()}
-
-    def children(self, folder: str) -> list[str]:
-        """What a folder holds."""
-        entries = self._files.entries(f"{self.folder}/{folder}")
-        return [str(PurePosixPath(folder, entry.name)) for entry in entries]
-
-    def written_for(self, table: str) -> list[str]:
-        """The folders on disk that were written for a table, whether or not it still uses them."""
-        folders = list(filter(_WRITTEN.fullmatch, self.children(".")))
-        own = [folder for folder in folders if folder.rpartition("-")[0] == table]
-        routed = (self.children(folder) for folder in folders if folder.startswith("routed-"))
-        return own + [part for parts in routed for part in parts if _part_of(part) == table]
-
-    def free(self, used: set[str]) -> list[str]:
-        """Remove what this run wrote and is not used; return what earlier runs left unused."""
-        holders = {".", *(str(above) for path in used for above in PurePosixPath(path).parents)}
-        held = {path for holder in holders for path in self.children(holder)}
-        unused = (own for path in held - used - holders for own in self._without_foreign(path))
-        left = []
-        for path in sorted(f"{self.folder}/{path}" for path in unused):
-            if self._files.owns(path):
-                self._files.remove(path)
-            else:
-                left.append(path)
-        return left
-
-    def _without_foreign(self, path: str) -> list[str]:
-        """The path itself if a warehouse wrote all that it holds, else the parts that one wrote."""
-        if not _WRITTEN.fullmatch(path):
-            return []
-        inside = [] if path.endswith(".parquet") else self.children(path)
-        own = [part for child in inside for part in self._without_foreign(child)]
-        return [path] if own == inside else own
-
-
 class Tables:
     """The tables of a warehouse as one version file describes them."""
 
-    def __init__(self, data: _DataFiles, description: dict):
+    def __init__(self, spark: SparkSession, data_folder: str, description: dict):
         self.description = description
-        self._data = data
-        self._tables = description["tables"]
+        self._spark, self._data_folder = spark, data_folder
+        self._files, self._tables = FileSystem(spark, data_folder), description["tables"]
 
     @property
     def properties(self) -> dict[str, int | str]:
         """The notes that are stored together with the rows, such as a stream's last batch."""
         return self.description["properties"]
 
-    def paths(self, table: str) -> list[str]:
-        """The Parquet folders and files that make up a table."""
-        return [f"{self._data.folder}/{path}" for path in self._tables[table]["paths"]]
+    def folder(self, table: str) -> str:
+        """Where all partitions of a table lie, current or not."""
+        return f"{self._data_folder}/{table}"
 
-    def parts(self, table: str) -> Counter[str]:
-        """The values by which a table's rows were kept apart, each with its number of paths."""
-        return Counter(map(_part_of, self._tables[table]["paths"]))
+    def schema(self, table: str) -> StructType:
+        """The columns of a table's rows."""
+        return StructType.fromJson(self._tables[table]["schema"])
 
-    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its parts."""
-        paths = self._tables[table]["paths"]
-        wanted = [path for path in paths if parts is None or _part_of(path) in parts]
-        return self._data.read(self._schema(table), wanted)
+    def partitioning(self, table: str) -> Partitioning:
+        """How a table is written."""
+        return Partitioning(**self._tables[table]["partitioning"])
 
-    def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._tables[table]["schema"])
+    def partitions(self, table: str) -> list[str]:
+        """The current partitions of a table, as paths within its folder."""
+        return self._tables[table]["partitions"]
+
+    def scan(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some partitions, with the partition columns to filter on."""
+        schema, folder = self.schema(table), self.folder(table)
+        wanted = self.partitions(table) if partitions is None else partitions
+        if not wanted:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            nothing = self._spark.range(0).select(nulls).limit(0)
+            return nothing.withColumns(self.partitioning(table).columns())
+        reader = self._spark.read.schema(schema).options(basePath=folder, pathGlobFilter="*.parquet")
+        return reader.parquet(*(exact_pattern(f"{folder}/{path}") for path in wanted))
+
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some partitions, in the table's own columns."""
+        return self.scan(table, partitions).select(self.schema(table).names)
 
 
 class Change(Tables):
     """The next version of the tables while it is written, which other readers do not see yet."""
 
-    def create(self, table: str, schema: StructType, exist_ok: bool = False) -> None:
+    def create(
+        self,
+        table: str,
+        schema: StructType,
+        partitioning: Partitioning = Partitioning(),
+        exist_ok: bool = False,
+    ) -> None:
         """Add an empty table."""
         if table in self._tables and not exist_ok:
-            raise TableExistsError(f"table {table} already exists in {self._data.folder}")
-        self._tables.setdefault(table, {"schema": schema.toNullable().jsonValue(), "paths": []})
+            raise TableExistsError(f"table {table} already exists in {self._data_folder}")
+        described = {"schema": schema.toNullable().jsonValue(), "partitioning": asdict(partitioning)}
+        self._tables.setdefault(table, described | {"partitions": []})
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows, repeats included, and return them as stored."""
+        batch = self._new_batch(table)
+        self.partitioning(table).write(self._fitted(table, rows), batch)
+        return self.read(table, self._add_batch(table, batch))
 
-    def append(self, table: str, rows: DataFrame, apart_by: Column | None = None) -> DataFrame:
-        """Add rows, repeats included, and return them as stored.
+    def route(self, rows: DataFrame, table: Column) -> dict[str, list[str]]:
+        """Add each row to the table that an expression names for it, computing the rows once.
 
-        Rows that differ in ``apart_by`` are never put in the same file.
+        Returns the new partitions of the tables that got rows.
         """
-        return self.adopt(table, self.stage(table, rows, apart_by))
-
-    def stage(self, table: str, rows: DataFrame, apart_by: Column | None = None) -> list[str]:
-        """Write rows for a table without adding them yet. Gives one path for each part."""
-        self._check_columns(table, rows)
-        return self._data.write(table, rows.select(self._schema(table).names), apart_by)
-
-    def adopt(self, table: str, paths: Sequence[str]) -> DataFrame:
-        """Add staged rows to their table, in this change or a later one, and return them."""
-        self._tables[table]["paths"].extend(paths)
-        return self._data.read(self._schema(table), paths)
-
-    def route(self, rows: DataFrame, table: Column) -> None:
-        """Add each row to the table that an expression names for it, in one pass over the rows."""
-        for path in self._data.write("routed", rows, apart_by=table):
-            name = _part_of(path)
-            self._check_columns(name, rows)
-            self._tables[name]["paths"].append(path)
-
-    def clear(self, table: str, parts: Collection[str] | None = None) -> None:
-        """Make a table empty, or some of its parts."""
-        paths = self._tables[table]["paths"]
-        paths[:] = [path for path in paths if parts is not None and _part_of(path) not in parts]
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        files, added = self._files, {}
+        draft = files.new_path(self._data_folder, prefix="_draft-")
+        try:
+            rows.withColumn("table", table).write.partitionBy("table").parquet(draft)
+            for entry in files.entries(draft):
+                name, part = entry.name.removeprefix("table="), f"{draft}/{entry.name}"
+                own = self._spark.read.schema(self._fitted(name, rows).schema)
+                batch, partitioning = self._new_batch(name), self.partitioning(name)
+                if partitioning.by or partitioning.bucket_by:
+                    partitioning.write(own.parquet(exact_pattern(part)), batch)
+                else:
+                    files.make_folder(self.folder(name))
+                    files.rename(part, batch)
+                added[name] = self._add_batch(name, batch)
+        finally:
+            files.remove(draft)
+        return added
+
+    def drop(self, table: str, partitions: Collection[str] | None = None) -> None:
+        """Take some partitions out of a table, or all. Their files stay until space is freed."""
+        current = set(self.partitions(table))
+        self.partitions(table)[:] = [] if partitions is None else sorted(current - set(partitions))
+
+    def replace(
+        self, table: str, rows: DataFrame, partitioning: Partitioning | None = None
+    ) -> DataFrame:
         """Put rows in place of all that a table holds. They may be computed from the old ones."""
-        self.clear(table)
+        self.drop(table)
+        if partitioning is not None:
+            self._tables[table]["partitioning"] = asdict(partitioning)
         return self.append(table, rows)
 
-    def take_files(self, table: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        """Take the files in which ``find`` keeps a row out of a table, and return all their rows.
+    def _new_batch(self, table: str) -> str:
+        return self._files.new_path(self.folder(table), prefix="batch=")
 
-        The caller appends what is to stand in their place, so an update costs as much as the
-        files it touches and leaves the others alone. Gives None if nothing is found.
-        """
-        paths = self._tables[table]["paths"]
-        taken = self._data.files_of(self.read(table), find) if paths else None
-        if not taken:
-            return None
-        opened = {str(PurePosixPath(file).parent) for file in taken}
-        staying, leaving = [], []
-        for path in paths:
-            held = self._data.children(path) if path in opened else [path]
-            files = set(filter(_WRITTEN.fullmatch, held))
-            staying += sorted(files - taken)
-            leaving += [path] if files <= taken else sorted(files & taken)
-        self._tables[table]["paths"] = staying
-        return self._data.read(self._schema(table), leaving)
-
-    def _check_columns(self, table: str, rows: DataFrame) -> None:
-        wanted = {(field.name, field.dataType.simpleString()) for field in self._schema(table)}
-        if missing := wanted.difference(rows.dtypes):
+    def _add_batch(self, table: str, batch: str) -> list[str]:
+        written = self._files.partitions_under(batch, len(self.partitioning(table).by))
+        self.partitions(table).extend(written)
+        return written
+
+    def _fitted(self, table: str, rows: DataFrame) -> DataFrame:
+        wanted = [(field.name, field.dataType.simpleString()) for field in self.schema(table)]
+        if missing := set(wanted).difference(rows.dtypes):
             raise ValueError(f"rows for table {table} lack the columns {sorted(missing)}")
+        return rows.select([name for name, _ in wanted])
 
 
 class Warehouse:
@@ -209,13 +159,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder or ScratchFolder(spark).path).rstrip("/")
+        self.database = database_of(spark, self.folder)
         self._versions = f"{self.folder}/versions"
-        self._files = FileSystem(spark, self._versions)
-        self._data = _DataFiles(spark, self.folder)
-        self._place = self._files.qualified(self.folder)
+        self._files = FileSystem(spark, self.folder)
         self._description = {"version": 0, "tables": {}, "properties": {}}
         if versions := self._files.entries(self._versions):
-            self._load(f"{self._versions}/{versions[-1].name}")
+            self._description = json.loads(self._files.read(f"{self._versions}/{versions[-1].name}"))
 
     @property
     def version(self) -> int:
@@ -234,43 +183,57 @@ class Warehouse:
 
     def current(self) -> Tables:
         """The tables as they are now. Later changes do not show in what this returns."""
-        return Tables(self._data, self._latest())
-
-    def paths(self, table: str) -> list[str]:
-        """The Parquet folders and files that now make up a table."""
-        return self.current().paths(table)
+        tables = Tables(self.spark, f"{self.folder}/data", copy.deepcopy(self._latest()))
+        for table in tables.description["tables"]:
+            inserted = f"{tables.folder(table)}/batch={_default_batch(tables)}"
+            depth = len(tables.partitioning(table).by)
+            tables.partitions(table).extend(self._files.partitions_under(inserted, depth))
+        return tables
 
     def read(self, table: str) -> DataFrame:
         """The rows that a table holds now."""
         return self.current().read(table)
 
-    def read_all_files(self, table: str) -> DataFrame:
-        """The rows in all the files that were written for a table and still exist, used or not."""
-        return self._data.read(self.read(table).schema, self._data.written_for(table))
-
-    def save(self, table: str, rows: DataFrame) -> DataFrame:
+    def save(
+        self, table: str, rows: DataFrame, partitioning: Partitioning | None = None
+    ) -> DataFrame:
         """Store rows as a table, in place of any it held, and return them as stored."""
         with self.change() as change:
             change.create(table, rows.schema, exist_ok=True)
-            return change.replace(table, rows)
+            return change.replace(table, rows, partitioning)
 
-    def save_if_absent(self, table: str, rows: DataFrame) -> None:
+    def save_if_absent(
+        self, table: str, rows: DataFrame, partitioning: Partitioning | None = None
+    ) -> None:
         """Store rows as a table, unless an earlier run has made that table."""
         if table not in self.tables:
-            self.save(table, rows)
+            self.save(table, rows, partitioning)
+
+    def register(self) -> None:
+        """Declare the tables in Spark's catalog, in ``database``, and make that the current one.
+
+        The names follow every change that this application makes. Plain Spark may insert into them
+        too. Its rows are stored for good if ``batch`` is left to its default, or if they go to a
+        partition that exists.
+        """
+        use_database(self.spark, self.folder)
+        self._declare_tables()
 
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Gather writes to any tables. They take effect together, unless the block fails."""
-        before = self._latest()
-        change = Change(self._data, copy.deepcopy(before))
-        _open_changes[self._place] += 1
+        before = self.current().description
+        change = Change(self.spark, f"{self.folder}/data", copy.deepcopy(before))
+        _open_changes[self.database] += 1
         try:
             yield change
         finally:
-            _open_changes[self._place] -= 1
+            _open_changes[self.database] -= 1
         if change.description != before:
-            self._publish(change.description | {"version": before["version"] + 1})
+            after = change.description | {"version": before["version"] + 1}
+            self._files.write_at_once(self._version_file(after["version"]), json.dumps(after))
+            if self.spark.catalog.databaseExists(self.database):
+                self._declare_tables()
 
     def free_space(self) -> list[str]:
         """Remove the files that this run of the application wrote and that no table uses any more.
@@ -279,29 +242,34 @@ class Warehouse:
         Their paths are returned for the owner of the folder to act on. Files that no warehouse
         wrote are neither removed nor returned.
         """
-        if _open_changes[self._place]:
+        if _open_changes[self.database]:
             raise RuntimeError("space cannot be freed while a change is being written")
-        tables = self._latest()["tables"].values()
-        return self._data.free({path for table in tables for path in table["paths"]})
+        tables = self.current()
+        used = {f"{table}/{path}" for table in self.tables for path in tables.partitions(table)}
+        return free_unused(self._files, f"{self.folder}/data", used)
+
+    def _declare_tables(self) -> None:
+        tables = self.current()
+        for table in self.tables:
+            declare_table(
+                self.spark,
+                f"{self.database}.{table}",
+                self._files.qualified(tables.folder(table)),
+                tables.scan(table, []).schema.toNullable(),
+                tables.partitioning(table),
+                tables.partitions(table),
+                _default_batch(tables),
+            )
 
     def _version_file(self, version: int) -> str:
         return f"{self._versions}/{version:010d}.json"
 
-    def _load(self, version_file: str) -> None:
-        self._description = json.loads(self._files.read(version_file))
-
     def _latest(self) -> dict:
         while self._files.exists(newer := self._version_file(self._description["version"] + 1)):
-            self._load(newer)
+            self._description = json.loads(self._files.read(newer))
         return self._description
 
-    def _publish(self, description: dict) -> None:
-        draft = self._files.new_path(self._versions, prefix="_draft-")
-        self._files.write(draft, json.dumps(description))
-        self._files.rename(draft, self._version_file(description["version"]))
-        self._description = description
-        announce(self.spark, self.folder)
-
 
-def _part_of(path: str) -> str:
-    return path.partition("/part=")[2].partition("/")[0]
+def _default_batch(tables: Tables) -> str:
+    """The batch that takes what is inserted by name until the next change."""
+    return f"after-{tables.description['version']}"

@@ -12,16 +12,15 @@ from aulario.plans.file_loads import add_files, create_load_tables
 from aulario.registry.lookups import by_edition, school_regions
 from aulario.reports.adoptions import filter_isbns
 from aulario.schemas import SCHOOL_IN_EDITION
+from aulario.sources.scratch import materialize
 from aulario.sources.warehouse import Change, Warehouse
-from aulario.streaming.incremental import KeyedTable, Totals, create_tables, summing_stream
+from aulario.streaming.incremental import Totals, summing_stream
 from aulario.streaming.sink import TableStream
 
 LISTED_BY_REGION = Totals(
     "listed_by_region", "edition int, region string, isbn string", ["listed_rows", "schools"]
 )
 
-_REGIONS = KeyedTable("regions", "school_code string, edition int", "region string")
-
 
 def adoption_file_loader(warehouse: Warehouse, files: DataFrame) -> TableStream:
     """Append each arriving adoption file to ``adoptions``, corrected, or to ``rejected_files``."""
@@ -44,10 +43,10 @@ def listed_adoption_counter(
     grown by, and one more school for each count that was zero before. The registry is read once
     for each start of the stream.
     """
-    create_tables(warehouse, LISTED_BY_REGION)
+    LISTED_BY_REGION.create(warehouse)
     keys = [*SCHOOL_IN_EDITION, "isbn"]
     listed = filter_isbns(adoptions.withColumn("isbn", corrected_isbn(EDITIONS)), listed_books)
-    regions_of = _REGIONS.stored_once(by_edition(school_regions(schools)))
+    regions = materialize(by_edition(school_regions(schools)))
 
     def apply(change: Change, counts: DataFrame, _number: int) -> None:
         is_new_school = (F.col("rows_before") == 0) & not_null("school_code")
@@ -55,7 +54,7 @@ def listed_adoption_counter(
             "listed_rows": F.col("rows") - F.col("rows_before"),
             "schools": is_new_school.cast("long"),
         }
-        placed = lookup(counts, regions_of(counts), SCHOOL_IN_EDITION)
+        placed = lookup(counts, regions, SCHOOL_IN_EDITION)
         LISTED_BY_REGION.add(change, placed.withColumns(growth))
 
     rows = listed.select(*keys, F.lit(1).alias("rows"))

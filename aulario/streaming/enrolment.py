@@ -5,71 +5,57 @@ from pyspark.sql import functions as F
 
 from aulario.enrolment.anomalies import (
     DEFAULT_RULE,
-    OBSERVATION,
     JumpRule,
     in_cohort,
     link_neighbours,
     usable_observations,
 )
 from aulario.functions.text import not_null
-from aulario.operators.joins import mark_matches
+from aulario.operators.merging import replace_keys
 from aulario.registry.lookups import filter_years
 from aulario.schemas import SCHOOL_IN_YEAR
+from aulario.sources.scratch import Snapshot, materialize
 from aulario.sources.typed import typed_enrolment
 from aulario.sources.warehouse import Change, Warehouse
-from aulario.streaming.incremental import KeyedTable, Totals, create_tables, summing_stream
+from aulario.streaming.incremental import Totals, create_school_table, summing_stream
 from aulario.streaming.sink import TableStream
 
-OBSERVATIONS = KeyedTable(
-    "observations",
-    "school_code string, school_year int, students bigint, irc_students bigint",
-    "copies bigint",
-)
-JUMP_ALERTS = KeyedTable(
-    "jump_alerts", "school_code string", "observations bigint, jumps bigint, last_jump_year int"
-)
+JUMP_ALERTS = "jump_alerts"
 COVERAGE_BY_YEAR = Totals(
     "coverage_by_year", "school_year int", ["matched_rows", "unmatched_rows", "unmatched_schools"]
 )
 
-_COHORT = KeyedTable("cohort", "school_code string", "school_year int")
-
 
 def jump_alerter(
     warehouse: Warehouse, enrolment: DataFrame, schools: DataFrame, rule: JumpRule = DEFAULT_RULE
 ) -> TableStream:
     """Keep an alert for each school whose share jumps.
 
-    A late row takes its place among the school's observations, where it can make a jump or
-    bridge one. So the schools that a batch touches, and no others, are checked again, and the
-    alerts of those that no longer jump are withdrawn.
+    Spark's state store holds each school's distinct observations. A late row takes its place among
+    them, where it can make a jump or bridge one. So the schools that a batch touches, and no
+    others, are checked again, and the alerts of those that no longer jump are withdrawn.
     """
-    create_tables(warehouse, OBSERVATIONS, JUMP_ALERTS)
-    by_school = filter_years(schools, rule.cohort_years).groupBy("school_code")
-    cohort_of = _COHORT.stored_once(by_school.agg(F.min("school_year").alias("school_year")))
+    columns = "school_code string, observations bigint, jumps bigint, last_jump_year int"
+    create_school_table(warehouse, JUMP_ALERTS, columns)
+    registered = filter_years(schools, rule.cohort_years).select(*SCHOOL_IN_YEAR)
+    cohort = materialize(registered.distinct())
 
-    def apply(change: Change, changed: DataFrame, number: int) -> None:
-        stored = OBSERVATIONS.upsert(change, in_cohort(changed, cohort_of(changed), rule), number)
-        touched = stored.select("school_code")
-        verdicts = (
-            link_neighbours(OBSERVATIONS.read(change, among=touched))
-            .groupBy("school_code")
-            .agg(
-                F.sum("copies").alias("observations"),
-                F.count_if(rule.jumps()).alias("jumps"),
-                F.max(F.when(rule.jumps(), F.col("school_year"))).alias("last_jump_year"),
-            )
-        )
-        updates = (
-            mark_matches(verdicts, JUMP_ALERTS.read(change, touched), ["school_code"], "alerted")
-            .withColumn("withdrawn", F.col("jumps") == 0)
-            .where(F.col("alerted") | ~F.col("withdrawn"))
+    def apply(change: Change, batch: DataFrame, _number: int) -> None:
+        changed = Snapshot(batch, warehouse.spark)
+        histories = in_cohort(changed.rows, cohort, rule)
+        alerts = (
+            link_neighbours(histories.select("school_code", "observations", F.inline("history")))
+            .where(rule.jumps())
+            .groupBy("school_code", "observations")
+            .agg(F.count("*").alias("jumps"), F.max("school_year").alias("last_jump_year"))
         )
-        JUMP_ALERTS.upsert(change, updates, number)
+        replace_keys(change, JUMP_ALERTS, changed.rows.select("school_code"), alerts)
+        changed.discard()
 
-    usable = usable_observations(typed_enrolment(enrolment))
-    rows = usable.select(*OBSERVATION, F.lit(1).alias("copies"))
-    return summing_stream("jump_alerts", rows, OBSERVATION, warehouse, apply)
+    history = F.collect_set(F.struct("school_year", "students", "irc_students")).alias("history")
+    by_school = usable_observations(typed_enrolment(enrolment)).groupBy("school_code")
+    states = by_school.agg(F.count("*").alias("observations"), history)
+    return TableStream("jump_alerts", states, warehouse, apply)
 
 
 def coverage_monitor(
@@ -80,7 +66,7 @@ def coverage_monitor(
     An outer join of two streams would need a watermark. Instead both feed one aggregate per
     school and year, so a registry row that comes years late still turns misses into matches.
     """
-    create_tables(warehouse, COVERAGE_BY_YEAR)
+    COVERAGE_BY_YEAR.create(warehouse)
     counted = enrolment.select(*SCHOOL_IN_YEAR, F.lit(1).alias("rows"), F.lit(0).alias("records"))
     recorded = registry.where(not_null(*SCHOOL_IN_YEAR)).select(*SCHOOL_IN_YEAR, F.lit(0), F.lit(1))
 

@@ -1,21 +1,17 @@
-"""Stored results that a batch updates by writing only what it changed."""
+"""Running sums in Spark's state store, and the small stored tables that follow them."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aulario.operators.joins import having_match
-from aulario.operators.ranking import greatest_per_key
+from aulario.sources.partitioning import by_school
 from aulario.sources.scratch import Snapshot
-from aulario.sources.warehouse import Change, Tables, Warehouse
+from aulario.sources.warehouse import Change, Warehouse
 from aulario.streaming.sink import TableStream
 
-BATCHES_BETWEEN_COMPACTIONS = 24
-
 
 def summing_stream(
     name: str,
@@ -49,87 +45,6 @@ def summing_stream(
     return TableStream(name, both, warehouse, apply_changes)
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one current row per key, too large to rewrite for every batch.
-
-    The rows lie in hash buckets of the first key column, as many as there were shuffle partitions
-    at the first write. An upsert appends its rows with their batch number, and reading takes each
-    key's latest. A batch reads only the buckets of its keys, and a bucket is rewritten without its
-    superseded rows once ``BATCHES_BETWEEN_COMPACTIONS`` batches have touched it.
-    """
-
-    name: str
-    key_columns: str
-    value_columns: str
-
-    def create(self, change: Change) -> None:
-        """Create the table unless it exists."""
-        columns = f"{self.key_columns}, {self.value_columns}, batch bigint, withdrawn boolean"
-        change.create(self.name, StructType.fromDDL(columns), exist_ok=True)
-
-    def read(self, source: Warehouse | Change, among: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that agree with a row of ``among`` in its key columns.
-
-        These must include the first.
-        """
-        tables = source.current() if isinstance(source, Warehouse) else source
-        buckets = tables.parts(self.name).keys()
-        if among is not None and buckets:
-            touched = among.select(self._bucket(tables)).distinct().collect()
-            buckets = {str(bucket) for (bucket,) in touched}
-        return self._current_rows(tables, buckets, among)
-
-    def upsert(self, change: Change, rows: DataFrame, batch: int) -> DataFrame:
-        """Make rows the current ones of their keys, and return them as stored.
-
-        If the rows have a ``withdrawn`` column, those in which it is true delete their key.
-        """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        change.properties.setdefault(f"buckets of {self.name}", partitions)
-        bucket = self._bucket(change)
-
-        def append(added: DataFrame, number: int) -> DataFrame:
-            stamped = _stamped(added, number).withColumn("_bucket", bucket)
-            return change.append(self.name, stamped.hint("rebalance", "_bucket"), bucket)
-
-        batches = change.parts(self.name)
-        if full := {part for part in batches if batches[part] >= BATCHES_BETWEEN_COMPACTIONS}:
-            current = self._current_rows(change, full)
-            change.clear(self.name, full)
-            append(current, batch - 1)
-        return append(rows, batch)
-
-    def stored_once(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """A function from a batch to its share of some rows, which its first call computes."""
-
-        @cache
-        def store() -> Warehouse:
-            scratch = Warehouse(rows.sparkSession)
-            with scratch.change() as change:
-                self.create(change)
-                self.upsert(change, rows, 0)
-            return scratch
-
-        return lambda among: self.read(store(), among)
-
-    def _bucket(self, tables: Tables) -> Column:
-        buckets = tables.properties[f"buckets of {self.name}"]
-        return F.pmod(F.xxhash64(_names(self.key_columns)[0]), buckets)
-
-    def _current_rows(
-        self, tables: Tables, buckets: Collection[str], among: DataFrame | None = None
-    ) -> DataFrame:
-        keys, values = _names(self.key_columns), _names(self.value_columns)
-        rows, batches = tables.read(self.name, buckets), tables.parts(self.name)
-        if among is not None:
-            shared_keys = [key for key in keys if key in among.columns]
-            rows = having_match(rows, among, shared_keys, nulls_match=True)
-        if any(batches[bucket] > 1 for bucket in buckets):
-            rows = greatest_per_key(rows, keys, ["batch", "withdrawn", *values])
-        return rows.where(~F.col("withdrawn")).select(*keys, *values)
-
-
 @dataclass(frozen=True)
 class Totals:
     """A small table of sums, to which each batch adds its differences."""
@@ -138,10 +53,11 @@ class Totals:
     key_columns: str
     measures: Sequence[str]
 
-    def create(self, change: Change) -> None:
-        """Create the table unless it exists."""
+    def create(self, warehouse: Warehouse) -> None:
+        """Create the table unless it exists, so that it can be read before the first batch."""
         columns = ", ".join([self.key_columns, *(f"{name} bigint" for name in self.measures)])
-        change.create(self.name, StructType.fromDDL(columns), exist_ok=True)
+        with warehouse.change() as change:
+            change.create(self.name, StructType.fromDDL(columns), exist_ok=True)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current sums."""
@@ -152,20 +68,11 @@ class Totals:
         stored = change.read(self.name)
         rows = stored.union(differences.select(stored.columns))
         sums = (F.sum(name).alias(name) for name in self.measures)
-        change.replace(self.name, rows.groupBy(*_names(self.key_columns)).agg(*sums))
+        keys = [name for name in stored.columns if name not in self.measures]
+        change.replace(self.name, rows.groupBy(*keys).agg(*sums))
 
 
-def create_tables(warehouse: Warehouse, *tables: KeyedTable | Totals) -> None:
-    """Make a stream's tables readable even before its first batch."""
+def create_school_table(warehouse: Warehouse, table: str, columns: str) -> None:
+    """Create a table in shards of schools unless it exists. A batch rewrites only its own shards."""
     with warehouse.change() as change:
-        for table in tables:
-            table.create(change)
-
-
-def _names(columns: str) -> list[str]:
-    return StructType.fromDDL(columns).names
-
-
-def _stamped(rows: DataFrame, batch: int) -> DataFrame:
-    withdrawn = F.col("withdrawn") if "withdrawn" in rows.columns else F.lit(False)
-    return rows.withColumns({"batch": F.lit(batch).cast("long"), "withdrawn": withdrawn})
+        change.create(table, StructType.fromDDL(columns), by_school(warehouse.spark), exist_ok=True)

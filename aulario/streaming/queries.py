@@ -39,7 +39,7 @@ def stream_latest_reissue(
     reissues.latest_reissue_tracker(
         warehouse, data.stream("adoption_reissues"), data.listed_books()
     ).catch_up()
-    latest = reissues.LATEST_REISSUES.read(warehouse)
+    latest = warehouse.read(reissues.LATEST_REISSUES)
     return latest.select("edition", "school_code", "reissue_id", "books", "has_listed")
 
 
@@ -58,7 +58,7 @@ def stream_enrolment_jumps(
     """Raise and withdraw anomaly alerts as head counts arrive, late years included."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
     enrolment.jump_alerter(warehouse, data.stream("enrolment"), data.schools()).catch_up()
-    return enrolment.JUMP_ALERTS.read(warehouse)
+    return warehouse.read(enrolment.JUMP_ALERTS)
 
 
 def stream_registry_coverage(

@@ -10,18 +10,15 @@ from aulario.functions.corrections import corrected_isbn
 from aulario.functions.parsing import utc_day
 from aulario.functions.text import filled, not_null
 from aulario.maintenance.reissues import LIST_VERSION
-from aulario.operators.ranking import greatest_per_key
+from aulario.operators.merging import replace_keys
 from aulario.reports.adoptions import mark_listed
 from aulario.schemas import SCHOOL_IN_EDITION
+from aulario.sources.scratch import Snapshot
 from aulario.sources.warehouse import Change, Warehouse
-from aulario.streaming.incremental import KeyedTable, Totals, create_tables, summing_stream
+from aulario.streaming.incremental import Totals, create_school_table, summing_stream
 from aulario.streaming.sink import TableStream
 
-LATEST_REISSUES = KeyedTable(
-    "latest_reissues",
-    "school_code string, edition int",
-    "issued_at timestamp, reissue_id bigint, books bigint, has_listed boolean",
-)
+LATEST_REISSUES = "latest_reissues"
 REISSUE_ACTIVITY = Totals(
     "reissue_activity", "edition int, issue_day date", ["lists", "deliveries", "late_lists"]
 )
@@ -34,30 +31,35 @@ def latest_reissue_tracker(
 ) -> TableStream:
     """Keep each school's newest list current, with its number of books and whether one is listed.
 
-    Each book of a list counts when it is first seen. The stored list of a school and the lists
-    in a batch then compete; books of the stored list that come later are added to it.
+    Spark's state store knows the books of every list, and each counts when it is first seen. The
+    stored list of a school and the lists in a batch then compete; books of the stored list that
+    come later are added to it.
     """
-    create_tables(warehouse, LATEST_REISSUES)
+    columns = "edition int, school_code string, issued_at timestamp, reissue_id bigint"
+    create_school_table(warehouse, LATEST_REISSUES, f"{columns}, books bigint, has_listed boolean")
     one_list = [*SCHOOL_IN_EDITION, *LIST_VERSION]
     keys = [*one_list, "isbn"]
     rows = reissues.where(not_null("school_code")).select(*keys, F.lit(1).alias("rows"))
 
-    def apply(change: Change, counts: DataFrame, number: int) -> None:
+    def apply(change: Change, counts: DataFrame, _number: int) -> None:
         new_books = counts.where(F.col("rows_before") == 0)
+        schools = new_books.select(*SCHOOL_IN_EDITION).distinct()
         corrected = new_books.withColumn("isbn", corrected_isbn(EDITIONS))
         additions = mark_listed(corrected, listed_books).select(
             *one_list,
             F.when(filled("isbn"), 1).otherwise(0).alias("books"),
             F.col("listed").alias("has_listed"),
         )
+        shards = change.partitioning(LATEST_REISSUES)
+        stored = in_shards_of(schools, shards, change.scan(LATEST_REISSUES))
         lists = (
-            LATEST_REISSUES.read(change, among=new_books)
-            .unionByName(additions)
+            having_match(stored.select(additions.columns), schools, SCHOOL_IN_EDITION)
+            .union(additions)
             .groupBy(*one_list)
             .agg(F.sum("books").alias("books"), F.bool_or("has_listed").alias("has_listed"))
         )
         newest = greatest_per_key(lists, SCHOOL_IN_EDITION, [*LIST_VERSION, "books", "has_listed"])
-        LATEST_REISSUES.upsert(change, newest, number)
+        replace_keys(change, LATEST_REISSUES, schools, newest)
 
     return summing_stream("latest_reissues", rows, keys, warehouse, apply)
 
@@ -71,7 +73,7 @@ def reissue_activity_monitor(
     it came on time. Each counts when it is first told. A list is late until it is known to have
     come on time, so a punctual delivery that is read after a late one puts the count right.
     """
-    create_tables(warehouse, REISSUE_ACTIVITY)
+    REISSUE_ACTIVITY.create(warehouse)
     on_time = F.unix_micros("received_at") - F.unix_micros("issued_at") <= (
         late_after // timedelta(microseconds=1)
     )

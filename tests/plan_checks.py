@@ -16,6 +16,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_metric(frame: DataFrame, name: str) -> int:
+    """A figure of the one scan of a frame that has no shuffle, after an action on the frame."""
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply(name).value()
+
+
 def assert_plan_scales(frame: DataFrame) -> None:
     """Assert no pairing without a key, no Python row by row, and no sort in a single task."""
     plan = plan_of(frame)

@@ -1,6 +1,8 @@
 """Building editions from folders of files. All files here, malformed ones too, are made up."""
 
 import random
+import re
+import warnings
 
 import pytest
 
@@ -9,12 +11,19 @@ from aulario.enrolment import queries as enrolment
 from aulario.enrolment.anomalies import JumpRule
 from aulario.maintenance.cleaning import prune_stored_subjects
 from aulario.maintenance.reissues import merge_reissues
-from aulario.plans.builds import BuildOptions, build_edition, load_report, table_contents
+from aulario.plans.builds import (
+    BuildOptions,
+    IncompleteEditionWarning,
+    build_edition,
+    load_report,
+    table_contents,
+)
 from aulario.plans.imports import import_deliveries, rows_per_source
+from aulario.plans.regions import regional_files
 from aulario.reports import queries as reports
 from aulario.reports.italian_names import register_italian_views
-from aulario.reports.views import serve_warehouse, view_totals
-from aulario.schemas import ADOPTION_HEADERS
+from aulario.reports.views import view_totals
+from aulario.schemas import ADOPTION_HEADERS, REGISTRY_HEADERS
 from aulario.sources.deliveries import (
     CsvOptions,
     DeliveryError,
@@ -38,6 +47,7 @@ from tests.made_up import (
     write_delivery,
     write_files,
 )
+from tests.plan_checks import plan_of
 
 
 @pytest.fixture
@@ -99,6 +109,76 @@ def test_optional_steps(spark, input_dir, tmp_path):
     )
     set_aside = spark.sql("SELECT school_code, students FROM unreadable_enrolment")
     assert set_aside.collect() == [("P2", "n.d.")]
+    counts = (rows.select("source_file", "rows_loaded") for rows in (spark.table("loaded_files"), load_report(warehouse)))
+    assert_same_rows(*(rows.collect() for rows in counts))
+
+
+def test_the_totals_taken_while_writing_equal_a_recount(spark, input_dir, tmp_path):
+    same_name = "enrolment/school_year=202223/before.csv"
+    write_files(input_dir, {same_name: "CODICESCUOLA,NUMEROSTUDENTI,STUDENTIIRC\n" + "P1,<=3,\n" * 3})
+    build_edition(spark, EDITION_2024, input_dir, tmp_path / "out", BuildOptions(load_enrolment=True))
+    import_deliveries(spark, EDITION_2024, input_dir, str(tmp_path / "data"))
+    columns = ["source_file", "school_year", "rows_loaded", "rows_rejected", "masked_rows"]
+    ledger = spark.table("loaded_files")
+    recount = enrolment.enrolment_audit(spark, str(tmp_path / "data")).select(columns).collect()
+    assert_same_rows(ledger.where("dataset = 'enrolment'").select(columns).collect(), recount)
+    assert [sum(values) for values in list(zip(*recount))[2:]] == [6, 1, 4]
+
+
+def test_bucketed_tables_are_joined_without_a_shuffle(spark, input_dir, tmp_path, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    options = BuildOptions(load_enrolment=True, buckets=8)
+    built = build_edition(spark, EDITION_2024, input_dir, tmp_path / "out", options)
+    plans = {}
+    for view in ("primary_adoptions", "enrolment_summary", "registry_coverage"):
+        _, join, plans[view] = plan_of(spark.table(view)).partition("SortMergeJoin")
+        assert join and "Exchange" not in plans[view]
+    assert plans["primary_adoptions"].count("partial_count(1)") == 2
+
+    spark.table("adoptions").write.insertInto("adoptions")
+    totals = dict(view_totals(spark, built.database).select("view_name", "total").collect())
+    assert (totals["listed_adoptions"], totals["enrolment_summary"]) == (6, 87)
+    assert Warehouse(spark, built.folder).read("adoptions").count() == 8
+
+
+def test_the_main_view_prunes_partitions_and_shuffles_no_adoption_by_isbn(spark, input_dir, tmp_path):
+    build_edition(spark, EDITION_2025, input_dir, tmp_path / "out")
+    plan = plan_of(spark.table("listed_adoptions"))
+    assert re.search(r"PartitionFilters: \[.*edition#\d+ = 202526", plan)
+    assert "hashpartitioning(isbn" not in plan
+
+
+def test_a_file_belongs_to_a_region_only_above_nine_tenths(spark):
+    schools = records("school_code region", *zip("AABCDE", ["N", "S", "S", "W", "", None]))
+    rows = [("nine", "A")] * 9 + [("ten", "A")] * 10 + [("nine", "B"), ("ten", "B")]
+    unplaced = [("ten", code) for code in ("D", "E", "unknown", None)]
+    adoptions = frame(spark, "adoptions", records("source_file school_code", *rows, *unplaced))
+    assert_same_rows(
+        regional_files(frame(spark, "school_registry", schools * 2), adoptions).collect(),
+        [
+            (202425, "N", 1, 10, 9, "delivered"),
+            (202425, "S", 0, 0, 2, "elsewhere"),
+            (202425, "W", 0, 0, 0, "missing"),
+        ],
+    )
+
+
+@pytest.mark.parametrize("pruned", [False, True])
+def test_a_build_names_the_regions_without_a_file_by_default(spark, tmp_path, pruned):
+    regions = ["LAZIO", "MOLISE", "UMBRIA"]
+    schools = ({"school_year": 202526, "region": name, "school_code": name} for name in regions)
+    registry = ([school.get(name, "") for name in REGISTRY_HEADERS] for school in schools)
+    lists = {name: adoption_file(adoption_fields(school_code=name)) for name in regions}
+    files = {"SCUANAGRAFESTAT.csv": csv_text([REGISTRY_HEADERS.values(), *registry])}
+    write_files(tmp_path / "in", files | {"ALTMOLISE.csv": lists["LAZIO"]})
+    options = BuildOptions(prune_subjects=pruned)
+    with pytest.warns(IncompleteEditionWarning, match="own: MOLISE, UMBRIA$"):
+        build_edition(spark, EDITION_2025, tmp_path / "in", tmp_path / "partial", options)
+
+    write_files(tmp_path / "in", {"ALT1.csv": lists["MOLISE"], "ALT2.csv": lists["UMBRIA"]})
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", IncompleteEditionWarning)
+        build_edition(spark, EDITION_2025, tmp_path / "in", tmp_path / "whole", options)
 
 
 def test_a_resumed_build_loads_only_new_files(spark, input_dir, tmp_path):
@@ -205,9 +285,9 @@ def test_a_build_waits_for_its_expected_files_and_loads_no_others(spark, input_d
 
 def test_later_jobs_keep_a_built_edition_whole_and_its_views_current(spark, input_dir, tmp_path):
     folder = tmp_path / "out"
-    build_edition(spark, EDITION_2024, input_dir, folder, BuildOptions(load_enrolment=True))
+    built = build_edition(spark, EDITION_2024, input_dir, folder, BuildOptions(load_enrolment=True))
     reader = spark.newSession()
-    serve_warehouse(Warehouse(reader, folder), EDITION_2024.year)
+    assert reader.table(f"{built.database}.listed_adoptions").count() == 2
     assert enrolment.flag_anomalies(spark, land(tmp_path / "data"), folder).count() == 3
 
     lists = records("edition school_code grade isbn", (202425, "P1", "02", WRONG_ISBN))
@@ -217,7 +297,7 @@ def test_later_jobs_keep_a_built_edition_whole_and_its_views_current(spark, inpu
     assert Warehouse(spark, folder).version == 2
     merged = spark.sql("SELECT grade, isbn FROM adoptions WHERE school_code = 'P1'")
     assert merged.collect() == [(2, RIGHT_ISBN)]
-    totals = {row.view_name: row.total for row in view_totals(reader).collect()}
+    totals = {row.view_name: row.total for row in view_totals(reader, built.database).collect()}
     assert (totals["listed_adoptions"], totals["enrolment_summary"], len(totals)) == (2, 87, 6)
 
 

@@ -23,6 +23,8 @@ def test_build_then_query(capsys, tmp_path):
     run(capsys, "sql", warehouse, statement, "--save", tmp_path / "csv", "--format", "csv")
     assert [file.read_text() for file in tmp_path.glob("csv/*.csv")] == ["pupils\n87\n"]
     assert "registry_coverage" in run(capsys, "publish", warehouse, tmp_path / "published")
+    live = run(capsys, "publish", warehouse, tmp_path / "live", "--live").strip()
+    assert "VIEW registry_coverage" in Path(live, "spark.sql").read_text(encoding="utf-8")
     counts = run(capsys, "upkeep", warehouse, land(tmp_path / "data")).replace(" ", "")
     assert "|202425|4|2|0|2|" in counts
     with pytest.raises(SystemExit, match="already exists"):
@@ -35,8 +37,13 @@ def test_load_then_compact(capsys, tmp_path, new_run):
     shown = run(capsys, "load", "adoptions", tmp_path / "in", tmp_path / "out", "--edition", 202425)
     assert "too narrow.csv" in shown and "bad_width" in shown
     new_run()
-    assert "part=adoptions" in run(capsys, "compact", tmp_path / "out", "adoptions")
-    assert "part=adoptions" in run(capsys, "unused", tmp_path / "out")
+    assert "adoptions/batch=" in run(capsys, "compact", tmp_path / "out", "adoptions")
+    assert "adoptions/batch=" in run(capsys, "unused", tmp_path / "out")
+    run(capsys, "compact", tmp_path / "out", "adoptions", "--by", "subject")
+    assert list(tmp_path.glob("out/data/adoptions/*/edition=202425/ordinary=true/*.parquet"))
+    write_files(tmp_path / "in", {"c.csv": sound})
+    run(capsys, "load", "adoptions", tmp_path / "in", tmp_path / "out", "--edition", 202425)
+    assert "c.csv" in run(capsys, "sql", tmp_path / "out", "SELECT file_name FROM adoptions")
     assert "b.csv.gz" in run(capsys, "sql", tmp_path / "out", "SELECT file_name FROM adoptions")
 
 

@@ -1,5 +1,6 @@
 """What the jobs that change stored tables leave behind, and that repeating them is harmless."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,16 +9,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from aulario.editions import EDITION_2024, EDITIONS
 from aulario.enrolment import revisions
 from aulario.enrolment import sql as enrolment_sql
-from aulario.maintenance import quality, queries, reissues
-from aulario.maintenance.upkeep import keep_up
+from aulario.maintenance import cleaning, quality, queries, reissues
+from aulario.maintenance.upkeep import keep_up, rows_on_disk
 from aulario.plans import resumable
 from aulario.registry.queries import upsert_school_directory
+from aulario.sources.partitioning import by_subject
 from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import Change, Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import LISTED, START, WRONG_ISBN, frame, land, records
+from tests.made_up import LISTED, RIGHT_ISBN, START, WRONG_ISBN, frame, land, records
+from tests.plan_checks import scan_metric
 
 
 @pytest.mark.parametrize(
@@ -62,6 +66,41 @@ def test_pruning_frees_the_space_of_deleted_rows(spark, awkward_dir, tmp_path):
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == surviving
 
 
+def test_pruning_an_earlier_run_s_table_writes_no_row(spark, awkward_dir, tmp_path, new_run):
+    adoptions = DataFolder(spark, awkward_dir).adoptions()
+    Warehouse(spark, tmp_path).save("adoptions", adoptions, by_subject(EDITIONS))
+    stored = set((tmp_path / "data").rglob("*"))
+    new_run()
+    warehouse = Warehouse(spark, tmp_path)
+    left = cleaning.prune_stored_subjects(warehouse, EDITIONS)
+    assert set((tmp_path / "data").rglob("*")) == stored
+    assert [Path(path).name for path in left] == ["ordinary=true"] * 2
+    surviving = cleaning.prune_subjects(adoptions, EDITIONS)
+    assert_same_rows(warehouse.read("adoptions").collect(), surviving.collect())
+
+
+def test_pruning_follows_its_own_subjects_and_not_those_of_the_partitions(spark):
+    subjects = [*EDITION_2024.kept_subjects, "STORIA", "L'ARTE \\", "", None]
+    warehouse, rows = Warehouse(spark), frame(spark, "adoptions", records("subject", *zip(subjects)))
+    warehouse.save("adoptions", rows.coalesce(1), by_subject(EDITIONS))
+    cleaning.prune_stored_subjects(warehouse, [replace(EDITION_2024, kept_subjects=subjects[1:4:2])])
+    assert_same_rows(warehouse.read("adoptions").select("subject").collect(), zip(subjects[1::2]))
+
+
+def test_the_search_for_a_wrong_isbn_skips_row_groups_by_their_bloom_filters(spark):
+    # In every file the ISBNs lie on both sides of the wrong one and are too many for a dictionary.
+    others = F.concat(F.lit("978"), F.pmod(F.xxhash64("id"), 10**10))
+    isbn = F.when(F.col("id") == 7, WRONG_ISBN).otherwise(others).alias("isbn")
+    constants = F.lit(202425).alias("edition"), F.lit("STORIA").alias("subject")
+    rows, filtered = spark.range(0, 80_000, 1, 4).select(isbn, *constants), by_subject(EDITIONS)
+    for partitioning, read in [(replace(filtered, bloom_filters=()), 80_000), (filtered, 20_000)]:
+        warehouse = Warehouse(spark)
+        found = warehouse.save("adoptions", rows, partitioning).where(F.col("isbn").isin(WRONG_ISBN))
+        assert len(found.collect()) == 1 and scan_metric(found, "numOutputRows") == read
+    cleaning.correct_stored_isbns(warehouse, {WRONG_ISBN: RIGHT_ISBN})
+    assert warehouse.read("adoptions").where(F.col("isbn") == RIGHT_ISBN).count() == 1
+
+
 def test_clean_table_and_quarantine_hold_every_row_unchanged(spark, awkward_dir, tmp_path):
     for _ in range(2):
         queries.validate_adoptions(spark, awkward_dir, tmp_path)
@@ -110,7 +149,7 @@ def test_one_reissue_rewrites_one_of_many_files(spark, tmp_path, set_conf):
         land(data, adoptions=lists)
     land(data, adoption_reissues=records("school_code title", ("S03", "reissued")))
     assert queries.merge_reissued_lists(spark, str(data), store).count() == 63 * 4 + 1
-    rewritten = Warehouse(spark, store).read_all_files("adoptions").count() - 64 * 4
+    rewritten = rows_on_disk(Warehouse(spark, store), "adoptions").count() - 64 * 4
     assert rewritten <= 64 * 4 / 8
 
 
@@ -145,11 +184,9 @@ def test_a_load_resumes_wherever_it_dies_and_reads_the_rows_once(spark, tmp_path
     restarted = Warehouse(spark, tmp_path)
     assert restarted.read("adoptions").count() == 6
 
-    staged, stage, version = [], Change.stage, restarted.version
-    monkeypatch.setattr(
-        Change, "stage", lambda *given, **named: staged.append(given[1]) or stage(*given, **named)
-    )
+    written, append = [], Change.append
+    monkeypatch.setattr(Change, "append", lambda *given: written.append(given[1]) or append(*given))
     for missing in (4, 0):
-        assert resumable.load_missing_files(restarted, adoptions, files_per_batch=1) == missing
-    assert staged.count("adoptions") == 1 < restarted.version - version
+        assert resumable.load_missing_files(restarted, adoptions) == missing
+    assert written.count("adoptions") == 1
     assert_same_rows(restarted.read("adoptions").select("source_file", "title").collect(), rows)

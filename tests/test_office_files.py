@@ -1,13 +1,18 @@
 """Small files are accepted or rejected whole. All files here, damaged ones too, are made up."""
 
+import codecs
 import csv
 import gzip
 import io
+import itertools
+import random
 import re
 import zlib
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from aulario.plans import queries
 from aulario.plans.file_loads import REJECTED_FILES, load_files
@@ -136,6 +141,42 @@ def test_damaged_archives_are_set_aside(spark):
     }
 
 
+def test_files_in_pieces_give_the_same_rows_and_are_rejected_whole(spark):
+    titles = [f'È {number} "a",\r\nb\n' * (number % 3) for number in range(200)]
+    rows = (adoption_fields(title=title) for title in titles)
+    text = codecs.BOM_UTF8 + adoption_file(*rows, quoting=csv.QUOTE_ALL).encode()
+    packed, too_wide = gzip.compress(text), b"," * 16 + b"\n"
+    faulty = {
+        "checksum.gz": (gzip.compress(text + too_wide + text)[:-8] + bytes(8), "bad_gzip"),
+        "cut.gz": (packed[:-20], "bad_gzip"),
+        "latin.gz": (gzip.compress(text + b"\xc0"), "bad_encoding"),
+        "wide.csv": ((text + too_wide) * 2, "long_record"),
+        "endless.csv": (text + b'"' + b"line\n" * 5000, "long_record"),
+    }
+    files = {"plain.csv": text, "packed.gz": packed} | {name: faulty[name][0] for name in faulty}
+    archives = frame(spark, "gzip_archives", records("file_name payload", *files.items()))
+    pieces = unpack_archives(archives.coalesce(2), 5000, piece_bytes=1000, max_record_bytes=9000)
+    assert pieces.agg(F.max(F.octet_length("body"))).first()[0] < 1300
+
+    warehouse = Warehouse(spark)
+    loaded = load_files(warehouse, pieces, "adoptions").select("file_name", "title").collect()
+    assert_same_rows(loaded, itertools.product(["plain.csv", "packed.gz"], titles))
+    rejected = warehouse.read(REJECTED_FILES).select("file_name", "reason").collect()
+    assert_same_rows(rejected, [(name, reason) for name, (_, reason) in faulty.items()])
+
+
+def test_an_archive_of_200_megabytes_of_text_is_unpacked_in_small_pieces(spark, tmp_path):
+    draw = random.Random(0)
+    rows = (adoption_fields(title=draw.randbytes(120).hex(), subtitle="x" * 3700) for _ in range(500))
+    member = gzip.compress(csv_text(rows).encode())
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress(adoption_file().encode()) + member * 100)
+    pieces = unpack_archives(read_payloads(spark, str(tmp_path))).withColumn("edition", F.lit(202425))
+    size, sizes = F.octet_length("body"), Observation()
+    measured = pieces.observe(sizes, F.sum(size).alias("all"), F.max(size).alias("largest"))
+    assert load_files(Warehouse(spark), measured, "adoptions").count() == 50_000
+    assert sizes.get["all"] > 200e6 and sizes.get["largest"] < 3e6
+
+
 def read_archive(file_name, edition, payload):
     try:
         content = gzip.decompress(payload) if file_name.endswith(".gz") else payload

@@ -30,6 +30,7 @@ STATEMENTS = {
     plans.rows_per_source: plans_sql.ROWS_PER_SOURCE,
     plans.profile_source_columns: plans_sql.COLUMN_PROFILES,
     plans.build_when_complete: plans_sql.BUILD_ATTEMPTS,
+    plans.check_regional_files: plans_sql.REGIONAL_FILES,
     reports.listed_adoptions: reports_sql.LISTED_ADOPTIONS,
     reports.listed_adoptions_2025: reports_sql.LISTED_ADOPTIONS_2025,
     reports.listed_adoptions_with_parent: reports_sql.LISTED_ADOPTIONS_WITH_PARENT,
@@ -112,6 +113,7 @@ CORE_QUERIES = [
     enrolment.enrolment_summary,
     enrolment.flag_anomalies,
     plans.build_when_complete,
+    plans.check_regional_files,
     maintenance.listed_counts_as_known,
     books.frequent_book_sets,
     streaming.stream_listed_adoptions,

@@ -7,11 +7,16 @@ import shutil
 import duckdb
 import pytest
 
+from aulario.editions import EDITION_2024
 from aulario.enrolment import queries as enrolment
 from aulario.reports import queries as reports
 from aulario.reports.adoptions import LISTED_COLUMNS
+from aulario.reports.live import LIVE_TABLES, publish_live
+from aulario.reports.publication import edition_reports
 from aulario.reports.regional import export_by_region
-from aulario.sources.tables import literal_table
+from aulario.reports.views import serve_data_folder, view_totals
+from aulario.sources.tables import DataFolder, literal_table
+from aulario.sources.typed import typed_adoptions
 from tests.comparing import assert_same_rows
 from tests.made_up import LISTED, OTHER_LISTED_ISBN, RIGHT_ISBN, WRONG_ISBN, land, records
 from tests.plan_checks import plan_of
@@ -141,17 +146,80 @@ def test_views_show_the_rows_that_their_tables_hold_now(spark, tmp_path):
     reports.query_report_views(spark, land(tmp_path, listed_books=LISTED, adoptions=[adoption]))
     assert spark.sql("SELECT grade, isbn FROM adoptions").collect() == [(3, RIGHT_ISBN)]
     land(tmp_path, adoptions=[adoption])
-    spark.sql("REFRESH TABLE adoptions")
     assert spark.sql("SELECT classes FROM listed_adoptions_with_parent").collect() == [(2,)]
 
 
+def typed_tables(data):
+    return {
+        "schools": data.schools(),
+        "adoptions": typed_adoptions(data.corrected_adoptions(EDITION_2024)),
+        "enrolment": data.enrolment(),
+        "listed_books": data.listed_books(),
+    }
+
+
+@pytest.fixture(scope="module")
+def expected_views(spark, awkward_dir):
+    """The columns and rows of the tables and reports, from the DataFrame functions."""
+    tables = typed_tables(DataFolder(spark, awkward_dir))
+    frames = {name: rows.to(LIVE_TABLES[name]) for name, rows in tables.items()}
+    frames |= edition_reports(tables, EDITION_2024.year)
+    return {name: (rows.dtypes, rows.collect()) for name, rows in frames.items()}
+
+
+def test_the_sql_views_equal_the_dataframe_reports(spark, awkward_dir, expected_views):
+    database = serve_data_folder(DataFolder(spark, awkward_dir), EDITION_2024)
+    other_session = spark.newSession()
+    for name, (columns, rows) in expected_views.items():
+        view = other_session.table(f"{database}.{name}")
+        assert view.dtypes == columns
+        assert_same_rows(view.collect(), rows)
+
+
+def test_all_views_show_what_plain_spark_inserts_by_name(spark, data_dir, tmp_path):
+    data = DataFolder(spark, str(shutil.copytree(data_dir, tmp_path / "it's a copy")))
+    database = serve_data_folder(data, EDITION_2024)
+    before = dict(view_totals(spark, database).select("view_name", "total").collect())
+    for table in ("adoptions", "enrolment"):
+        DataFolder(spark, data_dir).raw(table).write.insertInto(f"raw_{table}")
+    after = dict(view_totals(spark, database).select("view_name", "total").collect())
+    assert all(before.values()) and after == {name: 2 * total for name, total in before.items()}
+
+
+def test_a_copy_of_a_live_publication_stays_current_in_another_engine(
+    spark, awkward_dir, expected_views, tmp_path
+):
+    tables = typed_tables(DataFolder(spark, awkward_dir))
+    published = publish_live(spark, tables, EDITION_2024.year, str(tmp_path))
+    copy = shutil.copytree(published, tmp_path / "copy")
+    session = duckdb.connect().execute(f"SET VARIABLE folder = '{copy}'")
+    session.execute((copy / "duckdb.sql").read_text(encoding="utf-8"))
+    for name, (_, rows) in expected_views.items():
+        assert_same_rows(session.sql(f"FROM {name}").fetchall(), rows)
+
+    session.sql("FROM enrolment").write_parquet(str(copy / "enrolment/late.parquet"))
+    doubled = expected_views["enrolment_summary"][1] * 2
+    assert_same_rows(session.sql("FROM enrolment_summary").fetchall(), doubled)
+    with pytest.raises(FileExistsError):
+        publish_live(spark, tables, EDITION_2024.year, str(tmp_path))
+
+
+def test_a_changed_edition_is_published_anew(spark, tmp_path):
+    for count in (1, 2):
+        data_dir = land(tmp_path / "data", adoptions=[{"school_code": "P1"}])
+        described = reports.publish_edition(spark, data_dir, tmp_path / "published")
+        assert described.where("object_name = 'adoptions'").first().row_count == count
+
+
 def test_a_copy_of_a_publication_opens_without_the_library(spark, data_dir, tmp_path):
     reports.publish_edition(spark, data_dir, tmp_path / "published")
+    written = set(tmp_path.rglob("*"))
     described = reports.publish_edition(spark, data_dir, tmp_path / "published")
-    copy = shutil.copytree(tmp_path / "published/current", tmp_path / "copy")
+    assert set(tmp_path.rglob("*")) == written
+    copy = shutil.copytree(tmp_path / "published", tmp_path / "copy")
     opened = {
         entry["name"]: duckdb.read_parquet(f"{copy}/{entry['files']}").shape
-        for entry in json.loads((copy / "catalog.json").read_text())["objects"]
+        for entry in json.loads(max(copy.glob("catalog/*.json")).read_text())["objects"]
     }
     rows = described.collect()
     assert opened == {row.object_name: (row.row_count, row.column_count) for row in rows}

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from aulario.sources.tables import DataFolder, literal_table
+from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import Warehouse
-from aulario.streaming import adoptions, enrolment, incremental, queries, sql
+from aulario.streaming import adoptions, enrolment, incremental, queries, reissues, sql
 from aulario.streaming.sink import TableStream
 from tests.awkward import AwkwardTables
 from tests.comparing import assert_matches_sql
@@ -108,38 +108,23 @@ def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, tmp_path):
         queries.stream_reissue_activity(spark, land(tmp_path), warehouse.folder)
 
 
-def test_a_keyed_table_stays_right_through_compactions(spark, monkeypatch, set_conf):
-    set_conf({"spark.sql.shuffle.partitions": "1"})
-    monkeypatch.setattr(incremental, "BATCHES_BETWEEN_COMPACTIONS", 2)
-    warehouse, table = Warehouse(spark), incremental.KeyedTable("t", "key string", "value int")
-    incremental.create_tables(warehouse, table)
-    batches = [
-        [("a", 9, False), ("b", 9, False), (None, 9, False)],
-        [("a", 1, False), ("b", 1, True)],
-        [(None, None, False)],
-        [("c", 3, False)],
-    ]
-    for number, rows in enumerate(batches):
-        with warehouse.change() as change:
-            batch = literal_table(spark, rows, "key string, value int, withdrawn boolean")
-            table.upsert(change, batch, number)
-    assert dict(table.read(warehouse).collect()) == {"a": 1, None: None, "c": 3}
-    assert len(warehouse.paths("t")) == 2
-
-
-def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, monkeypatch):
-    monkeypatch.setattr(incremental, "BATCHES_BETWEEN_COMPACTIONS", 2)
-    warehouse, table = Warehouse(spark), incremental.KeyedTable("t", "id bigint", "value int")
-    incremental.create_tables(warehouse, table)
-    paths = []
-    for number, keys in enumerate([100, 1, 1]):
-        with warehouse.change() as change:
-            table.upsert(change, spark.range(keys).withColumn("value", F.lit(number)), number)
-        paths.append(set(warehouse.paths("t")))
-    assert len(paths[0]) == 8 and len(paths[0] - paths[-1]) == 1
-    one = table.read(warehouse, among=spark.range(1))
-    assert one.collect() == [(0, 2)] and len(one.inputFiles()) == 2
-    assert table.read(warehouse).count() == 100
+def test_a_small_batch_reads_and_rewrites_only_its_own_shard(spark, tmp_path):
+    lists = records("school_code isbn", *((f"S{number}", "1") for number in range(100)))
+    data_dir, out = land(tmp_path / "data", adoption_reissues=lists), tmp_path / "out"
+    queries.stream_latest_reissue(spark, data_dir, out)
+    stored = Warehouse(spark, out).current().scan(reissues.LATEST_REISSUES)
+    own = f"shard={stored.where(F.col('school_code') == 'S7').first().shard}"
+    others = {file: file.read_bytes() for file in out.glob("data/**/*.parquet") if own not in file.parts}
+    assert len(others) >= 8
+
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    land(tmp_path / "data", adoption_reissues=records("school_code isbn", ("S7", "2")))
+    latest = queries.stream_latest_reissue(spark, data_dir, out)
+    for file, content in others.items():
+        file.write_bytes(content)
+    books = dict(latest.select("school_code", "books").collect())
+    assert books == {row["school_code"]: 1 for row in lists} | {"S7": 2} and latest.count() == 100
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Stored tables change all or nothing, and only this run's own files are ever removed."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,24 +8,33 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from aulario.maintenance.compaction import compact_table
-from aulario.operators.merging import replace_keys
+from aulario.maintenance.compaction import compact_table, repartition_table
+from aulario.maintenance.upkeep import rows_on_disk
+from aulario.operators.merging import delete_where, replace_keys
 from aulario.sources.filesystem import FileSystem
+from aulario.sources.partitioning import BY_EDITION, Partitioning
 from aulario.sources.scratch import Snapshot, shared_folder
 from aulario.sources.tables import literal_table
 from aulario.sources.warehouse import TableExistsError, Warehouse
 from tests.comparing import assert_same_rows
+from tests.plan_checks import plan_of, scan_metric
+
+IN_PAIRS = Partitioning({"pair": "id DIV 2"})
 
 
 def ids(rows):
     return sorted(row.id for row in rows.collect())
 
 
+def batches(warehouse):
+    return set(map(str, Path(warehouse.folder, "data/numbers").iterdir()))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    """A table of the numbers 0 to 5 in three files, in a folder with an awkward name."""
+    """A table of the numbers 0 to 5 in three partitions, in a folder with an awkward name."""
     stored = Warehouse(spark, tmp_path / "data" / "my 100% [own] tables")
-    stored.save("numbers", spark.range(0, 6, 1, 3))
+    stored.save("numbers", spark.range(0, 6, 1, 3), IN_PAIRS)
     return stored
 
 
@@ -53,18 +63,18 @@ def test_a_failed_change_leaves_every_table_as_it_was(spark, warehouse):
         change.append("more", spark.range(3).where(F.assert_true(F.col("id") < 2).isNull()))
     assert warehouse.tables == ["numbers"]
     assert warehouse.free_space() == []
-    assert len(list(Path(warehouse.folder, "data").glob("[!.]*"))) == 1
+    assert len(list(Path(warehouse.folder, "data").glob("*/[!.]*"))) == 1
     assert ids(warehouse.read("numbers")) == [0, 1, 2, 3, 4, 5]
 
 
 def test_the_slower_of_two_writers_fails(spark, warehouse):
     with pytest.raises(FileExistsError), warehouse.change() as change:
-        change.clear("numbers")
+        change.drop("numbers")
         Warehouse(spark, warehouse.folder).save("numbers", spark.range(2))
     assert ids(warehouse.read("numbers")) == [0, 1]
 
 
-def test_only_the_files_with_a_key_are_rewritten(spark, warehouse):
+def test_only_the_partitions_with_a_key_are_rewritten(spark, warehouse):
     for key in (0, 5):
         original = set(warehouse.read("numbers").inputFiles())
         with warehouse.change() as change:
@@ -75,23 +85,23 @@ def test_only_the_files_with_a_key_are_rewritten(spark, warehouse):
 
 
 def test_files_of_an_earlier_run_are_reported_and_left(spark, warehouse, new_run):
-    (earlier,) = warehouse.paths("numbers")
+    (earlier,) = batches(warehouse)
     new_run()
     later_run = Warehouse(spark, warehouse.folder)
     later_run.save("numbers", spark.range(1))
-    (own,) = later_run.paths("numbers")
+    (own,) = batches(later_run) - {earlier}
     later_run.save("numbers", spark.range(2))
     assert later_run.free_space() == [earlier]
     assert Path(earlier).exists() and not Path(own).exists()
 
 
 def test_any_object_frees_what_this_run_wrote_and_foreign_files_survive(spark, warehouse):
-    foreign = [Path(warehouse.folder, "data/notes.txt"), Path(*warehouse.paths("numbers"), "mine")]
+    foreign = [Path(warehouse.folder, "data/notes.txt"), Path(*batches(warehouse), "pair=2/mine")]
     for file in foreign:
         file.write_text("not written by the warehouse")
     Warehouse(spark, warehouse.folder).save("numbers", warehouse.read("numbers").where("id < 2"))
     assert Warehouse(spark, f"file:{warehouse.folder}/").free_space() == []
-    assert ids(warehouse.read_all_files("numbers")) == [0, 1]
+    assert ids(rows_on_disk(warehouse, "numbers")) == [0, 1]
     assert all(file.exists() for file in foreign)
 
 
@@ -108,24 +118,70 @@ def test_space_is_not_freed_under_an_open_change(spark, warehouse):
             freeing.free_space()
 
 
+def test_the_version_file_names_partitions_and_spark_prunes_them(spark):
+    warehouse = Warehouse(spark)
+    rows = spark.range(0, 90, 1, 2).withColumn("edition", (F.col("id") % 3).cast("int"))
+    one = warehouse.save("t", rows, BY_EDITION).where("edition = 1")
+    assert ids(one) == list(range(1, 90, 3)) and one.schema.names == rows.schema.names
+    assert "PartitionFilters: [isnotnull(edition" in plan_of(one)
+    assert scan_metric(one, "numFiles") == 2
+    (version,) = Path(warehouse.folder.removeprefix("file:")).glob("versions/*.json")
+    partitions = json.loads(version.read_text())["tables"]["t"]["partitions"]
+    assert [Path(path).name for path in partitions] == ["edition=0", "edition=1", "edition=2"]
+
+
+def test_deleting_drops_whole_partitions_and_rewrites_mixed_ones(warehouse):
+    original = set(warehouse.read("numbers").inputFiles())
+    with warehouse.change() as change:
+        delete_where(change, "numbers", F.nullif("id", F.lit(2)) < 4)
+    assert ids(warehouse.read("numbers")) == [2, 4, 5]
+    assert len(original & set(warehouse.read("numbers").inputFiles())) == 1
+    assert ids(rows_on_disk(warehouse, "numbers")) == [0, 1, 2, 2, 3, 4, 5]
+
+
+def test_registered_names_follow_changes_and_keep_what_plain_spark_inserts(spark, warehouse):
+    warehouse.register()
+    reader, name = spark.newSession(), f"{warehouse.database}.numbers"
+    assert ids(reader.table(name)) == [0, 1, 2, 3, 4, 5]
+    for doomed, expected in [("id < 4", [4, 5, 8]), ("id > 4", [4])]:
+        spark.sql("INSERT INTO numbers (id, pair) VALUES (8, NULL)")
+        assert 8 in ids(Warehouse(spark, warehouse.folder).read("numbers"))
+        with Warehouse(spark, warehouse.folder).change() as change:
+            delete_where(change, "numbers", F.expr(doomed))
+        assert ids(spark.table("numbers")) == ids(reader.table(name)) == expected
+
+
 def test_compaction_packs_each_group_once(spark):
     rows = [(edition, value) for edition in (1, 2, None) for value in ("a", "a", "", None)]
-    warehouse = Warehouse(spark)
-    warehouse.save("t", literal_table(spark, rows, "edition int, value string").repartition(6))
-    compact_table(Warehouse(spark, warehouse.folder), "t", "edition")
+    warehouse, table = Warehouse(spark), literal_table(spark, rows, "edition int, value string")
+    warehouse.save("t", table.repartition(3), BY_EDITION)
+    with warehouse.change() as change:
+        change.append("t", table.coalesce(1))
+    compact_table(Warehouse(spark, warehouse.folder), "t")
     assert len(warehouse.read("t").inputFiles()) == 3
-    assert len(warehouse.read_all_files("t").inputFiles()) == 3
-    assert_same_rows(warehouse.read("t").collect(), rows)
+    assert len(rows_on_disk(warehouse, "t").inputFiles()) == 3
+    assert_same_rows(warehouse.read("t").collect(), rows * 2)
     version = warehouse.version
-    compact_table(warehouse, "t", "edition")
+    compact_table(warehouse, "t")
     assert warehouse.version == version
 
 
-def test_compaction_leaves_large_files_alone(warehouse):
-    compact_table(warehouse, "numbers", "id", file_bytes=100)
+def test_compaction_leaves_large_files_alone(spark):
+    warehouse = Warehouse(spark)
+    warehouse.save("numbers", spark.range(0, 6, 1, 3))
+    compact_table(warehouse, "numbers", file_bytes=900)
     assert warehouse.version == 1
 
 
+def test_an_earlier_run_s_table_stays_readable_while_it_is_partitioned_anew(warehouse, new_run):
+    new_run()
+    old = warehouse.read("numbers")
+    left = repartition_table(warehouse, "numbers", Partitioning({"odd": "id % 2", "big": "id > 9"}))
+    assert len(left) == 1 and len(warehouse.read("numbers").inputFiles()) == 2
+    assert ids(warehouse.read("numbers")) == ids(old) == [0, 1, 2, 3, 4, 5]
+    assert rows_on_disk(warehouse, "numbers").count() == 12
+
+
 def test_snapshots_lie_in_the_shared_folder(spark):
     snapshot = Snapshot(spark.range(3))
     folder = shared_folder(spark).removeprefix("file:")
