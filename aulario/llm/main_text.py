@@ -3,26 +3,39 @@
 Every word adds to a score and every tag takes from it, by weights that are counted from labelled
 pages. One linear scan then finds the contiguous region with the greatest sum (Pasternack and Roth,
 "Extracting article text from the web with maximum subsequence segmentation", 2009).
+
+No tag or class rules text out. It only puts tokens in a zone with other weights: a box that is
+marked as furniture is left out because its few words cannot pay for its tags.
 """
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import compress, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aulario.llm.batches import annotate, text_of
-from aulario.llm.markup import ARTICLE, BLOCKS, FURNITURE, UNMARKED, Token, text_blocks, tokenize
-
-# Unmarked tokens of a page that does mark its article.
-BESIDE = "beside"
+from aulario.llm.markup import (
+    ARTICLE,
+    BESIDE,
+    BLOCKS,
+    FURNITURE,
+    HINTED,
+    UNMARKED,
+    Token,
+    has_words,
+    text_blocks,
+    tokenize,
+    zones_of,
+)
 
 WORD, LINKED_WORD, TAG = "word", "linked word", "tag"
 
 # How often a token of each zone is taken to be main text before any page has been seen.
-PRIOR_SHARES = {ARTICLE: 0.99, UNMARKED: 0.6, BESIDE: 0.05, FURNITURE: 0.01}
+PRIOR_SHARES = {ARTICLE: 0.99, HINTED: 0.8, UNMARKED: 0.6, BESIDE: 0.01, FURNITURE: 0.001}
 PRIOR_TOKENS = 10
 
 # A tag that is never part of the main text costs as much as this many words that always are.
@@ -52,16 +65,34 @@ class TokenWeights:
 
     def extract(self, html: str) -> str:
         """The blocks of a page's best region, one per line."""
-        tokens = _without_inset_furniture(tokenize(html))
-        features = _features(tokens)
-        weights = {feature: self.of(feature) for feature in set(features)}
-        best = best_run(weights[feature] * _size(token) for feature, token in zip(features, tokens))
+        tokens = tokenize(html)
+        scores, left_out = self.scores(tokens)
+        best = best_run(scores)
         return "\n".join(
             text
-            for block, text in text_blocks(tokens)
+            for block, text in text_blocks(_without_words(tokens, left_out))
             if block.start < best.stop and best.start < block.stop
         )
 
+    def scores(self, tokens: list[Token]) -> tuple[list[float], list[bool]]:
+        """Each token's score, and whether it lies in a marked box whose own sum is not above 0.
+
+        Amid an article such a box costs nothing, so that it cannot cut off a headline.
+        """
+        zones = zones_of(tokens)
+        features = _features(tokens, zones)
+        weights = {feature: self.of(feature) for feature in set(features)}
+        scores = [weights[feature] * _size(token) for feature, token in zip(features, tokens)]
+        article = [at for at, zone in enumerate(zones) if zone == ARTICLE and has_words(tokens[at])]
+        left_out, boxes = [], (token.context.mark.box for token in tokens)
+        for (zone, _), members in groupby(zip(zones, boxes)):
+            start, size = len(left_out), len(list(members))
+            unpaid = zone in (FURNITURE, HINTED) and sum(scores[start : start + size]) <= 0
+            left_out += [unpaid] * size
+            if unpaid and article and article[0] < start < article[-1]:
+                scores[start : start + size] = [0.0] * size
+        return scores, left_out
+
 
 def best_run(scores: Iterable[float]) -> range:
     """The run with the greatest sum, the first among equals; empty if no sum is above 0."""
@@ -110,8 +141,9 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Add the ``text`` of each whole ``html``: the blocks of its best region, one per line.
 
     References are decoded, white space in a block becomes one space, and ``<br>`` ends a block.
-    Adverts, forms and other furniture within the region are left out. A null page, or one without
-    words, gives the empty text. Repeated rows stay, and a column ``text`` is replaced.
+    Adverts, forms and other furniture within the region are left out. Of equally good regions the
+    first is taken. A null page, or one without words, gives the empty text. Repeated rows stay, an
+    empty table stays empty, and a column ``text`` is replaced. A task holds the tokens of one page.
     """
 
     def extract_all(batch: pa.Array) -> list[list[str]]:
@@ -121,8 +153,10 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
 
 def _marked_text(tokens: list[Token]) -> str:
-    marked = [one for one in tokens if one.text is None or one.context.zone == ARTICLE]
-    return "\n".join(text for _, text in text_blocks(marked))
+    zones = zones_of(tokens)
+    unmarked = [zone not in (ARTICLE, HINTED) for zone in zones]
+    blocks = text_blocks(_without_words(tokens, unmarked)) if ARTICLE in zones else []
+    return "\n".join(text for _, text in blocks)
 
 
 def _count_tokens(pages: DataFrame, label_of: Callable[..., str | None]) -> TokenWeights:
@@ -137,7 +171,8 @@ def _count_tokens(pages: DataFrame, label_of: Callable[..., str | None]) -> Toke
                 if label is None:
                     continue
                 in_main, sizes = _in_main_text(tokens, label), list(map(_size, tokens))
-                for features in {tuple(_features(tokens)), tuple(_features(tokens, blind=True))}:
+                readings = zones_of(tokens), [UNMARKED] * len(tokens)
+                for features in {tuple(_features(tokens, zones)) for zones in readings}:
                     for feature, size, inside in zip(features, sizes, in_main):
                         seen[feature] += size
                         main[feature] += size * inside
@@ -157,30 +192,17 @@ def _size(token: Token) -> int:
     return 1 if token.text is None else len(token.text.split())
 
 
-def _article_places(tokens: list[Token]) -> list[int]:
-    return [
-        place
-        for place, (context, text) in enumerate(tokens)
-        if context.zone == ARTICLE and text and not text.isspace()
-    ]
-
-
-def _without_inset_furniture(tokens: list[Token]) -> list[Token]:
-    """Reduce furniture amid an article to plain breaks, so that it cannot cut off a headline."""
-    article = _article_places(tokens) or [0]
-    inner = [
-        token if token.context.zone != FURNITURE else Token(token.context._replace(zone=ARTICLE))
-        for before, token in zip(tokens[article[0] : article[-1]], tokens[article[0] + 1 :])
-        if token.context.zone != FURNITURE or before.context.zone != FURNITURE
-    ]
-    return tokens[: article[0] + 1] + inner + tokens[article[-1] + 1 :]
+def _without_words(tokens: list[Token], muted: list[bool]) -> list[Token]:
+    tokens = list(tokens)
+    for at in compress(range(len(tokens)), muted):
+        if tokens[at].text:
+            tokens[at] = Token(tokens[at].context, "")
+    return tokens
 
 
-def _features(tokens: list[Token], blind: bool = False) -> list[Feature]:
-    unmarked = BESIDE if _article_places(tokens) else UNMARKED
+def _features(tokens: list[Token], zones: list[str]) -> list[Feature]:
     features = []
-    for context, text in tokens:
-        zone = UNMARKED if blind else unmarked if context.zone == UNMARKED else context.zone
+    for (context, text), zone in zip(tokens, zones):
         if text is None:
             features.append((zone, TAG, context.tag if context.tag in BLOCKS else "inline"))
         else:
@@ -191,9 +213,10 @@ def _features(tokens: list[Token], blind: bool = False) -> list[Feature]:
 def _in_main_text(tokens: list[Token], main_text: str) -> list[bool]:
     """Whether each token lies in a labelled block, bounds one, or lies between two in a row."""
     lines, inside, previous = set(main_text.split("\n")), [False] * len(tokens), None
-    for block, text in text_blocks(tokens):
+    furniture = [token.context.mark.zone == FURNITURE for token in tokens]
+    for block, text in text_blocks(_without_words(tokens, furniture)):
         if text in lines:
             start = max(block.start - 1, 0) if previous is None else previous
             inside[start : block.stop + 1] = [True] * (block.stop + 1 - start)
         previous = block.stop if text in lines else None
-    return [flag and token.context.zone != FURNITURE for flag, token in zip(inside, tokens)]
+    return [flag and not aside for flag, aside in zip(inside, furniture)]

@@ -1,12 +1,18 @@
-"""Reading a web page as a flat run of tags and texts, each with what its ancestors say of it."""
+"""Reading a web page as a flat run of tags and texts, each with what its ancestors say of it.
+
+Tags and the names in attributes only sort the tokens into zones. What a zone is worth is left to
+the weights of the extractor.
+"""
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What the markup claims a part of a page to be.
-ARTICLE, FURNITURE, UNMARKED = "article", "furniture", "unmarked"
+# What the markup claims a part of a page to be. A name may only hint at furniture, and unmarked
+# text is beside the article if the page marks one.
+ARTICLE, FURNITURE, HINTED, UNMARKED, BESIDE = "article furniture hinted unmarked beside".split()
 
 # Groups of HTML elements.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -23,15 +29,22 @@ FURNITURE_TAGS = set("aside button dialog footer form header menu nav select tex
 SELF_ENDING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"},
                "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
-# Words that sites use in class, id and role attributes.
-FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+# Words that sites use in class, id and role attributes. Some are also plain words in a headline's id.
+COMMENT_NAMES = set("comment comments disqus replies reply respond".split())
+PLAIN_NAMES = set(
+    "alert banner consent copyright dialog menu modal notice related share sharing social".split()
+)
+FURNITURE_NAMES = COMMENT_NAMES | PLAIN_NAMES | set(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs complementary contentinfo cookie "
+    "cookies footer gdpr header masthead nav navbar navigation newsletter pager pagination popup "
+    "promo sidebar signup sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_NAMES = set("article content entry main post story".split())
+LAYOUT_NAMES = ARTICLE_NAMES | set(
+    "area articles bar block body bottom box button buttons container icons item items left link "
+    "links list media news page panel posts reader right section site stories text thread tools "
+    "top user wrap wrapper".split()
+)
 
 # A class such as ``has-sidebar`` or ``tag-social`` describes an element without naming it.
 DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
@@ -39,11 +52,31 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-class Context(NamedTuple):
-    """An element and what it inherits: a zone, the nearest block, and being in a link or unseen."""
+@dataclass
+class Mark:
+    """An element whose tag or names say what it is, with the letters of text that it holds.
+
+    ``box`` numbers the outermost element of the same ``zone`` that it lies in.
+    """
 
     tag: str = ""
+    claim: str | None = None
+    is_content: bool = False
+    may_wrap: bool = False
+    parent: "Mark | None" = None
+    letters: int = 0
+    content_letters: int = 0
+    has_headline: bool = False
     zone: str = UNMARKED
+    box: int = 0
+    in_article_tag: bool = False
+
+
+class Context(NamedTuple):
+    """An element and what it inherits: a mark, the nearest block, and being in a link or unseen."""
+
+    tag: str = ""
+    mark: Mark | None = None
     block: str = "body"
     linked: bool = False
     unseen: bool = False
@@ -62,18 +95,42 @@ def tokenize(html: str) -> list[Token]:
     # A browser takes a marked section for a comment; the parser raises on those it does not know.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
+    _settle_zones(reader.marks)
     return reader.tokens
 
 
+def zones_of(tokens: list[Token]) -> list[str]:
+    """The zone of each token. An ``<article>`` narrows the wider content element around it."""
+    zones = [token.context.mark.zone for token in tokens]
+    marked = [at for at, zone in enumerate(zones) if zone == ARTICLE and has_words(tokens[at])]
+    if not marked:
+        return zones
+    tagged = [at for at in marked if tokens[at].context.mark.in_article_tag]
+    headlines = [at for at in marked if tokens[at].context.block == "h1"]
+    start, stop = 0, len(tokens)
+    if tagged and not (headlines and headlines[0] > tagged[-1]):
+        outside = [at for at, token in enumerate(tokens) if not token.context.mark.in_article_tag]
+        stop = next((at for at in outside if at > tagged[-1]), stop)
+        if headlines and headlines[0] >= tagged[0]:
+            start = max((at + 1 for at in outside if at < tagged[0]), default=0)
+    within, without = {UNMARKED: BESIDE}, {UNMARKED: BESIDE, ARTICLE: BESIDE, HINTED: FURNITURE}
+    return [(within if start <= at < stop else without).get(z, z) for at, z in enumerate(zones)]
+
+
+def has_words(token: Token) -> bool:
+    """Whether a token is text other than white space."""
+    return bool(token.text) and not token.text.isspace()
+
+
 def text_blocks(tokens: list[Token]) -> list[tuple[range, str]]:
-    """The tokens and the text of each block that has any outside the furniture."""
+    """The tokens and the text of each block that has any."""
     blocks, parts, first = [], [], 0
     for place, (context, text) in enumerate([*tokens, Token(Context("body"))]):
         if text is None and context.tag in BLOCKS:
             if block := " ".join("".join(parts).split()):
                 blocks.append((range(first, place), block))
             parts, first = [], place + 1
-        elif text and context.zone != FURNITURE:
+        elif text:
             parts.append(text)
     return blocks
 
@@ -82,7 +139,8 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.tokens: list[Token] = []
-        self._open = [Context()]
+        self.marks = [Mark()]
+        self._open = [Context(mark=self.marks[0])]
         self._open_tags: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -91,14 +149,16 @@ class _Reader(HTMLParser):
             self.handle_endtag(self._open[-1].block)
         parent, attributes = self._open[-1], dict(attrs)
         hidden = "hidden" in attributes or HIDDEN_STYLE.search(attributes.get("style") or "")
+        if mark := _mark_of(tag, attributes, parent.mark):
+            self.marks.append(mark)
         context = Context(
             tag,
-            _zone(tag, attributes, parent.zone),
+            mark or parent.mark,
             tag if tag in BLOCKS else parent.block,
             parent.linked or tag == "a",
             parent.unseen or tag in UNSEEN or bool(hidden),
         )
-        self._emit(context)
+        self._emit_tag(context)
         if tag not in VOID:
             self._open.append(context)
             self._open_tags[tag] += 1
@@ -108,28 +168,77 @@ class _Reader(HTMLParser):
         while self._open_tags[tag] > remaining:
             context = self._open.pop()
             self._open_tags[context.tag] -= 1
-            self._emit(context)
+            self._emit_tag(context)
 
     def handle_data(self, data: str) -> None:
-        self._emit(self._open[-1], data)
-
-    def _emit(self, context: Context, text: str | None = None) -> None:
+        context = self._open[-1]
+        if not context.unseen:
+            self.tokens.append(Token(context, data))
+            context.mark.letters += 0 if context.linked else len(data.strip())
+            context.mark.has_headline |= context.block == "h1"
+
+    def _emit_tag(self, context: Context) -> None:
+        outer = self._open[-1].mark
+        if context.mark is not outer and context.mark.claim == ARTICLE:
+            # The tags that bound an article are the first that a run must cross to leave it.
+            context = context._replace(mark=outer)
         if not context.unseen:
-            self.tokens.append(Token(context, text))
+            self.tokens.append(Token(context))
 
 
-def _zone(tag: str, attributes: dict[str, str | None], inherited: str) -> str:
-    if tag == "main":
-        # Some sites wrap the whole page in a form, or in a box that is named for its sidebar.
-        return ARTICLE
-    if inherited == FURNITURE or tag in ("html", "body"):
-        return inherited
+def _mark_of(tag: str, attributes: dict[str, str | None], parent: Mark) -> Mark | None:
+    is_content, claims, may_wrap = tag in ("article", "main"), set(), True
+    # An article's own header holds its headline.
+    passed_over = {"header"} if parent.is_content else set()
+    if tag in FURNITURE_TAGS and tag not in passed_over:
+        claims, may_wrap = {FURNITURE}, tag == "form"
     given = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
-    names = {name.lower() for name in NAME_PART.findall(DESCRIPTIVE_CLASS.sub("", given))}
-    signs = names & FURNITURE_NAMES | {tag} & FURNITURE_TAGS
-    if inherited == ARTICLE:
-        # An article's own header holds its headline.
-        signs.discard("header")
-    if signs:
-        return FURNITURE
-    return ARTICLE if tag == "article" or names & ARTICLE_NAMES else inherited
+    if given and tag not in ("html", "body", "main"):
+        names = DESCRIPTIVE_CLASS.sub("", given).split()
+        holds_prose = tag not in ("div", "ul", "ol") or "section" in names
+        for name in names:
+            parts = {part.lower() for part in NAME_PART.findall(name)} - passed_over
+            signs, others = parts & FURNITURE_NAMES, parts - FURNITURE_NAMES - LAYOUT_NAMES
+            if not signs:
+                is_content |= bool(parts & ARTICLE_NAMES)
+            elif not (others and holds_prose and signs <= PLAIN_NAMES):
+                claims.add(FURNITURE)
+                may_wrap &= bool(others) or not signs & COMMENT_NAMES
+            elif tag in BLOCKS:
+                claims.add(HINTED)
+    if not claims and not is_content:
+        return None
+    claim = FURNITURE if FURNITURE in claims else ARTICLE if is_content else HINTED
+    return Mark(tag, claim, is_content, may_wrap, parent)
+
+
+def _settle_zones(marks: list[Mark]) -> None:
+    """Give each mark its zone. Furniture that holds the page's content is only a wrapper.
+
+    Sites put whole pages in a form, or in a box that is named for its sidebar.
+    """
+
+    def inherit() -> None:
+        for number, mark in enumerate(marks[1:], 1):
+            buried = mark.parent.zone == FURNITURE and mark.tag != "main"
+            astray = mark.claim == HINTED and mark.parent.zone == UNMARKED and has_content
+            mark.zone = FURNITURE if buried or astray else mark.claim or mark.parent.zone
+            mark.box = mark.parent.box if mark.zone == mark.parent.zone else number
+            mark.in_article_tag = mark.tag == "article" or mark.parent.in_article_tag
+
+    has_content = any(mark.is_content for mark in marks)
+    inherit()
+    free_letters = sum(mark.letters for mark in marks if mark.zone != FURNITURE)
+    for mark in reversed(marks[1:]):
+        if mark.is_content:
+            mark.content_letters = mark.letters
+        if mark.claim == FURNITURE:
+            held = mark.content_letters or mark.letters * mark.has_headline
+            surely = mark.content_letters and mark.has_headline
+            if not (mark.may_wrap and (surely or held > free_letters)):
+                continue
+            mark.claim = ARTICLE if mark.is_content else None
+        mark.parent.letters += mark.letters
+        mark.parent.content_letters += mark.content_letters
+        mark.parent.has_headline |= mark.has_headline
+    inherit()

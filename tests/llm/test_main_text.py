@@ -17,7 +17,7 @@ from aulario.llm.main_text import (
     fit_token_weights,
     label_by_markup,
 )
-from aulario.llm.markup import ARTICLE
+from aulario.llm.markup import ARTICLE, text_blocks, tokenize
 from aulario.sources.tables import literal_table
 from tests.llm.made_up import prose
 
@@ -52,8 +52,42 @@ PAGES = {
     "deep": ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     "long": ("<article>" + f"<p>{ONE}" * 3000, "\n".join([ONE] * 3000)),
     "furniture alone": (f"<nav>{MENU}</nav><![unknown]>", ""),
+    "comments alone": (f"<div id='comments'><article><p>{ONE}</article></div>", ""),
+    "section named like furniture": (
+        f"<article><p>{ONE}<section id='related-work'><h2>Related work</h2><p>{NOISE}</section>"
+        f"<section class='related-picks'>{MENU}</section><div class='ad-slot'>{TWO}</div></article>",
+        f"{ONE}\nRelated work\n{NOISE}",
+    ),
+    "phrase named like furniture": (
+        "<article><p>The <span class='share-price'>12 euro</span> price<span class='ad'>Buy</span>",
+        "The 12 euro price",
+    ),
+    "unmarked comments": (
+        f"<main><p>{NOISE}</p><article><h1>Hi</h1><p>{TWO}</article><div><h3>Readers</h3>"
+        f"<p>{ONE}<p>{prose(5, 200)}</div></main>",
+        f"Hi\n{TWO}",
+    ),
+    "headline outside": (
+        f"<main><h1>Hi there</h1><article><p>{ONE}</article><div><p>{TWO}</div></main>",
+        f"Hi there\n{ONE}",
+    ),
+    "teasers": (
+        f"<div class='post'><p>{ONE}</div><div class='related-posts'><article>{TWO}</article></div>",
+        ONE,
+    ),
 }
 
+WRAPPERS = [
+    "<article class='post comments-open'>{}</article>",
+    "<div class='content-sidebar-wrap'><article>{}</article><div class='sidebar'>{}</div></div>",
+    "<div id='main'><div class='widget Blog'><article>{}</article></div></div>",
+    "<form id='aspnetForm'><div class='sidebar-left'><article>{}</article></div></form>",
+    "<form id='aspnetForm'><div>{}</div></form>",
+]
+for wrapper in WRAPPERS:
+    body = wrapper.format(f"<h1>A fine title</h1><p>{TWO}</p>", ONE)
+    PAGES[wrapper] = f"<nav>{MENU}</nav>{body}<footer>{ONE}</footer>", f"A fine title\n{TWO}"
+
 
 @pytest.fixture(scope="module")
 def weights(spark, sample_dir):
@@ -79,6 +113,22 @@ def test_no_markup_is_too_broken(parts):
     assert isinstance(TokenWeights().extract("".join(parts)), str)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.sampled_from(["p", "div", "li", "h1"]), st.integers(1, 30)), max_size=8))
+def test_an_unmarked_page_gives_the_best_of_all_its_regions(weights, blocks):
+    page = "".join(f"<{tag}>{prose(n, size)}</{tag}>" for n, (tag, size) in enumerate(blocks))
+    tokens = tokenize(page)
+    scores, _ = weights.scores(tokens)
+    sums = {(a, b): sum(scores[a:b]) for b in range(len(scores) + 1) for a in range(b + 1)}
+    best = [tokens[a:b] for (a, b), total in sums.items() if total > max(sums.values()) - 1e-9]
+    assert weights.extract(page) in ["\n".join(text for _, text in text_blocks(run)) for run in best]
+
+
+def test_no_class_rules_text_out(weights):
+    novel = prose(1, 20_000)
+    assert weights.extract(f"<div class='sidebar'><p>{novel}</p></div>") == novel
+
+
 def test_labels_decide_what_is_main_text(spark):
     page = f"<blockquote>{TWO}</blockquote>" + "<div>a line</div>" * 9 + f"<pre>{ONE}</pre>"
     for label in (ONE, TWO):
