@@ -1,14 +1,34 @@
-"""The notices and the opening clauses of common licenses."""
+"""The notices and the opening clauses of common licenses, and whole texts from a folder."""
 
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
+
 
 class Template(NamedTuple):
-    """A wording by which a license is known. ``license`` is its SPDX identifier, if it has one."""
+    """A wording by which a license is known. ``license`` is its SPDX identifier, if it has one.
+
+    The ``required`` phrases, of three words or more, tell it from its siblings and may not differ.
+    """
 
     license: str
     name: str
     text: str
+    required: tuple[str, ...] = ()
+
+
+def read_templates(spark: SparkSession, folder: str) -> list[Template]:
+    """Whole license texts from a folder in which each file is named for its license."""
+    files = spark.read.text(folder, wholetext=True).select("_metadata.file_path", "value")
+    return [
+        Template(PurePosixPath(path).name.removesuffix(".txt"), "text", text)
+        for path, text in sorted(files.collect())
+    ]
+
+
+def _exact(spdx: str, name: str, text: str) -> Template:
+    return Template(spdx, name, text, (text,))
 
 
 # The conditions of the Creative Commons licenses, by their abbreviations.
@@ -20,17 +40,22 @@ CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+APACHE_VERSIONS = ("1.1", "2.0")
+MOZILLA_VERSIONS = ("1.0", "1.1", "2.0")
 
 # The GNU licenses with their titles and versions.
 GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
 
-TEMPLATES = (
+_WORDINGS = (
     Template("Proprietary", "notice", "All rights reserved."),
     Template("MIT", "notice", "under the MIT License"),
     Template(
@@ -41,12 +66,13 @@ TEMPLATES = (
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
         "publish, distribute, sublicense, and/or sell copies of the Software",
     ),
-    Template("Apache-2.0", "notice", "under the Apache License, Version 2.0"),
+    *(_exact(f"Apache-{v}", "notice", f"Apache License, Version {v}") for v in APACHE_VERSIONS),
     Template(
         "Apache-2.0",
         "header",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License. You may obtain a copy of the License at",
+        ("Apache License, Version 2.0",),
     ),
     Template(
         "BSD",
@@ -61,11 +87,8 @@ TEMPLATES = (
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    Template(
-        "MPL-2.0",
-        "header",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
+    *(_exact(f"MPL-{v}", "header", f"Mozilla Public License, v. {v}") for v in MOZILLA_VERSIONS),
+    *(_exact(f"MPL-{v}", "title", f"Mozilla Public License Version {v}") for v in MOZILLA_VERSIONS),
     Template(
         "Unlicense",
         "grant",
@@ -73,7 +96,7 @@ TEMPLATES = (
     ),
     Template("CC0-1.0", "notice", "CC0 1.0 Universal"),
     *(
-        Template(spdx, "notice", f"{title}, version {version}")
+        _exact(spdx, "notice", f"{title}, version {version}")
         for spdx, (title, version) in GNU.items()
     ),
     *(
@@ -81,13 +104,23 @@ TEMPLATES = (
             spdx,
             "header",
             f"you can redistribute it and/or modify it under the terms of the {title} as published "
-            f"by the Free Software Foundation, either version {version} of the License",
+            f"by the Free Software Foundation, either version {version}",
+            (title, f"either version {version}"),
         )
         for spdx, (title, version) in GNU.items()
     ),
-    *(Template(f"CC-{short}-4.0", "notice", f"CC {short} 4.0") for short in CREATIVE_COMMONS),
     *(
-        Template(f"CC-{short}-4.0", "title", f"Creative Commons {full} 4.0 International")
+        _exact(f"CC-{short}-{version}", name, f"{wording} {version}")
         for short, full in CREATIVE_COMMONS.items()
+        for version in CREATIVE_COMMONS_VERSIONS
+        for name, wording in [("notice", f"CC {short}"), ("title", f"Creative Commons {full}")]
     ),
 )
+
+_WITHOUT_IDENTIFIER = {"Proprietary", "BSD"}
+_IDENTIFIERS = {"BSD-2-Clause", "BSD-3-Clause", *(wording.license for wording in _WORDINGS)}
+
+TEMPLATES = _WORDINGS + tuple(
+    _exact(spdx, "identifier", f"SPDX-License-Identifier: {spdx}")
+    for spdx in sorted(_IDENTIFIERS - _WITHOUT_IDENTIFIER)
+)

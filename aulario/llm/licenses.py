@@ -2,43 +2,56 @@
 
 Overlapping windows of a text's word shingles get MinHash band keys, and so does every window of
 every template. Equal keys retrieve a template for a region of the text, and the exact share of the
-template's shingles in that region decides. Only the retrieved regions are shuffled.
+template's shingles in that region decides. Templates fall into classes by their length, each with
+its own window and as many bands as it needs. Only the retrieved documents are shuffled.
 """
 
 import math
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulario.llm.license_templates import TEMPLATES, Template
+from aulario.llm.near_duplicates import join_ids
+from aulario.operators.joins import lookup
 from aulario.sources.scratch import materialize
 from aulario.sources.tables import literal_table
 
 # The shortest notice, "All rights reserved", has three words.
 SHINGLE_WORDS = 3
 
-WINDOW = 8
-STRIDE = WINDOW // 2
+# The shingles in a window, by the least number that a template must have for it.
+WINDOWS = {1: 1, 5: 2, 19: 8}
+WIDEST = max(WINDOWS.values())
 MAX_HASHES = 72
 
 # Templates are broadcast, with a key per band for each word. More than this take another scan.
 TEMPLATE_CHARS_PER_SCAN = 500_000
 
 
+class _Banding(NamedTuple):
+    """How texts are cut for one class of templates."""
+
+    window: int
+    stride: int
+    bands: int
+
+    def literal(self) -> Column:
+        """The same as a struct."""
+        return F.struct(*(F.lit(value).alias(name) for name, value in self._asdict().items()))
+
+
 def band_layout(similarity: float, miss_rate: float) -> tuple[int, int]:
     """The bands and rows with which windows this similar fail to collide at most this often.
 
     Rows are as many as ``MAX_HASHES`` allows, because they keep chance collisions down.
     """
-
-    def bands(rows: int) -> int:
-        collision = min(similarity**rows, 1 - miss_rate / 2)
-        return math.ceil(math.log(miss_rate) / math.log1p(-collision))
-
-    rows = max((r for r in range(1, WINDOW + 1) if r * bands(r) <= MAX_HASHES), default=1)
-    return bands(rows), rows
+    fitting = (r for r in range(1, WIDEST + 1) if r * _bands(similarity, r, miss_rate) <= MAX_HASHES)
+    rows = max(fitting, default=1)
+    return _bands(similarity, rows, miss_rate), rows
 
 
 def scan_licenses(
@@ -52,11 +65,12 @@ def scan_licenses(
 
     The columns are ``doc_id``, ``license``, ``template``, ``containment``, and the ``first_word``
     and ``last_word`` of the best match, from 0; among equals it is the shortest, then the first.
-    Case and punctuation are ignored. A match gives way to a closer one of another license that
-    overlaps it, so that one version of a license is not reported as its siblings too.
+    Case and punctuation are ignored. A template's required phrases must all be there. A match gives
+    way to a closer one of another license that overlaps it; equally close ones are both reported.
 
-    A null or empty text, or one with no match, gives no row. Repeated rows give one, other columns
-    are ignored, and a template of under three words never matches.
+    A null or empty text, or one with no match, gives no row, nor does an empty table. Repeated rows
+    give one, other columns are ignored, and a template of under three words never matches. A very
+    long text is held as one array of words, at about five times its size.
     """
     groups, room = [[]], TEMPLATE_CHARS_PER_SCAN
     for template in templates:
@@ -68,32 +82,63 @@ def scan_licenses(
     return _without_rivals(_best_matches(reduce(DataFrame.union, scans)))
 
 
+def _bands(similarity: float, rows: int, miss_rate: float) -> int:
+    collision = min(similarity**rows, 1 - miss_rate / 2)
+    return math.ceil(math.log(miss_rate) / math.log1p(-collision))
+
+
+def _window_similarity(span: int, window: int, min_containment: float) -> float:
+    """How similar some window of a match is at least to one of its template of ``span`` shingles.
+
+    The match covers several windows that do not overlap, and one has at most the mean of changes.
+    """
+    apart = (span - _stride(window) + 1) // window
+    changed = min((span - math.ceil(min_containment * span - 1e-9)) // apart, window - 1)
+    return (window - changed) / (window + changed)
+
+
+def _stride(window: int) -> int:
+    return max(window // 2, 1)
+
+
 def _verified_regions(
     docs: DataFrame, templates: Sequence[Template], min_containment: float, miss_rate: float
 ) -> DataFrame:
-    known = _template_table(docs.sparkSession, templates)
-    shortest = min(known.agg(F.min(F.size("wanted"))).first()[0] or WINDOW, WINDOW)
-
-    # A match has a window that holds this many of the shingles in some window of its template.
-    shared = math.ceil(min_containment * shortest)
-    layout = band_layout(shared / (WINDOW + shortest - shared), miss_rate)
-    index = _band_keys(known, 1, *layout).select("key", "number", "span").distinct()
-
+    known, least = _template_table(docs.sparkSession, templates), {1: 1.0}
+    for span, window in known.select("span", "window").collect():
+        least[window] = min(least.get(window, 1), _window_similarity(span, window, min_containment))
+    _, rows = band_layout(min(least.values()), miss_rate)
+    classes = [_Banding(size, _stride(size), _bands(least[size], rows, miss_rate)) for size in least]
+    banding = F.inline(F.array(*(own.literal() for own in classes)))
+
+    wordings = known.withColumnRenamed("window", "own").select("*", banding).where("own = window")
+    index = _band_keys(wordings.withColumn("stride", F.lit(1)), rows)
+    texts = docs.select("doc_id", "text")
     # Regions lie on a grid, so that all the collisions of one occurrence give just a few.
-    cell = F.col("span") + WINDOW
-    origin = F.greatest(F.col("start") - F.col("start") % cell - cell, F.lit(0))
-    regions = (
-        _band_keys(_with_shingles(docs.select("doc_id", "text")), STRIDE, *layout)
-        .join(F.broadcast(index), "key")
-        .withColumns({"origin": origin, "region": F.slice("shingles", origin + 1, 3 * cell)})
-        .select("doc_id", "number", "origin", "region")
+    cell = F.col("span") + WIDEST
+    origin = F.greatest(F.col("start") - F.col("start") % cell - cell, F.lit(0)).alias("origin")
+    retrieved = materialize(
+        _band_keys(_with_shingles(texts).select("*", banding), rows)
+        .join(F.broadcast(index.select("key", "number", "span").distinct()), "key")
+        .select("doc_id", F.struct("number", "span", origin).alias("place"))
         .distinct()
+        .groupBy("doc_id")
+        .agg(F.collect_list("place").alias("places"))
     )
+
+    unnamed = texts.where("doc_id IS NULL")
+    suspects = join_ids(texts, retrieved.select("doc_id"), "left_semi").union(unnamed).distinct()
+    placed = lookup(suspects, retrieved, ["doc_id"], "inner", nulls_match=True)
     containment = F.size(F.array_intersect("wanted", "region")) / F.size("wanted")
     return (
-        regions.join(F.broadcast(known.drop("shingles")), "number")
+        _with_shingles(placed)
+        .select("doc_id", "shingles", F.inline("places"))
+        .select("doc_id", "number", "origin", F.slice("shingles", F.col("origin") + 1, 3 * cell))
+        .toDF("doc_id", "number", "origin", "region")
+        .join(F.broadcast(known.drop("shingles")), "number")
         .withColumn("containment", containment)
         .where(F.col("containment") >= min_containment)
+        .where(F.size(F.array_except("required", "region")) == 0)
     )
 
 
@@ -115,20 +160,35 @@ def _with_shingles(rows: DataFrame) -> DataFrame:
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    rows = [(number, *template) for number, template in enumerate(templates)]
-    table = literal_table(spark, rows, "number int, license string, template string, text string")
-    described = {"span": F.size("shingles"), "wanted": F.array_distinct("shingles")}
-    return materialize(_with_shingles(table).withColumns(described).where("span > 0"))
+    rows = [
+        (number, template.license, template.name, place > 0, text)
+        for number, template in enumerate(templates)
+        for place, text in enumerate([template.text, *template.required])
+    ]
+    columns = "number int, license string, template string, is_phrase boolean, text string"
+    span, is_phrase = F.size("shingles"), F.col("is_phrase")
+    window = F.greatest(*(F.when(span >= least, size) for least, size in WINDOWS.items()))
+    return materialize(
+        _with_shingles(literal_table(spark, rows, columns).coalesce(1))
+        .groupBy("number", "license", "template")
+        .agg(
+            F.flatten(F.collect_list(F.when(is_phrase, F.col("shingles")))).alias("required"),
+            F.flatten(F.collect_list(F.when(~is_phrase, F.col("shingles")))).alias("shingles"),
+        )
+        .withColumns({"span": span, "window": window, "wanted": F.array_distinct("shingles")})
+        .where("span > 0")
+    )
 
 
-def _band_keys(texts: DataFrame, stride: int, bands: int, rows: int) -> DataFrame:
+def _band_keys(texts: DataFrame, rows: int) -> DataFrame:
     """One row per window ``start`` and band, with the ``key`` of that band's least hashes."""
-    last = F.size("shingles") - 1
-    starts = F.sequence(F.lit(0), F.greatest(last - WINDOW + stride, F.lit(0)), F.lit(stride))
+    last, size, stride = F.size("shingles") - 1, F.col("window"), F.col("stride")
+    starts = F.sequence(F.lit(0), F.greatest(last - size + stride, F.lit(0)), stride)
     # As columns, the shingles of a window are hashed in generated code and not in a lambda.
+    end = F.least(F.col("start") + size - 1, last)
     window = {
-        f"shingle_{step}": F.col("shingles")[F.least(F.col("start") + step, last)]
-        for step in range(WINDOW)
+        f"shingle_{step}": F.col("shingles")[F.least(F.col("start") + step, end)]
+        for step in range(WIDEST)
     }
     minima = [
         F.least(*(F.xxhash64(F.col(name).bitwiseXOR(F.col("band") + row)) for name in window))
@@ -136,24 +196,29 @@ def _band_keys(texts: DataFrame, stride: int, bands: int, rows: int) -> DataFram
     ]
     return (
         texts.where(last >= 0)
+        .withColumn("seeds", F.sequence(F.lit(0), (F.col("bands") - 1) * rows, F.lit(rows)))
         .withColumn("start", F.explode(starts))
         .withColumns(window)
-        .withColumn("band", F.explode(F.lit(list(range(0, bands * rows, rows)))))
-        .withColumn("key", F.xxhash64(*minima))
+        .withColumn("band", F.explode("seeds"))
+        .withColumn("key", F.xxhash64(size, *minima))
     )
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:
-    places = F.array_compact(
-        F.transform("region", lambda shingle, at: F.when(F.array_contains("wanted", shingle), at))
-    )
-    first = F.col("origin") + F.array_min("places")
-    last = F.col("origin") + F.array_max("places") + SHINGLE_WORDS - 1
-    match = F.struct("containment", first.alias("first_word"), last.alias("last_word"))
+    def before_first_hit(region: Column) -> Column:
+        return F.array_position(region, F.array_intersect(region, "wanted")[0]).cast("int") - 1
+
+    end = F.col("origin") + F.size("region") + SHINGLE_WORDS - 2
+    words = {
+        "first_word": F.col("origin") + before_first_hit(F.col("region")),
+        "last_word": end - before_first_hit(F.reverse("region")),
+    }
+    first, last = map(F.col, words)
+    order = F.struct(-F.col("containment"), last - first, first)
     return (
-        matches.withColumn("places", places)
+        matches.withColumns(words)
         .groupBy("doc_id", "license", "template")
-        .agg(F.min_by(match, F.struct(-F.col("containment"), last - first, first)).alias("best"))
+        .agg(F.min_by(F.struct("containment", first, last), order).alias("best"))
         .select("doc_id", "license", "template", "best.*")
     )
 

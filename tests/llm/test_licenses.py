@@ -3,7 +3,7 @@
 import pytest
 
 from aulario.llm import queries
-from aulario.llm.license_templates import TEMPLATES, Template
+from aulario.llm.license_templates import TEMPLATES, Template, read_templates
 from aulario.llm.licenses import MAX_HASHES, band_layout, scan_licenses
 from tests.llm.made_up import documents, prose, with_changes
 from tests.plan_checks import plan_of
@@ -30,6 +30,51 @@ def test_every_template_is_found_at_every_offset_and_as_no_other_license(spark):
     }
 
 
+def test_versions_and_siblings_are_told_apart(spark):
+    header = (
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU {}General Public License as published by the Free Software Foundation; either "
+        "version {}, or (at your option) any later version."
+    )
+    mozilla = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1."
+    expected = {
+        header.format("", "1"): {"GPL-1.0"},
+        header.format("", "9"): set(),
+        header.format("Library ", "2 of the License"): {"LGPL-2.0"},
+        header.format("", "3").replace("modify", "change"): {"GPL-3.0"},
+        mozilla: {"MPL-1.1"},
+        "Apache License\nVersion 2.0, January 2004\nTERMS AND CONDITIONS": {"Apache-2.0"},
+        "// SPDX-License-Identifier: MIT": {"MIT"},
+        "Photo: CC BY-SA 3.0, text: CC BY 4.0": {"CC-BY-SA-3.0", "CC-BY-4.0"},
+    }
+    rows = scan_licenses(documents(spark, list(expected))).collect()
+    for number, licenses in enumerate(expected.values()):
+        assert {row.license for row in rows if row.doc_id == number} == licenses
+
+
+def test_whole_texts_are_found_as_by_trying_every_window(spark, tmp_path):
+    def shingles(text):
+        return list(zip(*(text.split()[step:] for step in range(3))))
+
+    texts = {}
+    for size in (3, 7, 12, 17, 20, 21, 27, 28, 40, 90, 1500):
+        wording = " ".join(f"term{size}x{n}" for n in range(size))
+        (tmp_path / f"Own-{size}.txt").write_text(wording)
+        for seed in range(12):
+            altered = with_changes(wording, seed, round(size * seed / 110))
+            texts[len(texts) or None] = f"{prose(seed, seed * 3)} {altered} {prose(size, 9)}"
+    templates, expected = read_templates(spark, str(tmp_path)), set()
+    for doc_id, text in texts.items():
+        for template in templates:
+            wanted, found = set(shingles(template.text)), shingles(text)
+            hits = [shingle in wanted for shingle in found]
+            best = max(sum(hits[at : at + len(wanted)]) for at in range(len(hits))) / len(wanted)
+            expected |= {(doc_id, template.license, best)} if best >= 0.8 else set()
+    rows = scan_licenses(documents(spark, texts), templates).collect()
+    assert {(row.doc_id, row.license, row.containment) for row in rows} == expected
+    assert 90 < len(expected) < len(texts)
+
+
 def test_containment_is_exact_and_local(spark, monkeypatch):
     monkeypatch.setattr("aulario.llm.licenses.TEMPLATE_CHARS_PER_SCAN", 100)
     words = [f"clause{n}" for n in range(102)]
