@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 2**20
 
+# Spark ends a batch after the row that reaches this size, so most batches are a single slice.
+BATCH_BYTES = SLICE_BYTES * 15 // 16
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[..., Sequence]
 
 
@@ -32,6 +36,9 @@ def annotate(
 
     Other columns stay in the JVM. One that has the name of an added column is replaced.
 
+    Unless the session has its own limit on the bytes of an Arrow batch, it is given one. Spark's
+    default batches take hundreds of megabytes outside the heap, which an executor never returns.
+
     Args:
         rows: The table to add to.
         make_kernel: Called once per task. What it returns is given one Arrow array per input and
@@ -40,6 +47,8 @@ def annotate(
         inputs: The kernel's arguments, of which the first is the text. By default, ``text``.
         slice_bytes: The most text that a kernel gets at once, unless a single text is longer.
     """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(added)
     fields = list(to_arrow_type(schema))
 
