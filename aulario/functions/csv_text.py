@@ -46,15 +46,6 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))
 
 
-def is_record(text: Column, min_width: int = 1) -> Column:
-    """Whether a text is one record of at least some width, with no quote out of place.
-
-    It may end in a carriage return.
-    """
-    field = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n]*+)'
-    return text.rlike(rf"\A{field}(?:,{field}){{{min_width - 1},}}+\r?\z")
-
-
 def ends_in_quotes(text: Column) -> Column:
     """Whether a text leaves a quoted field open. A quote opens one only at the start of a field."""
     closed_field = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+[,\r\n]'

@@ -7,9 +7,10 @@ An input folder is laid out as
 or holds the registry and adoption files side by side under the names the ministry gives them.
 
 A delivery is a plain or gzipped file, or a folder ``source_file=<name>`` of such files with the
-same header. All are read by the grammar of ``aulario.functions.csv_text``, so their rows depend on
-their text alone. A large plain file is read by many tasks. A gzipped one is unpacked by a single
-task, so a very large compressed delivery should come in parts.
+same header. Spark's CSV scan reads what a first pass has shown it to read exactly, and the patterns
+of ``aulario.functions.csv_text`` split the rest, so the rows depend on the text alone. A large plain
+file is read by many tasks. A gzipped one is unpacked by a single task, so a very large compressed
+delivery should come in parts.
 """
 
 import re
@@ -19,18 +20,21 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import reduce
+from itertools import chain, islice
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.functions.csv_text import ends_in_quotes, first_record, split_fields, split_records
 from aulario.operators.joins import lookup
-from aulario.schemas import NO_PARENT, PRIVATE, PUBLIC
+from aulario.operators.spreading import side_by_side
+from aulario.schemas import NO_PARENT, OPTIONAL_REGISTRY_HEADERS, PRIVATE, PUBLIC
+from aulario.sources.csv_scan import has_plain_records, scan_records
 from aulario.sources.filesystem import Entry, FileSystem, exact_pattern
-from aulario.sources.large_csv import headers_and_records
+from aulario.sources.large_csv import survey_lines
 from aulario.sources.layouts import (
     FIELDS,
     NOT_IN_FILE,
@@ -54,6 +58,10 @@ ENCODINGS = ("UTF-8", "ISO-8859-1")
 # Gzipped text is taken to be this many times as large once it is unpacked.
 GZIP_RATIO = 16
 
+# Up to this many files, a listing tells faster than a Spark job whether one of them is large.
+FEW_FILES = 1000
+
+_HEADER_COLUMNS = ["place", "source_file", "header", "positions", "fault", "scannable"]
 _PARTS_FOLDER = "source_file="
 _YEAR_FOLDER = "school_year="
 _CSV_NAME = re.compile(r"\.csv(\.\w+)?\Z", re.IGNORECASE)
@@ -87,7 +95,7 @@ class CsvOptions:
         encoding: One of ``ENCODINGS``. Bytes that it does not allow stop the load.
         multiline: Whether quoted fields may hold line breaks, which are then kept as they are.
         large_file_bytes: Below this size, and that of a Spark partition, a task holds a file whole.
-            Larger ones are cut up by way of the shared folder. The rows are the same either way.
+            Larger ones are read twice, line by line. The rows are the same either way.
     """
 
     encoding: str = "UTF-8"
@@ -127,6 +135,20 @@ class Delivery:
         return self.dataset, self.source_file, self.kind, self.school_year
 
 
+@dataclass(frozen=True)
+class _Files:
+    """The small files, or the large ones, of deliveries of one kind and form in one folder.
+
+    ``records`` are split by pattern only where the CSV scan does not do, ``set_aside`` always.
+    """
+
+    deliveries: Sequence[Delivery]
+    of_this_size: Column
+    headers: DataFrame
+    records: DataFrame
+    set_aside: DataFrame | None = None
+
+
 def find_deliveries(spark: SparkSession, input_dir: str) -> list[Delivery]:
     """All deliveries in an input folder."""
     input_dir = str(input_dir).rstrip("/")
@@ -184,18 +206,18 @@ def read_deliveries(
     for file in deliveries:
         alike[file.dataset, file.folder, file.kind, file.entry.is_folder].append(file)
 
-    headers, rows = [], defaultdict(list)
     with malformed_files_reported():
-        for (dataset, *_), group in alike.items():
-            for described, records in _read_alike(spark, group, options):
-                headers.append(described.select("place", "source_file", "header", "fault"))
-                rows[dataset].append(_tagged(records, group[0]))
-        if headers:
-            _check_headers(union_sources(headers))
-    return {
-        dataset: _bind(union_sources(parts), FIELDS[dataset], options)
-        for dataset, parts in rows.items()
-    }
+        by_size = side_by_side(spark, lambda own: [*_by_size(spark, own, options)], alike.values())
+        groups = list(chain.from_iterable(by_size))
+        layouts = _checked_layouts(groups) if groups else {}
+
+    def read(number: int) -> list[DataFrame]:
+        return list(_rows_of(spark, groups[number], number, layouts, options))
+
+    rows = defaultdict(list)
+    for files, parts in zip(groups, side_by_side(spark, read, range(len(groups)))):
+        rows[files.deliveries[0].dataset] += parts
+    return {dataset: union_sources(parts) for dataset, parts in rows.items()}
 
 
 @contextmanager
@@ -215,40 +237,86 @@ def union_sources(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _read_alike(
+def _by_size(
     spark: SparkSession, deliveries: Sequence[Delivery], options: CsvOptions
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The headers and the records of the small files of a folder, then those of the large ones."""
+) -> Iterator[_Files]:
+    """The small files of some deliveries, and then the large ones if there are any."""
     like = deliveries[0]
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    large_from = min(options.large_file_bytes, partition_bytes)
     unpacking = F.when(F.col("_metadata.file_name").endswith(".gz"), GZIP_RATIO).otherwise(1)
-    size = F.col("_metadata.file_size") * unpacking
-    is_large = size >= min(options.large_file_bytes, partition_bytes)
+    is_large = F.col("_metadata.file_size") * unpacking >= large_from
 
     def scan(wanted: Column, **splitting: bool | str) -> DataFrame:
-        in_parts = like.entry.is_folder
-        reader = spark.read.schema("value string" + ", source_file string" * in_parts)
+        reader = spark.read.schema("value string" + ", source_file string" * like.entry.is_folder)
         patterns = [exact_pattern(delivery.path) for delivery in deliveries]
         text = reader.option("basePath", like.folder).text(patterns, **splitting).where(wanted)
         named = text.select(
             "value",
-            "source_file" if in_parts else _source_file("_metadata.file_name").alias("source_file"),
+            _source_file(like),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
         )
         return _decoded(named, options.encoding)
 
-    bodies = scan(~is_large, wholetext=True)
-    small = _with_layout(bodies.withColumn("header", first_record(F.col("text"))), like)
-    numbered = F.posexplode(split_records(F.col("text"))).alias("number", "record")
-    yield small, small.select("*", numbered).where("number > 0")
+    bodies, text = scan(~is_large, wholetext=True), F.col("text")
+    small = _with_layout(bodies.withColumn("header", first_record(text)), like)
+    judged = small.withColumn("scannable", has_plain_records(text, F.col("width")))
+    numbered = F.posexplode(split_records(text)).alias("number", "record")
+    yield _Files(deliveries, ~is_large, judged, small.select("*", numbered).where("number > 0"))
 
+    if _all_smaller(spark, deliveries, large_from):
+        return
     lines = scan(is_large, lineSep="\n")
     if not lines.isEmpty():
-        headers, records = headers_and_records(lines, len(FIELDS[like.dataset]) - 1)
+        headers, *records = survey_lines(lines, _widths(like.dataset))
         large = _with_layout(headers, like)
-        joined = lookup(records, large, ["file"], "inner", salted=True)
-        yield large, joined.withColumnRenamed("text", "record")
+        joined = (lookup(part, large, ["file"], "inner", salted=True) for part in records)
+        named = (part.withColumnRenamed("text", "record") for part in joined)
+        yield _Files(deliveries, is_large, large, *named)
+
+
+def _rows_of(
+    spark: SparkSession, files: _Files, number: int, layouts: dict[tuple, Row], options: CsvOptions
+) -> Iterator[DataFrame]:
+    """One CSV scan for each header among the deliveries that allow it, and then all other rows."""
+    like, by_header, others = files.deliveries[0], defaultdict(list), []
+    for delivery in files.deliveries:
+        layout = layouts.get((delivery.folder, delivery.source_file))
+        if layout and options.multiline and number not in layout.unscannable:
+            by_header[tuple(layout.header), tuple(layout.positions)].append(delivery.path)
+        elif layout:
+            others.append(delivery.source_file)
+
+    for (header, positions), paths in by_header.items():
+        reader = spark.read.options(basePath=like.folder, encoding=options.encoding)
+        reader.option("multiLine", files.set_aside is None)
+        partitions = ["source_file"] * like.entry.is_folder
+        rows, values = scan_records(reader, map(exact_pattern, paths), header, partitions)
+        fields = (
+            (F.lit(NO_PARENT) if position == NOT_IN_FILE else values[position]).alias(name)
+            for name, position in zip(FIELDS[like.dataset], positions, strict=True)
+        )
+        yield rows.where(files.of_this_size).select(_source_file(like), *_tags(like), *fields)
+    if others or not by_header:
+        yield _split(files.records.where(F.col("source_file").isin(others)), like, options)
+    if files.set_aside is not None:
+        yield _split(files.set_aside, like, options)
+
+
+def _widths(dataset: str) -> range:
+    width = len(FIELDS[dataset])
+    if dataset == "registry":
+        return range(width - 1, width + len(OPTIONAL_REGISTRY_HEADERS) + 1)
+    return range(width, width + 1)
+
+
+def _all_smaller(spark: SparkSession, deliveries: Sequence[Delivery], limit: int) -> bool:
+    """Whether the files are few and each of their texts is taken to be below some size."""
+    files = FileSystem(spark, deliveries[0].folder)
+    listing = (file for delivery in deliveries for file in files.sizes(delivery.path))
+    sizes = [size * GZIP_RATIO ** name.endswith(".gz") for name, size in islice(listing, FEW_FILES)]
+    return len(sizes) < FEW_FILES and max(sizes, default=0) < limit
 
 
 def _decoded(text: DataFrame, encoding: str) -> DataFrame:
@@ -271,29 +339,35 @@ def _with_layout(files: DataFrame, like: Delivery) -> DataFrame:
     )
 
 
-def _check_headers(headers: DataFrame) -> None:
+def _checked_layouts(groups: Sequence[_Files]) -> dict[tuple[str, str], Row]:
+    """Each delivery's ``header`` and ``positions``, and the groups where it is ``unscannable``."""
+    headers = union_sources(
+        files.headers.select(*_HEADER_COLUMNS, F.lit(number).alias("group"))
+        for number, files in enumerate(groups)
+    )
     differing = F.when(F.min("header") != F.max("header"), "a difference between its parts")
-    worst = (
-        headers.groupBy("place", "source_file")
-        .agg(F.coalesce(F.min("fault"), differing).alias("fault"), F.min("header").alias("header"))
-        .where("fault IS NOT NULL")
-        .orderBy("place", "source_file")
-        .first()
+    found = headers.groupBy("place", "source_file").agg(
+        F.coalesce(F.min("fault"), differing).alias("fault"),
+        F.min("header").alias("header"),
+        F.min("positions").alias("positions"),
+        F.collect_set(F.when(~F.col("scannable"), F.col("group"))).alias("unscannable"),
     )
-    if worst:
-        place, name, fault, header = worst
-        raise MalformedFileError(f"{name} in {place}: {fault} in the header {','.join(header)}")
+    layouts = {(row.place, row.source_file): row for row in found.collect()}
+    for (place, name), layout in sorted(layouts.items()):
+        if layout.fault:
+            header = ",".join(layout.header)
+            raise MalformedFileError(f"{name} in {place}: {layout.fault} in the header {header}")
+    return layouts
 
 
-def _tagged(records: DataFrame, like: Delivery) -> DataFrame:
-    """Records with their layout and with what is known from the place of their files."""
+def _tags(like: Delivery) -> list[Column]:
+    """What is known of a row from the place of its file."""
     tags = {"kind": like.kind, "school_year": like.school_year}
-    known = (F.lit(value).alias(name) for name, value in tags.items() if value is not None)
-    return records.select("source_file", *known, "positions", "width", "record")
+    return [F.lit(value).alias(name) for name, value in tags.items() if value is not None]
 
 
-def _bind(records: DataFrame, fields: Sequence[str], options: CsvOptions) -> DataFrame:
-    """Split records into named fields, and fail on one that is too long or torn."""
+def _split(records: DataFrame, like: Delivery, options: CsvOptions) -> DataFrame:
+    """Split records into named fields by pattern, and fail on one that is too long or torn."""
     record = F.col("record")
     fault = F.when(ends_in_quotes(record), "a quote that never closes").when(
         F.size("values") > F.col("width"), "more fields than the header"
@@ -301,15 +375,16 @@ def _bind(records: DataFrame, fields: Sequence[str], options: CsvOptions) -> Dat
     if not options.multiline:
         fault = fault.when(record.contains("\n"), "a line break inside quotes")
 
-    def value(index: int) -> Column:
-        position = F.get("positions", index)
+    def value_at(position: Column) -> Column:
         return F.when(position == NOT_IN_FILE, NO_PARENT).otherwise(F.get("values", position))
 
+    # With more than a lookup for each field, the generated method is too long for the JIT compiler.
+    fields = (F.get("values", index).alias(name) for index, name in enumerate(FIELDS[like.dataset]))
     return (
         records.withColumn("values", _once(split_fields(record)))
         .where(_unless_malformed(F.concat(fault, F.lit(" at "), F.left(record, F.lit(40)))))
-        .withColumns({name: value(index) for index, name in enumerate(fields)})
-        .drop("positions", "width", "record", "values")
+        .withColumn("values", _once(F.transform("positions", value_at)))
+        .select("source_file", *_tags(like), *fields)
     )
 
 
@@ -324,7 +399,9 @@ def _unless_malformed(fault: Column) -> Column:
     return F.assert_true(fault.isNull(), complaint).isNull()
 
 
-def _source_file(file_name: str) -> Column:
-    """``Delivery.source_file`` from the name of a file as Spark gives it, escaped as in a URL."""
-    escaped = F.replace(file_name, F.lit("+"), F.lit("%2B"))
-    return F.regexp_replace(F.url_decode(escaped), r"\.gz\z", "")
+def _source_file(like: Delivery) -> Column:
+    """``Delivery.source_file`` for the rows of a scan, which escapes file names as in a URL."""
+    if like.entry.is_folder:
+        return F.col("source_file")
+    escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.regexp_replace(F.url_decode(escaped), r"\.gz\z", "").alias("source_file")

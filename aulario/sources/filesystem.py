@@ -5,6 +5,7 @@ They go through Hadoop's file system classes, so they reach every store that Spa
 
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from pathlib import PurePosixPath
 from typing import NamedTuple
@@ -57,6 +58,11 @@ class FileSystem:
         found = (Entry(status.getPath().getName(), status.isDirectory()) for status in listing)
         return sorted(entry for entry in found if not entry.name.startswith((".", "_")))
 
+    def sizes(self, path: str) -> Iterator[tuple[str, int]]:
+        """The name and the bytes of a file, or of everything in a folder."""
+        for status in self._store.listStatus(self._path(path)):
+            yield status.getPath().getName(), status.getLen()
+
     def partitions_under(self, folder: str, depth: int) -> list[str]:
         """The ``name=value`` folders at some depth in a folder, as paths from its own name on."""
         found = self._store.globStatus(self._path(exact_pattern(folder) + "/*=*" * depth)) or []

@@ -1,18 +1,21 @@
 """Cutting large CSV files into records with many tasks, although their fields hold line breaks.
 
 A task that starts in the middle of a file cannot know whether it is inside quotes. But nearly all
-lines look like a whole data record, and come straight from Spark's splittable scan. A first pass
-sets only the few others aside, and joins them up wherever a quote stays open.
+lines look like a whole data record, and come straight from Spark's splittable CSV scan. A first
+pass sets only the few others aside, and joins them up wherever a quote stays open.
 
 That is exact unless the header looks like data, or a quoted field holds a line that does, which
 shows as a hole in a joined record. Then all lines of that one file are set aside.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aulario.functions.csv_text import ends_in_quotes, is_record, split_records
+from aulario.functions.csv_text import ends_in_quotes, split_records
 from aulario.operators.joins import lacking_match, lookup, mark_matches
+from aulario.sources.csv_scan import has_plain_records, is_accepted
 from aulario.sources.scratch import Snapshot, materialize
 
 _BLOCK = ("file", "block")
@@ -24,31 +27,49 @@ _ENDINGS = ("from_outside", "from_inside")
 _NUMERIC_FIELD = r'(?:\A|,)"?\d++"?[,\r]'
 
 
-def headers_and_records(lines: DataFrame, usual_width: int) -> tuple[DataFrame, DataFrame]:
-    """The ``header`` of each ``file``, and the ``text`` of each of its other records.
+class Survey(NamedTuple):
+    """What the first pass over some files finds.
+
+    Attributes:
+        files: Each ``file`` with its ``source_file`` and ``header``. It is ``scannable`` if Spark's
+            CSV scan gives exactly its records at sight.
+        at_sight: The ``file`` and ``text`` of the lines that are whole records, to be read anew.
+        set_aside: The same for all other records, which have been stored.
+    """
+
+    files: DataFrame
+    at_sight: DataFrame
+    set_aside: DataFrame
+
+
+def survey_lines(lines: DataFrame, widths: range) -> Survey:
+    """Find the header of each file, and the records that are not simply one line.
 
     Args:
         lines: A scan that is split at line feeds: the ``file`` with its ``source_file``, the offset
             of the ``block`` that a task reads, and the ``text``.
-        usual_width: A line with fewer fields is not taken for a record at sight.
+        widths: A line with another number of fields is not taken for a record at sight.
     """
     text = F.col("text")
-    judged = lines.withColumn("whole", text.rlike(_NUMERIC_FIELD) & is_record(text, usual_width))
+    judged = lines.withColumn("whole", text.rlike(_NUMERIC_FIELD) & has_plain_records(text, widths))
     numbered = judged.withColumn("id", F.monotonically_increasing_id())
-    loose, files = _set_aside(numbered)
+    loose, files = _set_aside(numbered, widths)
     if not (misread := files.where("misread")).isEmpty():
         marked = mark_matches(numbered, misread, ["file"], "misread", salted=True)
-        loose, files = _set_aside(marked.withColumn("whole", F.col("whole") & ~F.col("misread")))
+        doubted = marked.withColumn("whole", F.col("whole") & ~F.col("misread"))
+        loose, files = _set_aside(doubted, widths)
         judged = lacking_match(judged, misread, ["file"], salted=True)
 
     placed = lookup(loose, files.select("file", "header_place"), ["file"], "inner", salted=True)
-    records = placed.where("place != header_place").select("file", "text")
-    at_sight = judged.where("whole").select("file", F.rtrim(text, F.lit("\r")).alias("text"))
-    return files.select("file", "source_file", "header"), at_sight.union(records)
+    return Survey(
+        files.select("file", "source_file", "header", "scannable"),
+        judged.where("whole").select("file", F.rtrim(text, F.lit("\r")).alias("text")),
+        placed.where("place != header_place").select("file", "text"),
+    )
 
 
-def _set_aside(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records in the lines that are not ``whole``, and each file's ``header``."""
+def _set_aside(lines: DataFrame, widths: range) -> tuple[DataFrame, DataFrame]:
+    """The records in the lines that are not ``whole``, and what they tell of each file."""
     # Of the whole lines of a block, only their number and the id of the first are kept.
     own = [F.when(~F.col("whole"), F.col(name)).alias(name) for name in ("id", "text")]
     digest = Snapshot(
@@ -66,15 +87,24 @@ def _set_aside(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("record").alias("text"),
         "has_holes",
     )
-    first_whole = F.struct("block", F.col("first_id").alias("id"), F.lit(0).alias("part"))
-    unseen = digest.rows.where("whole").select("source_file", "file", first_whole.alias("place"))
+    place = F.struct("block", F.col("first_id").alias("id"), F.lit(0).alias("part"))
+    unseen = digest.rows.select(
+        "source_file",
+        "file",
+        F.when(F.col("whole"), place).alias("place"),
+        F.when(is_accepted(F.col("text"), widths[0]), place).alias("scanned_too"),
+    )
+    header, start = F.min_by("text", "place"), F.min("place")
+    # The scan passes over the first line of the first block, and must drop all other loose ones.
+    reads_no_loose_line = F.coalesce(F.max("scanned_too"), start) <= start
     files = materialize(
         records.unionByName(unseen, allowMissingColumns=True)
         .groupBy("source_file", "file")
         .agg(
-            F.min("place").alias("header_place"),
-            F.min_by("text", "place").alias("header"),
-            (F.min_by("text", "place").isNull() | F.some("has_holes")).alias("misread"),
+            start.alias("header_place"),
+            header.alias("header"),
+            (header.isNull() & start.isNotNull() | F.some("has_holes")).alias("misread"),
+            (reads_no_loose_line & (start["block"] == 0) & (len(widths) == 1)).alias("scannable"),
         )
     )
     digest.discard()

@@ -17,9 +17,9 @@ from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aulario.operators.spreading import side_by_side
 from aulario.sources.catalog import database_of, declare_table, use_database
 from aulario.sources.filesystem import FileSystem, exact_pattern
 from aulario.sources.leftovers import free_unused
@@ -68,8 +68,7 @@ class Tables:
         schema, folder = self.schema(table), self.folder(table)
         wanted = self.partitions(table) if partitions is None else partitions
         if not wanted:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            nothing = self._spark.range(0).select(nulls).limit(0)
+            nothing = self._spark.range(0).select().to(schema).limit(0)
             return nothing.withColumns(self.partitioning(table).columns())
         reader = self._spark.read.schema(schema).options(basePath=folder, pathGlobFilter="*.parquet")
         return reader.parquet(*(exact_pattern(f"{folder}/{path}") for path in wanted))
@@ -250,7 +249,8 @@ class Warehouse:
 
     def _declare_tables(self) -> None:
         tables = self.current()
-        for table in self.tables:
+
+        def declare(table: str) -> None:
             declare_table(
                 self.spark,
                 f"{self.database}.{table}",
@@ -261,6 +261,8 @@ class Warehouse:
                 _default_batch(tables),
             )
 
+        side_by_side(self.spark, declare, self.tables)
+
     def _version_file(self, version: int) -> str:
         return f"{self._versions}/{version:010d}.json"
 

@@ -2,7 +2,9 @@
 
 import csv
 import io
+import itertools
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +20,7 @@ from aulario.sources.deliveries import (
 )
 from tests.comparing import assert_same_rows
 from tests.made_up import csv_text, write_files
+from tests.plan_checks import plan_of
 
 HEADER = [f"COLUMN {number}" for number in range(16)]
 RECORD = "S,1" + ",v" * 14
@@ -88,10 +91,25 @@ def test_only_the_odd_lines_of_a_large_file_are_stored_on_the_way(spark, tmp_pat
         stored.append(pq.read_table(path.removeprefix("file:")).num_rows)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", counted)
-    records = f"{RECORD}\n" * 5000 + f'{RECORD[:-1]}"two\nlines"\n'
+    records = f"{RECORD}\n" * 5000 + f'S,"two\nlines"{RECORD[3:]}\nshort\n'
     write_files(tmp_path, {"ALTA.csv": csv_text([HEADER]) + records * 2})
-    assert read(spark, tmp_path, CsvOptions(large_file_bytes=1)).count() == 10_002
+    rows = read(spark, tmp_path, CsvOptions(large_file_bytes=1))
+    assert rows.count() == 10_004 and rows.where("school_code = 'S'").count() == 10_002
     assert 0 < sum(stored) < 20
+    assert "FileScan csv" in plan_of(rows) and "FileScan text" not in plan_of(rows)
+
+
+@pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
+def test_plain_records_come_from_spark_s_csv_scan_unchanged(spark, tmp_path, any_size, encoding):
+    values = ["".join(marks) for n in range(4) for marks in itertools.product('à", \\\t#', repeat=n)]
+    rows = [[value, "1", *[value] * 14] for value in values]
+    rows += [["S", *"1" * 7, f"{value}\n{value}", *"v" * 7] for value in values]
+    dialects = itertools.product(["\n", "\r\n"], [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    texts = [csv_text(rows, lineterminator=ending, quoting=quoting) for ending, quoting in dialects]
+    (tmp_path / "ALTA.csv").write_bytes("".join([csv_text([HEADER]), *texts]).encode(encoding))
+    scanned = read(spark, tmp_path, replace(any_size, encoding=encoding)).drop("source_file")
+    assert "FileScan csv" in plan_of(scanned) and "FileScan text" not in plan_of(scanned)
+    assert_same_rows(scanned.collect(), rows * 4)
 
 
 @pytest.mark.parametrize(
