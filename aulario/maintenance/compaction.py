@@ -19,8 +19,8 @@ def compact_table(
     """Merge a table's small files into larger ones with the same rows, if that gives fewer files.
 
     Partitions whose files have half the target size on average stay as they are. The others are
-    merged across batches without a shuffle. Readers keep the old files until all new ones are
-    complete.
+    merged across batches, without a shuffle unless they have buckets. Readers keep the old files
+    until all new ones are complete.
 
     Returns the replaced files that an earlier run wrote, which are left for their owner to remove.
     """
@@ -30,8 +30,10 @@ def compact_table(
         def merge(group: Row) -> list[str]:
             partitions = list(map(unquote, group.partitions))
             rows = change.read(table, partitions)
-            packed = partitioning.gather(rows) if partitioning.bucket_by else rows.coalesce(group.needed)
-            change.append(table, packed)
+            if partitioning.bucket_by:
+                change.append(table, partitioning.gather(rows))
+            else:
+                change.append(table, rows.coalesce(group.needed))
             return partitions
 
         for merged in side_by_side(warehouse.spark, merge, _scattered(change, table, file_bytes)):
@@ -49,10 +51,12 @@ def _scattered(change: Change, table: str, file_bytes: int) -> list[Row]:
     """For each partition value in too many files, its ``partitions`` and the files ``needed``."""
     if not change.partitions(table):
         return []
-    files = with_partition(change, table).select(PARTITION, "_metadata.file_name", "_metadata.file_size")
-    needed = F.greatest(F.ceil(F.sum("bytes") / file_bytes), F.lit(change.partitioning(table).buckets))
+    buckets = change.partitioning(table).buckets
+    needed = F.greatest(F.ceil(F.sum("bytes") / file_bytes), F.lit(buckets))
     return (
-        files.distinct()
+        with_partition(change, table)
+        .select(PARTITION, "_metadata.file_name", "_metadata.file_size")
+        .distinct()
         .groupBy(PARTITION)
         .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
         .where(F.col("bytes") / F.col("files") < file_bytes / 2)

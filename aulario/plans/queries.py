@@ -104,7 +104,7 @@ def build_when_complete(
 
 
 def check_regional_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each region of each edition has an adoption file of its own, as every build checks."""
+    """Whether each region of each edition has an adoption file of its own."""
     data = DataFolder(spark, data_dir)
     return regions.regional_files(data.raw("school_registry"), data.adoptions())
 

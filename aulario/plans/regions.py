@@ -1,4 +1,4 @@
-"""Which regions have an adoption file of their own, judged by the files' rows and not their names."""
+"""Which regions have an adoption file of their own, judged by its rows and not by its name."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

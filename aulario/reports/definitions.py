@@ -91,8 +91,8 @@ WITH e AS (
     FROM e LEFT JOIN s ON {_SAME_SCHOOL_AND_YEAR}
     GROUP BY ALL
 )
-SELECT CASE outcome WHEN 'found' THEN '{MATCHED}' WHEN 'missed' THEN '{UNMATCHED}' ELSE '{TOTAL}' END
-        AS match_label,
+SELECT CASE outcome WHEN 'found' THEN '{MATCHED}' WHEN 'missed' THEN '{UNMATCHED}'
+        ELSE '{TOTAL}' END AS match_label,
     school_year, CAST(pairs AS BIGINT) AS row_count
 FROM years UNPIVOT (pairs FOR outcome IN (found, missed, total))
 WHERE pairs > 0

@@ -5,6 +5,7 @@ catalog is enough. With a metastore, the database also outlasts the application.
 """
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -43,18 +44,20 @@ def declare_table(
     default_batch: str,
 ) -> None:
     """Point a name at some partitions of a folder, whose first partition column is ``batch``."""
-    column, buckets = partitioning.bucket_by, partitioning.buckets
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    # It is put together under another name, so that no reader finds it without its partitions.
+    draft, column = f"{name}_{uuid.uuid4().hex}", partitioning.bucket_by
     spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}, batch STRING DEFAULT '{default_batch}')"
+        f"CREATE TABLE {draft} ({schema.toDDL()}, batch STRING DEFAULT '{default_batch}')"
         f" USING parquet PARTITIONED BY ({', '.join(['batch', *partitioning.by])})"
-        + (f" CLUSTERED BY ({column}) INTO {buckets} BUCKETS" if column else "")
-        + f" OPTIONS (pathGlobFilter '*.parquet') LOCATION {sql_string(folder)}"
+        + (f" CLUSTERED BY ({column}) INTO {partitioning.buckets} BUCKETS" if column else "")
+        + f" OPTIONS (pathGlobFilter 'part-*.parquet') LOCATION {sql_string(folder)}"
     )
     if partitions:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, partitions))}")
+        spark.sql(f"ALTER TABLE {draft} ADD {' '.join(map(_partition_clause, partitions))}")
         # Without its size, Spark takes even a tiny partitioned table for too large to broadcast.
-        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+        spark.sql(f"ANALYZE TABLE {draft} COMPUTE STATISTICS NOSCAN")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
 def _partition_clause(partition: str) -> str:

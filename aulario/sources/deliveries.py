@@ -8,9 +8,9 @@ or holds the registry and adoption files side by side under the names the minist
 
 A delivery is a plain or gzipped file, or a folder ``source_file=<name>`` of such files with the
 same header. Spark's CSV scan reads what a first pass has shown it to read exactly, and the patterns
-of ``aulario.functions.csv_text`` split the rest, so the rows depend on the text alone. A large plain
-file is read by many tasks. A gzipped one is unpacked by a single task, so a very large compressed
-delivery should come in parts.
+of ``aulario.functions.csv_text`` split the rest, so the rows depend on the text alone. A large
+plain file is read by many tasks. A gzipped one is unpacked by a single task, so a very large
+compressed delivery should come in parts.
 """
 
 import re

@@ -14,7 +14,8 @@ def free_unused(files: FileSystem, data_folder: str, used: set[str]) -> list[str
     """Remove what this run wrote outside the used partitions; return what earlier runs left."""
 
     def children(path: str) -> list[str]:
-        return [str(PurePosixPath(path, name)) for name, _ in files.entries(f"{data_folder}/{path}")]
+        entries = files.entries(f"{data_folder}/{path}")
+        return [str(PurePosixPath(path, entry.name)) for entry in entries]
 
     def without_foreign(path: str) -> list[str]:
         """The path itself if Spark wrote all that it holds, else the parts that Spark wrote."""

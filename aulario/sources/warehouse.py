@@ -70,7 +70,8 @@ class Tables:
         if not wanted:
             nothing = self._spark.range(0).select().to(schema).limit(0)
             return nothing.withColumns(self.partitioning(table).columns())
-        reader = self._spark.read.schema(schema).options(basePath=folder, pathGlobFilter="*.parquet")
+        reader = self._spark.read.options(basePath=folder, pathGlobFilter="part-*.parquet")
+        reader.schema(schema.add("batch", "string"))
         return reader.parquet(*(exact_pattern(f"{folder}/{path}") for path in wanted))
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
@@ -91,8 +92,11 @@ class Change(Tables):
         """Add an empty table."""
         if table in self._tables and not exist_ok:
             raise TableExistsError(f"table {table} already exists in {self._data_folder}")
-        described = {"schema": schema.toNullable().jsonValue(), "partitioning": asdict(partitioning)}
-        self._tables.setdefault(table, described | {"partitions": []})
+        if "batch" in schema.names:
+            raise ValueError("the column batch is added to every table, and cannot be its own")
+        columns, layout = schema.toNullable().jsonValue(), asdict(partitioning)
+        empty = {"schema": columns, "partitioning": layout, "partitions": []}
+        self._tables.setdefault(table, empty)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows, repeats included, and return them as stored."""
@@ -163,7 +167,8 @@ class Warehouse:
         self._files = FileSystem(spark, self.folder)
         self._description = {"version": 0, "tables": {}, "properties": {}}
         if versions := self._files.entries(self._versions):
-            self._description = json.loads(self._files.read(f"{self._versions}/{versions[-1].name}"))
+            newest = f"{self._versions}/{versions[-1].name}"
+            self._description = json.loads(self._files.read(newest))
 
     @property
     def version(self) -> int:

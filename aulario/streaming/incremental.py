@@ -73,6 +73,6 @@ class Totals:
 
 
 def create_school_table(warehouse: Warehouse, table: str, columns: str) -> None:
-    """Create a table in shards of schools unless it exists. A batch rewrites only its own shards."""
+    """Create a table in shards of schools unless it exists. A batch rewrites only its shards."""
     with warehouse.change() as change:
         change.create(table, StructType.fromDDL(columns), by_school(warehouse.spark), exist_ok=True)

@@ -10,10 +10,11 @@ from aulario.functions.corrections import corrected_isbn
 from aulario.functions.parsing import utc_day
 from aulario.functions.text import filled, not_null
 from aulario.maintenance.reissues import LIST_VERSION
-from aulario.operators.merging import replace_keys
+from aulario.operators.joins import having_match
+from aulario.operators.merging import in_shards_of, replace_keys
+from aulario.operators.ranking import greatest_per_key
 from aulario.reports.adoptions import mark_listed
 from aulario.schemas import SCHOOL_IN_EDITION
-from aulario.sources.scratch import Snapshot
 from aulario.sources.warehouse import Change, Warehouse
 from aulario.streaming.incremental import Totals, create_school_table, summing_stream
 from aulario.streaming.sink import TableStream

@@ -109,14 +109,15 @@ def test_optional_steps(spark, input_dir, tmp_path):
     )
     set_aside = spark.sql("SELECT school_code, students FROM unreadable_enrolment")
     assert set_aside.collect() == [("P2", "n.d.")]
-    counts = (rows.select("source_file", "rows_loaded") for rows in (spark.table("loaded_files"), load_report(warehouse)))
-    assert_same_rows(*(rows.collect() for rows in counts))
+    counts = spark.table("loaded_files"), load_report(warehouse)
+    assert_same_rows(*(rows.select("source_file", "rows_loaded").collect() for rows in counts))
 
 
 def test_the_totals_taken_while_writing_equal_a_recount(spark, input_dir, tmp_path):
-    same_name = "enrolment/school_year=202223/before.csv"
-    write_files(input_dir, {same_name: "CODICESCUOLA,NUMEROSTUDENTI,STUDENTIIRC\n" + "P1,<=3,\n" * 3})
-    build_edition(spark, EDITION_2024, input_dir, tmp_path / "out", BuildOptions(load_enrolment=True))
+    masked = "CODICESCUOLA,NUMEROSTUDENTI,STUDENTIIRC\n" + "P1,<=3,\n" * 3
+    write_files(input_dir, {"enrolment/school_year=202223/before.csv": masked})
+    options = BuildOptions(load_enrolment=True)
+    build_edition(spark, EDITION_2024, input_dir, tmp_path / "out", options)
     import_deliveries(spark, EDITION_2024, input_dir, str(tmp_path / "data"))
     columns = ["source_file", "school_year", "rows_loaded", "rows_rejected", "masked_rows"]
     ledger = spark.table("loaded_files")
@@ -141,7 +142,7 @@ def test_bucketed_tables_are_joined_without_a_shuffle(spark, input_dir, tmp_path
     assert Warehouse(spark, built.folder).read("adoptions").count() == 8
 
 
-def test_the_main_view_prunes_partitions_and_shuffles_no_adoption_by_isbn(spark, input_dir, tmp_path):
+def test_the_main_view_prunes_partitions_and_shuffles_nothing_by_isbn(spark, input_dir, tmp_path):
     build_edition(spark, EDITION_2025, input_dir, tmp_path / "out")
     plan = plan_of(spark.table("listed_adoptions"))
     assert re.search(r"PartitionFilters: \[.*edition#\d+ = 202526", plan)

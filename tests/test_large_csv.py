@@ -101,7 +101,8 @@ def test_only_the_odd_lines_of_a_large_file_are_stored_on_the_way(spark, tmp_pat
 
 @pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
 def test_plain_records_come_from_spark_s_csv_scan_unchanged(spark, tmp_path, any_size, encoding):
-    values = ["".join(marks) for n in range(4) for marks in itertools.product('à", \\\t#', repeat=n)]
+    letters = 'à", \\\t#'
+    values = ["".join(chosen) for n in range(4) for chosen in itertools.product(letters, repeat=n)]
     rows = [[value, "1", *[value] * 14] for value in values]
     rows += [["S", *"1" * 7, f"{value}\n{value}", *"v" * 7] for value in values]
     dialects = itertools.product(["\n", "\r\n"], [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])

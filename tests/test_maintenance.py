@@ -81,9 +81,10 @@ def test_pruning_an_earlier_run_s_table_writes_no_row(spark, awkward_dir, tmp_pa
 
 def test_pruning_follows_its_own_subjects_and_not_those_of_the_partitions(spark):
     subjects = [*EDITION_2024.kept_subjects, "STORIA", "L'ARTE \\", "", None]
-    warehouse, rows = Warehouse(spark), frame(spark, "adoptions", records("subject", *zip(subjects)))
+    rows = frame(spark, "adoptions", records("subject", *zip(subjects)))
+    warehouse, edition = Warehouse(spark), replace(EDITION_2024, kept_subjects=subjects[1:4:2])
     warehouse.save("adoptions", rows.coalesce(1), by_subject(EDITIONS))
-    cleaning.prune_stored_subjects(warehouse, [replace(EDITION_2024, kept_subjects=subjects[1:4:2])])
+    cleaning.prune_stored_subjects(warehouse, [edition])
     assert_same_rows(warehouse.read("adoptions").select("subject").collect(), zip(subjects[1::2]))
 
 
@@ -95,7 +96,7 @@ def test_the_search_for_a_wrong_isbn_skips_row_groups_by_their_bloom_filters(spa
     rows, filtered = spark.range(0, 80_000, 1, 4).select(isbn, *constants), by_subject(EDITIONS)
     for partitioning, read in [(replace(filtered, bloom_filters=()), 80_000), (filtered, 20_000)]:
         warehouse = Warehouse(spark)
-        found = warehouse.save("adoptions", rows, partitioning).where(F.col("isbn").isin(WRONG_ISBN))
+        found = warehouse.save("adoptions", rows, partitioning).where(F.col("isbn") == WRONG_ISBN)
         assert len(found.collect()) == 1 and scan_metric(found, "numOutputRows") == read
     cleaning.correct_stored_isbns(warehouse, {WRONG_ISBN: RIGHT_ISBN})
     assert warehouse.read("adoptions").where(F.col("isbn") == RIGHT_ISBN).count() == 1

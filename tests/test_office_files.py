@@ -167,10 +167,12 @@ def test_files_in_pieces_give_the_same_rows_and_are_rejected_whole(spark):
 
 def test_an_archive_of_200_megabytes_of_text_is_unpacked_in_small_pieces(spark, tmp_path):
     draw = random.Random(0)
-    rows = (adoption_fields(title=draw.randbytes(120).hex(), subtitle="x" * 3700) for _ in range(500))
+    titles = (draw.randbytes(120).hex() for _ in range(500))
+    rows = (adoption_fields(title=title, subtitle="x" * 3700) for title in titles)
     member = gzip.compress(csv_text(rows).encode())
     (tmp_path / "large.csv.gz").write_bytes(gzip.compress(adoption_file().encode()) + member * 100)
-    pieces = unpack_archives(read_payloads(spark, str(tmp_path))).withColumn("edition", F.lit(202425))
+    payloads = read_payloads(spark, str(tmp_path))
+    pieces = unpack_archives(payloads).withColumn("edition", F.lit(202425))
     size, sizes = F.octet_length("body"), Observation()
     measured = pieces.observe(sizes, F.sum(size).alias("all"), F.max(size).alias("largest"))
     assert load_files(Warehouse(spark), measured, "adoptions").count() == 50_000

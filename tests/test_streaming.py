@@ -114,7 +114,8 @@ def test_a_small_batch_reads_and_rewrites_only_its_own_shard(spark, tmp_path):
     queries.stream_latest_reissue(spark, data_dir, out)
     stored = Warehouse(spark, out).current().scan(reissues.LATEST_REISSUES)
     own = f"shard={stored.where(F.col('school_code') == 'S7').first().shard}"
-    others = {file: file.read_bytes() for file in out.glob("data/**/*.parquet") if own not in file.parts}
+    files = out.glob("data/**/*.parquet")
+    others = {file: file.read_bytes() for file in files if own not in file.parts}
     assert len(others) >= 8
 
     for file, content in others.items():
