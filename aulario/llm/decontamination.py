@@ -44,7 +44,8 @@ def mark_benchmark_passages(
     A null text has no words, and an item without words has no window. An item without an id causes
     hits but is not listed. Repeated rows stay, and columns with the names of the added ones are
     replaced. Tasks get about ``block_bytes`` of the benchmark at a time; a larger one takes a pass
-    over the documents for each block.
+    over the documents for each block. An empty table stays empty. A very long text is a shard of
+    its own, and takes about 16 times its size in memory.
     """
     marked = docs.withColumns(
         {"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}

@@ -49,9 +49,9 @@ def band_layout(similarity: float, miss_rate: float) -> tuple[int, int]:
 
     Rows are as many as ``MAX_HASHES`` allows, because they keep chance collisions down.
     """
-    fitting = (r for r in range(1, WIDEST + 1) if r * _bands(similarity, r, miss_rate) <= MAX_HASHES)
-    rows = max(fitting, default=1)
-    return _bands(similarity, rows, miss_rate), rows
+    bands = {rows: _bands(similarity, rows, miss_rate) for rows in range(1, WIDEST + 1)}
+    most = max((rows for rows in bands if rows * bands[rows] <= MAX_HASHES), default=1)
+    return bands[most], most
 
 
 def scan_licenses(
@@ -108,7 +108,10 @@ def _verified_regions(
     for span, window in known.select("span", "window").collect():
         least[window] = min(least.get(window, 1), _window_similarity(span, window, min_containment))
     _, rows = band_layout(min(least.values()), miss_rate)
-    classes = [_Banding(size, _stride(size), _bands(least[size], rows, miss_rate)) for size in least]
+    classes = [
+        _Banding(window, _stride(window), _bands(similarity, rows, miss_rate))
+        for window, similarity in least.items()
+    ]
     banding = F.inline(F.array(*(own.literal() for own in classes)))
 
     wordings = known.withColumnRenamed("window", "own").select("*", banding).where("own = window")

@@ -29,7 +29,7 @@ FURNITURE_TAGS = set("aside button dialog footer form header menu nav select tex
 SELF_ENDING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"},
                "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
-# Words that sites use in class, id and role attributes. Some are also plain words in a headline's id.
+# Words that sites use in class, id and role attributes. The plain ones occur in headlines too.
 COMMENT_NAMES = set("comment comments disqus replies reply respond".split())
 PLAIN_NAMES = set(
     "alert banner consent copyright dialog menu modal notice related share sharing social".split()

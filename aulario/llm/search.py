@@ -41,7 +41,9 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
 
     Terms are lower-cased words. A null or empty text is a document without terms. Rows without an
     id are left out, rows that repeat an id are one document with the greatest of their texts, and
-    other columns are ignored. The result can be written as Parquet and searched later.
+    other columns are ignored. An empty table gives an empty index, which has no hits. A text above
+    ``shard_bytes`` is a shard of its own, held whole by one task. The result can be written as
+    Parquet and searched later.
     """
     return _texts(docs).mapInArrow(
         lambda batches: map(_as_row, _indexed(batches, shard_bytes)), SHARD_SCHEMA

@@ -104,8 +104,9 @@ class TokenTree:
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``n_tokens`` of each whole ``text``, and the ``token_tree`` that ``apply_edits`` reuses.
 
-    A null or empty text has no tokens. Repeated rows stay, and columns with the names of the added
-    ones are replaced.
+    A null or empty text has no tokens. Repeated rows stay, an empty table stays empty, and columns
+    with the names of the added ones are replaced. A very long text takes about 16 times its size in
+    memory.
     """
 
     def make_kernel() -> Kernel:

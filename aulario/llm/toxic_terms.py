@@ -44,7 +44,7 @@ def learn_lexicon(
     A sample of at most ``max_rows`` documents is drawn, in which copies and near copies with the
     same label count as one. Spark counts their words and stems, and all that lean to label 1 are
     candidates. Those that only keep company with better ones are dropped. All others are learned,
-    or the best ``max_terms`` of them if that is given; more than ``LARGEST_LEXICON`` raise an error.
+    or the best ``max_terms`` if that is given; more than ``LARGEST_LEXICON`` raise an error.
     The score curve is that of all the labels, however the sample mixes them. Evidence for a base
     term never lowers its weight. Labels other than 0 and 1 are ignored; unless both occur, the base
     lexicon is returned as it is.
@@ -89,7 +89,7 @@ def _fitted(
 
 
 def _originals(sample: DataFrame) -> DataFrame:
-    """The least ``doc_id`` for each ``label`` in each group of copies, and its number of ``rows``."""
+    """The least ``doc_id`` for each ``label`` in each group of copies, and its ``rows``."""
     known = sample.groupBy("doc_id", "label").agg(F.count("*").alias("rows"))
     return (
         lookup(known, near_duplicate_classes(sample), ["doc_id"], "inner")

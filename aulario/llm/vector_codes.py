@@ -94,9 +94,9 @@ def train_codebooks(
     """Fit codebooks to the ``embedding`` of all rows by k-means.
 
     Rows whose vector is null or holds a null or non-finite component take no part. A component x
-    counts as floor(scale * x). The entries start as the parts of the rows of least ``vec_id``, null
-    ids last and equal ids by their vectors. A round replaces each entry by the rounded-down mean
-    of the parts nearest to it, and leaves an unused entry as it is.
+    counts as floor(scale * x), up to ``LARGEST_COMPONENT``. The entries start as the parts of the
+    rows of least ``vec_id``, null ids last and equal ids by their vectors. A round replaces each
+    entry by the rounded-down mean of the parts nearest to it, and leaves an unused one as it is.
 
     Repeated rows count each time. Vectors are filled with zeros up to the longest, and to a
     multiple of ``parts``. Fewer rows than ``entries`` give fewer entries, and no rows give none.

@@ -89,8 +89,8 @@ def test_other_scripts_and_random_letters_are_unfamiliar(spark, sample_dir):
     foreign = pa.array(["هذه جملة قصيرة باللغة العربية", "这是一个简短的中文句子", noise])
     assert model.predict(foreign)[2].max() < queries.FAMILIAR_FROM
     good = queries.read_table(spark, sample_dir, "labels").where("quality = 1")
-    texts = queries.read_table(spark, sample_dir, "documents").join(good, "doc_id").toArrow()["text"]
-    assert model.predict(texts.combine_chunks())[2].min() >= queries.FAMILIAR_FROM
+    docs = queries.read_table(spark, sample_dir, "documents").join(good, "doc_id").toArrow()
+    assert model.predict(docs["text"].combine_chunks())[2].min() >= queries.FAMILIAR_FROM
 
 
 def plain_buckets(text):
@@ -115,7 +115,7 @@ def random_quality_model():
 
 
 @pytest.mark.parametrize(("stretch", "letters"), [(2**20, 2**16), (1, 1), (17, 7)])
-def test_a_text_is_the_mean_of_all_its_features(monkeypatch, random_quality_model, stretch, letters):
+def test_a_text_is_the_mean_of_its_features(monkeypatch, random_quality_model, stretch, letters):
     monkeypatch.setattr(quality, "STRETCH_BYTES", stretch)
     monkeypatch.setattr(quality, "LETTERS_AT_ONCE", letters)
     texts = ["a", " " * 40 + "go go\tgo on go\n\nÈ 😀" + " " * 40, "x" * 50, prose(1, 200, "east")]

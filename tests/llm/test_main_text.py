@@ -23,6 +23,7 @@ from tests.llm.made_up import prose
 
 ONE, TWO, NOISE = prose(1, 60), prose(2, 40), prose(3, 8)
 MENU = "<ul>" + "<li><a href='/'>Home page</a></li>" * 6 + "</ul>"
+BLOCK_TAGS = ["p", "div", "li", "h1"]
 FRAGMENTS = [" ", *"< > </ <! <![ <? &# ; p li td br svg main nav x / = '".split()]
 
 PAGES = {
@@ -55,7 +56,7 @@ PAGES = {
     "comments alone": (f"<div id='comments'><article><p>{ONE}</article></div>", ""),
     "section named like furniture": (
         f"<article><p>{ONE}<section id='related-work'><h2>Related work</h2><p>{NOISE}</section>"
-        f"<section class='related-picks'>{MENU}</section><div class='ad-slot'>{TWO}</div></article>",
+        f"<section class='related-picks'>{MENU}</section><div class='ad-slot'>{TWO}</div>",
         f"{ONE}\nRelated work\n{NOISE}",
     ),
     "phrase named like furniture": (
@@ -72,7 +73,7 @@ PAGES = {
         f"Hi there\n{ONE}",
     ),
     "teasers": (
-        f"<div class='post'><p>{ONE}</div><div class='related-posts'><article>{TWO}</article></div>",
+        f"<div class='post'><p>{ONE}</div><div class='related-posts'><article>{TWO}</article>",
         ONE,
     ),
 }
@@ -114,14 +115,15 @@ def test_no_markup_is_too_broken(parts):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.sampled_from(["p", "div", "li", "h1"]), st.integers(1, 30)), max_size=8))
+@given(st.lists(st.tuples(st.sampled_from(BLOCK_TAGS), st.integers(1, 30)), max_size=8))
 def test_an_unmarked_page_gives_the_best_of_all_its_regions(weights, blocks):
     page = "".join(f"<{tag}>{prose(n, size)}</{tag}>" for n, (tag, size) in enumerate(blocks))
     tokens = tokenize(page)
     scores, _ = weights.scores(tokens)
     sums = {(a, b): sum(scores[a:b]) for b in range(len(scores) + 1) for a in range(b + 1)}
     best = [tokens[a:b] for (a, b), total in sums.items() if total > max(sums.values()) - 1e-9]
-    assert weights.extract(page) in ["\n".join(text for _, text in text_blocks(run)) for run in best]
+    texts = ["\n".join(text for _, text in text_blocks(run)) for run in best]
+    assert weights.extract(page) in texts
 
 
 def test_no_class_rules_text_out(weights):

@@ -55,7 +55,8 @@ def test_each_stage_drops_its_own_and_the_rest_is_packed(spark, tmp_path, monkey
 
 def test_the_sequences_hold_the_token_ids(spark, tmp_path, plain_ids):
     write_tables(spark, tmp_path, documents=[(1, "Two words", None, None), (2, None, None, None)])
-    (sequence,) = corpus_pipeline.run(spark, tmp_path, [("", corpus_pipeline.pack_tokens)]).collect()
+    stages = [("packing", corpus_pipeline.pack_tokens)]
+    (sequence,) = corpus_pipeline.run(spark, str(tmp_path), stages).collect()
     assert list(memoryview(sequence.ids).cast("I")) == [*plain_ids("Two words"), 0, 0]
 
 
