@@ -29,11 +29,11 @@ class Tally:
 
         No shuffle should follow, since the tasks before one may run, and count, a second time.
         """
-        file, files = F.concat_ws("/", *_TAGS[dataset], "source_file"), len(self._deliveries)
-        # With a counter for every file, this sketch is exact.
+        file = F.concat_ws("/", *_TAGS[dataset], "source_file")
+        # With a counter for every file and one for null, this sketch is exact.
+        counters = F.lit(len(self._deliveries) + 1)
         counts = (
-            F.call_function("approx_top_k", F.when(met, file), F.lit(files), F.lit(files + 1))
-            .alias(name)
+            F.call_function("approx_top_k", F.when(met, file), counters, counters).alias(name)
             for name, met in measures.items()
         )
         self._observations.append((dataset, observation := Observation()))

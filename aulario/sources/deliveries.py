@@ -281,16 +281,18 @@ def _rows_of(
 ) -> Iterator[DataFrame]:
     """One CSV scan for each header among the deliveries that allow it, and then all other rows."""
     like, by_header, others = files.deliveries[0], defaultdict(list), []
+    # Only the scan of small files would let a forbidden line break pass.
+    by_line = files.set_aside is not None
     for delivery in files.deliveries:
         layout = layouts.get((delivery.folder, delivery.source_file))
-        if layout and options.multiline and number not in layout.unscannable:
+        if layout and (options.multiline or by_line) and number not in layout.unscannable:
             by_header[tuple(layout.header), tuple(layout.positions)].append(delivery.path)
         elif layout:
             others.append(delivery.source_file)
 
     for (header, positions), paths in by_header.items():
         reader = spark.read.options(basePath=like.folder, encoding=options.encoding)
-        reader.option("multiLine", files.set_aside is None)
+        reader.option("multiLine", not by_line)
         partitions = ["source_file"] * like.entry.is_folder
         rows, values = scan_records(reader, map(exact_pattern, paths), header, partitions)
         fields = (
@@ -300,7 +302,7 @@ def _rows_of(
         yield rows.where(files.of_this_size).select(_source_file(like), *_tags(like), *fields)
     if others or not by_header:
         yield _split(files.records.where(F.col("source_file").isin(others)), like, options)
-    if files.set_aside is not None:
+    if by_line:
         yield _split(files.set_aside, like, options)
 
 

@@ -1,6 +1,6 @@
 """Stored tables that are kept current while files arrive.
 
 No stream has a watermark: a late list or a late year still counts, however late it is. Running
-aggregates live in Spark's state store, one small row per key, and are combined on the map side,
+aggregates live in Spark's state store, one row per key, and are combined on the map side,
 so a hot school costs one row per task. The final tables do not depend on the order of arrival.
 """

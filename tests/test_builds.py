@@ -126,6 +126,17 @@ def test_the_totals_taken_while_writing_equal_a_recount(spark, input_dir, tmp_pa
     assert [sum(values) for values in list(zip(*recount))[2:]] == [6, 1, 4]
 
 
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_the_totals_of_a_single_file_and_of_an_empty_one(spark, tmp_path, buckets):
+    counts = "CODICESCUOLA,NUMEROSTUDENTI,STUDENTIIRC\nA,9,8\nB,9,8\nC,9,<=3\n"
+    options = BuildOptions(load_enrolment=True, resume=True, buckets=buckets)
+    for files in ({"enrolment/school_year=202425/only.csv": counts}, {"ALTVUOTO.csv": ""}):
+        write_files(tmp_path / "in", files)
+        build_edition(spark, EDITION_2024, tmp_path / "in", tmp_path / "out", options)
+    totals = spark.sql("SELECT source_file, rows_loaded, masked_rows FROM loaded_files").collect()
+    assert_same_rows(totals, [("only.csv", 3, 1), ("ALTVUOTO.csv", 0, 0)])
+
+
 def test_bucketed_tables_are_joined_without_a_shuffle(spark, input_dir, tmp_path, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     options = BuildOptions(load_enrolment=True, buckets=8)

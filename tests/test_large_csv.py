@@ -101,7 +101,7 @@ def test_only_the_odd_lines_of_a_large_file_are_stored_on_the_way(spark, tmp_pat
 
 @pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
 def test_plain_records_come_from_spark_s_csv_scan_unchanged(spark, tmp_path, any_size, encoding):
-    letters = 'à", \\\t#'
+    letters = 'à", \\\t#\x01'
     values = ["".join(chosen) for n in range(4) for chosen in itertools.product(letters, repeat=n)]
     rows = [[value, "1", *[value] * 14] for value in values]
     rows += [["S", *"1" * 7, f"{value}\n{value}", *"v" * 7] for value in values]
