@@ -69,7 +69,7 @@ class Tables:
         wanted = self.partitions(table) if partitions is None else partitions
         if not wanted:
             # Fitting a table without columns to a schema gives it those columns.
-            nothing = self._spark.range(0).select().to(schema).limit(0)
+            nothing = self._spark.range(1).select().to(schema).where("false")
             return nothing.withColumns(self.partitioning(table).columns())
         reader = self._spark.read.options(basePath=folder, pathGlobFilter="part-*.parquet")
         reader.schema(schema.add("batch", "string"))
