@@ -61,7 +61,6 @@ GZIP_RATIO = 16
 # Up to this many files, a listing tells faster than a Spark job whether one of them is large.
 FEW_FILES = 1000
 
-_HEADER_COLUMNS = ["place", "source_file", "header", "positions", "fault", "scannable"]
 _PARTS_FOLDER = "source_file="
 _YEAR_FOLDER = "school_year="
 _CSV_NAME = re.compile(r"\.csv(\.\w+)?\Z", re.IGNORECASE)
@@ -211,11 +210,11 @@ def read_deliveries(
         groups = list(chain.from_iterable(by_size))
         layouts = _checked_layouts(groups) if groups else {}
 
-    def read(number: int) -> list[DataFrame]:
-        return list(_rows_of(spark, groups[number], number, layouts, options))
+    def read(files: _Files) -> list[DataFrame]:
+        return list(_rows_of(spark, files, layouts, options))
 
     rows = defaultdict(list)
-    for files, parts in zip(groups, side_by_side(spark, read, range(len(groups)))):
+    for files, parts in zip(groups, side_by_side(spark, read, groups)):
         rows[files.deliveries[0].dataset] += parts
     return {dataset: union_sources(parts) for dataset, parts in rows.items()}
 
@@ -277,19 +276,21 @@ def _by_size(
 
 
 def _rows_of(
-    spark: SparkSession, files: _Files, number: int, layouts: dict[tuple, Row], options: CsvOptions
+    spark: SparkSession, files: _Files, layouts: dict[tuple[str, str], Row], options: CsvOptions
 ) -> Iterator[DataFrame]:
-    """One CSV scan for each header among the deliveries that allow it, and then all other rows."""
-    like, by_header, others = files.deliveries[0], defaultdict(list), []
-    # Only the scan of small files would let a forbidden line break pass.
-    by_line = files.set_aside is not None
+    """One CSV scan for each header, over the files that allow it, and then all other rows."""
+    like, by_line = files.deliveries[0], files.set_aside is not None
+    if not (options.multiline or by_line):
+        # The scan of whole files would let a forbidden line break pass.
+        yield _split(files.records, like, options)
+        return
+    by_header, odd_files = defaultdict(list), []
     for delivery in files.deliveries:
-        layout = layouts.get((delivery.folder, delivery.source_file))
-        if layout and (options.multiline or by_line) and number not in layout.unscannable:
+        if layout := layouts.get((delivery.folder, delivery.source_file)):
             by_header[tuple(layout.header), tuple(layout.positions)].append(delivery.path)
-        elif layout:
-            others.append(delivery.source_file)
+            odd_files += layout.unscannable
 
+    scanned = files.of_this_size & ~F.col("_metadata.file_path").isin(odd_files)
     for (header, positions), paths in by_header.items():
         reader = spark.read.options(basePath=like.folder, encoding=options.encoding)
         reader.option("multiLine", not by_line)
@@ -299,9 +300,9 @@ def _rows_of(
             (F.lit(NO_PARENT) if position == NOT_IN_FILE else values[position]).alias(name)
             for name, position in zip(FIELDS[like.dataset], positions, strict=True)
         )
-        yield rows.where(files.of_this_size).select(_source_file(like), *_tags(like), *fields)
-    if others or not by_header:
-        yield _split(files.records.where(F.col("source_file").isin(others)), like, options)
+        yield rows.where(scanned).select(_source_file(like), *_tags(like), *fields)
+    if odd_files or not by_header:
+        yield _split(files.records.where(F.col("file").isin(odd_files)), like, options)
     if by_line:
         yield _split(files.set_aside, like, options)
 
@@ -342,17 +343,15 @@ def _with_layout(files: DataFrame, like: Delivery) -> DataFrame:
 
 
 def _checked_layouts(groups: Sequence[_Files]) -> dict[tuple[str, str], Row]:
-    """Each delivery's ``header`` and ``positions``, and the groups where it is ``unscannable``."""
-    headers = union_sources(
-        files.headers.select(*_HEADER_COLUMNS, F.lit(number).alias("group"))
-        for number, files in enumerate(groups)
-    )
+    """Each delivery's ``header``, the ``positions`` of its fields and its ``unscannable`` files."""
+    columns = ["place", "source_file", "file", "header", "positions", "fault", "scannable"]
+    headers = union_sources(files.headers.select(columns) for files in groups)
     differing = F.when(F.min("header") != F.max("header"), "a difference between its parts")
     found = headers.groupBy("place", "source_file").agg(
         F.coalesce(F.min("fault"), differing).alias("fault"),
         F.min("header").alias("header"),
         F.min("positions").alias("positions"),
-        F.collect_set(F.when(~F.col("scannable"), F.col("group"))).alias("unscannable"),
+        F.collect_set(F.when(~F.col("scannable"), F.col("file"))).alias("unscannable"),
     )
     layouts = {(row.place, row.source_file): row for row in found.collect()}
     for (place, name), layout in sorted(layouts.items()):

@@ -99,6 +99,15 @@ def test_only_the_odd_lines_of_a_large_file_are_stored_on_the_way(spark, tmp_pat
     assert "FileScan csv" in plan_of(rows) and "FileScan text" not in plan_of(rows)
 
 
+def test_an_odd_part_is_split_by_pattern_and_its_neighbours_are_not(spark, tmp_path, any_size):
+    parts = {"100% [plain]+.csv": RECORD, "100% [odd]+.csv": f'{RECORD[:-1]}"a"b'}
+    folder = tmp_path / "adoptions/source_file=a b"
+    write_files(folder, {name: f"{csv_text([HEADER])}{line}\n" for name, line in parts.items()})
+    rows = read(spark, tmp_path, any_size).select("source_file", "recommended")
+    assert rows.collect() == [("a b", "v"), ("a b", "ab")]
+    assert "FileScan csv" in plan_of(rows) and "FileScan text" in plan_of(rows)
+
+
 @pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
 def test_plain_records_come_from_spark_s_csv_scan_unchanged(spark, tmp_path, any_size, encoding):
     letters = 'à", \\\t#\x01'
