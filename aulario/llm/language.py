@@ -140,7 +140,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null, empty or without a letter is ``und`` with zeros, as is every text if the
     model knows no language. A tie goes to the language that sorts first. Repeated rows stay, an
     empty table stays empty, and columns with the names of the added ones are replaced. A very long
-    text takes about six times its size in memory.
+    text takes about five times its size in memory.
     """
     added = "lang_pred string, score double, familiarity double"
     return annotate(docs, lambda: model.predict, added)

@@ -70,7 +70,7 @@ def scan_licenses(
 
     A null or empty text, or one with no match, gives no row, nor does an empty table. Repeated rows
     give one, other columns are ignored, and a template of under three words never matches. A very
-    long text is held as one array of words, at about five times its size.
+    long text is held by one task, as an array of its words.
     """
     groups, room = [[]], TEMPLATE_CHARS_PER_SCAN
     for template in templates:

@@ -16,11 +16,13 @@ A run of three periods always holds such a square. About two catchers per block
 time, so n words take O(n log n) comparisons. No hashing is involved, and the runs are exact.
 """
 
+import math
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,6 +31,12 @@ from pyspark.sql import functions as F
 
 from aulario.llm.batches import annotate
 
+# A long text is split this many bytes at a time, and joined and tidied after this many words.
+STRETCH_BYTES = 2**20
+STRETCH_WORDS = 2**16
+
+_SPACE = re.compile(rb"\s|\Z")
+
 
 class Run(NamedTuple):
     """Words from ``start`` that repeat with a smallest ``period`` and cannot be extended."""
@@ -77,16 +85,18 @@ def catch_runs(words: Iterable[Hashable], rule: RunRule = RunRule()) -> Iterator
         if comparing or word in waiting:
             woken, comparing = comparing + waiting.pop(word, []), []
             for catcher in woken:
-                start, borders = catcher
-                # The largest block at an offset is its lowest set bit; at 0 there is no largest.
-                if start and now - start >= 4 * (start & -start):
+                start, end, borders = catcher
+                if now >= end:
                     continue
                 matched = _advance(seen, start, borders)
                 (comparing if matched else waiting[seen[start]]).append(catcher)
                 if 2 * matched == len(borders) and matched not in starts_by_period:
                     starts_by_period[matched] = _extended_left(seen, start, matched)
         if not now & within_block:
-            waiting[word].append((now, array("I")))
+            # The largest block at an offset is its lowest set bit; at 0 there is no largest.
+            waiting[word].append((now, now + 4 * (now & -now) or math.inf, array("I")))
+            if now and not now % STRETCH_WORDS:
+                _forget_expired(waiting, now)
     yield from close(list(starts_by_period), len(seen))
 
 
@@ -107,13 +117,13 @@ def collapse_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
 
     A null, empty or blank text has no runs and collapses to the empty text, and an empty table
     stays empty. Repeated rows stay, and columns with the names of the added ones are replaced.
-    Nothing is shuffled. A task holds the words of one text, at about 150 bytes each.
+    Nothing is shuffled. A task holds the words of one text, at about seven times its size.
     """
 
     def collapse(text: bytes) -> tuple[list[Run], int, bytes]:
-        words = text.split()
+        words = _split(text)
         runs = sorted(catch_runs(words, rule), key=lambda run: (run.start, run.period))
-        return runs, len(words), b" ".join(without_repeats(words, runs) if runs else words)
+        return runs, len(words), _joined(without_repeats(words, runs))
 
     def collapse_all(texts: pa.Array) -> list[tuple]:
         return list(zip(*map(collapse, texts.cast(pa.large_binary()).to_pylist())))
@@ -150,3 +160,26 @@ def _extended_left(words: list[Hashable], start: int, period: int) -> int:
     while start and words[start - 1] == words[start - 1 + period]:
         start -= 1
     return start
+
+
+def _forget_expired(waiting: dict[Hashable, list[tuple]], now: int) -> None:
+    for word in list(waiting):
+        catchers = waiting.pop(word)
+        if alive := [(start, end, borders) for start, end, borders in catchers if end > now]:
+            waiting[word] = alive
+
+
+def _split(text: bytes) -> list[bytes]:
+    """The words of a text. In a long one, equal words are one object."""
+    if len(text) <= STRETCH_BYTES:
+        return text.split()
+    words, known, end = [], {}, 0
+    while (start := end) < len(text):
+        end = _SPACE.search(text, start + STRETCH_BYTES).end()
+        stretch = text[start:end].split()
+        words += map(known.setdefault, stretch, stretch)
+    return words
+
+
+def _joined(words: Iterator[bytes]) -> bytes:
+    return b" ".join(iter(lambda: b" ".join(islice(words, STRETCH_WORDS)), b""))

@@ -122,6 +122,14 @@ def test_the_collapsed_text_keeps_one_period(spark):
     ]
 
 
+def test_a_text_of_many_stretches_keeps_its_long_and_its_late_runs(spark):
+    opening, verse = (" ".join(f"{name}{n}" for n in range(70_001)) for name in ("a", "verse"))
+    docs = documents(spark, [f"{opening}\n{f'{verse} ' * 3}" + "la " * 24])
+    assert collapse_runs(docs).select("runs", "collapsed").collect() == [
+        ([(70_001, 210_003, 70_001), (280_004, 24, 1)], f"{opening} {verse} la")
+    ]
+
+
 def test_the_report_on_odd_texts(spark):
     texts = dict(enumerate([None, "", " \t\r\n", "one", "la " * 23, "la\x0b" * 24, "é\xa0" * 30]))
     texts |= {
