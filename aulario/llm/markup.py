@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What the markup claims a part of a page to be. A name may only hint at furniture, and unmarked
-# text is beside the article if the page marks one.
+# What the markup claims a part of a page to be. Within an article a name may only hint at
+# furniture, and unmarked text is beside the article if the page marks one.
 ARTICLE, FURNITURE, HINTED, UNMARKED, BESIDE = "article furniture hinted unmarked beside".split()
 
 # Groups of HTML elements.
@@ -30,14 +30,15 @@ SELF_ENDING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td"
                "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
 # Words that sites use in class, id and role attributes. The plain ones occur in headlines too.
-COMMENT_NAMES = set("comment comments disqus replies reply respond".split())
 PLAIN_NAMES = set(
     "alert banner consent copyright dialog menu modal notice related share sharing social".split()
 )
-FURNITURE_NAMES = COMMENT_NAMES | PLAIN_NAMES | set(
-    "ad ads advert advertisement adverts breadcrumb breadcrumbs complementary contentinfo cookie "
-    "cookies footer gdpr header masthead nav navbar navigation newsletter pager pagination popup "
-    "promo sidebar signup sponsor sponsored subscribe toolbar topbar widget".split()
+WRAPPER_NAMES = {"sidebar", "widget"}
+FURNITURE_NAMES = PLAIN_NAMES | WRAPPER_NAMES | set(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary "
+    "contentinfo cookie cookies disqus footer gdpr header masthead nav navbar navigation "
+    "newsletter pager pagination popup promo replies reply respond signup sponsor sponsored "
+    "subscribe toolbar topbar".split()
 )
 ARTICLE_NAMES = set("article content entry main post story".split())
 LAYOUT_NAMES = ARTICLE_NAMES | set(
@@ -51,10 +52,14 @@ DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# In the search for a page's content, text counts this many times as much under a headline, and
+# again if it is marked as content outside all furniture.
+CONTENT_FACTOR = 10
 
-@dataclass
+
+@dataclass(eq=False)
 class Mark:
-    """An element whose tag or names say what it is, with the letters of text that it holds.
+    """An element whose tag or names say what it is, with the letters of its own plain text.
 
     ``box`` numbers the outermost element of the same ``zone`` that it lies in.
     """
@@ -65,7 +70,6 @@ class Mark:
     may_wrap: bool = False
     parent: "Mark | None" = None
     letters: int = 0
-    content_letters: int = 0
     has_headline: bool = False
     zone: str = UNMARKED
     box: int = 0
@@ -174,8 +178,10 @@ class _Reader(HTMLParser):
         context = self._open[-1]
         if not context.unseen:
             self.tokens.append(Token(context, data))
-            context.mark.letters += 0 if context.linked else len(data.strip())
-            context.mark.has_headline |= context.block == "h1"
+            if context.block == "h1":
+                context.mark.has_headline = True
+            elif not context.linked:
+                context.mark.letters += len(data.strip())
 
     def _emit_tag(self, context: Context) -> None:
         outer = self._open[-1].mark
@@ -203,7 +209,7 @@ def _mark_of(tag: str, attributes: dict[str, str | None], parent: Mark) -> Mark
                 is_content |= bool(parts & ARTICLE_NAMES)
             elif not (others and holds_prose and signs <= PLAIN_NAMES):
                 claims.add(FURNITURE)
-                may_wrap &= bool(others) or not signs & COMMENT_NAMES
+                may_wrap &= bool(others) or signs <= WRAPPER_NAMES
             elif tag in BLOCKS:
                 claims.add(HINTED)
     if not claims and not is_content:
@@ -213,32 +219,44 @@ def _mark_of(tag: str, attributes: dict[str, str | None], parent: Mark) -> Mark
 
 
 def _settle_zones(marks: list[Mark]) -> None:
-    """Give each mark its zone. Furniture that holds the page's content is only a wrapper.
+    """Give each mark its zone. The first mark stands for the whole page."""
+    wrapper = _holder_of_content(marks)
+    while wrapper:
+        if wrapper.claim == FURNITURE:
+            wrapper.claim = ARTICLE if wrapper.is_content else None
+        wrapper = wrapper.parent
+    for number, mark in enumerate(marks[1:], 1):
+        buried = mark.parent.zone == FURNITURE and mark.tag != "main"
+        astray = mark.claim == HINTED and mark.parent.zone == UNMARKED
+        mark.zone = FURNITURE if buried or astray else mark.claim or mark.parent.zone
+        mark.box = mark.parent.box if mark.zone == mark.parent.zone else number
+        mark.in_article_tag = mark.tag == "article" or mark.parent.in_article_tag
+
+
+def _holder_of_content(marks: list[Mark]) -> Mark:
+    """The furniture that has more signs of content than the rest of the page, or else the page.
 
     Sites put whole pages in a form, or in a box that is named for its sidebar.
     """
-
-    def inherit() -> None:
-        for number, mark in enumerate(marks[1:], 1):
-            buried = mark.parent.zone == FURNITURE and mark.tag != "main"
-            astray = mark.claim == HINTED and mark.parent.zone == UNMARKED and has_content
-            mark.zone = FURNITURE if buried or astray else mark.claim or mark.parent.zone
-            mark.box = mark.parent.box if mark.zone == mark.parent.zone else number
-            mark.in_article_tag = mark.tag == "article" or mark.parent.in_article_tag
-
-    has_content = any(mark.is_content for mark in marks)
-    inherit()
-    free_letters = sum(mark.letters for mark in marks if mark.zone != FURNITURE)
-    for mark in reversed(marks[1:]):
-        if mark.is_content:
-            mark.content_letters = mark.letters
-        if mark.claim == FURNITURE:
-            held = mark.content_letters or mark.letters * mark.has_headline
-            surely = mark.content_letters and mark.has_headline
-            if not (mark.may_wrap and (surely or held > free_letters)):
-                continue
-            mark.claim = ARTICLE if mark.is_content else None
-        mark.parent.letters += mark.letters
-        mark.parent.content_letters += mark.content_letters
-        mark.parent.has_headline |= mark.has_headline
-    inherit()
+    page = marks[0]
+    holders, in_content, headed = {None: page}, set(), set()
+    letters, marked = Counter(), Counter()
+    for mark in marks:
+        holder = page if mark.tag == "main" else holders[mark.parent]
+        if holder and mark.claim == FURNITURE:
+            holder = mark if mark.may_wrap else None
+        holders[mark] = holder
+        letters[holder] += mark.letters
+        if mark.is_content or mark.parent in in_content and holder is not mark:
+            in_content.add(mark)
+            marked[holder] += mark.letters
+        if mark.has_headline:
+            headed.add(holder)
+
+    def signs(holder: Mark) -> int:
+        factor = CONTENT_FACTOR if holder in headed else 1
+        if holder is page:
+            return factor * (letters[page] + CONTENT_FACTOR * marked[page])
+        return factor * marked[holder] or letters[holder] * (holder in headed)
+
+    return max(filter(None, letters), key=signs)

@@ -72,6 +72,11 @@ PAGES = {
         f"<main><h1>Hi there</h1><article><p>{ONE}</article><div><p>{TWO}</div></main>",
         f"Hi there\n{ONE}",
     ),
+    "boxes with content of their own": (
+        f"<div class='site-header'><div class='content'><h1>Site</h1></div></div><form><div "
+        f"class='story'><h1>Hi</h1><p>{NOISE}</div></form><div class='sidebar'><article>{ONE}",
+        f"Hi\n{NOISE}",
+    ),
     "teasers": (
         f"<div class='post'><p>{ONE}</div><div class='related-posts'><article>{TWO}</article>",
         ONE,
