@@ -3,6 +3,7 @@
 import warnings
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from aulario.enrolment.anomalies import JumpRule, store_flags
 from aulario.maintenance.cleaning import correct_values, prune_subjects
 from aulario.operators.spreading import side_by_side
 from aulario.plans.ledger import FILE_COLUMNS, LEDGER_COLUMNS, Tally
-from aulario.plans.regions import regions_without_file
+from aulario.plans.regions import warn_of_missing_regions
 from aulario.reports.adoptions import mark_listed
 from aulario.reports.views import serve_warehouse
 from aulario.schemas import ADOPTIONS, ENROLMENT, RAW_TABLES, SCHOOLS
@@ -38,10 +39,6 @@ UNREADABLE_ENROLMENT = "unreadable_enrolment"
 _LABELS = {"schools": "kind", "adoptions": "subject", "enrolment": "quality_flag"}
 
 
-class IncompleteEditionWarning(UserWarning):
-    """A build has no adoption file for some regions of its registry."""
-
-
 @dataclass(frozen=True)
 class BuildOptions:
     """The optional steps of a build, all off by default.
@@ -113,28 +110,21 @@ def build_edition(
         additions = _table_rows(delivered, edition, options)
         if "listed_books" not in warehouse.tables:
             additions["listed_books"] = listed_books
-        earlier = list(change.partitions("adoptions"))
+        earlier = change.read("adoptions")
         _store(spark, change, additions, deliveries)
 
     if options.anomaly_rule is not None and "enrolment" in warehouse.tables:
         store_flags(warehouse, warehouse.read("schools"), options.anomaly_rule)
         warehouse.free_space()
 
-    def check_regions() -> list[str]:
-        if options.expected_files is not None:
-            return []
-        adoptions = change.read("adoptions")
-        if options.prune_subjects and "adoptions" in delivered:
-            # A file belongs to its region even if pruning leaves nothing of it.
-            parts = change.read("adoptions", earlier), delivered["adoptions"]
-            adoptions = union_sources(part.drop("grade") for part in parts)
-        return regions_without_file(change.read("schools"), adoptions)
-
-    steps = [check_regions, lambda: serve_warehouse(warehouse, edition.year)]
-    lacking, _ = side_by_side(spark, lambda step: step(), steps)
-    if lacking:
-        complaint = f"regions without an adoption file of their own: {', '.join(lacking)}"
-        warnings.warn(complaint, IncompleteEditionWarning, stacklevel=2)
+    adoptions = warehouse.read("adoptions")
+    if options.prune_subjects and "adoptions" in delivered:
+        # A file belongs to its region even if pruning leaves nothing of it.
+        adoptions = earlier.drop("grade").unionByName(delivered["adoptions"].drop("grade"))
+    steps = [partial(serve_warehouse, warehouse, edition.year)]
+    if options.expected_files is None:
+        steps.append(partial(warn_of_missing_regions, warehouse.read("schools"), adoptions))
+    side_by_side(spark, lambda step: step(), steps)
     return warehouse
 
 

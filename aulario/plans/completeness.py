@@ -6,8 +6,10 @@ from collections.abc import Collection, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aulario.editions import EDITIONS
 from aulario.functions.parsing import utc_day
 from aulario.sources.deliveries import MissingFilesError, require_files
+from aulario.sources.partitioning import by_subject
 from aulario.sources.tables import DataFolder, literal_table
 from aulario.sources.typed import typed_adoptions, typed_schools
 from aulario.sources.warehouse import Warehouse
@@ -48,7 +50,8 @@ def build_if_complete(
             names = [name for name, kind in expected.items() if kind == dataset]
             wanted = (F.col("edition") == year) & F.col("source_file").isin(names)
             change.create(table, rows.schema, exist_ok=True)
-            change.replace(table, rows.where(wanted))
+            partitioning = by_subject(EDITIONS) if table == "adoptions" else None
+            change.replace(table, rows.where(wanted), partitioning)
 
 
 def attempt_daily_builds(data: DataFolder, output_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Which regions have an adoption file of their own, judged by its rows and not by its name."""
 
+import warnings
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,14 @@ OWN_PERCENT = 90
 DELIVERED = "delivered"
 
 
+class IncompleteEditionWarning(UserWarning):
+    """An edition has no adoption file for some regions of its registry."""
+
+
+# Python would otherwise show the same warning for the first of several builds only.
+warnings.simplefilter("always", IncompleteEditionWarning, append=True)
+
+
 def regional_files(schools: DataFrame, adoptions: DataFrame) -> DataFrame:
     """Each ``edition`` and ``region`` of that year's registry, with the adoptions that came for it.
 
@@ -46,7 +56,9 @@ def regional_files(schools: DataFrame, adoptions: DataFrame) -> DataFrame:
     )
 
 
-def regions_without_file(schools: DataFrame, adoptions: DataFrame) -> list[str]:
-    """The names of the regions of one edition that no adoption file belongs to."""
+def warn_of_missing_regions(schools: DataFrame, adoptions: DataFrame) -> None:
+    """Name in a warning every region of an edition that no adoption file belongs to."""
     lacking = regional_files(schools, adoptions).where(F.col("status") != DELIVERED)
-    return sorted(region for (region,) in lacking.select("region").collect())
+    if names := sorted(region for (region,) in lacking.select("region").collect()):
+        complaint = f"regions without an adoption file of their own: {', '.join(names)}"
+        warnings.warn(complaint, IncompleteEditionWarning, stacklevel=1)

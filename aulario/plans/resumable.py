@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from aulario.editions import EDITIONS
 from aulario.operators.joins import lacking_match, lookup
 from aulario.schemas import ADOPTIONS
+from aulario.sources.partitioning import by_subject
 from aulario.sources.scratch import materialize
 from aulario.sources.typed import typed_adoptions
 from aulario.sources.warehouse import Warehouse
@@ -28,7 +30,7 @@ def load_missing_files(
         stop_after: The most files to load in this run, which bounds the work that a failure costs.
     """
     with warehouse.change() as change:
-        change.create("adoptions", ADOPTIONS, exist_ok=True)
+        change.create("adoptions", ADOPTIONS, by_subject(EDITIONS), exist_ok=True)
         change.create(FINISHED_FILES, _FILE_NAME, exist_ok=True)
 
     files = adoptions.select("source_file").distinct()

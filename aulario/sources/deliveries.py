@@ -34,7 +34,7 @@ from aulario.operators.spreading import side_by_side
 from aulario.schemas import NO_PARENT, OPTIONAL_REGISTRY_HEADERS, PRIVATE, PUBLIC
 from aulario.sources.csv_scan import has_plain_records, scan_records
 from aulario.sources.filesystem import Entry, FileSystem, exact_pattern
-from aulario.sources.large_csv import survey_lines
+from aulario.sources.large_csv import first_pass
 from aulario.sources.layouts import (
     FIELDS,
     NOT_IN_FILE,
@@ -268,7 +268,7 @@ def _by_size(
         return
     lines = scan(is_large, lineSep="\n")
     if not lines.isEmpty():
-        headers, *records = survey_lines(lines, _widths(like.dataset))
+        headers, *records = first_pass(lines, _widths(like.dataset))
         large = _with_layout(headers, like)
         joined = (lookup(part, large, ["file"], "inner", salted=True) for part in records)
         named = (part.withColumnRenamed("text", "record") for part in joined)

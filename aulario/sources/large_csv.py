@@ -27,7 +27,7 @@ _ENDINGS = ("from_outside", "from_inside")
 _NUMERIC_FIELD = r'(?:\A|,)"?\d++"?[,\r]'
 
 
-class Survey(NamedTuple):
+class FirstPass(NamedTuple):
     """What the first pass over some files finds.
 
     Attributes:
@@ -42,7 +42,7 @@ class Survey(NamedTuple):
     set_aside: DataFrame
 
 
-def survey_lines(lines: DataFrame, widths: range) -> Survey:
+def first_pass(lines: DataFrame, widths: range) -> FirstPass:
     """Find the header of each file, and the records that are not simply one line.
 
     Args:
@@ -61,7 +61,7 @@ def survey_lines(lines: DataFrame, widths: range) -> Survey:
         judged = lacking_match(judged, misread, ["file"], salted=True)
 
     placed = lookup(loose, files.select("file", "header_place"), ["file"], "inner", salted=True)
-    return Survey(
+    return FirstPass(
         files.select("file", "source_file", "header", "scannable"),
         judged.where("whole").select("file", F.rtrim(text, F.lit("\r")).alias("text")),
         placed.where("place != header_place").select("file", "text"),

@@ -11,15 +11,9 @@ from aulario.enrolment import queries as enrolment
 from aulario.enrolment.anomalies import JumpRule
 from aulario.maintenance.cleaning import prune_stored_subjects
 from aulario.maintenance.reissues import merge_reissues
-from aulario.plans.builds import (
-    BuildOptions,
-    IncompleteEditionWarning,
-    build_edition,
-    load_report,
-    table_contents,
-)
+from aulario.plans.builds import BuildOptions, build_edition, load_report, table_contents
 from aulario.plans.imports import import_deliveries, rows_per_source
-from aulario.plans.regions import regional_files
+from aulario.plans.regions import IncompleteEditionWarning, regional_files
 from aulario.reports import queries as reports
 from aulario.reports.italian_names import register_italian_views
 from aulario.reports.views import view_totals
