@@ -11,12 +11,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from aulario.llm.batches import binary_array, bytes_of, offsets_of, ranges
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-REMEMBERED_BYTES = 16 * 2**20
+REMEMBERED_BYTES = 3 * 2**20
 SEGMENTS_PER_CALL = 256
 
 # In UTF-8, the last byte but one of every non-ASCII white space is one of these.
@@ -37,7 +38,7 @@ def read_vocabulary(path: str | None = None) -> str:
         for token in parts["added_tokens"]
     )
     plain = splitting.items() <= (parts["pre_tokenizer"] or {}).items() and not parts["normalizer"]
-    if across_segments or not plain:
+    if across_segments or not plain or "merges" not in parts["model"]:
         raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
     return definition
 
@@ -48,11 +49,11 @@ class Encoder:
     def __init__(self, vocabulary: str):
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        tokens = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self._tokenizer, tokens = _load(vocabulary)
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._token_bytes = np.zeros(max(*tokens.values(), *added) + 1, np.int64)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+        for number, token in added.items():
             self._token_bytes[number] = len(token.content.encode())
         self._forget()
 
@@ -108,6 +109,23 @@ def segment_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+def _load(definition: str) -> tuple[Tokenizer, dict[str, int]]:
+    """A tokenizer and its vocabulary.
+
+    The merges are handed over apart from the rest. Reading them as JSON would take the tokenizer
+    several times the memory that it then needs, and the process would never get that back.
+    """
+    parts = json.loads(definition)
+    model = parts["model"]
+    added = {token["content"]: token["id"] for token in parts["added_tokens"]}
+    outline = parts | {"model": model | {"vocab": added, "merges": []}}
+    tokenizer = Tokenizer.from_str(json.dumps(outline))
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    options = {name: value for name, value in model.items() if value and name != "type"}
+    tokenizer.model = BPE(**options | {"merges": list(map(tuple, pairs))})
+    return tokenizer, model["vocab"]
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each byte offset, whether a pre-token surely ends there, whatever lies further away.
 

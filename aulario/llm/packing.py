@@ -34,6 +34,9 @@ ROUND_SPAN = 0.25
 # Spark numbers the rows of each partition in this many low bits.
 POSITION_BITS = 33
 
+# Encoding takes about thirty times the size of the text that is encoded at once.
+ENCODING_SLICE_BYTES = 2**20
+
 
 def cut_pieces(
     docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0
@@ -52,7 +55,8 @@ def cut_pieces(
         return lambda texts: [_pieces(*encoder.encode(texts), capacity, end_id)]
 
     added = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
-    return annotate(docs, make_kernel, added).select("doc_id", F.inline("pieces"))
+    cut = annotate(docs, make_kernel, added, slice_bytes=ENCODING_SLICE_BYTES)
+    return cut.select("doc_id", F.inline("pieces"))
 
 
 def pack_best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
