@@ -57,9 +57,12 @@ def predict_listed_adoption(
             return held_out.withColumn("probability", F.lit(max(seen, default=0.5)))
         penalty = PRIOR_SCHOOLS / sum(outcome.schools for outcome in training)
         learner = LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS, tol=1e-4)
-        scored = learner.fit(examples.where(F.col("fold") != fold)).transform(held_out)
-        of_adopting = vector_to_array(scored.probability)[1]
-        return scored.select(*examples.columns, of_adopting.alias("probability"))
+        model = learner.fit(examples.where(F.col("fold") != fold))
+        # The model holds its session, which cannot be sent to tasks once it has had an observation.
+        features = vector_to_array(F.col("features"))
+        weights = model.coefficients.toArray().tolist()
+        log_odds = model.intercept + sum(features[at] * weight for at, weight in enumerate(weights))
+        return held_out.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
     scored = reduce(DataFrame.union, side_by_side(examples.sparkSession, score, range(FOLDS)))
     return scored.select("school_code", "adopted_before", "adopted", "probability")
