@@ -1,18 +1,20 @@
 """Block-max WAND over one shard of an inverted index, for many queries at once.
 
-Postings are cut into blocks of neighbouring documents, and each list knows its greatest score in
-each block (Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011). Every
-query has a threshold, the k-th best score so far, which rises from block to block. Ever tighter
-bounds must reach it before anything is scored in full:
+Every query has a threshold, the k-th best score so far, and skips a shard unless the maxima of its
+lists reach it. A query of few terms then moves cursors through the lists, as ``cursors`` describes,
+by the block bounds that the index stores.
 
-1. The sum of the maxima of its lists, or the query skips the shard.
-2. For some document of a block, the pivot: its score in the short lists, which cost no more to read
-   than to skip, plus the block maxima of the long ones. Otherwise the query skips the block.
-3. That document's score in single precision, rounded up.
+With hundreds of terms nearly every document is a pivot, and sorting cursors costs more than it
+saves. Such queries take the same tests together, on arrays, a block of documents at a time:
 
-The tests run on arrays, a block at a time, where the paper moves one cursor at a time.
+1. For some document of the block, the pivot: its score in the short lists, which cost no more to
+   read than to skip, plus the block maxima of the long ones. Otherwise the query skips the block.
+2. That document's score in single precision, rounded up.
+
+Both ways give the same hits.
 """
 
+from bisect import insort
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from aulario.llm.batches import offsets_of, owners_of, ranges, runs_within
+from aulario.llm.cursors import Cursor, pivots
+
+POSTINGS_PER_BLOCK = 32
+CURSOR_TERMS = 16
 
 # Scores are rounded, so that ties do not depend on the order in which terms were added.
 DECIMALS = 6
@@ -38,7 +44,11 @@ POSTINGS_PER_STEP = 2**15
 
 
 class Shard(NamedTuple):
-    """An inverted index. Postings are ordered by term, then by the place of their document."""
+    """An inverted index. Postings are ordered by term, then by the place of their document.
+
+    Each block of a list has its greatest count and its least spacing, the words of a document per
+    occurrence. The two bound its scores whatever the global statistics turn out to be.
+    """
 
     doc_ids: np.ndarray
     lengths: np.ndarray
@@ -46,6 +56,8 @@ class Shard(NamedTuple):
     list_sizes: np.ndarray
     documents: np.ndarray
     counts: np.ndarray
+    block_counts: np.ndarray
+    block_spacings: np.ndarray
 
 
 class Queries(NamedTuple):
@@ -59,41 +71,102 @@ class Queries(NamedTuple):
 
 
 class Ranking(NamedTuple):
-    """The parameters of a search. ``block_size`` is the number of documents in a block."""
+    """The parameters of a search.
+
+    Queries of up to ``cursor_terms`` terms move cursors. Longer ones are tested against
+    ``block_size`` documents at a time.
+    """
 
     k: int
     k1: float
     b: float
     mean_length: float
     block_size: int
+    cursor_terms: int = CURSOR_TERMS
+
+
+def posting_blocks(list_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of the lists among the blocks, and of the blocks among the postings."""
+    firsts, starts = offsets_of(-(-list_sizes // POSTINGS_PER_BLOCK)), offsets_of(list_sizes)
+    owner = owners_of(firsts)
+    heads = starts[owner] + (np.arange(len(owner)) - firsts[owner]) * POSTINGS_PER_BLOCK
+    return firsts, np.append(heads, starts[-1])
 
 
 class Searcher:
     """The best hits of each query in the shards seen so far.
 
     ``floors`` are scores that k hits of each query are known to reach elsewhere. ``evaluated``
-    counts the pairs of a query and a document that were scored in full.
+    counts the pairs of a query and a document that were scored in full, in either precision.
+    ``postings_scored`` counts each time that a posting's score is computed or added to a query's,
+    and every cell of a matrix product as well.
     """
 
     def __init__(self, queries: Queries, ranking: Ranking, floors: np.ndarray):
-        self._queries, self._ranking = queries, ranking
-        # An unpickled array has a copy of its dtype, with which ``ufunc.at`` is ten times slower.
-        self._idf = queries.idf.view(np.float64)
+        self._queries, self._ranking, self._idf = queries, ranking, queries.idf
         self._scores = np.full((len(queries.ids), ranking.k), -1.0)
         self._doc_ids = np.zeros(self._scores.shape, np.int64)
         self._needed = np.maximum(floors - SLACK, np.finfo(float).tiny)
         self._sizes = np.diff(queries.offsets)
-        self._asked_by = np.bincount(queries.terms, minlength=len(queries.idf))
-        self.evaluated = 0
+        self._walking = np.flatnonzero((self._sizes > 0) & (self._sizes <= ranking.cursor_terms))
+        self._sweeping = np.flatnonzero(self._sizes > ranking.cursor_terms)
+        swept = queries.terms[np.repeat(self._sizes > ranking.cursor_terms, self._sizes)]
+        self._asked_by = np.bincount(swept, minlength=len(queries.idf))
+        self.evaluated = self.postings_scored = 0
 
     def search(self, shard: Shard) -> None:
         """Take in the hits of one more shard."""
-        postings = self._scored_postings(shard)
+        known = pc.index_in(shard.terms, self._queries.vocabulary).fill_null(-1).to_numpy()
+        k1, b = self._ranking.k1, self._ranking.b
+        damping = k1 * (1 - b + b * shard.lengths / self._ranking.mean_length)
+        if len(self._walking):
+            self._walk(shard, known, damping.tolist())
+        if len(self._sweeping):
+            self._sweep(shard, known, damping)
+
+    def hits(self) -> list[np.ndarray]:
+        """The query id, the document id and the score of every hit."""
+        query, place = np.nonzero(self._scores >= 0)
+        return [self._queries.ids[query], self._doc_ids[query, place], self._scores[query, place]]
+
+    def _terms_of(self, queries: np.ndarray) -> np.ndarray:
+        return self._queries.terms[ranges(self._queries.offsets[queries], self._sizes[queries])]
+
+    def _walk(self, shard: Shard, known: np.ndarray, damping: list[float]) -> None:
+        """Search for the queries of few terms, one by one."""
+        lists = _BoundedLists(shard, known, self._idf, self._ranking)
+        firsts = offsets_of(self._sizes[self._walking])[:-1]
+        bounds = np.add.reduceat(lists.maxima[self._terms_of(self._walking)], firsts)
+        doc_ids, offsets = shard.doc_ids.tolist(), self._queries.offsets
+        for query in self._walking[bounds >= self._needed[self._walking]]:
+            cursors = lists.cursors(self._queries.terms[offsets[query] : offsets[query + 1]])
+            self._follow(query, cursors, damping, doc_ids)
+
+    def _follow(
+        self, query: int, cursors: list[Cursor], damping: list[float], doc_ids: list[int]
+    ) -> None:
+        """Score the pivots of one query. Its threshold rises with every hit."""
+        best = list(zip((-self._scores[query]).tolist(), self._doc_ids[query].tolist()))
+        needed = float(self._needed[query])
+        for matching in pivots(cursors, lambda: needed):
+            document = matching[0].document
+            score = sum(cursor.score(damping[document]) for cursor in matching)
+            self.evaluated += 1
+            self.postings_scored += len(matching)
+            if score >= needed:
+                insort(best, (-round(score, DECIMALS), doc_ids[document]))
+                best.pop()
+                needed = max(needed, -best[-1][0] - SLACK)
+        negated, self._doc_ids[query] = zip(*best)
+        self._scores[query], self._needed[query] = np.negative(negated), needed
+
+    def _sweep(self, shard: Shard, known: np.ndarray, damping: np.ndarray) -> None:
+        """Search for the queries of many terms, some hundreds at a time."""
+        postings = self._scored_postings(shard, known, damping)
         lists = _Lists(*postings, len(shard.doc_ids), self._ranking.block_size, self._asked_by)
-        asking, offsets = np.flatnonzero(self._sizes), self._queries.offsets
-        for first in range(0, len(asking), QUERIES_PER_STEP):
-            queries = asking[first : first + QUERIES_PER_STEP]
-            terms = self._queries.terms[offsets[queries[0]] : offsets[queries[-1] + 1]]
+        for first in range(0, len(self._sweeping), QUERIES_PER_STEP):
+            queries = self._sweeping[first : first + QUERIES_PER_STEP]
+            terms = self._terms_of(queries)
             wanted, sizes = lists.number_of.take(terms), self._sizes[queries]
             bounds = np.add.reduceat(lists.maxima.take(wanted), offsets_of(sizes)[:-1])
             hopeful = bounds >= self._needed[queries]
@@ -102,20 +175,17 @@ class Searcher:
                 partial, has_long = lists.read(owner, wanted[np.repeat(hopeful, sizes)])
                 for block in lists.blocks:
                     self._search_block(queries[hopeful], partial, has_long, block, shard.doc_ids)
-
-    def hits(self) -> list[np.ndarray]:
-        """The query id, the document id and the score of every hit."""
-        query, place = np.nonzero(self._scores >= 0)
-        return [self._queries.ids[query], self._doc_ids[query, place], self._scores[query, place]]
-
-    def _scored_postings(self, shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The postings of the terms that are asked for, with BM25 scores by global statistics."""
-        _, k1, b, mean_length, _ = self._ranking
-        known = pc.index_in(shard.terms, self._queries.vocabulary).fill_null(-1).to_numpy()
-        term = np.repeat(known, shard.list_sizes)
-        term, document, count = (values[term >= 0] for values in (term, *shard[-2:]))
-        damping = k1 * (1 - b + b * shard.lengths / mean_length)
-        return term, document, self._idf[term] * (k1 + 1) / (1 + damping[document] / count)
+        self.postings_scored += len(postings[0]) + lists.postings_read
+
+    def _scored_postings(
+        self, shard: Shard, known: np.ndarray, damping: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The postings of the terms that long queries ask for, with their BM25 scores."""
+        term = np.repeat(np.where(self._asked_by[known] > 0, known, -1), shard.list_sizes)
+        asked = term >= 0
+        term, document, count = term[asked], shard.documents[asked], shard.counts[asked]
+        weight = self._idf[term] * (self._ranking.k1 + 1)
+        return term, document, weight / (1 + damping[document] / count)
 
     def _search_block(
         self,
@@ -130,10 +200,12 @@ class Searcher:
         live = np.flatnonzero(partial.max(axis=1) + has_long @ block.maxima >= needed)
         rough = partial[live]
         rough += has_long[live] @ block.rough_scores
+        self.evaluated += rough.size
+        self.postings_scored += len(live) * block.scores.size
         live = live[rough.max(axis=1) >= needed[live]]
         if len(live):
             scores = partial[live] + has_long[live] @ block.scores
-            self.evaluated += scores.size
+            self.postings_scored += len(live) * block.scores.size
             self._keep_best(queries[live], scores, doc_ids[block.documents])
 
     def _keep_best(self, queries: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> None:
@@ -153,6 +225,44 @@ class Searcher:
         self._needed[queries] = np.maximum(self._needed[queries], kth - SLACK)
 
 
+class _BoundedLists:
+    """The lists of a shard with the maxima of their blocks. No posting is scored to get them.
+
+    ``known`` is each list's place in the vocabulary of the queries, or -1, and ``maxima`` has a
+    bound for each term of that vocabulary.
+    """
+
+    def __init__(self, shard: Shard, known: np.ndarray, idf: np.ndarray, ranking: Ranking):
+        k1, b = ranking.k1, ranking.b
+        self._firsts, heads = posting_blocks(shard.list_sizes)
+        self._starts, self._weights = offsets_of(shard.list_sizes), idf[known] * (k1 + 1)
+        self._documents, self._counts = memoryview(shard.documents), memoryview(shard.counts)
+        least = k1 * ((1 - b) / shard.block_counts + b * shard.block_spacings / ranking.mean_length)
+        self._block_maxima = self._weights[owners_of(self._firsts)] / (1 + least)
+        self._block_ends = shard.documents[heads[1:] - 1]
+
+        asked = np.flatnonzero(known >= 0)
+        self._list_of, self.maxima = np.full(len(idf), -1), np.zeros(len(idf))
+        self._list_of[known[asked]] = asked
+        maxima = np.maximum.reduceat(self._block_maxima, self._firsts[:-1])
+        self.maxima[known[asked]] = maxima[asked]
+
+    def cursors(self, terms: np.ndarray) -> list[Cursor]:
+        """A cursor at the start of the list of each term that the shard has."""
+        return [self._cursor(number) for number in self._list_of[terms].tolist() if number >= 0]
+
+    def _cursor(self, number: int) -> Cursor:
+        postings = slice(self._starts[number], self._starts[number + 1])
+        blocks = slice(self._firsts[number], self._firsts[number + 1])
+        return Cursor(
+            self._documents[postings],
+            self._counts[postings],
+            float(self._weights[number]),
+            self._block_ends[blocks].tolist(),
+            self._block_maxima[blocks].tolist(),
+        )
+
+
 class _Block(NamedTuple):
     """The long lists of a run of documents: their columns, and a row of scores for each."""
 
@@ -200,11 +310,13 @@ class _Lists:
         self._lengths = np.bincount(number[short], minlength=len(self.maxima))
         self._starts = offsets_of(self._lengths)
         self._document, self._score, self._size = document[short], score[short], size
+        self.postings_read = 0
 
     def read(self, query: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each query, every document's score in the short lists, and which long ones it has."""
         scores = np.zeros((query[-1] + 1, self._size))
         starts, lengths = self._starts.take(lists), self._lengths.take(lists)
+        self.postings_read += int(lengths.sum())
         for part in runs_within(lengths, POSTINGS_PER_STEP):
             postings = ranges(starts[part], lengths[part])
             cells = np.repeat(query[part] * self._size, lengths[part])

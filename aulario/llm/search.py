@@ -3,20 +3,31 @@
 Each shard is searched on its own, with document frequencies and a mean length taken over all
 shards. A score is then the same wherever its document lies, and merging the best hits of the
 shards is exact.
+
+The queries are stored in bundles of bounded size. A task reads some bundles and some shards from
+the shared folder, so neither is broadcast, and the index is never shuffled.
 """
 
+import io
 from collections.abc import Iterator
-from functools import reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulario.llm.batches import list_array, offsets_of, owners_of, slices, text_of
-from aulario.llm.block_max import Queries, Ranking, Searcher, Shard
+from aulario.llm.batches import (
+    binary_array,
+    bytes_of,
+    list_array,
+    offsets_of,
+    owners_of,
+    slices,
+    text_of,
+)
+from aulario.llm.block_max import CURSOR_TERMS, Queries, Ranking, Searcher, Shard, posting_blocks
 from aulario.llm.words import scramble, split_words
 from aulario.operators.joins import lookup
 from aulario.operators.ranking import top_per_group
@@ -26,8 +37,9 @@ from aulario.sources.tables import literal_table
 SHARD_BYTES = 8 * 2**20
 SHARD_SCHEMA = (
     "doc_ids array<long>, lengths array<int>, terms array<binary>, list_sizes array<int>, "
-    "documents binary, counts binary, turn double"
+    "documents binary, counts binary, block_counts binary, block_spacings binary, turn double"
 )
+ARRAY_FIELDS = 4
 HIT_SCHEMA = "query_id long, doc_id long, score double"
 
 # Shards are searched in growing waves, and each wave starts from the thresholds of those before.
@@ -58,7 +70,8 @@ def search(
     k1: float = 1.2,
     b: float = 0.75,
     block_size: int = 512,
-    terms_per_pass: int = 4_000_000,
+    cursor_terms: int = CURSOR_TERMS,
+    terms_per_bundle: int = 2_000_000,
 ) -> DataFrame:
     """For each ``query_id`` and ``text``, the ``rank``, ``doc_id`` and ``score`` of its top k.
 
@@ -67,9 +80,12 @@ def search(
     documents that share a term are hits, so a null or empty query has none. Query ids are treated
     as ``build_index`` treats document ids.
 
-    The index should be stored, because it is read several times. The queries are broadcast about
-    ``terms_per_pass`` terms at a time, and each such block takes one pass over the index.
+    The index should be stored, because it is read several times. A bundle holds whole queries with
+    about ``terms_per_bundle`` terms in all. That figure changes only the speed, as do
+    ``block_size`` and ``cursor_terms``, which ``Ranking`` explains.
     """
+    if k < 1 or k1 < 0 or not 0 <= b <= 1:
+        raise ValueError("k must be positive, k1 not negative, and b from 0 to 1")
     documents, words, shards = index.agg(
         F.sum(F.size("doc_ids")),
         F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, size: total + size)),
@@ -77,23 +93,26 @@ def search(
     ).first()
     if not words:
         return _no_hits(index.sparkSession)
-    ranking = Ranking(k, k1, b, words / documents, block_size)
+    ranking = Ranking(k, k1, b, words / documents, block_size, cursor_terms)
 
     asked = Snapshot(_query_terms(queries))
-    frequencies = Snapshot(
+    frequencies = (
         index.select(F.inline(F.arrays_zip("terms", "list_sizes")))
         .groupBy(F.col("terms").alias("term"))
         .agg(F.sum("list_sizes").alias("frequency"))
     )
-    passes = (asked.rows.agg(F.sum(F.size("terms") + 1)).first()[0] or 0) // terms_per_pass + 1
-    waves, results = _waves(index, shards), []
-    for number in range(passes):
-        block = asked.rows.where(F.pmod(F.xxhash64("query_id"), passes) == number)
-        compact = _collect(block, frequencies.rows, documents)
-        results.append(_search_in_waves(waves, compact, ranking))
+    count = (asked.rows.agg(F.sum(F.size("terms") + 1)).first()[0] or 0) // terms_per_bundle + 1
+    bundle = F.pmod(F.xxhash64("query_id"), count).alias("bundle")
+    bundles = Snapshot(_bundled(asked.rows.select("*", bundle), frequencies, documents))
     asked.discard()
-    frequencies.discard()
-    return reduce(DataFrame.union, results)
+
+    best = _no_hits(index.sparkSession)
+    for wave in _waves(index, shards):
+        primed = Snapshot(bundles.rows.join(_floors(best, bundle, k), "bundle", "left"))
+        best = materialize(_ranked(_hits(primed.rows, wave, ranking).union(best.drop("rank")), k))
+        primed.discard()
+    bundles.discard()
+    return best
 
 
 def index_shard(doc_ids: np.ndarray, texts: pa.Array) -> Shard:
@@ -112,9 +131,14 @@ def index_shard(doc_ids: np.ndarray, texts: pa.Array) -> Shard:
     order = np.lexsort((-lengths, typical % max(len(vocabulary), 1)))
     places = np.argsort(order)[document]
     by_place = np.argsort(term * len(texts) + places)
-    small = (lengths[order], list_sizes, places[by_place], counts[by_place])
-    lengths, list_sizes, places, counts = (values.astype("<i4") for values in small)
-    return Shard(doc_ids[order], lengths, vocabulary.cast(pa.binary()), list_sizes, places, counts)
+    lengths, places, counts = lengths[order], places[by_place], counts[by_place]
+
+    heads = posting_blocks(list_sizes)[1][:-1]
+    block_counts = np.maximum.reduceat(counts, heads)
+    block_spacings = np.minimum.reduceat(lengths[places] // counts, heads)
+    small = (lengths, list_sizes, places, counts, block_counts, block_spacings)
+    lengths, *lists = (values.astype("<i4") for values in small)
+    return Shard(doc_ids[order], lengths, vocabulary.cast(pa.binary()), *lists)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -132,18 +156,17 @@ def _indexed(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[Sh
 
 
 def _as_row(shard: Shard) -> pa.RecordBatch:
-    lists = [list_array(values, np.array([0, len(values)])) for values in shard[:-2]]
-    postings = [pa.array([values.tobytes()]) for values in shard[-2:]]
+    lists = [list_array(values, np.array([0, len(values)])) for values in shard[:ARRAY_FIELDS]]
+    postings = [pa.array([values.tobytes()]) for values in shard[ARRAY_FIELDS:]]
     turn = scramble(shard.doc_ids[:1].view(np.uint64)) / 2.0**64
     return pa.record_batch([*lists, *postings, turn], [*Shard._fields, "turn"])
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    for batch in batches:
-        for doc_ids, lengths, terms, sizes, *postings in zip(*batch.select(Shard._fields).columns):
-            doc_ids, lengths, sizes = (cell.values.to_numpy() for cell in (doc_ids, lengths, sizes))
-            documents, counts = (np.frombuffer(cell.as_buffer(), "<i4") for cell in postings)
-            yield Shard(doc_ids, lengths, terms.values, sizes, documents, counts)
+def _as_shard(row: pa.StructScalar) -> Shard:
+    doc_ids, lengths, terms, sizes, *postings = (row[name] for name in Shard._fields)
+    doc_ids, lengths, sizes = (cell.values.to_numpy() for cell in (doc_ids, lengths, sizes))
+    postings = (np.frombuffer(cell.as_py(), "<i4") for cell in postings)
+    return Shard(doc_ids, lengths, terms.values, sizes, *postings)
 
 
 def _query_terms(queries: DataFrame) -> DataFrame:
@@ -158,20 +181,37 @@ def _query_terms(queries: DataFrame) -> DataFrame:
             yield pa.record_batch([shard.doc_ids, lists], ["query_id", "terms"])
 
     as_docs = queries.select(F.col("query_id").alias("doc_id"), "text")
-    return _texts(as_docs).mapInArrow(transpose, "query_id long, terms array<binary>")
+    asked = _texts(as_docs).mapInArrow(transpose, "query_id long, terms array<binary>")
+    return asked.where(F.size("terms") > 0)
+
 
+def _bundled(asked: DataFrame, frequencies: DataFrame, documents: int) -> DataFrame:
+    """Each ``bundle`` as one row: its ``queries`` with the idf of their terms, as numpy arrays."""
 
-def _collect(block: DataFrame, frequencies: DataFrame, documents: int) -> Queries:
-    """A block of queries with the idf of its terms, in the compact form that tasks get."""
-    wanted = block.select(F.explode("terms").alias("term")).distinct()
-    known = lookup(wanted, frequencies, ["term"]).fillna(0).toArrow().sort_by("frequency")
-    vocabulary, frequency = known["term"].combine_chunks(), known["frequency"].to_numpy()
-    idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
+    def pack(rows: pa.Table, known: pa.Table) -> pa.Table:
+        known, packed = known.sort_by("frequency"), io.BytesIO()
+        vocabulary, frequency = known["term"].combine_chunks(), known["frequency"].to_numpy()
+        np.savez(
+            packed,
+            rows["query_id"].to_numpy(),
+            offsets_of(pc.list_value_length(rows["terms"]).to_numpy()),
+            pc.index_in(pc.list_flatten(rows["terms"]), vocabulary).to_numpy(),
+            *bytes_of(vocabulary),
+            np.log1p((documents - frequency + 0.5) / (frequency + 0.5)),
+        )
+        return pa.table({"bundle": rows["bundle"][:1], "queries": [packed.getvalue()]})
 
-    rows = block.toArrow()
-    terms = pc.index_in(pc.list_flatten(rows["terms"]), vocabulary).to_numpy()
-    offsets = offsets_of(pc.list_value_length(rows["terms"]).to_numpy())
-    return Queries(rows["query_id"].to_numpy(), offsets, terms, vocabulary, idf)
+    wanted = asked.select(F.col("bundle").alias("wanted_by"), F.explode("terms").alias("term"))
+    known = lookup(wanted.distinct(), frequencies, ["term"]).fillna(0, "frequency")
+    together = asked.groupBy("bundle").cogroup(known.groupBy("wanted_by"))
+    return together.applyInArrow(pack, "bundle long, queries binary")
+
+
+def _as_searcher(row: pa.StructScalar, ranking: Ranking) -> Searcher:
+    ids, offsets, terms, *words, idf = np.load(io.BytesIO(row["queries"].as_py())).values()
+    queries = Queries(ids, offsets, terms, binary_array(*words).cast(pa.binary()), idf)
+    kth = {floor["query_id"]: floor["score"] for floor in row["floors"].as_py() or []}
+    return Searcher(queries, ranking, np.array([kth.get(query, 0.0) for query in ids.tolist()]))
 
 
 def _waves(index: DataFrame, shards: int) -> list[DataFrame]:
@@ -183,25 +223,26 @@ def _waves(index: DataFrame, shards: int) -> list[DataFrame]:
     return [index.where((turn > low) & (turn <= high)) for low, high in pairwise([-1, *cuts, 1])]
 
 
-def _search_in_waves(waves: list[DataFrame], queries: Queries, ranking: Ranking) -> DataFrame:
-    spark = waves[0].sparkSession
-    best, shared = _no_hits(spark), spark.sparkContext.broadcast(tuple(queries))
-    for shards in waves:
-        kth = dict(best.where(F.col("rank") == ranking.k).select("query_id", "score").collect())
-        floors = np.array([kth.get(query, 0.0) for query in queries.ids.tolist()])
+def _floors(best: DataFrame, bundle: Column, k: int) -> DataFrame:
+    """For each bundle, the k-th best score of those of its queries that have k hits."""
+    kth = best.where(F.col("rank") == k)
+    return kth.groupBy(bundle).agg(F.collect_list(F.struct("query_id", "score")).alias("floors"))
+
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hits(bundles: DataFrame, shards: DataFrame, ranking: Ranking) -> DataFrame:
+    """Search each shard for each bundle. A task carries its thresholds from shard to shard."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for _, of_bundle in groupby(rows, lambda row: row["bundle"].as_py()):
             searcher = None
-            for shard in _shards(batches):
-                searcher = searcher or Searcher(Queries(*shared.value), ranking, floors)
-                searcher.search(shard)
-            if searcher:
-                yield pa.record_batch(searcher.hits(), ["query_id", "doc_id", "score"])
-
-        hits = shards.mapInArrow(scan, HIT_SCHEMA).union(best.drop("rank"))
-        best = materialize(_ranked(hits, ranking.k))
-    shared.destroy()
-    return best
+            for row in of_bundle:
+                searcher = searcher or _as_searcher(row, ranking)
+                searcher.search(_as_shard(row))
+            yield pa.record_batch(searcher.hits(), ["query_id", "doc_id", "score"])
+
+    # With this hint a task reads one partition of each side where it is stored.
+    return bundles.hint("shuffle_replicate_nl").crossJoin(shards).mapInArrow(scan, HIT_SCHEMA)
 
 
 def _no_hits(spark: SparkSession) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 
 from aulario.llm import queries
 from aulario.llm.block_max import Queries, Ranking, Searcher
+from aulario.llm.cursors import Cursor, pivots
 from aulario.llm.search import build_index, index_shard, search
 from aulario.sources.scratch import materialize
 from tests.llm.made_up import documents, prose
@@ -42,14 +44,16 @@ def as_hits(found):
     return {row[:3]: row.score for row in rows}
 
 
-def test_many_small_shards_blocks_and_passes_give_the_exact_hits(spark):
+@pytest.mark.parametrize("cursor_terms", [0, 16, 10**6])
+def test_many_small_shards_blocks_and_bundles_give_the_exact_hits(spark, cursor_terms):
     texts = {n: prose(n, 5 + n % 70, ["north", "south"][n % 2]) for n in range(300)}
     texts |= {-n: texts[7] for n in range(1, 12)} | {300: None, 301: "", 302: prose(1, 30_000)}
     asked = {0: texts[7], 1: "MA ri", 2: "unknown", 3: None, 4: "", 5: texts[302], 6: texts[40]}
     docs = documents(spark, texts, "terms", "count")
     index = materialize(build_index(docs.union(docs.limit(5)), shard_bytes=3000))
     wanted = documents(spark, asked).withColumnRenamed("doc_id", "query_id")
-    found = search(index, wanted.union(wanted), 5, block_size=4, terms_per_pass=5000)
+    sizes = {"block_size": 4, "cursor_terms": cursor_terms, "terms_per_bundle": 5000}
+    found = search(index, wanted.union(wanted), 5, **sizes)
     assert index.count() > 16 and as_hits(found) == score_everything(texts, asked, 5)
 
 
@@ -63,6 +67,78 @@ def test_most_documents_are_never_scored_for_a_short_query():
     assert searcher.hits()[1].tolist() == [0] and searcher.evaluated < len(texts) / 20
 
 
+def searched(texts, asked, k, cursor_terms):
+    """A searcher that has seen the texts as one shard, and the postings of the asked terms."""
+    shard = index_shard(np.arange(len(texts)), pa.array(texts))
+    places = {term.decode(): place for place, term in enumerate(shard.terms.to_pylist())}
+    runs = [[places[word] for word in set(query.split()) & places.keys()] for query in asked]
+    offsets, terms = np.cumsum([0, *map(len, runs)]), np.concatenate(runs).astype(int)
+    idf = np.log1p((len(texts) - shard.list_sizes + 0.5) / (shard.list_sizes + 0.5))
+    wanted = Queries(np.arange(len(asked)), offsets, terms, shard.terms, idf)
+    ranking = Ranking(k, 1.2, 0.75, shard.lengths.mean(), 64, cursor_terms)
+    searcher = Searcher(wanted, ranking, np.zeros(len(asked)))
+    searcher.search(shard)
+    return searcher, shard.list_sizes[terms].sum()
+
+
+def skewed_texts(seed, count, longest):
+    random = np.random.default_rng(seed)
+    words = (random.zipf(1.3, size) % 500 for size in random.integers(1, longest + 1, count))
+    return [" ".join(f"w{number}" for number in numbers) for numbers in words]
+
+
+@pytest.mark.parametrize("cursor_terms", [0, 4, 100])
+@pytest.mark.parametrize("k", [1, 10, 2000])
+def test_lists_of_many_blocks_with_many_ties_give_the_exact_hits(k, cursor_terms):
+    texts, asked = skewed_texts(1, 500, 40) * 2, skewed_texts(2, 40, 12)
+    hits = zip(*searched(texts, asked, k, cursor_terms)[0].hits())
+    found = {
+        (query, rank, doc_id): score
+        for query, own in groupby(hits, lambda hit: hit[0])
+        for rank, (_, doc_id, score) in enumerate(own, 1)
+    }
+    assert found == score_everything(dict(enumerate(texts)), dict(enumerate(asked)), k)
+
+
+def test_cursors_skip_most_postings_and_count_each_one_they_score(monkeypatch):
+    calls, score = [], Cursor.score
+    monkeypatch.setattr(Cursor, "score", lambda *given: calls.append(given) or score(*given))
+    searcher, postings = searched(skewed_texts(3, 8000, 80), skewed_texts(4, 30, 8), 10, 16)
+    assert searcher.postings_scored == len(calls) and 0 < len(calls) < postings / 5
+
+
+def test_a_block_whose_maximum_falls_short_is_jumped_over():
+    common = Cursor(range(12), [1] * 12, 1.0, [3, 7, 11], [0.2, 0.9, 0.2])
+    rare = Cursor([1, 5, 10], [1] * 3, 1.0, [10], [0.5])
+    found = [[cursor.document for cursor in on] for on in pivots([common, rare], lambda: 1.0)]
+    assert found == [[5, 5]]
+
+
+def test_queries_are_neither_collected_nor_broadcast(spark, monkeypatch):
+    texts, collected = dict(enumerate(skewed_texts(5, 200, 30))), []
+    docs = documents(spark, texts)
+    collect = type(docs).collect
+
+    def recorded(frame):
+        collected.append(collect(frame))
+        return collected[-1]
+
+    with monkeypatch.context() as patch:
+        patch.delattr(type(spark.sparkContext), "broadcast")
+        patch.setattr(type(docs), "toArrow", None)
+        patch.setattr(type(docs), "collect", recorded)
+        found = search(materialize(build_index(docs)), docs.withColumnRenamed("doc_id", "query_id"))
+    assert {len(rows) for rows in collected} == {1}
+    assert as_hits(found) == score_everything(texts, texts, 10)
+
+
+@pytest.mark.parametrize("cursor_terms", [0, 16])
+def test_a_shard_without_words_is_passed_over(spark, cursor_terms):
+    index = materialize(build_index(documents(spark, ["?!", "a b", "...", "c"]), shard_bytes=1))
+    wanted = documents(spark, ["b", None]).withColumnRenamed("doc_id", "query_id")
+    assert list(as_hits(search(index, wanted, cursor_terms=cursor_terms))) == [(0, 1, 1)]
+
+
 @pytest.mark.parametrize(("texts", "asked"), [([], ["a"]), ([None, "?"], ["a"]), (["a"], [])])
 def test_nothing_to_search_or_to_ask(spark, texts, asked):
     wanted = documents(spark, asked).withColumnRenamed("doc_id", "query_id")
