@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -25,6 +25,16 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Give the session a limit on the bytes of an Arrow batch, unless it has its own.
+
+    Spark's default batches take hundreds of megabytes outside the heap, which an executor never
+    returns.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def annotate(
     rows: DataFrame,
     make_kernel: Callable[[], Kernel],
@@ -34,10 +44,8 @@ def annotate(
 ) -> DataFrame:
     """Add columns that are computed from each row's text, without a shuffle.
 
-    Other columns stay in the JVM. One that has the name of an added column is replaced.
-
-    Unless the session has its own limit on the bytes of an Arrow batch, it is given one. Spark's
-    default batches take hundreds of megabytes outside the heap, which an executor never returns.
+    Other columns stay in the JVM. One that has the name of an added column is replaced. The
+    session's batches are bounded by ``limit_batch_bytes``.
 
     Args:
         rows: The table to add to.
@@ -47,8 +55,7 @@ def annotate(
         inputs: The kernel's arguments, of which the first is the text. By default, ``text``.
         slice_bytes: The most text that a kernel gets at once, unless a single text is longer.
     """
-    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    limit_batch_bytes(rows.sparkSession)
     schema = StructType.fromDDL(added)
     fields = list(to_arrow_type(schema))
 

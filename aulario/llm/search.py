@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from aulario.llm.batches import (
     binary_array,
     bytes_of,
+    limit_batch_bytes,
     list_array,
     offsets_of,
     owners_of,
@@ -57,6 +58,7 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     ``shard_bytes`` is a shard of its own, held whole by one task. The result can be written as
     Parquet and searched later.
     """
+    limit_batch_bytes(docs.sparkSession)
     return _texts(docs).mapInArrow(
         lambda batches: map(_as_row, _indexed(batches, shard_bytes)), SHARD_SCHEMA
     )
@@ -86,6 +88,7 @@ def search(
     """
     if k < 1 or k1 < 0 or not 0 <= b <= 1:
         raise ValueError("k must be positive, k1 not negative, and b from 0 to 1")
+    limit_batch_bytes(index.sparkSession)
     documents, words, shards = index.agg(
         F.sum(F.size("doc_ids")),
         F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, size: total + size)),
@@ -150,9 +153,20 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _indexed(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[Shard]:
-    for batch in batches:
-        for part in slices(batch["text"], shard_bytes):
-            yield index_shard(batch["doc_id"][part].to_numpy(), batch["text"][part])
+    for rows in _regrouped(batches, shard_bytes):
+        yield index_shard(rows["doc_id"].to_numpy(), rows["text"])
+        pa.default_memory_pool().release_unused()
+
+
+def _regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole texts of up to ``size`` bytes, however small the batches that they come in."""
+    rest = []
+    for batch in filter(len, batches):
+        (rows,) = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()
+        runs = [rows[part] for part in slices(rows["text"], size)]
+        yield from runs[:-1]
+        rest = runs[-1:]
+    yield from rest
 
 
 def _as_row(shard: Shard) -> pa.RecordBatch:
@@ -239,6 +253,7 @@ def _hits(bundles: DataFrame, shards: DataFrame, ranking: Ranking) -> DataFrame:
             for row in of_bundle:
                 searcher = searcher or _as_searcher(row, ranking)
                 searcher.search(_as_shard(row))
+                pa.default_memory_pool().release_unused()
             yield pa.record_batch(searcher.hits(), ["query_id", "doc_id", "score"])
 
     # With this hint a task reads one partition of each side where it is stored.
