@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,11 +13,11 @@ from aulario.editions import LISTED_ISBNS, Edition
 from aulario.enrolment.anomalies import JumpRule, store_flags
 from aulario.maintenance.cleaning import correct_values, prune_subjects
 from aulario.operators.spreading import side_by_side
-from aulario.plans.ledger import FILE_COLUMNS, LEDGER_COLUMNS, Tally
+from aulario.plans.ledger import FILE_COLUMNS, LEDGER_COLUMNS, Tally, bits_of
 from aulario.plans.regions import warn_of_missing_regions
 from aulario.reports.adoptions import mark_listed
 from aulario.reports.views import serve_warehouse
-from aulario.schemas import ADOPTIONS, ENROLMENT, RAW_TABLES, SCHOOLS
+from aulario.schemas import ADOPTIONS, ENROLMENT, IRC_MASKED, RAW_TABLES, SCHOOLS
 from aulario.sources import typed
 from aulario.sources.deliveries import (
     CsvOptions,
@@ -194,13 +194,14 @@ def _store(
     deliveries: Sequence[Delivery],
 ) -> None:
     """Append rows to their tables, and record what each file gave as the same pass counts it."""
-    tally, every, masked = Tally(deliveries), F.lit(True), F.isnotnull("quality_flag")
+    tally, every = Tally(deliveries), [F.lit(True)]
     counted = {
         "schools": ("registry", {"rows_loaded": every}),
         "adoptions": ("adoptions", {"rows_loaded": every}),
-        "enrolment": ("enrolment", {"rows_loaded": every, "masked_rows": masked}),
         UNREADABLE_ENROLMENT: ("enrolment", {"rows_rejected": every}),
     }
+    if "enrolment" in additions:
+        counted["enrolment"] = ("enrolment", {"rows_loaded": every, **_audit_measures()})
 
     def append(table: str) -> None:
         rows, partitioning = additions[table], change.partitioning(table)
@@ -216,6 +217,16 @@ def _store(
         change.append(LOADED_FILES, tally.ledger(spark))
 
 
+def _audit_measures() -> dict[str, list[Column]]:
+    """What ``enrolment_audit`` says of the loaded head counts, as measures for a tally."""
+    students, flag = F.col("students"), F.col("quality_flag")
+    return {
+        "masked_rows": [flag.isNotNull()],
+        "students": bits_of(students),
+        "students_irc_masked": bits_of(F.when(flag == IRC_MASKED, students)),
+    }
+
+
 def _pending(
     warehouse: Warehouse, edition: Edition, options: BuildOptions, deliveries: Sequence[Delivery]
 ) -> list[Delivery]:

@@ -10,13 +10,21 @@ from aulario.sources.deliveries import Delivery
 from aulario.sources.tables import literal_table
 
 FILE_COLUMNS = "dataset string, source_file string, kind string, school_year int"
-MEASURES = ("rows_loaded", "rows_rejected", "masked_rows")
+MEASURES = ("rows_loaded", "rows_rejected", "masked_rows", "students", "students_irc_masked")
 LEDGER_COLUMNS = ", ".join([FILE_COLUMNS, *(f"{name} bigint" for name in MEASURES)])
 
+# A published count has at most nine digits.
+HEAD_COUNT_BITS = (10**9).bit_length()
+
 # Besides its name, what tells a file from the others of its dataset.
 _TAGS = {"adoptions": [], "registry": ["kind"], "enrolment": ["school_year"]}
 
 
+def bits_of(head_count: Column) -> list[Column]:
+    """A head count as a measure: whether each of its bits is set, from the lowest."""
+    return [head_count.bitwiseAND(1 << place) != 0 for place in range(HEAD_COUNT_BITS)]
+
+
 class Tally:
     """Counts the rows of some deliveries as they pass, so that no table has to be read again."""
 
@@ -24,18 +32,23 @@ class Tally:
         self._deliveries = deliveries
         self._observations: list[tuple[str, Observation]] = []
 
-    def watch(self, rows: DataFrame, dataset: str, **measures: Column) -> DataFrame:
-        """The same rows. Their first action counts, per file, those that meet each condition.
+    def watch(self, rows: DataFrame, dataset: str, **measures: Sequence[Column]) -> DataFrame:
+        """The same rows. Their first action adds up each measure per file.
+
+        A measure is given as conditions, of which the first counts 1, the next 2, then 4 and so
+        on. An observation can count by file but not sum by file, and this way needs no aggregate
+        for each file.
 
         No shuffle should follow, since the tasks before one may run, and count, a second time.
         """
         file = F.concat_ws("/", *_TAGS[dataset], "source_file")
         # With a counter for every file and one for null, this sketch is exact.
         counters = F.lit(len(self._deliveries) + 1)
-        counts = (
-            F.call_function("approx_top_k", F.when(met, file), counters, counters).alias(name)
-            for name, met in measures.items()
-        )
+
+        def by_file(met: Column) -> Column:
+            return F.call_function("approx_top_k", F.when(met, file), counters, counters)
+
+        counts = (F.array(*map(by_file, bits)).alias(name) for name, bits in measures.items())
         self._observations.append((dataset, observation := Observation()))
         return rows.observe(observation, *counts)
 
@@ -43,9 +56,10 @@ class Tally:
         """One row per delivery with its totals. All watched rows must have been written."""
         totals = defaultdict(Counter)
         for dataset, observation in self._observations:
-            for measure, counts in observation.get.items():
-                for file, count in counts:
-                    totals[dataset, file][measure] += count
+            for measure, bits in observation.get.items():
+                for place, counts in enumerate(bits):
+                    for file, count in counts:
+                        totals[dataset, file][measure] += count << place
 
         def entry(delivery: Delivery) -> tuple:
             tags = (str(getattr(delivery, tag)) for tag in _TAGS[delivery.dataset])

@@ -120,6 +120,25 @@ def test_the_totals_taken_while_writing_equal_a_recount(spark, input_dir, tmp_pa
     assert [sum(values) for values in list(zip(*recount))[2:]] == [6, 1, 4]
 
 
+def test_the_pupils_summed_while_writing_equal_the_audit(spark, tmp_path):
+    header = "CODICESCUOLA,NUMEROSTUDENTI,STUDENTIIRC\n"
+    bodies = {
+        "202324/same.csv": "A,999999999,<=3\n" * 5 + "B,0,0\nC,<=3,<=3\nD,n.d.,<=3\n",
+        "202425/same.csv": "".join(f"S{n},{2**n + n},1\n" for n in range(30)),
+        "202425/none.csv": "",
+        **{f"202223/part{n}.csv": f"S, {n} ,<=3\n" for n in range(20)},
+    }
+    files = {f"enrolment/school_year={name}": header + body for name, body in bodies.items()}
+    write_files(tmp_path / "in", files)
+    options = BuildOptions(load_enrolment=True)
+    build_edition(spark, EDITION_2024, tmp_path / "in", tmp_path / "out", options)
+    import_deliveries(spark, EDITION_2024, tmp_path / "in", str(tmp_path / "data"))
+    audit = enrolment.enrolment_audit(spark, str(tmp_path / "data"))
+    ledger = spark.table("loaded_files").select(audit.columns).collect()
+    assert_same_rows(ledger, [*audit.collect(), ("none.csv", 202425, 0, 0, 0, 0, 0)])
+    assert ("same.csv", 202324, 7, 1, 6, 4_999_999_998, 4_999_999_995) in ledger
+
+
 @pytest.mark.parametrize("buckets", [None, 2])
 def test_the_totals_of_a_single_file_and_of_an_empty_one(spark, tmp_path, buckets):
     counts = "CODICESCUOLA,NUMEROSTUDENTI,STUDENTIIRC\nA,9,8\nB,9,8\nC,9,<=3\n"
