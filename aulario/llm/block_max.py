@@ -42,6 +42,9 @@ ROUNDING = 1 + (MAX_LONG_LISTS + 2) * 2.0**-23
 QUERIES_PER_STEP = 256
 POSTINGS_PER_STEP = 2**15
 
+# Short lists are padded to rows of this many postings, which are copied whole.
+POSTINGS_PER_ROW = 4
+
 
 class Shard(NamedTuple):
     """An inverted index. Postings are ordered by term, then by the place of their document.
@@ -99,11 +102,13 @@ class Searcher:
     ``floors`` are scores that k hits of each query are known to reach elsewhere. ``evaluated``
     counts the pairs of a query and a document that were scored in full, in either precision.
     ``postings_scored`` counts each time that a posting's score is computed or added to a query's,
-    and every cell of a matrix product as well.
+    with all padding and every cell of a matrix product.
     """
 
     def __init__(self, queries: Queries, ranking: Ranking, floors: np.ndarray):
-        self._queries, self._ranking, self._idf = queries, ranking, queries.idf
+        self._queries, self._ranking = queries, ranking
+        # An unpickled array has a copy of its dtype, with which ``ufunc.at`` is ten times slower.
+        self._idf = queries.idf.view(np.float64)
         self._scores = np.full((len(queries.ids), ranking.k), -1.0)
         self._doc_ids = np.zeros(self._scores.shape, np.int64)
         self._needed = np.maximum(floors - SLACK, np.finfo(float).tiny)
@@ -116,7 +121,7 @@ class Searcher:
 
     def search(self, shard: Shard) -> None:
         """Take in the hits of one more shard."""
-        known = pc.index_in(shard.terms, self._queries.vocabulary).fill_null(-1).to_numpy()
+        known = _places(shard.terms, self._queries.vocabulary)
         k1, b = self._ranking.k1, self._ranking.b
         damping = k1 * (1 - b + b * shard.lengths / self._ranking.mean_length)
         if len(self._walking):
@@ -167,8 +172,8 @@ class Searcher:
         for first in range(0, len(self._sweeping), QUERIES_PER_STEP):
             queries = self._sweeping[first : first + QUERIES_PER_STEP]
             terms = self._terms_of(queries)
-            wanted, sizes = lists.number_of.take(terms), self._sizes[queries]
-            bounds = np.add.reduceat(lists.maxima.take(wanted), offsets_of(sizes)[:-1])
+            wanted, sizes = lists.number_of[terms], self._sizes[queries]
+            bounds = np.add.reduceat(lists.maxima[wanted], offsets_of(sizes)[:-1])
             hopeful = bounds >= self._needed[queries]
             if hopeful.any():
                 owner = owners_of(offsets_of(sizes[hopeful]))
@@ -195,18 +200,20 @@ class Searcher:
         block: "_Block",
         doc_ids: np.ndarray,
     ) -> None:
-        partial, has_long = partial[:, block.documents], has_long.take(block.columns, axis=1)
+        partial, has_long = partial[:, block.documents], has_long.T[block.columns].T
         needed = self._needed[queries] / ROUNDING
         live = np.flatnonzero(partial.max(axis=1) + has_long @ block.maxima >= needed)
         rough = partial[live]
         rough += has_long[live] @ block.rough_scores
         self.evaluated += rough.size
         self.postings_scored += len(live) * block.scores.size
-        live = live[rough.max(axis=1) >= needed[live]]
-        if len(live):
-            scores = partial[live] + has_long[live] @ block.scores
-            self.postings_scored += len(live) * block.scores.size
-            self._keep_best(queries[live], scores, doc_ids[block.documents])
+        reaching = rough.max(axis=1) >= needed[live]
+        if reaching.any():
+            live = live[reaching]
+            close = np.flatnonzero((rough[reaching] >= needed[live, None]).any(axis=0))
+            scores = partial[np.ix_(live, close)] + has_long[live] @ block.scores[close].T
+            self.postings_scored += scores.size * len(block.columns)
+            self._keep_best(queries[live], scores, doc_ids[block.documents][close])
 
     def _keep_best(self, queries: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> None:
         """Merge scores into the best so far, ties to the least id, and raise the thresholds."""
@@ -264,7 +271,7 @@ class _BoundedLists:
 
 
 class _Block(NamedTuple):
-    """The long lists of a run of documents: their columns, and a row of scores for each."""
+    """The long lists of a run of documents: rough scores by list, and exact ones by document."""
 
     documents: slice
     columns: np.ndarray
@@ -286,7 +293,7 @@ class _Lists:
         asked_by: np.ndarray,
     ):
         number = np.cumsum(np.diff(term, prepend=-1) != 0)
-        self.number_of = np.zeros(len(asked_by), np.int32)
+        self.number_of = np.zeros(len(asked_by), np.intp)
         self.number_of[term] = number
         self.maxima = np.zeros(number.max(initial=0) + 1)
         np.maximum.at(self.maxima, number, score)
@@ -294,47 +301,60 @@ class _Lists:
         block = document // block_size
         heads = np.flatnonzero(np.diff(number, prepend=0) | np.diff(block, prepend=0))
         lengths, short = np.diff(heads, append=len(term)), np.ones(len(term), bool)
-        self.blocks, self._column, self._width = [], np.full(len(self.maxima), -1, np.int32), 0
+        self.blocks, self._column, self._width = [], np.zeros(len(self.maxima), np.intp), 1
         for first in np.unique(block) * block_size:
             runs = np.flatnonzero(block[heads] == first // block_size)
             runs = runs[_long_lists(lengths[runs], asked_by[term[heads[runs]]])]
             postings = ranges(heads[runs], lengths[runs])
             short[postings] = False
-            scores = np.zeros((len(runs), min(block_size, size - first)))
+            scores = np.zeros((min(block_size, size - first), len(runs)))
             rows = owners_of(offsets_of(lengths[runs]))
-            scores[rows, document[postings] - first] = score[postings]
-            rough, columns = scores.astype(np.float32), self._columns_for(number[heads[runs]])
+            scores[document[postings] - first, rows] = score[postings]
+            rough = np.ascontiguousarray(scores.T, np.float32)
+            columns = self._columns_for(number[heads[runs]])
             documents = slice(first, first + block_size)
             self.blocks.append(_Block(documents, columns, rough.max(axis=1), rough, scores))
 
-        self._lengths = np.bincount(number[short], minlength=len(self.maxima))
-        self._starts = offsets_of(self._lengths)
-        self._document, self._score, self._size = document[short], score[short], size
-        self.postings_read = 0
+        sizes = np.bincount(number[short], minlength=len(self.maxima))
+        self._rows = -(-sizes // POSTINGS_PER_ROW)
+        self._starts, self._size, self.postings_read = offsets_of(self._rows), size, 0
+        self._document = np.zeros((self._starts[-1], POSTINGS_PER_ROW), np.intp)
+        self._score = np.zeros(self._document.shape)
+        places = ranges(self._starts[:-1] * POSTINGS_PER_ROW, sizes)
+        self._document.ravel()[places], self._score.ravel()[places] = document[short], score[short]
 
     def read(self, query: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each query, every document's score in the short lists, and which long ones it has."""
         scores = np.zeros((query[-1] + 1, self._size))
-        starts, lengths = self._starts.take(lists), self._lengths.take(lists)
-        self.postings_read += int(lengths.sum())
-        for part in runs_within(lengths, POSTINGS_PER_STEP):
-            postings = ranges(starts[part], lengths[part])
-            cells = np.repeat(query[part] * self._size, lengths[part])
-            cells += self._document.take(postings)
-            np.add.at(scores.ravel(), cells, self._score.take(postings))
-
-        # Lists that are nowhere long land in a spare last column.
-        has_long = np.zeros((len(scores), self._width + 1), np.float32)
-        has_long[query, self._column.take(lists)] = 1
-        return scores, has_long
+        short = np.flatnonzero(rows := self._rows[lists])
+        starts, rows, bases = self._starts[lists[short]], rows[short], query[short] * self._size
+        self.postings_read += int(rows.sum()) * POSTINGS_PER_ROW
+        for part in runs_within(rows, POSTINGS_PER_STEP // POSTINGS_PER_ROW):
+            taken = ranges(starts[part], rows[part])
+            cells = np.repeat(bases[part], rows[part] * POSTINGS_PER_ROW)
+            cells += self._document.take(taken, axis=0).ravel()
+            np.add.at(scores.ravel(), cells, self._score.take(taken, axis=0).ravel())
+
+        # Lists that are nowhere long land in a spare first column. Each column is contiguous.
+        has_long = np.zeros((self._width, len(scores)), np.float32)
+        has_long.ravel()[self._column[lists] * len(scores) + query] = 1
+        return scores, has_long.T
 
     def _columns_for(self, lists: np.ndarray) -> np.ndarray:
-        new = lists[self._column[lists] < 0]
+        new = lists[self._column[lists] == 0]
         self._column[new] = self._width + np.arange(len(new))
         self._width += len(new)
         return self._column[lists]
 
 
+def _places(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Each term's place in a vocabulary, or -1. The terms are hashed, as they are mostly fewer."""
+    found = pc.index_in(vocabulary, terms).fill_null(-1).to_numpy()
+    places, shared = np.full(len(terms), -1, np.int32), np.flatnonzero(found >= 0)
+    places[found[shared]] = shared
+    return places
+
+
 def _long_lists(lengths: np.ndarray, asked_by: np.ndarray) -> np.ndarray:
     """Which of a block's lists are long. Its busiest one tells about how many pairs are live."""
     meetings = lengths * asked_by
