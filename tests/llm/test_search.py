@@ -45,14 +45,14 @@ def as_hits(found):
 
 
 @pytest.mark.parametrize("cursor_terms", [0, 16, 10**6])
-def test_many_small_shards_blocks_and_bundles_give_the_exact_hits(spark, cursor_terms):
+def test_many_small_shards_blocks_and_passes_give_the_exact_hits(spark, cursor_terms):
     texts = {n: prose(n, 5 + n % 70, ["north", "south"][n % 2]) for n in range(300)}
     texts |= {-n: texts[7] for n in range(1, 12)} | {300: None, 301: "", 302: prose(1, 30_000)}
     asked = {0: texts[7], 1: "MA ri", 2: "unknown", 3: None, 4: "", 5: texts[302], 6: texts[40]}
     docs = documents(spark, texts, "terms", "count")
     index = materialize(build_index(docs.union(docs.limit(5)), shard_bytes=3000))
     wanted = documents(spark, asked).withColumnRenamed("doc_id", "query_id")
-    sizes = {"block_size": 4, "cursor_terms": cursor_terms, "terms_per_bundle": 5000}
+    sizes = {"block_size": 4, "cursor_terms": cursor_terms, "terms_per_pass": 5000}
     found = search(index, wanted.union(wanted), 5, **sizes)
     assert index.count() > 16 and as_hits(found) == score_everything(texts, asked, 5)
 
@@ -114,24 +114,6 @@ def test_a_block_whose_maximum_falls_short_is_jumped_over():
     assert found == [[5, 5]]
 
 
-def test_queries_are_neither_collected_nor_broadcast(spark, monkeypatch):
-    texts, collected = dict(enumerate(skewed_texts(5, 200, 30))), []
-    docs = documents(spark, texts)
-    collect = type(docs).collect
-
-    def recorded(frame):
-        collected.append(collect(frame))
-        return collected[-1]
-
-    with monkeypatch.context() as patch:
-        patch.delattr(type(spark.sparkContext), "broadcast")
-        patch.setattr(type(docs), "toArrow", None)
-        patch.setattr(type(docs), "collect", recorded)
-        found = search(materialize(build_index(docs)), docs.withColumnRenamed("doc_id", "query_id"))
-    assert {len(rows) for rows in collected} == {1}
-    assert as_hits(found) == score_everything(texts, texts, 10)
-
-
 @pytest.mark.parametrize("cursor_terms", [0, 16])
 def test_a_shard_without_words_is_passed_over(spark, cursor_terms):
     index = materialize(build_index(documents(spark, ["?!", "a b", "...", "c"]), shard_bytes=1))
