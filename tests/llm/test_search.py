@@ -3,10 +3,12 @@
 import math
 import re
 from collections import Counter
+from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from aulario.llm import queries
@@ -15,6 +17,7 @@ from aulario.llm.cursors import Cursor, pivots
 from aulario.llm.search import build_index, index_shard, search
 from aulario.sources.scratch import materialize
 from tests.llm.made_up import documents, prose
+from tests.plan_checks import scan_metric
 
 
 def score_everything(texts, asked, k):
@@ -133,3 +136,21 @@ def test_every_twentieth_sample_document_against_all(spark, sample_dir):
     asked = {doc_id: text for doc_id, text in texts.items() if doc_id % 20 == 0}
     found = queries.similar_documents(spark, sample_dir)
     assert as_hits(found) == score_everything(texts, asked, 10)
+
+
+def test_the_stored_index_is_read_one_shard_at_a_time(spark, tmp_path, monkeypatch):
+    texts = {n: prose(n, 40) for n in range(100)}
+    documents(spark, texts).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def inspecting(index, asked):
+        (file,) = index.inputFiles()
+        stored = pq.read_metadata(file)
+        assert stored.num_row_groups == stored.num_rows > 4
+        wave = index.where(index.turn <= min(turn for (turn,) in index.select("turn").collect()))
+        assert len(wave.collect()) == scan_metric(wave, "numOutputRows") == 1
+        return search(index, asked)
+
+    monkeypatch.setattr(queries, "build_index", partial(build_index, shard_bytes=3000))
+    monkeypatch.setattr(queries, "search", inspecting)
+    found = queries.similar_documents(spark, str(tmp_path))
+    assert as_hits(found) == score_everything(texts, {n: texts[n] for n in range(0, 100, 20)}, 10)
