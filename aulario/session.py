@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from aulario.sources.partitioning import OPEN_FILES, OPEN_FILES_SETTING
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -12,7 +14,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A write that routes rows to a few folders keeps their files open and need not sort first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    OPEN_FILES_SETTING: str(OPEN_FILES),
     # Sketches per publisher or subject number in the hundreds; beyond this Spark sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Iterations and micro-batches run the same plans again and can reuse the compiled code.

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from aulario.editions import Edition
@@ -14,6 +14,21 @@ from aulario.functions.corrections import is_pruned_sql
 MIN_SHARDS = 16
 MAX_SHARDS = 4096
 
+# A task that writes to fewer folders than this keeps a file open in each.
+OPEN_FILES = 64
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that deals rows to the folders of their values as they come.
+
+    By default Spark first sorts all rows of a task by folder, uncompressed, which takes gigabytes
+    for one split of a Parquet table. The session is given ``OPEN_FILES``, unless it has its own.
+    """
+    if columns and rows.sparkSession.conf.get(OPEN_FILES_SETTING, None) is None:
+        rows.sparkSession.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    return rows.write.partitionBy(*columns)
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -47,10 +62,12 @@ class Partitioning:
         placed = rows.withColumn("_place", F.xxhash64(*places))
         return placed.hint("rebalance", "_place").drop("_place")
 
-    def write(self, rows: DataFrame, folder: str) -> None:
-        """Write rows to a new folder."""
+    def write(self, rows: DataFrame, folder: str, rows_per_file: int | None = None) -> None:
+        """Write rows to a new folder, starting a new file after ``rows_per_file`` if given."""
         filters = {f"parquet.bloom.filter.enabled#{name}": True for name in self.bloom_filters}
-        writer = rows.withColumns(self.columns()).write.partitionBy(*self.by)
+        writer = partitioned_writer(rows.withColumns(self.columns()), *self.by)
+        if rows_per_file:
+            writer.option("maxRecordsPerFile", rows_per_file)
         writer.options(**filters).option("parquet.bloom.filter.adaptive.enabled", True)
         if not self.bucket_by:
             writer.parquet(folder)

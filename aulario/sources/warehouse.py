@@ -99,10 +99,10 @@ class Change(Tables):
         empty = {"schema": columns, "partitioning": layout, "partitions": []}
         self._tables.setdefault(table, empty)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, rows_per_file: int | None = None) -> DataFrame:
         """Add rows, repeats included, and return them as stored."""
         batch = self._new_batch(table)
-        self.partitioning(table).write(self._fitted(table, rows), batch)
+        self.partitioning(table).write(self._fitted(table, rows), batch, rows_per_file)
         return self.read(table, self._add_batch(table, batch))
 
     def route(self, rows: DataFrame, table: Column) -> dict[str, list[str]]:

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from aulario.session import get_session
+from aulario.sources.partitioning import OPEN_FILES_SETTING
 from aulario.sources.scratch import SHARED_FOLDER_SETTING
 from tests.awkward import AwkwardTables
 from tests.made_up import land
+from tests.plan_checks import record_write_plans
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +69,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def new_run(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
     """Makes the library forget which files it wrote, as a new application would not know."""
     return lambda: monkeypatch.setattr("aulario.sources.filesystem._made", set())
+
+
+@pytest.fixture
+def write_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[list[str]]:
+    """The plans of a test's writes, in a session that starts with Spark's default for them."""
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    spark.conf.unset(OPEN_FILES_SETTING)
+    yield record_write_plans(monkeypatch)
+    spark.conf.set(OPEN_FILES_SETTING, before)

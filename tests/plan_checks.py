@@ -1,6 +1,7 @@
 """Looking at the physical plans of a job."""
 
 import re
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -37,3 +38,29 @@ def check_written_plans(monkeypatch: pytest.MonkeyPatch) -> None:
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", checked)
+
+
+def record_write_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that gets the plan of every later write, with the steps that the writer adds."""
+    plans = []
+
+    def recording(write: Callable[..., None]) -> Callable[..., None]:
+        def recorded(writer: DataFrameWriter, path: str, **options: str) -> None:
+            jvm, state = writer._spark._jvm, writer._spark._jsparkSession.sessionState()
+            command = writer._jwrite.format(write.__name__).saveCommand(jvm.scala.Some(path))
+            not_run = jvm.org.apache.spark.sql.execution.CommandExecutionMode.SKIP()
+            plans.append(state.executePlan(command, not_run).executedPlan().toString())
+            write(writer, path, **options)
+
+        return recorded
+
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def assert_written_unsorted(plans: list[str]) -> None:
+    """Assert that rows were written, and that no task had to hold its rows to sort them first."""
+    assert plans
+    for plan in plans:
+        assert "WriteFiles" in plan and not re.search(r"WriteFiles\n.*\bSort \[", plan), plan
