@@ -23,7 +23,7 @@ from aulario.operators.spreading import side_by_side
 from aulario.sources.catalog import database_of, declare_table, use_database
 from aulario.sources.filesystem import FileSystem, exact_pattern
 from aulario.sources.leftovers import free_unused
-from aulario.sources.partitioning import Partitioning
+from aulario.sources.partitioning import Partitioning, partitioned_writer
 from aulario.sources.scratch import ScratchFolder
 
 # The changes that this application is writing, by database.
@@ -113,7 +113,7 @@ class Change(Tables):
         files, added = self._files, {}
         draft = files.new_path(self._data_folder, prefix="_draft-")
         try:
-            rows.withColumn("table", table).write.partitionBy("table").parquet(draft)
+            partitioned_writer(rows.withColumn("table", table), "table").parquet(draft)
             for entry in files.entries(draft):
                 name, part = entry.name.removeprefix("table="), f"{draft}/{entry.name}"
                 own = self._spark.read.schema(self._fitted(name, rows).schema)
