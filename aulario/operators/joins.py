@@ -20,10 +20,13 @@ SMALL_TABLE_BYTES = 2**20
 ROWS_PER_SALT = 10_000
 SALTED_KEYS = 100
 
+# The most words of 64 bits in the filter that stands in for keys too many to broadcast.
+FILTER_WORDS = 2**19
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table of parameters for broadcasting, unless it turns out not to be small."""
-    return F.broadcast(table) if _estimated_bytes(table) <= SMALL_TABLE_BYTES else table
+    return F.broadcast(table) if estimated_bytes(table) <= SMALL_TABLE_BYTES else table
 
 
 def lookup(
@@ -79,6 +82,25 @@ def lacking_match(
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti", **options)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows, straight from files, that have none of some distinct keys. Null is a key too.
+
+    Keys that are too many to broadcast each set one bit of a bounded filter, which is broadcast
+    instead. Only the rows that meet a set bit are shuffled, to be compared with the keys.
+    """
+    names = keys.columns
+    if _fits_broadcast(keys):
+        return lookup(rows, keys, names, "left_anti", nulls_match=True)
+    hashed = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in names))
+    word = F.pmod(F.shiftright(hashed, 6), FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    suspects, clear = (marked.where(test).select(rows.columns) for test in (is_set, ~is_set))
+    return clear.union(lookup(suspects, keys, names, "left_anti", nulls_match=True, salted=True))
+
+
 def mark_matches(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], mark: str, **options: bool
 ) -> DataFrame:
@@ -133,9 +155,9 @@ def _salt_hot_keys(
 
 def _fits_broadcast(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
+    return estimated_bytes(table) <= limit
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     """The size that Spark's planner works with, from the sizes of the files behind a table."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -7,12 +7,15 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aulario.operators.joins import lookup
+from aulario.operators.joins import estimated_bytes, lookup, without_keys
 from aulario.sources.partitioning import Partitioning
 from aulario.sources.warehouse import Change, Tables
 
 PARTITION = "_partition"
 
+# Stored rows grow about tenfold in a shuffle, which pays only while their files would be tiny.
+GATHERED_BYTES = 4 * 2**20
+
 
 def clustered_by(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Rows in ranges of their keys, so that each task writes to few partitions of those keys.
@@ -68,16 +71,23 @@ def replace_keys(change: Change, table: str, keys: DataFrame, rows: DataFrame) -
 
     This covers inserts, updates and deletes. Null is a key like any other. Partitions that hold
     none of the keys stay as they are, and in a table of shards they are not even read.
+
+    Unless they are few, the rows that stay are written by the tasks that read them, without a
+    shuffle. The new rows then get files of their own, which ``compact_table`` can merge later.
     """
     partitioning = change.partitioning(table)
     if "shard" in partitioning.by:
         touched = take_partitions(change, table, partial(in_shards_of, keys, partitioning))
     else:
         touched = take_partitions_with(change, table, keys)
-    if touched is not None:
-        others = lookup(touched, keys, keys.columns, "left_anti", nulls_match=True, salted=True)
-        rows = others.union(rows.select(others.columns))
-    change.append(table, partitioning.gather(rows))
+    if touched is None:
+        change.append(table, partitioning.gather(rows))
+        return
+    others, rows = without_keys(touched, keys), rows.select(touched.columns)
+    if estimated_bytes(touched) <= GATHERED_BYTES:
+        change.append(table, partitioning.gather(others.union(rows)))
+    else:
+        change.append(table, others.union(partitioning.gather(rows)))
 
 
 def delete_where(change: Change, table: str, doomed: Column) -> None:

@@ -1,8 +1,14 @@
 """Jobs that store a whole table pass its rows through, so a task's memory does not limit them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from aulario.maintenance import queries
+from aulario.operators import joins, merging
+from aulario.sources.partitioning import Partitioning
+from aulario.sources.tables import literal_table
+from aulario.sources.warehouse import Warehouse
+from tests.comparing import assert_same_rows
 from tests.made_up import RIGHT_ISBN, WRONG_ISBN, land, records
 from tests.plan_checks import assert_written_unsorted
 
@@ -27,3 +33,28 @@ def data_dir(tmp_path):
 def test_rows_are_routed_by_verdict_without_a_sort(spark, data_dir, write_plans):
     assert sum(row.row_count for row in queries.validate_adoptions(spark, data_dir).collect()) == 4
     assert_written_unsorted(write_plans)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_rows_that_stay_are_not_shuffled(spark, set_conf, monkeypatch, broadcast_bytes):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    set_conf({"spark.sql.files.maxPartitionBytes": "1m"})
+    monkeypatch.setattr(merging, "GATHERED_BYTES", 0, raising=False)
+    warehouse = Warehouse(spark)
+    warehouse.save("numbers", spark.range(0, 400, 1, 4), Partitioning({"odd": "id % 2"}))
+    with warehouse.change() as change:
+        merging.replace_keys(change, "numbers", spark.range(2), spark.range(400, 402))
+    stored = warehouse.read("numbers")
+    assert sorted(row.id for row in stored.collect()) == list(range(2, 402))
+    origins = stored.select(F.input_file_name(), F.expr("id DIV 100")).distinct()
+    assert origins.count() == len(stored.inputFiles())
+
+
+@pytest.mark.parametrize("words", [1, 2**19])
+def test_a_crowded_filter_of_keys_drops_only_their_rows(spark, set_conf, monkeypatch, words):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    pairs = [(number, text) for number in (None, *range(-20, 20)) for text in (None, "", "a")]
+    rows = literal_table(spark, pairs * 2, "number int, text string")
+    keys = literal_table(spark, [*pairs[::2], (2**40, "")], "number long, text string")
+    assert_same_rows(joins.without_keys(rows, keys).collect(), pairs[1::2] * 2)
