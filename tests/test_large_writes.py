@@ -58,3 +58,8 @@ def test_a_crowded_filter_of_keys_drops_only_their_rows(spark, set_conf, monkeyp
     rows = literal_table(spark, pairs * 2, "number int, text string")
     keys = literal_table(spark, [*pairs[::2], (2**40, "")], "number long, text string")
     assert_same_rows(joins.without_keys(rows, keys).collect(), pairs[1::2] * 2)
+
+
+def test_subjects_are_stored_apart_and_pruned_without_a_sort(spark, data_dir, write_plans):
+    assert queries.prune_subjects(spark, data_dir).count() == 2
+    assert_written_unsorted(write_plans)
