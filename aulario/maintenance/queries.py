@@ -12,7 +12,7 @@ from aulario.editions import EDITION_2024, EDITIONS, Edition
 from aulario.maintenance import cleaning, quality, reissues, replay
 from aulario.operators.merging import clustered_by
 from aulario.schemas import ADOPTION_FIELDS
-from aulario.sources.partitioning import by_school, by_subject
+from aulario.sources.partitioning import OPEN_FILES, by_school, by_subject, shard_count
 from aulario.sources.tables import DataFolder
 from aulario.sources.warehouse import Warehouse
 
@@ -67,8 +67,10 @@ def merge_reissued_lists(
     """Put each school's newest republished list in place of its rows in the stored adoptions."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
     first_issues, shards = reissues.as_first_issue(data.adoptions()), by_school(spark)
-    clustered = clustered_by(first_issues, list(shards.columns().values()))
-    warehouse.save_if_absent("adoptions", clustered, shards)
+    if shard_count(spark) >= OPEN_FILES:
+        # A task cannot keep a file open in every shard, so it is given the rows of only a few.
+        first_issues = clustered_by(first_issues, list(shards.columns().values()))
+    warehouse.save_if_absent("adoptions", first_issues, shards)
     reissues.merge_reissues(warehouse, data.raw("adoption_reissues"))
     return warehouse.read("adoptions").drop("issued_at")
 

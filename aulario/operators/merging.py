@@ -16,15 +16,19 @@ PARTITION = "_partition"
 # Stored rows grow about tenfold in a shuffle, which pays only while their files would be tiny.
 GATHERED_BYTES = 4 * 2**20
 
+RANGES_PER_SCAN_TASK = 8
+
 
 def clustered_by(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Rows in ranges of their keys, so that each task writes to few partitions of those keys.
 
     A range may end inside a key, between the scan tasks that its rows came from. So a hot key is
-    still written by many tasks, even if its rows are all equal.
+    still written by many tasks, even if its rows are all equal. A larger input gets more ranges.
     """
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(least, RANGES_PER_SCAN_TASK * rows.rdd.getNumPartitions())
     with_origin = rows.withColumn("_origin", F.spark_partition_id())
-    return with_origin.repartitionByRange(*keys, "_origin").drop("_origin")
+    return with_origin.repartitionByRange(ranges, *keys, "_origin").drop("_origin")
 
 
 def with_partition(tables: Tables, table: str) -> DataFrame:

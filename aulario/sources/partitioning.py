@@ -89,5 +89,9 @@ def by_subject(editions: Iterable[Edition]) -> Partitioning:
 
 def by_school(spark: SparkSession) -> Partitioning:
     """Rows in shards of their ``school_code``, so that a change of few schools rewrites little."""
-    shards = min(max(spark.sparkContext.defaultParallelism, MIN_SHARDS), MAX_SHARDS)
-    return Partitioning({"shard": f"pmod(hash(school_code), {shards})"})
+    return Partitioning({"shard": f"pmod(hash(school_code), {shard_count(spark)})"})
+
+
+def shard_count(spark: SparkSession) -> int:
+    """The number of shards that ``by_school`` gives a new table."""
+    return min(max(spark.sparkContext.defaultParallelism, MIN_SHARDS), MAX_SHARDS)

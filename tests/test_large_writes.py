@@ -63,3 +63,20 @@ def test_a_crowded_filter_of_keys_drops_only_their_rows(spark, set_conf, monkeyp
 def test_subjects_are_stored_apart_and_pruned_without_a_sort(spark, data_dir, write_plans):
     assert queries.prune_subjects(spark, data_dir).count() == 2
     assert_written_unsorted(write_plans)
+
+
+def test_a_table_of_few_shards_is_stored_without_a_shuffle(
+    spark, data_dir, write_plans, monkeypatch
+):
+    monkeypatch.setattr("aulario.sources.partitioning.MAX_SHARDS", 16)
+    merged = queries.merge_reissued_lists(spark, data_dir)
+    assert_same_rows(merged.select("title").collect(), [("reissued",), *[(None,)] * 3])
+    assert "Exchange" not in write_plans[0]
+    assert_written_unsorted(write_plans)
+
+
+def test_a_larger_input_is_clustered_in_more_ranges(spark):
+    rows = spark.range(0, 3200, 1, 16).select((F.col("id") % 4).alias("key"))
+    tasks = merging.clustered_by(rows, ["key"]).groupBy(F.spark_partition_id()).count()
+    sizes = [task["count"] for task in tasks.collect()]
+    assert sum(sizes) == 3200 and max(sizes) <= 200
