@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aulario.maintenance import queries
 from aulario.operators import joins, merging
+from aulario.plans import queries as loads
 from aulario.sources.partitioning import Partitioning
 from aulario.sources.tables import literal_table
 from aulario.sources.warehouse import Warehouse
@@ -80,3 +81,8 @@ def test_a_larger_input_is_clustered_in_more_ranges(spark):
     tasks = merging.clustered_by(rows, ["key"]).groupBy(F.spark_partition_id()).count()
     sizes = [task["count"] for task in tasks.collect()]
     assert sum(sizes) == 3200 and max(sizes) <= 200
+
+
+def test_a_resumed_load_stores_its_files_without_a_sort(spark, data_dir, write_plans):
+    assert loads.resume_stopped_build(spark, data_dir, stop_after=1).count() == 2
+    assert_written_unsorted(write_plans)
