@@ -86,3 +86,8 @@ def test_a_larger_input_is_clustered_in_more_ranges(spark):
 def test_a_resumed_load_stores_its_files_without_a_sort(spark, data_dir, write_plans):
     assert loads.resume_stopped_build(spark, data_dir, stop_after=1).count() == 2
     assert_written_unsorted(write_plans)
+
+
+def test_isbns_are_corrected_without_a_sort(spark, data_dir, write_plans):
+    assert [row.isbn for row in queries.correct_isbn(spark, data_dir).collect()] == [RIGHT_ISBN] * 2
+    assert_written_unsorted(write_plans)
