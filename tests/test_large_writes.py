@@ -91,3 +91,10 @@ def test_a_resumed_load_stores_its_files_without_a_sort(spark, data_dir, write_p
 def test_isbns_are_corrected_without_a_sort(spark, data_dir, write_plans):
     assert [row.isbn for row in queries.correct_isbn(spark, data_dir).collect()] == [RIGHT_ISBN] * 2
     assert_written_unsorted(write_plans)
+
+
+def test_a_complete_edition_is_stored_without_a_sort_or_a_shuffle(spark, data_dir, write_plans):
+    (attempt,) = loads.build_when_complete(spark, data_dir).collect()
+    assert (attempt.status, attempt.adoption_rows) == ("built", 2)
+    assert_written_unsorted(write_plans)
+    assert not any("Exchange" in plan for plan in write_plans)
