@@ -144,13 +144,15 @@ def _join_up(lines: DataFrame) -> DataFrame:
         .agg(F.min("first_id").alias("first_id"), F.sum("lines").alias("lines"))
         .select(*_BLOCK, (before(F.col("lines"), in_file) - F.col("first_id")).alias("shift"))
     )
+    # Left to itself, Spark may broadcast the lines to these few rows, and so to a single task.
+    starts = entries.join(shifts, list(_BLOCK)).hint("shuffle_hash")
 
     line = F.col("id") + F.col("shift")
     in_order = F.sort_array(F.collect_list(F.struct(line, "text")))
     # The lines after a quote that never closes stay apart; they could be most of a file.
     unclosed = F.col("record") == F.col("closed")
     return (
-        loose.join(entries.join(shifts, list(_BLOCK)), list(_BLOCK))
+        loose.join(starts, list(_BLOCK))
         .withColumn("record", F.col("earlier") + before(1 - by_entry(*_ENDINGS), in_block))
         .groupBy("source_file", "file", "record", F.when(unclosed, line))
         .agg(

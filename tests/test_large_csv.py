@@ -99,6 +99,25 @@ def test_only_the_odd_lines_of_a_large_file_are_stored_on_the_way(spark, tmp_pat
     assert "FileScan csv" in plan_of(rows) and "FileScan text" not in plan_of(rows)
 
 
+def test_the_odd_lines_of_a_large_file_are_joined_up_by_many_tasks(
+    spark, tmp_path, set_conf, monkeypatch
+):
+    rows_by_task, write = [], DataFrameWriter.parquet
+
+    def counted(writer, path):
+        write(writer, path)
+        parts = pq.ParquetDataset(path.removeprefix("file:")).fragments
+        rows_by_task.extend(part.count_rows() for part in parts)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    set_conf({"spark.sql.files.maxPartitionBytes": "4000"})
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [["S", "1", f"two\nlines {number}", *"v" * 13] for number in range(600)]
+    write_files(tmp_path, {"ALTA.csv": csv_text([HEADER, *rows])})
+    assert_same_rows(read(spark, tmp_path, CsvOptions()).drop("source_file").collect(), rows)
+    assert max(rows_by_task) < len(rows) / 2
+
+
 def test_an_odd_part_is_split_by_pattern_and_its_neighbours_are_not(spark, tmp_path, any_size):
     parts = {"100% [plain]+.csv": RECORD, "100% [odd]+.csv": f'{RECORD[:-1]}"a"b'}
     folder = tmp_path / "adoptions/source_file=a b"
